@@ -18,7 +18,6 @@ from tractmark.sources.scratch import stage
 # Knots of the natural cubic spline, as shares of the range of x. They crowd toward the low end,
 # where confidence scores have most of their data. Six knots allow at most four turns.
 _KNOTS = (0.0, 0.04, 0.1, 0.2, 0.45, 1.0)
-_ROUGHNESS_PENALTY = 1e-9
 _NEGLIGIBLE_DENSITY = "1e-12"
 
 
@@ -84,9 +83,8 @@ def _spline_terms(x: Sql) -> list[Sql]:
 
 def _solve_normal_equations(systems: pd.Series) -> pd.Series:
     def solve(sums: np.ndarray) -> np.ndarray:
-        system = sums.reshape(len(_KNOTS), -1) / sums[0]
-        # Bends that the data do not determine stay at zero.
-        penalty = np.diag([0, 0] + [_ROUGHNESS_PENALTY] * (len(_KNOTS) - 2))
-        return np.linalg.lstsq(system[:, :-1] + penalty, system[:, -1])[0]
+        system = sums.reshape(len(_KNOTS), -1)
+        # With few distinct x the system is singular, and any of its solutions fits them equally.
+        return np.linalg.lstsq(system[:, :-1], system[:, -1])[0]
 
     return systems.map(solve)

@@ -23,10 +23,8 @@ FAR_HOPS = 6
 
 def geocoder_agreement(comparison: DataFrame) -> DataFrame:
     """For each two geocoders: how far apart their single results lie, and what agreement is worth."""
-    answers = {
-        name: f"max(struct(lat_gc, long_gc, tract_geoid, gc_tract_correct)) FILTER (WHERE geocoder = '{name}')"
-        for name in ALL_GEOCODERS
-    }
+    answer = "max(struct(lat_gc, long_gc, tract_geoid, gc_tract_correct))"
+    answers = {name: f"{answer} FILTER (WHERE geocoder = '{name}')" for name in ALL_GEOCODERS}
     duels = array(
         struct(
             geocoder_a=quoted(a),

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tractmark.functions.basics import Sql, is_one_of, named, percent, with_columns
+from tractmark.functions.basics import Sql, is_one_of, named, percent
 from tractmark.functions.classes import NONURBAN, TERRITORY, TRIBAL, URBAN, map_pane
 from tractmark.geocoders import STREET_LEVEL_PRECISIONS
 from tractmark.operators.area_index import AreaIndex

@@ -94,12 +94,11 @@ def with_features(candidates: DataFrame, tract_areas: DataFrame, long_replies: b
             for name in ALL_GEOCODERS
         )
 
-    gaps = array(
-        f"if(geocoder = '{name}', NULL, {distance_m('lat_gc', 'long_gc', f'{name}.lat_gc', f'{name}.long_gc')})"
-        for name in ALL_GEOCODERS
-    )
+    def gap_m(other: str) -> Sql:
+        return distance_m("lat_gc", "long_gc", f"{other}.lat_gc", f"{other}.long_gc")
+
     evidence = named(
-        gaps_m=gaps,
+        gaps_m=array(f"if(geocoder = '{name}', NULL, {gap_m(name)})" for name in ALL_GEOCODERS),
         nearest_m="array_min(gaps_m)",
         farthest_m="array_max(gaps_m)",
         n_agreeing=votes("="),

@@ -162,18 +162,29 @@ def _nested(rings: list[np.ndarray]) -> dict:
 
     A hole that lies in no outline is kept as a polygon of its own, so that no vertex is lost.
     """
-    flat = [(ring - rings[0][0] + 180) % 360 - 180 for ring in rings]
-    areas = [np.dot(ring[1:, 0], ring[:-1, 1]) - np.dot(ring[:-1, 0], ring[1:, 1]) for ring in flat]
+    areas = [_clockwise_area(ring) for ring in rings]
     outlines = [i for i, area in enumerate(areas) if area >= 0]
     polygons = {i: [rings[i]] for i in outlines}
     for hole in (i for i, area in enumerate(areas) if area < 0):
-        around = (i for i in outlines if _surrounds(flat[i], flat[hole][:2].mean(axis=0)))
+        # A hole may touch its outline in a vertex, so the middle of an edge is tested.
+        probe = rings[hole][0] + _offsets(rings[hole][1], rings[hole][0]) / 2
+        around = (i for i in outlines if _surrounds(rings[i], probe))
         owner = min(around, key=areas.__getitem__, default=hole)
         polygons.setdefault(owner, []).append(rings[hole])
     geometry = [[list(map(tuple, ring.tolist())) for ring in part] for part in polygons.values()]
     return {"n_holes": len(rings) - len(outlines), "geometry": geometry}
 
 
+def _offsets(points: np.ndarray, origin: np.ndarray) -> np.ndarray:
+    """Degrees from ``origin`` by the shorter way, so that the antimeridian makes no jump."""
+    return (points - origin + 180) % 360 - 180
+
+
+def _clockwise_area(ring: np.ndarray) -> float:
+    x, y = _offsets(ring, ring[0]).T
+    return (x[1:] @ y[:-1] - x[:-1] @ y[1:]) / 2
+
+
 def _surrounds(ring: np.ndarray, point: np.ndarray) -> bool:
-    bearings = np.unwrap(np.arctan2(*(ring - point).T))
+    bearings = np.unwrap(np.arctan2(*(_offsets(ring, ring[0]) - _offsets(point, ring[0])).T))
     return abs(bearings[-1] - bearings[0]) > np.pi
