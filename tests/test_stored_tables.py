@@ -120,6 +120,13 @@ def test_refreshing_twice_changes_nothing(spark, small_dir, output_dir):
     assert rows_of(analytic_tables.refresh_comparison(spark, small_dir, output_dir)) == rows_of(first)
 
 
+@pytest.mark.parametrize("build", ["build_comparison", "rebuild_analytic_tables"])
+def test_building_anew_replaces_a_refreshed_comparison(spark, small_dir, output_dir, store, build):
+    assert analytic_tables.refresh_comparison(spark, small_dir, output_dir).count() == 36
+    all_jobs()[build](spark, small_dir, output_dir)
+    assert store.read("comparison").count() == 37
+
+
 def test_the_evaluation_report_writes_each_table_as_its_sql_states(
     spark, data_dir, expected, output_dir, store
 ):

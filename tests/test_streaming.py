@@ -72,20 +72,20 @@ def test_a_choice_falls_back_when_the_best_answer_worsens(spark, small_dir, stor
 
 def test_a_location_weighs_once_per_day_in_utc(spark, small_dir, store, arrive):
     study, table = Study(spark, small_dir), DailyAccuracy(store)
-    context = study.truth(check=True, tracts=True), study.layers.tracts
+    tracts = study.layers.tracts
     spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
     try:
-        await_all(table.follow(arrive(response(1, 1, "postgis", results(11.5), hours=1)), *context))
+        await_all(table.follow(arrive(response(1, 1, "postgis", results(11.5), hours=1)), tracts))
         later = arrive(
             response(2, 1, "postgis", results(10.1), hours=23),
             response(3, 1, "postgis", "[]", hours=24),
             response(4, 10, "postgis", results(12.6)),
             response(5, 99, "postgis", results(10.1)),
         )
-        await_all(table.follow(later, *context))
+        await_all(table.follow(later, tracts))
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
-    assert rows_of(table.read()) == [
+    assert rows_of(table.read(study.trusted_truth(tracts=True))) == [
         ("postgis", date(2024, 3, 1), 1, 1, 1, 0),
         ("postgis", date(2024, 3, 2), 1, 0, 0, None),
     ]

@@ -84,6 +84,17 @@ def test_files_are_read_as_lines_or_as_a_table(spark, tmp_path):
     assert rows_of(parsed, *LOCATIONS.names) == wanted
 
 
+def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, tmp_path):
+    for name in ("a.csv", "b.csv"):
+        (tmp_path / name).write_text("".join(f"{number}\n" for number in range(1, 1001)))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    try:
+        lines = location_csv.read_delivery_lines(spark, str(tmp_path))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert lines.where("line = string(line_no)").count() == 2000
+
+
 def test_every_line_is_either_loaded_or_quarantined(spark, small_dir, output_dir, store):
     assert rows_of(ingest.ingest_location_csv(spark, small_dir, output_dir), "line_no") == [(2,), (3,)]
     assert rows_of(store.read("location_quarantine"), "line_no", "reason") == [(4, "wrong_field_count")]

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from tractmark.functions.basics import Sql, quoted
+from tractmark.functions.basics import Sql, decoded, quoted
 from tractmark.functions.text import squeezed
 
 # The spellings of a post office box, once full stops are removed.
@@ -83,5 +83,4 @@ def any_spelling(abbreviations: Mapping[str, str]) -> str:
 
 
 def abbreviated(word: Sql, abbreviations: Mapping[str, str]) -> Sql:
-    pairs = ", ".join(f"{quoted(full)}, {quoted(short)}" for full, short in abbreviations.items())
-    return f"coalesce(try_element_at(map({pairs}), {word}), {word})"
+    return f"coalesce({decoded(word, abbreviations)}, {word})"

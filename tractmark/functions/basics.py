@@ -1,6 +1,6 @@
 """Building blocks for expressions written as Spark SQL text."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +37,12 @@ def struct(**fields: Sql) -> Sql:
     return f"named_struct({pairs})"
 
 
+def decoded(code: Sql, meanings: Mapping[str, str]) -> Sql:
+    """The text that ``meanings`` gives for a code; null for any other code."""
+    branches = " ".join(f"WHEN {quoted(key)} THEN {quoted(text)}" for key, text in meanings.items())
+    return f"CASE {code} {branches} END"
+
+
 def percent(part: Sql, whole: Sql) -> Sql:
     """``part`` as an unrounded percentage of ``whole``; null when the whole is 0."""
     return f"try_divide(100D * ({part}), {whole})"

@@ -1,6 +1,6 @@
 """The classes by which locations are grouped: territory, rurality, tribal land and map region."""
 
-from tractmark.functions.basics import Sql, is_one_of, quoted
+from tractmark.functions.basics import Sql, decoded, is_one_of
 
 # Postal codes of the 50 states and the District of Columbia.
 STATES_AND_DC = """
@@ -33,11 +33,11 @@ def state_territory(state_abbr: Sql) -> Sql:
 
 
 def ruca_urban(code: Sql) -> Sql:
-    return _decode(code, {key: urban for key, (urban, _) in RUCA_CODES.items()})
+    return decoded(code, {key: urban for key, (urban, _) in RUCA_CODES.items()})
 
 
 def ruca_description(code: Sql) -> Sql:
-    return _decode(code, {key: meaning for key, (_, meaning) in RUCA_CODES.items()})
+    return decoded(code, {key: meaning for key, (_, meaning) in RUCA_CODES.items()})
 
 
 def location_class(state_or_territory: Sql, tribal: Sql, urban: Sql) -> Sql:
@@ -66,8 +66,3 @@ def map_pane(tract_geoid: Sql) -> Sql:
         WHEN {state} > 60 THEN 'Guam & Northern Marianas'
         ELSE 'Continental US'
     END"""
-
-
-def _decode(code: Sql, meanings: dict[str, str]) -> Sql:
-    branches = " ".join(f"WHEN {quoted(key)} THEN {quoted(text)}" for key, text in meanings.items())
-    return f"CASE {code} {branches} END"

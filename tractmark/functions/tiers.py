@@ -6,12 +6,22 @@ and ``result_count``.
 
 from dataclasses import dataclass
 
-from tractmark.functions.basics import Sql
+from tractmark.functions.basics import Sql, decoded
 
 PERFECT_RATING, RANGE_MATCH, GOOD_RATING, NOMINATIM_MATCH, STREET_MATCH = 1, 2, 3, 4, 5
 POOR_RATING = 6
 NO_TIER = 999
 
+TIER_LABELS = {
+    PERFECT_RATING: "PostGIS, perfect rating",
+    RANGE_MATCH: "DeGAUSS, range match",
+    GOOD_RATING: "PostGIS, rating within the limit",
+    NOMINATIM_MATCH: "Nominatim",
+    STREET_MATCH: "DeGAUSS, street match",
+    POOR_RATING: "PostGIS, rating above the limit",
+    NO_TIER: "Not acceptable",
+}
+
 
 @dataclass(frozen=True)
 class TierRules:
@@ -46,6 +56,10 @@ ALL_RESULTS_RULES = TierRules(
 )
 
 
+def tier_label(tier: Sql) -> Sql:
+    return decoded(f"string({tier})", {str(number): label for number, label in TIER_LABELS.items()})
+
+
 def evaluation_tier() -> Sql:
     """The standard tier of a single result whose tract can be judged; null for multiple results."""
     judged = f"if(gc_tract_correct IS NULL, {NO_TIER}, {STANDARD_RULES.tier()})"

@@ -44,10 +44,10 @@ def build_comparison(
 ) -> DataFrame:
     """Set every candidate against its location's true position and tract.
 
-    Writes ``comparison``, with both points, unless it is there and the inputs have not changed.
+    Writes ``comparison``, with the true and the geocoded point.
     """
     stored = Stages(Study(spark, input_dir), TableStore(spark, output_dir))
-    return stored.comparison().selectExpr(*comparison.COLUMNS)
+    return stored.write_comparison().selectExpr(*comparison.COLUMNS)
 
 
 def build_exploration_comparison(
@@ -69,7 +69,7 @@ def build_best_available(
     Reads the stored ``comparison``, building it if need be, and writes ``best_available``.
     """
     stored = Stages(Study(spark, input_dir), TableStore(spark, output_dir))
-    return stored.best_available().selectExpr(*comparison.COLUMNS, "tier")
+    return stored.write_best_available().selectExpr(*comparison.COLUMNS, "tier")
 
 
 def build_centroid_table(
@@ -98,11 +98,11 @@ def refresh_comparison(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Replace the replies in the stored ``comparison`` that a later run has answered anew."""
-    study, store = Study(spark, input_dir), TableStore(spark, output_dir)
-    stored = Stages(study, store)
+    study = Study(spark, input_dir)
+    stored = Stages(study, TableStore(spark, output_dir))
     log = study.inputs.read("geocoder_responses")
     refreshed = updates.refresh_comparison(stored.comparison(), log, study.layers.tracts)
-    return store.write("comparison", refreshed, built_from=stored.signature).drop(*POINT_COLUMNS)
+    return stored.write_comparison(refreshed).drop(*POINT_COLUMNS)
 
 
 def export_comparison_wkb(

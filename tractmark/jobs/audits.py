@@ -31,6 +31,19 @@ def misplaced_city_batches(spark: SparkSession, input_dir: str) -> DataFrame:
     return locations.misplaced_towns(study.enrich(study.locations, check=True))
 
 
+def suggest_position_repairs(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Find failed positions that are only swapped or of the wrong sign, and give them corrected."""
+    study = Study(spark, input_dir)
+    return locations.position_repairs(study.enrich(study.locations, check=True), study.layers.states)
+
+
+def tract_vintage_crosswalk(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Weigh the overlaps of 2010 and 2020 tracts by trusted addresses, to carry data between them."""
+    study = Study(spark, input_dir)
+    trusted = study.enrich(study.locations, check=True, tracts=True).where("NOT qc_fail")
+    return locations.tract_crosswalk(trusted, study.layers.commuting)
+
+
 def county_crosscheck(spark: SparkSession, input_dir: str) -> DataFrame:
     """Check the county around each position against the counties of its ZIP code."""
     study = Study(spark, input_dir)

@@ -14,10 +14,15 @@ def geocoder_agreement(spark: SparkSession, input_dir: str) -> DataFrame:
     return diagnostics.geocoder_agreement(Study(spark, input_dir).exploration(tracts=True))
 
 
+def doubtful_true_positions(spark: SparkSession, input_dir: str) -> DataFrame:
+    """List the true positions that all three geocoders contradict, to be checked by hand."""
+    return diagnostics.doubtful_truth(Study(spark, input_dir).comparison())
+
+
 def class_misclassification(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show how often geocoding moves an address into another class."""
     study = Study(spark, input_dir)
-    points = reference_points(study.truth(check=True, classes=True))
+    points = reference_points(study.trusted_truth(classes=True))
     return diagnostics.class_shifts(points, study.resolved_addresses())
 
 

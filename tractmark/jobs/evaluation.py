@@ -19,26 +19,26 @@ def qc_counts(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def reference_points(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the trusted locations with their tract, class and map pane."""
-    truth = Study(spark, input_dir).truth(check=True, tracts=True, classes=True)
+    truth = Study(spark, input_dir).trusted_truth(tracts=True, classes=True)
     return evaluation.reference_points(truth)
 
 
 def region_extents(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give the bounding box of the trusted locations in each map pane."""
-    truth = Study(spark, input_dir).truth(check=True, tracts=True)
+    truth = Study(spark, input_dir).trusted_truth(tracts=True)
     return evaluation.region_extents(evaluation.reference_points(truth))
 
 
 def class_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count the trusted locations of each class."""
-    truth = Study(spark, input_dir).truth(check=True, classes=True)
+    truth = Study(spark, input_dir).trusted_truth(classes=True)
     return evaluation.class_counts(evaluation.reference_points(truth))
 
 
 def state_class_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count the trusted locations of each class in every state and territory."""
     study = Study(spark, input_dir)
-    points = evaluation.reference_points(study.truth(check=True, classes=True))
+    points = evaluation.reference_points(study.trusted_truth(classes=True))
     return evaluation.state_class_counts(points, study.layers.areas("state_cb"), study.layers.map_states)
 
 

@@ -73,7 +73,7 @@ def confidence_error_bins(spark: SparkSession, input_dir: str) -> DataFrame:
 def approx_error_quantiles(spark: SparkSession, input_dir: str) -> DataFrame:
     """Estimate each geocoder's median and tail errors for every state and nationwide."""
     study = Study(spark, input_dir)
-    trusted = study.truth(check=True, tracts=True).where("NOT input_qc_fail")
+    trusted = study.trusted_truth(tracts=True)
     rows = compare(trusted, without_zip_matches(study.candidates), long_replies=study.long_replies)
     return exploration.sketched_error_quantiles(rows)
 

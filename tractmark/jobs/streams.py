@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tractmark.plans.study import Study
 from tractmark.sources.inputs import InputFolder
-from tractmark.sources.scratch import stage
 from tractmark.sources.store import TableStore
 from tractmark.streaming.arrivals import replay
 from tractmark.streaming.deliveries import DeliveredLocations
@@ -40,13 +39,11 @@ def stream_best_available(
 def stream_daily_accuracy(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Judge replies against the truth as they arrive, and sum up each geocoder's days."""
+    """Keep each day's last answers in ``daily_answers``, and judge them against the trusted truth."""
     study, store = Study(spark, input_dir), TableStore(spark, output_dir)
-    truth = stage(study.truth(check=True, tracts=True).drop("location_source_value"))
-    responses = replay(study.inputs, "geocoder_responses", store)
     table = DailyAccuracy(store)
-    await_all(table.follow(responses, truth, study.layers.tracts))
-    return table.read()
+    await_all(table.follow(replay(study.inputs, "geocoder_responses", store), study.layers.tracts))
+    return table.read(study.trusted_truth(tracts=True))
 
 
 def stream_service_health(

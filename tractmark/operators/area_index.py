@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from tractmark.functions.basics import Sql, evaluated_once, named, struct, with_columns
 from tractmark.functions.geometry import is_point, wrap_longitude
 from tractmark.operators.edges import border_edges
-from tractmark.operators.grid import FINEST_LEVEL, Grid, with_arcs
+from tractmark.operators.grid import Grid, as_tiles, with_arcs
 from tractmark.sources.files import SharedPath
 from tractmark.sources.scratch import scratch_path, stage
 
@@ -49,7 +49,14 @@ _SIDE_OF_AREA = f"""aggregate(
     END
 )"""
 
-_HOLDING_LABELS = f"filter(_areas, area -> {_SIDE_OF_AREA} <= 0).label"
+_ALL_HOLDING = f"coalesce(filter(_areas, area -> {_SIDE_OF_AREA} <= 0).label, array())"
+
+# Starts from a null of the label's type, and tests no further area once one holds the point.
+_FIRST_HOLDING = f"""aggregate(
+    _areas,
+    get(_areas, -1).label,
+    (found, area) -> coalesce(found, if({_SIDE_OF_AREA} <= 0, area.label, NULL))
+)"""
 
 
 @dataclass(frozen=True, eq=False)
@@ -84,8 +91,9 @@ class AreaIndex:
         path = scratch_path(areas.sparkSession)
         labelled = areas.select(*named(label=label), "geometry")
         cells = stage(_cell_rows(labelled, tile_level, arcs_per_cell), path / "cells")
-        tiles = cells.groupBy("_tile", "_level").agg(*named(bytes="sum(bytes)"))
-        tiles = stage(tiles, path / "tiles")
+        # Only tiles that were cut further need an entry; the others are pooled under a null.
+        cut_tiles = cells.groupBy(*named(_tile=f"if(_level > {tile_level}, _tile, NULL)"), "_level")
+        tiles = stage(cut_tiles.agg(*named(bytes="sum(bytes)")), path / "tiles")
         size = tiles.selectExpr("coalesce(sum(bytes), 0)").first()[0]
         strategy = "broadcast" if size <= broadcast_limit_bytes else "merge"
         return cls(
@@ -97,23 +105,25 @@ class AreaIndex:
 
     def all_holding(self, points: DataFrame, lat: Sql, lon: Sql, name: str) -> DataFrame:
         """Add the column ``name``: the sorted labels of the areas that hold each row's point."""
-        return self._look_up(points, lat, lon, name, f"coalesce({_HOLDING_LABELS}, array())")
+        return self._look_up(points, lat, lon, name, _ALL_HOLDING)
 
     def first_holding(self, points: DataFrame, lat: Sql, lon: Sql, name: str) -> DataFrame:
         """Add the column ``name``: the smallest label among those areas, or null without any."""
-        return self._look_up(points, lat, lon, name, f"get({_HOLDING_LABELS}, 0)")
+        return self._look_up(points, lat, lon, name, _FIRST_HOLDING)
 
     def _look_up(self, points: DataFrame, lat: Sql, lon: Sql, name: str, answer: Sql) -> DataFrame:
-        tile = Grid(self.tile_level).cell_of(lat, wrap_longitude(lon))
-        probes = points.selectExpr(
-            "*",
-            f"if({is_point(lat, lon)}, {tile}, NULL) AS _tile",
-            f"{wrap_longitude(lon)} AS _lon",
-            f"tan(radians({lat})) AS _tan_lat",
+        def cell_at(level: Sql | int) -> Sql:
+            return f"if({is_point(lat, lon)}, {Grid(level).cell_of(lat, wrap_longitude(lon))}, NULL)"
+
+        probe = named(
+            _cell=cell_at(f"coalesce(_level, {self.tile_level})"),
+            _lon=wrap_longitude(lon),
+            _tan_lat=f"tan(radians({lat}))",
         )
         return (
-            probes.join(self.tiles, "_tile", "left")
-            .selectExpr("*", f"{Grid('_level').cell_of(lat, '_lon')} AS _cell")
+            points.selectExpr("*", f"{cell_at(self.tile_level)} AS _tile")
+            .join(self.tiles, "_tile", "left")
+            .select("*", *probe)
             .join(self.cells, "_cell", "left")
             .selectExpr(*points.columns, f"{evaluated_once(answer)} AS {name}")
         )
@@ -123,16 +133,12 @@ def _cell_rows(areas: DataFrame, tile_level: int, arcs_per_cell: float) -> DataF
     """Cut the borders into tiles, then each tile into cells, and gather one row per cell."""
     tiles, cells = Grid(tile_level), Grid("level", "tile")
     arcs = with_arcs(border_edges(areas.repartition("label"))).select("label", "arc")
-    tile = struct(level=str(tile_level), strip="strip", row="row")
     # To the cells of a tile, a flip is an arc that passes north of them all and never ends.
     flip_as_arc = struct(west="flip", east="360D", tan_west="NULL", tan_east="NULL")
-    halvings = f"int(rint(log(4, count(*) OVER (PARTITION BY tile) / {arcs_per_cell}D)))"
-    level = f"least({tile_level} + greatest({halvings}, 0), {FINEST_LEVEL})"
-    tiled = (
-        _cut(arcs, tiles, ["label"])
-        .select("label", *named(tile=tile, arc=f"coalesce(arc, {flip_as_arc})"))
-        .transform(with_columns, level=level)
+    parts = _cut(arcs, tiles, ["label"]).selectExpr(
+        "label", "strip", "row", f"coalesce(arc, {flip_as_arc}) AS arc"
     )
+    tiled = as_tiles(parts, tile_level, arcs_per_cell)
     # The size as Spark rows, which is what a broadcast holds; compressed files understate it.
     size = "sum(128 + octet_length(string(label)) + 8 * size(flips) + 48 * size(arcs))"
     numbers = named(

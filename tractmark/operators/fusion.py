@@ -18,11 +18,11 @@ def centroid(lat: Sql, lon: Sql) -> Sql:
     Null coordinates are skipped. Equal points give exactly that point, which matters on a border.
     Points that cancel out have no centroid.
     """
-    mean = Vector.toward(lat, lon).each("avg")
+    total = Vector.toward(lat, lon).each("sum")
     return f"""CASE
         WHEN min({lat}) = max({lat}) AND min({lon}) = max({lon})
             THEN {point(f"min({lat})", f"min({lon})")}
-        WHEN {mean.length()} > 1e-12 THEN {mean.point()}
+        WHEN {total.length()} > 1e-12 * count({lat}) THEN {total.point()}
     END"""
 
 

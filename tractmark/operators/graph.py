@@ -44,20 +44,14 @@ def path_lengths(pairs: DataFrame, links: DataFrame, horizon: int) -> DataFrame:
     The search goes half the way from each end and meets in the middle, so that only the small
     neighbourhoods of the nodes asked about are ever listed.
     """
-    steps = stage(_both_ways(_simple(links)).selectExpr("a AS node", "b AS next"))
+    # Every node also links to itself, so that one join both keeps and widens a neighbourhood.
+    moves = _simple(links).selectExpr("stack(4, a, b, b, a, a, a, b, b) AS (node, next)")
+    moves = stage(moves.distinct())
     near = pairs.selectExpr("explode(array(source, target)) AS origin").distinct()
     near = with_columns(near, node="origin", steps="0")
-    for distance in range((horizon + 1) // 2):
-        frontier = (near["node"] == steps["node"]) & (near["steps"] == distance)
-        onward = f"inline(array(struct(near.node, steps), (next AS node, {distance + 1} AS steps)))"
-        near = (
-            near.alias("near")
-            .join(steps, frontier, "left")
-            .selectExpr("origin", onward)
-            .where("node IS NOT NULL")
-            .groupBy("origin", "node")
-            .agg(*named(steps="min(steps)"))
-        )
+    for _ in range((horizon + 1) // 2):
+        reached = near.join(moves, "node").groupBy("origin", *named(node="next"))
+        near = reached.agg(*named(steps="min(steps + int(next != node))"))
     near = stage(near)
     outward = near.selectExpr("origin AS source", "node", "steps AS out")
     inward = near.where(f"steps <= {horizon // 2}").selectExpr("origin AS target", "node", "steps")

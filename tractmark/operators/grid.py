@@ -77,13 +77,21 @@ class Grid:
             .select(*arcs.columns, "strip", "lowest", "highest")
         )
 
-    def cover(self, edges: DataFrame) -> DataFrame:
-        """One row for each edge and ``cell`` that it passes through."""
-        return (
-            self.strips(with_arcs(edges))
-            .transform(with_columns, row="explode(sequence(lowest, highest))")
-            .select(*edges.columns, *named(cell=self.cell("strip", "row")))
-        )
+    def cells(self, arcs: DataFrame) -> DataFrame:
+        """One row for each arc and cell, given as ``strip`` and ``row``, that it passes through."""
+        crossed = self.strips(arcs).where("lowest <= highest")
+        return with_columns(crossed, row="explode(sequence(lowest, highest))").drop("lowest", "highest")
+
+
+def as_tiles(cells: DataFrame, tile_level: int, rows_per_cell: float) -> DataFrame:
+    """Turn ``strip`` and ``row`` into a ``tile``, and add the ``level`` to cut that tile to.
+
+    ``Grid("level", "tile")`` then has about ``rows_per_cell`` rows in a cell, however dense the tile.
+    """
+    tile = struct(level=str(tile_level), strip="strip", row="row")
+    halvings = f"int(rint(log(4, count(*) OVER (PARTITION BY tile) / {rows_per_cell}D)))"
+    level = f"least({tile_level} + greatest({halvings}, 0), {FINEST_LEVEL})"
+    return with_columns(with_columns(cells, tile=tile).drop("strip", "row"), level=level)
 
 
 def _tan_latitude_at(lon: Sql) -> Sql:

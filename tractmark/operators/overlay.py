@@ -12,12 +12,12 @@ from tractmark.functions.geometry import Vector, point, vertices
 from tractmark.operators.area_index import AreaIndex
 from tractmark.operators.edges import border_edges, chord_to_edge, west_to_east, with_axes
 from tractmark.operators.graph import connected_components
-from tractmark.operators.grid import Grid
+from tractmark.operators.grid import Grid, as_tiles, with_arcs
 from tractmark.schemas import GEOMETRY, LONG, record
 from tractmark.sources.scratch import stage
 
-# Edges are compared only within cells of about 400 m.
-_GRID = Grid(8)
+_TILE_LEVEL = 5
+_EDGES_PER_CELL = 4
 # In radians: a point this near an edge lies on it, and each side is probed this far from it.
 _ON_EDGE = "1e-14"
 _PROBE_DISTANCE = "1e-12"
@@ -82,16 +82,11 @@ def _pieces(areas: DataFrame) -> DataFrame:
     Only then are crossings computed, so that each gets one set of coordinates.
     """
     edges = stage(border_edges(areas).distinct())
-    corners = edges.selectExpr("explode(array(a, b)) AS cut").distinct()
-    corners = with_columns(
-        corners,
-        cell=_GRID.cell_of("cut.lat", "cut.lon"),
-        vector=Vector.toward("cut.lat", "cut.lon").struct(),
-    )
+    corners = "inline(array((other.a AS cut, other.at_a AS at), (other.b AS cut, other.at_b AS at)))"
     touches = (
-        _GRID.cover(with_axes(edges))
-        .join(corners, "cell")
-        .where(f"cut NOT IN (a, b) AND {chord_to_edge(Vector.of('vector'), 'axes')} <= {_ON_EDGE}")
+        _neighbours(edges)
+        .selectExpr("one.a", "one.b", "one.axes", corners)
+        .where(f"cut NOT IN (a, b) AND {chord_to_edge(Vector.of('at'), 'axes')} <= {_ON_EDGE}")
     )
     edges = stage(_split(edges, touches))
     crossed = _crossings(edges).selectExpr("inline(array(one, other))", "cut")
@@ -110,11 +105,19 @@ def _split(edges: DataFrame, cuts: DataFrame) -> DataFrame:
     return west_to_east(pieces).distinct()
 
 
+def _neighbours(edges: DataFrame) -> DataFrame:
+    """Rows of edges, ``one`` and ``other``, that share a cell. Cells shrink where edges crowd."""
+    tiles = Grid(_TILE_LEVEL).cells(with_arcs(edges))
+    grid = Grid("level", "tile")
+    ends = {f"at_{end}": Vector.toward(f"{end}.lat", f"{end}.lon").struct() for end in "ab"}
+    edge = struct(**{name: name for name in [*edges.columns, "axes"]}, **ends)
+    cells = with_axes(grid.cells(as_tiles(tiles, _TILE_LEVEL, _EDGES_PER_CELL)))
+    cells = stage(cells.select(*named(cell=grid.cell("strip", "row"), one=edge)))
+    return cells.join(cells.withColumnRenamed("one", "other"), "cell")
+
+
 def _crossings(edges: DataFrame) -> DataFrame:
     """Rows of two edges, ``one`` and ``other``, that pass through each other at ``cut``."""
-    ends = {f"at_{end}": Vector.toward(f"{end}.lat", f"{end}.lon").struct() for end in "ab"}
-    edges = with_columns(with_axes(edges), **ends)
-    cells = stage(_GRID.cover(edges).selectExpr("cell", f"struct({', '.join(edges.columns)}) one"))
 
     def height(end: str, edge: str) -> str:
         return Vector.of(end).dot(Vector.of(f"{edge}.axes.left"))
@@ -128,7 +131,7 @@ def _crossings(edges: DataFrame) -> DataFrame:
         + Vector.of("one.at_b") * f"abs({height('one.at_a', 'other')})"
     )
     return (
-        cells.join(cells.withColumnRenamed("one", "other"), "cell")
+        _neighbours(edges)
         .where(f"one < other AND {straddles('one', 'other')} AND {straddles('other', 'one')}")
         .transform(with_columns, meeting=meeting.struct())
         .transform(with_columns, cut=Vector.of("meeting").point())

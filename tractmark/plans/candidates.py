@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 
 from tractmark.functions.addresses import address_key
 from tractmark.functions.basics import Sql, array, is_one_of, named, quoted, struct, with_columns
-from tractmark.functions.geometry import is_point
 from tractmark.functions.text import decimal_number
 from tractmark.geocoders import ALL_GEOCODERS, PRECISIONS, geocoder_named
 from tractmark.operators.area_index import AreaIndex
 from tractmark.operators.fusion import centroid, group_spreads, small_group_spread_m
 from tractmark.operators.joins import stack
 from tractmark.schemas import CANDIDATE_KEY, CONFIDENCE, DOUBLE, REPLY_KEY, STRING
+from tractmark.sources.responses import blank_bad_points
+from tractmark.sources.scratch import stage
 
 # Geocoders return a handful of results. Since results are numbered, this one filter proves it for
 # a whole table, and Parquet's statistics answer it without reading rows.
@@ -24,11 +25,7 @@ def normalize(results: Mapping[str, DataFrame]) -> DataFrame:
 
     A candidate whose coordinates are not a point stays, with both of them null.
     """
-    stacked = stack(_common_columns(name, table) for name, table in results.items())
-    is_sound = is_point("lat_gc", "long_gc")
-    return with_columns(
-        stacked, lat_gc=f"if({is_sound}, lat_gc, NULL)", long_gc=f"if({is_sound}, long_gc, NULL)"
-    )
+    return blank_bad_points(stack(_common_columns(name, table) for name, table in results.items()))
 
 
 def without_zip_matches(candidates: DataFrame) -> DataFrame:
@@ -61,11 +58,15 @@ def short_reply_spread_m(lat: Sql, lon: Sql) -> Sql:
 
 
 def long_reply_groups(points: DataFrame, keys: list[str]) -> DataFrame:
-    return points.where(f"NOT {IN_SHORT_REPLY}").select(*keys).distinct()
+    """The keys of the groups that reach beyond the end of a short reply.
+
+    They are staged, so that Spark can broadcast them by their size or split a skewed join.
+    """
+    return stage(points.where(f"NOT {IN_SHORT_REPLY}").select(*keys).distinct())
 
 
 def long_reply_spreads(points: DataFrame, keys: list[str]) -> DataFrame:
-    """``long_spread_m`` of the groups that reach beyond the end of a short reply."""
+    """The exact spread, as ``long_spread_m``, of each of :func:`long_reply_groups`."""
     members = points.join(long_reply_groups(points, keys), keys, "semi")
     spreads = group_spreads(members, keys, "lat_gc", "long_gc")
     return spreads.withColumnRenamed("spread_m", "long_spread_m")
@@ -148,9 +149,9 @@ def hotspots(candidates: DataFrame, locations: DataFrame) -> DataFrame:
     addresses = locations.select("location_id", *named(address=address_key("location_source_value")))
     return (
         candidates.where("lat_gc IS NOT NULL")
-        .join(addresses, "location_id")
-        .groupBy(*spot, "address", "location_id")
+        .groupBy(*spot, "location_id")
         .agg(*named(is_coarse="bool_or(degauss_precision IN ('zip', 'city'))"))
+        .join(addresses, "location_id")
         .groupBy(*spot, "address")
         .agg(*named(n="count(*)", n_coarse="count_if(is_coarse)"))
         .groupBy(*spot)

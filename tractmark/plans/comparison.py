@@ -14,6 +14,7 @@ from tractmark.functions.tiers import (
     STANDARD_RULES,
     TWO_GEOCODER_RULES,
     evaluation_tier,
+    tier_label,
 )
 from tractmark.geocoders import ALL_GEOCODERS
 from tractmark.operators.area_index import AreaIndex
@@ -131,6 +132,7 @@ def best_available(comparison: DataFrame) -> DataFrame:
         .transform(with_columns, _best="min(tier) OVER (PARTITION BY location_id)")
         .where("tier = _best")
         .transform(with_columns, gc_tract_correct=f"if(tier = {NO_TIER}, NULL, gc_tract_correct)")
+        .transform(with_columns, tier_label=tier_label("tier"))
         .drop("_best")
     )
 

@@ -4,7 +4,7 @@ from itertools import combinations
 
 from pyspark.sql import DataFrame
 
-from tractmark.functions.basics import array, named, percent, quoted, struct, with_columns
+from tractmark.functions.basics import Sql, array, named, percent, quoted, struct, with_columns
 from tractmark.functions.geometry import distance_m, vertices
 from tractmark.functions.tiers import NO_TIER
 from tractmark.geocoders import ALL_GEOCODERS
@@ -16,6 +16,8 @@ from tractmark.operators.quantiles import MEDIAN, summarize
 from tractmark.sources.scratch import stage
 
 AGREEMENT_M = 100
+# A true position is in doubt if the geocoders miss it by this much, and by this many times their spread.
+DOUBT_M, DOUBT_RATIO = 1000, 10
 BORDER_BANDS_M = (0, 10, 30, 100, 300, 1000, 3000)
 # Tracts this many steps apart or more, or not connected at all, are reported together.
 FAR_HOPS = 6
@@ -23,25 +25,18 @@ FAR_HOPS = 6
 
 def geocoder_agreement(comparison: DataFrame) -> DataFrame:
     """For each two geocoders: how far apart their single results lie, and what agreement is worth."""
-    answer = "max(struct(lat_gc, long_gc, tract_geoid, gc_tract_correct))"
-    answers = {name: f"{answer} FILTER (WHERE geocoder = '{name}')" for name in ALL_GEOCODERS}
     duels = array(
         struct(
             geocoder_a=quoted(a),
             geocoder_b=quoted(b),
-            gap_m=distance_m(f"{a}.lat_gc", f"{a}.long_gc", f"{b}.lat_gc", f"{b}.long_gc"),
+            gap_m=_gap_m(a, b),
             same_tract=f"{a}.tract_geoid = {b}.tract_geoid",
             is_correct=f"{a}.gc_tract_correct",
         )
         for a, b in combinations(sorted(ALL_GEOCODERS), 2)
     )
-    gaps = (
-        comparison.where("result_count = 1")
-        .groupBy("location_id")
-        .agg(*named(**answers))
-        .selectExpr(f"inline({duels})")
-        .where("gap_m IS NOT NULL")
-    )
+    singles = _single_results(comparison, "tract_geoid", "gc_tract_correct")
+    gaps = singles.selectExpr(f"inline({duels})").where("gap_m IS NOT NULL")
     measures = {
         "n_locations": "count(*)",
         "median_gap_m": MEDIAN,
@@ -53,6 +48,20 @@ def geocoder_agreement(comparison: DataFrame) -> DataFrame:
     return summarize(gaps, ["geocoder_a", "geocoder_b"], "gap_m", measures)
 
 
+def doubtful_truth(comparison: DataFrame) -> DataFrame:
+    """Locations on which all geocoders agree with each other, but far from the position taken as true."""
+    figures = named(
+        spread_m=f"array_max({array(_gap_m(a, b) for a, b in combinations(ALL_GEOCODERS, 2))})",
+        least_error_m=f"array_min({array(f'{name}.gc_diff_m' for name in ALL_GEOCODERS)})",
+    )
+    return (
+        _single_results(comparison, "gc_diff_m", "lat_input", "long_input")
+        .where(" AND ".join(f"{name}.gc_diff_m IS NOT NULL" for name in ALL_GEOCODERS))
+        .select("location_id", "postgis.lat_input", "postgis.long_input", *figures)
+        .where(f"least_error_m >= greatest({DOUBT_M}, {DOUBT_RATIO} * spread_m)")
+    )
+
+
 def class_shifts(points: DataFrame, resolved: DataFrame) -> DataFrame:
     """The true class of trusted locations against the class of their resolved geocode."""
     classes = named(
@@ -167,3 +176,14 @@ def locations_per_group(groups: DataFrame, locations: DataFrame, tribal: AreaInd
         n_locations="coalesce(sum(count), 0)",
     )
     return counted.selectExpr("area_id", "component group_id", "component_size n_areas", "n_locations")
+
+
+def _single_results(comparison: DataFrame, *details: str) -> DataFrame:
+    """One row per location, with each geocoder's only point and its details under that geocoder's name."""
+    result = f"max(struct(lat_gc, long_gc, {', '.join(details)}))"
+    results = {name: f"{result} FILTER (WHERE geocoder = '{name}')" for name in ALL_GEOCODERS}
+    return comparison.where("result_count = 1").groupBy("location_id").agg(*named(**results))
+
+
+def _gap_m(a: str, b: str) -> Sql:
+    return distance_m(f"{a}.lat_gc", f"{a}.long_gc", f"{b}.lat_gc", f"{b}.long_gc")

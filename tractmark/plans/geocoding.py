@@ -141,16 +141,18 @@ def outcomes(replies: DataFrame) -> DataFrame:
 def with_recorded_replies(requests: DataFrame, log: DataFrame, max_tries: int) -> DataFrame:
     """Add ``recorded``, the first logged replies to each request, for :func:`replay_transport`.
 
-    Later ones could never be asked for. Spark applies the limit on the rank within each task, so
-    a location that fills the log does not fill a partition.
+    Later ones could never be asked for. Spark drops repeated rows and applies the limit on the rank
+    within each task first, so a location that fills the log does not fill a partition.
     """
     order = ", ".join(RESPONSE_ORDER)
-    try_no = f"dense_rank() OVER (PARTITION BY location_id, geocoder ORDER BY {order})"
+    try_no = f"row_number() OVER (PARTITION BY location_id, geocoder ORDER BY {order})"
     recorded = (
-        with_columns(log, try_no=try_no)
+        log.select(*REPLY_KEY, "sent_at", *Reply._fields)
+        .distinct()
+        .transform(with_columns, try_no=try_no)
         .where(f"try_no <= {max_tries}")
         .groupBy(*REPLY_KEY)
-        .agg(*named(recorded=f"sort_array(collect_set(struct(try_no, {', '.join(Reply._fields)})))"))
+        .agg(*named(recorded=f"sort_array(collect_list(struct(try_no, {', '.join(Reply._fields)})))"))
     )
     return requests.join(recorded, REPLY_KEY, "left")
 

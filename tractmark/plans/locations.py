@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tractmark.functions.addresses import address_flag, address_key
-from tractmark.functions.basics import evaluated_once, named, percent, quoted, with_columns
+from tractmark.functions.basics import array, evaluated_once, named, percent, quoted, struct, with_columns
 from tractmark.functions.classes import (
     TRIBAL,
     location_class,
@@ -21,6 +21,13 @@ from tractmark.sources.footprints import with_centre
 BATCH_MIN_ROWS = 3
 BATCH_MIN_PERCENT = 25
 
+# Common slips in entering a position, each with the latitude and longitude that undo it.
+_SLIPS = {
+    "swapped": ("longitude", "latitude"),
+    "longitude_sign": ("latitude", "-longitude"),
+    "latitude_sign": ("-latitude", "longitude"),
+}
+
 _ZIP_CODE = r"^([0-9]{5})(-[0-9]{4})?\z"
 # 2**14 registers give a relative standard error below 1%.
 _SKETCH_BITS = 14
@@ -147,6 +154,33 @@ def misplaced_towns(checked: DataFrame) -> DataFrame:
     )
 
 
+def position_repairs(checked: DataFrame, states: AreaIndex) -> DataFrame:
+    """For positions that fail the state check, each slip whose undoing puts them in their state."""
+    undone = array(
+        struct(slip=quoted(name), repaired_lat=lat, repaired_lon=lon) for name, (lat, lon) in _SLIPS.items()
+    )
+    trials = checked.where("qc_fail").selectExpr(
+        "location_id", "state_abbr", "latitude", "longitude", f"inline({undone})"
+    )
+    located = states.first_holding(trials, "repaired_lat", "repaired_lon", "state")
+    return located.where("state.stusps = state_abbr").drop("state")
+
+
+def tract_crosswalk(located: DataFrame, commuting: AreaIndex) -> DataFrame:
+    """How the locations of each 2010 tract divide among the 2020 tracts in ``tract_geoid``."""
+    shares = {
+        f"pct_of_{year}": percent("n_locations", f"sum(n_locations) OVER (PARTITION BY geoid_{year})")
+        for year in (2010, 2020)
+    }
+    return (
+        commuting.first_holding(located, "latitude", "longitude", "old")
+        .where("old IS NOT NULL AND tract_geoid IS NOT NULL")
+        .groupBy(*named(geoid_2010="old.geoid", geoid_2020="tract_geoid", ruca="old.ruca"))
+        .agg(*named(n_locations="count(*)"))
+        .transform(with_columns, **shares)
+    )
+
+
 def coverage_gaps(locations: DataFrame, areas: DataFrame, ruca: DataFrame) -> DataFrame:
     """Codes that one table has and the table it is joined to lacks."""
 

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tractmark.functions.basics import Sql, array, named, quoted, struct, with_columns
@@ -64,7 +64,7 @@ class LinearModel:
     def from_table(cls, table: DataFrame) -> "LinearModel":
         return cls(table.selectExpr("map_from_entries(collect_list((term, weight)))").first()[0])
 
-    def to_table(self, spark) -> DataFrame:
+    def to_table(self, spark: SparkSession) -> DataFrame:
         rows = ", ".join(f"({quoted(term)}, {weight!r}D)" for term, weight in self.weights.items())
         return spark.sql(f"VALUES {rows} AS weights (term, weight)").coalesce(1)
 

@@ -11,6 +11,13 @@ from tractmark.sources.store import TableStore
 
 PREVIEW_ROWS = 6
 
+# Reports are sorted by their first two columns, except for these.
+_READING_ORDER = {
+    "class_scorecard": ["loc_class", "geocoder"],
+    "confidence_ranking": ["band_rank"],
+    "state_class_counts": ["name"],
+}
+
 
 def preview(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The first few rows by key, to show a reader what a table looks like."""
@@ -24,7 +31,8 @@ def write_reports(
 
     def write(name: str) -> DataFrame:
         report = reports[name]()
-        leading = ["band_rank"] if "band_rank" in report.columns else report.columns[:2]
-        return store.write(name, report.sortWithinPartitions(*map(F.asc_nulls_last, leading)))
+        order = _READING_ORDER.get(name, report.columns[:2])
+        # A report has a row per group or grid point, few enough for one sorted file.
+        return store.write(name, report.repartition(1).sortWithinPartitions(*map(F.asc_nulls_last, order)))
 
     return run_together(store.spark, {name: partial(write, name) for name in reports})

@@ -1,6 +1,6 @@
 """The stored stages of an evaluation, from classes and tracts to the best geocode per location."""
 
-from functools import cached_property, partial
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -43,51 +43,56 @@ def tract_table(study: Study, source: str) -> DataFrame:
 class Stages:
     """The stage tables of one study in one store.
 
-    Each table records the inputs that it was built from. A complete table from the same inputs is
-    reused, so a run resumes where it stopped; after any change to the inputs it is built again.
+    Each table records the inputs and the versions of the earlier stages that it was built from. So
+    a complete table can be reused, and one that has gone stale is noticed and built again.
     """
 
     def __init__(self, study: Study, store: TableStore):
         self.study, self.store = study, store
 
-    def comparison(self) -> DataFrame:
-        """The stored comparison. If it has to be built, that takes one pass over the inputs."""
+    def write_comparison(self, rows: DataFrame | None = None) -> DataFrame:
+        """Replace the comparison by ``rows``, or by one built in a single pass over the inputs."""
+        rows = self._compare_directly() if rows is None else rows
+        return self.store.write("comparison", rows, built_from=self._sources())
 
-        def build() -> DataFrame:
-            # Tracts are attached without multiplying rows, so keys can repeat only from the start.
-            assert_unique(self.study.candidates, CANDIDATE_KEY)
-            return with_points(self.study.comparison(check=True, tracts=True, classes=True))
+    def comparison(self) -> DataFrame:
+        """The stored comparison, built first if it is missing or stale."""
+        return self.store.ensure("comparison", self._sources(), self._compare_directly)
 
-        return self._ensure("comparison", build)
+    def write_best_available(self) -> DataFrame:
+        chosen = best_available(self.comparison())
+        return self.store.write("best_available", chosen, built_from=self._sources("comparison"))
 
     def best_available(self) -> DataFrame:
-        comparison = self.comparison()
-        return self._ensure("best_available", lambda: best_available(comparison), after="comparison")
+        choose = partial(best_available, self.comparison())
+        return self.store.ensure("best_available", self._sources("comparison"), choose)
 
     def rebuild(self) -> dict[str, DataFrame]:
-        """Store every stage, each reading the tables of the stages before it."""
-        study = self.study
+        """Bring every stage up to date, each from the tables of the stages before it."""
+        study, ensure = self.study, self.store.ensure
         study.inputs.check(*INPUTS)
-        builders = {"loc_class": partial(class_table, study)}
-        builders |= {name: partial(tract_table, study, source) for source, name in TRACT_TABLES.items()}
+        lookups = {"loc_class": partial(class_table, study)}
+        lookups |= {name: partial(tract_table, study, source) for source, name in TRACT_TABLES.items()}
         tables = run_together(
             self.store.spark,
-            {name: partial(self._ensure, name, build) for name, build in builders.items()},
+            {name: partial(ensure, name, self._sources(), build) for name, build in lookups.items()},
         )
-        tables["comparison"] = self._ensure("comparison", partial(self._join_stages, tables))
+        join = partial(self._join_stages, tables)
+        tables["comparison"] = ensure("comparison", self._sources(*lookups), join)
         tables["best_available"] = chosen = self.best_available()
-        tables["centroid"] = self._ensure(
-            "centroid", lambda: centroid_table(chosen, study.layers.tracts), after="best_available"
+        tables["centroid"] = ensure(
+            "centroid", self._sources("best_available"), lambda: centroid_table(chosen, study.layers.tracts)
         )
         return tables
 
-    @cached_property
-    def signature(self) -> str:
-        return self.study.inputs.signature(*INPUTS)
+    def _sources(self, *stages: str) -> list[str]:
+        folders = [folder for name in stages for folder in self.store.paths(name)]
+        return [self.study.inputs.signature(*INPUTS), *folders]
 
-    def _ensure(self, name: str, build, after: str | None = None) -> DataFrame:
-        built_from = " ".join(self.store.paths(after)) if after else self.signature
-        return self.store.ensure(name, built_from, build)
+    def _compare_directly(self) -> DataFrame:
+        # Tracts are attached without multiplying rows, so keys can repeat only from the start.
+        assert_unique(self.study.candidates, CANDIDATE_KEY)
+        return with_points(self.study.comparison(check=True, tracts=True, classes=True))
 
     def _join_stages(self, tables: dict[str, DataFrame]) -> DataFrame:
         study = self.study

@@ -225,7 +225,7 @@ def geometric_medians(comparison: DataFrame, long_replies: bool = True) -> DataF
     if not long_replies:
         return small_group_medians(points, keys, "lat_gc", "long_gc")
     points = stage(points)
-    crowded = stage(long_reply_groups(points, keys))
+    crowded = long_reply_groups(points, keys)
     few, many = (points.join(crowded, keys, how) for how in ("anti", "semi"))
     return small_group_medians(few, keys, "lat_gc", "long_gc").unionByName(
         group_medians(many, keys, "lat_gc", "long_gc")

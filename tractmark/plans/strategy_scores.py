@@ -1,7 +1,6 @@
 """How well each strategy finds the true tract, what it costs, and how sure those figures are."""
 
 from collections.abc import Sequence
-from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -156,28 +155,28 @@ def bootstrap_intervals(
     hits = array(f"int(({s.column}.tract_geoid = tract_geoid_true) IS TRUE)" for s in strategies)
     patterns = answers.groupBy(*named(hits=hits)).agg(*named(n="count(*)"))
     patterns = _with_empty_row(patterns, hits=f"array_repeat(0, {len(strategies)})")
-    intervals = partial(_intervals, [strategy.label for strategy in strategies], resamples, seed)
+    labels = [strategy.label for strategy in strategies]
 
-    def resample(counts: pd.DataFrame) -> pd.DataFrame:
-        return intervals(counts)
+    def intervals(counted: pd.DataFrame) -> pd.DataFrame:
+        shares = _resampled_shares(counted, resamples, seed)
+        columns = [labels, [counted["n"].sum()] * len(labels)]
+        for values in (shares, shares - shares[:, :1]):
+            columns += [values[0], *np.percentile(values[1:], [2.5, 97.5], axis=0)]
+        return pd.DataFrame(dict(enumerate(columns)))
 
-    return patterns.groupBy().applyInPandas(resample, _INTERVALS)
+    return patterns.groupBy().applyInPandas(intervals, _INTERVALS)
 
 
-def _intervals(labels: list[str], resamples: int, seed: int, patterns: pd.DataFrame) -> pd.DataFrame:
+def _resampled_shares(patterns: pd.DataFrame, resamples: int, seed: int) -> np.ndarray:
+    """A column of percentages per strategy: the observed one first, then one per resample."""
     hits, counts = np.stack(patterns["hits"]), patterns["n"].to_numpy()
+    # Rows arrive in any order, and the draws must not depend on it.
     order = np.lexsort([counts, *hits.T])
     hits, counts, total = hits[order], counts[order], counts.sum()
-    if total:
-        draws = np.random.default_rng(seed).multinomial(total, counts / total, resamples)
-        shares = 100 * (np.vstack([counts, draws]) @ hits) / total
-    else:
-        shares = np.full((2, len(labels)), np.nan)
-    result = {"strategy": labels, "n_locations": total}
-    for name, prefix, values in (("pct_identified", "pct", shares), ("gap", "gap", shares - shares[:, :1])):
-        low, high = np.percentile(values[1:], [2.5, 97.5], axis=0)
-        result |= {name: values[0], f"{prefix}_low": low, f"{prefix}_high": high}
-    return pd.DataFrame(result)
+    if not total:
+        return np.full((1 + resamples, hits.shape[1]), np.nan)
+    draws = np.random.default_rng(seed).multinomial(total, counts / total, resamples)
+    return 100 * (np.vstack([counts, draws]) @ hits) / total
 
 
 def _with_empty_row(counts: DataFrame, **columns: Sql) -> DataFrame:

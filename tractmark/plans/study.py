@@ -55,19 +55,20 @@ class Study:
             locations = with_classes(locations, self.layers.commuting, self.layers.tribal)
         return locations
 
-    def truth(self, check: bool = False, tracts: bool = False, classes: bool = False) -> DataFrame:
-        return as_truth(self.enrich(self.locations, check, tracts, classes))
+    def trusted_truth(self, tracts: bool = False, classes: bool = False) -> DataFrame:
+        """The locations that pass the state check, in the columns of the comparison."""
+        checked = self.enrich(self.locations, check=True, tracts=tracts, classes=classes)
+        return as_truth(checked.where("NOT qc_fail"))
 
-    def comparison(
-        self, check: bool = False, tracts: bool = False, classes: bool = False
-    ) -> DataFrame:
+    def comparison(self, check: bool = False, tracts: bool = False, classes: bool = False) -> DataFrame:
         """Every location with a latitude against all its candidates."""
-        return self._compare(self.truth(check, tracts, classes), self.candidates, tracts)
+        truth = as_truth(self.enrich(self.locations, check, tracts, classes))
+        return self._compare(truth, self.candidates, tracts)
 
     def exploration(self, tracts: bool = False, classes: bool = False) -> DataFrame:
         """The stricter comparison: trusted locations only, and no ZIP-level matches."""
-        trusted = self.truth(True, tracts, classes).where("NOT input_qc_fail")
-        return self._compare(trusted, without_zip_matches(self.candidates), tracts)
+        truth = self.trusted_truth(tracts, classes)
+        return self._compare(truth, without_zip_matches(self.candidates), tracts)
 
     def resolve(self, strategy: Strategy) -> DataFrame:
         """A strategy's answer and its outcome for each location of the exploration."""

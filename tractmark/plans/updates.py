@@ -19,6 +19,7 @@ from tractmark.sources.responses import (
     parse_candidates,
     with_candidate_count,
 )
+from tractmark.sources.scratch import stage
 
 # An answer that stays in its tract but shifts this far or more has moved.
 MOVED_M = 100
@@ -55,10 +56,10 @@ def refresh_comparison(stored: DataFrame, responses: DataFrame, tracts: AreaInde
     if "refreshed" not in stored.columns:
         stored = with_columns(stored, refreshed="false")
     truth = stored.select(*REPLY_KEY, *TRUTH_COLUMNS.values()).distinct()
-    answers = current_answers(responses).join(truth, REPLY_KEY)
-    candidates = with_tract(parse_candidates(answers, keep_empty=True), tracts)
+    answers = stage(current_answers(responses).select(*REPLY_KEY, "body"))
+    candidates = with_tract(parse_candidates(answers.join(truth, REPLY_KEY), keep_empty=True), tracts)
     renewed = with_points(measure(candidates.withColumnRenamed("n_candidates", "result_count")))
-    kept = stored.join(answered(responses).select(*REPLY_KEY).distinct(), REPLY_KEY, "anti")
+    kept = stored.join(answers, REPLY_KEY, "anti")
     return kept.unionByName(with_columns(renewed, refreshed="true"))
 
 

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tractmark.functions.basics import named, with_columns
-from tractmark.functions.geometry import is_point
+from tractmark.functions.basics import named
 from tractmark.sources.inputs import InputError
+from tractmark.sources.responses import blank_bad_points
 
 # The columns that are read: their type, and the other headers under which they may be saved.
 _COLUMNS = {
@@ -38,10 +38,5 @@ def read_comparison_csv(spark: SparkSession, path: str) -> tuple[DataFrame, Data
             raise InputError(f"{path} has no column {name}")
         typed[name] = f"try_cast(coalesce({', '.join(present)}) AS {kind})"
     rows = saved.select(*named(**typed))
-    is_sound = is_point("lat_gc", "long_gc")
-    candidates = with_columns(
-        rows.where("result_id IS NOT NULL").drop("lat_input", "long_input"),
-        lat_gc=f"if({is_sound}, lat_gc, NULL)",
-        long_gc=f"if({is_sound}, long_gc, NULL)",
-    )
+    candidates = blank_bad_points(rows.where("result_id IS NOT NULL").drop("lat_input", "long_input"))
     return rows.select("location_id", "lat_input", "long_input").distinct(), candidates

@@ -43,9 +43,12 @@ class SharedPath:
         return self._fs.getContentSummary(self._path).getLength()
 
     def signature(self) -> str:
-        """A text that changes when this file or folder is rewritten or added to."""
+        """A text that changes when this file, or any file in this folder, is written or removed."""
         status = self._fs.getFileStatus(self._path)
-        return f"{self}:{status.getModificationTime()}:{self.size()}"
+        if status.isFile():
+            return f"{self}:{status.getLen()}:{status.getModificationTime()}"
+        files = self.spark.read.load(self._text, format="binaryFile", recursiveFileLookup=True)
+        return f"{self}:{files.selectExpr('bit_xor(xxhash64(path, length, modificationTime))').first()[0]}"
 
     def read_text(self) -> str:
         stream = self._fs.open(self._path)

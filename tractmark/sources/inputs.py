@@ -24,17 +24,25 @@ class InputFolder:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self._written = TableStore(spark, str(folder))
+        self._signatures: dict[str, str] = {}
 
     def paths(self, table: str) -> list[str]:
-        return self._written.paths(table) or [f"{self._written.root}/{table}.parquet"]
+        if written := self._written.paths(table):
+            return written
+        delivered = self._written.root / f"{table}.parquet"
+        if not delivered.exists():
+            raise InputError(f"table {table} is missing from {self._written.root}")
+        return [str(delivered)]
 
     def read(self, table: str) -> DataFrame:
         return self.spark.read.schema(INPUT_TABLES[table]).parquet(*self.paths(table))
 
     def signature(self, *tables: str) -> str:
-        """A digest of where the tables lie, how large they are and when they last changed."""
-        paths = [SharedPath(self.spark, path) for table in tables for path in self.paths(table)]
-        return hashlib.sha256("\n".join(path.signature() for path in paths).encode()).hexdigest()
+        """A digest of the tables' files, sizes and times, as first seen through this object."""
+        for table in set(tables) - self._signatures.keys():
+            paths = (SharedPath(self.spark, path) for path in self.paths(table))
+            self._signatures[table] = " ".join(path.signature() for path in paths)
+        return hashlib.sha256(" ".join(map(self._signatures.get, tables)).encode()).hexdigest()
 
     def check(self, *tables: str) -> None:
         """Raise one :class:`InputError` that lists everything wrong with these tables."""
@@ -45,8 +53,10 @@ class InputFolder:
     def _problems(self, table: str) -> list[str]:
         try:
             found = dict(self.spark.read.parquet(*self.paths(table)).dtypes)
+        except InputError as error:
+            return [str(error)]
         except AnalysisException:
-            return [f"table {table} is missing"]
+            return [f"table {table} holds no Parquet files"]
         return [
             f"{table}.{field.name} should be {wanted} but is {found.get(field.name, 'missing')}"
             for field in INPUT_TABLES[table]

@@ -27,6 +27,14 @@ def current_answers(responses: DataFrame) -> DataFrame:
     return latest(answers, REPLY_KEY, RESPONSE_ORDER)
 
 
+def blank_bad_points(candidates: DataFrame) -> DataFrame:
+    """Make ``lat_gc`` and ``long_gc`` both null unless together they are a point."""
+    is_sound = is_point("lat_gc", "long_gc")
+    return with_columns(
+        candidates, lat_gc=f"if({is_sound}, lat_gc, NULL)", long_gc=f"if({is_sound}, long_gc, NULL)"
+    )
+
+
 def with_candidate_count(replies: DataFrame) -> DataFrame:
     """Add ``n_candidates``, the number of results in ``body``."""
     counted = with_columns(_with_results(replies, ["lat"]), n_candidates="bigint(size(_results))")
@@ -48,17 +56,15 @@ def parse_candidates(replies: DataFrame, keep_empty: bool = False) -> DataFrame:
             value = _typed(f"_result.{field}", CONFIDENCE[column].dataType)
             confidence[column] = f"if(geocoder = '{name}', {value}, NULL)"
     postcode = _text("get_json_object(_result.address, '$.postcode')")
-    values = named(
-        _lat=decimal_number("_result.lat"),
-        _lon=decimal_number(f"CASE geocoder {' '.join(longitudes)} END"),
-        lat_gc=f"if({is_point('_lat', '_lon')}, _lat, NULL)",
-        long_gc=f"if({is_point('_lat', '_lon')}, _lon, NULL)",
-        postcode=f"if(geocoder = '{NOMINATIM.name}', {postcode}, NULL)",
+    results = _one_row_per_result(replies, sorted(fields), keep_empty)
+    typed = with_columns(
+        results,
+        lat_gc=decimal_number("_result.lat"),
+        long_gc=decimal_number(f"CASE geocoder {' '.join(longitudes)} END"),
         **confidence,
+        postcode=f"if(geocoder = '{NOMINATIM.name}', {postcode}, NULL)",
     )
-    results = _one_row_per_result(replies, sorted(fields), keep_empty)
-    kept = [name for name in results.columns if name != "_result"]
-    return results.select("*", *values).selectExpr(*kept, *CANDIDATE_VALUES, "postcode")
+    return blank_bad_points(typed).drop("_result")
 
 
 def parse_result_table(replies: DataFrame, geocoder: Geocoder) -> DataFrame:

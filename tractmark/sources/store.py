@@ -54,19 +54,22 @@ class TableStore:
         name: str,
         rows: DataFrame,
         partition_by: Sequence[str] = (),
-        built_from: str | None = None,
+        built_from: Sequence[str] = (),
     ) -> DataFrame:
-        """Replace the table by ``rows`` and return it as read back."""
+        """Replace the table by ``rows`` and return it as read back.
+
+        ``built_from`` names the versions of whatever it was computed from, for :meth:`ensure`.
+        """
         return self._commit(name, rows, [], partition_by, built_from)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to an unpartitioned table, or start one, and return all of it."""
-        return self._commit(name, rows, self._current_versions(name), (), None)
+        return self._commit(name, rows, self._current_versions(name), (), ())
 
-    def ensure(self, name: str, built_from: str, build: Callable[[], DataFrame]) -> DataFrame:
-        """The table, built first unless it was completed from inputs with this very signature."""
+    def ensure(self, name: str, built_from: Sequence[str], build: Callable[[], DataFrame]) -> DataFrame:
+        """The table, built first unless it is complete and came from all of ``built_from``."""
         manifest = self._manifest(name)
-        if manifest and manifest["built_from"] == built_from:
+        if manifest and set(built_from) <= set(manifest["built_from"]):
             return self.read(name)
         return self.write(name, build(), built_from=built_from)
 
@@ -90,14 +93,14 @@ class TableStore:
         rows: DataFrame,
         kept: list[str],
         partition_by: Sequence[str],
-        built_from: str | None,
+        built_from: Sequence[str],
     ) -> DataFrame:
         version = f"v{self.next_version(name):06d}"
         folder = self.root / f"{name}/{version}"
         rows.write.parquet(str(folder), partitionBy=list(partition_by) or None)
         manifest = {
             "versions": [*kept, version],
-            "built_from": built_from,
+            "built_from": list(built_from),
             "schema": rows.schema.jsonValue(),
         }
         (folder / _MANIFEST).write_text(json.dumps(manifest))

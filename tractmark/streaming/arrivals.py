@@ -34,6 +34,6 @@ def replay(inputs: InputFolder, table: str, store: TableStore, batches: int = 3)
         size = sum(source.size() for source in sources)
         n_files = batches * math.ceil(size / _BYTES_PER_FILE / batches)
         by_arrival = inputs.read(table).repartitionByRange(n_files, ARRIVAL_TIME[table])
-        rows = store.ensure(f"{table}_arrivals", inputs.signature(table), lambda: by_arrival)
+        rows = store.ensure(f"{table}_arrivals", [inputs.signature(table)], lambda: by_arrival)
         (folder,) = store.paths(f"{table}_arrivals")
     return watch(inputs.spark, folder, table, max(math.ceil(len(rows.inputFiles()) / batches), 1))

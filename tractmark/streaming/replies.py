@@ -71,42 +71,32 @@ class BestAvailable:
 
 
 class DailyAccuracy:
-    """Each geocoder's accuracy per day, from its last answer of that day for each trusted location."""
+    """Each geocoder's accuracy per day, from its last answer of that day for each location."""
 
     KEYS = (*REPLY_KEY, "sent_date")
 
     def __init__(self, store: TableStore):
-        self.table = KeyedTable(store, "daily_verdicts", self.KEYS)
+        self.table = KeyedTable(store, "daily_answers", self.KEYS)
 
-    def follow(
-        self, responses: DataFrame, truth: DataFrame, tracts: AreaIndex, every: str | None = None
-    ) -> StreamingQuery:
-        """``truth`` is read for every batch, so it should be a stored or staged table."""
+    def follow(self, responses: DataFrame, tracts: AreaIndex, every: str | None = None) -> StreamingQuery:
         dated = with_columns(answered(responses), sent_date=_SENT_DATE)
         changed = latest(dated.select(*self.KEYS, *RESPONSE_ORDER, "body"), self.KEYS, RESPONSE_ORDER)
-        verdicts = named(
-            is_matched="lat_gc IS NOT NULL",
-            is_correct="tract_geoid = tract_geoid_true",
-            error_m=distance_m("lat_input", "long_input", "lat_gc", "long_gc"),
-        )
 
         def finish(answers: DataFrame) -> DataFrame:
-            # An outer join reads every partition of the batch, and so commits all of its state.
-            known = answers.join(truth, "location_id", "left")
-            firsts = parse_candidates(known, keep_empty=True).where("coalesce(result_id, 1) = 1")
-            return with_tract(firsts, tracts).select(*self.KEYS, "input_qc_fail", *verdicts)
+            firsts = parse_candidates(answers, keep_empty=True).where("coalesce(result_id, 1) = 1")
+            return with_tract(firsts.select(*self.KEYS, "lat_gc", "long_gc"), tracts)
 
         return self.table.follow(changed, finish, every)
 
-    def read(self) -> DataFrame:
+    def read(self, truth: DataFrame) -> DataFrame:
+        """Judge the answers for the locations in ``truth``. Joining here keeps batches cheap."""
         figures = named(
             n_locations="count(*)",
-            n_matched="count_if(is_matched)",
-            n_correct="count_if(is_correct)",
-            mean_error_m="avg(error_m)",
+            n_matched="count(lat_gc)",
+            n_correct="count_if(tract_geoid = tract_geoid_true)",
+            mean_error_m=f"avg({distance_m('lat_input', 'long_input', 'lat_gc', 'long_gc')})",
         )
-        trusted = self.table.read().where("NOT input_qc_fail")
-        return trusted.groupBy("geocoder", "sent_date").agg(*figures)
+        return self.table.read().join(truth, "location_id").groupBy("geocoder", "sent_date").agg(*figures)
 
 
 class ServiceHealth:
