@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from tests import sphere
-from tests.builders import areas, box, by_key, frame, plan_of, ring
+from tests.builders import areas, box, by_key, configured, frame, plan_of, ring
 from tractmark.operators.area_index import AreaIndex
 
 SHAPES = {
@@ -85,6 +85,28 @@ def test_an_empty_layer_holds_nothing(spark):
     assert holders(spark, AreaIndex.build(areas(spark, {}), "area_id"), [(0.0, 0.0)]) == [[]]
 
 
+@pytest.mark.parametrize(
+    ("corners", "message"),
+    [(ring((0, 80), (120, 80), (-120, 80)), "around a pole"), (box(0, 0, 5e5, 4e6), "not in degrees")],
+)
+def test_areas_that_cannot_be_indexed_are_refused_by_name(spark, corners, message):
+    with pytest.raises(Exception, match=f"area 7 .* {message}"):
+        AreaIndex.build(areas(spark, {7: [[corners]]}), "area_id")
+
+
+def test_a_crowded_cell_is_split_when_the_index_is_too_large_to_broadcast(spark):
+    index = AreaIndex.build(areas(spark, {1: SHAPES[1]}), "area_id", broadcast_limit_bytes=10_000)
+    points = spark.range(0, 80_000, 1, 8).selectExpr("rand(1) / 100 + 0.2 AS lon", "10.2D AS lat")
+    tiny_partitions = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    with configured(spark, tiny_partitions):
+        located = index.first_holding(points, "lat", "lon", "area")
+        assert located.toArrow()["area"].to_pylist() == [1] * 80_000
+    assert "SortMergeJoin(skew=true)" in plan_of(located)
+
+
 @pytest.mark.parametrize(
     "options",
     [{"tile_level": 0, "arcs_per_cell": 0.5}, {"tile_level": 5, "broadcast_limit_bytes": 0}],

@@ -90,6 +90,16 @@ def test_dissolved_outline_holds_the_same_points_once(spark):
     assert (held_by_any([row["geometry"] for row in outline], spots) == (before > 0)).all()
 
 
+def test_shapes_on_a_lattice_dissolve_despite_shared_corners_and_slivers(spark):
+    random, shapes = np.random.default_rng(9), {}
+    for key in range(120):
+        corners = random.integers(0, 30, 2) + np.array(box(0, 0, 1, 1)) * random.integers(1, 5, 2)
+        shapes[key] = [[ring(*(corners[: 3 + key % 2] / 100 + (-100, 45)))]]
+    outline = dissolve(areas(spark, shapes), "area_id").toArrow()["geometry"].to_pylist()
+    spots = sphere.vectors(random.uniform(0, 0.34, (5000, 2)) + (-100, 45))
+    assert (held_by_any(outline, spots) == (held_by_any(shapes.values(), spots) > 0)).all()
+
+
 def test_dissolved_tribal_areas_hold_the_same_points_once(spark, data_dir, expected):
     originals = expected.table("tribal_areas")["geometry"].to_pylist()
     corners = [(v["lon"], v["lat"]) for geometry in originals for v in geometry[0][0][:20]]

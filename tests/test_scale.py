@@ -5,7 +5,7 @@ import re
 import numpy as np
 import pytest
 
-from tests.builders import frame, plan_of, rows_of, write_inputs
+from tests.builders import configured, frame, plan_of, rows_of, write_inputs
 from tests.expected import Expected, assert_same_rows
 from tests.small_study import small_study_tables
 from tractmark.jobs import all_jobs
@@ -20,11 +20,12 @@ JOBS = all_jobs()
 @pytest.fixture
 def nothing_is_small(spark):
     """Plan as for large tables, where Spark broadcasts nothing of its own accord."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with configured(spark, settings):
+        yield
 
 
 @pytest.fixture(scope="module")

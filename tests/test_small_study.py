@@ -4,6 +4,7 @@ import pytest
 
 from tests.builders import by_key, rows_of
 from tractmark.jobs import analytic_tables, evaluation, exploration, strategies
+from tractmark.plans.reporting import for_display
 from tractmark.sources.comparison_csv import write_comparison_csv
 
 SUMMARY = ["strategy", "pct_identified", "pct_misclassified", "pct_missing", "geocodes_per_100"]
@@ -43,6 +44,19 @@ def test_results_without_coordinates_are_no_match(spark, small_dir):
     ]
 
 
+def test_earlier_figures_counted_rows_rather_than_points(spark, small_dir):
+    counts = ["sum(n_single)", "sum(n_multiple)", "sum(n_none)"]
+    rates = evaluation.match_rate(spark, small_dir, as_published=True)
+    errors = exploration.error_summary_by_class(spark, small_dir, as_published=True)
+    assert rows_of(rates.where("geocoder = 'nominatim'"), *counts) == [(2, 1, 7)]
+    assert rows_of(errors.where("geocoder = 'nominatim'"), *counts) == [(8, 2, 6)]
+
+
+def test_a_report_is_shown_with_shares_beside_their_counts(spark, small_dir):
+    shown = for_display(evaluation.match_rate(spark, small_dir))
+    assert rows_of(shown)[0] == ("degauss", 11, "6 (54.55%)", "2 (18.18%)", "3 (27.27%)")
+
+
 def test_best_available_keeps_ties_only_without_a_tier(spark, small_dir):
     chosen = analytic_tables.build_best_available(spark, small_dir)
     assert rows_of(chosen.where("tier < 999"), "location_id", "tier", "round(gc_diff_m, 2)") == [

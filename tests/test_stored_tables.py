@@ -101,13 +101,14 @@ def test_repeated_keys_stop_the_comparison_and_a_strict_audit(spark, tmp_path):
         audits.border_candidate_audit(spark, folder, strict=True)
 
 
-def test_applying_deliveries_twice_changes_nothing(spark, small_dir, output_dir):
+def test_applying_deliveries_twice_changes_nothing(spark, small_dir, output_dir, store):
     first = ingest.upsert_locations(spark, small_dir, output_dir)
     changed = first.where("change != 'unchanged'")
     assert by_key(changed, "location_id", "change") == {2: "updated", 13: "inserted"}
-    table = rows_of(InputFolder(spark, output_dir).read("locations"))
+    table = rows_of(store.read("locations"))
     second = ingest.upsert_locations(spark, small_dir, output_dir)
     assert rows_of(second.select("change").distinct()) == [("unchanged",)]
+    assert rows_of(store.read("locations")) == table
     assert rows_of(InputFolder(spark, output_dir).read("locations")) == table
 
 

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import START, arrow_table, frame, response, rows_of
+from tests.builders import START, arrow_table, configured, frame, response, rows_of
 from tractmark.plans.study import Study
 from tractmark.schemas import INPUT_TABLES
 from tractmark.sources.inputs import InputFolder
@@ -73,8 +73,7 @@ def test_a_choice_falls_back_when_the_best_answer_worsens(spark, small_dir, stor
 def test_a_location_weighs_once_per_day_in_utc(spark, small_dir, store, arrive):
     study, table = Study(spark, small_dir), DailyAccuracy(store)
     tracts = study.layers.tracts
-    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
-    try:
+    with configured(spark, {"spark.sql.session.timeZone": "Asia/Kolkata"}):
         await_all(table.follow(arrive(response(1, 1, "postgis", results(11.5), hours=1)), tracts))
         later = arrive(
             response(2, 1, "postgis", results(10.1), hours=23),
@@ -83,8 +82,6 @@ def test_a_location_weighs_once_per_day_in_utc(spark, small_dir, store, arrive):
             response(5, 99, "postgis", results(10.1)),
         )
         await_all(table.follow(later, tracts))
-    finally:
-        spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert rows_of(table.read(study.trusted_truth(tracts=True))) == [
         ("postgis", date(2024, 3, 1), 1, 1, 1, 0),
         ("postgis", date(2024, 3, 2), 1, 0, 0, None),

@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.builders import START, by_key, frame, rows_of
+from tests.builders import START, by_key, configured, frame, rows_of
 from tractmark.functions.text import decimal_number, percent_encoded
 from tractmark.geocoders import NOMINATIM
 from tractmark.jobs import geocoding, ingest
@@ -87,11 +87,8 @@ def test_files_are_read_as_lines_or_as_a_table(spark, tmp_path):
 def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, tmp_path):
     for name in ("a.csv", "b.csv"):
         (tmp_path / name).write_text("".join(f"{number}\n" for number in range(1, 1001)))
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "500")
-    try:
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
         lines = location_csv.read_delivery_lines(spark, str(tmp_path))
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert lines.where("line = string(line_no)").count() == 2000
 
 
@@ -172,6 +169,8 @@ def test_address_components(spark):
         | {"remark": "REAR DOOR", "zip4": "5678"},
         "P.O. Box 123, St Elton, WA, 01234": place | {"address_kind": "po_box", "po_box": "123"},
         "PO Box 12345": {"address_kind": "po_box", "po_box": "12345"},
+        "4 Elm Ln, PO Box 6": {"address_kind": "po_box", "po_box": "6", "house_number": "4"}
+        | {"street_name": "ELM", "street_suffix": "LN"},
         "5th St & Oak Rd": {"address_kind": "intersection", "street_name": "5TH"}
         | {"street_suffix": "ST", "cross_street": "OAK RD"},
         "St Elton, WA, 01234": place | {"address_kind": "locality"},

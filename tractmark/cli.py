@@ -3,12 +3,14 @@
 import argparse
 import ast
 import inspect
+import logging
 import sys
 from collections.abc import Sequence
 from typing import Any
 
 from tractmark.jobs import all_jobs
 from tractmark.operators.joins import RepeatedKeyError
+from tractmark.plans.reporting import for_display
 from tractmark.session import build_session
 from tractmark.sources.inputs import InputError
 from tractmark.sources.store import TableStore
@@ -16,6 +18,8 @@ from tractmark.sources.store import TableStore
 
 def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("tractmark").setLevel(logging.INFO)
     try:
         options.command(options)
     except (InputError, RepeatedKeyError) as error:
@@ -40,7 +44,7 @@ def _run(options: argparse.Namespace) -> None:
     else:
         result = job(spark, options.input, **settings)
         result = TableStore(spark, options.output).write(options.job, result)
-    result.show()
+    for_display(result).show(truncate=40)
 
 
 def _superseded(options: argparse.Namespace) -> None:

@@ -50,6 +50,11 @@ def hole_count(geometry: Sql) -> Sql:
     return f"(size(flatten({geometry})) - size({geometry}))"
 
 
+def antimeridian_crossings(ring: Sql) -> Sql:
+    """The number of edges of a closed ring that cross the antimeridian; odd around a pole."""
+    return f"size(filter({ring}, (vertex, i) -> abs(vertex.lon - get({ring}, i - 1).lon) > 180))"
+
+
 def following_vertices(ring: Sql) -> Sql:
     """The ring turned by one place, so that zipping it with the ring gives the edges."""
     return f"concat(slice({ring}, 2, size({ring})), slice({ring}, 1, 1))"

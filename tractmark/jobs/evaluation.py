@@ -42,9 +42,13 @@ def state_class_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     return evaluation.state_class_counts(points, study.layers.areas("state_cb"), study.layers.map_states)
 
 
-def match_rate(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Report how often each geocoder gives one, several or no usable results."""
-    return evaluation.match_rate(Study(spark, input_dir).comparison())
+def match_rate(spark: SparkSession, input_dir: str, as_published: bool = False) -> DataFrame:
+    """Report how often each geocoder gives one, several or no usable results.
+
+    ``as_published`` counts as earlier figures did, which leaves a few replies out of all three.
+    """
+    rules = evaluation.PUBLISHED_MATCH_RATE if as_published else evaluation.BY_USABLE_RESULTS
+    return evaluation.match_rate(Study(spark, input_dir).comparison(), rules)
 
 
 def precision_profile(spark: SparkSession, input_dir: str) -> DataFrame:

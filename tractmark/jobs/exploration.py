@@ -14,10 +14,14 @@ from tractmark.sources.scratch import stage
 from tractmark.sources.store import TableStore
 
 
-def error_summary_by_class(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Summarise error and match counts for each geocoder within each class of location."""
+def error_summary_by_class(spark: SparkSession, input_dir: str, as_published: bool = False) -> DataFrame:
+    """Summarise error and match counts for each geocoder within each class of location.
+
+    ``as_published`` counts as earlier figures did, where a miss is a single match as well.
+    """
+    rules = evaluation.PUBLISHED_ERROR_SUMMARY if as_published else evaluation.BY_USABLE_RESULTS
     rows = Study(spark, input_dir).exploration(classes=True)
-    return exploration.error_summary(rows, ["loc_class"])
+    return exploration.error_summary(rows, ["loc_class"], rules)
 
 
 def multiplicity_error(spark: SparkSession, input_dir: str) -> DataFrame:

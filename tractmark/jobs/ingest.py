@@ -36,7 +36,9 @@ def upsert_locations(
     inputs, store = InputFolder(spark, input_dir), TableStore(spark, output_dir)
     stored = store.read("locations") if store.has("locations") else inputs.read("locations")
     delivered = location_csv.good_lines(location_csv.parse_lines(inputs.read("location_lines")))
-    return store.write("locations", updates.upsert_locations(stored, delivered))
+    merged = updates.upsert_locations(stored, delivered)
+    store.write("locations", merged.drop("change"))
+    return merged
 
 
 def import_footprint_wkb(

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tractmark.plans import strategies, strategy_scores
-from tractmark.plans.candidates import has_long_replies, with_tract
+from tractmark.plans.candidates import has_long_replies
 from tractmark.plans.comparison import compare
 from tractmark.plans.strategies import CASCADES, STRATEGIES, Strategy
 from tractmark.plans.study import Study
@@ -127,5 +127,5 @@ def _answers_from_csv(study: Study, path: str) -> DataFrame:
     truth, candidates = read_comparison_csv(study.inputs.spark, path)
     tracts, long_replies = study.layers.tracts, has_long_replies(candidates)
     truth = tracts.first_holding(truth, "lat_input", "long_input", "tract_geoid_true")
-    rows = compare(truth, with_tract(candidates, tracts), long_replies=long_replies)
+    rows = compare(truth, candidates, tracts, long_replies=long_replies)
     return strategies.resolve_all(rows, STRATEGIES, tracts, long_replies)

@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tractmark.functions.basics import Sql, evaluated_once, named, struct, with_columns
-from tractmark.functions.geometry import is_point, wrap_longitude
+from tractmark.functions.geometry import antimeridian_crossings, is_point, wrap_longitude
 from tractmark.operators.edges import border_edges
 from tractmark.operators.grid import Grid, as_tiles, with_arcs
 from tractmark.sources.files import SharedPath
@@ -49,6 +49,15 @@ _SIDE_OF_AREA = f"""aggregate(
     END
 )"""
 
+_CHECKED_GEOMETRY = f"""CASE
+    WHEN exists(flatten(geometry), ring -> array_max(ring.lat) > 90 OR array_min(ring.lat) < -90
+            OR array_max(ring.lon) > 180 OR array_min(ring.lon) < -180)
+        THEN raise_error(concat('area ', string(label), ' is not in degrees of longitude and latitude'))
+    WHEN exists(flatten(geometry), ring -> {antimeridian_crossings("ring")} % 2 = 1)
+        THEN raise_error(concat('area ', string(label), ' goes around a pole'))
+    ELSE geometry
+END"""
+
 _ALL_HOLDING = f"coalesce(filter(_areas, area -> {_SIDE_OF_AREA} <= 0).label, array())"
 
 # Starts from a null of the label's type, and tests no further area once one holds the point.
@@ -90,16 +99,20 @@ class AreaIndex:
         """
         path = scratch_path(areas.sparkSession)
         labelled = areas.select(*named(label=label), "geometry")
-        cells = stage(_cell_rows(labelled, tile_level, arcs_per_cell), path / "cells")
+        checked = with_columns(labelled, geometry=_CHECKED_GEOMETRY)
+        cells = stage(_cell_rows(checked, tile_level, arcs_per_cell), path / "cells")
         # Only tiles that were cut further need an entry; the others are pooled under a null.
         cut_tiles = cells.groupBy(*named(_tile=f"if(_level > {tile_level}, _tile, NULL)"), "_level")
         tiles = stage(cut_tiles.agg(*named(bytes="sum(bytes)")), path / "tiles")
-        size = tiles.selectExpr("coalesce(sum(bytes), 0)").first()[0]
-        strategy = "broadcast" if size <= broadcast_limit_bytes else "merge"
+        tile_bytes, cell_bytes = tiles.selectExpr("64 * count(*)", "coalesce(sum(bytes), 0)").first()
+
+        def hinted(table: DataFrame, size: int) -> DataFrame:
+            return table.hint("broadcast" if size <= broadcast_limit_bytes else "merge")
+
         return cls(
             tile_level=tile_level,
-            tiles=tiles.select("_tile", "_level").hint(strategy),
-            cells=cells.select("_cell", "_areas").hint(strategy),
+            tiles=hinted(tiles.select("_tile", "_level"), tile_bytes),
+            cells=hinted(cells.select("_cell", "_areas"), cell_bytes),
             path=path,
         )
 

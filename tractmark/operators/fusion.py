@@ -42,27 +42,19 @@ def group_spreads(points: DataFrame, keys: Sequence[str], lat: Sql, lon: Sql) ->
     """``spread_m``, the greatest distance between two points, for groups of any size.
 
     This is branch and bound over ever smaller boxes. One point from each of two boxes gives a
-    distance that exists, and the boxes' corners give one that cannot be exceeded. Only pairs of
+    distance that exists, and the boxes themselves give one that cannot be exceeded. Only pairs of
     boxes that could still beat the group's best are cut further, so the interior of a group drops
     out at once and no task sees all of its points. Keys must not be null.
     """
-    vector = Vector.of("vector")
-    points = stage(points.select(*keys, *named(vector=Vector.toward(lat, lon).struct())).distinct())
-    low, high = vector.each("min"), vector.each("max")
-    frames = stage(
-        points.groupBy(*keys).agg(*named(corner=low.struct(), extent=(high - low).length()))
-    )
-    position = (vector - Vector.of("corner")) * "coalesce(try_divide(0.999, extent), 0)"
-    points = points.join(frames, list(keys)).select(*keys, "vector", *named(at=position.struct()))
-
+    points, groups = _centred(points, keys, lat, lon)
     whole = Vector("0L", "0L", "0L").struct()
-    pairs = frames.select(*keys, *named(cell_a=whole, cell_b=whole))
-    best = frames.select(*keys, *named(best="0D"))
+    pairs = groups.select(*keys, *named(cell_a=whole, cell_b=whole))
+    best = groups.select(*keys, *named(best="0D"))
     scale = 1.0
     while not pairs.isEmpty():
-        open_cells = pairs.selectExpr(*keys, "explode(array(cell_a, cell_b)) AS parent")
+        open_cells = pairs.selectExpr(*keys, "explode(array(cell_a, cell_b)) AS parent").distinct()
         points = with_columns(points, parent=_cell(scale), cell=_cell(scale * _CUTS))
-        points = stage(points.join(open_cells, [*keys, "parent"], "semi"))
+        points = stage(points.join(stage(open_cells), [*keys, "parent"], "semi"))
         scored = stage(_scored_children(pairs, points, keys))
         found = scored.selectExpr(*keys, "reached AS best").unionByName(best)
         best = stage(found.groupBy(*keys).agg(*named(best="max(best)")))
@@ -72,28 +64,45 @@ def group_spreads(points: DataFrame, keys: Sequence[str], lat: Sql, lon: Sql) ->
     return best.select(*keys, *named(spread_m=arc_m("best")))
 
 
+def _centred(points: DataFrame, keys: Sequence[str], lat: Sql, lon: Sql) -> tuple[DataFrame, DataFrame]:
+    """The distinct points as a ``vector`` from the middle of their group's box, and the groups."""
+    vector = Vector.of("vector")
+    low, high = vector.each("min"), vector.each("max")
+    points = stage(points.select(*keys, *named(vector=Vector.toward(lat, lon).struct())).distinct())
+    box = named(middle=((low + high) * "0.5D").struct(), extent=(high - low).length())
+    groups = stage(points.groupBy(*keys).agg(*box))
+    centred = with_columns(points.join(groups, list(keys)), vector=(vector - Vector.of("middle")).struct())
+    return centred, groups
+
+
 def _cell(scale: float) -> Sql:
-    return (Vector.of("at") * f"{scale}D").each("floor").struct()
+    """The point's box when a cube just around its group is cut ``scale`` times along each axis."""
+    in_cube = Vector.of("vector") * "coalesce(try_divide(0.999D, extent), 0)" + Vector(*["0.5D"] * 3)
+    return (in_cube * f"{scale}D").each("floor").struct()
 
 
 def _scored_children(pairs: DataFrame, points: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Cut both boxes of each open pair, and give each new pair its two distances."""
     vector = Vector.of("vector")
     box = struct(
-        low=vector.each("min").struct(), high=vector.each("max").struct(), member="min(vector)"
+        low=vector.each("min").struct(),
+        high=vector.each("max").struct(),
+        reach_squared=f"max({vector.dot(vector)})",
+        member="min(vector)",
     )
     boxes = stage(points.groupBy(*keys, "parent", "cell").agg(*named(box=box)))
     children = pairs
     for side in "ab":
         renamed = {"parent": f"cell_{side}", "cell": f"child_{side}", "box": side}
         children = children.join(boxes.withColumnsRenamed(renamed), [*keys, f"cell_{side}"])
-    widest = Vector(
-        *(f"greatest(a.high.{x} - b.low.{x}, b.high.{x} - a.low.{x})" for x in ("x", "y", "z"))
-    )
+    corners = Vector(*(f"greatest(a.high.{x} - b.low.{x}, b.high.{x} - a.low.{x})" for x in "xyz"))
+    # |p - q|^2 = 2|p|^2 + 2|q|^2 - |p + q|^2. This bound is the tighter one for points on a rim.
+    least_sum = Vector(*(f"greatest(a.low.{x} + b.low.{x}, -a.high.{x} - b.high.{x}, 0)" for x in "xyz"))
+    across = f"sqrt(2 * (a.reach_squared + b.reach_squared) - {least_sum.dot(least_sum)})"
     scores = named(
         cell_a="child_a",
         cell_b="child_b",
         reached=(Vector.of("a.member") - Vector.of("b.member")).length(),
-        bound=widest.length(),
+        bound=f"least({corners.length()}, {across})",
     )
     return children.where("cell_a != cell_b OR child_a <= child_b").select(*keys, *scores)

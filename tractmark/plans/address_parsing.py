@@ -27,7 +27,7 @@ _STEPS = (
     (r"(?:^|, )([A-Z]{2})$", ("state_abbr",)),
     (rf"(?:, (?!{_UNIT} [A-Z]$)|^(?!.* {_SUFFIX}$))([^,0-9]++)$", ("city",)),
     (rf",? ({_UNIT})(?: |(?<=#))({_UNIT_NUMBER})(?=,|$)", ("unit_type", "unit_number")),
-    (rf"{PO_BOX} ?([0-9][^ ,]*)", ("po_box",)),
+    (rf"(?:,? )?{PO_BOX} ?([0-9][^ ,]*)", ("po_box",)),
     (r'(?:, | (?=["(]))(.+)$', ("remark",)),
     (rf"^({HOUSE_NUMBER}(?: [0-9]/[0-9])?)(?: |$)", ("house_number",)),
     (r" (?:&|@|AT|AND) (.+)$", ("cross_street",)),

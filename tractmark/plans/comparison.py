@@ -20,7 +20,7 @@ from tractmark.geocoders import ALL_GEOCODERS
 from tractmark.operators.area_index import AreaIndex
 from tractmark.operators.fusion import centroid, small_group_spread_m
 from tractmark.operators.joins import salt, with_group_values
-from tractmark.plans.candidates import spread_by
+from tractmark.plans.candidates import spread_by, with_tract
 from tractmark.schemas import CANDIDATE_KEY, CONFIDENCE, REPLY_KEY
 
 # The comparison's columns about a location, by their name in the location table.
@@ -57,34 +57,44 @@ def as_truth(locations: DataFrame) -> DataFrame:
 def compare(
     truth: DataFrame,
     candidates: DataFrame,
+    tracts: AreaIndex | None = None,
     geocoders: Sequence[str] = ALL_GEOCODERS,
     long_replies: bool = True,
 ) -> DataFrame:
     """A row per candidate of each location, and a placeholder where a geocoder gave none.
 
-    Without long replies each input is shuffled once, by location, and the result stays partitioned
-    that way: no later step per location or per reply needs another shuffle.
+    With ``tracts``, the candidates get their ``tract_geoid`` on the way.
     """
+    located = with_tract(candidates, tracts) if tracts else candidates
     every_geocoder = f"explode({array(map(quoted, geocoders))})"
     if long_replies:
-        salted = with_columns(candidates, _salt=salt(spread_by(long_replies)))
-        replies = salted.groupBy(*REPLY_KEY).agg(
-            *named(result_count="count(*)", _salts="collect_set(_salt)")
-        )
-        return measure(
-            with_columns(truth, geocoder=every_geocoder)
-            .join(replies, REPLY_KEY, "left")
-            .transform(with_columns, _salt="explode_outer(_salts)")
-            .join(salted, [*REPLY_KEY, "_salt"], "left")
-        )
-
+        slots = with_columns(truth, geocoder=every_geocoder)
+        return measure(_pair_in_slices(slots, candidates, located))
     slots = with_columns(truth.repartition("location_id"), geocoder=every_geocoder)
+    return measure(_pair_by_location(slots, located))
+
+
+def _pair_by_location(slots: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Shuffle each side once, by location. Later steps per location or reply reuse that."""
     answers = with_group_values(
         candidates.repartition("location_id"), REPLY_KEY, None, result_count="count(*)"
     ).withColumnsRenamed({"location_id": "_location_id", "geocoder": "_geocoder"})
     # Written with "=", the geocoder would become a join key and both sides would be shuffled anew.
     same_reply = F.expr("location_id = _location_id AND array_contains(array(geocoder), _geocoder)")
-    return measure(slots.join(answers, same_reply, "left"))
+    return slots.join(answers, same_reply, "left")
+
+
+def _pair_in_slices(slots: DataFrame, keys: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Count each reply first, and repeat its truth for every slice of results that it has."""
+    reply_slice = salt(spread_by(long_replies=True))
+    replies = keys.groupBy(*REPLY_KEY).agg(
+        *named(result_count="count(*)", _salts=f"collect_set({reply_slice})")
+    )
+    return (
+        slots.join(replies, REPLY_KEY, "left")
+        .transform(with_columns, _salt="explode_outer(_salts)")
+        .join(with_columns(candidates, _salt=reply_slice), [*REPLY_KEY, "_salt"], "left")
+    )
 
 
 def measure(paired: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """The main evaluation: match rate, match type and score, error, and agreement on the tract."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -13,7 +13,16 @@ from tractmark.operators.joins import stack
 from tractmark.operators.quantiles import MEDIAN, Q25, Q75, summarize
 from tractmark.schemas import REPLY_KEY
 
-_MATCH_COUNTS = {"single": "n_points = 1", "multiple": "n_points > 1", "none": "n_points = 0"}
+# When a reply counts as a single match, as multiple and as none. These three add up.
+BY_USABLE_RESULTS = {"single": "n_points = 1", "multiple": "n_points > 1", "none": "n_points = 0"}
+# The rules behind earlier figures. In the match rate, a reply of several results without any point
+# was in no count. In the error summary, a miss also counted as a single match.
+PUBLISHED_MATCH_RATE = BY_USABLE_RESULTS | {"none": "n_points = 0 AND multiplicity = 'Single'"}
+PUBLISHED_ERROR_SUMMARY = PUBLISHED_MATCH_RATE | {
+    "single": "multiplicity = 'Single'",
+    "multiple": "multiplicity = 'Multiple'",
+}
+
 _CLASS_COLUMNS = {"n_nonurban": NONURBAN, "n_urban": URBAN, "n_tribal": TRIBAL, "n_territory": TERRITORY}
 
 
@@ -38,9 +47,9 @@ def unless_any_null(aggregate: Sql, column: str) -> Sql:
     return f"if(count({column}) = count(*), {aggregate}, NULL)"
 
 
-def match_measures() -> dict[str, Sql]:
+def match_measures(rules: Mapping[str, Sql]) -> dict[str, Sql]:
     """Aggregates over :func:`replies`: how many have one, several and no usable results."""
-    counts = {name: f"count_if({condition})" for name, condition in _MATCH_COUNTS.items()}
+    counts = {name: f"count_if({condition})" for name, condition in rules.items()}
     return {
         **{f"n_{name}": count for name, count in counts.items()},
         **{f"pct_{name}": percent(count, "count(*)") for name, count in counts.items()},
@@ -84,9 +93,9 @@ def state_class_counts(points: DataFrame, states: DataFrame, index: AreaIndex) -
     return states.select("geoid", "name").join(counts, "geoid", "left").select("geoid", "name", *figures)
 
 
-def match_rate(comparison: DataFrame) -> DataFrame:
+def match_rate(comparison: DataFrame, rules: Mapping[str, Sql] = BY_USABLE_RESULTS) -> DataFrame:
     by_geocoder = replies(comparison).groupBy("geocoder")
-    return by_geocoder.agg(*named(n_locations="count(*)", **match_measures()))
+    return by_geocoder.agg(*named(n_locations="count(*)", **match_measures(rules)))
 
 
 def precision_profile(comparison: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Does a geocoder's confidence predict its error? Summaries, and the numbers behind the plots."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -12,7 +12,7 @@ from tractmark.operators.curves import smooth_curve
 from tractmark.operators.joins import stack, with_group_values
 from tractmark.operators.quantiles import MEDIAN, Quantile, box_stats, summarize
 from tractmark.plans.candidates import spread_by
-from tractmark.plans.evaluation import match_measures, multiplicity, replies
+from tractmark.plans.evaluation import BY_USABLE_RESULTS, match_measures, multiplicity, replies
 
 # Plots on the plain scale end here. Larger errors are dropped before any figure is computed.
 PLOT_LIMIT_M = 1000
@@ -26,11 +26,12 @@ def truncated(error_m: Sql) -> Sql:
     return f"if({error_m} <= {PLOT_LIMIT_M}, {error_m}, NULL)"
 
 
-def error_summary(comparison: DataFrame, about: Sequence[str] = ()) -> DataFrame:
+def error_summary(
+    comparison: DataFrame, about: Sequence[str] = (), rules: Mapping[str, Sql] = BY_USABLE_RESULTS
+) -> DataFrame:
     """Error and match counts per geocoder, and per whatever else ``about`` names of a location."""
-    measures = {"n_locations": "count(*)", **_error_measures("error_m"), **match_measures()}
-    errors = replies(comparison, about).drop("multiplicity")
-    return summarize(errors, ["geocoder", *about], "error_m", measures)
+    measures = {"n_locations": "count(*)", **_error_measures("error_m"), **match_measures(rules)}
+    return summarize(replies(comparison, about), ["geocoder", *about], "error_m", measures)
 
 
 def multiplicity_error(comparison: DataFrame, long_replies: bool = True) -> DataFrame:

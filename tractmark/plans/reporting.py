@@ -1,4 +1,4 @@
-"""Writing the small tables of a report."""
+"""Storing and showing the small tables of a report."""
 
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tractmark.concurrency import run_together
+from tractmark.functions.basics import named
 from tractmark.sources.store import TableStore
 
 PREVIEW_ROWS = 6
@@ -24,6 +25,20 @@ def preview(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.orderBy(*keys).limit(PREVIEW_ROWS)
 
 
+def for_display(report: DataFrame) -> DataFrame:
+    """A report for people: each ``n_x`` with its ``pct_x`` in one cell, and metres and shares rounded."""
+    cells = {}
+    for name, kind in report.dtypes:
+        count = name.replace("pct_", "n_", 1)
+        if name.startswith("pct_") and count in cells:
+            cells[count] = f"format_string('%d (%s%%)', {count}, bround({name}, 2))"
+        elif kind == "double" and (name.startswith("pct") or name.endswith("_m")):
+            cells[name] = f"bround({name}, 2)"
+        else:
+            cells[name] = name
+    return report.select(*named(**cells))
+
+
 def write_reports(
     store: TableStore, reports: Mapping[str, Callable[[], DataFrame]]
 ) -> dict[str, DataFrame]:

@@ -163,6 +163,9 @@ def resolve_all(
 ) -> DataFrame:
     """One row per location, with each strategy's answer in that strategy's column."""
     about = [name for name in ("tract_geoid_true", "loc_class") if name in comparison.columns]
+    if long_replies:
+        # The spreads of long replies take further passes over the comparison.
+        comparison = stage(comparison.drop("location_source_value"))
     chosen = {strategy.column: strategy.answer() for strategy in strategies}
     answers = (
         with_columns(comparison, **{strategy.column: strategy.offer() for strategy in strategies})

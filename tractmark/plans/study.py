@@ -82,6 +82,5 @@ class Study:
         return resolved_addresses(self.locations, choices, layers.commuting, layers.tribal)
 
     def _compare(self, truth: DataFrame, candidates: DataFrame, tracts: bool) -> DataFrame:
-        if tracts:
-            candidates = with_tract(candidates, self.layers.tracts)
-        return compare(truth, candidates, self.geocoders, self.long_replies)
+        index = self.layers.tracts if tracts else None
+        return compare(truth, candidates, index, self.geocoders, self.long_replies)

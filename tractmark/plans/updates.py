@@ -26,16 +26,19 @@ MOVED_M = 100
 
 
 def upsert_locations(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    """Each location's newest delivered row in place of the stored one, and what ``change`` that is."""
+    """Each location's newest delivered row in place of the stored one, and what ``change`` that is.
+
+    The changes are staged, so the result can be both stored and reported without parsing twice.
+    """
     values = f"struct({', '.join(LOCATIONS.names[1:])})"
-    newest = latest(delivered, ["location_id"], DELIVERY_ORDER)
-    change = "CASE WHEN old IS NULL THEN 'inserted' WHEN new != old THEN 'updated' ELSE 'unchanged' END"
-    return (
-        stored.select("location_id", *named(old=values))
-        .join(newest.select("location_id", *named(new=values)), "location_id", "full")
-        .select("location_id", *named(final="coalesce(new, old)", change=change))
-        .select("location_id", "final.*", "change")
+    changes = stage(
+        latest(delivered, ["location_id"], DELIVERY_ORDER)
+        .join(stored.select("location_id", *named(old=values)), "location_id", "left")
+        .where(f"old IS DISTINCT FROM {values}")
+        .select(*LOCATIONS.names, *named(change="if(old IS NULL, 'inserted', 'updated')"))
     )
+    untouched = stored.join(changes, "location_id", "anti")
+    return with_columns(untouched, change="'unchanged'").unionByName(changes)
 
 
 def found_on_retry(misses: DataFrame, responses: DataFrame) -> DataFrame:

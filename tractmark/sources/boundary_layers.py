@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tractmark.functions.basics import is_one_of, named
 from tractmark.functions.classes import STATES_AND_DC
-from tractmark.functions.geometry import hole_count, vertices
+from tractmark.functions.geometry import antimeridian_crossings, hole_count, vertices
 from tractmark.sources.store import TableStore
 
 TABLE = "boundary_layers"
@@ -38,8 +38,7 @@ def load_layer(store: TableStore, layer: str, state_fips: Sequence[str] | None =
 
 def layer_inventory(areas: DataFrame) -> DataFrame:
     """What each layer holds for each state, to compare one publication with another."""
-    jumps = "(vertex, i) -> abs(vertex.lon - get(ring, i - 1).lon) > 180"
-    crosses_antimeridian = f"exists(flatten(geometry), ring -> size(filter(ring, {jumps})) > 0)"
+    crosses_antimeridian = f"exists(flatten(geometry), ring -> {antimeridian_crossings('ring')} > 0)"
     figures = named(
         n_areas="count(*)",
         n_polygons="sum(size(geometry))",

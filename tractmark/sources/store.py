@@ -7,6 +7,7 @@ Nothing is deleted either: :meth:`TableStore.superseded` lists what a retention
 """
 
 import json
+import logging
 import re
 import uuid
 from collections.abc import Callable, Sequence
@@ -17,6 +18,8 @@ from pyspark.sql.types import StructType
 from tractmark.sources.files import SharedPath
 from tractmark.sources.scratch import shared_folder
 
+log = logging.getLogger(__name__)
+
 _MANIFEST = "_manifest.json"
 _VERSION = re.compile(r"v(\d+)")
 
@@ -70,6 +73,7 @@ class TableStore:
         """The table, built first unless it is complete and came from all of ``built_from``."""
         manifest = self._manifest(name)
         if manifest and set(built_from) <= set(manifest["built_from"]):
+            log.info("%s is up to date", name)
             return self.read(name)
         return self.write(name, build(), built_from=built_from)
 
@@ -104,6 +108,7 @@ class TableStore:
             "schema": rows.schema.jsonValue(),
         }
         (folder / _MANIFEST).write_text(json.dumps(manifest))
+        log.info("wrote %s", folder)
         return self.read(name)
 
     def _versions(self, name: str) -> list[str]:
