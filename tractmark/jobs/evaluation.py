@@ -2,12 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tractmark.concurrency import run_together
+from tractmark.operators.joins import stack
 from tractmark.plans import evaluation
-from tractmark.plans.comparison import TRUTH_COLUMNS, best_available
+from tractmark.plans.comparison import best_available, truth_of
+from tractmark.plans.evaluation import per_reply
 from tractmark.plans.locations import qc_totals
 from tractmark.plans.reporting import write_reports
 from tractmark.plans.stages import Stages
 from tractmark.plans.study import Study
+from tractmark.sources.scratch import stage
 from tractmark.sources.store import TableStore
 
 
@@ -48,7 +52,7 @@ def match_rate(spark: SparkSession, input_dir: str, as_published: bool = False)
     ``as_published`` counts as earlier figures did, which leaves a few replies out of all three.
     """
     rules = evaluation.PUBLISHED_MATCH_RATE if as_published else evaluation.BY_USABLE_RESULTS
-    return evaluation.match_rate(Study(spark, input_dir).comparison(), rules)
+    return evaluation.match_rate(per_reply(Study(spark, input_dir).comparison()), rules)
 
 
 def precision_profile(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -68,12 +72,12 @@ def rating_density(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def spatial_accuracy(spark: SparkSession, input_dir: str) -> DataFrame:
     """Summarise each geocoder's error in metres, for single and for multiple results."""
-    return evaluation.spatial_accuracy(Study(spark, input_dir).comparison())
+    return evaluation.spatial_accuracy(per_reply(Study(spark, input_dir).comparison()))
 
 
 def tract_concordance(spark: SparkSession, input_dir: str) -> DataFrame:
     """Report how often each geocoder finds the true tract, for single and for multiple results."""
-    return evaluation.tract_concordance(Study(spark, input_dir).comparison(tracts=True))
+    return evaluation.tract_concordance(per_reply(Study(spark, input_dir).comparison(tracts=True)))
 
 
 def class_scorecard(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -96,25 +100,31 @@ def evaluation_report(
     Reads the stored ``comparison`` and ``best_available``, building them if need be.
     """
     study, store = Study(spark, input_dir), TableStore(spark, output_dir)
-    stages, layers = Stages(study, store), study.layers
-    comparison, chosen = stages.comparison(), stages.best_available()
-    # Every location has a row for every geocoder, so one geocoder's rows hold all of the truth.
-    truth = comparison.where("geocoder = 'postgis'").select("location_id", *TRUTH_COLUMNS.values())
-    points = evaluation.reference_points(truth).distinct()
+    stages = Stages(study, store)
+    comparison = stages.comparison()
+    # Several reports start from each of these, so the comparison is regrouped only once for each.
+    shared = {
+        "chosen": stages.best_available,
+        "replies": lambda: stage(per_reply(comparison)),
+        "truth": lambda: stage(truth_of(comparison)),
+        "outlines": lambda: study.layers.map_states,
+    }
+    chosen, replies, truth, outlines = run_together(spark, shared).values()
+    points, states = evaluation.reference_points(truth), study.layers.areas("state_cb")
+    checked = truth.selectExpr("lat_input AS latitude", "input_qc_fail AS qc_fail")
+    unplaced = study.locations.select("latitude").where("latitude IS NULL")
     reports = {
         "rating_density": lambda: evaluation.rating_density(comparison),
         "precision_profile": lambda: evaluation.precision_profile(comparison),
         "rating_profile": lambda: evaluation.rating_profile(comparison),
-        "spatial_accuracy": lambda: evaluation.spatial_accuracy(comparison),
         "class_scorecard": lambda: evaluation.class_scorecard(comparison),
         "best_available_report": lambda: evaluation.best_available_report(chosen),
-        "state_class_counts": lambda: evaluation.state_class_counts(
-            points, layers.areas("state_cb"), layers.map_states
-        ),
-        "qc_counts": lambda: qc_counts(spark, input_dir),
+        "spatial_accuracy": lambda: evaluation.spatial_accuracy(replies),
+        "match_rate": lambda: evaluation.match_rate(replies),
+        "tract_concordance": lambda: evaluation.tract_concordance(replies),
+        "state_class_counts": lambda: evaluation.state_class_counts(points, states, outlines),
         "region_extents": lambda: evaluation.region_extents(points),
         "class_counts": lambda: evaluation.class_counts(points),
-        "match_rate": lambda: evaluation.match_rate(comparison),
-        "tract_concordance": lambda: evaluation.tract_concordance(comparison),
+        "qc_counts": lambda: qc_totals(stack([checked, unplaced])),
     }
     return evaluation.headline_figures(write_reports(store, reports))

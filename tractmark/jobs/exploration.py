@@ -20,8 +20,8 @@ def error_summary_by_class(spark: SparkSession, input_dir: str, as_published: bo
     ``as_published`` counts as earlier figures did, where a miss is a single match as well.
     """
     rules = evaluation.PUBLISHED_ERROR_SUMMARY if as_published else evaluation.BY_USABLE_RESULTS
-    rows = Study(spark, input_dir).exploration(classes=True)
-    return exploration.error_summary(rows, ["loc_class"], rules)
+    replies = evaluation.per_reply(Study(spark, input_dir).exploration(classes=True), ["loc_class"])
+    return exploration.error_summary(replies, ["loc_class"], rules)
 
 
 def multiplicity_error(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -88,13 +88,13 @@ def exploration_report(
     """Write the exploration's tables and previews, and return the error summary per geocoder."""
     study = Study(spark, input_dir)
     rows = stage(study.exploration(classes=True).drop("location_source_value"))
-    locations = rows.where("geocoder = 'postgis'").select("location_id", "loc_class").distinct()
+    replies = stage(evaluation.per_reply(rows, ["loc_class"]))
     reports = {
-        "error_summary": lambda: exploration.error_summary(rows),
-        "error_summary_by_class": lambda: exploration.error_summary(rows, ["loc_class"]),
+        "error_summary": lambda: exploration.error_summary(replies),
+        "error_summary_by_class": lambda: exploration.error_summary(replies, ["loc_class"]),
         "multiplicity_error": lambda: exploration.multiplicity_error(rows, study.long_replies),
         "confidence_ranking": lambda: exploration.confidence_ranking(rows),
-        "class_counts": lambda: evaluation.class_counts(locations),
+        "class_counts": lambda: evaluation.class_counts(replies.where("geocoder = 'postgis'")),
         "score_error_r2": lambda: exploration.score_error_r2(rows),
         "score_error_trend": lambda: exploration.score_error_trend(rows),
         "locations_preview": lambda: preview(study.locations, ["location_id"]),

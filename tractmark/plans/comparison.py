@@ -54,6 +54,13 @@ def as_truth(locations: DataFrame) -> DataFrame:
     return locations.where("latitude IS NOT NULL").select("location_id", *named(**present))
 
 
+def truth_of(comparison: DataFrame) -> DataFrame:
+    """One row per location of a comparison, without its address."""
+    # Every location has a row for every geocoder, so one geocoder's rows hold all of the truth.
+    rows = comparison.where(f"geocoder = '{ALL_GEOCODERS[0]}'")
+    return rows.select("location_id", *TRUTH_COLUMNS.values()).drop("location_source_value").distinct()
+
+
 def compare(
     truth: DataFrame,
     candidates: DataFrame,

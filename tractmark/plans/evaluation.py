@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from tractmark.functions.basics import Sql, is_one_of, named, percent
+from tractmark.functions.basics import Sql, is_one_of, named, percent, with_columns
 from tractmark.functions.classes import NONURBAN, TERRITORY, TRIBAL, URBAN, map_pane
 from tractmark.geocoders import STREET_LEVEL_PRECISIONS
 from tractmark.operators.area_index import AreaIndex
@@ -26,29 +26,28 @@ PUBLISHED_ERROR_SUMMARY = PUBLISHED_MATCH_RATE | {
 _CLASS_COLUMNS = {"n_nonurban": NONURBAN, "n_urban": URBAN, "n_tribal": TRIBAL, "n_territory": TERRITORY}
 
 
-def replies(comparison: DataFrame, about: Sequence[str] = ()) -> DataFrame:
+def per_reply(comparison: DataFrame, about: Sequence[str] = ()) -> DataFrame:
     """One row per location and geocoder, so that every location weighs the same in a report.
 
-    ``error_m`` is the mean error of the reply's results, or null if any of them has none.
+    ``error_m`` is the mean error of the reply's results, or null if any of them has none. The
+    verdicts on its tracts skip results without one. ``about`` names location columns to keep.
     """
-    figures = named(
-        n_points="count(lat_gc)",
-        multiplicity=multiplicity("count(*)"),
-        error_m=unless_any_null("avg(gc_diff_m)", "gc_diff_m"),
-    )
-    return comparison.groupBy(*REPLY_KEY, *about).agg(*figures).drop("location_id")
+    figures = {
+        "n_points": "count(lat_gc)",
+        "multiplicity": multiplicity("count(*)"),
+        "error_m": "if(count(gc_diff_m) = count(*), avg(gc_diff_m), NULL)",
+    }
+    if "gc_tract_correct" in comparison.columns:
+        figures |= {"all_right": "bool_and(gc_tract_correct)", "any_right": "bool_or(gc_tract_correct)"}
+    return comparison.groupBy(*REPLY_KEY, *about).agg(*named(**figures)).drop("location_id")
 
 
 def multiplicity(count: Sql) -> Sql:
     return f"if({count} > 1, 'Multiple', 'Single')"
 
 
-def unless_any_null(aggregate: Sql, column: str) -> Sql:
-    return f"if(count({column}) = count(*), {aggregate}, NULL)"
-
-
 def match_measures(rules: Mapping[str, Sql]) -> dict[str, Sql]:
-    """Aggregates over :func:`replies`: how many have one, several and no usable results."""
+    """Aggregates over :func:`per_reply`: how many have one, several and no usable results."""
     counts = {name: f"count_if({condition})" for name, condition in rules.items()}
     return {
         **{f"n_{name}": count for name, count in counts.items()},
@@ -65,6 +64,7 @@ def reference_points(truth: DataFrame) -> DataFrame:
 
 
 def region_extents(points: DataFrame) -> DataFrame:
+    """The plain bounding box of each pane; one across the antimeridian spans nearly all longitudes."""
     extent = named(
         n_locations="count(*)",
         min_lon="min(longitude)",
@@ -93,9 +93,9 @@ def state_class_counts(points: DataFrame, states: DataFrame, index: AreaIndex) -
     return states.select("geoid", "name").join(counts, "geoid", "left").select("geoid", "name", *figures)
 
 
-def match_rate(comparison: DataFrame, rules: Mapping[str, Sql] = BY_USABLE_RESULTS) -> DataFrame:
-    by_geocoder = replies(comparison).groupBy("geocoder")
-    return by_geocoder.agg(*named(n_locations="count(*)", **match_measures(rules)))
+def match_rate(replies: DataFrame, rules: Mapping[str, Sql] = BY_USABLE_RESULTS) -> DataFrame:
+    """Per geocoder, the rows of :func:`per_reply` by their number of usable results."""
+    return replies.groupBy("geocoder").agg(*named(n_locations="count(*)", **match_measures(rules)))
 
 
 def precision_profile(comparison: DataFrame) -> DataFrame:
@@ -147,7 +147,8 @@ def rating_density(comparison: DataFrame) -> DataFrame:
     return kernel_density(comparison.selectExpr("postgis_rating AS rating"), "rating")
 
 
-def spatial_accuracy(comparison: DataFrame) -> DataFrame:
+def spatial_accuracy(replies: DataFrame) -> DataFrame:
+    """The distribution of the errors in :func:`per_reply`, with nothing cut off."""
     measures = {
         "n_locations": "count(*)",
         "n_measured": "count(error_m)",
@@ -158,17 +159,12 @@ def spatial_accuracy(comparison: DataFrame) -> DataFrame:
         "q75_m": Q75,
         "max_m": "max(error_m)",
     }
-    errors = replies(comparison).drop("n_points")
+    errors = replies.select("geocoder", "multiplicity", "error_m")
     return summarize(errors, ["geocoder", "multiplicity"], "error_m", measures)
 
 
-def tract_concordance(comparison: DataFrame) -> DataFrame:
-    """How often a reply's tracts are right. Replies with no tract to judge are in no count."""
-    verdicts = named(
-        is_single="count(*) = 1",
-        all_right="bool_and(gc_tract_correct)",
-        any_right="bool_or(gc_tract_correct)",
-    )
+def tract_concordance(replies: DataFrame) -> DataFrame:
+    """How often the tracts in :func:`per_reply` are right. Replies without any are in no count."""
     figures = named(
         n_single="count_if(is_single AND all_right IS NOT NULL)",
         n_single_correct="count_if(is_single AND all_right)",
@@ -179,7 +175,7 @@ def tract_concordance(comparison: DataFrame) -> DataFrame:
         n_any_correct="count_if(NOT is_single AND any_right)",
         pct_any_correct=percent("n_any_correct", "n_multiple"),
     )
-    return comparison.groupBy(*REPLY_KEY).agg(*verdicts).groupBy("geocoder").agg(*figures)
+    return with_columns(replies, is_single="multiplicity = 'Single'").groupBy("geocoder").agg(*figures)
 
 
 def class_scorecard(comparison: DataFrame) -> DataFrame:

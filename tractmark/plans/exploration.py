@@ -12,7 +12,7 @@ from tractmark.operators.curves import smooth_curve
 from tractmark.operators.joins import stack, with_group_values
 from tractmark.operators.quantiles import MEDIAN, Quantile, box_stats, summarize
 from tractmark.plans.candidates import spread_by
-from tractmark.plans.evaluation import BY_USABLE_RESULTS, match_measures, multiplicity, replies
+from tractmark.plans.evaluation import BY_USABLE_RESULTS, match_measures, multiplicity, per_reply
 
 # Plots on the plain scale end here. Larger errors are dropped before any figure is computed.
 PLOT_LIMIT_M = 1000
@@ -27,11 +27,11 @@ def truncated(error_m: Sql) -> Sql:
 
 
 def error_summary(
-    comparison: DataFrame, about: Sequence[str] = (), rules: Mapping[str, Sql] = BY_USABLE_RESULTS
+    replies: DataFrame, about: Sequence[str] = (), rules: Mapping[str, Sql] = BY_USABLE_RESULTS
 ) -> DataFrame:
-    """Error and match counts per geocoder, and per whatever else ``about`` names of a location."""
+    """Error and match counts of ``per_reply`` rows, by geocoder and by the columns in ``about``."""
     measures = {"n_locations": "count(*)", **_error_measures("error_m"), **match_measures(rules)}
-    return summarize(replies(comparison, about), ["geocoder", *about], "error_m", measures)
+    return summarize(replies, ["geocoder", *about], "error_m", measures)
 
 
 def multiplicity_error(comparison: DataFrame, long_replies: bool = True) -> DataFrame:
@@ -99,7 +99,7 @@ def error_boxes(exploration: DataFrame, comparison: DataFrame) -> DataFrame:
         ]
     )
     per_candidate = exploration.selectExpr("geocoder", f"inline({panels})", "gc_diff_m AS error_m")
-    per_location = replies(comparison).selectExpr(
+    per_location = per_reply(comparison).selectExpr(
         "geocoder", "'multiplicity' AS plot", "multiplicity AS subgroup", "error_m"
     )
     errors = with_columns(stack([per_candidate, per_location]), y=truncated("error_m"))

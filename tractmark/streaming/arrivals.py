@@ -17,23 +17,22 @@ _BYTES_PER_FILE = 8 * 2**20
 
 def watch(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
     """The Parquet files that land in ``folder``, as a stream with the schema of ``table``."""
-    reader = spark.readStream.schema(INPUT_TABLES[table])
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    # By default Spark skips a file that is a week older than the newest; a late one must count.
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return reader.schema(INPUT_TABLES[table]).parquet(folder)
 
 
 def replay(inputs: InputFolder, table: str, store: TableStore, batches: int = 3) -> DataFrame:
     """A whole stored table as a stream of about ``batches`` batches, to catch up on a backlog.
 
-    A folder is read where it lies, and a later run picks up the files added since. A single file
-    cannot be taken in portions, so it is first laid out in ``store`` as files by time of arrival.
+    A folder with enough files is read where it lies, and a later run picks up those added since.
+    Any other table cannot be taken in portions, so it is first laid out in ``store`` by arrival.
     """
-    sources = [SharedPath(inputs.spark, path) for path in inputs.paths(table)]
-    if len(sources) == 1 and sources[0].is_folder():
-        folder, rows = str(sources[0]), inputs.read(table)
-    else:
-        size = sum(source.size() for source in sources)
+    rows, paths = inputs.read(table), inputs.paths(table)
+    if len(paths) > 1 or len(rows.inputFiles()) < batches:
+        size = sum(SharedPath(inputs.spark, path).size() for path in paths)
         n_files = batches * math.ceil(size / _BYTES_PER_FILE / batches)
-        by_arrival = inputs.read(table).repartitionByRange(n_files, ARRIVAL_TIME[table])
+        by_arrival = rows.repartitionByRange(n_files, ARRIVAL_TIME[table])
         rows = store.ensure(f"{table}_arrivals", [inputs.signature(table)], lambda: by_arrival)
-        (folder,) = store.paths(f"{table}_arrivals")
-    return watch(inputs.spark, folder, table, max(math.ceil(len(rows.inputFiles()) / batches), 1))
+        paths = store.paths(f"{table}_arrivals")
+    return watch(inputs.spark, paths[0], table, math.ceil(len(rows.inputFiles()) / batches))
