@@ -1,5 +1,7 @@
 """Every job that SQL can state gives exactly the rows of its SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.expected import assert_same_rows
@@ -10,9 +12,19 @@ from tractmark.jobs.sql import has_reference_sql, reference_sql
 JOBS = all_jobs()
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The jobs of the selected tests, running side by side; one alone leaves most cores idle."""
+    selected = (item for item in request.session.items if item.originalname == "test_job_matches_its_sql")
+    names = [item.callspec.params["name"] for item in selected]
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(lambda job: job(spark, data_dir).toArrow(), JOBS[name]) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name in JOBS if has_reference_sql(name)])
-def test_job_matches_its_sql(spark, data_dir, expected, name):
-    assert_same_rows(JOBS[name](spark, data_dir).toArrow(), expected.table(name))
+def test_job_matches_its_sql(results, expected, name):
+    assert_same_rows(results[name].result(), expected.table(name))
 
 
 def test_commuting_codes_match_their_sql_and_have_one_description_each(spark, data_dir, expected):
