@@ -10,7 +10,7 @@ from tests.expected import Expected, assert_same_rows
 from tests.small_study import small_study_tables
 from tractmark.jobs import all_jobs
 from tractmark.operators.joins import broadcast_if_small, with_group_values
-from tractmark.plans.candidates import has_long_replies
+from tractmark.plans.candidates import IN_SHORT_REPLY, has_long_replies
 from tractmark.plans.comparison import compare
 from tractmark.plans.study import Study
 
@@ -117,6 +117,11 @@ def test_a_report_reads_only_the_columns_it_needs(spark, data_dir):
     assert not re.search("location_source_value|longitude|display_name|precision|rating", plan)
 
 
+def test_the_check_for_long_replies_reaches_the_parquet_statistics(spark, data_dir):
+    plan = plan_of(Study(spark, data_dir).candidates.where(f"NOT {IN_SHORT_REPLY}"))
+    assert plan.count("PushedFilters: [Or(LessThan(result_id,0),GreaterThan(result_id,100))]") == 3
+
+
 def test_the_worst_geocodes_are_cut_down_before_the_shuffle(spark, data_dir):
     plan = plan_of(JOBS["worst_geocodes_by_tract"](spark, data_dir))
     assert re.search(r"WindowGroupLimit .* 3, Partial", plan)

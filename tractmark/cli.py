@@ -17,6 +17,7 @@ from tractmark.sources.store import TableStore
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit code. Faults in the input are reported without a trace."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tractmark").setLevel(logging.INFO)

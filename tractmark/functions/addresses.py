@@ -83,4 +83,5 @@ def any_spelling(abbreviations: Mapping[str, str]) -> str:
 
 
 def abbreviated(word: Sql, abbreviations: Mapping[str, str]) -> Sql:
+    """The standard abbreviation of an upper-case word, or the word itself if it has none."""
     return f"coalesce({decoded(word, abbreviations)}, {word})"

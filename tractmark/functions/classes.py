@@ -33,6 +33,7 @@ def state_territory(state_abbr: Sql) -> Sql:
 
 
 def ruca_urban(code: Sql) -> Sql:
+    """'urban' or 'nonurban'; null for a code that is missing or not in the scheme."""
     return decoded(code, {key: urban for key, (urban, _) in RUCA_CODES.items()})
 
 

@@ -33,6 +33,7 @@ class TierRules:
     tier_above_limit: int = NO_TIER
 
     def tier(self) -> Sql:
+        """The tier of a candidate row. A null rating or precision meets no test."""
         by_geocoder = f"""CASE geocoder
             WHEN 'postgis' THEN CASE
                 WHEN postgis_rating = 0 THEN {PERFECT_RATING}

@@ -8,6 +8,8 @@ from tractmark.functions.basics import Sql, quoted
 
 @dataclass(frozen=True)
 class Geocoder:
+    """A service's request format and result fields."""
+
     name: str
     path: str
     # Query parameters in the order sent, each an expression over the location table.

@@ -1,5 +1,6 @@
 WITH pairs AS (
-    SELECT a.geocoder AS geocoder_a, b.geocoder AS geocoder_b, a.tract_geoid = b.tract_geoid AS same, a.gc_tract_correct,
+    SELECT a.geocoder AS geocoder_a, b.geocoder AS geocoder_b,
+        a.tract_geoid = b.tract_geoid AS same, a.gc_tract_correct,
         distance_m(a.lat_gc, a.long_gc, b.lat_gc, b.long_gc) AS gap_m
     FROM build_exploration_comparison a JOIN build_exploration_comparison b USING (location_id)
     WHERE a.geocoder < b.geocoder AND a.result_count = 1 AND b.result_count = 1 AND NOT a.failure AND NOT b.failure

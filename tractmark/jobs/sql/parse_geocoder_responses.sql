@@ -3,7 +3,8 @@ WITH listed AS (
         WHEN 'OBJECT' THEN [body::JSON] WHEN 'ARRAY' THEN json_extract(body, '$[*]') END AS results
     FROM answered_responses WHERE json_valid(body)
 ), items AS (
-    SELECT response_id, generate_subscripts(results, 1)::INT AS result_id, location_id, geocoder, unnest(results) AS item
+    SELECT response_id, generate_subscripts(results, 1)::INT AS result_id, location_id, geocoder,
+        unnest(results) AS item
     FROM listed WHERE list_bool_and(list_transform(results, lambda item: json_type(item) = 'OBJECT'))
 ), placed AS (
     SELECT *, try_cast(item ->> 'lat' AS DOUBLE) AS lat,

@@ -1,7 +1,9 @@
 WITH last_of_day AS (
     SELECT location_id, geocoder, response_id, make_timestamp(epoch_us(sent_at))::DATE AS sent_date
     FROM answered_responses
-    QUALIFY row_number() OVER (PARTITION BY location_id, geocoder, sent_date ORDER BY sent_at DESC, response_id DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY location_id, geocoder, sent_date ORDER BY sent_at DESC, response_id DESC
+    ) = 1
 )
 SELECT geocoder, sent_date, count(*) AS n_locations, count(lat_gc) AS n_matched,
     count(*) FILTER (tract_geoid = tract_geoid_true) AS n_correct,

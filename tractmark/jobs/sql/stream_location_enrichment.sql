@@ -8,7 +8,8 @@ found AS (
     FROM areas_holding(points, '%') LEFT JOIN census_areas USING (layer, geoid) GROUP BY ALL
 )
 SELECT location_id, exported_at, d.latitude, d.longitude, tract_geoid,
-    CASE WHEN code IS NULL THEN 'territory' WHEN is_tribal THEN 'tribal' ELSE ruca_urban || ' nontribal' END AS loc_class,
+    CASE WHEN code IS NULL THEN 'territory' WHEN is_tribal THEN 'tribal'
+         ELSE ruca_urban || ' nontribal' END AS loc_class,
     if(state_spatial IS NULL, true, state_spatial != state_abbr) AS qc_fail
 FROM newest_deliveries d
 LEFT JOIN found USING (latitude, longitude)

@@ -39,26 +39,10 @@ def group_medians(points: DataFrame, keys: Sequence[str], lat: Sql, lon: Sql) ->
     points = stage(points.select(*keys, *named(lat=lat, lon=lon)))
     start = f"coalesce({centroid('lat', 'lon')}, min(struct(lon, lat)))"
     estimates = stage(points.groupBy(*keys).agg(*named(median=start)))
-    vector = Vector.toward("lat", "lon")
-    offset = Vector.of("offset")
-    sector = named(
-        band=f"floor(4 * log2({offset.length()}))",
-        direction=(offset.unit() * "64").each("rint").struct(),
-    )
-    member = struct(lat="middle.lat", lon="middle.lon", weight="double(n)")
     moved_m = distance_m("former.lat", "former.lon", "median.lat", "median.lon")
     for _ in range(_MAX_PASSES):
-        solved = stage(
-            points.join(estimates.withColumnRenamed("median", "former"), list(keys))
-            .transform(
-                with_columns, offset=(vector - Vector.toward("former.lat", "former.lon")).struct()
-            )
-            .groupBy(*keys, "former", *sector)
-            .agg(*named(middle=centroid("lat", "lon"), n="count(*)"))
-            .groupBy(*keys, "former")
-            .agg(*named(members=f"sort_array(collect_list({member}))", n="sum(n)"))
-            .select(*keys, "former", "n", _median_of("members"))
-        )
+        around = points.join(estimates.withColumnRenamed("median", "former"), list(keys))
+        solved = stage(_summaries(around, keys).select(*keys, "former", "n", _median_of("members")))
         estimates = solved.select(*keys, "median")
         if solved.where(f"n * {moved_m} > {_FLAT_SLOPE} * median.total_m").isEmpty():
             break
@@ -70,6 +54,23 @@ def group_medians(points: DataFrame, keys: Sequence[str], lat: Sql, lon: Sql) ->
     )
 
 
+def _summaries(points: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each group's points merged by direction and band of distance from its ``former`` estimate."""
+    offset = Vector.of("offset")
+    from_former = Vector.toward("lat", "lon") - Vector.toward("former.lat", "former.lon")
+    sector = named(
+        band=f"floor(4 * log2({offset.length()}))", direction=(offset.unit() * "64").each("rint").struct()
+    )
+    member = struct(lat="middle.lat", lon="middle.lon", weight="double(n)")
+    return (
+        with_columns(points, offset=from_former.struct())
+        .groupBy(*keys, "former", *sector)
+        .agg(*named(middle=centroid("lat", "lon"), n="count(*)"))
+        .groupBy(*keys, "former")
+        .agg(*named(members=f"sort_array(collect_list({member}))", n="sum(n)"))
+    )
+
+
 def _median_of(members: str) -> Column:
     return F.arrow_udf(_solve_batch, _MEDIAN)(members).alias("median")
 

@@ -76,6 +76,7 @@ def region_extents(points: DataFrame) -> DataFrame:
 
 
 def class_counts(points: DataFrame) -> DataFrame:
+    """Locations per class; those without a class are a group of their own."""
     return points.groupBy("loc_class").agg(*named(n_locations="count(*)"))
 
 
@@ -144,6 +145,7 @@ def rating_profile(comparison: DataFrame) -> DataFrame:
 
 
 def rating_density(comparison: DataFrame) -> DataFrame:
+    """The density of all PostGIS ratings, whether or not their result has a point."""
     return kernel_density(comparison.selectExpr("postgis_rating AS rating"), "rating")
 
 

@@ -23,6 +23,7 @@ _SKETCH_ACCURACY = 10_000
 
 
 def truncated(error_m: Sql) -> Sql:
+    """The error if a plot on the plain scale shows it, otherwise null."""
     return f"if({error_m} <= {PLOT_LIMIT_M}, {error_m}, NULL)"
 
 
@@ -86,6 +87,7 @@ def score_error_trend(comparison: DataFrame) -> DataFrame:
 
 
 def rating_error_smooth(comparison: DataFrame) -> DataFrame:
+    """Mean and fitted error at every PostGIS rating that occurs, on both scales."""
     points = _on_both_scales(comparison.where("postgis_rating IS NOT NULL"))
     return smooth_curve(points, ["error_scale"], "postgis_rating", "y")
 

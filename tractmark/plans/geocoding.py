@@ -36,6 +36,8 @@ _REPLIES = record(
 
 
 class Reply(NamedTuple):
+    """What came of one try. ``status`` is the HTTP status, or ``None`` if nothing came back."""
+
     status: int | None
     body: str | None = None
     response_id: int | None = None

@@ -26,6 +26,7 @@ class Layers:
         self._inputs = inputs
 
     def areas(self, layer: str) -> DataFrame:
+        """The rows of one census layer, with their polygons."""
         return self._inputs.read("census_areas").where(f"layer = '{layer}'")
 
     def prepare(self, *names: str) -> None:

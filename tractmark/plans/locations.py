@@ -104,6 +104,7 @@ def county_verdicts(locations: DataFrame, counties: AreaIndex, crosswalk: DataFr
 
 
 def address_flags(locations: DataFrame) -> DataFrame:
+    """Whether each street line can be geocoded to a building, and if not, why."""
     flags = named(flag=address_flag("address_1"), successful="flag = 'ok'")
     return locations.select("location_id", *flags)
 

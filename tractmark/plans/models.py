@@ -15,11 +15,12 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tractmark.functions.basics import Sql, array, named, quoted, struct, with_columns
+from tractmark.functions.basics import Sql, array, named, quoted, struct
 from tractmark.functions.geometry import EARTH_RADIUS_M, distance_m
 from tractmark.geocoders import ALL_GEOCODERS
 from tractmark.operators.edges import with_border_distance
 from tractmark.operators.joins import with_group_values
+from tractmark.operators.quantiles import Quantile, summarize
 from tractmark.plans.candidates import spread_by
 from tractmark.schemas import CANDIDATE_KEY, CONFIDENCE
 
@@ -62,13 +63,14 @@ class LinearModel:
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "LinearModel":
-        return cls(table.selectExpr("map_from_entries(collect_list((term, weight)))").first()[0])
+        return cls(_as_dict(table, "term", "weight"))
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         rows = ", ".join(f"({quoted(term)}, {weight!r}D)" for term, weight in self.weights.items())
         return spark.sql(f"VALUES {rows} AS weights (term, weight)").coalesce(1)
 
     def score(self) -> Sql:
+        """The weighted sum of the columns of :func:`with_features`."""
         terms = [f"{self.weights.get(name, 0.0)!r}D * {name}" for name in FEATURES]
         return f"({self.weights[_INTERCEPT]!r}D + {' + '.join(terms)})"
 
@@ -119,6 +121,7 @@ def fit_tract_model(training: DataFrame) -> LinearModel:
 
 
 def p_correct(model: LinearModel) -> Sql:
+    """The probability that the tract is right, from a model of :func:`fit_tract_model`."""
     return f"1 / (1 + exp(-{model.score()}))"
 
 
@@ -129,18 +132,20 @@ def fit_radius_model(training: DataFrame, coverage: float = RADIUS_COVERAGE) ->
     if least == greatest:
         return LinearModel({_INTERCEPT: greatest or 0.0})
     typical = _as_linear(LinearRegression(regParam=_RIDGE, solver="normal").fit(examples))
-    margin = f"percentile_approx(residual, {coverage}D)"
-    margins = {
-        f"is_{name}": f"""if(count_if(geocoder = '{name}') < {_MIN_ROWS_PER_MARGIN},
-            {margin}, {margin} FILTER (WHERE geocoder = '{name}'))"""
-        for name in ALL_GEOCODERS
-    }
-    residuals = with_columns(training, residual=f"log1p(gc_diff_m) - {typical.score()}")
-    found = residuals.where("gc_diff_m IS NOT NULL").agg(*named(**margins)).first().asDict()
-    return LinearModel({term: weight + found.get(term, 0.0) for term, weight in typical.weights.items()})
+    residuals = training.selectExpr(
+        "explode(array(geocoder, 'all')) AS scope", f"log1p(gc_diff_m) - {typical.score()} AS residual"
+    )
+    measures = {"n": "count(residual)", "margin": Quantile(coverage)}
+    scopes = summarize(residuals, ["scope"], "residual", measures)
+    margins = _as_dict(scopes.where(f"n >= {_MIN_ROWS_PER_MARGIN} OR scope = 'all'"), "scope", "margin")
+    weights = dict(typical.weights)
+    for name in ALL_GEOCODERS:
+        weights[f"is_{name}"] += margins.get(name, margins["all"])
+    return LinearModel(weights)
 
 
 def radius_m(model: LinearModel) -> Sql:
+    """The error radius from a model of :func:`fit_radius_model`, at most half the globe."""
     return f"least(expm1(greatest({model.score()}, 0)), pi() * {EARTH_RADIUS_M})"
 
 
@@ -165,3 +170,8 @@ def _examples(training: DataFrame, label: Sql) -> DataFrame:
 def _as_linear(fitted) -> LinearModel:
     weights = dict(zip(FEATURES, fitted.coefficients.toArray().tolist()))
     return LinearModel({_INTERCEPT: fitted.intercept, **weights})
+
+
+def _as_dict(table: DataFrame, key: str, value: str) -> dict:
+    """Only for tables with a row per feature or per geocoder."""
+    return dict(table.select(key, value).collect())

@@ -60,10 +60,12 @@ class Stages:
         return self.store.ensure("comparison", self._sources(), self._compare_directly)
 
     def write_best_available(self) -> DataFrame:
+        """Replace the best-available table by one chosen from the stored comparison."""
         chosen = best_available(self.comparison())
         return self.store.write("best_available", chosen, built_from=self._sources("comparison"))
 
     def best_available(self) -> DataFrame:
+        """The stored best-available table, built first if it is missing or stale."""
         choose = partial(best_available, self.comparison())
         return self.store.ensure("best_available", self._sources("comparison"), choose)
 

@@ -6,7 +6,7 @@ out in a single pass over the comparison table, and none needs a location's rows
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
@@ -37,6 +37,8 @@ class Strategy(ABC):
 
     column: str
     label: str
+    # Geocoder calls per location, unless that depends on the answers.
+    calls: int | None = field(default=None, kw_only=True)
 
     fields: ClassVar[tuple[str, ...]]
 
@@ -133,13 +135,13 @@ class Centroid(Strategy):
 BEST_AVAILABLE = BestTier("best", "Best Available", STANDARD_RULES)
 TWO_GEOCODERS = BestTier("best_of_two", "Best Available (No Nominatim)", TWO_GEOCODER_RULES)
 ALL_ACCEPTABLE = Centroid(
-    "all_acceptable", "All Acceptable", f"{ALL_RESULTS_RULES.tier()} <= {NOMINATIM_MATCH}"
+    "all_acceptable", "All Acceptable", f"{ALL_RESULTS_RULES.tier()} <= {NOMINATIM_MATCH}", calls=3
 )
 ACCEPTABLE_SINGLETONS = Centroid(
-    "singletons", "All Acceptable Singletons", f"{STANDARD_RULES.tier()} <= {NOMINATIM_MATCH}"
+    "singletons", "All Acceptable Singletons", f"{STANDARD_RULES.tier()} <= {NOMINATIM_MATCH}", calls=3
 )
-POSTGIS_ONLY = FirstResult("postgis_only", "PostGIS Only", "postgis")
-DEGAUSS_ONLY = Centroid("degauss_only", "Degauss Only", "geocoder = 'degauss'", max_spread_m=100)
+POSTGIS_ONLY = FirstResult("postgis_only", "PostGIS Only", "postgis", calls=1)
+DEGAUSS_ONLY = Centroid("degauss_only", "Degauss Only", "geocoder = 'degauss'", max_spread_m=100, calls=1)
 
 CASCADES = (BEST_AVAILABLE, TWO_GEOCODERS)
 STRATEGIES = (*CASCADES, ALL_ACCEPTABLE, ACCEPTABLE_SINGLETONS, POSTGIS_ONLY, DEGAUSS_ONLY)
@@ -185,7 +187,7 @@ def resolve(
         strategy = replace(strategy, report_spread=True)
     return resolve_all(comparison, [strategy], tracts, long_replies).selectExpr(
         "location_id",
-        *(f"{strategy.column}.{field}" for field in strategy.fields),
+        *(f"{strategy.column}.{name}" for name in strategy.fields),
         "tract_geoid_true",
         f"{outcome(f'{strategy.column}.tract_geoid')} AS outcome",
     )

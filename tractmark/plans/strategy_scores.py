@@ -10,16 +10,7 @@ from tractmark.functions.basics import Sql, array, named, percent, quoted, struc
 from tractmark.functions.tiers import GOOD_RATING, NO_TIER, PERFECT_RATING, TierRules
 from tractmark.geocoders import ALL_GEOCODERS
 from tractmark.operators.joins import stack
-from tractmark.plans.strategies import (
-    ACCEPTABLE_SINGLETONS,
-    ALL_ACCEPTABLE,
-    BEST_AVAILABLE,
-    DEGAUSS_ONLY,
-    POSTGIS_ONLY,
-    TWO_GEOCODERS,
-    Strategy,
-    outcome,
-)
+from tractmark.plans.strategies import BEST_AVAILABLE, POSTGIS_ONLY, TWO_GEOCODERS, Strategy, outcome
 
 RATING_LIMITS = range(0, 101, 5)
 
@@ -30,7 +21,7 @@ _INTERVALS = """strategy string, n_locations bigint, pct_identified double, pct_
 def outcome_counts(answers: DataFrame, strategies: Sequence[Strategy]) -> DataFrame:
     """``n`` locations per strategy, class, tier and outcome: the small table all scores come from.
 
-    Every strategy also gets a row with ``n`` 0, so that it is reported even without locations.
+    Every strategy also gets a row with its ``calls`` and ``n`` 0, so it is reported even without locations.
     """
 
     def verdict(strategy: Strategy) -> Sql:
@@ -49,8 +40,8 @@ def outcome_counts(answers: DataFrame, strategies: Sequence[Strategy]) -> DataFr
         .groupBy("strategy", *about, "tier", "chosen", "has_point", "outcome")
         .agg(*named(n="count(*)", n_candidates_in_tracts="sum(n_candidates_in_tracts)"))
     )
-    labels = array(quoted(strategy.label) for strategy in strategies)
-    return _with_empty_row(counts, strategy=f"explode({labels})")
+    roster = array(struct(strategy=quoted(s.label), calls=f"int({s.calls or 'NULL'})") for s in strategies)
+    return _with_empty_row(counts, f"inline({roster})")
 
 
 def summary(counts: DataFrame) -> DataFrame:
@@ -86,12 +77,14 @@ def summary_by_row_counts(counts: DataFrame) -> DataFrame:
 
 
 def scores_by_class(counts: DataFrame) -> DataFrame:
+    """The outcomes within each class. Strategies that are equally often right share a rank."""
     rank = "rank() OVER (PARTITION BY loc_class ORDER BY pct_identified DESC)"
     scores = counts.where("n > 0").groupBy("strategy", "loc_class")
     return with_columns(scores.agg(*named(n_locations="sum(n)", **_shares())), rank_in_class=rank)
 
 
 def scores_by_tier(counts: DataFrame) -> DataFrame:
+    """The outcomes within each tier that a cascade chose; unresolved locations have none."""
     scores = counts.where("tier IS NOT NULL").groupBy("strategy", "tier")
     return scores.agg(*named(n="sum(n)", **_shares())).drop("pct_missing")
 
@@ -154,7 +147,7 @@ def bootstrap_intervals(
     """
     hits = array(f"int(({s.column}.tract_geoid = tract_geoid_true) IS TRUE)" for s in strategies)
     patterns = answers.groupBy(*named(hits=hits)).agg(*named(n="count(*)"))
-    patterns = _with_empty_row(patterns, hits=f"array_repeat(0, {len(strategies)})")
+    patterns = _with_empty_row(patterns, f"array_repeat(0, {len(strategies)}) AS hits")
     labels = [strategy.label for strategy in strategies]
 
     def intervals(counted: pd.DataFrame) -> pd.DataFrame:
@@ -179,8 +172,8 @@ def _resampled_shares(patterns: pd.DataFrame, resamples: int, seed: int) -> np.n
     return 100 * (np.vstack([counts, draws]) @ hits) / total
 
 
-def _with_empty_row(counts: DataFrame, **columns: Sql) -> DataFrame:
-    return stack([counts, counts.sparkSession.range(0, 1, 1, 1).select(*named(n="0L", **columns))])
+def _with_empty_row(counts: DataFrame, *columns: Sql) -> DataFrame:
+    return stack([counts, counts.sparkSession.sql(f"SELECT {', '.join(['0L AS n', *columns])}")])
 
 
 def _locations(condition: Sql) -> Sql:
@@ -201,10 +194,5 @@ def _shares() -> dict[str, Sql]:
 
 def _calls_per_100(cascade_calls: Sql) -> Sql:
     """The three-geocoder cascade has no single figure; :func:`call_costs` breaks it down."""
-    return f"""CASE strategy
-        WHEN {quoted(TWO_GEOCODERS.label)} THEN {percent(cascade_calls, "sum(n)")}
-        WHEN {quoted(ALL_ACCEPTABLE.label)} THEN 300
-        WHEN {quoted(ACCEPTABLE_SINGLETONS.label)} THEN 300
-        WHEN {quoted(POSTGIS_ONLY.label)} THEN 100
-        WHEN {quoted(DEGAUSS_ONLY.label)} THEN 100
-    END"""
+    varying = f"if(strategy = {quoted(TWO_GEOCODERS.label)}, {percent(cascade_calls, 'sum(n)')}, NULL)"
+    return f"coalesce(100D * max(calls), {varying})"

@@ -37,6 +37,7 @@ class Study:
 
     @cached_property
     def long_replies(self) -> bool:
+        """Whether plans must allow for a location with very many candidates; checked once."""
         return has_long_replies(self.candidates)
 
     def enrich(

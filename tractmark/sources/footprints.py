@@ -8,6 +8,7 @@ from tractmark.functions.wkb import shape_from_wkb
 
 # Less than this is rounding noise from vertices that lie on one line.
 _LEAST_AREA_M2 = "1e-3"
+_ORIGIN, _ZERO = Vector.of("_origin"), Vector("0D", "0D", "0D")
 
 
 def decode_footprints(footprints: DataFrame) -> DataFrame:
@@ -40,37 +41,38 @@ def with_centre(decoded: DataFrame) -> DataFrame:
     kilometres, and makes the antimeridian no special case.
     """
     first = f"get({vertices('geometry')}, 0)"
-    origin = Vector.of("_origin")
-    offset = Vector.toward("vertex.lat", "vertex.lon") - origin
+    added = _mass("mass.area + part.area", Vector.of("mass.moment") + Vector.of("part.moment"))
+    whole = f"""aggregate(
+        flatten(transform(geometry, rings -> transform(rings, (ring, ring_no) -> {_ring_mass()}))),
+        {_mass("0D", _ZERO)},
+        (mass, part) -> {added}
+    )"""
+    has_area = f"_mass.area * pow({EARTH_RADIUS_M}, 2) > {_LEAST_AREA_M2}"
+    centre = (_ORIGIN * "_mass.area" + Vector.of("_mass.moment")).point()
+    return (
+        with_columns(decoded, _origin=Vector.toward(f"{first}.lat", f"{first}.lon").struct())
+        .transform(with_columns, _mass=evaluated_once(whole))
+        .selectExpr(*decoded.columns, f"if({has_area}, {centre}, point) AS centre")
+    )
+
+
+def _ring_mass() -> Sql:
+    """The area of ``ring`` and its moment about the origin: positive for an outline, else negative."""
+    offset = Vector.toward("vertex.lat", "vertex.lon") - _ORIGIN
     p, q = Vector.of("total.previous"), Vector.of("corner")
-    triangle = f"{origin.dot(p.cross(q))} / 2"
-    zero = Vector("0D", "0D", "0D").struct()
+    triangle = f"{_ORIGIN.dot(p.cross(q))} / 2"
     grown = struct(
         area=f"total.area + {triangle}",
         moment=(Vector.of("total.moment") + (p + q) * f"{triangle} / 3").struct(),
         previous="corner",
     )
-    # An outline adds to the shape and a hole takes away from it, whichever way each runs.
     sign = "sign(total.area) * if(ring_no = 0, 1, -1)"
-    ring = f"""aggregate(
+    return f"""aggregate(
         transform(concat(ring, slice(ring, 1, 1)), vertex -> {offset.struct()}),
-        {struct(area="0D", moment=zero, previous=zero)},
+        {struct(area="0D", moment=_ZERO.struct(), previous=_ZERO.struct())},
         (total, corner) -> {grown},
         total -> {_mass(f"total.area * {sign}", Vector.of("total.moment") * sign)}
     )"""
-    added = _mass("mass.area + part.area", Vector.of("mass.moment") + Vector.of("part.moment"))
-    whole = f"""aggregate(
-        flatten(transform(geometry, rings -> transform(rings, (ring, ring_no) -> {ring}))),
-        {struct(area="0D", moment=zero)},
-        (mass, part) -> {added}
-    )"""
-    has_area = f"_mass.area * pow({EARTH_RADIUS_M}, 2) > {_LEAST_AREA_M2}"
-    centre = (origin * "_mass.area" + Vector.of("_mass.moment")).point()
-    return (
-        with_columns(decoded, _origin=Vector.toward(f"{first}.lat", f"{first}.lon").struct())
-        .transform(with_columns, _mass=evaluated_once(whole))
-        .selectExpr(*decoded.columns, f"if({has_area}, {centre}, point) AS centre")
-    )
 
 
 def _mass(area: Sql, moment: Vector) -> Sql:

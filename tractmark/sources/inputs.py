@@ -35,6 +35,7 @@ class InputFolder:
         return [str(delivered)]
 
     def read(self, table: str) -> DataFrame:
+        """A table in its declared schema. Use :meth:`check` first if the files may not match it."""
         return self.spark.read.schema(INPUT_TABLES[table]).parquet(*self.paths(table))
 
     def signature(self, *tables: str) -> str:

@@ -76,8 +76,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 
 def good_lines(parsed: DataFrame) -> DataFrame:
+    """The location in each good line of :func:`parse_lines`, with where and when it was delivered."""
     return parsed.where("problem IS NULL").select(*LINE_KEY, "exported_at", *LOCATIONS.names)
 
 
 def bad_lines(parsed: DataFrame) -> DataFrame:
+    """The other lines as they came, each with its ``reason``."""
     return parsed.where("problem IS NOT NULL").selectExpr(*LINE_KEY, "line", "problem AS reason")

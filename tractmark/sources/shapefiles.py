@@ -58,6 +58,7 @@ def decode_sets(files: DataFrame) -> DataFrame:
 
 
 def accepted_polygons(decoded: DataFrame) -> DataFrame:
+    """The records of :func:`decode_sets`, with the NAME attribute as a column of its own."""
     name = blank_to_null("try_element_at(attributes, 'NAME')")
     return with_columns(decoded.where("problem IS NULL"), name=name).drop("problem")
 

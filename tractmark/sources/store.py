@@ -45,6 +45,7 @@ class TableStore:
         return [f"{self.root}/{name}/{version}" for version in self._current_versions(name)]
 
     def read(self, name: str) -> DataFrame:
+        """The table as it is now. Later writes do not change what this DataFrame returns."""
         manifest = self._manifest(name)
         if manifest is None:
             raise FileNotFoundError(f"no complete table {name!r} in {self.root}")

@@ -25,6 +25,7 @@ class KeyedTable:
     max_parts: int = 16
 
     def upsert(self, changes: DataFrame) -> None:
+        """Make ``changes`` the rows of the keys that it mentions."""
         version = self.store.next_version(self.name)
         self.store.append(self.name, with_columns(changes, _version=f"{version}L"))
         if len(self.store.paths(self.name)) > self.max_parts:
