@@ -1,45 +1,18 @@
-import struct
-
 import numpy as np
 import pytest
 
+from tests import sphere
 from tests.builders import box, by_key, frame, plan_of, rows_of
-from tractmark.jobs import ingest
+from tests.shapefile_sets import NAD83, WGS84, dbf, layer_set, shp
+from tractmark.jobs import audits, ingest
 from tractmark.sources import shapefiles
 from tractmark.sources.boundary_layers import load_layer
 from tractmark.sources.crs import crs_of_wkt
 
-WGS84 = 'GEOGCS["GCS_WGS_1984",DATUM["D_WGS_1984",SPHEROID["WGS_1984",6378137.0,298.257223563]]]'
-NAD83 = 'GEOGCS["NAD83",DATUM["North_American_Datum_1983",TOWGS84[0,0,0]]]'
-
 WEST, EAST = box(0, 0, 3, 3)[::-1], box(179, 1, -179, 4)[::-1]
 WEST_HOLE, EAST_HOLE = box(1, 1, 2, 2), box(179.5, 2, -179.5, 3)
 
 
-def shp(shapes: list[list]) -> bytes:
-    records = b""
-    for number, rings in enumerate(shapes, start=1):
-        content = struct.pack("<I", 0)
-        if rings:
-            points, starts = np.concatenate(rings), np.cumsum([0, *map(len, rings[:-1])])
-            content = struct.pack("<I32xII", 5, len(rings), len(points))
-            content += starts.astype("<u4").tobytes() + points.astype("<f8").tobytes()
-        records += struct.pack(">II", number, len(content) // 2) + content
-    header = struct.pack(">I20xI", 9994, 50 + len(records) // 2) + struct.pack("<II64x", 1000, 5)
-    return header + records
-
-
-def dbf(names: list[str], encoding: str = "latin-1", field: bytes = b"NAME") -> bytes:
-    header = struct.pack("<B3xIHH20x", 3, len(names), 97, 23)
-    fields = b"".join(struct.pack("11sc4xB15x", n, b"C", w) for n, w in ((b"CODE", 2), (field, 20)))
-    return header + fields + b"\r" + b"".join(b" 07" + n.encode(encoding).ljust(20) for n in names)
-
-
-def layer_set(stem: str, **changes: bytes | None) -> list[tuple[str, bytes]]:
-    files = {"shp": shp([[WEST]]), "dbf": dbf(["Peña"]), "prj": WGS84.encode(), **changes}
-    return [(f"{stem}.{ending}", content) for ending, content in files.items() if content is not None]
-
-
 def test_sound_sets_are_read_from_a_folder(spark, tmp_path):
     nested = shp([[WEST, EAST, WEST_HOLE, EAST_HOLE], []])
     files = [
@@ -106,6 +79,20 @@ def test_filed_layers_are_accounted_for_to_the_byte(spark, data_dir, expected, o
             assert np.array(corners, "<f8").tobytes() in main_files[row.stem]
 
 
+def test_the_impact_of_filed_areas_matches_brute_force(spark, data_dir, expected, output_dir, store):
+    ingest.ingest_shapefile_layers(spark, data_dir, output_dir)
+    points = expected.frame("true_points").query("abs(lat) <= 90 and abs(lon) <= 180")
+    tribal = expected.frame("location_areas").query("layer == 'tribal'")["location_id"]
+    spots, is_new = sphere.vectors(points[["lon", "lat"]].to_numpy()), ~points["location_id"].isin(tribal)
+    held = {
+        (area.stem, area.record_no): sphere.inside(area.geometry, spots)
+        for area in store.read("filed_areas").collect()
+    }
+    assert rows_of(audits.filed_area_impact(spark, data_dir).drop("name")) == sorted(
+        (*key, inside.sum(), (inside & is_new).sum()) for key, inside in held.items()
+    )
+
+
 def test_loading_a_published_layer_opens_only_the_wanted_states(spark, small_dir, output_dir, store):
     for _ in range(2):
         ingest.publish_boundary_layers(spark, small_dir, output_dir)

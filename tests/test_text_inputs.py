@@ -19,6 +19,7 @@ from tractmark.plans.locations import address_flags
 from tractmark.schemas import INPUT_TABLES, LOCATIONS
 from tractmark.sources import location_csv
 from tractmark.sources.responses import parse_candidates, parse_result_table
+from tractmark.sources.text_lines import read_numbered_lines
 
 
 def parsed_lines(spark, lines: list[str]):
@@ -80,7 +81,7 @@ def test_files_are_read_as_lines_or_as_a_table(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes(b'a,b,c,d,e,f,g,h,i\r\n4,"x, ""y""",NA,,s,007,WA,1.5,2\r\n')
     wanted = [(4, 'x, "y"', None, None, "s", "007", "WA", 1.5, 2)]
     assert rows_of(location_csv.read_locations_csv(spark, str(tmp_path))) == wanted
-    parsed = location_csv.parse_lines(location_csv.read_delivery_lines(spark, str(tmp_path)))
+    parsed = location_csv.parse_lines(read_numbered_lines(spark, str(tmp_path)))
     assert rows_of(parsed, *LOCATIONS.names) == wanted
 
 
@@ -88,7 +89,7 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, tmp_path)
     for name in ("a.csv", "b.csv"):
         (tmp_path / name).write_text("".join(f"{number}\n" for number in range(1, 1001)))
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
-        lines = location_csv.read_delivery_lines(spark, str(tmp_path))
+        lines = read_numbered_lines(spark, str(tmp_path))
     assert lines.where("line = string(line_no)").count() == 2000
 
 

@@ -7,9 +7,11 @@ from tractmark.functions.geometry import hole_count, vertices
 from tractmark.operators import overlay
 from tractmark.operators.joins import RepeatedKeyError
 from tractmark.plans import candidates, locations
-from tractmark.plans.diagnostics import locations_per_group
+from tractmark.plans.diagnostics import filing_impact, locations_per_group
 from tractmark.plans.study import Study
 from tractmark.sources.ruca import ruca_lookup
+from tractmark.sources.scratch import stage
+from tractmark.sources.shapefiles import accepted_polygons, decode_sets
 from tractmark.sources.store import TableStore
 
 
@@ -100,6 +102,13 @@ def tribal_overlap_groups(spark: SparkSession, input_dir: str) -> DataFrame:
     return locations_per_group(groups, study.locations, index)
 
 
+def filed_area_impact(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Count, for each area in the filed shapefiles, the locations that adopting it would make tribal."""
+    study = Study(spark, input_dir)
+    filed = stage(accepted_polygons(decode_sets(study.inputs.read("layer_files"))))
+    return filing_impact(filed, study.locations, study.layers.tribal)
+
+
 def dissolve_tribal_areas(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:

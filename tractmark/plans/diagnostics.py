@@ -178,6 +178,20 @@ def locations_per_group(groups: DataFrame, locations: DataFrame, tribal: AreaInd
     return counted.selectExpr("area_id", "component group_id", "component_size n_areas", "n_locations")
 
 
+def filing_impact(filed: DataFrame, locations: DataFrame, tribal: AreaIndex) -> DataFrame:
+    """For each newly filed area, the locations that it holds and those not yet on tribal land."""
+    key = ["stem", "record_no"]
+    index = AreaIndex.build(filed, f"struct({', '.join(key)})")
+    inside = index.all_holding(locations, "latitude", "longitude", "filings").where("size(filings) > 0")
+    counts = (
+        tribal.first_holding(inside, "latitude", "longitude", "area_id")
+        .selectExpr("area_id", "inline(filings)")
+        .groupBy(*key)
+        .agg(*named(n_locations="count(*)", n_newly_tribal="count_if(area_id IS NULL)"))
+    )
+    return filed.select(*key, "name").join(counts, key, "left").fillna(0)
+
+
 def _single_results(comparison: DataFrame, *details: str) -> DataFrame:
     """One row per location, with each geocoder's only point and its details under that geocoder's name."""
     result = f"max(struct(lat_gc, long_gc, {', '.join(details)}))"

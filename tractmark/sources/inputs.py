@@ -7,7 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tractmark.schemas import INPUT_TABLES
 from tractmark.sources.files import SharedPath
+from tractmark.sources.location_csv import read_locations_csv
+from tractmark.sources.ruca import read_ruca_csv
+from tractmark.sources.shapefiles import read_layer_files
 from tractmark.sources.store import TableStore
+from tractmark.sources.text_lines import read_numbered_lines
+
+# Tables that may also be given as they were delivered: the file or folder, and its reader.
+RAW_FORMS = {
+    "locations": ("locations.csv", read_locations_csv),
+    "location_lines": ("deliveries", read_numbered_lines),
+    "layer_files": ("shapefiles", read_layer_files),
+    "ruca_sheet": ("ruca_sheet.csv", read_ruca_csv),
+}
 
 
 class InputError(ValueError):
@@ -15,10 +27,10 @@ class InputError(ValueError):
 
 
 class InputFolder:
-    """Input tables, each a Parquet file or folder named ``<table>.parquet``.
+    """Input tables, each a Parquet file or folder named ``<table>.parquet``, or else in raw form.
 
-    A table of the same name that a job has written to the folder takes precedence, so jobs can be
-    chained by using one folder for both input and output.
+    A table of the same name that a job has written to the folder takes precedence over both, so
+    jobs can be chained by using one folder for input and output.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -26,17 +38,25 @@ class InputFolder:
         self._written = TableStore(spark, str(folder))
         self._signatures: dict[str, str] = {}
 
+    def parquet_paths(self, table: str) -> list[str]:
+        """Where the table lies as Parquet; nowhere if it is only there in raw form, or not at all."""
+        return self._written.paths(table) or self._if_present(f"{table}.parquet")
+
     def paths(self, table: str) -> list[str]:
-        if written := self._written.paths(table):
-            return written
-        delivered = self._written.root / f"{table}.parquet"
-        if not delivered.exists():
+        """Where the table lies in whichever form is read. Raises :class:`InputError` if nowhere."""
+        paths = self.parquet_paths(table)
+        if not paths and table in RAW_FORMS:
+            paths = self._if_present(RAW_FORMS[table][0])
+        if not paths:
             raise InputError(f"table {table} is missing from {self._written.root}")
-        return [str(delivered)]
+        return paths
 
     def read(self, table: str) -> DataFrame:
         """A table in its declared schema. Use :meth:`check` first if the files may not match it."""
-        return self.spark.read.schema(INPUT_TABLES[table]).parquet(*self.paths(table))
+        if paths := self.parquet_paths(table):
+            return self.spark.read.schema(INPUT_TABLES[table]).parquet(*paths)
+        (path,) = self.paths(table)
+        return RAW_FORMS[table][1](self.spark, path)
 
     def signature(self, *tables: str) -> str:
         """A digest of the tables' files, sizes and times, as first seen through this object."""
@@ -51,9 +71,14 @@ class InputFolder:
         if problems:
             raise InputError("; ".join(problems))
 
+    def _if_present(self, name: str) -> list[str]:
+        path = self._written.root / name
+        return [str(path)] if path.exists() else []
+
     def _problems(self, table: str) -> list[str]:
         try:
-            found = dict(self.spark.read.parquet(*self.paths(table)).dtypes)
+            paths = self.parquet_paths(table)
+            found = dict((self.spark.read.parquet(*paths) if paths else self.read(table)).dtypes)
         except InputError as error:
             return [str(error)]
         except AnalysisException:

@@ -5,9 +5,7 @@ from pyspark.sql import functions as F
 
 from tractmark.functions.basics import named, quoted, with_columns
 from tractmark.functions.text import blank_to_null, decimal_number
-from tractmark.operators.joins import broadcast_if_small
 from tractmark.schemas import DOUBLE, LOCATIONS, STRING, record
-from tractmark.sources.scratch import stage
 
 LINE_KEY = ["file_name", "line_no"]
 # Later exports override earlier ones; within one export time, later files and lines do.
@@ -28,30 +26,6 @@ def read_locations_csv(spark: SparkSession, path: str) -> DataFrame:
     return reader.schema(LOCATIONS).csv(path)
 
 
-def read_delivery_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of every file under ``path``, numbered, with the file's time as the export time.
-
-    A large file is read in blocks by many tasks. A line's number is its place in its block plus
-    the lines of the blocks before it.
-    """
-    origin = named(
-        file_name="_metadata.file_path",
-        exported_at="_metadata.file_modification_time",
-        block="_metadata.file_block_start",
-        serial="monotonically_increasing_id()",
-    )
-    lines = stage(spark.read.text(path).select(*origin, "value"))
-    through = "sum(n) OVER (PARTITION BY file_name ORDER BY block)"
-    blocks = (
-        lines.groupBy("file_name", "block")
-        .agg(*named(n="count(*)", last_serial="max(serial)"))
-        .transform(with_columns, shift=f"{through} - last_serial")
-    )
-    return lines.join(broadcast_if_small(blocks), ["file_name", "block"]).selectExpr(
-        "file_name", "serial + shift AS line_no", "exported_at", "value AS line"
-    )
-
-
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the typed location columns, and a ``problem`` that is null for good lines.
 

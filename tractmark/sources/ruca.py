@@ -1,14 +1,25 @@
 """The lookup from 2010 census tract to rural-urban commuting area (RUCA) code."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tractmark.functions.basics import named, quoted, with_columns
 from tractmark.functions.classes import ruca_description, ruca_urban
 from tractmark.functions.text import blank_to_null
+from tractmark.schemas import INPUT_TABLES
+from tractmark.sources.text_lines import read_numbered_lines
 
 _TRACT_GEOID = r"^[0-9]{11}\z"
 
 
+def read_ruca_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The worksheet saved as one CSV file, as it is: title and header rows too, every cell as text."""
+    cells = INPUT_TABLES["ruca_sheet"][1:]
+    parsed = F.from_csv("line", cells.toDDL(), {"escape": '"'})
+    rows = read_numbered_lines(spark, path).withColumn("cells", parsed)
+    return rows.selectExpr("line_no AS row_no", "cells.*")
+
+
 def ruca_lookup(sheet: DataFrame) -> DataFrame:
     """One row per tract from the raw worksheet. Of a tract listed twice, the first row counts.
 

@@ -25,13 +25,13 @@ def watch(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1
 def replay(inputs: InputFolder, table: str, store: TableStore, batches: int = 3) -> DataFrame:
     """A whole stored table as a stream of about ``batches`` batches, to catch up on a backlog.
 
-    A folder with enough files is read where it lies, and a later run picks up those added since.
+    A folder with enough Parquet files is read where it lies, and a later run picks up those added since.
     Any other table cannot be taken in portions, so it is first laid out in ``store`` by arrival.
     """
-    rows, paths = inputs.read(table), inputs.paths(table)
-    if len(paths) > 1 or len(rows.inputFiles()) < batches:
-        size = sum(SharedPath(inputs.spark, path).size() for path in paths)
-        n_files = batches * math.ceil(size / _BYTES_PER_FILE / batches)
+    rows, paths = inputs.read(table), inputs.parquet_paths(table)
+    if len(paths) != 1 or len(rows.inputFiles()) < batches:
+        size = sum(SharedPath(inputs.spark, path).size() for path in inputs.paths(table))
+        n_files = batches * (1 + size // (batches * _BYTES_PER_FILE))
         by_arrival = rows.repartitionByRange(n_files, ARRIVAL_TIME[table])
         rows = store.ensure(f"{table}_arrivals", [inputs.signature(table)], lambda: by_arrival)
         paths = store.paths(f"{table}_arrivals")
