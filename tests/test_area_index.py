@@ -76,6 +76,11 @@ def test_first_holder_is_the_smallest_label_and_rows_are_kept(spark, index):
     assert by_key(index.first_holding(points, "lat", "lon", "area"), "id", "area") == {1: 1, 2: None}
 
 
+def test_other_columns_pass_through_whatever_their_names(spark, index):
+    points = spark.sql("SELECT 0.2D AS lon, 10.2D AS lat, 7 AS area, 8 AS side, 9 AS `no. of rooms`")
+    assert index.all_holding(points, "lat", "lon", "held by").first() == (0.2, 10.2, 7, 8, 9, [1])
+
+
 def test_a_small_index_shuffles_no_points(spark, index):
     points = spark.range(10).selectExpr("double(id) AS lon", "double(id) AS lat")
     assert "Exchange hashpartitioning" not in plan_of(index.first_holding(points, "lat", "lon", "a"))

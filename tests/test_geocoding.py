@@ -77,13 +77,13 @@ def test_a_worker_keeps_to_its_rate(spark):
     assert moments[-1] - moments[0] > 0.19
 
 
-def test_stored_replies_are_not_asked_for_again(spark, store, tmp_path):
+def test_only_new_and_changed_requests_are_sent_again(spark, store, tmp_path):
     transport, pace = logging_transport(tmp_path / "sent"), Pace(2, None, wave_size=2)
     geocoding.collect_replies(requests_for(spark, "abc"), transport, store, pace=pace)
     assert len(store.paths("replies")) == 2
-    replies = geocoding.collect_replies(requests_for(spark, "abcde"), transport, store, pace=pace)
-    assert rows_of(replies, "location_id") == [(key,) for key in range(5)]
-    assert sorted((tmp_path / "sent").read_text().split()) == list("abcde")
+    replies = geocoding.collect_replies(requests_for(spark, "axcde"), transport, store, pace=pace)
+    assert rows_of(replies, "location_id", "request") == list(enumerate("axcde"))
+    assert sorted((tmp_path / "sent").read_text().split()) == list("abcdex")
 
 
 def test_equal_requests_are_sent_once_and_all_get_the_reply(spark, store, tmp_path):

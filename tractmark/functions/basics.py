@@ -10,7 +10,7 @@ Sql = str
 
 def named(**expressions: Sql) -> list[Column]:
     """The given expressions under the given names, for ``select`` and ``agg``."""
-    return [F.expr(f"{expression} AS `{name}`") for name, expression in expressions.items()]
+    return [F.expr(f"{expression} AS {identifier(name)}") for name, expression in expressions.items()]
 
 
 def with_columns(frame: DataFrame, /, **expressions: Sql) -> DataFrame:
@@ -24,6 +24,11 @@ def quoted(text: str) -> Sql:
     return f"'{escaped}'"
 
 
+def identifier(name: str) -> Sql:
+    """A column's name in a form that is safe whatever characters it has."""
+    return f"`{name.replace('`', '``')}`"
+
+
 def is_one_of(value: Sql, texts: Iterable[str]) -> Sql:
     return f"({value} IN ({', '.join(map(quoted, texts))}))"
 

@@ -56,7 +56,7 @@ def geocode_locations(
 
     With a ``transport``, equal requests are sent once. Without, the request log answers in place
     of the services. Writes ``replies``, a result table per geocoder and ``missed_locations``. Run
-    again on the same output folder, it sends only what has no stored reply.
+    again on the same output folder, it sends only new and changed requests.
     """
     study, store = Study(spark, input_dir), TableStore(spark, output_dir)
     requests = geocoding.build_requests(study.locations, base_urls=base_urls)
@@ -93,9 +93,9 @@ def retry_missed_geocodes(
     ``candidates``, with each row's ``origin``, and ``remaining_failures``.
     """
     study, store = Study(spark, input_dir), TableStore(spark, output_dir)
-    if not store.has("candidates"):
-        store.write("candidates", with_columns(study.candidates, origin="'stored'"))
-    misses = candidates.missed(study.locations, store.read("candidates")).select(*REPLY_KEY)
+    first_run = study.inputs.signature(*(geocoder.table for geocoder in GEOCODERS.values()))
+    known = store.ensure("candidates", [first_run], lambda: with_columns(study.candidates, origin="'stored'"))
+    misses = candidates.missed(study.locations, known).select(*REPLY_KEY)
     if transport is None:
         found = updates.found_on_retry(misses, study.inputs.read("geocoder_responses"))
     else:

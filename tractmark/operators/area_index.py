@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tractmark.functions.basics import Sql, evaluated_once, named, struct, with_columns
+from tractmark.functions.basics import Sql, evaluated_once, identifier, named, struct, with_columns
 from tractmark.functions.geometry import antimeridian_crossings, is_point, wrap_longitude
 from tractmark.operators.edges import border_edges
 from tractmark.operators.grid import Grid, as_tiles, with_arcs
@@ -138,7 +138,7 @@ class AreaIndex:
             .join(self.tiles, "_tile", "left")
             .select("*", *probe)
             .join(self.cells, "_cell", "left")
-            .selectExpr(*points.columns, f"{evaluated_once(answer)} AS {name}")
+            .selectExpr(*map(identifier, points.columns), f"{evaluated_once(answer)} AS {identifier(name)}")
         )
 
 

@@ -33,11 +33,12 @@ def overlap_groups(areas: DataFrame, key: str, index: AreaIndex) -> DataFrame:
     Two areas share a point if one holds a vertex of the other, which covers touching, nesting and
     equality, or else if their borders cross. ``index`` is that of ``areas``, labelled by ``key``.
     """
-    corners = areas.selectExpr(f"{key} AS a", f"inline({vertices('geometry')})")
+    corners = areas.selectExpr(f"inline({vertices('geometry')})").distinct()
     held = index.all_holding(corners, "lat", "lon", "holders")
     edges = border_edges(areas.select(key, "geometry")).groupBy("a", "b")
     crossings = _crossings(edges.agg(*named(owner=f"min({key})")))
-    links = held.selectExpr("a", "explode(holders) AS b").unionByName(
+    # Linking each holder of a corner to the first connects them all without listing their pairs.
+    links = held.selectExpr("get(holders, 0) AS a", "explode(holders) AS b").unionByName(
         crossings.selectExpr("one.owner AS a", "other.owner AS b")
     )
     groups = connected_components(areas.selectExpr(f"{key} AS node"), links)

@@ -179,17 +179,21 @@ def locations_per_group(groups: DataFrame, locations: DataFrame, tribal: AreaInd
 
 
 def filing_impact(filed: DataFrame, locations: DataFrame, tribal: AreaIndex) -> DataFrame:
-    """For each newly filed area, the locations that it holds and those not yet on tribal land."""
-    key = ["stem", "record_no"]
-    index = AreaIndex.build(filed, f"struct({', '.join(key)})")
-    inside = index.all_holding(locations, "latitude", "longitude", "filings").where("size(filings) > 0")
-    counts = (
+    """For each newly filed area, the locations that it holds and those not yet on tribal land.
+
+    A shape that was filed many times is indexed and counted once.
+    """
+    filed = with_columns(filed, shape="sha2(string(geometry), 256)")
+    index = AreaIndex.build(filed.dropDuplicates(["shape"]), "shape")
+    inside = index.all_holding(locations, "latitude", "longitude", "shapes").where("size(shapes) > 0")
+    counts = stage(
         tribal.first_holding(inside, "latitude", "longitude", "area_id")
-        .selectExpr("area_id", "inline(filings)")
-        .groupBy(*key)
+        .selectExpr("area_id", "explode(shapes) AS shape")
+        .groupBy("shape")
         .agg(*named(n_locations="count(*)", n_newly_tribal="count_if(area_id IS NULL)"))
     )
-    return filed.select(*key, "name").join(counts, key, "left").fillna(0)
+    figures = filed.join(counts, "shape", "left").fillna(0)
+    return figures.select("stem", "record_no", "name", "n_locations", "n_newly_tribal")
 
 
 def _single_results(comparison: DataFrame, *details: str) -> DataFrame:

@@ -24,9 +24,11 @@ from tractmark.sources.responses import RESPONSE_ORDER, with_candidate_count
 from tractmark.sources.scratch import stage
 from tractmark.sources.store import TableStore
 
+_REQUEST_KEY = [*REPLY_KEY, "request"]
 _REPLIES = record(
     location_id=LONG,
     geocoder=STRING,
+    request=STRING,
     tries=INT,
     status=INT,
     body=STRING,
@@ -106,12 +108,16 @@ def collect_replies(
     table: str = "replies",
     pace: Pace = UNHURRIED,
 ) -> DataFrame:
-    """Send the requests that have no stored reply yet, wave by wave, and return all replies."""
-    if store.has(table):
-        requests = requests.join(store.read(table).select(*REPLY_KEY), REPLY_KEY, "anti")
-    for wave in _waves(requests, pace.wave_size):
+    """The replies to ``requests``. Those not in the store are fetched and stored, wave by wave.
+
+    A stored reply counts only for the very same request, so a corrected address is asked anew.
+    """
+    is_resumed = store.has(table)
+    pending = requests.join(store.read(table), _REQUEST_KEY, "anti") if is_resumed else requests
+    for wave in _waves(pending, pace.wave_size):
         store.append(table, send(wave, transport, pace))
-    return store.read(table)
+    replies = store.read(table)
+    return replies.join(requests, _REQUEST_KEY, "semi") if is_resumed else replies
 
 
 def collect_shared_replies(
@@ -126,7 +132,7 @@ def collect_shared_replies(
     firsts = marked.where("location_id = first_location_id").select(*requests.columns)
     replies = collect_replies(firsts, transport, store, table, pace)
     sent = replies.withColumnRenamed("location_id", "first_location_id")
-    return marked.join(sent, ["first_location_id", "geocoder"]).select(*replies.columns)
+    return marked.drop("request").join(sent, ["first_location_id", "geocoder"]).select(*replies.columns)
 
 
 def outcomes(replies: DataFrame) -> DataFrame:
@@ -182,7 +188,7 @@ class _Caller:
             self.not_before = max(self.not_before, time.monotonic() + random.uniform(0, longest))
             tries += 1
             reply = self._call(request, tries)
-        return {**{key: request[key] for key in REPLY_KEY}, "tries": tries, **reply._asdict()}
+        return {**{key: request[key] for key in _REQUEST_KEY}, "tries": tries, **reply._asdict()}
 
     def _call(self, request: Mapping[str, Any], try_no: int) -> Reply:
         if (wait := self.not_before - time.monotonic()) > 0:

@@ -15,6 +15,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tractmark.functions.basics import identifier
 from tractmark.sources.files import SharedPath
 from tractmark.sources.scratch import shared_folder
 
@@ -51,7 +52,7 @@ class TableStore:
             raise FileNotFoundError(f"no complete table {name!r} in {self.root}")
         schema = StructType.fromJson(manifest["schema"])
         folders = [f"{self.root}/{name}/{version}" for version in manifest["versions"]]
-        return self.spark.read.schema(schema).parquet(*folders).selectExpr(*schema.names)
+        return self.spark.read.schema(schema).parquet(*folders).selectExpr(*map(identifier, schema.names))
 
     def write(
         self,
@@ -68,7 +69,8 @@ class TableStore:
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to an unpartitioned table, or start one, and return all of it."""
-        return self._commit(name, rows, self._current_versions(name), (), ())
+        manifest = self._manifest(name) or {"versions": [], "built_from": []}
+        return self._commit(name, rows, manifest["versions"], (), manifest["built_from"])
 
     def ensure(self, name: str, built_from: Sequence[str], build: Callable[[], DataFrame]) -> DataFrame:
         """The table, built first unless it is complete and came from all of ``built_from``."""
