@@ -92,9 +92,13 @@ def test_dissolved_outline_holds_the_same_points_once(spark):
 
 def test_shapes_on_a_lattice_dissolve_despite_shared_corners_and_slivers(spark):
     random, shapes = np.random.default_rng(9), {}
-    for key in range(120):
+    for key in range(1, 121):
         corners = random.integers(0, 30, 2) + np.array(box(0, 0, 1, 1)) * random.integers(1, 5, 2)
-        shapes[key] = [[ring(*(corners[: 3 + key % 2] / 100 + (-100, 45)))]]
+        corners = corners[: 3 + key % 2] / 100 + (-100, 45)
+        shapes[key] = [[ring(*corners)]]
+        if key % 4 == 0:
+            # A twin that is off by micrometres leaves slivers too thin to probe.
+            shapes[-key] = [[ring(*(corners + random.normal(0, 1e-10, corners.shape)))]]
     outline = dissolve(areas(spark, shapes), "area_id").toArrow()["geometry"].to_pylist()
     spots = sphere.vectors(random.uniform(0, 0.34, (5000, 2)) + (-100, 45))
     assert (held_by_any(outline, spots) == (held_by_any(shapes.values(), spots) > 0)).all()

@@ -1,13 +1,13 @@
 """Which areas overlap, and the outline of their union."""
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tractmark.functions.basics import evaluated_once, named, struct, with_columns
+from tractmark.functions.basics import Sql, evaluated_once, named, struct, with_columns
 from tractmark.functions.geometry import Vector, point, vertices
 from tractmark.operators.area_index import AreaIndex
 from tractmark.operators.edges import border_edges, chord_to_edge, west_to_east, with_axes
@@ -50,13 +50,17 @@ def dissolve(areas: DataFrame, key: str) -> DataFrame:
 
     Borders are split wherever they meet, and a piece stays if exactly one of its sides is covered.
     Each polygon is named by the first ``key`` and ``polygon_no`` that went into it.
+
+    Vertices are first rounded to eight decimals, about a millimetre, so that copies of a border that
+    differ only by numerical noise become one.
     """
+    snapped = f"transform(rings, ring -> transform(ring, v -> {_rounded('v', 8)}))"
     polygons = stage(
         areas.selectExpr(key, "posexplode(geometry) AS (position, rings)").select(
             key,
             *named(
                 polygon_no="position + 1",
-                geometry="array(rings)",
+                geometry=f"array({snapped})",
                 polygon_id="monotonically_increasing_id()",
             ),
         )
@@ -76,6 +80,10 @@ def dissolve(areas: DataFrame, key: str) -> DataFrame:
     )
 
 
+def _rounded(vertex: Sql, decimals: int) -> Sql:
+    return point(f"round({vertex}.lat, {decimals})", f"round({vertex}.lon, {decimals})")
+
+
 def _pieces(areas: DataFrame) -> DataFrame:
     """The distinct stretches of border between the places where borders meet.
 
@@ -120,10 +128,10 @@ def _neighbours(edges: DataFrame) -> DataFrame:
 def _crossings(edges: DataFrame) -> DataFrame:
     """Rows of two edges, ``one`` and ``other``, that pass through each other at ``cut``."""
 
-    def height(end: str, edge: str) -> str:
+    def height(end: Sql, edge: Sql) -> Sql:
         return Vector.of(end).dot(Vector.of(f"{edge}.axes.left"))
 
-    def straddles(edge: str, line: str) -> str:
+    def straddles(edge: Sql, line: Sql) -> Sql:
         heights = f"{height(f'{edge}.at_a', line)}, {height(f'{edge}.at_b', line)}"
         return f"least({heights}) < -{_ON_EDGE} AND greatest({heights}) > {_ON_EDGE}"
 
@@ -137,7 +145,7 @@ def _crossings(edges: DataFrame) -> DataFrame:
         .transform(with_columns, meeting=meeting.struct())
         .transform(with_columns, cut=Vector.of("meeting").point())
         # Three edges through one point must agree on it, although each pair computes it anew.
-        .select("one", "other", *named(cut=point("round(cut.lat, 11)", "round(cut.lon, 11)")))
+        .select("one", "other", *named(cut=_rounded("cut", 11)))
     )
 
 
@@ -156,36 +164,54 @@ def _outer_pieces(pieces: DataFrame, index: AreaIndex) -> DataFrame:
     return probed.where("(port_id IS NULL) != (starboard_id IS NULL)").select(*turned)
 
 
-def _stitch(pieces: pa.Table) -> pa.Table:
+def _stitch(table: pa.Table) -> pa.Table:
     """Chain the directed pieces of one polygon into closed rings, the outline first."""
-    exits = defaultdict(list)
-    for a, b in zip(pieces["a"].to_pylist(), pieces["b"].to_pylist()):
-        exits[a["lon"], a["lat"]].append((b["lon"], b["lat"]))
-    unused = {(a, b) for a, ends in exits.items() for b in ends}
+    starts, ends = ([(v["lon"], v["lat"]) for v in table[end].to_pylist()] for end in "ab")
+    pieces, exits = sorted(_balanced(set(zip(starts, ends)))), defaultdict(list)
+    for a, b in pieces:
+        exits[a].append(b)
     rings = []
-    for first in sorted(unused):
-        piece, ring = first, [first[0]]
-        while piece in unused:
-            unused.remove(piece)
-            ring.append(piece[1])
-            piece = piece[1], _rightmost(*piece, exits[piece[1]])
-        if piece != first:
-            raise ValueError(f"the outline does not close at longitude, latitude {ring[-1]}")
-        if len(ring) > 1:
-            rings.append(ring)
+    for first, second in pieces:
+        ring = [first, second]
+        # The first piece stays among the exits, and the ring is complete when it is taken again.
+        while second in exits[first]:
+            onward = _rightmost(*ring[-2:], exits[ring[-1]])
+            exits[ring[-1]].remove(onward)
+            ring.append(onward)
+        if len(ring) > 4:
+            rings.append(ring[:-1])
     rings.sort(key=_signed_area, reverse=True)
-    row = {"component": pieces["component"][:1], "geometry": [[rings]]}
+    row = {"component": table["component"][:1], "geometry": [[rings]]}
     return pa.table(row, schema=to_arrow_schema(_OUTLINE))
 
 
-def _rightmost(before: Vertex, here: Vertex, exits: list[Vertex]) -> Vertex | None:
+def _balanced(pieces: set[tuple[Vertex, Vertex]]) -> list[tuple[Vertex, Vertex]]:
+    """Make as many pieces leave each vertex as arrive there, so that every ring closes.
+
+    Along a sliver narrower than the probes, a few micrometres, a piece can be wrongly kept or
+    dropped. That leaves a dead end and a loose start: the piece between them is removed or restored.
+    """
+    arriving, leaving = Counter(b for _, b in pieces), Counter(a for a, _ in pieces)
+    loose_starts, restored = sorted((leaving - arriving).elements()), []
+    for dead_end in sorted((arriving - leaving).elements()):
+        start = min(loose_starts, key=lambda vertex: math.hypot(*_offset(dead_end, vertex)))
+        loose_starts.remove(start)
+        if (start, dead_end) in pieces:
+            pieces.remove((start, dead_end))
+        else:
+            restored.append((dead_end, start))
+    return [*pieces, *restored]
+
+
+def _rightmost(before: Vertex, here: Vertex, exits: list[Vertex]) -> Vertex:
     """Where polygons touch in a point, keeping right stays along the same uncovered ground."""
 
     def bearing(vertex: Vertex) -> float:
-        east, north = _offset(here, vertex)
-        return math.atan2(north, east)
+        (east, north), lat = map(math.radians, _offset(here, vertex)), math.radians(vertex[1])
+        bulge = 2 * math.sin(lat - north) * math.cos(lat) * math.sin(east / 2) ** 2
+        return math.atan2(math.sin(north) + bulge, math.cos(lat) * math.sin(east))
 
-    return min(exits, key=lambda end: (bearing(end) - bearing(before)) % math.tau, default=None)
+    return min(exits, key=lambda end: (bearing(end) - bearing(before)) % math.tau)
 
 
 def _signed_area(ring: list[Vertex]) -> float:
