@@ -62,6 +62,7 @@ def test_long_replies_are_noticed(spark, small_dir, crowded_dir):
         "strategy_centroid_all",
         "compare_strategies",
         "multiplicity_error",
+        "error_box_stats",
     ],
 )
 def test_a_crowded_location_loses_no_rows(spark, crowded_dir, crowded_expected, name):

@@ -59,7 +59,7 @@ def rating_error_smooth(spark: SparkSession, input_dir: str) -> DataFrame:
 def error_box_stats(spark: SparkSession, input_dir: str) -> DataFrame:
     """Compute box plots of error up to 1,000 m by geocoder, class and multiplicity."""
     study = Study(spark, input_dir)
-    return exploration.error_boxes(study.exploration(classes=True), study.comparison())
+    return exploration.error_boxes(study.comparison(check=True, classes=True), study.long_replies)
 
 
 def confidence_box_stats(spark: SparkSession, input_dir: str) -> DataFrame:

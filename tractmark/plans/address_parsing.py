@@ -15,7 +15,7 @@ from tractmark.functions.addresses import (
     abbreviated,
     any_spelling,
 )
-from tractmark.functions.basics import named, quoted, with_columns
+from tractmark.functions.basics import Sql, named, quoted, with_columns
 from tractmark.functions.text import squeezed
 
 _DIRECTION, _SUFFIX, _UNIT = map(any_spelling, (DIRECTIONS, STREET_SUFFIXES, UNIT_TYPES))
@@ -56,11 +56,7 @@ def address_components(locations: DataFrame) -> DataFrame:
     without_stops = f"trim(BOTH ', ' FROM replace({tidy}, '.'))"
     parsed = locations.select("location_id", *named(rest=without_stops))
     for pattern, components in _STEPS:
-        captures = {
-            name: f"nullif(regexp_extract(rest, {quoted(pattern)}, {group}), '')"
-            for group, name in enumerate(components, start=1)
-        }
-        parsed = with_columns(parsed, rest=f"regexp_replace(rest, {quoted(pattern)}, '')", **captures)
+        parsed = _peel(parsed, pattern, components)
     components = named(
         address_kind=_KIND,
         house_number="house_number",
@@ -79,3 +75,17 @@ def address_components(locations: DataFrame) -> DataFrame:
         zip4="zip4",
     )
     return parsed.select("location_id", *components)
+
+
+def _peel(parsed: DataFrame, pattern: str, components: tuple[str, ...]) -> DataFrame:
+    """Move what ``pattern`` captures out of ``rest``. A row without a match is searched only once."""
+    first, *others = components
+
+    def capture(group: int) -> Sql:
+        return f"nullif(regexp_extract(rest, {quoted(pattern)}, {group}), '')"
+
+    return with_columns(
+        with_columns(parsed, **{first: capture(1)}),
+        rest=f"if({first} IS NULL, rest, regexp_replace(rest, {quoted(pattern)}, ''))",
+        **{name: f"if({first} IS NULL, NULL, {capture(group)})" for group, name in enumerate(others, 2)},
+    )

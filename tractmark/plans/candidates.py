@@ -19,6 +19,9 @@ from tractmark.sources.scratch import stage
 # a whole table, and Parquet's statistics answer it without reading rows.
 IN_SHORT_REPLY = "(result_id >= 0 AND result_id <= 100)"
 
+# False or null for DeGAUSS results that are only a ZIP code's centre, or of unknown precision.
+IS_NO_ZIP_MATCH = "(geocoder != 'degauss' OR degauss_precision != 'zip')"
+
 
 def normalize(results: Mapping[str, DataFrame]) -> DataFrame:
     """Stack result tables, given by geocoder name, into the common candidate columns.
@@ -29,8 +32,8 @@ def normalize(results: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def without_zip_matches(candidates: DataFrame) -> DataFrame:
-    """Drop DeGAUSS results that are only a ZIP code's centre or of unknown precision."""
-    return candidates.where("geocoder != 'degauss' OR degauss_precision != 'zip'")
+    """The candidates of the exploration. Those that remain keep their ``result_id``."""
+    return candidates.where(IS_NO_ZIP_MATCH)
 
 
 def with_tract(candidates: DataFrame, tracts: AreaIndex) -> DataFrame:

@@ -9,10 +9,11 @@ from tractmark.functions.classes import state_fips
 from tractmark.functions.tiers import confidence_band
 from tractmark.geocoders import STREET_LEVEL_PRECISIONS
 from tractmark.operators.curves import smooth_curve
-from tractmark.operators.joins import stack, with_group_values
+from tractmark.operators.joins import with_group_values
 from tractmark.operators.quantiles import MEDIAN, Quantile, box_stats, summarize
-from tractmark.plans.candidates import spread_by
-from tractmark.plans.evaluation import BY_USABLE_RESULTS, match_measures, multiplicity, per_reply
+from tractmark.plans.candidates import IS_NO_ZIP_MATCH, spread_by
+from tractmark.plans.evaluation import BY_USABLE_RESULTS, match_measures, multiplicity
+from tractmark.schemas import REPLY_KEY
 
 # Plots on the plain scale end here. Larger errors are dropped before any figure is computed.
 PLOT_LIMIT_M = 1000
@@ -39,7 +40,8 @@ def multiplicity_error(comparison: DataFrame, long_replies: bool = True) -> Data
     """Nominatim's error per candidate, for locations with one result and with several."""
     measures = {"n_candidates": "count(*)", "n_locations": "count_if(is_first)"}
     measures |= _error_measures("gc_diff_m")
-    errors = _nominatim_errors(comparison, long_replies)
+    labels = named(multiplicity=multiplicity("n"), is_first="result_id = first_id")
+    errors = _banded(comparison.where("geocoder = 'nominatim'"), long_replies).select(*labels, "gc_diff_m")
     return summarize(errors, ["multiplicity"], "gc_diff_m", measures)
 
 
@@ -92,31 +94,40 @@ def rating_error_smooth(comparison: DataFrame) -> DataFrame:
     return smooth_curve(points, ["error_scale"], "postgis_rating", "y")
 
 
-def error_boxes(exploration: DataFrame, comparison: DataFrame) -> DataFrame:
-    """Box plots per geocoder: of all errors and by class in the exploration, and by multiplicity."""
-    panels = array(
-        [
-            struct(plot="'geocoder'", subgroup="'all'"),
-            struct(plot="'class'", subgroup="coalesce(loc_class, 'none')"),
-        ]
-    )
-    per_candidate = exploration.selectExpr("geocoder", f"inline({panels})", "gc_diff_m AS error_m")
-    per_location = per_reply(comparison).selectExpr(
-        "geocoder", "'multiplicity' AS plot", "multiplicity AS subgroup", "error_m"
+def error_boxes(comparison: DataFrame, long_replies: bool = True) -> DataFrame:
+    """Box plots per geocoder, in one pass over the full comparison.
+
+    Two plots take the single errors that the exploration keeps, in all and by class. The third
+    takes every reply's mean error, through the reply's first row, by multiplicity.
+    """
+    rows = with_group_values(
+        comparison.where("gc_diff_m IS NOT NULL"),
+        REPLY_KEY,
+        spread_by(long_replies),
+        n="count(*)",
+        first_id="min(result_id)",
+        mean_m="avg(gc_diff_m)",
     )
-    errors = with_columns(stack([per_candidate, per_location]), y=truncated("error_m"))
-    return box_stats(errors, ["plot", "geocoder", "subgroup"], "y")
+    explored = f"if(NOT input_qc_fail AND {IS_NO_ZIP_MATCH}, {truncated('gc_diff_m')}, NULL)"
+    reply_mean = f"if(result_id = first_id AND n = result_count, {truncated('mean_m')}, NULL)"
+    plots = [
+        struct(plot="'geocoder'", subgroup="'all'", y=explored),
+        struct(plot="'class'", subgroup="coalesce(loc_class, 'none')", y=explored),
+        struct(plot="'multiplicity'", subgroup=multiplicity("n"), y=reply_mean),
+    ]
+    values = rows.selectExpr("geocoder", f"inline({array(plots)})")
+    return box_stats(values, ["plot", "geocoder", "subgroup"], "y")
 
 
 def confidence_boxes(comparison: DataFrame, long_replies: bool = True) -> DataFrame:
     """Box plots of error per confidence band, and of Nominatim's log error by multiplicity."""
-    bands = _band_errors(comparison).select(
-        *named(plot="'band'", subgroup="band", y=truncated("gc_diff_m"))
-    )
-    nominatim = _nominatim_errors(comparison, long_replies).select(
-        *named(plot="'nominatim_log'", subgroup="multiplicity", y="log10(gc_diff_m)")
-    )
-    return box_stats(stack([bands, nominatim]), ["plot", "subgroup"], "y")
+    log_error = "if(band = 'nominatim', log10(gc_diff_m), NULL)"
+    plots = [
+        struct(plot="'band'", subgroup="band", y=f"if(n = 1, {truncated('gc_diff_m')}, NULL)"),
+        struct(plot="'nominatim_log'", subgroup=multiplicity("n"), y=log_error),
+    ]
+    values = _banded(comparison, long_replies).selectExpr(f"inline({array(plots)})")
+    return box_stats(values, ["plot", "subgroup"], "y")
 
 
 def confidence_error_bins(comparison: DataFrame) -> DataFrame:
@@ -173,14 +184,9 @@ def _band_errors(comparison: DataFrame, about: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def _nominatim_errors(comparison: DataFrame, long_replies: bool) -> DataFrame:
-    measured = comparison.where("geocoder = 'nominatim' AND gc_diff_m IS NOT NULL")
-    counted = with_group_values(
-        measured.select("location_id", "result_id", "gc_diff_m"),
-        ["location_id"],
-        spread_by(long_replies),
-        n="count(*)",
-        first_id="min(result_id)",
+def _banded(comparison: DataFrame, long_replies: bool) -> DataFrame:
+    """The results with an error, each with its ``band`` and its location's ``n`` of them in that band."""
+    measured = with_columns(comparison.where("gc_diff_m IS NOT NULL"), band=confidence_band())
+    return with_group_values(
+        measured, ["location_id", "band"], spread_by(long_replies), n="count(*)", first_id="min(result_id)"
     )
-    labels = named(multiplicity=multiplicity("n"), is_first="result_id = first_id")
-    return counted.select(*labels, "gc_diff_m")
