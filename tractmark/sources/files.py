@@ -1,5 +1,6 @@
 """Listing and marker files on whichever file system Spark itself would use for a path."""
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import SparkSession
@@ -65,9 +66,13 @@ class SharedPath:
         if not self._fs.rename(draft, self._path):
             raise OSError(f"could not create {self}")
 
-    def create_temporary_folder(self) -> None:
-        """Create this folder, which must be new, and have it removed when Spark exits."""
+    def create_temporary_folder(self) -> Callable[[], object]:
+        """Create this folder, which must be new, and have it removed when Spark exits.
+
+        Returns a function that removes it sooner.
+        """
         if self.exists():
             raise FileExistsError(self._text)
         self._fs.mkdirs(self._path)
         self._fs.deleteOnExit(self._path)
+        return lambda: self._fs.delete(self._path, True)

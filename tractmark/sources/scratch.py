@@ -6,6 +6,7 @@ A staged table cuts the lineage of a plan, survives the loss of any executor and
 import tempfile
 import threading
 import uuid
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,6 +44,26 @@ def stage(
     return spark.read.schema(frame.schema).parquet(target)
 
 
+class Scratch:
+    """Staged tables that are removed when the ``with`` block that made them ends.
+
+    Whatever the block returns must not read them any more: stage it with :func:`stage` first.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._folder = scratch_path(spark)
+
+    def __enter__(self) -> Self:
+        self._remove = self._folder.create_temporary_folder()
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._remove()
+
+    def stage(self, frame: DataFrame) -> DataFrame:
+        return stage(frame, self._folder / uuid.uuid4().hex)
+
+
 def _temporary_folder(parent: SharedPath) -> SharedPath:
     folder = parent / f"tractmark-scratch-{_PROCESS_TOKEN}"
     with _creating:
