@@ -35,12 +35,12 @@ def scratch_path(spark: SparkSession) -> SharedPath:
 
 
 def stage(
-    frame: DataFrame, path: SharedPath | None = None, partition_by: list[str] | None = None
+    frame: DataFrame, path: SharedPath | None = None, partition_by: list[str] | None = None, **options: str
 ) -> DataFrame:
     """Compute ``frame`` once, into a Parquet table in scratch space, and read it back."""
     spark = frame.sparkSession
     target = str(path or scratch_path(spark))
-    frame.write.parquet(target, partitionBy=partition_by)
+    frame.write.options(**options).parquet(target, partitionBy=partition_by)
     return spark.read.schema(frame.schema).parquet(target)
 
 
@@ -60,8 +60,8 @@ class Scratch:
     def __exit__(self, *_) -> None:
         self._remove()
 
-    def stage(self, frame: DataFrame) -> DataFrame:
-        return stage(frame, self._folder / uuid.uuid4().hex)
+    def stage(self, frame: DataFrame, **options: str) -> DataFrame:
+        return stage(frame, self._folder / uuid.uuid4().hex, **options)
 
 
 def _temporary_folder(parent: SharedPath) -> SharedPath:
