@@ -28,12 +28,18 @@ def sliced(batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES) ->
         yield from (batch[rows] for rows in text_slices(batch["text"], slice_bytes))
 
 
-def over_texts(function: Callable[..., pa.Array], result_type: str, text: Column, *others: Column) -> Column:
+def over_texts(
+    function: Callable[..., pa.Array],
+    result_type: str,
+    text: Column,
+    *others: Column,
+    slice_bytes: int = SLICE_BYTES,
+) -> Column:
     """The column that ``function(texts, *others)`` computes slice by slice. Null texts are empty."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield from (function(*batch[rows].flatten()) for rows in text_slices(batch.field(0)))
+            yield from (function(*batch[rows].flatten()) for rows in text_slices(batch.field(0), slice_bytes))
 
     # Catalyst would otherwise repeat the call in every filter that reads its result.
     once = F.arrow_udf(apply, result_type).asNondeterministic()

@@ -29,7 +29,7 @@ from tractmark.llm.batches import (
     sliced,
 )
 from tractmark.llm.tables import Workspace, attach, lookup, may_occur_in, packed, unpacked
-from tractmark.llm.tokenizer import Encoder, SharedTokenizer
+from tractmark.llm.tokenizer import LOOKUP_BYTES, Encoder, SharedTokenizer
 
 # The bytes that the rolling hash sees. No chunk is cut shorter, and a shorter rest is not shared.
 _HASH_WINDOW = 32
@@ -50,7 +50,8 @@ def encode(documents: DataFrame, tokenizer: SharedTokenizer, chunk_bytes: int =
     with Workspace(documents.sparkSession) as workspace:
         shared = workspace.keep(_shared_chunks(texts, tokenizer, chunk_bytes, workspace))
     assemble = partial(_assemble, tokenizer=tokenizer, chunk_bytes=chunk_bytes)
-    result = over_texts(assemble, "ids array<int>, reused long", F.col("row.text"), F.col("chunks"))
+    inputs = F.col("row.text"), F.col("chunks")
+    result = over_texts(assemble, "ids array<int>, reused long", *inputs, slice_bytes=LOOKUP_BYTES)
     encoded = attach(rows, shared, "doc").select("row", result.alias("result"))
     return unpacked(encoded, token_ids=F.col("result.ids"), reused_bytes=F.col("result.reused"))
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tractmark.llm.batches import flatten, over_texts
-from tractmark.llm.tokenizer import SharedTokenizer, WordwiseTool
+from tractmark.llm.tokenizer import LOOKUP_BYTES, SharedTokenizer, WordwiseTool
 
 _MAX_REMEMBERED_PAIRS = 200_000
 
@@ -41,7 +41,8 @@ def with_prefix_counts(documents: DataFrame, tokenizer: SharedTokenizer) -> Data
         earlier_texts = np.repeat(totals[offsets[:-1]], np.diff(offsets))
         return pa.ListArray.from_arrays(offsets, totals[1:] - earlier_texts)
 
-    return documents.withColumn("prefix_tokens", over_texts(count, "array<int>", F.col("text")))
+    counts = over_texts(count, "array<int>", F.col("text"), slice_bytes=LOOKUP_BYTES)
+    return documents.withColumn("prefix_tokens", counts)
 
 
 def tokens_in(n_chars: Column | int | None = None) -> Column:
@@ -67,47 +68,54 @@ class PrefixCounter(WordwiseTool):
 
     def __init__(self, definition: str):
         super().__init__(definition)
-        normalizer, suffix = self.tokenizer.normalizer, self.tokenizer.model.end_of_word_suffix
-        self._normalize = normalizer.normalize_str if normalizer else str
-        self._split = self.tokenizer.pre_tokenizer.pre_tokenize_str
+        suffix = self.tokenizer.model.end_of_word_suffix
         self._special = re.compile(f"({'|'.join(map(re.escape, self.specials)) or '(?!)'})")
         self._inner = _LastTokens(self.tokenizer, "")
         self._final = _LastTokens(self.tokenizer, suffix) if suffix else None
+        # For each prefix of the latest piece: its last token, and its count inside a word and as one.
+        self._piece, self._last_tokens, self._inner_counts, self._counts = "", [""], [0], [0]
 
     def of_words(self, words: list[str]) -> list[bytes]:
-        return [array("h", map(sub, counts[1:], counts)).tobytes() for counts in map(self._of_word, words)]
+        steps = {}
+        # In sorted order, a word shares most of its prefixes with the one before.
+        for word in sorted(words):
+            counts = self._of_word(word)
+            steps[word] = array("h", map(sub, counts[1:], counts)).tobytes()
+        return [steps[word] for word in words]
 
     def _of_word(self, word: str) -> list[int]:
-        """Counts by prefix length, from 0. A special token's string is plain text until it is whole."""
+        """Counts by prefix length, from 0. A special token's string is just text until it is whole."""
+        if self.is_plain(word):
+            symbols = [self.symbols[ord(character)] for character in word]
+            counts = self._of_piece("".join(symbols))
+            return [counts[length] for length in accumulate(map(len, symbols), initial=0)]
         parts = self._special.split(word)
         if len(parts) == 1:
-            return self._of_plain(word)
+            return self._of_ordinary(word)
         counts = [0]
         for text, special in zip_longest(parts[::2], parts[1::2], fillvalue=""):
-            before, plain = counts.pop(), self._of_plain(text + special[:-1])
-            counts += [before + count for count in plain]
+            before, own = counts.pop(), self._of_ordinary(text + special[:-1])
+            counts += [before + count for count in own]
             if special:
-                counts.append(before + plain[len(text)] + 1)
+                counts.append(before + own[len(text)] + 1)
         return counts
 
-    def _of_plain(self, text: str) -> list[int]:
-        normal = self._normalize(text)
+    def _of_ordinary(self, text: str) -> list[int]:
+        normal = self.normalize(text)
         counts, starts, totals = [0], [0], [0]
 
         def split_anew(length: int, tail: str = "") -> int:
             piece = max(bisect_left(starts, length) - 2, 0)
-            pieces = self._split(normal[starts[piece] : length] + tail)
-            return totals[piece] + sum(self._of_piece(symbols, 0)[-1] for symbols, _ in pieces)
+            pieces = self.split(normal[starts[piece] : length] + tail)
+            return totals[piece] + sum(self._of_piece(symbols)[-1] for symbols, _ in pieces)
 
         total = 0
-        for symbols, (start, end) in self._split(normal):
+        for symbols, (start, end) in self.split(normal):
             starts.append(start)
             totals.append(total)
-            within = self._of_piece(symbols, total)
-            if len(symbols) > end - start:
-                character_ends = accumulate(map(len, map(str.encode, normal[start:end])))
-                within = [within[size - 1] for size in character_ends]
-            counts += [total] * (start + 1 - len(counts)) + within
+            by_byte = self._of_piece(symbols)
+            character_ends = accumulate(map(len, map(str.encode, normal[start:end])))
+            counts += [total] * (start + 1 - len(counts)) + [total + by_byte[size] for size in character_ends]
             total = counts[-1]
             # Half a contraction falls apart, and white space at the very end holds together.
             if normal[start] == "'" and end - start > 2:
@@ -126,23 +134,30 @@ class PrefixCounter(WordwiseTool):
         """Each prefix of ``text`` when normalised: so many characters of ``normal``, then a tail."""
         length, unsettled, tail = 0, "", ""
         for character in text:
-            alone, together = self._normalize(character), self._normalize(unsettled + character)
+            alone, together = self.normalize(character), self.normalize(unsettled + character)
             if together == tail + alone and normal.startswith(tail, length):
                 length, unsettled, tail = length + len(tail), character, alone
             elif together != tail:
                 unsettled, tail = unsettled + character, together
             yield length, tail
 
-    def _of_piece(self, symbols: str, before: int) -> list[int]:
-        """``before`` plus the tokens of each prefix of the bytes between two splits."""
-        last_tokens, inner_counts, final_counts = [""], [before], []
-        for end in range(1, len(symbols) + 1):
-            if self._final is not None:
-                final_counts.append(inner_counts[self._final.start(symbols, end, last_tokens)] + 1)
+    def _of_piece(self, symbols: str) -> list[int]:
+        """Counts by prefix length for the bytes between two splits. The next call reuses the list."""
+        known = 1
+        for earlier, symbol in zip(self._piece, symbols):
+            if earlier != symbol:
+                break
+            known += 1
+        last_tokens, inner_counts, counts = self._last_tokens, self._inner_counts, self._counts
+        del last_tokens[known:], inner_counts[known:], counts[known:]
+        self._piece = symbols
+        for end in range(known, len(symbols) + 1):
             start = self._inner.start(symbols, end, last_tokens)
+            final_start = start if self._final is None else self._final.start(symbols, end, last_tokens)
             last_tokens.append(symbols[start:end])
             inner_counts.append(inner_counts[start] + 1)
-        return final_counts or inner_counts[1:]
+            counts.append(inner_counts[final_start] + 1)
+        return counts
 
 
 class _LastTokens(dict):

@@ -20,9 +20,9 @@ from pyspark.sql.types import StructType
 
 from tractmark.functions.basics import named, with_columns
 from tractmark.llm.addressable_codes import LEVEL_TYPE, all_numbers, numbers_at, to_levels
-from tractmark.llm.batches import SLICE_BYTES, cut, sliced
+from tractmark.llm.batches import SLICE_BYTES, cut, sliced, text_slices
 from tractmark.llm.tables import Workspace, with_sum_before
-from tractmark.llm.tokenizer import Encoder, SharedTokenizer
+from tractmark.llm.tokenizer import LOOKUP_BYTES, Encoder, SharedTokenizer
 from tractmark.operators.joins import broadcast_if_small
 
 _SEGMENT = (
@@ -107,19 +107,21 @@ def _encode(
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     encoder, shard_offset = tokenizer.tool(Encoder), 0
-    for batch in sliced(batches, segment_bytes):
-        ids, offsets = encoder.unpack(encoder.of_texts(batch["text"]))
-        ids = np.insert(ids.astype(np.uint32), offsets[1:], end_id)
-        segment = {
-            "shard": TaskContext.get().partitionId(),
-            "shard_offset": shard_offset,
-            "n_tokens": len(ids),
-            "doc_ids": batch["doc_id"].to_pylist(),
-            "doc_ends": offsets[1:] + np.arange(1, len(offsets)),
-            "levels": to_levels(ids),
-        }
-        shard_offset += len(ids)
-        yield pa.RecordBatch.from_pylist([segment], schema)
+    for batch in sliced(batches, max(segment_bytes, LOOKUP_BYTES)):
+        encoded = encoder.of_texts(batch["text"])
+        for rows in text_slices(batch["text"], segment_bytes):
+            ids, offsets = encoder.unpack(encoded[rows])
+            ids = np.insert(ids.astype(np.uint32), offsets[1:], end_id)
+            segment = {
+                "shard": TaskContext.get().partitionId(),
+                "shard_offset": shard_offset,
+                "n_tokens": len(ids),
+                "doc_ids": batch["doc_id"][rows].to_pylist(),
+                "doc_ends": offsets[1:] + np.arange(1, len(offsets)),
+                "levels": to_levels(ids),
+            }
+            shard_offset += len(ids)
+            yield pa.RecordBatch.from_pylist([segment], schema)
 
 
 def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

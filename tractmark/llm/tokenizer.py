@@ -19,9 +19,14 @@ from tractmark.sources.files import SharedPath
 
 Tool = TypeVar("Tool")
 
+# The more text is looked up at once, the more of its words are repeats.
+LOOKUP_BYTES = 4 * 2**20
+
 _MAX_DEFINITION_CHARS = 64 * 2**20
-_WORD_CACHE_BYTES = 96 * 2**20
+_WORD_CACHE_BYTES = 88 * 2**20
 _BYTES_PER_CACHE_ENTRY = 130
+# The code points of the Latin, Greek and Cyrillic alphabets, whose letters never combine.
+_PLAIN_LETTERS = range(0x500)
 
 # The split pattern of tokenizers that drop white space and mark the ends of words.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -72,6 +77,8 @@ class WordwiseTool:
 
     A word starts at white space that follows something else, and at punctuation that follows an
     ASCII letter or digit. No token crosses such a place, unless the tokenizer does not split at all.
+    A plain word, letters after at most one space, is normalised letter by letter and never split,
+    so it reaches the tokenizer's model as the ``symbols`` of its characters.
     """
 
     def __init__(self, definition: str):
@@ -83,6 +90,12 @@ class WordwiseTool:
         self._starts_word = _word_start_table("".join(self.specials))
         spaces = re.findall(r"\s", "".join(map(chr, range(0x80, 0x3001))))
         self._wide_space_endings = [int.from_bytes(space.encode()[-2:]) for space in spaces]
+        normalizer = self.tokenizer.normalizer
+        self.normalize = normalizer.normalize_str if normalizer else str
+        self.split = self.tokenizer.pre_tokenizer.pre_tokenize_str
+        letters = "".join(c for c in map(chr, _PLAIN_LETTERS) if c.isalpha() and self.normalize(c).isalpha())
+        self.is_plain = re.compile(f" ?[{letters}]+").fullmatch
+        self.symbols = {ord(c): "".join(dict(self.split(self.normalize(c)))) for c in f" {letters}"}
         self._known: dict[bytes, bytes] = {}
         self._known_bytes = 0
 
@@ -130,8 +143,14 @@ class Encoder(WordwiseTool):
         self.id_type = np.dtype(np.uint16 if max(self.tokenizer.get_vocab().values()) < 2**16 else np.uint32)
 
     def of_words(self, words: list[str]) -> list[bytes]:
-        encodings = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        return [array(self.id_type.char, encoding.ids).tobytes() for encoding in encodings]
+        merge, type_code = self.tokenizer.model.tokenize, self.id_type.char
+
+        def ids(word: str) -> list[int]:
+            if self.is_plain(word):
+                return [token.id for token in merge(word.translate(self.symbols))]
+            return self.tokenizer.encode(word, add_special_tokens=False).ids
+
+        return [array(type_code, ids(word)).tobytes() for word in words]
 
     def unpack(self, packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of encoded texts end to end, and the offsets between the texts."""
