@@ -1,64 +1,65 @@
 """Removing lines that recur anywhere in a corpus, exactly or with small changes."""
 
-import math
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
-from itertools import batched
-from string import whitespace
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tractmark.functions.basics import array, named, with_columns
-from tractmark.llm.minhash import SKETCH, key_columns, sign, similarity_classes
-from tractmark.llm.shingles import character_shingles
-from tractmark.llm.tables import Workspace, attach, document_key, packed, unpacked
+from tractmark.functions.basics import named, with_columns
+from tractmark.llm.minhash import SKETCH, shared_keys, sign, similarity_classes
+from tractmark.llm.shingles import Shingles, character_shingles
+from tractmark.llm.tables import DOCUMENT_KEY, Workspace, attach, keyed_texts, may_occur_in, packed, unpacked
 
 
 @dataclass(frozen=True)
 class Bands:
-    """``n_keys`` bands of ``key_hashes`` MinHash values, shuffled in ``turns`` to save disk.
+    """``n_keys`` bands of ``key_hashes`` MinHash values.
 
     The defaults find 99.8% of the pairs with a similarity of 0.8 and 99.99% of those with 0.85.
     """
 
     n_keys: int = 20
     key_hashes: int = 6
-    turns: int = 2
     key_type = "int"
 
-    def buckets(self, signatures: DataFrame, workspace: Workspace) -> list[DataFrame]:
-        keys = [f"bigint({name}) * {self.n_keys} + {band}" for band, name in enumerate(key_columns(self))]
-        return [
-            signatures.selectExpr(f"explode({array(turn)}) AS group", "node", *SKETCH)
-            for turn in batched(keys, math.ceil(self.n_keys / self.turns))
-        ]
+    def buckets(self, signatures: DataFrame, workspace: Workspace) -> Iterator[DataFrame]:
+        for turn in shared_keys(signatures, self.n_keys, workspace):
+            yield turn.selectExpr("key AS group", "node", *SKETCH)
 
 
-def duplicate_lines(
-    documents: DataFrame, shingle_chars: int = 5, threshold: float = 0.8, bands: Bands = Bands()
-) -> DataFrame:
-    """The lines to remove: ``doc`` and ``line_no`` from 0, with the ``first_doc`` and ``first_line_no``.
+@dataclass(frozen=True)
+class _Lines:
+    shingle_chars: int
+    item_type = f"struct<doc: {DOCUMENT_KEY}, line_no: int>"
 
-    Lines are linked if their sets of character shingles have a Jaccard similarity of ``threshold``
-    or more, as confirmed on the full sets. Of each connected group the first line of the corpus stays.
-    """
-    lines = documents.select(document_key().alias("doc"), F.split("text", "\n").alias("lines"))
-    lines = lines.select("doc", F.posexplode_outer("lines").alias("line_no", "line"))
-    text = F.btrim("line", F.lit(whitespace))
-    items = lines.select(F.struct("doc", "line_no").alias("item"), text.alias("text")).where("text != ''")
-    shingler = partial(character_shingles, width=shingle_chars)
-    with Workspace(documents.sparkSession) as workspace:
-        signed = workspace.stage(sign(items, shingler, bands))
-        classes = similarity_classes(items, signed, shingler, bands, threshold, workspace)
-        kept = named(first_doc="first.doc", first_line_no="first.line_no")
-        return workspace.keep(classes.where("item != first").select("item.doc", "item.line_no", *kept))
+    def split(self, documents: pa.RecordBatch) -> tuple[pa.Array, pa.Array]:
+        lists = pc.split_pattern(documents["text"], "\n")
+        lines, owners = pc.ascii_trim_whitespace(lists.flatten()), lists.value_parent_indices().to_numpy()
+        numbers = np.arange(len(lines), dtype=np.int32) - lists.offsets.to_numpy()[owners]
+        items = pa.StructArray.from_arrays([documents["doc"].take(owners), numbers], ["doc", "line_no"])
+        filled = pc.not_equal(lines, "")
+        return items.filter(filled), lines.filter(filled)
+
+    def shingles(self, texts: pa.Array) -> Shingles:
+        return character_shingles(pc.ascii_trim_whitespace(texts), self.shingle_chars)
+
+    def texts(self, documents: DataFrame, wanted: DataFrame) -> DataFrame:
+        owners = documents.where(may_occur_in(wanted.select("item.doc"), "doc"))
+        lines = owners.select("doc", F.posexplode_outer(F.split("text", "\n")).alias("line_no", "text"))
+        return lines.selectExpr("struct(doc, line_no) AS item", "text").where(may_occur_in(wanted, "item"))
 
 
 def remove_duplicate_lines(
     documents: DataFrame, shingle_chars: int = 5, threshold: float = 0.8, bands: Bands = Bands()
 ) -> DataFrame:
-    """Every row, with its :func:`duplicate_lines` cut from ``text`` and counted in ``lines_removed``.
+    """Every row, with recurring lines cut from ``text`` and counted in ``lines_removed``.
+
+    Lines are linked if their sets of character shingles have a Jaccard similarity of ``threshold``
+    or more, as confirmed on the full sets. Of each connected group the first line of the corpus stays.
 
     Lines end at a line feed. They are compared in full, however long, without the ASCII white space
     around them and with A to Z in lower case; one shorter than a shingle is a single shingle. Blank
@@ -66,9 +67,11 @@ def remove_duplicate_lines(
     rows are one document and get the same result. Other columns pass through, except that an earlier
     ``lines_removed`` is replaced. No rows give no rows.
     """
-    removals = duplicate_lines(documents, shingle_chars, threshold, bands)
+    texts, lines = keyed_texts(documents), _Lines(shingle_chars)
     with Workspace(documents.sparkSession) as workspace:
-        removals = workspace.keep(removals.groupBy("doc").agg(*named(removed="collect_list(line_no)")))
+        signed = workspace.stage(sign(texts, lines, bands))
+        later = similarity_classes(texts, signed, lines, bands, threshold, workspace).where("item != first")
+        removals = workspace.keep(later.groupBy("item.doc").agg(*named(removed="collect_set(item.line_no)")))
     rows = attach(packed(documents), removals, "doc")
     rows = with_columns(rows, lines=r"if(removed IS NULL, NULL, split(row.text, '\n'))")
     remaining = "transform(array_except(sequence(0, size(lines) - 1), removed), line_no -> lines[line_no])"

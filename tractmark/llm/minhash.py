@@ -13,19 +13,18 @@ from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tractmark.functions.basics import named, with_columns
-from tractmark.llm.batches import fingerprints, odd_constants, scrambled, sliced
+from tractmark.llm.batches import fingerprints, matrix_to_lists, odd_constants, scrambled, sliced
 from tractmark.llm.linking import spanning_links
 from tractmark.llm.shingles import Shingles
-from tractmark.llm.tables import Workspace, lookup, may_occur_in
+from tractmark.llm.tables import FILTER_CAPACITY, Workspace, lookup, may_occur_in
 from tractmark.llm.union_find import components
 from tractmark.operators.joins import stack
 
-Shingler = Callable[[pa.Array], Shingles]
-
 SKETCH = ["sketch_0", "sketch_1"]
 # The most signatures, and bytes of text, in one block of a crowded bucket or cluster.
 BLOCK_SIGNATURES = 512
@@ -35,6 +34,22 @@ _SKETCH_BITS = 128
 _SKETCH_MISS = 1e-6
 _BUCKET_SAMPLE_STEP = 64
 _BYTES_PER_CANDIDATE = 256
+_KEYS_PER_SHARD = 2**18
+_PLACE_BITS = 12
+
+
+class Units(Protocol):
+    """The parts of documents that are compared. Documents are rows of ``doc`` and ``text``."""
+
+    item_type: str
+
+    def split(self, documents: pa.RecordBatch) -> tuple[pa.Array, pa.Array]:
+        """The keys of these documents' items, and their texts."""
+
+    def shingles(self, texts: pa.Array) -> Shingles: ...
+
+    def texts(self, documents: DataFrame, wanted: DataFrame) -> DataFrame:
+        """Rows of ``item`` and ``text`` that include every wanted item."""
 
 
 class Banding(Protocol):
@@ -44,54 +59,67 @@ class Banding(Protocol):
     key_hashes: int
     key_type: str
 
-    def buckets(self, signatures: DataFrame, workspace: Workspace) -> list[DataFrame]:
-        """Tables that give each ``node`` and its sketch every ``group`` it is in, in turns."""
-
-
-def key_columns(banding: Banding) -> list[str]:
-    return [f"key_{number}" for number in range(banding.n_keys)]
+    def buckets(self, signatures: DataFrame, workspace: Workspace) -> Iterator[DataFrame]:
+        """Tables that give each ``node`` and its sketch the ``group`` of each bucket that it may share."""
 
 
-def sign(items: DataFrame, shingler: Shingler, banding: Banding, count_shingles: bool = False) -> DataFrame:
-    """Replace each ``item``'s ``text`` by a fingerprint, a sketch and keys, and number it as ``node``.
+def sign(documents: DataFrame, units: Units, banding: Banding, count_shingles: bool = False) -> DataFrame:
+    """Give each ``item`` a ``fingerprint``, a sketch and ``keys``, and number it as ``node``.
 
     The result must be staged, which fixes the numbers.
     """
     columns = [
-        f"item {items.schema['item'].dataType.simpleString()}, fingerprint binary",
+        f"item {units.item_type}, fingerprint binary, keys array<{banding.key_type}>",
         *(f"{name} long" for name in SKETCH),
-        *(f"{name} {banding.key_type}" for name in key_columns(banding)),
         *["n_shingles long"] * count_shingles,
     ]
     key_type = {"int": np.int32, "long": np.int64}[banding.key_type]
-    signer = partial(_sign, shingler, key_columns(banding), banding.key_hashes, key_type, count_shingles)
-    return items.mapInArrow(signer, ", ".join(columns)).withColumn("node", F.monotonically_increasing_id())
+    signer = partial(_sign, units, banding.n_keys, banding.key_hashes, key_type, count_shingles)
+    signed = documents.mapInArrow(signer, ", ".join(columns))
+    return signed.withColumn("node", F.monotonically_increasing_id())
+
+
+def shared_keys(signatures: DataFrame, n_keys: int, workspace: Workspace) -> Iterator[DataFrame]:
+    """Signatures once for each ``key`` among their first ``n_keys`` that another may have too.
+
+    Most keys are unique. Finding the others takes a shuffle of bare keys in sorted arrays, which
+    is far cheaper than one of rows. They come in as many turns as their Bloom filters need.
+    """
+    n_shards = signatures.count() * n_keys // _KEYS_PER_SHARD + 1
+    deal = partial(_deal_keys, n_keys, n_shards)
+    arrays = signatures.select("keys").mapInArrow(deal, "shard long, keys array<long>")
+    shared = workspace.stage(arrays.groupBy("shard").applyInArrow(_repeated_keys, "key long"))
+    n_turns = min(shared.count() // FILTER_CAPACITY + 1, n_keys)
+    entries = signatures.selectExpr("*", f"posexplode(slice(keys, 1, {n_keys})) AS (place, key)")
+    entries = with_columns(entries, key=f"shiftleft(bigint(key), {_PLACE_BITS}) | place")
+    for turn in range(n_turns):
+        in_turn = f"(key & {2**_PLACE_BITS - 1}) % {n_turns} = {turn}"
+        yield entries.where(in_turn).where(may_occur_in(shared.where(in_turn), "key"))
 
 
 def similarity_classes(
-    items: DataFrame,
+    documents: DataFrame,
     signed: DataFrame,
-    shingler: Shingler,
+    units: Units,
     banding: Banding,
     threshold: float,
     workspace: Workspace,
 ) -> DataFrame:
-    """One row per signed ``item`` that is repeated or like another, with the ``first`` of its class."""
-    signature = [F.min(name).alias(name) for name in ["node", *SKETCH, *key_columns(banding)]]
-    distinct = workspace.stage(signed.groupBy("fingerprint").agg(*signature, *named(copies="count(*)")))
+    """Each signed ``item`` that is repeated or like another, with the ``first`` item of its class."""
+    equal = signed.groupBy("fingerprint", "keys", *SKETCH)
+    distinct = workspace.stage(equal.agg(*named(node="min(node)", copies="count(*)")))
     clusters = _candidate_clusters(distinct, banding, threshold, workspace)
     wanted = signed.where(may_occur_in(clusters, "node")).join(clusters, "node")
-    wanted = workspace.stage(wanted.selectExpr("item", "node", "root AS group"))
-    classes = _confirmed_classes(items, wanted, shingler, threshold, workspace)
+    wanted = workspace.stage(wanted.selectExpr("item", "fingerprint", "node", "root AS group"))
+    classes = _confirmed_classes(documents, wanted, units, threshold, workspace)
 
-    unsettled = distinct.where((F.col("copies") > 1) | may_occur_in(classes, "node"))
-    labels = unsettled.join(classes, "node", "left").where("copies > 1 OR root IS NOT NULL")
+    similar = wanted.join(classes, "node").select("fingerprint", "root")
+    labels = distinct.where("copies > 1").join(similar, "fingerprint", "full")
     labels = workspace.stage(labels.selectExpr("fingerprint", "coalesce(root, node) AS label"))
     members = signed.where(may_occur_in(labels, "fingerprint")).select("item", "node", "fingerprint")
-    members = lookup(members, labels, "fingerprint", "node").select("item", "label")
-    members = workspace.stage(members.distinct())
+    members = workspace.stage(lookup(members, labels, "fingerprint", "node").drop("fingerprint"))
     firsts = members.groupBy("label").agg(*named(first="min(item)"))
-    return lookup(members, firsts, "label", "item").select("item", "first")
+    return lookup(members, firsts, "label", "node").select("item", "first")
 
 
 def _candidate_clusters(
@@ -109,43 +137,62 @@ def _candidate_clusters(
 
 
 def _confirmed_classes(
-    items: DataFrame, wanted: DataFrame, shingler: Shingler, threshold: float, workspace: Workspace
+    documents: DataFrame, wanted: DataFrame, units: Units, threshold: float, workspace: Workspace
 ) -> DataFrame:
-    texts = items.where(may_occur_in(wanted, "item")).dropDuplicates(["item"]).join(wanted, "item")
+    texts = units.texts(documents, wanted).dropDuplicates(["item"]).join(wanted, "item")
     weight = f"octet_length(text) + {_BYTES_PER_CANDIDATE} AS weight"
     members = workspace.stage(texts.selectExpr("group", "node", "text", weight))
 
     def matcher(rows: pa.RecordBatch) -> Callable:
-        return shingler(rows["text"]).similar(threshold)
+        return units.shingles(rows["text"]).similar(threshold)
 
     return components(spanning_links(members, members, matcher, BLOCK_BYTES, workspace), workspace)
 
 
 def _sign(
-    shingler: Shingler,
-    key_names: list[str],
+    units: Units,
+    n_keys: int,
     key_hashes: int,
     key_type: type,
     count_shingles: bool,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    n_hashes = len(key_names) * key_hashes
-    bit_of, hash_of = np.divmod(np.arange(_SKETCH_BITS, dtype=np.uint32), n_hashes)
+    bit_of, hash_of = np.divmod(np.arange(_SKETCH_BITS, dtype=np.uint32), n_keys * key_hashes)
     weights = odd_constants(key_hashes, np.uint64, seed=2)[:, None]
-    for batch in sliced(batches):
-        shingles = shingler(batch["text"])
-        values = shingles.minhashes(n_hashes)
-        keys = scrambled((values.reshape(len(key_names), key_hashes, -1) * weights).sum(axis=1))
+    for items, texts in map(units.split, sliced(batches)):
+        shingles = units.shingles(texts)
+        values = shingles.minhashes(n_keys * key_hashes)
+        keys = scrambled((values.reshape(n_keys, key_hashes, len(items)) * weights).sum(axis=1))
         bits = (values[hash_of] >> bit_of[:, None] & 1).astype(bool)
-        sketches = np.packbits(bits.T.ravel()).view(np.int64).reshape(len(batch), -1)
-        columns = {"item": batch["item"], "fingerprint": pa.array(fingerprints(batch["text"]), pa.binary())}
-        columns |= zip(SKETCH, sketches.T)
-        columns |= zip(key_names, keys.astype(key_type))
+        columns = {
+            "item": items,
+            "fingerprint": pa.array(fingerprints(texts), pa.binary()),
+            "keys": matrix_to_lists(keys.astype(key_type).T),
+        }
+        columns |= zip(SKETCH, np.packbits(bits.T.ravel()).view(np.int64).reshape(-1, len(SKETCH)).T)
         if count_shingles:
             columns["n_shingles"] = pa.array(map(len, shingles.sets()), pa.int64())
         yield pa.record_batch(columns)
 
 
+def _deal_keys(n_keys: int, n_shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch's keys by shard. Two of a kind prove a key shared, so a hot one sends no more."""
+    for batch in batches:
+        keys = batch["keys"].flatten().to_numpy().reshape(len(batch), -1)[:, :n_keys]
+        keys = np.sort(keys.astype(np.int64) << _PLACE_BITS | np.arange(n_keys), axis=None)
+        keys = np.append(keys[:2], keys[2:][keys[2:] != keys[:-2]])
+        key_bits = min(batch["keys"].type.value_type.bit_width + _PLACE_BITS, 64)
+        shards = ((keys / 2.0**key_bits + 0.5) * n_shards).astype(np.int64)
+        starts = np.flatnonzero(np.diff(shards, prepend=-1))
+        lists = pa.ListArray.from_arrays(np.append(starts, len(keys)).astype(np.int32), keys)
+        yield pa.record_batch({"shard": shards[starts], "keys": lists})
+
+
+def _repeated_keys(shard: pa.Table) -> pa.Table:
+    keys = np.sort(pc.list_flatten(shard["keys"]).to_numpy())
+    return pa.table({"key": pc.unique(keys[1:][keys[1:] == keys[:-1]])})
+
+
 def _sketch_limit(n_hashes: int, threshold: float) -> int:
     """The number of differing bits that two texts at the threshold exceed once in a million."""
     chances = np.ones(1)

@@ -1,15 +1,16 @@
 """Near-duplicate documents by MinHash with tensored banding (Christiani, 2019)."""
 
 import math
-from functools import partial
+from collections.abc import Iterator
+from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tractmark.functions.basics import array, named
-from tractmark.llm.minhash import SKETCH, key_columns, sign, similarity_classes
-from tractmark.llm.shingles import word_shingles
-from tractmark.llm.tables import Workspace, attach, document_key, may_occur_in, packed, unpacked
+from tractmark.llm.minhash import SKETCH, shared_keys, sign, similarity_classes
+from tractmark.llm.shingles import Shingles, word_shingles
+from tractmark.llm.tables import DOCUMENT_KEY, Workspace, attach, keyed_texts, may_occur_in, packed, unpacked
 
 
 class TensoredBanding:
@@ -30,15 +31,26 @@ class TensoredBanding:
         self.n_keys = 2 * self.collection_size
         self.key_hashes = half_hashes
 
-    def buckets(self, signatures: DataFrame, workspace: Workspace) -> list[DataFrame]:
-        halves = key_columns(self)
-        firsts, seconds = halves[: self.collection_size], halves[self.collection_size :]
-        by_half = signatures.selectExpr(f"explode({array(firsts)}) AS half", "node", *SKETCH, *seconds)
-        # A half that no other document has would be alone in every table that it is part of.
-        shared = workspace.stage(by_half.groupBy("half").count().where("count > 1").select("half"))
-        keys = array(f"xxhash64(half, {second})" for second in seconds)
-        promising = by_half.where(may_occur_in(shared, "half"))
-        return [promising.selectExpr(f"explode({keys}) AS group", "node", *SKETCH)]
+    def buckets(self, signatures: DataFrame, workspace: Workspace) -> Iterator[DataFrame]:
+        keys = array(f"xxhash64(key, keys[{second}])" for second in range(self.collection_size, self.n_keys))
+        # A first half that no other document has would be alone in every table that it is part of.
+        for firsts in shared_keys(signatures, self.collection_size, workspace):
+            yield firsts.selectExpr(f"explode({keys}) AS group", "node", *SKETCH)
+
+
+@dataclass(frozen=True)
+class _WholeDocuments:
+    shingle_words: int
+    item_type = DOCUMENT_KEY
+
+    def split(self, documents: pa.RecordBatch) -> tuple[pa.Array, pa.Array]:
+        return documents["doc"], documents["text"]
+
+    def shingles(self, texts: pa.Array) -> Shingles:
+        return word_shingles(texts, self.shingle_words)
+
+    def texts(self, documents: DataFrame, wanted: DataFrame) -> DataFrame:
+        return documents.withColumnRenamed("doc", "item").where(may_occur_in(wanted, "item"))
 
 
 def near_duplicates(
@@ -91,9 +103,8 @@ def _classes(
     banding: TensoredBanding | None,
     workspace: Workspace,
 ) -> tuple[DataFrame, DataFrame]:
-    banding = banding or TensoredBanding(threshold)
-    shingler = partial(word_shingles, width=shingle_words)
-    items = documents.select(document_key().alias("item"), F.coalesce("text", F.lit("")).alias("text"))
-    signed = workspace.stage(sign(items, shingler, banding, count_shingles=True))
+    banding, units = banding or TensoredBanding(threshold), _WholeDocuments(shingle_words)
+    texts = keyed_texts(documents)
+    signed = workspace.stage(sign(texts, units, banding, count_shingles=True))
     worded = signed.where("n_shingles > 0")
-    return signed, similarity_classes(items, worded, shingler, banding, threshold, workspace)
+    return signed, similarity_classes(texts, worded, units, banding, threshold, workspace).distinct()

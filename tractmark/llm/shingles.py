@@ -19,6 +19,8 @@ from tractmark.llm.batches import (
 )
 
 _OUTLINE_BITS = 2048
+# So many hashes stay in the processor's cache while all hash functions run over them.
+_CACHED_SHINGLES = 2**16
 
 
 class Shingles:
@@ -33,7 +35,7 @@ class Shingles:
     ):
         lengths = np.diff(offsets)
         padding = np.where(lengths > 0, np.maximum(width - lengths, 0), 0)
-        self._symbols = np.insert(symbols, np.repeat(offsets[1:], padding), 0)
+        self._symbols = np.insert(symbols, np.repeat(offsets[1:], padding), 0) if padding.any() else symbols
         self._symbol_hashes = symbol_hashes
         self._width = width
         self._inside_text = np.ones(len(self._symbols), bool)
@@ -43,10 +45,14 @@ class Shingles:
     def minhashes(self, count: int) -> np.ndarray:
         """The least shingle of each text under ``count`` hash functions; zeros for an empty text."""
         hashes, filled = self._hashes(), np.diff(self.offsets) > 0
-        starts, permuted = self.offsets[:-1][filled], np.empty_like(hashes)
-        least = np.empty((count, len(starts)), np.uint32)
-        for row, multiplier in zip(least, odd_constants(count, np.uint32, seed=1)):
-            np.minimum.reduceat(np.multiply(hashes, multiplier, out=permuted), starts, out=row)
+        starts, multipliers = np.unique(self.offsets), odd_constants(count, np.uint32, seed=1)
+        least = np.empty((count, len(starts) - 1), np.uint32)
+        cuts = np.flatnonzero(np.diff(starts[:-1] // _CACHED_SHINGLES, prepend=-1))
+        for first, last in pairwise([*cuts, len(starts) - 1]):
+            block, block_starts = hashes[starts[first] : starts[last]], starts[first:last] - starts[first]
+            permuted = np.empty_like(block)
+            for row, multiplier in zip(least[:, first:last], multipliers):
+                np.minimum.reduceat(np.multiply(block, multiplier, out=permuted), block_starts, out=row)
         signatures = np.zeros((count, len(filled)), np.uint32)
         signatures[:, filled] = scrambled(least)
         return signatures

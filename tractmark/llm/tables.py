@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 from tractmark.llm.batches import matrix_to_lists
 from tractmark.sources.scratch import Scratch, stage
 
+DOCUMENT_KEY = "struct<unnamed: boolean, doc_id: long, digest: long>"
+# The most keys that a Bloom filter is sized for.
+FILTER_CAPACITY = 2**24
+
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _KEYS_PER_FILTER_WORD = 4
-_MAX_FILTER_WORDS = 2**22
 _HOT_KEY_SAMPLE = 0.02
 _LEAST_HOT_KEY_HITS = 4
 
@@ -24,7 +27,8 @@ class Workspace(Scratch):
 
     def stage(self, frame: DataFrame) -> DataFrame:
         with _releasing_shuffles(frame.sparkSession):
-            return super().stage(frame)
+            # These tables are mostly hashes, on which a dictionary is only wasted effort.
+            return super().stage(frame, **{"parquet.enable.dictionary": "false"})
 
     def keep(self, frame: DataFrame) -> DataFrame:
         """Stage a result that outlives this workspace."""
@@ -41,6 +45,11 @@ def document_key() -> Column:
     )
 
 
+def keyed_texts(documents: DataFrame) -> DataFrame:
+    """Each document's key as ``doc``, and its ``text`` with null as empty."""
+    return documents.select(document_key().alias("doc"), F.coalesce("text", F.lit("")).alias("text"))
+
+
 def packed(documents: DataFrame) -> DataFrame:
     """Each document's key as ``doc`` and its columns inside ``row``, where no name can clash."""
     return documents.select(document_key().alias("doc"), F.struct("*").alias("row"))
@@ -57,10 +66,10 @@ def unpacked(rows: DataFrame, /, **columns: Column) -> DataFrame:
 def may_occur_in(table: DataFrame, key: str) -> Column:
     """A Bloom filter: true for every row whose ``key`` is in the staged ``table``, and for few others.
 
-    It takes at most 32 MiB. Beyond some ten million keys it lets more and more other rows pass,
+    It takes at most 32 MiB. Beyond its capacity it lets more and more other rows pass,
     which costs the join behind it time but changes no result.
     """
-    n_words = min(table.count() // _KEYS_PER_FILTER_WORD + 1, _MAX_FILTER_WORDS)
+    n_words = min(table.count(), FILTER_CAPACITY) // _KEYS_PER_FILTER_WORD + 1
     word = F.expr(f"int(pmod(xxhash64({key}), {n_words}))")
     bits = F.expr(" | ".join(f"shiftleft(1L, int(xxhash64({key}) >>> {at} & 63))" for at in (46, 52, 58)))
     filled = table.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits")).toArrow()
