@@ -105,9 +105,11 @@ class _Model:
             margins = self.margins(batch)
             for learner, taught in zip(VIEWS, reversed(self.log_odds(margins).values())):
                 is_sure, sides = abs(taught) >= sure_odds, np.sign(taught)
-                lags = is_sure & (sides * margins[learner] < sure_odds)
+                # Calibration shrinks an overconfident view's margins, so it has further to go.
+                goal = sure_odds / self._calibrations[learner][0].clip(0.5, 1)
+                lags = is_sure & (sides * margins[learner] < goal)
                 rows = feature_matrix(batch, learner)[lags]
-                terms = [[is_sure.sum()], sure_odds * sides[lags] @ rows, np.triu(rows.T @ rows).ravel()]
+                terms = [[is_sure.sum()], goal * sides[lags] @ rows, np.triu(rows.T @ rows).ravel()]
                 sums[learner] = sums.get(learner, 0) + np.concatenate(terms)
         for view, values in sums.items():
             cells = np.flatnonzero(values)
