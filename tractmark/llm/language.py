@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tractmark.functions.basics import Sql, array, decoded, named, quoted, with_columns
 from tractmark.llm.batches import (
     flatten,
+    limit_batches,
     matrix_to_lists,
     offsets_of,
     over_texts,
@@ -79,6 +80,7 @@ class TextModel:
 
 def train_text_model(documents: DataFrame) -> TextModel:
     """Count the trigrams of every ``text`` that has a ``lang``. Without any, all is undetermined."""
+    limit_batches(documents.sparkSession)
     labelled = documents.select("lang", "text").dropna()
     languages = sorted(row.lang for row in labelled.select("lang").distinct().take(MAX_LANGUAGES + 1))
     if len(languages) > MAX_LANGUAGES:

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tractmark.llm.batches import matrix_to_lists
+from tractmark.llm.batches import limit_batches, matrix_to_lists
 from tractmark.sources.scratch import Scratch, stage
 
 DOCUMENT_KEY = "struct<unnamed: boolean, doc_id: long, digest: long>"
@@ -25,6 +25,10 @@ _LEAST_HOT_KEY_HITS = 4
 class Workspace(Scratch):
     """Scratch tables whose shuffle files are released as soon as each is safely written."""
 
+    def __init__(self, spark: SparkSession):
+        super().__init__(spark)
+        limit_batches(spark)
+
     def stage(self, frame: DataFrame) -> DataFrame:
         with _releasing_shuffles(frame.sparkSession):
             # These tables are mostly hashes, on which a dictionary is only wasted effort.

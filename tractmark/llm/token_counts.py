@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tractmark.llm.batches import flatten, over_texts
+from tractmark.llm.batches import flatten, limit_batches, over_texts
 from tractmark.llm.tokenizer import LOOKUP_BYTES, SharedTokenizer, WordwiseTool
 
 _MAX_REMEMBERED_PAIRS = 200_000
@@ -41,6 +41,7 @@ def with_prefix_counts(documents: DataFrame, tokenizer: SharedTokenizer) -> Data
         earlier_texts = np.repeat(totals[offsets[:-1]], np.diff(offsets))
         return pa.ListArray.from_arrays(offsets, totals[1:] - earlier_texts)
 
+    limit_batches(documents.sparkSession)
     counts = over_texts(count, "array<int>", F.col("text"), slice_bytes=LOOKUP_BYTES)
     return documents.withColumn("prefix_tokens", counts)
 

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from tractmark.functions.basics import named, with_columns
 from tractmark.llm.addressable_codes import LEVEL_TYPE, all_numbers, numbers_at, to_levels
-from tractmark.llm.batches import SLICE_BYTES, cut, sliced, text_slices
+from tractmark.llm.batches import SLICE_BYTES, cut, limit_batches, sliced, text_slices
 from tractmark.llm.tables import Workspace, with_sum_before
 from tractmark.llm.tokenizer import LOOKUP_BYTES, Encoder, SharedTokenizer
 from tractmark.operators.joins import broadcast_if_small
@@ -47,6 +47,7 @@ class TokenFiles:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        limit_batches(spark)
 
     def write(
         self, documents: DataFrame, tokenizer: SharedTokenizer, end_id: int, segment_bytes: int = SLICE_BYTES
