@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tractmark.functions.basics import Sql, named, with_columns
@@ -11,6 +11,9 @@ from tractmark.functions.basics import Sql, named, with_columns
 BROADCAST_LIMIT_ROWS = 1_000_000
 SALTS = 2048
 
+_HOT_KEY_SAMPLE = 0.02
+_LEAST_HOT_KEY_HITS = 4
+
 
 class RepeatedKeyError(ValueError):
     """Rows that must be unique by some columns are not."""
@@ -41,6 +44,38 @@ def salt(spread_by: Sql) -> Sql:
     return f"pmod(hash({spread_by}), {SALTS})"
 
 
+def lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+    """Join staged ``rows`` to a ``table`` with one row per key, salting keys that would fill a task.
+
+    A sample finds those keys. It only decides where rows meet, never which do.
+    """
+    shares = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sample = rows.sample(_HOT_KEY_SAMPLE, seed=0).select(F.xxhash64(key).alias("_hot"))
+    counts = sample.rollup("_hot").count().orderBy(F.desc("count")).take(shares + 1)
+    hot = [
+        (key_hash, shares * count // counts[0]["count"] + 1)
+        for key_hash, count in counts
+        if key_hash is not None and count >= max(_LEAST_HOT_KEY_HITS, counts[0]["count"] / shares)
+    ]
+    if not hot:
+        return rows.join(table, key, how)
+    salts = small_table(rows.sparkSession, hot, "_hot", "_salts")
+
+    def salted(frame: DataFrame, salt: str) -> DataFrame:
+        marked = frame.join(salts, F.xxhash64(key) == F.col("_hot"), "left")
+        return marked.withColumn("_salt", F.expr(salt)).drop("_hot", "_salts")
+
+    spread = salted(rows, f"pmod(xxhash64({spread_by}), coalesce(_salts, 1))")
+    copied = salted(table, "explode(sequence(0L, coalesce(_salts, 1) - 1))")
+    return spread.join(copied, [key, "_salt"], how).drop("_salt")
+
+
+def small_table(spark: SparkSession, pairs: Iterable[tuple[int, int]], *names: str) -> DataFrame:
+    """A broadcast table of numbers, of which callers have a few per shuffle partition at most."""
+    values = ", ".join(f"({first}, {second}L)" for first, second in pairs)
+    return F.broadcast(spark.sql(f"VALUES {values}").toDF(*names))
+
+
 def with_group_values(
     rows: DataFrame, keys: Sequence[str], spread_by: Sql | None, **aggregates: Sql
 ) -> DataFrame:
