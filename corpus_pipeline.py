@@ -9,6 +9,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tractmark.functions.basics import evaluated_once, with_columns
 from tractmark.llm import bpe
 from tractmark.llm.line_duplicates import remove_duplicate_lines
 from tractmark.llm.near_duplicates import drop_near_duplicates
@@ -28,6 +29,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut recurring lines, update ``n_chars``, and drop the documents that this leaves blank."""
     cleaned = remove_duplicate_lines(docs.select("doc_id", "text", F.struct("*").alias("row")))
+    cleaned = with_columns(cleaned, text=evaluated_once("text"))
     left = cleaned.where((F.col("lines_removed") == 0) | F.col("text").rlike(r"\S"))
     sizes = {"n_chars": F.length("text").cast("long")} if "n_chars" in docs.columns else {}
     return unpacked(left, text=F.col("text"), **sizes)

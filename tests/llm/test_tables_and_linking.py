@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import first_reachable
 from tractmark.llm import linking
 from tractmark.llm.linking import spanning_links
-from tractmark.llm.tables import attach, lookup, may_occur_in, with_sum_before
+from tractmark.llm.tables import attach, may_occur_in, with_sum_before
 from tractmark.llm.union_find import components
+from tractmark.operators.joins import lookup
 
 
 def partition(labels: dict) -> set[frozenset]:

@@ -28,8 +28,9 @@ from tractmark.llm.batches import (
     reduce_rows,
     sliced,
 )
-from tractmark.llm.tables import Workspace, attach, lookup, may_occur_in, packed, unpacked
+from tractmark.llm.tables import Workspace, attach, may_occur_in, packed, unpacked
 from tractmark.llm.tokenizer import LOOKUP_BYTES, Encoder, SharedTokenizer
+from tractmark.operators.joins import lookup
 
 # The bytes that the rolling hash sees. No chunk is cut shorter, and a shorter rest is not shared.
 _HASH_WINDOW = 32

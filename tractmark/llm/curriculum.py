@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tractmark.functions.basics import Sql, array, named, with_columns
-from tractmark.llm.tables import Workspace, document_key, lookup, packed, unpacked, with_sum_before
+from tractmark.llm.tables import Workspace, document_key, packed, unpacked, with_sum_before
+from tractmark.operators.joins import lookup
 
 _WORD = r"[^\x20\x09-\x0D]+"
 

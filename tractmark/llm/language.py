@@ -28,7 +28,8 @@ from tractmark.llm.batches import (
     scrambled,
     sliced,
 )
-from tractmark.llm.tables import Workspace, lookup, unpacked
+from tractmark.llm.tables import Workspace, unpacked
+from tractmark.operators.joins import lookup
 
 MAX_LANGUAGES = 256
 UNDETERMINED = "und"

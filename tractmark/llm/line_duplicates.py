@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tractmark.functions.basics import named, with_columns
+from tractmark.functions.basics import evaluated_once, named, with_columns
 from tractmark.llm.minhash import SKETCH, shared_keys, sign, similarity_classes
 from tractmark.llm.shingles import Shingles, character_shingles
 from tractmark.llm.tables import DOCUMENT_KEY, Workspace, attach, keyed_texts, may_occur_in, packed, unpacked
@@ -73,7 +73,7 @@ def remove_duplicate_lines(
         later = similarity_classes(texts, signed, lines, bands, threshold, workspace).where("item != first")
         removals = workspace.keep(later.groupBy("item.doc").agg(*named(removed="collect_set(item.line_no)")))
     rows = attach(packed(documents), removals, "doc")
-    rows = with_columns(rows, lines=r"if(removed IS NULL, NULL, split(row.text, '\n'))")
+    rows = with_columns(rows, lines=evaluated_once(r"if(removed IS NULL, NULL, split(row.text, '\n'))"))
     remaining = "transform(array_except(sequence(0, size(lines) - 1), removed), line_no -> lines[line_no])"
     return unpacked(
         rows,

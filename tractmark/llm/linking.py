@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tractmark.functions.basics import named, with_columns
-from tractmark.llm.tables import Workspace, lookup
+from tractmark.llm.tables import Workspace
 from tractmark.llm.union_find import components, unite
-from tractmark.operators.joins import BROADCAST_LIMIT_ROWS
+from tractmark.operators.joins import BROADCAST_LIMIT_ROWS, lookup
 
 # Given some rows, returns a function of two arrays of row numbers that says which pairs match.
 Matcher = Callable[[pa.RecordBatch], Callable[[np.ndarray, np.ndarray], np.ndarray]]

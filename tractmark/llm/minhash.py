@@ -21,9 +21,9 @@ from tractmark.functions.basics import named, with_columns
 from tractmark.llm.batches import fingerprints, matrix_to_lists, odd_constants, scrambled, sliced
 from tractmark.llm.linking import spanning_links
 from tractmark.llm.shingles import Shingles
-from tractmark.llm.tables import FILTER_CAPACITY, Workspace, lookup, may_occur_in
+from tractmark.llm.tables import FILTER_CAPACITY, Workspace, may_occur_in
 from tractmark.llm.union_find import components
-from tractmark.operators.joins import stack
+from tractmark.operators.joins import lookup, stack
 
 SKETCH = ["sketch_0", "sketch_1"]
 # The most signatures, and bytes of text, in one block of a crowded bucket or cluster.

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 
 from tractmark.functions.basics import named, with_columns
 from tractmark.llm.quality_features import VIEWS, describe, feature_matrix
-from tractmark.llm.tables import Workspace, attach, bounded_sample, lookup, packed, unpacked
+from tractmark.llm.tables import Workspace, attach, bounded_sample, packed, unpacked
+from tractmark.operators.joins import lookup
 
 ByView = dict[str, np.ndarray]
 

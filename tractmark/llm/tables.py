@@ -1,6 +1,6 @@
 """Table operations that leave long texts where they lie and stay balanced under a hot key."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from itertools import accumulate
 
@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tractmark.llm.batches import limit_batches, matrix_to_lists
+from tractmark.operators.joins import small_table
 from tractmark.sources.scratch import Scratch, stage
 
 DOCUMENT_KEY = "struct<unnamed: boolean, doc_id: long, digest: long>"
@@ -18,8 +19,6 @@ FILTER_CAPACITY = 2**24
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _KEYS_PER_FILTER_WORD = 4
-_HOT_KEY_SAMPLE = 0.02
-_LEAST_HOT_KEY_HITS = 4
 
 
 class Workspace(Scratch):
@@ -90,32 +89,6 @@ def attach(rows: DataFrame, notes: DataFrame, key: str) -> DataFrame:
     return noted.unionByName(rows.where(~likely), allowMissingColumns=True)
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
-    """Join staged ``rows`` to a ``table`` with one row per key, salting keys that would fill a task.
-
-    A sample finds those keys. It only decides where rows meet, never which do.
-    """
-    shares = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sample = rows.sample(_HOT_KEY_SAMPLE, seed=0).select(F.xxhash64(key).alias("_hot"))
-    counts = sample.rollup("_hot").count().orderBy(F.desc("count")).take(shares + 1)
-    hot = [
-        (key_hash, shares * count // counts[0]["count"] + 1)
-        for key_hash, count in counts
-        if key_hash is not None and count >= max(_LEAST_HOT_KEY_HITS, counts[0]["count"] / shares)
-    ]
-    if not hot:
-        return rows.join(table, key, how)
-    salts = _small_table(rows.sparkSession, hot, "_hot", "_salts")
-
-    def salted(frame: DataFrame, salt: str) -> DataFrame:
-        marked = frame.join(salts, F.xxhash64(key) == F.col("_hot"), "left")
-        return marked.withColumn("_salt", F.expr(salt)).drop("_hot", "_salts")
-
-    spread = salted(rows, f"pmod(xxhash64({spread_by}), coalesce(_salts, 1))")
-    copied = salted(table, "explode(sequence(0L, coalesce(_salts, 1) - 1))")
-    return spread.join(copied, [key, "_salt"], how).drop("_salt")
-
-
 def with_sum_before(
     rows: DataFrame, name: str, value: Column, order: Sequence[str | Column], workspace: Workspace
 ) -> DataFrame:
@@ -129,7 +102,7 @@ def with_sum_before(
     starts = zip(totals, accumulate(totals.values(), initial=0))
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        ranged.join(_small_table(rows.sparkSession, starts, "_range", "_start"), "_range")
+        ranged.join(small_table(rows.sparkSession, starts, "_range", "_start"), "_range")
         .withColumn(name, F.col("_start") + F.sum(value).over(so_far) - value)
         .drop("_range", "_start")
     )
@@ -143,12 +116,6 @@ def bounded_sample(rows: DataFrame, by: str, limit: int) -> pa.Table:
     return likely.orderBy(rank).limit(limit).toArrow().combine_chunks()
 
 
-def _small_table(spark: SparkSession, pairs: Iterable[tuple[int, int]], *names: str) -> DataFrame:
-    """A broadcast table of numbers, of which callers have a few per shuffle partition at most."""
-    values = ", ".join(f"({first}, {second}L)" for first, second in pairs)
-    return F.broadcast(spark.sql(f"VALUES {values}").toDF(*names))
-
-
 @contextmanager
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     was_on = spark.conf.get(_SHUFFLE_CLEANUP) == "true"

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tractmark.llm.batches import scrambled
-from tractmark.llm.tables import Workspace, lookup
+from tractmark.llm.tables import Workspace
+from tractmark.operators.joins import lookup
 
 # The most links that one task merges at a time.
 TASK_LINKS = 500_000

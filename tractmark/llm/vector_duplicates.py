@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from tractmark.functions.basics import named, with_columns
 from tractmark.llm.batches import flatten, lists_to_matrix, matrix_to_binaries, matrix_to_lists
 from tractmark.llm.binary_codes import BinaryCodes
-from tractmark.llm.tables import Workspace, bounded_sample, lookup
+from tractmark.llm.tables import Workspace, bounded_sample
 from tractmark.llm.union_find import components, unite
 from tractmark.llm.vectors import count_and_width, is_finite
+from tractmark.operators.joins import lookup
 
 _ROWS_AT_ONCE = 512
 _SAMPLE_ROWS_PER_CELL = 8
