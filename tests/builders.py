@@ -33,11 +33,11 @@ def areas(spark: SparkSession, geometries: Mapping[int, list]) -> DataFrame:
     return frame(spark, geometries.items(), record(area_id=LONG, geometry=GEOMETRY))
 
 
-def write_inputs(folder: Path, tables: Mapping[str, Iterable]) -> str:
-    """Write an input folder in which the tables that are not given are empty."""
+def write_inputs(folder: Path, tables: Mapping[str, Iterable], skip: Iterable[str] = ()) -> str:
+    """Write an input folder in which the tables that are neither given nor skipped are empty."""
     folder.mkdir(parents=True, exist_ok=True)
-    for name, schema in INPUT_TABLES.items():
-        pq.write_table(arrow_table(tables.get(name, []), schema), folder / f"{name}.parquet")
+    for name in INPUT_TABLES.keys() - skip:
+        pq.write_table(arrow_table(tables.get(name, []), INPUT_TABLES[name]), folder / f"{name}.parquet")
     return str(folder)
 
 

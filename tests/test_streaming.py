@@ -3,19 +3,24 @@
 import json
 import uuid
 from datetime import date, timedelta
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import START, arrow_table, configured, frame, response, rows_of
+from tests.builders import START, arrow_table, configured, frame, response, rows_of, write_inputs
+from tests.small_study import DELIVERY, small_study_tables
+from tractmark.concurrency import run_together
+from tractmark.jobs import streams
 from tractmark.plans.study import Study
 from tractmark.schemas import INPUT_TABLES
 from tractmark.sources.inputs import InputFolder
+from tractmark.sources.store import TableStore
 from tractmark.streaming.arrivals import replay, watch
 from tractmark.streaming.deliveries import DeliveredLocations
 from tractmark.streaming.replies import BestAvailable, DailyAccuracy, LatestCandidates, ServiceHealth
-from tractmark.streaming.sinks import KeyedTable, await_all
+from tractmark.streaming.sinks import LiveTable, await_all
 
 
 @pytest.fixture
@@ -35,12 +40,13 @@ def results(*longitudes: float, **confidence) -> str:
     return json.dumps([{"lat": 0.5, "lon": x, "long": x, **confidence} for x in longitudes])
 
 
-def test_a_keyed_table_keeps_the_last_rows_of_each_key_through_compaction(spark, store):
-    table = KeyedTable(store, "letters", ["key"], max_parts=2)
+def test_an_upsert_keeps_the_last_rows_of_each_key_and_rewrites_only_its_parts(spark, store):
+    table = LiveTable(store, "letters", "key")
     for batch in ([(1, "a"), (1, "b"), (2, "c")], [(1, "d")], [(1, "d")], [(3, "e"), (3, "f")]):
-        table.upsert(frame(spark, batch, "key int, letter string"))
-    assert rows_of(table.read()) == [(1, "d"), (2, "c"), (3, "e"), (3, "f")]
-    assert len(store.paths("letters")) == 2
+        table.upsert(frame(spark, batch, "key int, letter string"), ["key"])
+    assert rows_of(store.read("letters")) == [(1, "d"), (2, "c"), (3, "e"), (3, "f")]
+    folders = [path.split("letters/")[1] for path in store.paths("letters") + store.superseded()]
+    assert folders == ["v000001/part=2", "v000003/part=1", "v000004/part=3", "v000002"]
 
 
 def test_newer_answers_replace_and_withdraw_and_older_ones_do_not(store, arrive):
@@ -54,7 +60,7 @@ def test_newer_answers_replace_and_withdraw_and_older_ones_do_not(store, arrive)
         response(23, 3, "degauss", results(12.0), hours=9, status=503),
     )
     await_all(LatestCandidates(store).follow(later))
-    current = LatestCandidates(store).read()
+    current = store.spark.read.parquet(*store.paths("latest_candidates"))
     assert rows_of(current, "location_id", "long_gc") == [(1, 10.3), (3, 10.1), (3, 10.2)]
 
 
@@ -89,29 +95,62 @@ def test_a_location_weighs_once_per_day_in_utc(spark, small_dir, store, arrive):
 
 
 def test_a_stop_between_writing_and_saving_progress_doubles_nothing(store, arrive, monkeypatch):
-    table, upsert = ServiceHealth(store), KeyedTable.upsert
+    table, replace = ServiceHealth(store), LiveTable.replace
     early, busy = response(1, 1, "pilot", None), response(2, 1, "pilot", None, hours=99, status=429)
     await_all(table.follow(arrive(early, busy)))
 
-    def upsert_and_stop(self, changes):
-        upsert(self, changes)
+    def write_and_stop(self, parts, rows):
+        replace(self, parts, rows)
         raise OSError("stopped")
 
     stream = arrive(early, response(3, 1, "pilot", None, hours=0.5, status=None))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(KeyedTable, "upsert", upsert_and_stop)
+        patch.setattr(LiveTable, "replace", write_and_stop)
         await_all(table.follow(stream))
     await_all(table.follow(stream))
     counts = rows_of(table.read(), "n_tries", "n_ok", "n_busy", "n_no_reply")
     assert counts == [(1, 0, 1, 0), (2, 1, 0, 1)]
 
 
-def test_a_limit_on_lateness_frees_the_state_of_old_hours(store, arrive):
-    tries = [response(key, 1, "pilot", None, hours=key) for key in (0, 1, 2, 99)]
-    query = ServiceHealth(store).follow(arrive(*tries), lateness="2 hours")
-    await_all(query)
-    assert [state["numRowsTotal"] for state in query.lastProgress["stateOperators"]] == [1, 1]
-    assert ServiceHealth(store).read().count() == 4
+def test_tables_by_time_keep_no_state_and_count_rows_however_late(spark, small_dir, store, arrive):
+    health, daily, tracts = ServiceHealth(store), DailyAccuracy(store), Study(spark, small_dir).layers.tracts
+    for key, hours in enumerate((90_000, 0)):
+        stream = arrive(response(key, 1, "postgis", results(10.1), hours=hours))
+        await_all(*(queries := (health.follow(stream), daily.follow(stream, tracts))))
+        assert not any(query.lastProgress["stateOperators"] for query in queries)
+    assert health.read().count() == daily.table.read().count() == 2
+    assert "body" not in daily.table.read().columns
+
+
+@pytest.mark.parametrize("form", ["file", "folder"])
+def test_every_job_resumes_after_new_input_and_equals_a_fresh_run(spark, small_dir, tmp_path, form):
+    tables, folder = small_study_tables(), tmp_path / "input"
+    write_inputs(folder, tables, skip=["geocoder_responses", "location_lines"])
+    (folder / "deliveries").mkdir()
+    log = arrow_table(tables["geocoder_responses"], INPUT_TABLES["geocoder_responses"])
+    jobs = [job for name, job in vars(streams).items() if name.startswith("stream_")]
+
+    def deliver(n_tries: int, name: str, lines: list[str]) -> None:
+        (folder / "deliveries" / name).write_text("\n".join([DELIVERY[0], *lines]))
+        if form == "file":
+            pq.write_table(log[:n_tries], folder / "geocoder_responses.parquet")
+            return
+        (parts := folder / "geocoder_responses.parquet").mkdir(exist_ok=True)
+        for number in range(len(list(parts.iterdir())), n_tries):
+            pq.write_table(log[number : number + 1], parts / f"{number}.parquet")
+
+    def run_all(source, output: str) -> dict:
+        def run(job) -> list:
+            return rows_of(job(spark, str(source), f"{tmp_path}/{output}/{job.__name__}").drop("exported_at"))
+
+        return run_together(spark, {job.__name__: partial(run, job) for job in jobs})
+
+    deliver(2, "a.csv", DELIVERY[1:2])
+    run_all(folder, "resumed")
+    deliver(5, "b.csv", DELIVERY[2:])
+    assert run_all(folder, "resumed") == run_all(small_dir, "fresh")
+    published = TableStore(spark, f"{tmp_path}/resumed/stream_latest_candidates").read("latest_candidates")
+    assert rows_of(published, "location_id", "long_gc") == [(9, 11.4)]
 
 
 def test_a_late_file_never_overrides_a_newer_line(store, arrive):

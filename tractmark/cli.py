@@ -12,7 +12,7 @@ from tractmark.jobs import all_jobs
 from tractmark.operators.joins import RepeatedKeyError
 from tractmark.plans.reporting import for_display
 from tractmark.session import build_session
-from tractmark.sources.inputs import InputError
+from tractmark.sources.errors import InputError
 from tractmark.sources.store import TableStore
 
 

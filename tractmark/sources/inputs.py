@@ -1,11 +1,13 @@
 """The folder of input tables."""
 
 import hashlib
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tractmark.schemas import INPUT_TABLES
+from tractmark.sources.errors import InputError
 from tractmark.sources.files import SharedPath
 from tractmark.sources.location_csv import read_locations_csv
 from tractmark.sources.ruca import read_ruca_csv
@@ -22,10 +24,6 @@ RAW_FORMS = {
 }
 
 
-class InputError(ValueError):
-    """An input table is missing, or lacks a column of the declared type."""
-
-
 class InputFolder:
     """Input tables, each a Parquet file or folder named ``<table>.parquet``, or else in raw form.
 
@@ -36,6 +34,7 @@ class InputFolder:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self._written = TableStore(spark, str(folder))
+        self.root = self._written.root
         self._signatures: dict[str, str] = {}
 
     def parquet_paths(self, table: str) -> list[str]:
@@ -48,7 +47,7 @@ class InputFolder:
         if not paths and table in RAW_FORMS:
             paths = self._if_present(RAW_FORMS[table][0])
         if not paths:
-            raise InputError(f"table {table} is missing from {self._written.root}")
+            raise InputError(f"table {table} is missing from {self.root}")
         return paths
 
     def read(self, table: str) -> DataFrame:
@@ -58,6 +57,16 @@ class InputFolder:
         (path,) = self.paths(table)
         return RAW_FORMS[table][1](self.spark, path)
 
+    def derived(self, table: str, sources: Sequence[str]) -> DataFrame | None:
+        """A table that a job wrote to this folder, unless its ``sources`` lie here too and have changed."""
+        if not self._written.has(table):
+            return None
+        try:
+            built_from = [self.signature(*sources)]
+        except InputError:
+            built_from = []
+        return self._written.read(table) if self._written.is_current(table, built_from) else None
+
     def signature(self, *tables: str) -> str:
         """A digest of the tables' files, sizes and times, as first seen through this object."""
         for table in set(tables) - self._signatures.keys():
@@ -72,7 +81,7 @@ class InputFolder:
             raise InputError("; ".join(problems))
 
     def _if_present(self, name: str) -> list[str]:
-        path = self._written.root / name
+        path = self.root / name
         return [str(path)] if path.exists() else []
 
     def _problems(self, table: str) -> list[str]:

@@ -15,7 +15,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tractmark.functions.basics import identifier
+from tractmark.functions.basics import Sql, identifier, with_columns
 from tractmark.sources.files import SharedPath
 from tractmark.sources.scratch import shared_folder
 
@@ -45,13 +45,15 @@ class TableStore:
         """The Parquet folders that make up the table now; none if it was never completed."""
         return [f"{self.root}/{name}/{version}" for version in self._current_versions(name)]
 
-    def read(self, name: str) -> DataFrame:
-        """The table as it is now. Later writes do not change what this DataFrame returns."""
+    def read(self, name: str, parts: Sequence[int] | None = None) -> DataFrame:
+        """The table, or some parts of it, as it is now. Later writes do not change what this returns."""
         manifest = self._manifest(name)
         if manifest is None:
             raise FileNotFoundError(f"no complete table {name!r} in {self.root}")
         schema = StructType.fromJson(manifest["schema"])
         folders = [f"{self.root}/{name}/{version}" for version in manifest["versions"]]
+        if parts is not None:
+            folders = [folder for folder in folders if folder.endswith(_part_endings(parts))]
         return self.spark.read.schema(schema).parquet(*folders).selectExpr(*map(identifier, schema.names))
 
     def write(
@@ -72,10 +74,20 @@ class TableStore:
         manifest = self._manifest(name) or {"versions": [], "built_from": []}
         return self._commit(name, rows, manifest["versions"], (), manifest["built_from"])
 
+    def replace_parts(self, name: str, parts: Sequence[int], rows: DataFrame, part: Sql) -> None:
+        """Replace some parts of a table by ``rows``, which the number ``part`` deals to them."""
+        replaced = _part_endings(parts)
+        kept = [folder for folder in self._current_versions(name) if not folder.endswith(replaced)]
+        self._commit(name, rows, kept, (), (), part)
+
+    def is_current(self, name: str, built_from: Sequence[str]) -> bool:
+        """Whether the table is complete and came from all of ``built_from``."""
+        manifest = self._manifest(name)
+        return manifest is not None and set(built_from) <= set(manifest["built_from"])
+
     def ensure(self, name: str, built_from: Sequence[str], build: Callable[[], DataFrame]) -> DataFrame:
         """The table, built first unless it is complete and came from all of ``built_from``."""
-        manifest = self._manifest(name)
-        if manifest and set(built_from) <= set(manifest["built_from"]):
+        if self.is_current(name, built_from):
             log.info("%s is up to date", name)
             return self.read(name)
         return self.write(name, build(), built_from=built_from)
@@ -88,7 +100,7 @@ class TableStore:
         """Folders that no table needs any more: replaced versions and abandoned writes."""
         folders = []
         for name in self.root.names():
-            current = self._current_versions(name)
+            current = [folder.split("/")[0] for folder in self._current_versions(name)]
             versions = self._versions(name)
             older = versions[: versions.index(current[-1])] if current else []
             folders += [f"{self.root}/{name}/{old}" for old in older if old not in current]
@@ -101,12 +113,19 @@ class TableStore:
         kept: list[str],
         partition_by: Sequence[str],
         built_from: Sequence[str],
+        part: Sql | None = None,
     ) -> DataFrame:
         version = f"v{self.next_version(name):06d}"
         folder = self.root / f"{name}/{version}"
-        rows.write.parquet(str(folder), partitionBy=list(partition_by) or None)
+        if part is None:
+            rows.write.parquet(str(folder), partitionBy=list(partition_by) or None)
+            added = [version]
+        else:
+            dealt = with_columns(rows, part=part).hint("rebalance", "part")
+            dealt.write.parquet(str(folder), partitionBy="part")
+            added = [f"{version}/{child}" for child in folder.names() if child.startswith("part=")]
         manifest = {
-            "versions": [*kept, version],
+            "versions": [*kept, *added],
             "built_from": list(built_from),
             "schema": rows.schema.jsonValue(),
         }
@@ -128,3 +147,7 @@ class TableStore:
             if manifest.exists():
                 return json.loads(manifest.read_text())
         return None
+
+
+def _part_endings(parts: Sequence[int]) -> tuple[str, ...]:
+    return tuple(f"/part={part}" for part in parts)

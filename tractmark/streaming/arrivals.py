@@ -23,16 +23,32 @@ def watch(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1
 
 
 def replay(inputs: InputFolder, table: str, store: TableStore, batches: int = 3) -> DataFrame:
-    """A whole stored table as a stream of about ``batches`` batches, to catch up on a backlog.
+    """A whole input table as a stream of about ``batches`` batches; a later run gets what was added.
 
-    A folder with enough Parquet files is read where it lies, and a later run picks up those added since.
-    Any other table cannot be taken in portions, so it is first laid out in ``store`` by arrival.
+    Saved progress names its sources, so these are always the same two. A folder ``<table>.parquet``
+    is read where it lies. Rows of a table in any other form go to a landing folder in ``store``.
     """
-    rows, paths = inputs.read(table), inputs.parquet_paths(table)
-    if len(paths) != 1 or len(rows.inputFiles()) < batches:
-        size = sum(SharedPath(inputs.spark, path).size() for path in inputs.paths(table))
-        n_files = batches * (1 + size // (batches * _BYTES_PER_FILE))
-        by_arrival = rows.repartitionByRange(n_files, ARRIVAL_TIME[table])
-        rows = store.ensure(f"{table}_arrivals", [inputs.signature(table)], lambda: by_arrival)
-        paths = store.paths(f"{table}_arrivals")
-    return watch(inputs.spark, paths[0], table, math.ceil(len(rows.inputFiles()) / batches))
+    own, landing = inputs.root / f"{table}.parquet", store.root / f"{table}_arrivals"
+    if not (own.is_folder() and inputs.paths(table) == [str(own)]):
+        _land_new_rows(inputs, table, landing, batches)
+
+    def files_in(folder: SharedPath) -> DataFrame:
+        n_files = sum(not name.startswith(("_", ".")) for name in folder.names())
+        # Unlike a plain path, a pattern may match nothing.
+        return watch(inputs.spark, f"{folder}/[^_.]*", table, max(math.ceil(n_files / batches), 1))
+
+    return files_in(own).union(files_in(landing))
+
+
+def _land_new_rows(inputs: InputFolder, table: str, landing: SharedPath, batches: int) -> None:
+    """Add the rows that have not landed yet, in files by time of arrival."""
+    receipt = landing / f"_landed_{inputs.signature(table)}"
+    if receipt.exists():
+        return
+    rows = inputs.read(table)
+    if landing.exists():
+        rows = rows.exceptAll(inputs.spark.read.schema(INPUT_TABLES[table]).parquet(str(landing)))
+    size = sum(SharedPath(inputs.spark, path).size() for path in inputs.paths(table))
+    n_files = batches * (1 + size // (batches * _BYTES_PER_FILE))
+    rows.repartitionByRange(n_files, ARRIVAL_TIME[table]).write.parquet(str(landing), mode="append")
+    receipt.write_text("")

@@ -8,15 +8,15 @@ from pyspark.sql.streaming import StreamingQuery
 from tractmark.operators.joins import latest
 from tractmark.sources.location_csv import DELIVERY_ORDER, LINE_KEY, bad_lines, good_lines, parse_lines
 from tractmark.sources.store import TableStore
-from tractmark.streaming.sinks import KeyedTable
+from tractmark.streaming.sinks import BY_LOCATION, LiveTable, distinct_rows
 
 
 class DeliveredLocations:
     """Each location's newest delivered line, enriched, and the lines that could not be read."""
 
     def __init__(self, store: TableStore):
-        self.table = KeyedTable(store, "delivered_locations", ["location_id"])
-        self.quarantine = KeyedTable(store, "delivery_quarantine", LINE_KEY)
+        self.table = LiveTable(store, "delivered_locations", BY_LOCATION)
+        self.quarantine = LiveTable(store, "delivery_quarantine", "pmod(hash(file_name), 16)")
 
     def follow(
         self, lines: DataFrame, enrich: Callable[[DataFrame], DataFrame], every: str | None = None
@@ -24,9 +24,10 @@ class DeliveredLocations:
         """Start one query for each table. ``enrich`` sees only the locations that a batch touches."""
         parsed = parse_lines(lines)
         newest = latest(good_lines(parsed), ["location_id"], DELIVERY_ORDER)
+        table, quarantine = self.table, self.quarantine
         return (
-            self.table.follow(newest, enrich, every),
-            self.quarantine.follow(bad_lines(parsed), lambda batch: batch.distinct(), every),
+            table.follow(newest, lambda batch: table.upsert(enrich(batch), ["location_id"]), every),
+            quarantine.follow(bad_lines(parsed), lambda batch: quarantine.merge(batch, distinct_rows), every),
         )
 
     def read(self) -> DataFrame:

@@ -1,15 +1,15 @@
 """Tables that follow the log of geocoder replies.
 
-Each holds its state in a streaming aggregate that ignores order and repetition, such as "the reply
-sent last". So a late reply always counts but never overrides a newer one, a location that is asked
-again and again costs one row per task, and state grows with the locations and not with the log.
+Each is updated by a rule that ignores order and repetition, such as "the reply sent last". So a late
+reply always counts but never overrides a newer one. The two tables by location keep one row of
+streaming state per reply or location. The two by time keep none: what they must remember is stored
+as narrow rows by day, and a batch recomputes only the days that it touches.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tractmark.functions.basics import array, named, with_columns
+from tractmark.functions.basics import Sql, array, named, with_columns
 from tractmark.functions.geometry import distance_m
 from tractmark.geocoders import ALL_GEOCODERS, BUSY_STATUSES, STATUS_OK
 from tractmark.operators.area_index import AreaIndex
@@ -25,46 +25,57 @@ from tractmark.sources.responses import (
     parse_candidates,
 )
 from tractmark.sources.store import TableStore
-from tractmark.streaming.sinks import KeyedTable
+from tractmark.streaming.sinks import BY_LOCATION, LiveTable, distinct_rows
 
-# The date in UTC, whatever the session's time zone.
-_SENT_DATE = "date_from_unix_date(int(floor(unix_seconds(sent_at) / 86400)))"
+_TRY = ["response_id", "geocoder", "sent_at", "attempt", "status", "elapsed_ms"]
+_HEALTH = {
+    "n_tries": "count(*)",
+    "n_ok": f"count_if(status = {STATUS_OK})",
+    "n_busy": f"count_if(status IN {BUSY_STATUSES})",
+    "n_no_reply": "count_if(status IS NULL)",
+    "n_other": f"count_if(status NOT IN {(STATUS_OK, *BUSY_STATUSES)})",
+    "n_retries": "count_if(attempt > 1)",
+    "mean_elapsed_ms": "avg(elapsed_ms)",
+    "max_elapsed_ms": "max(elapsed_ms)",
+}
 
 
 class LatestCandidates:
     """The candidates of each geocoder's most recent answer for each location."""
 
     def __init__(self, store: TableStore):
-        self.table = KeyedTable(store, "latest_candidates", REPLY_KEY)
+        self.table = LiveTable(store, "latest_candidates", BY_LOCATION)
 
     def follow(self, responses: DataFrame, every: str | None = None) -> StreamingQuery:
-        def finish(answers: DataFrame) -> DataFrame:
+        def write(answers: DataFrame) -> None:
             # An answer without results leaves a blank row, which withdraws the earlier candidates.
             parsed = parse_candidates(answers, keep_empty=True)
-            return parsed.selectExpr(*CANDIDATE_KEY, "response_id", "sent_at", *CANDIDATE_VALUES)
+            rows = parsed.selectExpr(*CANDIDATE_KEY, "response_id", "sent_at", *CANDIDATE_VALUES)
+            self.table.upsert(rows, REPLY_KEY, withdrawn="result_id IS NULL")
 
-        return self.table.follow(current_answers(responses), finish, every)
+        return self.table.follow(current_answers(responses), write, every)
 
     def read(self) -> DataFrame:
-        return self.table.read().where("result_id IS NOT NULL")
+        return self.table.read()
 
 
 class BestAvailable:
     """Each location's best geocode, chosen anew whenever one of its geocoders answers."""
 
     def __init__(self, store: TableStore):
-        self.table = KeyedTable(store, "current_geocodes", ["location_id"])
+        self.table = LiveTable(store, "current_geocodes", BY_LOCATION)
 
     def follow(self, responses: DataFrame, tracts: AreaIndex, every: str | None = None) -> StreamingQuery:
         answer = f"struct({', '.join(RESPONSE_ORDER)}, geocoder, body)"
         newest = array(f"max(if(geocoder = '{name}', {answer}, NULL))" for name in ALL_GEOCODERS)
         changed = answered(responses).groupBy("location_id").agg(*named(answers=newest))
 
-        def finish(locations: DataFrame) -> DataFrame:
+        def write(locations: DataFrame) -> None:
             answers = locations.selectExpr("location_id", "inline(answers)").where("geocoder IS NOT NULL")
-            return choose_best(with_tract(parse_candidates(answers, keep_empty=True), tracts))
+            chosen = choose_best(with_tract(parse_candidates(answers, keep_empty=True), tracts))
+            self.table.upsert(chosen, ["location_id"])
 
-        return self.table.follow(changed, finish, every)
+        return self.table.follow(changed, write, every)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -76,17 +87,20 @@ class DailyAccuracy:
     KEYS = (*REPLY_KEY, "sent_date")
 
     def __init__(self, store: TableStore):
-        self.table = KeyedTable(store, "daily_answers", self.KEYS)
+        self.table = LiveTable(store, "daily_answers", "unix_date(sent_date)")
 
     def follow(self, responses: DataFrame, tracts: AreaIndex, every: str | None = None) -> StreamingQuery:
-        dated = with_columns(answered(responses), sent_date=_SENT_DATE)
-        changed = latest(dated.select(*self.KEYS, *RESPONSE_ORDER, "body"), self.KEYS, RESPONSE_ORDER)
+        def newest(earlier: DataFrame, batch: DataFrame) -> DataFrame:
+            return latest(earlier.unionByName(batch), self.KEYS, RESPONSE_ORDER)
 
-        def finish(answers: DataFrame) -> DataFrame:
-            firsts = parse_candidates(answers, keep_empty=True).where("coalesce(result_id, 1) = 1")
-            return with_tract(firsts.select(*self.KEYS, "lat_gc", "long_gc"), tracts)
+        def write(batch: DataFrame) -> None:
+            parsed = parse_candidates(latest(batch, self.KEYS, RESPONSE_ORDER), keep_empty=True)
+            firsts = parsed.where("coalesce(result_id, 1) = 1")
+            points = firsts.select(*self.KEYS, *RESPONSE_ORDER, "lat_gc", "long_gc")
+            self.table.merge(with_tract(points, tracts), newest)
 
-        return self.table.follow(changed, finish, every)
+        dated = with_columns(answered(responses), sent_date=f"date_from_unix_date({_utc_day('sent_at')})")
+        return self.table.follow(dated.select(*self.KEYS, *RESPONSE_ORDER, "body"), write, every)
 
     def read(self, truth: DataFrame) -> DataFrame:
         """Judge the answers for the locations in ``truth``. Joining here keeps batches cheap."""
@@ -103,36 +117,22 @@ class ServiceHealth:
     """Each service's load, refusals, failures and response time per hour."""
 
     def __init__(self, store: TableStore):
-        self.table = KeyedTable(store, "service_health", ["geocoder", "hour_start"])
-
-    def follow(
-        self, responses: DataFrame, every: str | None = None, lateness: str | None = None
-    ) -> StreamingQuery:
-        """Counting each try once takes one id of state per try.
-
-        By default a try counts however late it is. For a query that runs without end, give a
-        ``lateness`` such as "7 days": older hours are then closed and their ids forgotten.
-        """
-        tries = responses.select("response_id", "geocoder", "sent_at", "attempt", "status", "elapsed_ms")
-        if lateness:
-            tries = tries.withWatermark("sent_at", lateness)
-        figures = {
-            "n_tries": "count(*)",
-            "n_ok": f"count_if(status = {STATUS_OK})",
-            "n_busy": f"count_if(status IN {BUSY_STATUSES})",
-            "n_no_reply": "count_if(status IS NULL)",
-            "n_other": f"count_if(status NOT IN {(STATUS_OK, *BUSY_STATUSES)})",
-            "n_retries": "count_if(attempt > 1)",
-            "mean_elapsed_ms": "avg(elapsed_ms)",
-            "max_elapsed_ms": "max(elapsed_ms)",
-        }
-        hours = (
-            tries.dropDuplicates(["response_id", "sent_at"])
-            .groupBy("geocoder", F.window("sent_at", "1 hour"))
-            .agg(*named(**figures))
-            .selectExpr("geocoder", "window.start AS hour_start", *figures)
-        )
-        return self.table.follow(hours, every=every)
+        self.tries = LiveTable(store, "service_tries", _utc_day("sent_at"))
+        self.table = LiveTable(store, "service_health", _utc_day("hour_start"))
+
+    def follow(self, responses: DataFrame, every: str | None = None) -> StreamingQuery:
+        hour = named(hour_start="timestamp_seconds(floor(unix_seconds(sent_at) / 3600) * 3600)")
+
+        def write(batch: DataFrame) -> None:
+            days = self.tries.merge(batch, distinct_rows)
+            self.table.replace(days, self.tries.read(days).groupBy("geocoder", *hour).agg(*named(**_HEALTH)))
+
+        return self.table.follow(responses.select(*_TRY), write, every)
 
     def read(self) -> DataFrame:
         return self.table.read()
+
+
+def _utc_day(time: Sql) -> Sql:
+    """The days since 1970, whatever the session's time zone."""
+    return f"int(floor(unix_seconds({time}) / 86400))"

@@ -1,4 +1,4 @@
-"""Keyed tables that a streaming query keeps up to date."""
+"""Tables that a streaming query keeps up to date."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -6,59 +6,78 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tractmark.functions.basics import with_columns
+from tractmark.functions.basics import Sql
+from tractmark.sources.scratch import Scratch
 from tractmark.sources.store import TableStore
 
+# Runs go through locations in the order of their ids, so a batch touches few such ranges.
+BY_LOCATION = "location_id DIV 65536"
+
+_MAX_PARTS = 4096
+
 
 @dataclass(frozen=True)
-class KeyedTable:
-    """A table in which the rows written last for a key replace all earlier rows for it.
+class LiveTable:
+    """A stored table of current rows, in parts by the whole number ``part_by``.
 
-    A batch adds only its changes, so its cost does not grow with the table. Once ``max_parts`` of
-    them have gathered, they are folded into one. Writing a batch twice changes nothing, which is
-    what makes a restart safe.
+    A batch rewrites only the parts that it touches. Writing a batch twice must change nothing,
+    which is what makes a restart safe.
     """
 
     store: TableStore
     name: str
-    keys: Sequence[str]
-    max_parts: int = 16
+    part_by: Sql
+
+    def read(self, parts: Sequence[int] | None = None) -> DataFrame:
+        return self.store.read(self.name, parts)
+
+    def merge(self, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> list[int]:
+        """Replace the touched parts by ``combine(their rows, batch)``, and say which they were."""
+        with Scratch(batch.sparkSession) as scratch:
+            batch = scratch.stage(batch)
+            parts = [part for (part,) in batch.selectExpr(self._part).distinct().collect()]
+            earlier = self.read(parts) if self.store.has(self.name) else batch.limit(0)
+            self.replace(parts, combine(earlier, batch))
+        return parts
 
-    def upsert(self, changes: DataFrame) -> None:
-        """Make ``changes`` the rows of the keys that it mentions."""
-        version = self.store.next_version(self.name)
-        self.store.append(self.name, with_columns(changes, _version=f"{version}L"))
-        if len(self.store.paths(self.name)) > self.max_parts:
-            self.store.write(self.name, self._current_rows())
+    def upsert(self, changes: DataFrame, keys: Sequence[str], withdrawn: Sql = "false") -> None:
+        """Make ``changes`` the rows of the keys that it mentions. A ``withdrawn`` row only removes."""
 
-    def read(self) -> DataFrame:
-        return self._current_rows().drop("_version")
+        def combine(earlier: DataFrame, batch: DataFrame) -> DataFrame:
+            return earlier.join(batch, list(keys), "anti").unionByName(batch.where(f"NOT ({withdrawn})"))
+
+        self.merge(changes, combine)
+
+    def replace(self, parts: Sequence[int], rows: DataFrame) -> None:
+        self.store.replace_parts(self.name, parts, rows, self._part)
 
     def follow(
-        self,
-        updates: DataFrame,
-        finish: Callable[[DataFrame], DataFrame] = lambda changes: changes,
-        every: str | None = None,
+        self, stream: DataFrame, write: Callable[[DataFrame], object], every: str | None = None
     ) -> StreamingQuery:
-        """Upsert ``finish(batch)`` for each batch of changed rows; progress is kept by the table.
+        """Call ``write`` with each batch of new or changed rows; progress is kept beside the table.
 
         With ``every``, such as "1 minute", the query runs until it is stopped. Without, it works
         through what has arrived and ends.
         """
+        if not self.store.has(self.name):
+            # The table is then there to be read even if nothing ever arrives.
+            write(self.store.spark.createDataFrame([], stream.schema).limit(0))
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
-            updates.writeStream.outputMode("update")
+            stream.writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.store.root}/{self.name}/_progress")
-            .foreachBatch(lambda changes, _: self.upsert(finish(changes)))
+            .foreachBatch(lambda batch, _: write(batch))
             .trigger(**trigger)
             .start()
         )
 
-    def _current_rows(self) -> DataFrame:
-        # A key has one version per part, so the window is small even for a key in every batch.
-        newest = f"max(_version) OVER (PARTITION BY {', '.join(self.keys)})"
-        rows = with_columns(self.store.read(self.name), _newest=newest)
-        return rows.where("_version = _newest").drop("_newest")
+    @property
+    def _part(self) -> Sql:
+        return f"int(pmod({self.part_by}, {_MAX_PARTS}))"
+
+
+def distinct_rows(earlier: DataFrame, batch: DataFrame) -> DataFrame:
+    return earlier.unionByName(batch).distinct()
 
 
 def await_all(*queries: StreamingQuery) -> None:
