@@ -7,8 +7,9 @@ from tests import sphere
 from tests.builders import areas, box, by_key, frame, ring, rows_of
 from tractmark.jobs import audits
 from tractmark.operators.area_index import AreaIndex
+from tractmark.operators.dissolve import dissolve
 from tractmark.operators.graph import TASK_LIMIT, connected_components, path_lengths
-from tractmark.operators.overlay import dissolve, overlap_groups
+from tractmark.operators.overlay import overlap_groups
 
 SHAPES = {
     # A plus sign: the borders cross, but neither holds a vertex of the other.
@@ -90,17 +91,29 @@ def test_dissolved_outline_holds_the_same_points_once(spark):
     assert (held_by_any([row["geometry"] for row in outline], spots) == (before > 0)).all()
 
 
-def test_shapes_on_a_lattice_dissolve_despite_shared_corners_and_slivers(spark):
+def test_the_outline_keeps_and_holds_input_vertices_at_full_precision(spark):
+    lone = box(-100.123456789, 45.123456781, -100.023456784, 45.223456784)
+    corners = np.random.default_rng(3).uniform(0, 0.2, (12, 3, 2))
+    shapes = {0: [[lone]]} | {key: [[ring(*triangle)]] for key, triangle in enumerate(corners, 1)}
+    outline = dissolve(areas(spark, shapes), "area_id")
+    assert outline.where("area_id = 0").first().geometry == [[lone]]
+    spots = frame(spark, [*lone, *corners.reshape(-1, 2).tolist()], "lon double, lat double")
+    held = AreaIndex.build(outline, "area_id").first_holding(spots, "lat", "lon", "area_id")
+    assert held.where("area_id IS NULL").isEmpty()
+
+
+@pytest.mark.parametrize(("n_shapes", "side", "drift"), [(120, 30, 1e-10), (3000, 150, 3e-9)])
+def test_shapes_on_a_lattice_dissolve_despite_shared_corners_and_slivers(spark, n_shapes, side, drift):
     random, shapes = np.random.default_rng(9), {}
-    for key in range(1, 121):
-        corners = random.integers(0, 30, 2) + np.array(box(0, 0, 1, 1)) * random.integers(1, 5, 2)
+    for key in range(1, n_shapes + 1):
+        corners = random.integers(0, side, 2) + np.array(box(0, 0, 1, 1)) * random.integers(1, 5, 2)
         corners = corners[: 3 + key % 2] / 100 + (-100, 45)
         shapes[key] = [[ring(*corners)]]
         if key % 4 == 0:
-            # A twin that is off by micrometres leaves slivers too thin to probe.
-            shapes[-key] = [[ring(*(corners + random.normal(0, 1e-10, corners.shape)))]]
+            # A twin that is off by less than a millimetre leaves very thin slivers.
+            shapes[-key] = [[ring(*(corners + random.normal(0, drift, corners.shape)))]]
     outline = dissolve(areas(spark, shapes), "area_id").toArrow()["geometry"].to_pylist()
-    spots = sphere.vectors(random.uniform(0, 0.34, (5000, 2)) + (-100, 45))
+    spots = sphere.vectors(random.uniform(0, (side + 4) / 100, (20_000, 2)) + (-100, 45))
     assert (held_by_any(outline, spots) == (held_by_any(shapes.values(), spots) > 0)).all()
 
 

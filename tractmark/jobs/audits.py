@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tractmark.functions.basics import named
 from tractmark.functions.geometry import hole_count, vertices
 from tractmark.operators import overlay
+from tractmark.operators.dissolve import dissolve
 from tractmark.operators.joins import RepeatedKeyError
 from tractmark.plans import candidates, locations
 from tractmark.plans.diagnostics import filing_impact, locations_per_group
@@ -116,7 +117,7 @@ def dissolve_tribal_areas(
 
     Writes ``tribal_outline``.
     """
-    outline = overlay.dissolve(Study(spark, input_dir).inputs.read("tribal_areas"), "area_id")
+    outline = dissolve(Study(spark, input_dir).inputs.read("tribal_areas"), "area_id")
     sizes = named(n_holes=hole_count("geometry"), n_vertices=f"size({vertices('geometry')})")
     described = outline.select("area_id", "polygon_no", "n_areas", *sizes, "geometry")
     return TableStore(spark, output_dir).write("tribal_outline", described)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from tractmark.functions.basics import named, with_columns
 from tractmark.operators.joins import with_group_values
-from tractmark.sources.scratch import stage
+from tractmark.sources.scratch import Scratch, stage
 
 # The most links that one task is asked to merge in memory.
 TASK_LIMIT = 250_000
@@ -23,16 +23,17 @@ def connected_components(
     share of the nodes even from a long chain. A remainder within the limit is merged by one task.
     """
     names = nodes.selectExpr("node", "node AS name")
-    links = stage(_simple(links))
-    step = 0
-    while links.count() > task_limit:
-        step += 1
-        around = _both_ways(links).selectExpr("a", "explode(array(a, b)) AS b")
-        least_hash = f"min_by(b, struct(xxhash64(b, {step}), b))"
-        renaming = stage(around.groupBy("a").agg(*named(b=least_hash)))
-        names = stage(_renamed(names, "name", renaming))
-        links = stage(_simple(_renamed(_renamed(links, "a", renaming), "b", renaming)))
-    names = stage(_renamed(names, "name", links.coalesce(1).mapInArrow(_merge, links.schema)))
+    with Scratch(nodes.sparkSession) as scratch:
+        links = scratch.stage(_simple(links))
+        step = 0
+        while links.count() > task_limit:
+            step += 1
+            around = _both_ways(links).selectExpr("a", "explode(array(a, b)) AS b")
+            least_hash = f"min_by(b, struct(xxhash64(b, {step}), b))"
+            renaming = scratch.stage(around.groupBy("a").agg(*named(b=least_hash)))
+            names = scratch.stage(_renamed(names, "name", renaming))
+            links = scratch.stage(_simple(_renamed(_renamed(links, "a", renaming), "b", renaming)))
+        names = stage(_renamed(names, "name", links.coalesce(1).mapInArrow(_merge, links.schema)))
     return with_group_values(
         names, ["name"], "node", component="min(node)", component_size="count(*)"
     ).drop("name")

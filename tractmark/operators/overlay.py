@@ -1,30 +1,19 @@
-"""Which areas overlap, and the outline of their union."""
+"""Which areas overlap, directly or through others."""
 
-import math
-from collections import Counter, defaultdict
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
 
-from tractmark.functions.basics import Sql, evaluated_once, named, struct, with_columns
-from tractmark.functions.geometry import Vector, point, vertices
+from tractmark.functions.basics import Sql, named, struct
+from tractmark.functions.geometry import Vector, vertices
 from tractmark.operators.area_index import AreaIndex
-from tractmark.operators.edges import border_edges, chord_to_edge, west_to_east, with_axes
+from tractmark.operators.edges import border_edges, with_axes
 from tractmark.operators.graph import connected_components
 from tractmark.operators.grid import Grid, as_tiles, with_arcs
-from tractmark.schemas import GEOMETRY, LONG, record
 from tractmark.sources.scratch import stage
 
 _TILE_LEVEL = 5
 _EDGES_PER_CELL = 4
-# In radians: a point this near an edge lies on it, and each side is probed this far from it.
+# In radians: a point this near an edge lies on it.
 _ON_EDGE = "1e-14"
-_PROBE_DISTANCE = "1e-12"
-
-_OUTLINE = record(component=LONG, geometry=GEOMETRY)
-
-Vertex = tuple[float, float]
 
 
 def overlap_groups(areas: DataFrame, key: str, index: AreaIndex) -> DataFrame:
@@ -45,75 +34,6 @@ def overlap_groups(areas: DataFrame, key: str, index: AreaIndex) -> DataFrame:
     return groups.withColumnRenamed("node", key)
 
 
-def dissolve(areas: DataFrame, key: str) -> DataFrame:
-    """The union of ``areas``, as one row per connected polygon with its holes.
-
-    Borders are split wherever they meet, and a piece stays if exactly one of its sides is covered.
-    Each polygon is named by the first ``key`` and ``polygon_no`` that went into it.
-
-    Vertices are first rounded to eight decimals, about a millimetre, so that copies of a border that
-    differ only by numerical noise become one.
-    """
-    snapped = f"transform(rings, ring -> transform(ring, v -> {_rounded('v', 8)}))"
-    polygons = stage(
-        areas.selectExpr(key, "posexplode(geometry) AS (position, rings)").select(
-            key,
-            *named(
-                polygon_no="position + 1",
-                geometry=f"array({snapped})",
-                polygon_id="monotonically_increasing_id()",
-            ),
-        )
-    )
-    index = AreaIndex.build(polygons, "polygon_id")
-    groups = stage(overlap_groups(polygons, "polygon_id", index))
-    border = _outer_pieces(_pieces(polygons.select("geometry")), index).join(groups, "polygon_id")
-    # A group here is the vertices of one output row, so it is no larger than the result.
-    outlines = border.select("component", "a", "b").groupBy("component")
-    sources = named(first=f"min(struct({key}, polygon_no))", n_areas=f"count(DISTINCT {key})")
-    return (
-        polygons.join(groups, "polygon_id")
-        .groupBy("component")
-        .agg(*sources)
-        .join(outlines.applyInArrow(_stitch, _OUTLINE), "component")
-        .select("first.*", "n_areas", "geometry")
-    )
-
-
-def _rounded(vertex: Sql, decimals: int) -> Sql:
-    return point(f"round({vertex}.lat, {decimals})", f"round({vertex}.lon, {decimals})")
-
-
-def _pieces(areas: DataFrame) -> DataFrame:
-    """The distinct stretches of border between the places where borders meet.
-
-    Edges are first split at vertices that lie on them, which makes overlapping stretches equal.
-    Only then are crossings computed, so that each gets one set of coordinates.
-    """
-    edges = stage(border_edges(areas).distinct())
-    corners = "inline(array((other.a AS cut, other.at_a AS at), (other.b AS cut, other.at_b AS at)))"
-    touches = (
-        _neighbours(edges)
-        .selectExpr("one.a", "one.b", "one.axes", corners)
-        .where(f"cut NOT IN (a, b) AND {chord_to_edge(Vector.of('at'), 'axes')} <= {_ON_EDGE}")
-    )
-    edges = stage(_split(edges, touches))
-    crossed = _crossings(edges).selectExpr("inline(array(one, other))", "cut")
-    return _split(edges, crossed)
-
-
-def _split(edges: DataFrame, cuts: DataFrame) -> DataFrame:
-    from_a = (Vector.toward("cut.lat", "cut.lon") - Vector.toward("a.lat", "a.lon")).length()
-    in_order = f"sort_array(collect_set({struct(distance=from_a, cut='cut')})).cut"
-    inner = "coalesce(cuts, array())"
-    pieces = (
-        edges.join(cuts.groupBy("a", "b").agg(*named(cuts=in_order)), ["a", "b"], "left")
-        .select(*named(a=f"concat(array(a), {inner})", b=f"concat({inner}, array(b))"))
-        .selectExpr("inline(arrays_zip(a, b))")
-    )
-    return west_to_east(pieces).distinct()
-
-
 def _neighbours(edges: DataFrame) -> DataFrame:
     """Rows of edges, ``one`` and ``other``, that share a cell. Cells shrink where edges crowd."""
     tiles = Grid(_TILE_LEVEL).cells(with_arcs(edges))
@@ -126,7 +46,7 @@ def _neighbours(edges: DataFrame) -> DataFrame:
 
 
 def _crossings(edges: DataFrame) -> DataFrame:
-    """Rows of two edges, ``one`` and ``other``, that pass through each other at ``cut``."""
+    """Rows of two edges, ``one`` and ``other``, that pass through each other."""
 
     def height(end: Sql, edge: Sql) -> Sql:
         return Vector.of(end).dot(Vector.of(f"{edge}.axes.left"))
@@ -135,90 +55,5 @@ def _crossings(edges: DataFrame) -> DataFrame:
         heights = f"{height(f'{edge}.at_a', line)}, {height(f'{edge}.at_b', line)}"
         return f"least({heights}) < -{_ON_EDGE} AND greatest({heights}) > {_ON_EDGE}"
 
-    meeting = (
-        Vector.of("one.at_a") * f"abs({height('one.at_b', 'other')})"
-        + Vector.of("one.at_b") * f"abs({height('one.at_a', 'other')})"
-    )
-    return (
-        _neighbours(edges)
-        .where(f"one < other AND {straddles('one', 'other')} AND {straddles('other', 'one')}")
-        .transform(with_columns, meeting=meeting.struct())
-        .transform(with_columns, cut=Vector.of("meeting").point())
-        # Three edges through one point must agree on it, although each pair computes it anew.
-        .select("one", "other", *named(cut=_rounded("cut", 11)))
-    )
-
-
-def _outer_pieces(pieces: DataFrame, index: AreaIndex) -> DataFrame:
-    """The pieces with one side covered, turned so that ``polygon_id`` lies on their left."""
-    middle, aside = Vector.of("axes.middle"), Vector.of("axes.left") * _PROBE_DISTANCE
-    probed = with_axes(pieces)
-    for side, probe in {"port": middle + aside, "starboard": middle - aside}.items():
-        probed = with_columns(probed, **{side: evaluated_once(probe.point())})
-        probed = index.first_holding(probed, f"{side}.lat", f"{side}.lon", f"{side}_id")
-    turned = named(
-        a="if(port_id IS NULL, b, a)",
-        b="if(port_id IS NULL, a, b)",
-        polygon_id="coalesce(port_id, starboard_id)",
-    )
-    return probed.where("(port_id IS NULL) != (starboard_id IS NULL)").select(*turned)
-
-
-def _stitch(table: pa.Table) -> pa.Table:
-    """Chain the directed pieces of one polygon into closed rings, the outline first."""
-    starts, ends = ([(v["lon"], v["lat"]) for v in table[end].to_pylist()] for end in "ab")
-    pieces, exits = sorted(_balanced(set(zip(starts, ends)))), defaultdict(list)
-    for a, b in pieces:
-        exits[a].append(b)
-    rings = []
-    for first, second in pieces:
-        ring = [first, second]
-        # The first piece stays among the exits, and the ring is complete when it is taken again.
-        while second in exits[first]:
-            onward = _rightmost(*ring[-2:], exits[ring[-1]])
-            exits[ring[-1]].remove(onward)
-            ring.append(onward)
-        if len(ring) > 4:
-            rings.append(ring[:-1])
-    rings.sort(key=_signed_area, reverse=True)
-    row = {"component": table["component"][:1], "geometry": [[rings]]}
-    return pa.table(row, schema=to_arrow_schema(_OUTLINE))
-
-
-def _balanced(pieces: set[tuple[Vertex, Vertex]]) -> list[tuple[Vertex, Vertex]]:
-    """Make as many pieces leave each vertex as arrive there, so that every ring closes.
-
-    Along a sliver narrower than the probes, a few micrometres, a piece can be wrongly kept or
-    dropped. That leaves a dead end and a loose start: the piece between them is removed or restored.
-    """
-    arriving, leaving = Counter(b for _, b in pieces), Counter(a for a, _ in pieces)
-    loose_starts, restored = sorted((leaving - arriving).elements()), []
-    for dead_end in sorted((arriving - leaving).elements()):
-        start = min(loose_starts, key=lambda vertex: math.hypot(*_offset(dead_end, vertex)))
-        loose_starts.remove(start)
-        if (start, dead_end) in pieces:
-            pieces.remove((start, dead_end))
-        else:
-            restored.append((dead_end, start))
-    return [*pieces, *restored]
-
-
-def _rightmost(before: Vertex, here: Vertex, exits: list[Vertex]) -> Vertex:
-    """Where polygons touch in a point, keeping right stays along the same uncovered ground."""
-
-    def bearing(vertex: Vertex) -> float:
-        (east, north), lat = map(math.radians, _offset(here, vertex)), math.radians(vertex[1])
-        bulge = 2 * math.sin(lat - north) * math.cos(lat) * math.sin(east / 2) ** 2
-        return math.atan2(math.sin(north) + bulge, math.cos(lat) * math.sin(east))
-
-    return min(exits, key=lambda end: (bearing(end) - bearing(before)) % math.tau)
-
-
-def _signed_area(ring: list[Vertex]) -> float:
-    """Positive for an outline, which runs anticlockwise, and negative for a hole."""
-    offsets = [_offset(ring[0], vertex) for vertex in ring]
-    return sum(x * next_y - next_x * y for (x, y), (next_x, next_y) in zip(offsets, offsets[1:]))
-
-
-def _offset(origin: Vertex, vertex: Vertex) -> Vertex:
-    return math.remainder(vertex[0] - origin[0], 360), vertex[1] - origin[1]
+    cross = f"{straddles('one', 'other')} AND {straddles('other', 'one')}"
+    return _neighbours(edges).where(f"one < other AND {cross}")
