@@ -4,9 +4,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests import sphere
-from tests.builders import areas, box, by_key, frame
+from tests.builders import areas, box, by_key, configured, frame, ring
 from tractmark.functions.basics import named
 from tractmark.functions.geometry import distance_m
+from tractmark.operators import geometric_median
 from tractmark.operators.edges import with_border_distance
 from tractmark.operators.fusion import centroid, group_spreads, small_group_spread_m
 from tractmark.operators.geometric_median import group_medians, small_group_medians
@@ -125,3 +126,37 @@ def test_border_distance_counts_whole_edges_corners_and_holes(spark):
     to_corner = sphere.distances_m(sphere.vectors([(5, 3)]), sphere.vectors([(4, 1)])).item()
     wanted = {1: 0.25 * DEGREE_M, 2: 0.1 * DEGREE_M, 3: 0, 4: to_corner, 5: None}
     assert by_key(found, "id", "border_m") == pytest.approx(wanted, abs=1e-2)
+
+
+def test_border_distance_equals_brute_force_in_a_detailed_and_crowded_tract(spark):
+    random, turns = np.random.default_rng(5), np.linspace(0, 2 * np.pi, 600, endpoint=False)
+    radii = 0.02 + 0.006 * np.sin(7 * turns) + random.uniform(0, 0.002, 600)
+    corners = (radii * [np.cos(turns), np.sin(turns)]).T + (10, 60)
+    spots = np.vstack([random.uniform(-0.03, 0.03, (1500, 2)), np.full((3000, 2), 0.01)]) + (10, 60)
+    rows = [(key, 1, *spot) for key, spot in enumerate(spots.tolist())]
+    located = frame(spark, rows, "id int, area bigint, lon double, lat double")
+    tract = areas(spark, {1: [[ring(*corners)]]}).toDF("geoid", "geometry")
+    shuffling = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with configured(spark, shuffling):
+        measured = with_border_distance(located, "lat", "lon", "area", tract)
+        found = measured.selectExpr("*", "spark_partition_id() AS task").toPandas().sort_values("id")
+    assert len(found) == len(spots) and found["task"].value_counts().max() < len(spots) / 3
+
+    at, a = sphere.vectors(spots), sphere.vectors(corners)
+    normals = np.cross(a, (b := np.roll(a, -1, axis=0)) - a)
+    normals /= np.linalg.norm(normals, axis=1, keepdims=True)
+    abreast = (at @ np.cross(normals, a).T >= 0) & (at @ np.cross(normals, b).T <= 0)
+    to_edges = np.where(abreast, sphere.RADIUS_M * np.arcsin(abs(at @ normals.T)), sphere.distances_m(at, a))
+    assert found["border_m"].to_numpy() == pytest.approx(to_edges.min(axis=1), abs=1e-4)
+
+
+def test_a_median_is_proven_even_if_the_quick_search_gives_up(spark, monkeypatch):
+    monkeypatch.setattr(geometric_median, "_QUICK_STEPS", 0)
+    groups = {"near": [(0, 0), (1, 0), (0.5, 0.9)], "far": [(0, 40), (120, 40), (-120, 40), (60, 50)]}
+    assert_medians(small_group_medians(grouped(spark, groups), ["name"], "lat", "lon"), groups)
+
+
+def test_an_unfinished_median_is_never_returned(spark, monkeypatch):
+    monkeypatch.setattr(geometric_median, "_MAX_PASSES", 1)
+    with pytest.raises(geometric_median.ConvergenceError):
+        group_medians(grouped(spark, {"lopsided": [(0, 0)] * 3 + [(5, 5)]}), ["name"], "lat", "lon")

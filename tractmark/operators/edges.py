@@ -4,7 +4,12 @@ from pyspark.sql import DataFrame
 
 from tractmark.functions.basics import Sql, evaluated_once, named, struct, with_columns
 from tractmark.functions.geometry import Vector, arc_m, following_vertices, point, wrap_longitude
-from tractmark.operators.joins import broadcast_if_small
+from tractmark.operators.joins import broadcast_if_small, lookup
+from tractmark.sources.scratch import stage
+
+# A cell is as wide as this many of its area's edges are long, but no area gets too many cells.
+_EDGES_PER_CELL = 4
+_MOST_CELLS_ALONG_BORDER = 256
 
 
 def border_edges(areas: DataFrame) -> DataFrame:
@@ -72,14 +77,38 @@ def with_border_distance(
 ) -> DataFrame:
     """Add ``border_m``, the distance from each point to the border of the area that it names.
 
-    Rows of ``points`` must be distinct. Each meets the edges of its own area only, and these are
-    reduced to their minimum as they come out of the join.
+    Each area is cut into cells, and a cell with points lists only the edges that can be nearest to
+    one of them. A point meets that one short list, so no row is multiplied; crowded cells are salted.
     """
+    along_border = f"least(count(*) / {_EDGES_PER_CELL}, {_MOST_CELLS_ALONG_BORDER})"
+    contents = named(_edges="collect_list(axes)", _width=f"degrees(2 * sum(axes.half_sin)) / {along_border}")
     edges = with_axes(border_edges(areas.selectExpr(f"geoid AS {geoid}", "geometry")))
-    nearest = f"min({chord_to_edge(Vector.of('_vector'), 'axes')})"
+    borders = stage(edges.groupBy(geoid).agg(*contents))
+
+    cell = struct(area=geoid, row=f"floor({lat} / _width)", strip=f"floor({lon} / _width)")
+    sized = points.join(broadcast_if_small(borders.select(geoid, "_width")), geoid, "left")
+    placed = stage(sized.select(*points.columns, *named(_cell=cell, _row="monotonically_increasing_id()")))
+    extent = named(
+        _centre=Vector.toward(f"(min({lat}) + max({lat})) / 2", f"(min({lon}) + max({lon})) / 2").struct(),
+        _diagonal=f"radians(hypot(max({lat}) - min({lat}), max({lon}) - min({lon})))",
+    )
+    # No point is more than half a diagonal from the centre, so its nearest edge is at most a whole
+    # diagonal further from the centre than the centre's own nearest.
+    reach = evaluated_once("array_min(_chords) + _diagonal + 1e-12")
+    cells = (
+        with_columns(placed.groupBy("_cell").agg(*extent), **{geoid: "_cell.area"})
+        .join(borders, geoid)
+        .transform(with_columns, _chords=evaluated_once(_chords_to_edges("_centre")))
+        .transform(with_columns, _reach=reach)
+        .selectExpr("_cell", "filter(_edges, (axes, i) -> _chords[i] <= _reach) AS _edges")
+    )
     return (
-        with_columns(points, _vector=Vector.toward(lat, lon).struct())
-        .join(broadcast_if_small(edges.select(geoid, "axes")), geoid, "left")
-        .groupBy(*points.columns)
-        .agg(*named(border_m=arc_m(nearest)))
+        lookup(placed, stage(cells), "_cell", "_row", "left")
+        .transform(with_columns, _vector=evaluated_once(Vector.toward(lat, lon).struct()))
+        .transform(with_columns, _chord=evaluated_once(f"array_min({_chords_to_edges('_vector')})"))
+        .select(*points.columns, *named(border_m=arc_m("_chord")))
     )
+
+
+def _chords_to_edges(vector: Sql) -> Sql:
+    return f"transform(_edges, axes -> {chord_to_edge(Vector.of(vector), 'axes')})"

@@ -1,6 +1,7 @@
 """The point on the sphere whose summed distance to a group of points is least."""
 
 from collections.abc import Sequence
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -10,15 +11,23 @@ from pyspark.sql import functions as F
 from tractmark.functions.basics import Sql, named, struct, with_columns
 from tractmark.functions.geometry import EARTH_RADIUS_M, Vector, distance_m
 from tractmark.operators.fusion import centroid
+from tractmark.operators.joins import stack
 from tractmark.schemas import DOUBLE, record
-from tractmark.sources.scratch import stage
+from tractmark.sources.scratch import Scratch, stage
 
 _MEDIAN = record(lat=DOUBLE, lon=DOUBLE, total_m=DOUBLE)
+# A sum is proven to exceed the least possible by no more than this share. A summary may add as much.
+_TOLERANCE = 4e-4
 # Where the sum is convex, it exceeds its minimum by at most twice the mean slope, as a share.
-_FLAT_SLOPE = 1e-4
-_MAX_STEPS = 200
-_MAX_STARTS = 64
-_MAX_PASSES = 12
+_FLAT_SLOPE = _TOLERANCE / 4
+# These two limit only the quick search. Whatever it leaves unproven goes to an exhaustive one.
+_QUICK_STEPS = 200
+_QUICK_STARTS = 64
+_MAX_PASSES = 40
+
+
+class ConvergenceError(RuntimeError):
+    """A median could not be brought within its bound."""
 
 
 def small_group_medians(points: DataFrame, keys: Sequence[str], lat: Sql, lon: Sql) -> DataFrame:
@@ -33,25 +42,24 @@ def group_medians(points: DataFrame, keys: Sequence[str], lat: Sql, lon: Sql) ->
     """The same for groups of any size. Keys must not be null.
 
     A pass reduces each group to a bounded summary, one weighted point per direction and band of
-    distance from the current estimate, and solves that. The summary is finest at the estimate, so
-    the estimate stops moving only where it is the median of the points themselves.
+    distance from the current estimate, and solves that. Merging points that lie close together can
+    only shorten their summed distance, so an estimate is final once its true sum is within the
+    tolerance of the summary's least. Raises :class:`ConvergenceError` rather than return another.
     """
-    points = stage(points.select(*keys, *named(lat=lat, lon=lon)))
     start = f"coalesce({centroid('lat', 'lon')}, min(struct(lon, lat)))"
-    estimates = stage(points.groupBy(*keys).agg(*named(median=start)))
-    moved_m = distance_m("former.lat", "former.lon", "median.lat", "median.lon")
-    for _ in range(_MAX_PASSES):
-        around = points.join(estimates.withColumnRenamed("median", "former"), list(keys))
-        solved = stage(_summaries(around, keys).select(*keys, "former", "n", _median_of("members")))
-        estimates = solved.select(*keys, "median")
-        if solved.where(f"n * {moved_m} > {_FLAT_SLOPE} * median.total_m").isEmpty():
-            break
-    total_m = f"sum({distance_m('lat', 'lon', 'median.lat', 'median.lon')})"
-    return (
-        points.join(estimates, list(keys))
-        .groupBy(*keys)
-        .agg(*named(n_pts="count(*)", lat="max(median.lat)", lon="max(median.lon)", total_m=total_m))
-    )
+    is_final = f"total_m <= (1 + {_TOLERANCE}) * median.total_m + 1e-6 * n"
+    with Scratch(points.sparkSession) as scratch:
+        points = scratch.stage(points.select(*keys, *named(lat=lat, lon=lon)))
+        estimates, finished = scratch.stage(points.groupBy(*keys).agg(*named(former=start))), []
+        for _ in range(_MAX_PASSES):
+            summaries = _summaries(points.join(estimates, list(keys)), keys)
+            solved = scratch.stage(summaries.select(*keys, "former", "n", "total_m", _median_of("members")))
+            finished.append(solved.where(is_final))
+            estimates = solved.where(f"NOT ({is_final})").selectExpr(*keys, "median AS former")
+            if estimates.isEmpty():
+                figures = [*keys, "n AS n_pts", "former.lat", "former.lon", "total_m"]
+                return stage(stack(rows.selectExpr(*figures) for rows in finished))
+    raise ConvergenceError(f"some medians were not within their bound after {_MAX_PASSES} passes")
 
 
 def _summaries(points: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -59,15 +67,17 @@ def _summaries(points: DataFrame, keys: Sequence[str]) -> DataFrame:
     offset = Vector.of("offset")
     from_former = Vector.toward("lat", "lon") - Vector.toward("former.lat", "former.lon")
     sector = named(
-        band=f"floor(4 * log2({offset.length()}))", direction=(offset.unit() * "64").each("rint").struct()
+        band=f"floor(4 * log2({offset.length()}) + 32 * asin(least({offset.length()} / 2, 1)))",
+        direction=(offset.unit() * "64").each("rint").struct(),
     )
+    total_m = f"sum({distance_m('lat', 'lon', 'former.lat', 'former.lon')})"
     member = struct(lat="middle.lat", lon="middle.lon", weight="double(n)")
     return (
         with_columns(points, offset=from_former.struct())
         .groupBy(*keys, "former", *sector)
-        .agg(*named(middle=centroid("lat", "lon"), n="count(*)"))
+        .agg(*named(middle=centroid("lat", "lon"), n="count(*)", total_m=total_m))
         .groupBy(*keys, "former")
-        .agg(*named(members=f"sort_array(collect_list({member}))", n="sum(n)"))
+        .agg(*named(members=f"sort_array(collect_list({member}))", n="sum(n)", total_m="sum(total_m)"))
     )
 
 
@@ -93,22 +103,43 @@ def _solve(lat: np.ndarray, lon: np.ndarray, weights: np.ndarray) -> np.ndarray:
     phi, theta = np.radians(lat), np.radians(lon)
     points = np.stack([np.cos(phi) * np.cos(theta), np.cos(phi) * np.sin(theta), np.sin(phi)], -1)
     rows = np.arange(len(points))
-    starts = np.unique(np.linspace(0, lat.shape[1] - 1, _MAX_STARTS).astype(int))
+    starts = np.unique(np.linspace(0, lat.shape[1] - 1, _QUICK_STARTS).astype(int))
     totals = np.stack([_total(points[:, start], points, weights) for start in starts])
     first, least = starts[totals.argmin(axis=0)], totals.min(axis=0)
-    best_lat, best_lon = lat[rows, first], lon[rows, first]
+    found, total = _descend(points[rows, first], points, weights)
 
     # Over more than a quarter of a great circle the sum can have several local minima.
-    scattered = np.flatnonzero(_angles(points[rows, first], points).max(axis=1) > np.pi / 4)
-    attempts = [(rows, first), *((scattered, start) for start in starts if scattered.size)]
-    for groups, start in attempts:
-        found, total = _descend(points[groups, start], points[groups], weights[groups])
-        is_better = total < least[groups] * (1 - 1e-9)
-        improved, (x, y, z) = groups[is_better], found[is_better].T
-        best_lat[improved] = np.degrees(np.arctan2(z, np.hypot(x, y)))
-        best_lon[improved] = np.degrees(np.arctan2(y, x))
-        least[improved] = total[is_better]
-    return np.stack([best_lat, best_lon, least * EARTH_RADIUS_M])
+    is_convex = _angles(found, points).max(axis=1) <= np.pi / 4
+    for row in np.flatnonzero(~is_convex | (_weiszfeld_step(found, points, weights)[1] > _FLAT_SLOPE)):
+        start = _search_sphere(found[row], points[row], weights[row])
+        (found[row],), (total[row],) = _descend(start[None], points[row, None], weights[row, None])
+
+    is_better, (x, y, z) = total < least * (1 - 1e-9), found.T
+    moved = np.degrees(np.arctan2(z, np.hypot(x, y))), np.degrees(np.arctan2(y, x)), total * EARTH_RADIUS_M
+    return np.where(is_better, moved, (lat[rows, first], lon[rows, first], least * EARTH_RADIUS_M))
+
+
+def _search_sphere(best: np.ndarray, points: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Branch and bound: quarter the triangles of the globe until none can hold a clearly better point."""
+    least = _total(best[None], points, weights)[0]
+    pending = np.array([np.diag(signs) for signs in product((1.0, -1.0), repeat=3)])
+    at_once = 2**16 // len(points) + 1
+    while len(pending):
+        triangles, pending = pending[:at_once], pending[at_once:]
+        centres = _normalized(triangles.sum(axis=1))
+        radii, angles = _angles(centres, triangles).max(axis=1, keepdims=True), _angles(centres, points)
+        totals = angles @ weights
+        if totals.min() < least:
+            best, least = centres[totals.argmin()], totals.min()
+        # A distance falls below its tangent only beyond a quarter circle, and never faster than 1.
+        bends = np.maximum(-1 / np.tan(np.minimum(angles + radii, np.pi)), 0) * radii / 2
+        slopes = np.einsum("gp,gpk->gk", weights * (bends < 1), _tangents(centres, points))
+        bounds = totals - radii[:, 0] * (_lengths(slopes) + np.minimum(bends, 1) @ weights)
+        a, b, c = triangles[(bounds * (1 + _TOLERANCE) < least) & (radii[:, 0] > 1e-15)].swapaxes(0, 1)
+        ab, bc, ca = _normalized(a + b), _normalized(b + c), _normalized(c + a)
+        quarters = [np.stack(corners, 1) for corners in ((a, ab, ca), (b, bc, ab), (c, ca, bc), (ab, bc, ca))]
+        pending = np.concatenate([pending, *quarters])
+    return best
 
 
 def _descend(
@@ -117,7 +148,7 @@ def _descend(
     """Weiszfeld's iteration, trying longer steps and momentum too, to get along narrow valleys."""
     at, previous, totals = at.copy(), at.copy(), _total(at, points, weights)
     moving = np.arange(len(at))
-    for _ in range(_MAX_STEPS):
+    for _ in range(_QUICK_STEPS):
         step, slope = _weiszfeld_step(at[moving], points[moving], weights[moving])
         moving, step = moving[slope > _FLAT_SLOPE], step[slope > _FLAT_SLOPE]
         if not moving.size:
@@ -141,14 +172,17 @@ def _weiszfeld_step(
     """The step and the mean slope. Points at the estimate hold it back (Vardi and Zhang, 2000)."""
     angles = _angles(at, points)
     pulling = np.where(angles > 1e-15, weights, 0.0)
-    offsets = points - at[:, None]
-    tangents = _normalized(offsets - np.einsum("gpk,gk->gp", offsets, at)[..., None] * at[:, None])
-    pull = np.einsum("gp,gpk->gk", pulling, tangents)
+    pull = np.einsum("gp,gpk->gk", pulling, _tangents(at, points))
     excess = np.maximum(_lengths(pull) - (weights - pulling).sum(axis=1), 0.0)
     stiffness = np.maximum((pulling / np.maximum(angles, 1e-15)).sum(axis=1), 1e-300)
     return _normalized(pull) * (excess / stiffness)[:, None], excess / weights.sum(axis=1)
 
 
+def _tangents(at: np.ndarray, points: np.ndarray) -> np.ndarray:
+    offsets = points - at[:, None]
+    return _normalized(offsets - np.einsum("gpk,gk->gp", offsets, at)[..., None] * at[:, None])
+
+
 def _total(at: np.ndarray, points: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return (weights * _angles(at, points)).sum(axis=1)
 
