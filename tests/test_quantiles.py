@@ -3,7 +3,8 @@ import pytest
 
 from tests.builders import frame, rows_of
 from tractmark.operators.curves import kernel_density, smooth_curve
-from tractmark.operators.quantiles import TASK_LIMIT, Quantile, box_stats, summarize
+from tractmark.operators.quantiles import MEDIAN, TASK_LIMIT, Quantile, box_stats, summarize
+from tractmark.sources.scratch import stage, stage_if_costly
 
 PROBABILITIES = (0.0, 0.25, 0.5, 0.9, 1.0)
 MEASURES = {"n": "count(*)", **{f"p{i}": Quantile(p) for i, p in enumerate(PROBABILITIES)}}
@@ -72,3 +73,16 @@ def test_spline_equals_least_squares_over_the_rows_and_copes_with_few_points(spa
     curve = smooth_curve(frame(spark, rows, "name string, x int, y double"), ["name"], "x", "y")
     fitted = [row[-1] for row in rows_of(curve)]
     assert fitted == pytest.approx([*wanted, 2, 4, 8], abs=1e-4)
+
+
+@both_ways
+def test_infinite_values_give_infinite_quantiles(spark, task_limit):
+    rows = [("high", 1.0), ("high", np.inf), ("high", np.inf), ("low", -np.inf), ("low", 5.0)] * 9
+    medians = summarize(frame(spark, rows, "g string, v double"), ["g"], "v", {"m": MEDIAN}, "1L", task_limit)
+    assert rows_of(medians) == [("high", np.inf), ("low", -np.inf)]
+
+
+def test_a_staged_table_is_not_staged_again(spark):
+    stored = stage(spark.range(9))
+    picked, grouped = stored.where("id > 2").selectExpr("id * 2"), stored.distinct()
+    assert stage_if_costly(picked) is picked and stage_if_costly(grouped) is not grouped

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from tractmark.functions.basics import Sql, array, named, struct, with_columns
 from tractmark.operators.joins import broadcast_if_small, join_groups
-from tractmark.sources.scratch import stage
+from tractmark.sources.scratch import stage, stage_if_costly
 
 # The most values that one task is asked to sort.
 TASK_LIMIT = 250_000
@@ -44,17 +44,17 @@ def summarize(
 ) -> DataFrame:
     """``groupBy(by).agg(measures)``, where a measure may also be a quantile of ``value``.
 
-    Quantiles skip nulls and count each row ``weight`` times. ``rows`` is staged as it is, so it
+    Quantiles skip nulls and count each row ``weight`` times. ``rows`` may be staged as it is, so it
     should hold only the columns that are needed.
     """
-    return _summarize_staged(stage(rows), by, value, measures, weight, task_limit)
+    return _summarize_staged(stage_if_costly(rows), by, value, measures, weight, task_limit)
 
 
 def box_stats(
     rows: DataFrame, by: Sequence[str], value: str, task_limit: int = TASK_LIMIT
 ) -> DataFrame:
     """Per group: quartiles, the last values within 1.5 box lengths of them, and the rest's count."""
-    values = stage(rows.select(*by, value).where(f"{value} IS NOT NULL"))
+    values = stage_if_costly(rows.select(*by, value).where(f"{value} IS NOT NULL"))
     quartiles = {"q25": Q25, "q50": MEDIAN, "q75": Q75}
     boxes = stage(_summarize_staged(values, by, value, quartiles, "1L", task_limit))
     reach = "1.5D * (q75 - q25)"
@@ -102,7 +102,8 @@ def _interpolated(p: float) -> Sql:
         f"{aggregate} FILTER (WHERE _target.p = {p}D)"
         for aggregate in ("min(_low)", "max(_low)", "max(_target.fraction)")
     )
-    return f"{lower} + {fraction} * ({upper} - {lower})"
+    # Written as Spark's own percentile computes it, so that both also agree on infinite values.
+    return f"if({lower} = {upper}, {lower}, (1 - {fraction}) * {lower} + {fraction} * {upper})"
 
 
 def _order_statistics(

@@ -3,6 +3,7 @@
 A staged table cuts the lineage of a plan, survives the loss of any executor and has a known size.
 """
 
+import re
 import tempfile
 import threading
 import uuid
@@ -14,6 +15,7 @@ from tractmark.sources.files import SharedPath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_CHEAP_STEP = re.compile(r"\W*(?:Project .*|Filter .*|Relation .* parquet)")
 _PROCESS_TOKEN = uuid.uuid4().hex
 _creating = threading.Lock()
 
@@ -44,6 +46,12 @@ def stage(
     return spark.read.schema(frame.schema).parquet(target)
 
 
+def stage_if_costly(frame: DataFrame) -> DataFrame:
+    """Stage ``frame``, unless it only picks rows and columns from a Parquet table anyway."""
+    steps = frame._jdf.queryExecution().optimizedPlan().treeString().splitlines()
+    return frame if all(map(_CHEAP_STEP.fullmatch, steps)) else stage(frame)
+
+
 class Scratch:
     """Staged tables that are removed when the ``with`` block that made them ends.
 
