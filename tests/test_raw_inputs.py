@@ -10,6 +10,7 @@ from tests.shapefile_sets import layer_set, shp
 from tests.small_study import COMMUTING_CODES, DELIVERY, small_study_tables
 from tractmark.jobs import analytic_tables, audits, streams
 from tractmark.schemas import INPUT_TABLES, LOCATIONS
+from tractmark.sources.errors import InputError
 from tractmark.sources.inputs import RAW_FORMS, InputFolder
 
 
@@ -18,14 +19,17 @@ def raw_dir(tmp_path_factory) -> str:
     folder, tables = tmp_path_factory.mktemp("raw"), small_study_tables()
     for name in ("census_areas", "tribal_areas"):
         pq.write_table(arrow_table(tables[name], INPUT_TABLES[name]), folder / f"{name}.parquet")
-    sheet = [("53001", "WA", "Elton, East", tract, code, 9) for tract, code in COMMUTING_CODES.items()]
+    sheet = [("Elton, East", code, "2", tract) for tract, code in COMMUTING_CODES.items()]
+    header = ["County", "Primary RUCA Code 2010", "Secondary RUCA Code", "State-County-Tract FIPS Code"]
+    locations = [[name.upper() for name in LOCATIONS.names], *tables["locations"]]
     for name, rows in {
-        "locations.csv": [LOCATIONS.names, *tables["locations"]],
-        "ruca_sheet.csv": [["A title"], [], *sheet, ("53001", "WA", "Listed again", "53001000001", "7")],
+        "locations.csv": [["extra", *reversed(row)] for row in locations],
+        "ruca_sheet.csv": [["A title"], [], header, *sheet, ("Listed again", "7", "7", "53001000001")],
     }.items():
         with open(folder / name, "w", newline="") as file:
             csv.writer(file).writerows(rows)
     filing = layer_set("shapefiles/2024/new", shp=shp([[box(11.1, 0, 11.6, 1)[::-1]]]))
+    filing += layer_set("shapefiles/metres", shp=shp([[box(5e5, 4e6, 6e5, 5e6)[::-1]]]))
     for name, content in [*filing, ("deliveries/a.csv", "\n".join(DELIVERY).encode())]:
         (folder / name).parent.mkdir(parents=True, exist_ok=True)
         (folder / name).write_bytes(content)
@@ -36,6 +40,13 @@ def test_raw_forms_give_the_declared_columns(spark, raw_dir):
     InputFolder(spark, raw_dir).check(*RAW_FORMS)
 
 
+@pytest.mark.parametrize("table", ["locations", "ruca_sheet"])
+def test_a_csv_file_without_a_needed_column_is_refused(spark, tmp_path, table):
+    (tmp_path / f"{table}.csv").write_text("location_id,tract_fips\n1,53001000001\n")
+    with pytest.raises(InputError, match="has no"):
+        InputFolder(spark, str(tmp_path)).read(table)
+
+
 def test_classes_from_csv_equal_those_from_parquet(spark, raw_dir, small_dir):
     raw, parquet = (analytic_tables.classify_locations(spark, folder) for folder in (raw_dir, small_dir))
     assert rows_of(raw) == rows_of(parquet)
@@ -43,7 +54,10 @@ def test_classes_from_csv_equal_those_from_parquet(spark, raw_dir, small_dir):
 
 def test_a_filed_area_counts_only_new_locations_as_newly_tribal(spark, raw_dir):
     impact = audits.filed_area_impact(spark, raw_dir)
-    assert rows_of(impact, "name", "n_locations", "n_newly_tribal") == [("Peña", 2, 1)]
+    assert rows_of(impact, "name", "n_locations", "n_newly_tribal", "problem") == [
+        ("Peña", 2, 1, None),
+        ("Peña", None, None, "is not in degrees of longitude and latitude"),
+    ]
 
 
 def test_delivered_files_can_be_streamed(spark, raw_dir):

@@ -37,6 +37,13 @@ def test_sound_sets_are_read_from_a_folder(spark, tmp_path):
     assert first.attributes == {"CODE": "07", "NAME": "Two parts"}
 
 
+def test_code_pages_are_known_by_the_names_that_mapping_tools_write(spark):
+    spellings = {"88591": "latin-1", "65001": "utf-8", "ANSI 1252": "cp1252", "OEM 437": "cp437"}
+    sets = [layer_set(name, cpg=name.encode(), dbf=dbf(["Peña"], codec)) for name, codec in spellings.items()]
+    decoded = shapefiles.decode_sets(frame(spark, sum(sets, []), "layer_files"))
+    assert by_key(shapefiles.accepted_polygons(decoded), "stem", "name") == dict.fromkeys(spellings, "Peña")
+
+
 def test_a_bad_set_is_rejected_whole_and_costs_no_other(spark):
     # These sets are damaged on purpose for this test.
     damage = {
@@ -48,6 +55,7 @@ def test_a_bad_set_is_rejected_whole_and_costs_no_other(spark):
         "shp has 1 records": {"dbf": dbf(["x", "y"])},
         "shp is no shapefile": {"shp": bytes(200)},
         "cpg names the unknown": {"cpg": b"runes"},
+        "cpg names the unknown encoding 'hex'": {"cpg": b"hex"},
     }
     files = [file for stem, changes in damage.items() for file in layer_set(stem, **changes)]
     decoded = shapefiles.decode_sets(frame(spark, files + layer_set("good"), "layer_files"))
@@ -88,7 +96,7 @@ def test_the_impact_of_filed_areas_matches_brute_force(spark, data_dir, expected
         (area.stem, area.record_no): sphere.inside(area.geometry, spots)
         for area in store.read("filed_areas").collect()
     }
-    assert rows_of(audits.filed_area_impact(spark, data_dir).drop("name")) == sorted(
+    assert rows_of(audits.filed_area_impact(spark, data_dir).drop("name", "problem")) == sorted(
         (*key, inside.sum(), (inside & is_new).sum()) for key, inside in held.items()
     )
 

@@ -85,6 +85,11 @@ def test_centres_weigh_area_and_leave_out_holes(spark):
     assert (found[3], found[4], found[5]) == ((3.3, 4.4), None, None)
 
 
+def test_a_square_of_two_centimetres_has_a_centre(spark):
+    (row,) = with_centre(decoded(spark, [polygon_wkb([box(5, 5, 5 + 2e-7, 5 + 2e-7)])])).collect()
+    assert tuple(row.centre) == pytest.approx((5 + 1e-7, 5 + 1e-7), abs=1e-10)
+
+
 def test_imported_shapes_encode_back_to_the_stored_bytes(spark, data_dir, expected, output_dir, store):
     summary = ingest.import_footprint_wkb(spark, data_dir, output_dir)
     stored = {row["footprint_id"]: row["wkb"] for row in expected.table("footprints").to_pylist()}

@@ -49,15 +49,19 @@ _SIDE_OF_AREA = f"""aggregate(
     END
 )"""
 
-_CHECKED_GEOMETRY = f"""CASE
+# Why a ``geometry`` cannot be indexed; null if it can.
+GEOMETRY_PROBLEM = f"""CASE
     WHEN exists(flatten(geometry), ring -> array_max(ring.lat) > 90 OR array_min(ring.lat) < -90
             OR array_max(ring.lon) > 180 OR array_min(ring.lon) < -180)
-        THEN raise_error(concat('area ', string(label), ' is not in degrees of longitude and latitude'))
+        THEN 'is not in degrees of longitude and latitude'
     WHEN exists(flatten(geometry), ring -> {antimeridian_crossings("ring")} % 2 = 1)
-        THEN raise_error(concat('area ', string(label), ' goes around a pole'))
-    ELSE geometry
+        THEN 'goes around a pole'
 END"""
 
+_CHECKED_GEOMETRY = f"""if(
+    {GEOMETRY_PROBLEM} IS NULL, geometry, raise_error(concat('area ', string(label), ' ', {GEOMETRY_PROBLEM}))
+)"""
+
 _ALL_HOLDING = f"coalesce(filter(_areas, area -> {_SIDE_OF_AREA} <= 0).label, array())"
 
 # Starts from a null of the label's type, and tests no further area once one holds the point.

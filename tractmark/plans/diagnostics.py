@@ -8,16 +8,17 @@ from tractmark.functions.basics import Sql, array, named, percent, quoted, struc
 from tractmark.functions.geometry import distance_m, vertices
 from tractmark.functions.tiers import NO_TIER
 from tractmark.geocoders import ALL_GEOCODERS
-from tractmark.operators.area_index import AreaIndex
+from tractmark.operators.area_index import GEOMETRY_PROBLEM, AreaIndex
 from tractmark.operators.edges import with_border_distance
 from tractmark.operators.graph import path_lengths
 from tractmark.operators.joins import with_group_values
 from tractmark.operators.quantiles import MEDIAN, summarize
 from tractmark.sources.scratch import stage
 
+# Geocoders agree if their points lie less than this far apart.
 AGREEMENT_M = 100
-# A true position is in doubt if the geocoders miss it by this much, and by this many times their spread.
-DOUBT_M, DOUBT_RATIO = 1000, 10
+# A true position is in doubt if all geocoders agree and each misses it by this much.
+DOUBT_M = 1000
 BORDER_BANDS_M = (0, 10, 30, 100, 300, 1000, 3000)
 # Tracts this many steps apart or more, or not connected at all, are reported together.
 FAR_HOPS = 6
@@ -58,7 +59,7 @@ def doubtful_truth(comparison: DataFrame) -> DataFrame:
         _single_results(comparison, "gc_diff_m", "lat_input", "long_input")
         .where(" AND ".join(f"{name}.gc_diff_m IS NOT NULL" for name in ALL_GEOCODERS))
         .select("location_id", "postgis.lat_input", "postgis.long_input", *figures)
-        .where(f"least_error_m >= greatest({DOUBT_M}, {DOUBT_RATIO} * spread_m)")
+        .where(f"spread_m < {AGREEMENT_M} AND least_error_m >= {DOUBT_M}")
     )
 
 
@@ -181,10 +182,11 @@ def locations_per_group(groups: DataFrame, locations: DataFrame, tribal: AreaInd
 def filing_impact(filed: DataFrame, locations: DataFrame, tribal: AreaIndex) -> DataFrame:
     """For each newly filed area, the locations that it holds and those not yet on tribal land.
 
-    A shape that was filed many times is indexed and counted once.
+    A shape that was filed many times is indexed and counted once. One that cannot lie on the globe
+    gets null counts and a ``problem``.
     """
-    filed = with_columns(filed, shape="sha2(string(geometry), 256)")
-    index = AreaIndex.build(filed.dropDuplicates(["shape"]), "shape")
+    filed = with_columns(filed, shape="sha2(string(geometry), 256)", problem=GEOMETRY_PROBLEM)
+    index = AreaIndex.build(filed.where("problem IS NULL").dropDuplicates(["shape"]), "shape")
     inside = index.all_holding(locations, "latitude", "longitude", "shapes").where("size(shapes) > 0")
     counts = stage(
         tribal.first_holding(inside, "latitude", "longitude", "area_id")
@@ -192,8 +194,8 @@ def filing_impact(filed: DataFrame, locations: DataFrame, tribal: AreaIndex) ->
         .groupBy("shape")
         .agg(*named(n_locations="count(*)", n_newly_tribal="count_if(area_id IS NULL)"))
     )
-    figures = filed.join(counts, "shape", "left").fillna(0)
-    return figures.select("stem", "record_no", "name", "n_locations", "n_newly_tribal")
+    figures = named(**{name: f"if(problem IS NULL, zeroifnull({name}), NULL)" for name in counts.columns[1:]})
+    return filed.join(counts, "shape", "left").select("stem", "record_no", "name", *figures, "problem")
 
 
 def _single_results(comparison: DataFrame, *details: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tractmark.functions.basics import named
-from tractmark.sources.inputs import InputError
+from tractmark.functions.basics import Sql, named, quoted
+from tractmark.sources.errors import InputError
 from tractmark.sources.responses import blank_bad_points
 
 # The columns that are read: their type, and the other headers under which they may be saved.
@@ -29,14 +29,27 @@ def write_comparison_csv(comparison: DataFrame, path: str) -> None:
 
 
 def read_comparison_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    """The true positions and the candidates in a saved comparison; other columns are ignored."""
-    saved = spark.read.options(**_OPTIONS).csv(path)
+    """The true positions and the candidates in a saved comparison; other columns are ignored.
+
+    Quoted values may hold line breaks, so each file is read by one task. An unreadable id stops the read.
+    """
+    saved = spark.read.options(**_OPTIONS).csv(path, multiLine=True)
     typed = {}
     for name, (kind, aliases) in _COLUMNS.items():
         present = [header for header in (name, *aliases) if header in saved.columns]
         if not present:
             raise InputError(f"{path} has no column {name}")
-        typed[name] = f"try_cast(coalesce({', '.join(present)}) AS {kind})"
+        typed[name] = _typed(f"coalesce({', '.join(present)})", kind)
+    complaint = quoted(f"{path} has a location id that is no whole number")
+    typed["location_id"] = f"coalesce({typed['location_id']}, raise_error({complaint}))"
     rows = saved.select(*named(**typed))
     candidates = blank_bad_points(rows.where("result_id IS NOT NULL").drop("lat_input", "long_input"))
     return rows.select("location_id", "lat_input", "long_input").distinct(), candidates
+
+
+def _typed(text: Sql, kind: str) -> Sql:
+    """Other tools save whole numbers as ``3.0`` or ``1e+05``."""
+    if kind not in ("int", "bigint"):
+        return f"try_cast({text} AS {kind})"
+    number = f"try_cast({text} AS decimal(38, 18))"
+    return f"if({number} = floor({number}), try_cast({number} AS {kind}), NULL)"

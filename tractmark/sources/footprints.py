@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 
 from tractmark.functions.basics import Sql, evaluated_once, named, struct, with_columns
-from tractmark.functions.geometry import EARTH_RADIUS_M, Vector, vertices
+from tractmark.functions.geometry import Vector, vertices
 from tractmark.functions.wkb import shape_from_wkb
 
-# Less than this is rounding noise from vertices that lie on one line.
-_LEAST_AREA_M2 = "1e-3"
+# In radians, under a micrometre. A thinner shape is rounding noise from vertices on one line.
+_LEAST_WIDTH = "1e-14"
 _ORIGIN, _ZERO = Vector.of("_origin"), Vector("0D", "0D", "0D")
 
 
@@ -47,7 +47,9 @@ def with_centre(decoded: DataFrame) -> DataFrame:
         {_mass("0D", _ZERO)},
         (mass, part) -> {added}
     )"""
-    has_area = f"_mass.area * pow({EARTH_RADIUS_M}, 2) > {_LEAST_AREA_M2}"
+    from_origin = (Vector.toward("vertex.lat", "vertex.lon") - _ORIGIN).length()
+    extent = f"array_max(transform({vertices('geometry')}, vertex -> {from_origin}))"
+    has_area = f"_mass.area > {_LEAST_WIDTH} * {extent}"
     centre = (_ORIGIN * "_mass.area" + Vector.of("_mass.moment")).point()
     return (
         with_columns(decoded, _origin=Vector.toward(f"{first}.lat", f"{first}.lon").struct())

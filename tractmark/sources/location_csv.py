@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tractmark.functions.basics import named, quoted, with_columns
 from tractmark.functions.text import blank_to_null, decimal_number
 from tractmark.schemas import DOUBLE, LOCATIONS, STRING, record
+from tractmark.sources.errors import InputError
 
 LINE_KEY = ["file_name", "line_no"]
 # Later exports override earlier ones; within one export time, later files and lines do.
@@ -21,9 +22,16 @@ _INTEGER = r"^[+-]?[0-9]+\z"
 
 
 def read_locations_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A trusted export of the location table, with a header. A malformed record stops the read."""
-    reader = spark.read.options(header=True, mode="FAILFAST", **CSV_OPTIONS)
-    return reader.schema(LOCATIONS).csv(path)
+    """A trusted export of the location table. A malformed record stops the read.
+
+    Columns are found by their header, in any order and case; others are ignored.
+    """
+    options = {"header": True, "mode": "FAILFAST", **CSV_OPTIONS}
+    headers = [header.strip().lower() for header in spark.read.options(**options).csv(path).columns]
+    if missing := [name for name in LOCATIONS.names if name not in headers]:
+        raise InputError(f"{path} has no column {', '.join(missing)}")
+    types = dict.fromkeys(headers, STRING) | {field.name: field.dataType for field in LOCATIONS}
+    return spark.read.options(**options).schema(record(**types)).csv(path).select(*LOCATIONS.names)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """The JSON replies of the geocoders."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType, StructType
 
@@ -8,7 +10,7 @@ from tractmark.functions.geometry import is_point
 from tractmark.functions.text import decimal_number, whole_number
 from tractmark.geocoders import GEOCODERS, NOMINATIM, STATUS_OK, Geocoder
 from tractmark.operators.joins import latest
-from tractmark.schemas import CONFIDENCE, DOUBLE, INPUT_TABLES, INT, REPLY_KEY
+from tractmark.schemas import CONFIDENCE, DOUBLE, INPUT_TABLES, INT, REPLY_KEY, STRING, record
 
 RESPONSE_ORDER = ["sent_at", "response_id"]
 CANDIDATE_VALUES = ["lat_gc", "long_gc", *CONFIDENCE.names]
@@ -37,7 +39,7 @@ def blank_bad_points(candidates: DataFrame) -> DataFrame:
 
 def with_candidate_count(replies: DataFrame) -> DataFrame:
     """Add ``n_candidates``, the number of results in ``body``."""
-    counted = with_columns(_with_results(replies, ["lat"]), n_candidates="bigint(size(_results))")
+    counted = with_columns(_with_results(replies, {"lat": DOUBLE}), n_candidates="bigint(size(_results))")
     return counted.drop("_results")
 
 
@@ -47,16 +49,17 @@ def parse_candidates(replies: DataFrame, keep_empty: bool = False) -> DataFrame:
     ``n_candidates`` and the matched ``postcode`` come along. With ``keep_empty``, a reply without
     results leaves one row whose ``result_id`` is null.
     """
-    fields = {"lat", "address"}
+    fields = {"lat": DOUBLE, "address": record(postcode=STRING)}
     longitudes, confidence = [], {}
     for name, geocoder in GEOCODERS.items():
-        fields |= {geocoder.longitude_field, *geocoder.confidence_fields.values()}
+        fields[geocoder.longitude_field] = DOUBLE
         longitudes.append(f"WHEN '{name}' THEN _result.{geocoder.longitude_field}")
         for column, field in geocoder.confidence_fields.items():
-            value = _typed(f"_result.{field}", CONFIDENCE[column].dataType)
+            fields[field] = CONFIDENCE[column].dataType
+            value = _typed(f"_result.{field}", fields[field])
             confidence[column] = f"if(geocoder = '{name}', {value}, NULL)"
-    postcode = _text("get_json_object(_result.address, '$.postcode')")
-    results = _one_row_per_result(replies, sorted(fields), keep_empty)
+    postcode = _text("from_json(_result.address, 'postcode variant').postcode")
+    results = _one_row_per_result(replies, fields, keep_empty)
     typed = with_columns(
         results,
         lat_gc=decimal_number("_result.lat"),
@@ -72,12 +75,12 @@ def parse_result_table(replies: DataFrame, geocoder: Geocoder) -> DataFrame:
     fields = INPUT_TABLES[geocoder.table].fields
     fields = [field for field in fields if field.name not in ("location_id", "result_id")]
     own = replies.where(f"geocoder = '{geocoder.name}'").select("location_id", "body")
-    results = _one_row_per_result(own, [field.name for field in fields], keep_empty=False)
+    results = _one_row_per_result(own, {field.name: field.dataType for field in fields}, keep_empty=False)
     values = {field.name: _typed(f"_result.{field.name}", field.dataType) for field in fields}
     return results.select("location_id", "result_id", *named(**values))
 
 
-def _one_row_per_result(replies: DataFrame, fields: list[str], keep_empty: bool) -> DataFrame:
+def _one_row_per_result(replies: DataFrame, fields: Mapping[str, DataType], keep_empty: bool) -> DataFrame:
     kept = [name for name in replies.columns if name != "body"]
     generator = "posexplode_outer" if keep_empty else "posexplode"
     return (
@@ -88,18 +91,19 @@ def _one_row_per_result(replies: DataFrame, fields: list[str], keep_empty: bool)
     )
 
 
-def _with_results(replies: DataFrame, fields: list[str]) -> DataFrame:
+def _with_results(replies: DataFrame, fields: Mapping[str, DataType]) -> DataFrame:
     """Add ``_results``: the objects of a JSON array, or a bare object; otherwise an empty array.
 
-    Fields are read as text, so that one of the wrong type does not cost a result the others. The
-    body is put in an envelope whose last field is reached only if the body is exactly one value.
+    Fields are read untyped, so that one of the wrong type does not cost a result the others. Only a
+    body that is exactly one value fits both into an object, before a last field, and into an array.
     """
     is_object = rf"body RLIKE {quoted(r'^\s*\{')}"
     listed = f"if({is_object}, concat('[', body, ']'), body)"
     envelope = f"""concat('{{"results":', {listed}, ',"whole":true}}')"""
-    result = ", ".join(f"`{field}` string" for field in fields)
+    result = ", ".join(f"`{name}` {'variant' if fields[name] == STRING else 'string'}" for name in fields)
     parsed = f"from_json({envelope}, 'results array<struct<{result}>>, whole boolean', {_JSON_OPTIONS})"
     is_sound = f"""_parsed.whole
+        AND json_array_length(concat('[', body, ',0]')) = 2
         AND size(array_compact(_parsed.results)) = size(_parsed.results)
         AND (size(_parsed.results) = 1 OR NOT {is_object})"""
     return with_columns(replies, _parsed=evaluated_once(parsed)).selectExpr(
@@ -119,4 +123,4 @@ def _typed(text: Sql, kind: DataType) -> Sql:
 
 def _text(value: Sql) -> Sql:
     """A field that should be text. A nested object or array in its place is unreadable."""
-    return f"if(left({value}, 1) IN ('{{', '['), NULL, {value})"
+    return f"if(schema_of_variant({value}) RLIKE '^(OBJECT|ARRAY)', NULL, string({value}))"

@@ -1,5 +1,8 @@
 """The lookup from 2010 census tract to rural-urban commuting area (RUCA) code."""
 
+import csv
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,17 +10,39 @@ from tractmark.functions.basics import named, quoted, with_columns
 from tractmark.functions.classes import ruca_description, ruca_urban
 from tractmark.functions.text import blank_to_null
 from tractmark.schemas import INPUT_TABLES
+from tractmark.sources.errors import InputError
 from tractmark.sources.text_lines import read_numbered_lines
 
 _TRACT_GEOID = r"^[0-9]{11}\z"
 
+# How the worksheet heads each column, in lower case and with single spaces between the words.
+_HEADERS = {
+    "county_fips": r"(state )?county (fips|code)",
+    "state_abbr": r"(select )?state( abbr)?$",
+    "county_name": r"(select )?county( name)?$",
+    "tract_fips": r"(state county )?tract (fips|code)",
+    "primary_code": r"primary (ruca )?code",
+    "population": r"(tract )?population(?! density)",
+}
+_NEEDED = {"tract_fips", "primary_code"}
+_MOST_ROWS_ABOVE_HEADER = 50
+
 
 def read_ruca_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The worksheet saved as one CSV file, as it is: title and header rows too, every cell as text."""
-    cells = INPUT_TABLES["ruca_sheet"][1:]
-    parsed = F.from_csv("line", cells.toDDL(), {"escape": '"'})
-    rows = read_numbered_lines(spark, path).withColumn("cells", parsed)
-    return rows.selectExpr("line_no AS row_no", "cells.*")
+    """The worksheet saved as one CSV file, as it is: title and header rows too, every cell as text.
+
+    Columns are found by their header, which may stand below a title. Those for tract and code must exist.
+    """
+    lines = read_numbered_lines(spark, path)
+    top = lines.where(f"line_no <= {_MOST_ROWS_ABOVE_HEADER + 1}").orderBy("line_no").collect()
+    places = next((found for row in top if _NEEDED <= (found := _places_by_header(row.line)).keys()), None)
+    if places is None:
+        raise InputError(f"{path} has no header with a tract code and a primary code")
+    layout = ", ".join(f"_{place} string" for place in range(max(places.values()) + 1))
+    cells = INPUT_TABLES["ruca_sheet"].names[1:]
+    picks = {name: f"cells._{places[name]}" if name in places else "string(NULL)" for name in cells}
+    rows = lines.withColumn("cells", F.from_csv("line", layout, {"escape": '"'}))
+    return rows.select(*named(row_no="line_no", **picks))
 
 
 def ruca_lookup(sheet: DataFrame) -> DataFrame:
@@ -33,3 +58,13 @@ def ruca_lookup(sheet: DataFrame) -> DataFrame:
         .agg(*named(ruca=f"min_by({blank_to_null('primary_code')}, row_no)"))
         .transform(with_columns, ruca_urban=ruca_urban("ruca"), ruca_desc=ruca_description("ruca"))
     )
+
+
+def _places_by_header(line: str) -> dict[str, int]:
+    headers = [" ".join(re.findall("[a-z0-9]+", cell)) for cell in next(csv.reader([line.lower()]))]
+    return {
+        name: place
+        for place, header in reversed(list(enumerate(headers)))
+        for name, pattern in _HEADERS.items()
+        if re.match(pattern, header)
+    }

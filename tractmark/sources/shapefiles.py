@@ -1,6 +1,6 @@
 """Folders of polygon shapefile sets. Spark brings each set together; tasks decode whole sets."""
 
-import codecs
+import re
 import struct
 from collections.abc import Iterator
 
@@ -12,6 +12,7 @@ from pyspark.sql.types import MapType
 
 from tractmark.functions.basics import is_one_of, named, with_columns
 from tractmark.functions.geometry import vertices
+from tractmark.functions.geometry_arrays import geometry_array
 from tractmark.functions.text import blank_to_null
 from tractmark.schemas import GEOMETRY, INT, STRING, record
 from tractmark.sources.crs import crs_of_wkt
@@ -25,6 +26,8 @@ _ENDINGS = (*_READ, "shx")
 _FILE_CODE, _HEADER_BYTES = 9994, 100
 _NULL_SHAPE, _POLYGON_SHAPES = 0, (5, 15, 25)
 
+_BATCH_BYTES = 8 * 2**20
+
 _RECORDS = record(
     stem=STRING,
     problem=STRING,
@@ -80,15 +83,30 @@ def polygon_summary(polygons: DataFrame) -> DataFrame:
 
 
 def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    schema = to_arrow_schema(_RECORDS)
+    rows, size = [], 0
     for batch in batches:
-        rows = []
-        for files in batch.to_pylist():
+        for files in (row.as_py() for row in batch.to_struct_array()):
             try:
                 rows += [{"stem": files["stem"], **row} for row in _decode_set(files)]
             except (ValueError, struct.error) as error:
                 rows.append({"stem": files["stem"], "problem": str(error)})
-        yield pa.RecordBatch.from_pylist(rows, schema)
+            size += sum(len(files[ending] or b"") for ending in _READ)
+            if size >= _BATCH_BYTES:
+                yield _as_batch(rows)
+                rows, size = [], 0
+    if rows:
+        yield _as_batch(rows)
+
+
+def _as_batch(rows: list[dict]) -> pa.RecordBatch:
+    """Rings are arrays of coordinates, which are copied into the batch as they are."""
+    schema = to_arrow_schema(_RECORDS)
+    shapes = [row.pop("geometry", None) for row in rows]
+    polygons = [polygon for shape in shapes for polygon in shape or ()]
+    rings = [ring for polygon in polygons for ring in polygon]
+    sizes = [len(ring) for ring in rings], [len(part) for part in polygons], [len(s or ()) for s in shapes]
+    geometry = geometry_array(np.vstack([np.empty((0, 2)), *rings]), *sizes, [s is None for s in shapes])
+    return pa.RecordBatch.from_pylist(rows, schema).set_column(len(schema) - 1, "geometry", geometry)
 
 
 def _decode_set(files: dict) -> list[dict]:
@@ -133,8 +151,13 @@ def _shapes(shp: bytes) -> Iterator[list[np.ndarray]]:
 
 def _encoding(cpg: bytes | None) -> str:
     name = (cpg or b"").decode("utf-8-sig", errors="replace").strip() or "ISO-8859-1"
+    # Mapping tools also write "88591" for ISO-8859-1, and code pages as "ANSI 1252", "OEM 437" or "65001".
+    codec = re.sub(r"(?i)^(?:ISO[ _-]?)?8859[ _-]?(\d+)$", r"ISO-8859-\1", name)
+    codec = re.sub(r"(?i)^(?:(?:ANSI|OEM|CP|WINDOWS)[ _-]?)?(\d+)$", r"cp\1", codec)
     try:
-        return codecs.lookup(name).name
+        # Unlike a lookup, this also refuses codecs that do not make text.
+        "".encode(codec)
+        return codec
     except LookupError:
         raise ValueError(f"cpg names the unknown encoding {name!r}") from None
 
@@ -172,8 +195,7 @@ def _nested(rings: list[np.ndarray]) -> dict:
         around = (i for i in outlines if _surrounds(rings[i], probe))
         owner = min(around, key=areas.__getitem__, default=hole)
         polygons.setdefault(owner, []).append(rings[hole])
-    geometry = [[list(map(tuple, ring.tolist())) for ring in part] for part in polygons.values()]
-    return {"n_holes": len(rings) - len(outlines), "geometry": geometry}
+    return {"n_holes": len(rings) - len(outlines), "geometry": list(polygons.values())}
 
 
 def _offsets(points: np.ndarray, origin: np.ndarray) -> np.ndarray:
