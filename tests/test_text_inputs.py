@@ -78,7 +78,8 @@ def test_whatever_a_csv_writer_writes_is_read_back(spark, records):
 
 
 def test_files_are_read_as_lines_or_as_a_table(spark, tmp_path):
-    (tmp_path / "a.csv").write_bytes(b'a,b,c,d,e,f,g,h,i\r\n4,"x, ""y""",NA,,s,007,WA,1.5,2\r\n')
+    header = ",".join(LOCATIONS.names).encode()
+    (tmp_path / "a.csv").write_bytes(header + b'\r\n4,"x, ""y""",NA,,s,007,WA,1.5,2\r\n')
     wanted = [(4, 'x, "y"', None, None, "s", "007", "WA", 1.5, 2)]
     assert rows_of(location_csv.read_locations_csv(spark, str(tmp_path))) == wanted
     parsed = location_csv.parse_lines(read_numbered_lines(spark, str(tmp_path)))
@@ -104,6 +105,7 @@ def test_only_an_object_or_an_array_of_objects_gives_candidates(spark):
         [None, "", "[]", "null", "7", '"text"', "<html>", '[{"lat":1},', '[{"lat":1}', '{"lat":1'], 0
     )
     counts |= dict.fromkeys(["[1]", "[{}, 1]", "[{}, null]", "[[{}]]", "{},{}", "[{}] x", "{'a':1}"], 0)
+    counts |= dict.fromkeys(['[{"lat":1,"lon":2}],"x":1', '[{}],"whole":true}', '{}],"x":[1'], 0)
     replies = frame(spark, [(b, "postgis", b) for b in counts], "sent string, geocoder string, body string")
     assert by_key(parse_candidates(replies, keep_empty=True), "sent", "n_candidates") == counts
 
@@ -136,6 +138,13 @@ def test_an_unreadable_field_costs_a_candidate_no_other(spark):
     ]
 
 
+def test_text_that_looks_like_json_is_still_text(spark):
+    body = json.dumps([{"precision": value} for value in ("[n/a]", "{}", [], None)])
+    replies = frame(spark, [("degauss", body)], "geocoder string, body string")
+    found = by_key(parse_candidates(replies), "result_id", "degauss_precision")
+    assert found == {1: "[n/a]", 2: "{}", 3: None, 4: None}
+
+
 def test_replies_become_a_table_in_the_stored_schema(spark):
     body = '[{"lat":"1.5","lon":"2","importance":0.3,"address":{"road":"Elm St"}}]'
     replies = frame(spark, [(4, "nominatim", body)], "location_id bigint, geocoder string, body string")
@@ -183,6 +192,28 @@ def test_address_components(spark):
     assert [{k: v for k, v in row.asDict().items() if v} for row in parsed] == list(cases.values())
 
 
+def test_addresses_are_split_with_or_without_commas(spark):
+    seattle = ("ELM", "ST", None, "SEATTLE", "WA", "98101")
+    cases = {
+        "12 Elm St, Seattle WA 98101": seattle,
+        "12 Elm St Seattle WA 98101": seattle,
+        "12 Elm St, Seattle, Washington, 98101": seattle,
+        "12 Elm St, Seattle, WA 98101, USA": seattle,
+        "12 Elm Street NE Seattle Washington 98101-1234 United States": seattle,
+        "12 Elm St Seattle WA": ("ELM", "ST", None, "SEATTLE", "WA", None),
+        "5 Oak Cove, 29 Palms, CA 92277": ("OAK", "CV", None, "29 PALMS", "CA", "92277"),
+        "5 Oak Cove Rd Apt 4B St Louis MO 63101": ("OAK COVE", "RD", "4B", "ST LOUIS", "MO", "63101"),
+        "7 Elm St St Albans West Virginia 25177": ("ELM", "ST", None, "ST ALBANS", "WV", "25177"),
+        "7 Elm St, Elkins, West Virginia": ("ELM", "ST", None, "ELKINS", "WV", None),
+        "1 Main St, Washington, DC 20001": ("MAIN", "ST", None, "WASHINGTON", "DC", "20001"),
+        "Hartford CT 06103": (None, None, None, "HARTFORD", "CT", "06103"),
+        "3 Ridge Run Ct": ("RIDGE RUN", "CT", None, None, None, None),
+    }
+    rows = frame(spark, enumerate(cases), "location_id bigint, location_source_value string")
+    parts = ["street_name", "street_suffix", "unit_number", "city", "state_abbr", "zip5"]
+    assert address_components(rows).orderBy("location_id").select(*parts).collect() == list(cases.values())
+
+
 def test_parsed_addresses_agree_with_the_separate_columns(spark, data_dir, expected):
     parsed = geocoding.parse_address_components(spark, data_dir).toPandas()
     known = expected.frame("locations").merge(expected.frame("flag_addresses"))

@@ -23,26 +23,66 @@ DIRECTIONS = {
 }
 STREET_SUFFIXES = {
     "ALLEY": "ALY",
+    "ANNEX": "ANX",
+    "ARCADE": "ARC",
     "AVENUE": "AVE",
+    "BEND": "BND",
+    "BLUFF": "BLF",
     "BOULEVARD": "BLVD",
+    "BYPASS": "BYP",
+    "CAUSEWAY": "CSWY",
     "CIRCLE": "CIR",
+    "COMMONS": "CMNS",
     "COURT": "CT",
+    "COVE": "CV",
+    "CRESCENT": "CRES",
+    "CROSSING": "XING",
     "DRIVE": "DR",
+    "ESTATES": "ESTS",
     "EXPRESSWAY": "EXPY",
+    "EXTENSION": "EXT",
     "FREEWAY": "FWY",
+    "GATEWAY": "GTWY",
+    "GLEN": "GLN",
+    "GROVE": "GRV",
+    "HEIGHTS": "HTS",
     "HIGHWAY": "HWY",
+    "HOLLOW": "HOLW",
+    "JUNCTION": "JCT",
+    "KNOLL": "KNL",
+    "LANDING": "LNDG",
     "LANE": "LN",
     "LOOP": "LOOP",
+    "MALL": "MALL",
+    "MANOR": "MNR",
+    "MEWS": "MEWS",
+    "MOTORWAY": "MTWY",
+    "OVAL": "OVAL",
+    "OVERPASS": "OPAS",
     "PARKWAY": "PKWY",
+    "PASS": "PASS",
+    "PASSAGE": "PSGE",
+    "PATH": "PATH",
     "PIKE": "PIKE",
     "PLACE": "PL",
     "PLAZA": "PLZ",
+    "POINT": "PT",
+    "RIDGE": "RDG",
     "ROAD": "RD",
+    "ROUTE": "RTE",
+    "ROW": "ROW",
+    "RUN": "RUN",
+    "SKYWAY": "SKWY",
+    "SPUR": "SPUR",
     "SQUARE": "SQ",
     "STREET": "ST",
     "TERRACE": "TER",
+    "THROUGHWAY": "TRWY",
+    "TRACE": "TRCE",
     "TRAIL": "TRL",
     "TURNPIKE": "TPKE",
+    "VIADUCT": "VIA",
+    "WALK": "WALK",
     "WAY": "WAY",
 }
 UNIT_TYPES = {
@@ -58,6 +98,64 @@ UNIT_TYPES = {
     "TRAILER": "TRLR",
     "UNIT": "UNIT",
 }
+STATES = {
+    "ALABAMA": "AL",
+    "ALASKA": "AK",
+    "AMERICAN SAMOA": "AS",
+    "ARIZONA": "AZ",
+    "ARKANSAS": "AR",
+    "CALIFORNIA": "CA",
+    "COLORADO": "CO",
+    "CONNECTICUT": "CT",
+    "DELAWARE": "DE",
+    "DISTRICT OF COLUMBIA": "DC",
+    "FLORIDA": "FL",
+    "GEORGIA": "GA",
+    "GUAM": "GU",
+    "HAWAII": "HI",
+    "IDAHO": "ID",
+    "ILLINOIS": "IL",
+    "INDIANA": "IN",
+    "IOWA": "IA",
+    "KANSAS": "KS",
+    "KENTUCKY": "KY",
+    "LOUISIANA": "LA",
+    "MAINE": "ME",
+    "MARYLAND": "MD",
+    "MASSACHUSETTS": "MA",
+    "MICHIGAN": "MI",
+    "MINNESOTA": "MN",
+    "MISSISSIPPI": "MS",
+    "MISSOURI": "MO",
+    "MONTANA": "MT",
+    "NEBRASKA": "NE",
+    "NEVADA": "NV",
+    "NEW HAMPSHIRE": "NH",
+    "NEW JERSEY": "NJ",
+    "NEW MEXICO": "NM",
+    "NEW YORK": "NY",
+    "NORTH CAROLINA": "NC",
+    "NORTH DAKOTA": "ND",
+    "NORTHERN MARIANA ISLANDS": "MP",
+    "OHIO": "OH",
+    "OKLAHOMA": "OK",
+    "OREGON": "OR",
+    "PENNSYLVANIA": "PA",
+    "PUERTO RICO": "PR",
+    "RHODE ISLAND": "RI",
+    "SOUTH CAROLINA": "SC",
+    "SOUTH DAKOTA": "SD",
+    "TENNESSEE": "TN",
+    "TEXAS": "TX",
+    "UTAH": "UT",
+    "VERMONT": "VT",
+    "VIRGIN ISLANDS": "VI",
+    "VIRGINIA": "VA",
+    "WASHINGTON": "WA",
+    "WEST VIRGINIA": "WV",
+    "WISCONSIN": "WI",
+    "WYOMING": "WY",
+}
 
 
 def address_flag(street_line: Sql) -> Sql:

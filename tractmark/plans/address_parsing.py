@@ -1,7 +1,7 @@
 """Splitting one-line US addresses into standard postal components.
 
 Components are peeled off the text one after another, those with the most reliable shape first.
-Whatever is left at the end is the street's name, so no part of an address is ever discarded.
+Whatever is left at the end is the street's name, so nothing but the country is ever discarded.
 """
 
 from pyspark.sql import DataFrame
@@ -10,6 +10,7 @@ from tractmark.functions.addresses import (
     DIRECTIONS,
     HOUSE_NUMBER,
     PO_BOX,
+    STATES,
     STREET_SUFFIXES,
     UNIT_TYPES,
     abbreviated,
@@ -18,14 +19,30 @@ from tractmark.functions.addresses import (
 from tractmark.functions.basics import Sql, named, quoted, with_columns
 from tractmark.functions.text import squeezed
 
-_DIRECTION, _SUFFIX, _UNIT = map(any_spelling, (DIRECTIONS, STREET_SUFFIXES, UNIT_TYPES))
+_DIRECTION, _SUFFIX, _UNIT, _STATE = map(any_spelling, (DIRECTIONS, STREET_SUFFIXES, UNIT_TYPES, STATES))
 _UNIT_NUMBER = r"[^ ,0-9]{0,2}[0-9][^ ,]*|[A-Z]"
+# "Cove Rd" is the end of a street, but in "St St Louis" the second word belongs to the city.
+_STREET_END = rf"{_SUFFIX}\b(?:(?<! ST| AVE| RD| DR| LN| BLVD) {_SUFFIX}\b)?+(?: (?:[NS][EW]?|[EW])\b)?+"
+_STREET_LINE = rf"(?>.*?BOX [0-9]++|\S+ \S.*? {_STREET_END}(?:,? {_UNIT}(?: |(?<=#))(?:{_UNIT_NUMBER})\b)?+)"
+_ZIP = r"[0-9]{3,5}(?:-[0-9]{4})?"
+_STATE_AND_ZIP = rf"{_STATE}(?:, {_ZIP})?$"
+_BEFORE_CITY = rf"(?:.*, |{_STREET_LINE} |(?=[^0-9]*+{_ZIP}$))"
+_NUMBERED_TOWN = rf"(?:(?<=, )[0-9]++ (?!.*\b{_SUFFIX}$))?"
+
+# Patterns and replacements that drop the country and supply the commas before ZIP code, state and city.
+_PUNCTUATION = (
+    (r"(?:,? (?:USA|UNITED STATES(?: OF AMERICA)?)|(?:, |(?<=[0-9]{4}) )US)$", ""),
+    (r"(?<!,|BOX|APT|UNIT|STE|SUITE|#) ([0-9]{5}(?:-[0-9]{4})?)$", ", $1"),
+    # Without a ZIP code after them, CT and NE are rather a court and a direction.
+    (rf"^({_BEFORE_CITY}(?!{_STATE_AND_ZIP})[^,]+?) (?!CT$|NE$)({_STATE_AND_ZIP})", "$1, $2"),
+    (rf"^({_STREET_LINE}) (?!(?:&|@|AT|AND) )([A-Z][^,0-9]*+, {_STATE_AND_ZIP})", "$1, $2"),
+)
 
 # Each pattern, in the order applied, with the components that its groups capture.
 _STEPS = (
     (r"(?:^|, |(?<=, [A-Z]{2}) )([0-9]{3,5})(?:-([0-9]{4}))?$", ("zip5", "zip4")),
-    (r"(?:^|, )([A-Z]{2})$", ("state_abbr",)),
-    (rf"(?:, (?!{_UNIT} [A-Z]$)|^(?!.* {_SUFFIX}$))([^,0-9]++)$", ("city",)),
+    (rf"(?:^|, )([A-Z]{{2}}|{_STATE})$", ("state_abbr",)),
+    (rf"(?:, (?!{_UNIT} [A-Z]$)|^(?!.* {_SUFFIX}$))({_NUMBERED_TOWN}[^,0-9]++)$", ("city",)),
     (rf",? ({_UNIT})(?: |(?<=#))({_UNIT_NUMBER})(?=,|$)", ("unit_type", "unit_number")),
     (rf"(?:,? )?{PO_BOX} ?([0-9][^ ,]*)", ("po_box",)),
     (r'(?:, | (?=["(]))(.+)$', ("remark",)),
@@ -53,8 +70,10 @@ def address_components(locations: DataFrame) -> DataFrame:
     the leading zeros that a spreadsheet took from it.
     """
     tidy = f"regexp_replace({squeezed('upper(location_source_value)')}, ' ?,[ ,]*', ', ')"
-    without_stops = f"trim(BOTH ', ' FROM replace({tidy}, '.'))"
-    parsed = locations.select("location_id", *named(rest=without_stops))
+    text = f"trim(BOTH ', ' FROM replace({tidy}, '.'))"
+    for pattern, replacement in _PUNCTUATION:
+        text = f"regexp_replace({text}, {quoted(pattern)}, {quoted(replacement)})"
+    parsed = locations.select("location_id", *named(rest=text))
     for pattern, components in _STEPS:
         parsed = _peel(parsed, pattern, components)
     components = named(
@@ -70,7 +89,7 @@ def address_components(locations: DataFrame) -> DataFrame:
         po_box="po_box",
         remark="remark",
         city="city",
-        state_abbr="state_abbr",
+        state_abbr=abbreviated("state_abbr", STATES),
         zip5="lpad(zip5, 5, '0')",
         zip4="zip4",
     )
