@@ -9,6 +9,7 @@ from tests.builders import frame, rows_of, write_inputs
 from tests.small_study import small_study_tables
 from tractmark.jobs import exploration, geocoding, learning, strategies
 from tractmark.plans.locations import distinct_address_estimates, sample
+from tractmark.schemas import CANDIDATE_KEY
 
 KEY = ["location_id", "geocoder", "result_id"]
 
@@ -146,9 +147,19 @@ def test_the_learned_choice_is_at_least_as_good_as_the_tiers(spark, data_dir, ex
     assert picks.query("held_out")["gc_tract_correct"].sum() >= (by_tier["outcome"] == "correct").sum()
 
 
+def test_every_candidate_is_scored(spark, small_dir):
+    scores = {row[:3]: row[-2:] for row in rows_of(learning.score_candidates(spark, small_dir))}
+    assert list(scores) == rows_of(geocoding.normalize_candidates(spark, small_dir), *CANDIDATE_KEY)
+    assert scores.pop((8, "nominatim", 1)) == scores.pop((8, "nominatim", 2)) == (None, None)
+    assert scores.pop((12, "postgis", 1))[0] == 0
+    assert all(0 < p_correct < 1 and radius_m >= 0 for p_correct, radius_m in scores.values())
+
+
 def test_scores_use_neither_held_out_nor_any_other_truth_once_trained(spark, small_dir, output_dir, tmp_path):
-    scores = rows_of(learning.score_candidates(spark, small_dir, output_dir))
-    assert all(0 < p_correct < 1 and radius_m >= 0 for *_, p_correct, radius_m in scores)
+    def figures(scores) -> np.ndarray:
+        return np.array([row[-2:] for row in rows_of(scores)], float)
+
+    first = figures(learning.score_candidates(spark, small_dir, output_dir))
 
     def without_positions(name: str, ids) -> str:
         tables = small_study_tables()
@@ -158,4 +169,4 @@ def test_scores_use_neither_held_out_nor_any_other_truth_once_trained(spark, sma
     retrained = learning.score_candidates(spark, without_positions("held out", (5, 10)))
     reused = learning.score_candidates(spark, without_positions("all", range(13)), output_dir)
     for again in (retrained, reused):
-        assert np.allclose([row[-2:] for row in rows_of(again)], [row[-2:] for row in scores], rtol=1e-4)
+        assert np.allclose(figures(again), first, rtol=1e-4, equal_nan=True)

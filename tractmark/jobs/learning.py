@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tractmark.functions.basics import named, with_columns
+from tractmark.operators.joins import stack
 from tractmark.plans import band_order, models
 from tractmark.plans.band_order import HELD_OUT
-from tractmark.plans.candidates import with_tract, without_zip_matches
+from tractmark.plans.candidates import with_tract
+from tractmark.plans.comparison import compare
 from tractmark.plans.models import LinearModel
 from tractmark.plans.study import Study
 from tractmark.schemas import CANDIDATE_KEY
@@ -61,32 +63,38 @@ def learned_geocode_choice(
 def score_candidates(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Give candidates, with or without a true position, a probability and an error radius.
+    """Give every candidate, with or without a true position, a probability and an error radius.
 
-    Uses the models in the output folder, and trains those that are not there. ZIP-level matches
-    are left out, as they are in training. Writes ``candidate_scores``.
+    Both are null without a point, and the probability is 0 outside every tract. The models also
+    learn from ZIP-level matches. They are taken from the output folder, or trained and written there
+    as ``scoring_tract_model`` and ``scoring_radius_model``. Writes ``candidate_scores``.
     """
     study, store = Study(spark, input_dir), TableStore(spark, output_dir)
-    saved = {name: LinearModel.from_table(store.read(name)) for name in _FITTERS if store.has(name)}
-    if len(saved) < len(_FITTERS):
-        examples = _examples(study)
-        saved |= {name: _train(name, examples, store) for name in _FITTERS if name not in saved}
-    candidates = with_tract(without_zip_matches(study.candidates), study.layers.tracts)
+    tracts, tables = study.layers.tracts, {name: f"scoring_{name}" for name in _FITTERS}
+    if not all(map(store.has, tables.values())):
+        truth = study.trusted_truth(tracts=True)
+        examples = _examples(study, compare(truth, study.candidates, tracts, long_replies=study.long_replies))
+        for name, table in tables.items():
+            _train(name, examples, store, table)
+    saved = {name: LinearModel.from_table(store.read(table)) for name, table in tables.items()}
+    candidates = with_tract(study.candidates, tracts)
     features = models.with_features(candidates, study.layers.areas("tract_2020"), study.long_replies)
     scores = named(
-        p_correct=models.p_correct(saved["tract_model"]),
+        p_correct=f"if(tract_geoid IS NULL, 0D, {models.p_correct(saved['tract_model'])})",
         radius_m=models.radius_m(saved["radius_model"]),
     )
-    return store.write("candidate_scores", features.select(*CANDIDATE_KEY, "tract_geoid", *scores))
+    scored = features.select(*CANDIDATE_KEY, "tract_geoid", *scores)
+    unscored = study.candidates.where("lat_gc IS NULL").select(*CANDIDATE_KEY)
+    return store.write("candidate_scores", stack([scored, unscored]))
 
 
-def _examples(study: Study) -> DataFrame:
-    rows, tract_areas = study.exploration(tracts=True), study.layers.areas("tract_2020")
-    features = models.with_features(rows, tract_areas, study.long_replies)
+def _examples(study: Study, comparison: DataFrame | None = None) -> DataFrame:
+    rows = study.exploration(tracts=True) if comparison is None else comparison
+    features = models.with_features(rows, study.layers.areas("tract_2020"), study.long_replies)
     return stage(with_columns(features, held_out=HELD_OUT))
 
 
-def _train(name: str, examples: DataFrame, store: TableStore) -> LinearModel:
+def _train(name: str, examples: DataFrame, store: TableStore, table: str | None = None) -> LinearModel:
     model = _FITTERS[name](examples.where("NOT held_out"))
-    store.write(name, model.to_table(store.spark))
+    store.write(table or name, model.to_table(store.spark))
     return model

@@ -36,6 +36,7 @@ FEATURES = {
     "log_rating": "log1p(greatest(postgis_rating, 0))",
     "is_range_match": "degauss_precision = 'range'",
     "is_street_match": "degauss_precision = 'street'",
+    "is_zip_match": "degauss_precision = 'zip'",
     "score_shortfall": "if(degauss_score BETWEEN 0 AND 1, 1 - degauss_score, 0)",
     "is_one_of_several": "n_results > 1",
     "is_later_result": "result_id > 1",
