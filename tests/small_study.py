@@ -48,9 +48,9 @@ DELIVERY = [
 ]
 
 
-def small_study_tables() -> dict[str, list]:
+def small_study_tables(cases: dict = CASES) -> dict[str, list]:
     tables = {name: [] for name in ("locations", "postgis_gc", "degauss_gc", "nominatim_gc")}
-    for key, (state, lon, postgis, degauss, nominatim) in CASES.items():
+    for key, (state, lon, postgis, degauss, nominatim) in cases.items():
         address = f"{key} Elm St, Elton, {state}, 01234", f"{key} Elm St", "Elton", None, "01234"
         tables["locations"].append((key, *address, state, lon and LAT, lon))
         tables["postgis_gc"] += [(key, 1, LAT, x, rating) for x, rating in postgis]

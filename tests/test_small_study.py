@@ -3,9 +3,10 @@
 import pytest
 
 from tests.builders import by_key, rows_of
+from tractmark.functions.basics import with_columns
 from tractmark.jobs import analytic_tables, evaluation, exploration, strategies
 from tractmark.plans.reporting import for_display
-from tractmark.sources.comparison_csv import write_comparison_csv
+from tractmark.sources.comparison_csv import read_comparison_csv, write_comparison_csv
 
 SUMMARY = ["strategy", "pct_identified", "pct_misclassified", "pct_missing", "geocodes_per_100"]
 SUMMARY_ROWS = [
@@ -110,3 +111,30 @@ def test_a_second_exploration_report_replaces_the_first(spark, small_dir, output
     assert rows_of(exploration.exploration_report(spark, small_dir, output_dir)) == first
     assert rows_of(store.read("locations_preview"), "location_id") == [(n,) for n in range(1, 7)]
     assert store.read("class_counts").selectExpr("sum(n_locations)").first()[0] == 10
+
+
+def test_a_saved_comparison_may_hold_line_breaks_and_decimal_ratings(spark, small_dir, tmp_path):
+    saved = with_columns(
+        analytic_tables.build_exploration_comparison(spark, small_dir),
+        location_source_value=r"'REAR\n4, ELM ST'",
+        postgis_rating="double(postgis_rating)",
+    )
+    write_comparison_csv(saved, path := f"{tmp_path}/sound")
+    summary = strategies.compare_strategies(spark, small_dir, comparison_csv=path)
+    assert rows_of(summary, *SUMMARY) == SUMMARY_ROWS
+    write_comparison_csv(with_columns(saved, location_id="'x'"), path := f"{tmp_path}/broken")
+    with pytest.raises(Exception, match="no whole number"):
+        read_comparison_csv(spark, path)[0].collect()
+
+
+def test_reports_follow_a_refresh_of_the_stored_comparison(spark, small_dir, output_dir):
+    analytic_tables.build_comparison(spark, small_dir, output_dir)
+    stored, direct = (exploration.confidence_ranking(spark, folder) for folder in (output_dir, small_dir))
+    assert rows_of(stored, "band", "n") == rows_of(direct, "band", "n")
+    analytic_tables.refresh_comparison(spark, small_dir, output_dir)
+    rates = evaluation.match_rate(spark, output_dir)
+    assert rows_of(rates, "geocoder", "n_single", "n_multiple", "n_none") == [
+        ("degauss", 6, 1, 4),
+        ("nominatim", 2, 1, 8),
+        ("postgis", 9, 0, 2),
+    ]

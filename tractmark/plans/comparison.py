@@ -54,11 +54,17 @@ def as_truth(locations: DataFrame) -> DataFrame:
     return locations.where("latitude IS NOT NULL").select("location_id", *named(**present))
 
 
-def truth_of(comparison: DataFrame) -> DataFrame:
-    """One row per location of a comparison, without its address."""
+def truth_of(comparison: DataFrame, addresses: bool = False) -> DataFrame:
+    """One row per location of a comparison, with its address only if that is asked for."""
     # Every location has a row for every geocoder, so one geocoder's rows hold all of the truth.
-    rows = comparison.where(f"geocoder = '{ALL_GEOCODERS[0]}'")
-    return rows.select("location_id", *TRUTH_COLUMNS.values()).drop("location_source_value").distinct()
+    rows = comparison.where(f"geocoder = '{ALL_GEOCODERS[0]}'").select("location_id", *TRUTH_COLUMNS.values())
+    return (rows if addresses else rows.drop("location_source_value")).distinct()
+
+
+def candidates_of(comparison: DataFrame) -> DataFrame:
+    """The candidates of a comparison, with their tracts if it has them."""
+    own = {*CANDIDATE_KEY, "lat_gc", "long_gc", *CONFIDENCE.names, "tract_geoid"}
+    return comparison.where("result_id IS NOT NULL").select(*filter(own.__contains__, comparison.columns))
 
 
 def compare(

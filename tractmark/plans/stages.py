@@ -6,21 +6,14 @@ from pyspark.sql import DataFrame
 
 from tractmark.concurrency import run_together
 from tractmark.functions.basics import named, quoted
-from tractmark.geocoders import ALL_GEOCODERS, GEOCODERS
+from tractmark.geocoders import ALL_GEOCODERS
 from tractmark.operators.joins import assert_unique, stack
 from tractmark.plans.candidates import with_tract
 from tractmark.plans.comparison import as_truth, best_available, centroid_table, compare, with_points
-from tractmark.plans.study import Study
+from tractmark.plans.study import INPUTS, Study
 from tractmark.schemas import CANDIDATE_KEY
 from tractmark.sources.store import TableStore
 
-INPUTS = (
-    "locations",
-    *(geocoder.table for geocoder in GEOCODERS.values()),
-    "census_areas",
-    "tribal_areas",
-    "ruca_sheet",
-)
 TRUE_POINTS = "reference"
 TRACT_TABLES = {source: f"{source}_census" for source in (TRUE_POINTS, *ALL_GEOCODERS)}
 
@@ -94,7 +87,7 @@ class Stages:
     def _compare_directly(self) -> DataFrame:
         # Tracts are attached without multiplying rows, so keys can repeat only from the start.
         assert_unique(self.study.candidates, CANDIDATE_KEY)
-        return with_points(self.study.comparison(check=True, tracts=True, classes=True))
+        return with_points(self.study.fresh_comparison(check=True, tracts=True, classes=True))
 
     def _join_stages(self, tables: dict[str, DataFrame]) -> DataFrame:
         study = self.study

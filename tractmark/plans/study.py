@@ -5,20 +5,34 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tractmark.geocoders import ALL_GEOCODERS, geocoder_named
+from tractmark.functions.basics import is_one_of
+from tractmark.geocoders import ALL_GEOCODERS, GEOCODERS, geocoder_named
 from tractmark.plans.candidates import has_long_replies, normalize, with_tract, without_zip_matches
-from tractmark.plans.comparison import as_truth, compare
+from tractmark.plans.comparison import COLUMNS, as_truth, candidates_of, compare, truth_of
 from tractmark.plans.layers import Layers
 from tractmark.plans.locations import with_classes, with_state_check
 from tractmark.plans.strategies import Strategy, choose_best, resolve, resolved_addresses
 from tractmark.sources.inputs import InputFolder
 
+# The tables that a comparison is built from.
+INPUTS = (
+    "locations",
+    *(geocoder.table for geocoder in GEOCODERS.values()),
+    "census_areas",
+    "tribal_areas",
+    "ruca_sheet",
+)
+
 
 class Study:
     """Wires the steps in this package to the tables of one folder.
 
     Spatial lookups are the costly part of a comparison, and Catalyst cannot drop a join whose
     columns go unused. So a job says which it needs: the state ``check``, ``tracts``, ``classes``.
+
+    If a job has stored a ``comparison`` in the folder, reports are made from that, with any refresh
+    it has had. The geocoders' own tables are then not needed; if they are there and have changed
+    since, they count instead.
     """
 
     def __init__(self, spark: SparkSession, input_dir: str, geocoders: Sequence[str] = ALL_GEOCODERS):
@@ -38,7 +52,11 @@ class Study:
     @cached_property
     def long_replies(self) -> bool:
         """Whether plans must allow for a location with very many candidates; checked once."""
-        return has_long_replies(self.candidates)
+        return has_long_replies(self.candidates if self._stored is None else self._stored)
+
+    @cached_property
+    def _stored(self) -> DataFrame | None:
+        return self.inputs.derived("comparison", INPUTS)
 
     def enrich(
         self, locations: DataFrame, check: bool = False, tracts: bool = False, classes: bool = False
@@ -58,18 +76,31 @@ class Study:
 
     def trusted_truth(self, tracts: bool = False, classes: bool = False) -> DataFrame:
         """The locations that pass the state check, in the columns of the comparison."""
+        if self._stored is not None:
+            trusted = truth_of(self._stored.where("NOT input_qc_fail"), addresses=True)
+            return trusted.drop(*_unasked(True, tracts, classes))
         checked = self.enrich(self.locations, check=True, tracts=tracts, classes=classes)
         return as_truth(checked.where("NOT qc_fail"))
 
     def comparison(self, check: bool = False, tracts: bool = False, classes: bool = False) -> DataFrame:
         """Every location with a latitude against all its candidates."""
+        if self._stored is None:
+            return self.fresh_comparison(check, tracts, classes)
+        own = self._stored.where(is_one_of("geocoder", self.geocoders))
+        return own.select(*COLUMNS).drop(*_unasked(check, tracts, classes))
+
+    def fresh_comparison(self, check: bool = False, tracts: bool = False, classes: bool = False) -> DataFrame:
+        """The comparison from the locations and the geocoders' own tables, whatever is stored."""
         truth = as_truth(self.enrich(self.locations, check, tracts, classes))
         return self._compare(truth, self.candidates, tracts)
 
     def exploration(self, tracts: bool = False, classes: bool = False) -> DataFrame:
         """The stricter comparison: trusted locations only, and no ZIP-level matches."""
         truth = self.trusted_truth(tracts, classes)
-        return self._compare(truth, without_zip_matches(self.candidates), tracts)
+        if self._stored is None:
+            return self._compare(truth, without_zip_matches(self.candidates), tracts)
+        located = candidates_of(self.comparison(tracts=tracts))
+        return self._compare(truth, without_zip_matches(located), tracts=False)
 
     def resolve(self, strategy: Strategy) -> DataFrame:
         """A strategy's answer and its outcome for each location of the exploration."""
@@ -85,3 +116,9 @@ class Study:
     def _compare(self, truth: DataFrame, candidates: DataFrame, tracts: bool) -> DataFrame:
         index = self.layers.tracts if tracts else None
         return compare(truth, candidates, index, self.geocoders, self.long_replies)
+
+
+def _unasked(check: bool, tracts: bool, classes: bool) -> list[str]:
+    asked = {"input_qc_fail": check, "loc_class": classes}
+    asked |= dict.fromkeys(["tract_geoid", "tract_geoid_true", "gc_tract_correct"], tracts)
+    return [column for column, is_asked in asked.items() if not is_asked]
