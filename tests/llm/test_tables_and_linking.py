@@ -56,6 +56,7 @@ def test_crowded_groups_lose_no_link(spark, workspace, monkeypatch):
     groups = [0] * 340 + [rng.randint(1, 3) for _ in range(60)]
     rows = [(group, node, 1, value) for node, (group, value) in enumerate(zip(groups, values))]
     members = workspace.stage(spark.createDataFrame(rows, "group long, node long, weight long, value long"))
+    members = members.withColumn("member", F.col("node"))
 
     def matcher(batch):
         numbers = batch["value"].to_numpy()

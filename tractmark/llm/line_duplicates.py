@@ -1,7 +1,7 @@
 """Removing lines that recur anywhere in a corpus, exactly or with small changes."""
 
-from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tractmark.functions.basics import evaluated_once, named, with_columns
-from tractmark.llm.minhash import SKETCH, shared_keys, sign, similarity_classes
+from tractmark.llm.minhash import Turn, shared_keys, sign, similarity_classes
 from tractmark.llm.shingles import Shingles, character_shingles
 from tractmark.llm.tables import DOCUMENT_KEY, Workspace, attach, keyed_texts, may_occur_in, packed, unpacked
 
@@ -26,9 +26,11 @@ class Bands:
     key_hashes: int = 6
     key_type = "int"
 
-    def buckets(self, signatures: DataFrame, workspace: Workspace) -> Iterator[DataFrame]:
-        for turn in shared_keys(signatures, self.n_keys, workspace):
-            yield turn.selectExpr("key AS group", "node", *SKETCH)
+    def turns(self, signatures: DataFrame, workspace: Workspace) -> list[Turn]:
+        def buckets(keys: Turn, rows: DataFrame) -> DataFrame:
+            return keys(rows).withColumnRenamed("key", "group")
+
+        return [partial(buckets, keys) for keys in shared_keys(signatures, self.n_keys, workspace)]
 
 
 @dataclass(frozen=True)

@@ -24,7 +24,8 @@ def spanning_links(
 ) -> DataFrame:
     """Links ``(a, b)`` that connect exactly what all matching pairs within groups would connect.
 
-    ``members`` has ``group``, ``node``, ``weight`` and the columns that the matcher reads.
+    ``members`` has ``group``, a number as ``member``, ``weight`` and the columns that the matcher
+    reads. Links are between their ``node``, which members known to be connected may share.
     ``weights`` has ``group`` and ``weight`` in rows that add up to about each group's weight.
 
     A group of up to two blocks is compared in one task. A heavier one is dealt into blocks in two
@@ -39,12 +40,12 @@ def spanning_links(
     if n_crowded <= BROADCAST_LIMIT_ROWS:
         sized = members.join(F.broadcast(crowded), "group", "left")
     else:
-        sized = lookup(members, crowded, "group", "node", "left")
+        sized = lookup(members, crowded, "group", "member", "left")
     ordinary = workspace.stage(_link_cells(sized.where("blocks IS NULL").drop("blocks"), matcher))
 
     crowds = workspace.stage(sized.where("blocks IS NOT NULL"))
     dealt = with_columns(crowds, deal="explode(array(0, 1))")
-    dealt = with_columns(dealt, group="xxhash64(group, deal, pmod(xxhash64(node, deal), blocks))")
+    dealt = with_columns(dealt, group="xxhash64(group, deal, pmod(xxhash64(member, deal), blocks))")
     known = components(_link_cells(dealt.select(*members.columns), matcher), workspace)
     tiles = _remaining_tiles(crowds, known, block_weight, workspace)
     remaining = workspace.stage(_link_cells(tiles.select(*members.columns), matcher))
@@ -55,7 +56,8 @@ def _remaining_tiles(
     crowds: DataFrame, known: DataFrame, block_weight: int, workspace: Workspace
 ) -> DataFrame:
     """Regroup crowds into pairs of blocks that cover all pairs not inside the largest component."""
-    rooted = workspace.stage(with_columns(crowds.join(known, "node", "left"), root="coalesce(root, node)"))
+    rooted = lookup(crowds, known, "node", "member", "left")
+    rooted = workspace.stage(with_columns(rooted, root="coalesce(root, node)"))
     parts = rooted.groupBy("group", "root").agg(*named(weight="sum(weight)"))
     layout = parts.groupBy("group").agg(
         *named(
@@ -64,9 +66,9 @@ def _remaining_tiles(
             n_rest=f"ceil((sum(weight) - max(weight)) / {block_weight})",
         )
     )
-    block = "if(root = core, n_rest + pmod(xxhash64(node), n_core), pmod(xxhash64(node), n_rest))"
+    block = "if(root = core, n_rest + pmod(xxhash64(member), n_core), pmod(xxhash64(member), n_rest))"
     return (
-        lookup(rooted, layout.where("n_rest > 0"), "group", "node")
+        lookup(rooted, layout.where("n_rest > 0"), "group", "member")
         .transform(with_columns, block=block)
         .transform(with_columns, other="explode(sequence(0L, n_rest - 1 + if(root = core, 0, n_core)))")
         .where("block != other")
@@ -76,7 +78,7 @@ def _remaining_tiles(
 
 
 def _link_cells(members: DataFrame, matcher: Matcher) -> DataFrame:
-    ordered = members.drop("weight").repartition("group").sortWithinPartitions("group")
+    ordered = members.drop("member", "weight").repartition("group").sortWithinPartitions("group")
     return ordered.mapInArrow(partial(_link_sorted, matcher=matcher), "a long, b long")
 
 

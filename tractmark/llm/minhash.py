@@ -14,16 +14,19 @@ from typing import Protocol
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tractmark.functions.basics import named, with_columns
+from tractmark.functions.basics import Sql, named, with_columns
 from tractmark.llm.batches import fingerprints, matrix_to_lists, odd_constants, scrambled, sliced
 from tractmark.llm.linking import spanning_links
 from tractmark.llm.shingles import Shingles
-from tractmark.llm.tables import FILTER_CAPACITY, Workspace, may_occur_in
+from tractmark.llm.tables import FILTER_CAPACITY, Workspace, attach, may_occur_in
 from tractmark.llm.union_find import components
-from tractmark.operators.joins import lookup, stack
+from tractmark.operators.joins import lookup
+
+# Turns signatures into rows of the buckets, or keys, that are worked through together.
+Turn = Callable[[DataFrame], DataFrame]
 
 SKETCH = ["sketch_0", "sketch_1"]
 # The most signatures, and bytes of text, in one block of a crowded bucket or cluster.
@@ -59,8 +62,8 @@ class Banding(Protocol):
     key_hashes: int
     key_type: str
 
-    def buckets(self, signatures: DataFrame, workspace: Workspace) -> Iterator[DataFrame]:
-        """Tables that give each ``node`` and its sketch the ``group`` of each bucket that it may share."""
+    def turns(self, signatures: DataFrame, workspace: Workspace) -> list[Turn]:
+        """Together, these repeat a signature with the ``group`` of each bucket that it may share."""
 
 
 def sign(documents: DataFrame, units: Units, banding: Banding, count_shingles: bool = False) -> DataFrame:
@@ -79,8 +82,8 @@ def sign(documents: DataFrame, units: Units, banding: Banding, count_shingles: b
     return signed.withColumn("node", F.monotonically_increasing_id())
 
 
-def shared_keys(signatures: DataFrame, n_keys: int, workspace: Workspace) -> Iterator[DataFrame]:
-    """Signatures once for each ``key`` among their first ``n_keys`` that another may have too.
+def shared_keys(signatures: DataFrame, n_keys: int, workspace: Workspace) -> list[Turn]:
+    """Turns that repeat a signature for each ``key`` among its first ``n_keys`` that another may have too.
 
     Most keys are unique. Finding the others takes a shuffle of bare keys in sorted arrays, which
     is far cheaper than one of rows. They come in as many turns as their Bloom filters need.
@@ -90,11 +93,14 @@ def shared_keys(signatures: DataFrame, n_keys: int, workspace: Workspace) -> Ite
     arrays = signatures.select("keys").mapInArrow(deal, "shard long, keys array<long>")
     shared = workspace.stage(arrays.groupBy("shard").applyInArrow(_repeated_keys, "key long"))
     n_turns = min(shared.count() // FILTER_CAPACITY + 1, n_keys)
-    entries = signatures.selectExpr("*", f"posexplode(slice(keys, 1, {n_keys})) AS (place, key)")
-    entries = with_columns(entries, key=f"shiftleft(bigint(key), {_PLACE_BITS}) | place")
-    for turn in range(n_turns):
-        in_turn = f"(key & {2**_PLACE_BITS - 1}) % {n_turns} = {turn}"
-        yield entries.where(in_turn).where(may_occur_in(shared.where(in_turn), "key"))
+
+    def entries(in_turn: Sql, is_shared: Column, rows: DataFrame) -> DataFrame:
+        rows = rows.selectExpr("*", f"posexplode(slice(keys, 1, {n_keys})) AS (place, key)")
+        rows = with_columns(rows, key=f"shiftleft(bigint(key), {_PLACE_BITS}) | place")
+        return rows.where(in_turn).where(is_shared)
+
+    turns = (f"(key & {2**_PLACE_BITS - 1}) % {n_turns} = {turn}" for turn in range(n_turns))
+    return [partial(entries, in_turn, may_occur_in(shared.where(in_turn), "key")) for in_turn in turns]
 
 
 def similarity_classes(
@@ -127,13 +133,19 @@ def _candidate_clusters(
 ) -> DataFrame:
     most_bits = _sketch_limit(banding.n_keys * banding.key_hashes, threshold)
     matcher = partial(_close_sketches, most_bits=most_bits)
-    links = []
-    for buckets in banding.buckets(signatures, workspace):
-        sample = buckets.where(f"pmod(hash(node), {_BUCKET_SAMPLE_STEP}) = 0")
+    rows, clusters = with_columns(signatures.select("node", "keys", *SKETCH), member="node"), None
+    for turn in banding.turns(signatures, workspace):
+        current = rows
+        if clusters is not None:
+            # Members of a cluster go by its name, so that later buckets do not link them all over again.
+            renamed = with_columns(attach(rows, clusters, "node"), node="coalesce(root, node)")
+            current = workspace.stage(renamed)
+        members = turn(current).selectExpr("group", "node", "member", "1 AS weight", *SKETCH)
+        sample = members.where(f"pmod(hash(member), {_BUCKET_SAMPLE_STEP}) = 0")
         weights = sample.selectExpr("group", f"{_BUCKET_SAMPLE_STEP} AS weight")
-        members = with_columns(buckets, weight="1")
-        links.append(spanning_links(members, weights, matcher, BLOCK_SIGNATURES, workspace))
-    return components(stack(links), workspace)
+        links = spanning_links(members, weights, matcher, BLOCK_SIGNATURES, workspace)
+        clusters = components(links if clusters is None else links.union(clusters), workspace)
+    return clusters
 
 
 def _confirmed_classes(
@@ -141,7 +153,7 @@ def _confirmed_classes(
 ) -> DataFrame:
     texts = units.texts(documents, wanted).dropDuplicates(["item"]).join(wanted, "item")
     weight = f"octet_length(text) + {_BYTES_PER_CANDIDATE} AS weight"
-    members = workspace.stage(texts.selectExpr("group", "node", "text", weight))
+    members = workspace.stage(texts.selectExpr("group", "node", "node AS member", "text", weight))
 
     def matcher(rows: pa.RecordBatch) -> Callable:
         return units.shingles(rows["text"]).similar(threshold)

@@ -1,14 +1,14 @@
 """Near-duplicate documents by MinHash with tensored banding (Christiani, 2019)."""
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tractmark.functions.basics import array, named
-from tractmark.llm.minhash import SKETCH, shared_keys, sign, similarity_classes
+from tractmark.functions.basics import array, named, with_columns
+from tractmark.llm.minhash import Turn, shared_keys, sign, similarity_classes
 from tractmark.llm.shingles import Shingles, word_shingles
 from tractmark.llm.tables import DOCUMENT_KEY, Workspace, attach, keyed_texts, may_occur_in, packed, unpacked
 
@@ -31,11 +31,17 @@ class TensoredBanding:
         self.n_keys = 2 * self.collection_size
         self.key_hashes = half_hashes
 
-    def buckets(self, signatures: DataFrame, workspace: Workspace) -> Iterator[DataFrame]:
-        keys = array(f"xxhash64(key, keys[{second}])" for second in range(self.collection_size, self.n_keys))
+    def turns(self, signatures: DataFrame, workspace: Workspace) -> list[Turn]:
+        """One table per first half comes first. Those connect most groups, and spare the rest that work."""
+        size = self.collection_size
+
+        def tables(firsts: Turn, shifts: range, rows: DataFrame) -> DataFrame:
+            keys = array(f"xxhash64(key, keys[{size} + (place + {shift}) % {size}])" for shift in shifts)
+            return with_columns(firsts(rows), group=f"explode({keys})")
+
         # A first half that no other document has would be alone in every table that it is part of.
-        for firsts in shared_keys(signatures, self.collection_size, workspace):
-            yield firsts.selectExpr(f"explode({keys}) AS group", "node", *SKETCH)
+        shared = shared_keys(signatures, size, workspace)
+        return [partial(tables, firsts, shifts) for shifts in (range(1), range(1, size)) for firsts in shared]
 
 
 @dataclass(frozen=True)
