@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tractmark.operators.joins import latest
-from tractmark.sources.location_csv import DELIVERY_ORDER, LINE_KEY, bad_lines, good_lines, parse_lines
+from tractmark.sources.location_csv import DELIVERY_ORDER, bad_lines, good_lines, parse_lines
 from tractmark.sources.store import TableStore
 from tractmark.streaming.sinks import BY_LOCATION, LiveTable, distinct_rows
 
