@@ -3,7 +3,8 @@
 Cutting a text changes its last tokens, so these counts cannot be read off the whole text's tokens,
 and a longer prefix may have fewer. They come from a dynamic programme: the encoding of a prefix is
 that of a shorter prefix plus one token, the only token ending there that BPE would not merge with
-the last token before it.
+the last token before it. The time is linear in the text, except within an unbroken run of letters that
+normalisation has to compose with their accents.
 """
 
 import re
