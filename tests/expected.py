@@ -12,11 +12,13 @@ from tractmark.schemas import INPUT_TABLES
 
 
 class Expected:
-    """The tables of one input folder, and each SQL file's rows, computed once."""
+    """The tables of one input folder, and each SQL file's rows, computed once unless they are ``given``."""
 
-    def __init__(self, folder: str):
+    def __init__(self, folder: str, **given: pa.Table):
         self.connection = duckdb.connect(config={"threads": 4})
-        self._computed = set(INPUT_TABLES)
+        self._computed = {*INPUT_TABLES, *given}
+        for name, rows in given.items():
+            self.connection.from_arrow(rows).create(name)
         for table in INPUT_TABLES:
             path = Path(folder) / f"{table}.parquet"
             self.connection.execute(f"CREATE VIEW {table} AS FROM '{path}'")

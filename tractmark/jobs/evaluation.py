@@ -3,15 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tractmark.concurrency import run_together
-from tractmark.operators.joins import stack
-from tractmark.plans import evaluation
-from tractmark.plans.comparison import best_available, truth_of
+from tractmark.plans import evaluation, report_sets, updates
+from tractmark.plans.comparison import best_available
 from tractmark.plans.evaluation import per_reply
 from tractmark.plans.locations import qc_totals
 from tractmark.plans.reporting import write_reports
 from tractmark.plans.stages import Stages
 from tractmark.plans.study import Study
-from tractmark.sources.scratch import stage
 from tractmark.sources.store import TableStore
 
 
@@ -99,32 +97,21 @@ def evaluation_report(
 
     Reads the stored ``comparison`` and ``best_available``, building them if need be.
     """
+    return report_sets.write_evaluation(Stages(Study(spark, input_dir), TableStore(spark, output_dir)))
+
+
+def refresh_impact_report(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Refresh the stored ``comparison`` from the request log, and show each main figure before and after.
+
+    Builds the comparison if need be, and writes the five reports of the refreshed one. Run again
+    without new replies, it finds that nothing moves.
+    """
     study, store = Study(spark, input_dir), TableStore(spark, output_dir)
     stages = Stages(study, store)
-    comparison = stages.comparison()
-    # Several reports start from each of these, so the comparison is regrouped only once for each.
-    shared = {
-        "chosen": stages.best_available,
-        "replies": lambda: stage(per_reply(comparison)),
-        "truth": lambda: stage(truth_of(comparison)),
-        "outlines": lambda: study.layers.map_states,
-    }
-    chosen, replies, truth, outlines = run_together(spark, shared).values()
-    points, states = evaluation.reference_points(truth), study.layers.areas("state_cb")
-    checked = truth.selectExpr("lat_input AS latitude", "input_qc_fail AS qc_fail")
-    unplaced = study.locations.select("latitude").where("latitude IS NULL")
-    reports = {
-        "rating_density": lambda: evaluation.rating_density(comparison),
-        "precision_profile": lambda: evaluation.precision_profile(comparison),
-        "rating_profile": lambda: evaluation.rating_profile(comparison),
-        "class_scorecard": lambda: evaluation.class_scorecard(comparison),
-        "best_available_report": lambda: evaluation.best_available_report(chosen),
-        "spatial_accuracy": lambda: evaluation.spatial_accuracy(replies),
-        "match_rate": lambda: evaluation.match_rate(replies),
-        "tract_concordance": lambda: evaluation.tract_concordance(replies),
-        "state_class_counts": lambda: evaluation.state_class_counts(points, states, outlines),
-        "region_extents": lambda: evaluation.region_extents(points),
-        "class_counts": lambda: evaluation.class_counts(points),
-        "qc_counts": lambda: qc_totals(stack([checked, unplaced])),
-    }
-    return evaluation.headline_figures(write_reports(store, reports))
+    before, log = stages.comparison(), study.inputs.read("geocoder_responses")
+    after = stages.write_comparison(updates.refresh_comparison(before, log, study.layers.tracts))
+    studies = (Study(spark, input_dir, comparison=rows) for rows in (before, after))
+    old, new = map(report_sets.main_reports, studies)
+    return report_sets.changes(run_together(spark, old), write_reports(store, new))

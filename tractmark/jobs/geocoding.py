@@ -6,10 +6,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tractmark.concurrency import run_together
-from tractmark.functions.basics import with_columns
+from tractmark.functions.basics import named, with_columns
 from tractmark.geocoders import ALL_GEOCODERS, GEOCODERS
 from tractmark.plans import candidates, geocoding, locations, updates
 from tractmark.plans.address_parsing import address_components
+from tractmark.plans.report_sets import write_evaluation
+from tractmark.plans.stages import Stages
 from tractmark.plans.study import Study
 from tractmark.schemas import CANDIDATE_KEY, REPLY_KEY
 from tractmark.sources import responses
@@ -79,6 +81,37 @@ def geocode_locations(
     return geocoding.outcomes(replies)
 
 
+def rerun_study(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    transport: geocoding.Transport | None = None,
+    base_urls: Mapping[str, str] | None = None,
+    pace: geocoding.Pace | None = None,
+) -> DataFrame:
+    """Geocode every address anew, then build every stage and the evaluation from those answers alone.
+
+    Writes ``locations`` and the tables of :func:`geocode_locations`, ``rebuild_analytic_tables`` and
+    ``evaluation_report``. Returns the latter's figures with each geocoder's tries, misses and errors.
+    Inputs are checked before the first request, and a resumed run asks for no stored reply again.
+    """
+    given, store = Study(spark, input_dir), TableStore(spark, output_dir)
+    given.inputs.check("locations", "census_areas", "tribal_areas", "ruca_sheet")
+    store.ensure("locations", [given.inputs.signature("locations")], lambda: given.locations)
+    outcomes = geocode_locations(spark, input_dir, str(store.root), transport, base_urls, pace)
+
+    written = ["locations", *(geocoder.table for geocoder in GEOCODERS.values())]
+    stages = Stages(Study(spark, input_dir, overrides={name: store.paths(name) for name in written}), store)
+    stages.rebuild()
+    figures = write_evaluation(stages)
+    effort = named(
+        n_tries="sum(tries)",
+        n_no_match="count_if(outcome = 'no_match')",
+        n_errors="count_if(outcome = 'error')",
+    )
+    return outcomes.groupBy("geocoder").agg(*effort).join(figures, "geocoder")
+
+
 def retry_missed_geocodes(
     spark: SparkSession,
     input_dir: str,

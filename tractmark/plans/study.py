@@ -1,6 +1,6 @@
 """A study: one folder of inputs, and the tables that most jobs derive from it."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,11 +32,20 @@ class Study:
 
     If a job has stored a ``comparison`` in the folder, reports are made from that, with any refresh
     it has had. The geocoders' own tables are then not needed; if they are there and have changed
-    since, they count instead.
+    since, they count instead. A ``comparison`` that is stored elsewhere may be given in its place,
+    and ``overrides`` names the Parquet paths of input tables that lie elsewhere.
     """
 
-    def __init__(self, spark: SparkSession, input_dir: str, geocoders: Sequence[str] = ALL_GEOCODERS):
-        self.inputs = InputFolder(spark, input_dir)
+    def __init__(
+        self,
+        spark: SparkSession,
+        input_dir: str,
+        geocoders: Sequence[str] = ALL_GEOCODERS,
+        comparison: DataFrame | None = None,
+        overrides: Mapping[str, list[str]] | None = None,
+    ):
+        self._given = comparison
+        self.inputs = InputFolder(spark, input_dir, overrides)
         self.layers = Layers(self.inputs)
         self.geocoders = geocoders
 
@@ -49,6 +58,11 @@ class Study:
         tables = {name: geocoder_named(name).table for name in self.geocoders}
         return normalize({name: self.inputs.read(table) for name, table in tables.items()})
 
+    @cached_property
+    def current_candidates(self) -> DataFrame:
+        """The candidates of the stored comparison if there is one, otherwise the geocoders' own."""
+        return self.candidates if self._stored is None else candidates_of(self.comparison())
+
     @cached_property
     def long_replies(self) -> bool:
         """Whether plans must allow for a location with very many candidates; checked once."""
@@ -56,7 +70,7 @@ class Study:
 
     @cached_property
     def _stored(self) -> DataFrame | None:
-        return self.inputs.derived("comparison", INPUTS)
+        return self.inputs.derived("comparison", INPUTS) if self._given is None else self._given
 
     def enrich(
         self, locations: DataFrame, check: bool = False, tracts: bool = False, classes: bool = False

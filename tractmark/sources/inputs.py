@@ -1,7 +1,7 @@
 """The folder of input tables."""
 
 import hashlib
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -28,18 +28,21 @@ class InputFolder:
     """Input tables, each a Parquet file or folder named ``<table>.parquet``, or else in raw form.
 
     A table of the same name that a job has written to the folder takes precedence over both, so
-    jobs can be chained by using one folder for input and output.
+    jobs can be chained by using one folder for input and output. The tables in ``overrides``, given
+    by their Parquet paths, take precedence over anything in the folder.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, overrides: Mapping[str, list[str]] | None = None):
         self.spark = spark
+        self._overrides = overrides or {}
         self._written = TableStore(spark, str(folder))
         self.root = self._written.root
         self._signatures: dict[str, str] = {}
 
     def parquet_paths(self, table: str) -> list[str]:
         """Where the table lies as Parquet; nowhere if it is only there in raw form, or not at all."""
-        return self._written.paths(table) or self._if_present(f"{table}.parquet")
+        given = self._overrides.get(table) or self._written.paths(table)
+        return given or self._if_present(f"{table}.parquet")
 
     def paths(self, table: str) -> list[str]:
         """Where the table lies in whichever form is read. Raises :class:`InputError` if nowhere."""
