@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from tractmark.functions.basics import Sql, array, named, quoted, struct, with_columns
 from tractmark.functions.text import percent_encoded
 from tractmark.geocoders import ALL_GEOCODERS, BUSY_STATUSES, STATUS_OK, geocoder_named
-from tractmark.operators.joins import with_group_values
+from tractmark.operators.joins import lookup, with_group_values
 from tractmark.schemas import INT, LONG, REPLY_KEY, STRING, record
 from tractmark.sources.responses import RESPONSE_ORDER, with_candidate_count
 from tractmark.sources.scratch import stage
@@ -131,8 +131,10 @@ def collect_shared_replies(
     marked = stage(mark_repeats(requests))
     firsts = marked.where("location_id = first_location_id").select(*requests.columns)
     replies = collect_replies(firsts, transport, store, table, pace)
-    sent = replies.withColumnRenamed("location_id", "first_location_id")
-    return marked.drop("request").join(sent, ["first_location_id", "geocoder"]).select(*replies.columns)
+    sent = with_columns(replies, _call=struct(sender="location_id", geocoder="geocoder")).drop("location_id")
+    call = struct(sender="first_location_id", geocoder="geocoder")
+    asking = marked.select("location_id", *named(_call=call))
+    return lookup(asking, sent, "_call", "location_id").select(*replies.columns)
 
 
 def outcomes(replies: DataFrame) -> DataFrame:
