@@ -56,6 +56,13 @@ def rating_error_smooth(spark: SparkSession, input_dir: str) -> DataFrame:
     return exploration.rating_error_smooth(Study(spark, input_dir, ["postgis"]).exploration())
 
 
+def error_trend_bands(spark: SparkSession, input_dir: str, level: float = 0.95) -> DataFrame:
+    """Put confidence bands around the lines and curves of error against confidence."""
+    rows = Study(spark, input_dir, ["postgis", "degauss"]).exploration().where("gc_diff_m IS NOT NULL")
+    errors = stage(rows.select("postgis_rating", "degauss_precision", "degauss_score", "gc_diff_m"))
+    return exploration.trend_bands(errors, level)
+
+
 def error_box_stats(spark: SparkSession, input_dir: str) -> DataFrame:
     """Compute box plots of error up to 1,000 m by geocoder, class and multiplicity."""
     study = Study(spark, input_dir)
@@ -78,7 +85,7 @@ def approx_error_quantiles(spark: SparkSession, input_dir: str) -> DataFrame:
     """Estimate each geocoder's median and tail errors for every state and nationwide."""
     study = Study(spark, input_dir)
     trusted = study.trusted_truth(tracts=True)
-    rows = compare(trusted, without_zip_matches(study.candidates), long_replies=study.long_replies)
+    rows = compare(trusted, without_zip_matches(study.current_candidates), long_replies=study.long_replies)
     return exploration.sketched_error_quantiles(rows)
 
 

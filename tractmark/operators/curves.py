@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tractmark.functions.basics import Sql, array, named, with_columns
+from tractmark.functions.student import critical_t
 from tractmark.operators.joins import broadcast_if_small, join_groups
 from tractmark.operators.quantiles import Q25, Q75, summarize
 from tractmark.schemas import DOUBLE
@@ -55,7 +56,31 @@ def smooth_curve(rows: DataFrame, by: Sequence[str], x: str, y: str) -> DataFram
 
     Spark sums the normal equations, and only that six-by-six system is solved in Python.
     """
-    means = stage(rows.groupBy(*by, x).agg(*named(n="count(*)", mean_y=f"avg({y})")))
+    return _fit_splines(rows, by, x, y).select(*by, x, "n", "mean_y", "fitted")
+
+
+def smooth_band(rows: DataFrame, by: Sequence[str], x: str, y: str, level: float = 0.95) -> DataFrame:
+    """The ``fitted`` values of :func:`smooth_curve`, with the ``margin`` of their pointwise intervals.
+
+    ``n`` counts the rows of the whole group. The margin is null if they are too few to show any scatter.
+    """
+    curve = stage(_fit_splines(rows, by, x, y))
+    totals = named(
+        _total="sum(n)",
+        _degrees=f"sum(n) - least(count(*), {len(_KNOTS)})",
+        _residuals="sum(n * (_variance + pow(mean_y - fitted, 2)))",
+    )
+    scatter = stage(curve.groupBy(*by).agg(*totals).withColumn("_t", critical_t("_degrees", level)))
+    # A leverage lies within these bounds, which rounding in a nearly singular system could overstep.
+    leverage = "least(greatest(_leverage, 1 / _total), 1 / n)"
+    margin = f"_t * sqrt({leverage} * try_divide(_residuals, _degrees))"
+    banded = with_columns(join_groups(curve, broadcast_if_small(scatter), by), margin=margin)
+    return banded.select(*by, x, *named(n="_total"), "fitted", "margin")
+
+
+def _fit_splines(rows: DataFrame, by: Sequence[str], x: str, y: str) -> DataFrame:
+    moments = named(n="count(*)", mean_y=f"avg({y})", _variance=f"var_pop({y})")
+    means = stage(rows.groupBy(*by, x).agg(*moments))
     ranges = means.groupBy(*by).agg(*named(_low=f"double(min({x}))", _high=f"max({x})"))
     terms = _spline_terms("_share")
     design = (
@@ -66,10 +91,14 @@ def smooth_curve(rows: DataFrame, by: Sequence[str], x: str, y: str) -> DataFram
     columns = [f"_terms[{i}]" for i in range(len(terms))]
     sums = array(f"sum(n * {left} * {right})" for left in columns for right in [*columns, "mean_y"])
     solve = F.pandas_udf(_solve_normal_equations, ArrayType(DOUBLE))
-    fits = design.groupBy(*by).agg(solve(F.expr(sums)).alias("_weights"))
-    fitted = " + ".join(f"{column} * _weights[{i}]" for i, column in enumerate(columns))
+    fits = design.groupBy(*by).agg(solve(F.expr(sums)).alias("_solution"))
+    fitted, *whitened = (
+        " + ".join(f"{column} * _solution[{row * len(columns) + i}]" for i, column in enumerate(columns))
+        for row in range(len(columns) + 1)
+    )
+    leverage = " + ".join(f"pow({part}, 2)" for part in whitened)
     curve = join_groups(design, broadcast_if_small(fits), by)
-    return curve.select(*by, x, "n", "mean_y", *named(fitted=fitted))
+    return curve.select(*means.columns, *named(fitted=fitted, _leverage=leverage))
 
 
 def _spline_terms(x: Sql) -> list[Sql]:
@@ -82,9 +111,14 @@ def _spline_terms(x: Sql) -> list[Sql]:
 
 
 def _solve_normal_equations(systems: pd.Series) -> pd.Series:
+    """The weights, and after them the rows of a square root of the system's pseudo-inverse."""
+
     def solve(sums: np.ndarray) -> np.ndarray:
         system = sums.reshape(len(_KNOTS), -1)
         # With few distinct x the system is singular, and any of its solutions fits them equally.
-        return np.linalg.lstsq(system[:, :-1], system[:, -1])[0]
+        weights, _, rank, scales = np.linalg.lstsq(system[:, :-1], system[:, -1])
+        root = np.zeros((len(_KNOTS), len(_KNOTS)))
+        root[:rank] = np.linalg.svd(system[:, :-1]).Vh[:rank] / np.sqrt(scales[:rank, None])
+        return np.append(weights, root)
 
     return systems.map(solve)

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 
 from tractmark.functions.basics import Sql, array, is_one_of, named, quoted, struct, with_columns
 from tractmark.functions.classes import state_fips
+from tractmark.functions.student import critical_t
 from tractmark.functions.tiers import confidence_band
 from tractmark.geocoders import STREET_LEVEL_PRECISIONS
-from tractmark.operators.curves import smooth_curve
+from tractmark.operators.curves import smooth_band, smooth_curve
 from tractmark.operators.joins import with_group_values
 from tractmark.operators.quantiles import MEDIAN, Quantile, box_stats, summarize
 from tractmark.plans.candidates import IS_NO_ZIP_MATCH, spread_by
@@ -21,6 +22,8 @@ PLOT_LIMIT_M = 1000
 _IS_STREET_LEVEL = is_one_of("degauss_precision", STREET_LEVEL_PRECISIONS)
 # Sketched quantiles are off by at most one part in this many ranks.
 _SKETCH_ACCURACY = 10_000
+_POINTS_PER_LINE = 80
+_LEAST_ROWS_FOR_CURVE_BAND = 30
 
 
 def truncated(error_m: Sql) -> Sql:
@@ -69,23 +72,7 @@ def score_error_r2(comparison: DataFrame) -> DataFrame:
 
 def score_error_trend(comparison: DataFrame) -> DataFrame:
     """Least-squares lines of error on the DeGAUSS score, per match type and scale."""
-    points = _on_both_scales(comparison.where(f"{_IS_STREET_LEVEL} AND degauss_score IS NOT NULL"))
-    moments = named(
-        n="count(*)",
-        mean_x="avg(degauss_score)",
-        mean_y="avg(y)",
-        var_x="if(min(degauss_score) < max(degauss_score), var_pop(degauss_score), NULL)",
-        var_y="var_pop(y)",
-        covariance="covar_pop(degauss_score, y)",
-    )
-    unexplained = "greatest(var_y - slope * covariance, 0)"
-    line = named(
-        slope="try_divide(covariance, var_x)",
-        intercept="mean_y - slope * mean_x",
-        slope_se=f"sqrt(try_divide({unexplained}, (n - 2) * var_x))",
-    )
-    keys = ["degauss_precision", "error_scale"]
-    return points.groupBy(*keys).agg(*moments).select(*keys, "n", *line)
+    return _score_lines(comparison).drop("min_x", "mean_x", "max_x", "var_x")
 
 
 def rating_error_smooth(comparison: DataFrame) -> DataFrame:
@@ -94,6 +81,38 @@ def rating_error_smooth(comparison: DataFrame) -> DataFrame:
     return smooth_curve(points, ["error_scale"], "postgis_rating", "y")
 
 
+def trend_bands(comparison: DataFrame, level: float = 0.95) -> DataFrame:
+    """Pointwise confidence intervals along :func:`score_error_trend` and :func:`rating_error_smooth`.
+
+    Lines are drawn on an even grid, and curves at each rating; a curve from few rows gets no bounds.
+    """
+    last = _POINTS_PER_LINE - 1
+    along_line = named(
+        panel="concat('degauss ', degauss_precision)",
+        x=f"if(grid_no = {last}, max_x, min_x + grid_no * (max_x - min_x) / {last})",
+        fitted="intercept + slope * x",
+        margin="t * slope_se * sqrt(var_x + pow(x - mean_x, 2))",
+    )
+    lines = (
+        _score_lines(comparison)
+        .where("slope_se IS NOT NULL")
+        .withColumn("t", critical_t("n - 2", level))
+        .transform(with_columns, grid_no=f"explode(sequence(0, {last}))")
+        .select("error_scale", "grid_no", "n", *along_line)
+    )
+    along_curve = named(
+        panel="'postgis'",
+        grid_no="row_number() OVER (PARTITION BY error_scale ORDER BY postgis_rating) - 1",
+        x="double(postgis_rating)",
+        margin=f"if(n >= {_LEAST_ROWS_FOR_CURVE_BAND}, margin, NULL)",
+    )
+    rated = _on_both_scales(comparison.where("postgis_rating IS NOT NULL"))
+    curves = smooth_band(rated, ["error_scale"], "postgis_rating", "y", level)
+    fits = lines.unionByName(curves.select("error_scale", "n", "fitted", *along_curve))
+    bounds = named(low="fitted - margin", high="fitted + margin")
+    return fits.select("panel", "error_scale", "grid_no", "x", "n", "fitted", *bounds)
+
+
 def error_boxes(comparison: DataFrame, long_replies: bool = True) -> DataFrame:
     """Box plots per geocoder, in one pass over the full comparison.
 
@@ -163,6 +182,29 @@ def _error_measures(error: str) -> dict[str, Sql | Quantile]:
     }
 
 
+def _score_lines(comparison: DataFrame) -> DataFrame:
+    points = _on_both_scales(comparison.where(f"{_IS_STREET_LEVEL} AND degauss_score IS NOT NULL"))
+    moments = named(
+        n="count(*)",
+        min_x="min(degauss_score)",
+        mean_x="avg(degauss_score)",
+        max_x="max(degauss_score)",
+        mean_y="avg(y)",
+        var_x="if(min(degauss_score) < max(degauss_score), var_pop(degauss_score), NULL)",
+        var_y="var_pop(y)",
+        covariance="covar_pop(degauss_score, y)",
+    )
+    unexplained = "greatest(var_y - slope * covariance, 0)"
+    line = named(
+        slope="try_divide(covariance, var_x)",
+        intercept="mean_y - slope * mean_x",
+        slope_se=f"sqrt(try_divide({unexplained}, (n - 2) * var_x))",
+    )
+    keys = ["degauss_precision", "error_scale"]
+    fits = points.groupBy(*keys).agg(*moments)
+    return fits.select(*keys, "n", *line, "min_x", "mean_x", "max_x", "var_x")
+
+
 def _on_both_scales(comparison: DataFrame) -> DataFrame:
     """Each error as ``y`` on every ``error_scale`` that can show it."""
     scales = array(
