@@ -7,13 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from tractmark.concurrency import run_together
 from tractmark.functions.basics import named, quoted
 from tractmark.operators.joins import stack
+from tractmark.operators.nearest_area import with_nearest_area
 from tractmark.plans import comparison, stages, updates
 from tractmark.plans.comparison import POINT_COLUMNS
 from tractmark.plans.stages import Stages
 from tractmark.plans.study import Study
 from tractmark.schemas import CANDIDATE_KEY
+from tractmark.sources.geoparquet import read_geoparquet, write_geoparquet
 from tractmark.sources.store import TableStore
-from tractmark.sources.wkb_tables import decode_points, encode_points
+from tractmark.sources.wkb_tables import decode_points, encode_points, point_extent
 
 
 def classify_locations(
@@ -39,6 +41,13 @@ def assign_census_tracts(
     return stack(run_together(spark, writes).values())
 
 
+def nearest_tract_fallback(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Find the nearest 2020 tract, and how far it is, for every point that no tract holds."""
+    study = Study(spark, input_dir)
+    strays, tracts = stages.points_without_tract(study), study.layers.areas("tract_2020")
+    return with_nearest_area(strays, "lat", "lon", tracts).drop("lat", "lon")
+
+
 def build_comparison(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -125,6 +134,38 @@ def export_comparison_wkb(
     return decode_points(exported, POINT_COLUMNS).select(*CANDIDATE_KEY, *shown)
 
 
+def exchange_geoparquet(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish three stage tables as GeoParquet, and describe each geometry column as read back.
+
+    Writes ``comparison_geoparquet``, ``best_available_geoparquet`` and ``centroid_geoparquet`` from
+    the stored stages, which are built first if need be.
+    """
+    store = TableStore(spark, output_dir)
+    stored = Stages(Study(spark, input_dir), store)
+
+    def publish(name: str, rows: DataFrame) -> DataFrame:
+        points = [column for column in POINT_COLUMNS if column in rows.columns]
+        table = read_geoparquet(spark, write_geoparquet(store, f"{name}_geoparquet", rows, points))
+        return stack(
+            point_extent(table.rows, column).select(
+                *named(table_name=quoted(name), geometry_column=quoted(column)),
+                *named(is_primary=str(column == table.primary_column), encoding=quoted(encoding)),
+                "*",
+            )
+            for column, encoding in table.encodings.items()
+        )
+
+    tables = {
+        "comparison": stored.comparison(),
+        "best_available": stored.best_available(),
+        "centroid": stored.centroid(),
+    }
+    exports = {name: partial(publish, name, rows) for name, rows in tables.items()}
+    return stack(run_together(spark, exports).values())
+
+
 def assign_candidate_tiers(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show every candidate's tier under each of the four sets of rules."""
     return comparison.candidate_tiers(Study(spark, input_dir).comparison(tracts=True))

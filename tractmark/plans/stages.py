@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from tractmark.concurrency import run_together
 from tractmark.functions.basics import named, quoted
+from tractmark.functions.geometry import is_point
 from tractmark.geocoders import ALL_GEOCODERS
 from tractmark.operators.joins import assert_unique, stack
 from tractmark.plans.candidates import with_tract
@@ -33,6 +34,16 @@ def tract_table(study: Study, source: str) -> DataFrame:
     return located.select(*named(source=quoted(source)), "location_id", "result_id", "tract_geoid")
 
 
+def points_without_tract(study: Study) -> DataFrame:
+    """The rows of all :func:`tract_table` whose point, given as ``lat`` and ``lon``, no tract holds."""
+    true = named(source=quoted(TRUE_POINTS), result_id="0", lat="latitude", lon="longitude")
+    found = named(source="geocoder", result_id="result_id", lat="lat_gc", lon="long_gc")
+    both = [study.locations.select("location_id", *true), study.candidates.select("location_id", *found)]
+    points = stack(both).where(is_point("lat", "lon"))
+    located = study.layers.tracts.first_holding(points, "lat", "lon", "tract_geoid")
+    return located.where("tract_geoid IS NULL").select("source", "location_id", "result_id", "lat", "lon")
+
+
 class Stages:
     """The stage tables of one study in one store.
 
@@ -62,6 +73,12 @@ class Stages:
         choose = partial(best_available, self.comparison())
         return self.store.ensure("best_available", self._sources("comparison"), choose)
 
+    def centroid(self) -> DataFrame:
+        """The stored centroid table, built first if it is missing or stale."""
+        chosen, layers = self.best_available(), self.study.layers
+        sources = self._sources("best_available")
+        return self.store.ensure("centroid", sources, lambda: centroid_table(chosen, layers.tracts))
+
     def rebuild(self) -> dict[str, DataFrame]:
         """Bring every stage up to date, each from the tables of the stages before it."""
         study, ensure = self.study, self.store.ensure
@@ -74,11 +91,7 @@ class Stages:
         )
         join = partial(self._join_stages, tables)
         tables["comparison"] = ensure("comparison", self._sources(*lookups), join)
-        tables["best_available"] = chosen = self.best_available()
-        tables["centroid"] = ensure(
-            "centroid", self._sources("best_available"), lambda: centroid_table(chosen, study.layers.tracts)
-        )
-        return tables
+        return tables | {"best_available": self.best_available(), "centroid": self.centroid()}
 
     def _sources(self, *stages: str) -> list[str]:
         folders = [folder for name in stages for folder in self.store.paths(name)]

@@ -16,11 +16,14 @@ _DATUMS = {
     "WGS1984": WGS84,
     "WGS84": WGS84,
     "WORLDGEODETICSYSTEM1984": WGS84,
+    "WORLDGEODETICSYSTEM1984ENSEMBLE": WGS84,
     "DNORTHAMERICAN1983": NAD83,
     "NAD83": NAD83,
     "NORTHAMERICAN1983": NAD83,
     "NORTHAMERICANDATUM1983": NAD83,
 }
+# The registered codes of the two systems.
+_CODES = {"EPSG:4326": WGS84, "OGC:CRS84": WGS84, "EPSG:4269": NAD83, "OGC:CRS83": NAD83}
 _UNPROJECTED = re.compile(r'\W*GEOG(?:CS|CRS)\s*\[.*?DATUM\s*\[\s*"([^"]*)"', re.DOTALL)
 
 
@@ -31,7 +34,17 @@ class CrsError(ValueError):
 def crs_of_wkt(text: str) -> str | None:
     """The supported system that a well-known text describes, if any."""
     match = _UNPROJECTED.match(text.upper())
-    return _DATUMS.get(re.sub(r"[^A-Z0-9]", "", match[1])) if match else None
+    return _datum(match[1]) if match else None
+
+
+def crs_of_projjson(description: dict) -> str | None:
+    """The supported system that a PROJJSON object describes, if any."""
+    if description.get("type", "GeographicCRS") != "GeographicCRS":
+        return None
+    if datum := description.get("datum") or description.get("datum_ensemble"):
+        return _datum(datum["name"])
+    code = description.get("id", {})
+    return _CODES.get(f"{code.get('authority')}:{code.get('code')}")
 
 
 def with_crs(rows: DataFrame, column: str, crs: str = WGS84) -> DataFrame:
@@ -45,3 +58,7 @@ def align_crs(rows: DataFrame, column: str, crs: str = WGS84) -> DataFrame:
     if not {declared, crs} <= {WGS84, NAD83}:
         raise CrsError(f"cannot bring {column} from {declared or 'an undeclared system'} to {crs}")
     return with_crs(rows, column, crs)
+
+
+def _datum(name: str) -> str | None:
+    return _DATUMS.get(re.sub(r"[^A-Z0-9]", "", name.upper()))

@@ -27,6 +27,10 @@ class SharedPath:
     def __truediv__(self, name: str) -> "SharedPath":
         return SharedPath(self.spark, f"{self._text.rstrip('/')}/{name}")
 
+    def uri(self) -> str:
+        """The full address, by which other libraries find the same place."""
+        return self._fs.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 

@@ -69,6 +69,14 @@ class TableStore:
         """
         return self._commit(name, rows, [], partition_by, built_from)
 
+    def write_files(self, name: str, schema: StructType, save: Callable[[SharedPath], None]) -> str:
+        """Replace the table by the Parquet files that ``save`` puts in a new folder; return that folder."""
+        version = f"v{self.next_version(name):06d}"
+        folder = self.root / f"{name}/{version}"
+        save(folder)
+        _complete(folder, [version], (), schema)
+        return str(folder)
+
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to an unpartitioned table, or start one, and return all of it."""
         manifest = self._manifest(name) or {"versions": [], "built_from": []}
@@ -124,13 +132,7 @@ class TableStore:
             dealt = with_columns(rows, part=part).hint("rebalance", "part")
             dealt.write.parquet(str(folder), partitionBy="part")
             added = [f"{version}/{child}" for child in folder.names() if child.startswith("part=")]
-        manifest = {
-            "versions": [*kept, *added],
-            "built_from": list(built_from),
-            "schema": rows.schema.jsonValue(),
-        }
-        (folder / _MANIFEST).write_text(json.dumps(manifest))
-        log.info("wrote %s", folder)
+        _complete(folder, [*kept, *added], built_from, rows.schema)
         return self.read(name)
 
     def _versions(self, name: str) -> list[str]:
@@ -149,5 +151,11 @@ class TableStore:
         return None
 
 
+def _complete(folder: SharedPath, versions: list[str], built_from: Sequence[str], schema: StructType) -> None:
+    manifest = {"versions": versions, "built_from": list(built_from), "schema": schema.jsonValue()}
+    (folder / _MANIFEST).write_text(json.dumps(manifest))
+    log.info("wrote %s", folder)
+
+
 def _part_endings(parts: Sequence[int]) -> tuple[str, ...]:
     return tuple(f"/part={part}" for part in parts)

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from tractmark.functions.basics import identifier, named
 from tractmark.functions.wkb import point_from_wkb, point_to_wkb
 from tractmark.sources.crs import WGS84, align_crs, with_crs
 
@@ -21,3 +22,10 @@ def decode_points(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     for column in columns:
         rows = align_crs(rows, column)
     return rows.withColumns({f"{column}_point": point_from_wkb(column) for column in columns})
+
+
+def point_extent(rows: DataFrame, column: str) -> DataFrame:
+    """One row: how many rows and points a binary column has, and the points' plain bounding box."""
+    points = align_crs(rows, column).select(point_from_wkb(identifier(column)).alias("point"))
+    box = {f"{end}_{axis}": f"{end}(point.{axis})" for end in ("min", "max") for axis in ("lon", "lat")}
+    return points.agg(*named(n_rows="count(*)", n_points="count(point)", **box))
