@@ -60,6 +60,26 @@ def following_vertices(ring: Sql) -> Sql:
     return f"concat(slice({ring}, 2, size({ring})), slice({ring}, 1, 1))"
 
 
+def area_m2(geometry: Sql) -> Sql:
+    """The area of all polygons less that of their holes, whichever way the rings run.
+
+    Each edge spans a signed triangle with the ring's first vertex (Van Oosterom and Strackee, 1983).
+    """
+    first, a, b = Vector.of("corners[0]"), Vector.of("a"), Vector.of("b")
+    # Offsets from the first vertex keep the precision that a small ring needs.
+    volume = first.dot((a - first).cross(b - first))
+    excess = f"2 * atan2({volume}, 1 + {first.dot(a)} + {a.dot(b)} + {b.dot(first)})"
+
+    def total(numbers: Sql) -> Sql:
+        return f"aggregate({numbers}, 0D, (so_far, number) -> so_far + number)"
+
+    ring = total(f"zip_with(corners, {following_vertices('corners')}, (a, b) -> {excess})")
+    vector = Vector.toward("vertex.lat", "vertex.lon").struct()
+    rings = f"transform(polygon, ring -> transform(ring, vertex -> {vector}))"
+    polygon = total(f"transform({rings}, (corners, ring_no) -> if(ring_no = 0, 1, -1) * abs({ring}))")
+    return f"({EARTH_RADIUS_M**2}D * {total(f'transform({geometry}, polygon -> {polygon})')})"
+
+
 @dataclass(frozen=True)
 class Vector:
     """Three expressions that form a vector from the centre of the Earth."""

@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tractmark.plans import diagnostics
+from tractmark.plans import diagnostics, linkage
 from tractmark.plans.comparison import best_available
 from tractmark.plans.evaluation import reference_points
-from tractmark.plans.strategies import BEST_AVAILABLE
+from tractmark.plans.strategies import BEST_AVAILABLE, STRATEGIES, resolve_all
 from tractmark.plans.study import Study
+from tractmark.sources.ruca import tract_populations
 
 
 def geocoder_agreement(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -32,6 +33,18 @@ def tract_count_bias(spark: SparkSession, input_dir: str) -> DataFrame:
     return diagnostics.tract_count_bias(study.resolve(BEST_AVAILABLE), study.layers.areas("tract_2020"))
 
 
+def linked_measure_bias(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Measure how far each strategy distorts the population density that is linked to an address."""
+    study = Study(spark, input_dir)
+    layers = study.layers
+    layers.prepare("states", "tracts", "commuting")
+    rows = study.exploration(tracts=True)
+    answers = resolve_all(rows, STRATEGIES, layers.tracts, study.long_replies, linkage.TRUE_POSITION)
+    populations = tract_populations(study.inputs.read("ruca_sheet"))
+    densities = linkage.log_densities(layers.areas("tract_2010"), populations)
+    return linkage.measure_bias(answers, STRATEGIES, layers.commuting, densities)
+
+
 def border_distance_risk(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show how the risk of a wrong tract falls with an address's distance from the border."""
     study = Study(spark, input_dir)

@@ -162,9 +162,13 @@ def resolve_all(
     strategies: Sequence[Strategy],
     tracts: AreaIndex,
     long_replies: bool = True,
+    about: Sequence[str] = ("tract_geoid_true", "loc_class"),
 ) -> DataFrame:
-    """One row per location, with each strategy's answer in that strategy's column."""
-    about = [name for name in ("tract_geoid_true", "loc_class") if name in comparison.columns]
+    """One row per location, with each strategy's answer in that strategy's column.
+
+    ``about`` names the columns of the location that are kept, as far as the comparison has them.
+    """
+    about = [name for name in about if name in comparison.columns]
     if long_replies:
         # The spreads of long replies take further passes over the comparison.
         comparison = stage(comparison.drop("location_source_value"))

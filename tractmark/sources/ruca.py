@@ -6,7 +6,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tractmark.functions.basics import named, quoted, with_columns
+from tractmark.functions.basics import Sql, named, quoted, with_columns
 from tractmark.functions.classes import ruca_description, ruca_urban
 from tractmark.functions.text import blank_to_null
 from tractmark.schemas import INPUT_TABLES
@@ -14,6 +14,7 @@ from tractmark.sources.errors import InputError
 from tractmark.sources.text_lines import read_numbered_lines
 
 _TRACT_GEOID = r"^[0-9]{11}\z"
+_DIGITS = r"^[0-9]+\z"
 
 # How the worksheet heads each column, in lower case and with single spaces between the words.
 _HEADERS = {
@@ -51,13 +52,19 @@ def ruca_lookup(sheet: DataFrame) -> DataFrame:
     Titles, headers and notes are told from data by the shape of the key. Keys that lost a leading
     zero go with them, since a repaired key could only be a guess.
     """
-    return (
-        with_columns(sheet, geoid10="trim(tract_fips)")
-        .where(f"geoid10 RLIKE {quoted(_TRACT_GEOID)}")
-        .groupBy("geoid10")
-        .agg(*named(ruca=f"min_by({blank_to_null('primary_code')}, row_no)"))
-        .transform(with_columns, ruca_urban=ruca_urban("ruca"), ruca_desc=ruca_description("ruca"))
-    )
+    codes = _first_per_tract(sheet, "ruca", blank_to_null("primary_code"))
+    return with_columns(codes, ruca_urban=ruca_urban("ruca"), ruca_desc=ruca_description("ruca"))
+
+
+def tract_populations(sheet: DataFrame) -> DataFrame:
+    """The ``population`` in each row that :func:`ruca_lookup` takes; null unless it is plain digits."""
+    people = f"if(trim(population) RLIKE {quoted(_DIGITS)}, try_cast(population AS DOUBLE), NULL)"
+    return _first_per_tract(sheet, "population", people)
+
+
+def _first_per_tract(sheet: DataFrame, name: str, value: Sql) -> DataFrame:
+    rows = with_columns(sheet, geoid10="trim(tract_fips)").where(f"geoid10 RLIKE {quoted(_TRACT_GEOID)}")
+    return rows.groupBy("geoid10").agg(*named(**{name: f"min_by({value}, row_no)"}))
 
 
 def _places_by_header(line: str) -> dict[str, int]:
