@@ -9,6 +9,7 @@ from tractmark.operators.dissolve import dissolve
 from tractmark.operators.joins import RepeatedKeyError
 from tractmark.plans import candidates, locations
 from tractmark.plans.diagnostics import filing_impact, locations_per_group
+from tractmark.plans.duplicates import duplicate_groups
 from tractmark.plans.study import Study
 from tractmark.sources.ruca import ruca_lookup
 from tractmark.sources.scratch import stage
@@ -21,6 +22,24 @@ def flag_addresses(spark: SparkSession, input_dir: str) -> DataFrame:
     return locations.address_flags(Study(spark, input_dir).locations)
 
 
+def group_duplicate_locations(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    within_m: float = 50,
+    max_edits: int = 2,
+) -> DataFrame:
+    """Group the locations that are one building listed again, also under a slightly different spelling.
+
+    Writes the first location of each group as ``distinct_locations``.
+    """
+    listed = Study(spark, input_dir).locations
+    groups = stage(duplicate_groups(listed, within_m, max_edits))
+    kept = listed.join(groups.where("NOT kept"), "location_id", "anti")
+    TableStore(spark, output_dir).write("distinct_locations", kept)
+    return groups
+
+
 def state_qc_flags(spark: SparkSession, input_dir: str) -> DataFrame:
     """Check that each true position lies in the state that its address names."""
     study = Study(spark, input_dir)
