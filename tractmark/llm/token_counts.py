@@ -3,8 +3,8 @@
 Cutting a text changes its last tokens, so these counts cannot be read off the whole text's tokens,
 and a longer prefix may have fewer. They come from a dynamic programme: the encoding of a prefix is
 that of a shorter prefix plus one token, the only token ending there that BPE would not merge with
-the last token before it. The time is linear in the text, except within an unbroken run of letters that
-normalisation has to compose with their accents.
+the last token before it. The time is linear in the text, except within a pile of accents on one letter
+that normalisation has to reorder.
 """
 
 import re
@@ -13,6 +13,7 @@ from bisect import bisect_left
 from collections.abc import Iterator
 from itertools import accumulate, zip_longest
 from operator import sub
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,8 @@ from tractmark.llm.batches import flatten, limit_batches, over_texts
 from tractmark.llm.tokenizer import LOOKUP_BYTES, SharedTokenizer, WordwiseTool
 
 _MAX_REMEMBERED_PAIRS = 200_000
+# Longer than any contraction, so these last characters of a piece decide how the text after them splits.
+_CONTEXT_CHARS = 8
 
 
 def with_prefix_counts(documents: DataFrame, tokenizer: SharedTokenizer) -> DataFrame:
@@ -65,6 +68,17 @@ def truncated_to(budget: Column | int) -> Column:
     return F.substring("text", 1, chars_within(budget))
 
 
+class _Table(NamedTuple):
+    """For each prefix of a piece: its last token, and its count inside a word and as one."""
+
+    last_tokens: list[str]
+    inner_counts: list[int]
+    counts: list[int]
+
+    def between(self, shortest: int, longest: int) -> "_Table":
+        return self._make(column[shortest : longest + 1] for column in self)
+
+
 class PrefixCounter(WordwiseTool):
     """Gives each character the change that it makes to the count, as a 16-bit number."""
 
@@ -74,8 +88,7 @@ class PrefixCounter(WordwiseTool):
         self._special = re.compile(f"({'|'.join(map(re.escape, self.specials)) or '(?!)'})")
         self._inner = _LastTokens(self.tokenizer, "")
         self._final = _LastTokens(self.tokenizer, suffix) if suffix else None
-        # For each prefix of the latest piece: its last token, and its count inside a word and as one.
-        self._piece, self._last_tokens, self._inner_counts, self._counts = "", [""], [0], [0]
+        self._piece, self._table = "", _Table([""], [0], [0])
 
     def of_words(self, words: list[str]) -> list[bytes]:
         steps = {}
@@ -104,10 +117,17 @@ class PrefixCounter(WordwiseTool):
 
     def _of_ordinary(self, text: str) -> list[int]:
         normal = self.normalize(text)
-        counts, starts, totals = [0], [0], [0]
+        counts, starts, totals, long_pieces = [0], [0], [0], {}
 
         def split_anew(length: int, tail: str = "") -> int:
-            piece = max(bisect_left(starts, length) - 2, 0)
+            piece = bisect_left(starts, length) - 1
+            if piece in long_pieces:
+                symbols, sizes, table = long_pieces[piece]
+                if _CONTEXT_CHARS <= (n_chars := length - starts[piece]) < len(sizes):
+                    ending = normal[length - _CONTEXT_CHARS : length] + tail
+                    size = sizes[n_chars - _CONTEXT_CHARS]
+                    return totals[piece] + self._with_other_ending(symbols, table, size, ending)
+            piece = max(piece - 1, 0)
             pieces = self.split(normal[starts[piece] : length] + tail)
             return totals[piece] + sum(self._of_piece(symbols)[-1] for symbols, _ in pieces)
 
@@ -119,6 +139,9 @@ class PrefixCounter(WordwiseTool):
             character_ends = accumulate(map(len, map(str.encode, normal[start:end])))
             counts += [total] * (start + 1 - len(counts)) + [total + by_byte[size] for size in character_ends]
             total = counts[-1]
+            if len(symbols) > self._inner.longest:
+                sizes = list(accumulate(map(len, map(str.encode, normal[start:end])), initial=0))
+                long_pieces[len(starts) - 1] = symbols, sizes, self._table.between(0, len(symbols))
             # Half a contraction falls apart, and white space at the very end holds together.
             if normal[start] == "'" and end - start > 2:
                 counts[start + 2] = split_anew(start + 2)
@@ -150,10 +173,21 @@ class PrefixCounter(WordwiseTool):
             if earlier != symbol:
                 break
             known += 1
-        last_tokens, inner_counts, counts = self._last_tokens, self._inner_counts, self._counts
+        last_tokens, inner_counts, counts = self._table
         del last_tokens[known:], inner_counts[known:], counts[known:]
         self._piece = symbols
-        for end in range(known, len(symbols) + 1):
+        return self._complete(self._table, symbols)
+
+    def _with_other_ending(self, symbols: str, table: _Table, size: int, ending: str) -> int:
+        """The count for ``size`` bytes of a piece and then ``ending``, looking back one token at most."""
+        (rest, _), *later = self.split(ending)
+        first = max(size - self._inner.longest, 0)
+        own = self._complete(table.between(first, size), symbols[first:size] + rest)[-1]
+        return own + sum(self._of_piece(piece)[-1] for piece, _ in later)
+
+    def _complete(self, table: _Table, symbols: str) -> list[int]:
+        last_tokens, inner_counts, counts = table
+        for end in range(len(counts), len(symbols) + 1):
             start = self._inner.start(symbols, end, last_tokens)
             final_start = start if self._final is None else self._final.start(symbols, end, last_tokens)
             last_tokens.append(symbols[start:end])
@@ -169,6 +203,7 @@ class _LastTokens(dict):
         vocabulary = tokenizer.get_vocab()
         self._tokens = {token.removesuffix(suffix) for token in vocabulary if token.endswith(suffix)}
         self._model, self._suffix = tokenizer.model, suffix
+        self.longest = max(map(len, self._tokens))
 
     def start(self, symbols: str, end: int, last_tokens: list[str]) -> int:
         """Where the last token of ``symbols[:end]`` starts, given those of all shorter prefixes."""
