@@ -7,6 +7,7 @@ the last token before it. The time is linear in the text, except within a pile o
 that normalisation has to reorder.
 """
 
+import json
 import re
 from array import array
 from bisect import bisect_left
@@ -21,10 +22,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tractmark.llm.batches import flatten, limit_batches, over_texts
+from tractmark.llm.batches import as_bytes, cut, flatten, limit_batches, offsets_of, over_texts
+from tractmark.llm.prefix_sweep import PrefixSweep
 from tractmark.llm.tokenizer import LOOKUP_BYTES, SharedTokenizer, WordwiseTool
 
 _MAX_REMEMBERED_PAIRS = 200_000
+# A sweep takes as many steps as its longest word, so longer words are quicker one by one.
+_MAX_SWEPT_CHARS = 32
 # Longer than any contraction, so these last characters of a piece decide how the text after them splits.
 _CONTEXT_CHARS = 8
 
@@ -89,15 +93,27 @@ class PrefixCounter(WordwiseTool):
         self._inner = _LastTokens(self.tokenizer, "")
         self._final = _LastTokens(self.tokenizer, suffix) if suffix else None
         self._piece, self._table = "", _Table([""], [0], [0])
+        self._sweep = PrefixSweep.of_model(json.loads(self.tokenizer.to_str())["model"])
+        spelt = (self.symbols.get(code, "") for code in range(max(self.symbols) + 1))
+        self._symbols_by_code = pa.array([symbols.encode("utf-16-le") for symbols in spelt])
 
     def of_words(self, words: list[str]) -> list[bytes]:
-        steps = {}
+        short = [word for word in filter(self.is_plain, words) if len(word) <= _MAX_SWEPT_CHARS]
+        steps = dict(zip(short, self._swept(short))) if self._sweep else {}
         # In sorted order, a word shares most of its prefixes with the one before.
-        for word in sorted(words):
+        for word in sorted(word for word in words if word not in steps):
             counts = self._of_word(word)
             steps[word] = array("h", map(sub, counts[1:], counts)).tobytes()
         return [steps[word] for word in words]
 
+    def _swept(self, plain_words: list[str]) -> list[bytes]:
+        codes = np.frombuffer("".join(plain_words).encode("utf-16-le"), np.uint16)
+        symbols, by_character = flatten(self._symbols_by_code.take(codes))
+        by_character, by_word = by_character // 2, offsets_of(list(map(len, plain_words)))
+        steps = self._sweep.steps(symbols.view(np.uint16), by_character[by_word])
+        steps = np.diff(offsets_of(steps)[by_character]).astype(np.int16)
+        return as_bytes(cut(steps.view(np.uint8), 2 * by_word))
+
     def _of_word(self, word: str) -> list[int]:
         """Counts by prefix length, from 0. A special token's string is just text until it is whole."""
         if self.is_plain(word):

@@ -77,8 +77,8 @@ class WordwiseTool:
 
     A word starts at white space that follows something else, and at punctuation that follows an
     ASCII letter or digit. No token crosses such a place, unless the tokenizer does not split at all.
-    A plain word, letters after at most one space, is normalised letter by letter and never split,
-    so it reaches the tokenizer's model as the ``symbols`` of its characters.
+    A plain word, letters after at most one space or dropped line feed, is normalised letter by letter
+    and never split, so it reaches the tokenizer's model as the ``symbols`` of its characters.
     """
 
     def __init__(self, definition: str):
@@ -94,8 +94,9 @@ class WordwiseTool:
         self.normalize = normalizer.normalize_str if normalizer else str
         self.split = self.tokenizer.pre_tokenizer.pre_tokenize_str
         letters = "".join(c for c in map(chr, _PLAIN_LETTERS) if c.isalpha() and self.normalize(c).isalpha())
-        self.is_plain = re.compile(f" ?[{letters}]+").fullmatch
-        self.symbols = {ord(c): "".join(dict(self.split(self.normalize(c)))) for c in f" {letters}"}
+        leads = " " if self.split(self.normalize("\n")) else " \n"
+        self.is_plain = re.compile(f"[{leads}]?[{letters}]+").fullmatch
+        self.symbols = {ord(c): "".join(dict(self.split(self.normalize(c)))) for c in leads + letters}
         self._known: dict[bytes, bytes] = {}
         self._known_bytes = 0
 
