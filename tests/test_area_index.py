@@ -99,17 +99,17 @@ def test_areas_that_cannot_be_indexed_are_refused_by_name(spark, corners, messag
         AreaIndex.build(areas(spark, {7: [[corners]]}), "area_id")
 
 
-def test_a_crowded_cell_is_split_when_the_index_is_too_large_to_broadcast(spark):
+@pytest.mark.parametrize(("lat", "area"), [("10.2D", 1), ("double(NULL)", None)])
+def test_a_crowded_cell_is_split_when_the_index_is_too_large_to_broadcast(spark, lat, area):
     index = AreaIndex.build(areas(spark, {1: SHAPES[1]}), "area_id", broadcast_limit_bytes=10_000)
-    points = spark.range(0, 80_000, 1, 8).selectExpr("rand(1) / 100 + 0.2 AS lon", "10.2D AS lat")
-    tiny_partitions = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-    }
-    with configured(spark, tiny_partitions):
+    points = spark.range(0, 80_000, 1, 8).selectExpr("0.2D AS lon", f"{lat} AS lat", "9 AS `no. of rooms`")
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
         located = index.first_holding(points, "lat", "lon", "area")
-        assert located.toArrow()["area"].to_pylist() == [1] * 80_000
-    assert "SortMergeJoin(skew=true)" in plan_of(located)
+        found = located.selectExpr("*", "spark_partition_id() AS task").toArrow()
+        assert "SortMergeJoin" in plan_of(located)
+    assert found.column_names == [*points.columns, "area", "task"]
+    assert found["area"].to_pylist() == [area] * 80_000
+    assert np.bincount(found["task"].to_numpy()).max() < 80_000 / 3
 
 
 @pytest.mark.parametrize(

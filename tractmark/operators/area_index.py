@@ -21,6 +21,7 @@ from tractmark.functions.basics import Sql, evaluated_once, identifier, named, s
 from tractmark.functions.geometry import antimeridian_crossings, is_point, wrap_longitude
 from tractmark.operators.edges import border_edges
 from tractmark.operators.grid import Grid, as_tiles, with_arcs
+from tractmark.operators.joins import lookup
 from tractmark.sources.files import SharedPath
 from tractmark.sources.scratch import scratch_path, stage
 
@@ -72,17 +73,34 @@ _FIRST_HOLDING = f"""aggregate(
 )"""
 
 
+@dataclass(frozen=True, eq=False)
+class _IndexTable:
+    """A table with one row per ``key``, and whether its measured size allows a broadcast."""
+
+    rows: DataFrame
+    key: str
+    is_small: bool
+
+    def add_to(self, points: DataFrame) -> DataFrame:
+        hint = "broadcast" if self.is_small else "merge"
+        # A stream cannot be sampled for its crowded keys.
+        if self.is_small or points.isStreaming:
+            return points.join(self.rows.hint(hint), self.key, "left")
+        numbered = stage(points.selectExpr("*", "monotonically_increasing_id() AS _point_no"))
+        return lookup(numbered, self.rows, self.key, "_point_no", "left", hint).drop("_point_no")
+
+
 @dataclass(frozen=True, eq=False)
 class AreaIndex:
     """A stored grid index of a polygon layer. Areas hold their border and may overlap.
 
     An index whose measured size is within the limit is broadcast, and points are then never
-    shuffled. A larger one is joined by shuffle, where adaptive execution splits crowded cells.
+    shuffled. A larger one is joined by shuffle, with crowded cells and missing points salted.
     """
 
     tile_level: int
-    tiles: DataFrame
-    cells: DataFrame
+    tiles: _IndexTable
+    cells: _IndexTable
     path: SharedPath
 
     @classmethod
@@ -109,14 +127,10 @@ class AreaIndex:
         cut_tiles = cells.groupBy(*named(_tile=f"if(_level > {tile_level}, _tile, NULL)"), "_level")
         tiles = stage(cut_tiles.agg(*named(bytes="sum(bytes)")), path / "tiles")
         tile_bytes, cell_bytes = tiles.selectExpr("64 * count(*)", "coalesce(sum(bytes), 0)").first()
-
-        def hinted(table: DataFrame, size: int) -> DataFrame:
-            return table.hint("broadcast" if size <= broadcast_limit_bytes else "merge")
-
         return cls(
             tile_level=tile_level,
-            tiles=hinted(tiles.select("_tile", "_level"), tile_bytes),
-            cells=hinted(cells.select("_cell", "_areas"), cell_bytes),
+            tiles=_IndexTable(tiles.select("_tile", "_level"), "_tile", tile_bytes <= broadcast_limit_bytes),
+            cells=_IndexTable(cells.select("_cell", "_areas"), "_cell", cell_bytes <= broadcast_limit_bytes),
             path=path,
         )
 
@@ -139,9 +153,9 @@ class AreaIndex:
         )
         return (
             points.selectExpr("*", f"{cell_at(self.tile_level)} AS _tile")
-            .join(self.tiles, "_tile", "left")
+            .transform(self.tiles.add_to)
             .select("*", *probe)
-            .join(self.cells, "_cell", "left")
+            .transform(self.cells.add_to)
             .selectExpr(*map(identifier, points.columns), f"{evaluated_once(answer)} AS {identifier(name)}")
         )
 

@@ -44,11 +44,18 @@ def salt(spread_by: Sql) -> Sql:
     return f"pmod(hash({spread_by}), {SALTS})"
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner", hint: str | None = None
+) -> DataFrame:
     """Join staged ``rows`` to a ``table`` with one row per key, salting keys that would fill a task.
 
-    A sample finds those keys. It only decides where rows meet, never which do.
+    A sample finds those keys. It only decides where rows meet, never which do. A join ``hint``
+    for the table is given here, as one set on the table itself would not outlast the salting.
     """
+
+    def joined(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+        return left.join(right.hint(hint) if hint else right, keys, how)
+
     shares = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sample = rows.sample(_HOT_KEY_SAMPLE, seed=0).select(F.xxhash64(key).alias("_hot"))
     counts = sample.rollup("_hot").count().orderBy(F.desc("count")).take(shares + 1)
@@ -58,7 +65,7 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str
         if key_hash is not None and count >= max(_LEAST_HOT_KEY_HITS, counts[0]["count"] / shares)
     ]
     if not hot:
-        return rows.join(table, key, how)
+        return joined(rows, table, [key])
     salts = small_table(rows.sparkSession, hot, "_hot", "_salts")
 
     def salted(frame: DataFrame, salt: str) -> DataFrame:
@@ -67,7 +74,7 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str
 
     spread = salted(rows, f"pmod(xxhash64({spread_by}), coalesce(_salts, 1))")
     copied = salted(table, "explode(sequence(0L, coalesce(_salts, 1) - 1))")
-    return spread.join(copied, [key, "_salt"], how).drop("_salt")
+    return joined(spread, copied, [key, "_salt"]).drop("_salt")
 
 
 def small_table(spark: SparkSession, pairs: Iterable[tuple[int, int]], *names: str) -> DataFrame:
