@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import numpy as np
 import pytest
 
@@ -41,6 +43,17 @@ def test_weights_repeat_values_and_no_groups_make_one_row(spark, task_limit):
     assert row[1:] == pytest.approx(np.quantile(np.repeat(*zip(*counts)), PROBABILITIES))
 
 
+def test_narrowing_keeps_none_of_its_intermediate_tables(spark):
+    def tables() -> set[Path]:
+        return set(Path(spark.conf.get("spark.checkpoint.dir")).rglob("_SUCCESS"))
+
+    values = stage(spark.range(1001).selectExpr("7 + id / 1e9 AS x"))
+    before = tables()
+    summary = summarize(values, [], "x", {"median": MEDIAN}, task_limit=20)
+    assert len(tables() - before) == 1
+    assert summary.first().median == 7 + 500 / 1e9
+
+
 @both_ways
 def test_whiskers_end_at_the_last_values_within_reach(spark, task_limit):
     values = [*range(1, 30), 47, 48, -100, 200, None]

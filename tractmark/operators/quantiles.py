@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from tractmark.functions.basics import Sql, array, named, struct, with_columns
 from tractmark.operators.joins import broadcast_if_small, join_groups
-from tractmark.sources.scratch import stage, stage_if_costly
+from tractmark.sources.scratch import Scratch, stage, stage_if_costly
 
 # The most values that one task is asked to sort.
 TASK_LIMIT = 250_000
@@ -85,10 +85,10 @@ def _summarize_staged(
     values = rows.select(*by, *named(_value=f"double({value})", _weight=weight))
     # Without groups there is no key to join on, so the staged values get a constant one.
     keys = list(by) or ["_all"]
-    values = values if by else stage(with_columns(values, _all="0"))
-    neighbours = _order_statistics(
-        values.where("_value IS NOT NULL"), keys, sorted(set(wanted.values())), task_limit
-    )
+    with Scratch(rows.sparkSession) as scratch:
+        values = values if by else scratch.stage(with_columns(values, _all="0"))
+        known, probabilities = values.where("_value IS NOT NULL"), sorted(set(wanted.values()))
+        neighbours = stage(_order_statistics(known, keys, probabilities, task_limit, scratch))
     plain = {name: sql for name, sql in measures.items() if name not in wanted}
     interpolated = {name: _interpolated(p) for name, p in wanted.items()}
     parts = rows.groupBy(*by).agg(*named(_rows="count(*)", **plain))
@@ -107,7 +107,7 @@ def _interpolated(p: float) -> Sql:
 
 
 def _order_statistics(
-    values: DataFrame, keys: list[str], probabilities: list[float], task_limit: int
+    values: DataFrame, keys: list[str], probabilities: list[float], task_limit: int, scratch: Scratch
 ) -> DataFrame:
     """The one or two values around each quantile: a row per ``_target``, its value in ``_low``."""
     targets = array(
@@ -121,7 +121,7 @@ def _order_statistics(
         .transform(with_columns, _target=f"explode(array_distinct({targets}))")
     )
     holds_target = "_below < _target.rank AND _target.rank <= _below + _size"
-    brackets = stage(first_bins.where(holds_target).drop("_total"))
+    brackets = scratch.stage(first_bins.where(holds_target).drop("_total"))
     while True:
         most_rows = brackets.selectExpr("max(_rows) FILTER (WHERE _low < _high)").first()[0]
         if most_rows is None:
@@ -131,7 +131,7 @@ def _order_statistics(
         )
         if most_rows <= task_limit:
             return _histogram(inside, [*keys, "_target"], "_value").where(holds_target)
-        brackets = stage(_histogram(inside, [*keys, "_target"], _NARROWER_BIN).where(holds_target))
+        brackets = scratch.stage(_histogram(inside, [*keys, "_target"], _NARROWER_BIN).where(holds_target))
 
 
 def _histogram(values: DataFrame, keys: list[str], bin_number: Sql) -> DataFrame:
