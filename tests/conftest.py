@@ -20,8 +20,12 @@ def spark(tmp_path_factory):
             "spark.ui.showConsoleProgress": "false",
             # Small pages and a small young generation keep a session over tiny tables light.
             "spark.buffer.pageSize": "1m",
-            "spark.driver.memory": "3g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn500m",
+            # One session runs thousands of queries, some side by side, and Spark remembers their plans.
+            "spark.driver.memory": "8g",
+            "spark.sql.ui.retainedExecutions": "20",
+            "spark.ui.retainedJobs": "100",
+            "spark.ui.retainedStages": "100",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
