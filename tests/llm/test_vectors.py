@@ -3,6 +3,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from tests.expected import assert_same_rows
 from tests.llm.corpus import first_reachable, table
@@ -66,6 +67,21 @@ def test_pairs_just_above_the_threshold_are_recalled_across_many_cells(spark):
     assert n_links.sum() / true_links.sum() >= 0.99
 
 
+def test_a_group_of_near_copies_that_spans_many_cells_keeps_every_link(spark):
+    rng = np.random.default_rng(5)
+    vectors = turned(rng, np.repeat(unit(rng.normal(size=(1, 64))), 3_000, axis=0), 0.99)
+    found = vector_duplicates(table(spark, SCHEMA, list(enumerate(vectors.tolist()))))
+    assert Counter((row.n_links, row.component_id) for row in found.collect()) == {(2_999, 0): 3_000}
+
+
+@pytest.mark.parametrize("threshold", [0.1, 0.99])
+def test_cells_that_are_ruled_out_hold_no_partner(spark, threshold):
+    vectors = unit(np.random.default_rng(6).normal(size=(1_500, 3)))
+    rows = table(spark, SCHEMA, list(enumerate(vectors.tolist())))
+    found = vector_duplicates(rows, threshold, block_rows=64).toArrow().sort_by("vec_id")
+    assert found["n_links"].to_pylist() == ((vectors @ vectors.T >= threshold).sum(axis=1) - 1).tolist()
+
+
 def test_embedding_neighbours_equal_their_sql(spark, data_dir, duck):
     expected = pa.table(duck.sql(queries.EMBEDDING_NEIGHBOURS_SQL))
     assert_same_rows(queries.embedding_neighbours(spark, data_dir).toArrow(), expected)

@@ -1,14 +1,16 @@
 """Near-duplicate embeddings, screened with binary codes and confirmed in double precision.
 
-Every distinct vector is a resident of the cell of its nearest centroid, and its code visits the few
-nearest cells. There the code's estimates and their confidence bounds show whether any resident can
-reach the threshold. Only then does the visitor's full vector follow, and only such pairs are
-recomputed. A crowded cell is cut into tiles, and a tile reports counts and a forest, never pairs.
+Every distinct vector is a resident of the cell of its nearest centroid, and small cells share a
+district. A vector's code visits every district, from its own on, with a cell that the triangle
+inequality cannot rule out. There the code's estimates and their confidence bounds show whether any
+resident can reach the threshold. Only then does the visitor's full vector follow, and only such pairs
+are recomputed. A crowded district is cut into tiles, and a tile reports counts and a forest, never pairs.
 """
 
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,12 +18,12 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tractmark.functions.basics import named, with_columns
-from tractmark.llm.batches import flatten, lists_to_matrix, matrix_to_binaries, matrix_to_lists
+from tractmark.llm.batches import flatten, lists_to_matrix, matrix_to_binaries
 from tractmark.llm.binary_codes import BinaryCodes
 from tractmark.llm.tables import Workspace, bounded_sample
 from tractmark.llm.union_find import components, unite
 from tractmark.llm.vectors import count_and_width, is_finite
-from tractmark.operators.joins import lookup
+from tractmark.operators.joins import lookup, small_table
 
 _ROWS_AT_ONCE = 512
 _SAMPLE_ROWS_PER_CELL = 8
@@ -32,7 +34,6 @@ _SINGLE_PRECISION_SLACK = 1e-4
 def vector_duplicates(
     embeddings: DataFrame,
     threshold: float = 0.9,
-    probes: int = 16,
     confidence: float = 4.5,
     sample_rows: int = 32_768,
     block_rows: int = 2048,
@@ -41,9 +42,10 @@ def vector_duplicates(
 
     Returns, for every row, ``vec_id``, ``n_links`` (other rows linked directly), ``component_id``
     (the least id reachable) and ``kept`` (whether that is its own). No pair below the threshold is
-    linked. One above it is missed only if neither vector has the other's cell among its ``probes``
-    nearest, or its estimate is ``confidence`` standard errors too low. The centroids are fitted on
-    at most ``sample_rows`` vectors, which also limits the cells to an eighth as many.
+    linked. One above it is missed only if its estimate is ``confidence`` standard errors too low.
+    The centroids are fitted on at most ``sample_rows`` vectors, which also limits the cells to an
+    eighth as many. Cells only save work: if none can be ruled out, as among long, evenly spread
+    vectors, every pair is estimated.
 
     Null, empty and zero vectors, and those with a null or non-finite component, link with nothing.
     A shorter vector counts as padded with zeros. Repeated rows link with each other. A null id is
@@ -61,7 +63,7 @@ def vector_duplicates(
         distinct = workspace.stage(distinct.withColumn("node", F.monotonically_increasing_id()))
         centroids = _fit_centroids(distinct, sample_rows)
         codes = BinaryCodes(centroids.shape[1])
-        index = _Index(centroids, codes, min(probes, len(centroids)), threshold, confidence)
+        index = _Index(centroids, codes, threshold, confidence)
         found = _find_links(distinct, index, block_rows, workspace)
 
         roots = components(found.selectExpr("node AS a", "root AS b"), workspace)
@@ -78,49 +80,65 @@ def vector_duplicates(
         return workspace.keep(judged.select("vec_id", *verdict))
 
 
+@dataclass(frozen=True)
+class _Cells:
+    """Each cell's district, and the least cosine with its centroid that a resident's partner can have."""
+
+    districts: np.ndarray
+    least_cosines: np.ndarray
+
+
 @dataclass(frozen=True)
 class _Index:
     centroids: np.ndarray
     codes: BinaryCodes
-    probes: int
     threshold: float
     confidence: float
 
     def place(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Add each vector's code, its correction factor and its nearest cells, its own first."""
+        """Add each vector's code, its correction factor, its cell and its cosine with that centroid."""
         for batch in batches:
             for start in range(0, len(batch), _ROWS_AT_ONCE):
                 rows = batch.slice(start, _ROWS_AT_ONCE)
                 units = _unit(self._vectors(rows))
                 codes, factors = self.codes.encode(units)
-                remoteness = -(units @ self.centroids.T)
-                cells = np.argpartition(remoteness, [0, self.probes - 1], axis=1)[:, : self.probes]
+                cosines = units @ self.centroids.T
                 yield (
                     rows.append_column("code", matrix_to_binaries(codes))
                     .append_column("factor", pa.array(factors))
-                    .append_column("cells", matrix_to_lists(cells.astype(np.int32)))
+                    .append_column("cell", pa.array(cosines.argmax(axis=1)))
+                    .append_column("cosine", pa.array(cosines.max(axis=1)))
                 )
 
+    def visit(self, batches: Iterator[pa.RecordBatch], cells: _Cells) -> Iterator[pa.RecordBatch]:
+        """Each vector's code, once for every district from its ``home`` on that may hold a partner."""
+        districts, first_cells = np.unique(cells.districts, return_index=True)
+        for batch in batches:
+            for start in range(0, len(batch), _ROWS_AT_ONCE):
+                rows = batch.slice(start, _ROWS_AT_ONCE)
+                near = _unit(self._vectors(rows)) @ self.centroids.T >= cells.least_cosines
+                # The bound holds from either end of a link, so one end is enough.
+                onward = districts >= rows["home"].to_numpy()[:, None]
+                who, where = np.nonzero(np.logical_or.reduceat(near, first_cells, axis=1) & onward)
+                visits = rows.drop_columns("vector").take(who)
+                yield visits.append_column("district", pa.array(districts[where]))
+
     def screen(self, visitors: pa.Table, residents: pa.Table) -> pa.Table:
         """The visits whose code may reach the threshold with some resident."""
         passed = [rows for rows, _, _ in self._plausible(visitors, residents)]
-        return visitors.select(["node", "cell"]).take(np.concatenate([np.arange(0), *passed]))
+        return visitors.select(["node", "district"]).take(np.concatenate([np.arange(0), *passed]))
 
     def confirm(self, visitors: pa.Table, residents: pa.Table) -> pa.Table:
         """Each linked node of a tile, the rows that it is linked with, and its root within the tile."""
         both = pa.concat_tables([visitors.select(residents.column_names).cast(residents.schema), residents])
-        vectors, cells = self._vectors(both), lists_to_matrix(both["cells"], self.probes)
+        vectors = self._vectors(both)
         nodes, copies = both["node"].to_numpy(), both["copies"].to_numpy()
         lengths = np.linalg.norm(vectors, axis=1)
         parents, partners = np.arange(len(both)), np.zeros(len(both), np.int64)
         for rows, columns, plausible in self._plausible(visitors, residents):
             columns = columns + len(visitors)
             cosines = vectors[rows] @ vectors[columns].T / np.outer(lengths[rows], lengths[columns])
-            homes, home_of = np.unique(cells[rows, 0], return_inverse=True)
-            returns_visit = (homes[:, None, None] == cells[columns]).any(axis=2)[home_of]
-            # Two vectors that visit each other's cells count their link at one of the two visits.
-            counts_here = ~returns_visit | (nodes[rows, None] < nodes[columns])
-            linked = plausible & counts_here & (cosines >= self.threshold)
+            linked = plausible & (cosines >= self.threshold)
             partners[rows] += linked @ copies[columns]
             partners[columns] += copies[rows] @ linked
             left, right = np.nonzero(linked)
@@ -134,14 +152,19 @@ class _Index:
         codes = flatten(visitors["code"].combine_chunks())[0].reshape(len(visitors), -1)
         factors, nodes = visitors["factor"].to_numpy(), visitors["node"].to_numpy()
         units, resident_nodes = _unit(self._vectors(residents)), residents["node"].to_numpy()
+        abroad = visitors["home"].to_numpy() != visitors["district"].to_numpy()
         margins = self.confidence * self.codes.standard_errors(factors, self.threshold)
         least = self.threshold - margins - _SINGLE_PRECISION_SLACK
         for start in range(0, len(visitors), _ROWS_AT_ONCE):
             part = slice(start, start + _ROWS_AT_ONCE)
             estimates = self.codes.estimates(codes[part], factors[part], units)
-            plausible = (estimates >= least[part, None]) & (nodes[part, None] != resident_nodes)
-            rows, columns = np.flatnonzero(plausible.any(axis=1)), np.flatnonzero(plausible.any(axis=0))
-            yield start + rows, columns, plausible[rows][:, columns]
+            hopeful = np.flatnonzero(estimates.max(axis=1) >= least[part])
+            rows = start + hopeful
+            # Two vectors of one district visit each other, and count at one of the two visits.
+            counts_here = abroad[rows, None] | (nodes[rows, None] < resident_nodes)
+            plausible = (estimates[hopeful] >= least[rows, None]) & counts_here
+            passed, columns = plausible.any(axis=1), np.flatnonzero(plausible.any(axis=0))
+            yield rows[passed], columns, plausible[passed][:, columns]
 
     def _vectors(self, rows: pa.Table | pa.RecordBatch) -> np.ndarray:
         return _rescaled(lists_to_matrix(rows["vector"], self.centroids.shape[1]))
@@ -149,33 +172,52 @@ class _Index:
 
 def _find_links(distinct: DataFrame, index: _Index, block_rows: int, workspace: Workspace) -> DataFrame:
     vectors = distinct.select("node", "copies", "vector")
-    columns = f"{vectors.schema.toDDL()}, code binary, factor float, cells array<int>"
-    coded = workspace.stage(vectors.mapInArrow(index.place, columns))
-    residents = coded.selectExpr("cells[0] AS cell", "node", "copies", "vector", "cells")
-    visits = coded.selectExpr("explode(cells) AS cell", "node", "code", "factor")
-    hosts = residents.drop("copies", "cells")
-    passed = _in_tiles(visits, hosts, index.screen, "node long, cell int", block_rows)
+    columns = f"{vectors.schema.toDDL()}, code binary, factor float, cell long, cosine float"
+    placed = workspace.stage(vectors.mapInArrow(index.place, columns))
+    cells = _measure_cells(placed, index, block_rows)
+    homes = small_table(distinct.sparkSession, enumerate(cells.districts.tolist()), "cell", "home")
+    coded = placed.join(homes, "cell").selectExpr(*vectors.columns, "code", "factor", "bigint(home) AS home")
+    residents = coded.selectExpr("home AS district", *vectors.columns)
+    columns = "node long, code binary, factor float, home long, district long"
+    visits = coded.drop("copies").mapInArrow(partial(index.visit, cells=cells), columns)
+    passed = _in_tiles(visits, residents.drop("copies"), index.screen, "node long, district long", block_rows)
     visitors = workspace.stage(passed.distinct().join(coded, "node"))
     found = _in_tiles(visitors, residents, index.confirm, "node long, root long, partners long", block_rows)
     return workspace.stage(found)
 
 
+def _measure_cells(placed: DataFrame, index: _Index, block_rows: int) -> _Cells:
+    """Bound every cell by its farthest resident, and fill districts with cells up to ``block_rows``."""
+    sizes, least_cosines = np.zeros(len(index.centroids), np.int64), np.full(len(index.centroids), np.inf)
+    for cell, size, cosine in placed.groupBy("cell").agg(F.count("*"), F.min("cosine")).collect():
+        radius = math.acos(max(cosine - _SINGLE_PRECISION_SLACK, -1))
+        reach = min(radius + math.acos(index.threshold), math.pi)
+        sizes[cell], least_cosines[cell] = size, math.cos(reach) - _SINGLE_PRECISION_SLACK
+    districts, district, filled = np.zeros_like(sizes), 0, 0
+    for cell, size in enumerate(sizes):
+        if filled + size > block_rows:
+            district, filled = district + 1, 0
+        districts[cell], filled = district, filled + size
+    return _Cells(districts, least_cosines)
+
+
 def _in_tiles(
     visitors: DataFrame, residents: DataFrame, compare: Callable, schema: str, block_rows: int
 ) -> DataFrame:
-    """Apply ``compare`` to each block of a cell's visitors with each block of its residents."""
-    visited = visitors.groupBy("cell").agg(*named(visitor_blocks=f"ceil(count(*) / {4 * block_rows})"))
-    inhabited = residents.groupBy("cell").agg(*named(resident_blocks=f"ceil(count(*) / {block_rows})"))
+    """Apply ``compare`` to each block of a district's visitors with each block of its residents."""
+    visited = visitors.groupBy("district").agg(*named(visitor_blocks=f"ceil(count(*) / {4 * block_rows})"))
+    inhabited = residents.groupBy("district").agg(*named(resident_blocks=f"ceil(count(*) / {block_rows})"))
     # There is one row per centroid at most.
-    layout = F.broadcast(visitors.sparkSession.createDataFrame(visited.join(inhabited, "cell").toArrow()))
+    blocks = visited.join(inhabited, "district").toArrow()
+    layout = F.broadcast(visitors.sparkSession.createDataFrame(blocks))
 
     def tiled(rows: DataFrame, own: str, other: str) -> GroupedData:
         return (
-            rows.join(layout, "cell")
+            rows.join(layout, "district")
             .withColumn(f"{own}_block", F.expr(f"pmod(xxhash64(node), {own}_blocks)"))
             .withColumn(f"{other}_block", F.expr(f"explode(sequence(0L, {other}_blocks - 1))"))
             .select(*(F.col(name).alias(name) for name in rows.columns), "visitor_block", "resident_block")
-            .groupBy("cell", "visitor_block", "resident_block")
+            .groupBy("district", "visitor_block", "resident_block")
         )
 
     tiles = tiled(visitors, "visitor", "resident").cogroup(tiled(residents, "resident", "visitor"))
