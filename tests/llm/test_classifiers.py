@@ -40,6 +40,24 @@ def test_markup_host_and_suffix_decide_where_the_text_cannot(spark):
     assert all(row.text_lang is None for row in found if row.page_id in ("host", "suffix"))
 
 
+def test_prose_after_custom_and_unclosed_elements_is_kept(spark):
+    # Pages made up for the test, some with deliberately broken markup.
+    cases = [
+        ("a<nav-bar>b</nav-bar>c", "a b c"),
+        ("a<style-guide>b</style-guide><script-box>c", "a b c"),
+        ("a<nav>b<aside id=x>c<footer/>d", "a b c d"),
+        ("a<nav>b<nav>menu</nav>c", "a b c"),
+        ("a<NAV\nid=x><nav-item>menu</nav-item></nav >b<footer>imprint</footer>c", "a b c"),
+        ("a<aside>links<aside>more</aside>links</aside>b", "a b"),
+        ("a<style>rules</style>b<script src=x>code", "a b"),
+        ("<nav>" + "<p>menu" * 50_000 + "</nav>a", "a"),
+        ("<nav>a" * 50_000, "a " * 50_000),
+    ]
+    rows = [(number, None, html) for number, (html, _) in enumerate(cases)]
+    pages = page_evidence(table(spark, "page_id long, url string, html string", rows)).orderBy("page_id")
+    assert [row.text.split() for row in pages.collect()] == [text.split() for _, text in cases]
+
+
 def test_every_page_and_document_gets_a_language(spark, data_dir, duck):
     found = queries.page_and_document_languages(spark, data_dir)
     counts = duck.sql("SELECT count(*), (SELECT count(*) FROM pages) FROM documents").fetchall()

@@ -58,9 +58,16 @@ _TRIGRAM_SMOOTHING = 0.01
 _SUFFIX_ODDS = 4
 _DECLARATION_ODDS = 9
 
-# Comments, elements that hold no prose, tags and character references.
+# Stopping at the element's next tag keeps a page full of unclosed ones from taking quadratic time.
+_UP_TO_OWN_TAG = r"(?:[^<]++|<(?!/?\k<frame>[\s/>]))*+"
+_NESTED_FRAME = rf"<\k<frame>{_UP_TO_OWN_TAG}</\k<frame>\s*>"
+# Comments, code, closed elements that frame the prose, tags and character references.
 _NOT_PROSE = (
-    r"(?is)<!--.*?(?:-->|\z)|<(script|style|nav|footer|aside)\b.*?(?:</\1\s*>|\z)|<[^<>]*+>|&#?\w++;"
+    r"(?is)<!--.*?(?:-->|\z)"
+    r"|<(?<code>script|style)(?=[\s/>]).*?(?:</\k<code>\s*>|\z)"
+    r"|<(?<frame>nav|footer|aside)(?=[\s/>])"
+    rf"{_UP_TO_OWN_TAG}(?:{_NESTED_FRAME}{_UP_TO_OWN_TAG})*+</\k<frame>\s*>"
+    r"|<[^<>]*+>|&#?\w++;"
 )
 _DECLARATIONS = (
     r"""(?i)<html\b[^<>]*?[\s:]lang\s*=\s*["']?\s*([a-z]{2,3})(?![a-z])""",
