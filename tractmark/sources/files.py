@@ -55,13 +55,16 @@ class SharedPath:
         files = self.spark.read.load(self._text, format="binaryFile", recursiveFileLookup=True)
         return f"{self}:{files.selectExpr('bit_xor(xxhash64(path, length, modificationTime))').first()[0]}"
 
-    def read_text(self) -> str:
+    def read_bytes(self) -> bytes:
         stream = self._fs.open(self._path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
+    def read_text(self) -> str:
+        return self.read_bytes().decode()
+
     def write_text(self, text: str) -> None:
         """Create this file in one step, so that no reader sees half of it."""
         draft = self._path.suffix(".draft")
