@@ -72,6 +72,8 @@ def test_empty_tables_give_no_rows(spark, data_dir, tmp_path):
         queries.page_and_document_languages,
         queries.document_quality,
         queries.document_token_counts,
+        queries.personal_data,
+        queries.tokenizer_alignment,
     ]
 
     def rows_of(job) -> list:

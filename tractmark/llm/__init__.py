@@ -1,6 +1,7 @@
 """Preparing text corpora for language-model training: filtering, deduplication, mixing and tokens.
 
-Nothing else in the library depends on this package. It needs ``tokenizers`` and ``xxhash``.
+Nothing else in the library depends on this package. It needs ``tokenizers``, ``sentencepiece`` and
+``xxhash``.
 
 Operators on documents read the columns ``doc_id`` and ``text``. A document is identified by both,
 so rows with a null id, or with the same id and different texts, are documents in their own right.

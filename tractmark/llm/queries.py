@@ -1,16 +1,20 @@
 """The corpus operators with production settings, on the tables in a folder, and SQL that checks three."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tractmark.llm import bpe
+from tractmark.llm.alignment import AlignedCorpus
 from tractmark.llm.curriculum import Curriculum, cycle_schedules
+from tractmark.llm.identifiers import KINDS
 from tractmark.llm.language import identify_languages, page_evidence, train_text_model
 from tractmark.llm.line_duplicates import remove_duplicate_lines
 from tractmark.llm.near_duplicates import near_duplicates
 from tractmark.llm.quality import score_quality
+from tractmark.llm.sanitise import REVEALING_TERM, sanitised_text, with_private_spans
 from tractmark.llm.token_counts import chars_within, tokens_in, with_prefix_counts
 from tractmark.llm.token_files import TokenFiles
+from tractmark.llm.token_windows import SharedPieces
 from tractmark.llm.tokenizer import SharedTokenizer, tokenizer_path
 from tractmark.llm.top_k import top_inner_products
 from tractmark.llm.vector_duplicates import vector_duplicates
@@ -18,6 +22,7 @@ from tractmark.sources.scratch import scratch_path
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 END_OF_DOCUMENT_ID = 2
 CONTEXT_TOKENS = 2048
 # Weights at the start, middle and end of training: fading, peaking and growing, 5, 2 and 1 on average.
@@ -160,3 +165,36 @@ def document_token_counts(spark: SparkSession, input_dir: str) -> DataFrame:
         (tokens_in() > CONTEXT_TOKENS).alias("over_limit"),
         chars_within(CONTEXT_TOKENS).alias("chars_within_limit"),
     )
+
+
+def personal_data(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Where each document has identifiers and terms that reveal them, and its text once they are masked."""
+    found = with_private_spans(read_table(spark, input_dir, "documents").select("doc_id", "text"))
+
+    def of_kind(kind: str) -> Column:
+        return F.filter("spans", lambda span: span.kind == kind)
+
+    def listed(*kinds: str) -> Column:
+        spans = F.concat(*map(of_kind, kinds))
+        return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)))
+
+    return found.select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in KINDS),
+        F.sha2(listed(*KINDS), 256).alias("base_sha256"),
+        listed(*KINDS, REVEALING_TERM).alias("spans"),
+        F.sha2(sanitised_text(), 256).alias("sanitised_sha256"),
+    )
+
+
+def tokenizer_alignment(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How each document's byte-level and SentencePiece tokens line up, and how usual its links are."""
+    corpus = AlignedCorpus(
+        read_table(spark, input_dir, "documents"),
+        SharedTokenizer(spark, tokenizer_path(BYTE_TOKENIZER)),
+        SharedPieces(spark, tokenizer_path(PIECE_TOKENIZER)),
+    )
+    counts = ["doc_id", "n_a", "n_b", "n_groups", "n_links"]
+    digest = F.when(F.col("n_groups") > 0, F.sha2(corpus.groups_text(), 256)).otherwise("")
+    digests = corpus.rows.select("serial", *counts, digest.alias("groups_sha256"))
+    return digests.join(corpus.link_support(), "serial").select(*counts, "n_best", "count_sum", "groups_sha256")
