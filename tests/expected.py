@@ -19,7 +19,7 @@ class Expected:
         self._computed = {*INPUT_TABLES, *given}
         for name, rows in given.items():
             self.connection.from_arrow(rows).create(name)
-        for table in INPUT_TABLES:
+        for table in INPUT_TABLES.keys() - given:
             path = Path(folder) / f"{table}.parquet"
             self.connection.execute(f"CREATE VIEW {table} AS FROM '{path}'")
 

@@ -23,6 +23,15 @@ def shp(shapes: list[list]) -> bytes:
     return header + records
 
 
+def shx(shapes: bytes) -> bytes:
+    entries, position = [], 100
+    while position < len(shapes):
+        (words,) = struct.unpack_from(">I", shapes, position + 4)
+        entries.append(struct.pack(">II", position // 2, words))
+        position += 8 + 2 * words
+    return shapes[:100] + b"".join(entries)
+
+
 def dbf(names: list[str], encoding: str = "latin-1", field: bytes = b"NAME") -> bytes:
     header = struct.pack("<B3xIHH20x", 3, len(names), 97, 23)
     fields = b"".join(struct.pack("11sc4xB15x", n, b"C", w) for n, w in ((b"CODE", 2), (field, 20)))

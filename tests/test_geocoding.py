@@ -1,10 +1,13 @@
+import json
 import time
 
 import pytest
 
 from tests.builders import by_key, frame, response, rows_of
+from tests.small_study import CASES
 from tractmark.jobs import geocoding as jobs
-from tractmark.plans import geocoding
+from tractmark.jobs.strategies import resolve_addresses
+from tractmark.plans import cascade, geocoding
 from tractmark.plans.geocoding import FULL_SPEED, Pace, Reply
 from tractmark.sources.inputs import InputFolder
 
@@ -130,3 +133,33 @@ def test_a_retry_through_a_transport_asks_for_the_misses_only(spark, small_dir,
     merged = jobs.retry_missed_geocodes(spark, small_dir, transport=transport, pace=FULL_SPEED)
     assert merged.where("origin = 'retry'").count() == 16
     assert len((tmp_path / "sent").read_text().split()) == 16
+
+
+def test_a_cascade_asks_only_while_the_choice_can_change_and_resumes(spark, small_dir, store, tmp_path, monkeypatch):
+    log, cases = tmp_path / "asked", CASES
+
+    def transport(request, _):
+        with open(log, "a") as asked:
+            print(request["geocoder"][0], request["location_id"], sep="", file=asked)
+        _, _, postgis, degauss, nominatim = cases[request["location_id"]]
+        results = {
+            "postgis": [{"long": lon, "rating": rating} for lon, rating in postgis],
+            "degauss": [{"lon": lon, "precision": precision} for lon, precision, _ in degauss],
+            "nominatim": [{"lon": lon} for lon in nominatim],
+        }
+        return Reply(200, json.dumps([{"lat": 0.5, **result} for result in results[request["geocoder"]]]))
+
+    def run():
+        return jobs.geocode_cascade(spark, small_dir, str(store.root), transport, pace=FULL_SPEED)
+
+    with monkeypatch.context() as patch, pytest.raises(ValueError, match="stopped"):
+        patch.setattr(cascade, "BEST_TIERS", {"postgis": 1, "stopped": 2})
+        run()
+    chosen = run()
+    asked = {"p": range(1, 13), "d": (2, 3, 4, 5, 6, 7, 8, 9, 11, 12), "n": (4, 5, 6, 7, 9, 11)}
+    assert sorted(log.read_text().split()) == sorted(f"{name}{key}" for name, keys in asked.items() for key in keys)
+    assert rows_of(chosen.where("nominatim_tries = 1"), "location_id") == list(zip(asked["n"]))
+    choice = ["location_id", "tier", "geocoder", "lat", "lon", "tract_geoid"]
+    assert rows_of(chosen, *choice) == rows_of(resolve_addresses(spark, small_dir), *choice)
+    assert rows_of(store.read("unresolved_addresses"), "location_id") == [(6,), (7,), (9,), (11,)]
+    assert store.read("resolved_addresses").count() == 8

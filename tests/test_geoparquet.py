@@ -5,9 +5,11 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyarrow.fs import FileSystem
 
 from tests.builders import frame, rows_of
 from tractmark.jobs.analytic_tables import exchange_geoparquet
+from tractmark.sources import geoparquet
 from tractmark.sources.crs import CrsError
 from tractmark.sources.errors import InputError
 from tractmark.sources.geoparquet import read_geoparquet, write_geoparquet
@@ -71,3 +73,32 @@ def test_one_file_without_metadata_spoils_a_folder(spark, tmp_path):
     pq.write_table(pa.table({"geom": [b""]}), tmp_path / "b.parquet")
     with pytest.raises(InputError):
         read_geoparquet(spark, str(tmp_path))
+
+
+@pytest.fixture
+def mounted(spark, tmp_path) -> str:
+    """The address of ``tmp_path`` on a file system that only Hadoop can open."""
+    table = f"mount{abs(hash(tmp_path))}"
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{table}.link./data", tmp_path.as_uri())
+    with pytest.raises((OSError, pa.ArrowInvalid)):
+        FileSystem.from_uri(f"viewfs://{table}/data")
+    return f"viewfs://{table}/data"
+
+
+def test_a_round_trip_works_wherever_spark_can_write(spark, tmp_path, mounted, monkeypatch):
+    monkeypatch.setattr(geoparquet, "_FILE_BYTES", 1_000)
+    rows = spark.range(0, 50_000, 1, 2).selectExpr("id", "named_struct('lon', id / 1e3, 'lat', -1D) AS spot")
+    store = TableStore(spark, f"{mounted}/with space")
+    table = read_geoparquet(spark, write_geoparquet(store, "spots", rows, ["spot"]))
+    assert rows_of(decode_points(table.rows, ["spot"]), "id", "spot_point") == rows_of(rows)
+    files = list((tmp_path / "with space/spots/v000001").glob("*.parquet"))
+    assert len(files) == 6 and all(b"geo" in pq.read_metadata(file).metadata for file in files)
+
+
+def test_every_footer_is_checked_there_too(spark, tmp_path, mounted):
+    foreign_file(tmp_path / "a.parquet", crs=MERCATOR)
+    with pytest.raises(CrsError):
+        read_geoparquet(spark, mounted)
+    (tmp_path / "b.parquet").write_bytes(b"no")
+    with pytest.raises(InputError, match="valid GeoParquet"):
+        read_geoparquet(spark, mounted)

@@ -7,9 +7,11 @@ from tests import sphere
 from tests.builders import areas, box, by_key, frame, ring, rows_of
 from tractmark.jobs import audits
 from tractmark.operators.area_index import AreaIndex
+from tractmark.operators.border_runs import runs_with_contacts
 from tractmark.operators.dissolve import dissolve
 from tractmark.operators.graph import TASK_LIMIT, connected_components, path_lengths
 from tractmark.operators.overlay import overlap_groups
+from tractmark.sources.scratch import Scratch
 
 SHAPES = {
     # A plus sign: the borders cross, but neither holds a vertex of the other.
@@ -117,6 +119,41 @@ def test_shapes_on_a_lattice_dissolve_despite_shared_corners_and_slivers(spark,
     assert (held_by_any(outline, spots) == (held_by_any(shapes.values(), spots) > 0)).all()
 
 
+def coast(n_vertices: int, lon: float, radius: float) -> list:
+    angles = np.linspace(0, 2 * np.pi, n_vertices, endpoint=False)
+    radii = radius * (1 + 0.05 * np.sin(40 * angles))
+    return ring(*np.column_stack([lon + radii * np.cos(angles), 45 + radii * np.sin(angles)]))
+
+
+def test_a_ring_of_a_hundred_thousand_vertices_merges_with_what_crosses_it(spark):
+    shapes = {
+        1: [[coast(100_000, -100, 0.5), coast(1_000, -100, 0.1)]],
+        2: [[coast(5_000, -99.5, 0.2)[::-1]]],
+        3: [[box(-101, 44.99, -99, 45.01)]],
+        4: [[coast(500, -100.3, 0.05)]],
+    }
+    (outline,) = dissolve(areas(spark, shapes), "area_id").toArrow().to_pylist()
+    assert (outline["n_areas"], len(outline["geometry"][0])) == (4, 3)
+    spots = sphere.vectors(np.random.default_rng(5).uniform((-101, 44.4), (-99, 45.6), (150, 2)))
+    assert (held_by_any([outline["geometry"]], spots) == (held_by_any(shapes.values(), spots) > 0)).all()
+
+
+def test_a_run_gets_only_the_edges_that_touch_it_even_within_a_huge_neighbour(spark):
+    shapes = {1: [[coast(20_000, -100, 0.5)]], 2: [[box(-110, 40, -90, 50)]]}
+    polygons = areas(spark, shapes).selectExpr("area_id AS polygon_id", "geometry[0] AS rings")
+    with Scratch(spark) as scratch:
+        runs = runs_with_contacts(polygons, scratch).collect()
+    n_edges = [(run.polygon_id, sum(len(each.edges) // 32 for each in run.contacts or ())) for run in runs]
+    assert sorted(n_edges) == [(1, 2)] * 313 + [(2, 0)]
+
+
+def test_repeated_vertices_and_spikes_leave_no_trace(spark):
+    spiked = ring((0, 0), (0, 0), (1, 0), (1, 1), (1, 2), (1, 1), (0, 1))
+    shapes = {1: [[spiked]], 2: [[ring((5, 5), (5, 6))]], 3: [[ring((7, 7))]], 4: [[[]]]}
+    assert rows_of(dissolve(areas(spark, shapes), "area_id"), "area_id", "geometry") == [(1, [[box(0, 0, 1, 1)]])]
+    assert dissolve(areas(spark, {}), "area_id").isEmpty()
+
+
 def test_dissolved_tribal_areas_hold_the_same_points_once(spark, data_dir, expected):
     originals = expected.table("tribal_areas")["geometry"].to_pylist()
     corners = [(v["lon"], v["lat"]) for geometry in originals for v in geometry[0][0][:20]]

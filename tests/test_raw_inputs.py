@@ -12,6 +12,7 @@ from tractmark.jobs import analytic_tables, audits, streams
 from tractmark.schemas import INPUT_TABLES, LOCATIONS
 from tractmark.sources.errors import InputError
 from tractmark.sources.inputs import RAW_FORMS, InputFolder
+from tractmark.sources.ruca import tract_populations
 
 
 @pytest.fixture(scope="module")
@@ -47,6 +48,11 @@ def test_a_csv_file_without_a_needed_column_is_refused(spark, tmp_path, table):
         InputFolder(spark, str(tmp_path)).read(table)
 
 
+def test_a_sheet_without_populations_cannot_give_them(spark, raw_dir):
+    with pytest.raises(InputError, match="no column of tract populations"):
+        tract_populations(InputFolder(spark, raw_dir).read("ruca_sheet"))
+
+
 def test_classes_from_csv_equal_those_from_parquet(spark, raw_dir, small_dir):
     raw, parquet = (analytic_tables.classify_locations(spark, folder) for folder in (raw_dir, small_dir))
     assert rows_of(raw) == rows_of(parquet)

@@ -28,17 +28,19 @@ def test_files_without_a_manifest_are_no_table(spark, store):
     assert not store.has("numbers")
     with pytest.raises(FileNotFoundError):
         store.read("numbers")
-    assert store.append("numbers", spark.range(2)).count() == 2
+    store.append("numbers", spark.range(2))
+    assert store.read("numbers").count() == 2
 
 
 def test_a_table_can_be_rewritten_from_itself_and_old_versions_are_only_listed(spark, store):
     store.write("numbers", spark.range(2))
     store.append("numbers", spark.range(5, 6))
-    old = store.paths("numbers")
+    old = version, addition = store.paths("numbers")
     assert store.superseded() == []
     doubled = store.write("numbers", store.read("numbers").selectExpr("id * 2 AS id"))
     assert rows_of(doubled) == [(0,), (2,), (10,)]
-    assert store.superseded() == old and all(Path(folder).exists() for folder in old)
+    assert store.superseded() == [version] and Path(addition).is_relative_to(version)
+    assert all(Path(folder).exists() for folder in old)
 
 
 def test_partition_values_keep_their_leading_zeros(spark, store):

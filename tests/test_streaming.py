@@ -1,6 +1,7 @@
 """Streams that are stopped and resumed while rows arrive late, twice and out of order."""
 
 import json
+import re
 import uuid
 from datetime import date, timedelta
 from functools import partial
@@ -9,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import START, arrow_table, configured, frame, response, rows_of, write_inputs
+from tests.builders import START, arrow_table, configured, frame, plan_of, response, rows_of, write_inputs
 from tests.small_study import DELIVERY, small_study_tables
 from tractmark.concurrency import run_together
 from tractmark.jobs import streams
@@ -20,7 +21,7 @@ from tractmark.sources.store import TableStore
 from tractmark.streaming.arrivals import replay, watch
 from tractmark.streaming.deliveries import DeliveredLocations
 from tractmark.streaming.replies import BestAvailable, DailyAccuracy, LatestCandidates, ServiceHealth
-from tractmark.streaming.sinks import LiveTable, await_all
+from tractmark.streaming.sinks import Journal, LiveTable, await_all
 
 
 @pytest.fixture
@@ -94,18 +95,19 @@ def test_a_location_weighs_once_per_day_in_utc(spark, small_dir, store, arrive):
     ]
 
 
-def test_a_stop_between_writing_and_saving_progress_doubles_nothing(store, arrive, monkeypatch):
-    table, replace = ServiceHealth(store), LiveTable.replace
+@pytest.mark.parametrize(("sink", "method"), [(Journal, "append"), (LiveTable, "upsert")])
+def test_a_stop_between_writing_and_saving_progress_doubles_nothing(store, arrive, monkeypatch, sink, method):
+    table, write = ServiceHealth(store), getattr(sink, method)
     early, busy = response(1, 1, "pilot", None), response(2, 1, "pilot", None, hours=99, status=429)
     await_all(table.follow(arrive(early, busy)))
 
-    def write_and_stop(self, parts, rows):
-        replace(self, parts, rows)
+    def write_and_stop(*arguments):
+        write(*arguments)
         raise OSError("stopped")
 
     stream = arrive(early, response(3, 1, "pilot", None, hours=0.5, status=None))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(LiveTable, "replace", write_and_stop)
+        patch.setattr(sink, method, write_and_stop)
         await_all(table.follow(stream))
     await_all(table.follow(stream))
     counts = rows_of(table.read(), "n_tries", "n_ok", "n_busy", "n_no_reply")
@@ -122,6 +124,29 @@ def test_tables_by_time_keep_no_state_and_count_rows_however_late(spark, small_d
     assert "body" not in daily.table.read().columns
 
 
+def test_tables_by_time_write_each_row_once_however_many_batches_there_are(spark, small_dir, store, arrive, tmp_path):
+    for key in range(6):
+        arrive(*(response(10 * key + number, key, "postgis", "[]", hours=24 * number) for number in range(2)))
+    stream = watch(spark, str(tmp_path / "geocoder_responses.parquet"), "geocoder_responses", files_per_batch=1)
+    health, daily = ServiceHealth(store), DailyAccuracy(store)
+    await_all(*(queries := (health.follow(stream), daily.follow(stream, Study(spark, small_dir).layers.tracts))))
+    assert [len(query.recentProgress) for query in queries] == [6, 6]
+    assert rows_of(health.read(), "n_tries") == [(6,), (6,)]
+    for journal in (health.tries, daily.table):
+        assert spark.read.parquet(str(journal.folder)).count() == 12
+        one_day = journal.read().where("sent_date = '2024-03-02'")
+        assert one_day.count() == 6 and re.search(r"PartitionFilters: \[[^]]*2024-03-02", plan_of(one_day))
+
+
+def test_narrower_parts_rewrite_fewer_rows_and_are_pruned_by_spark(spark, store, arrive):
+    table = LatestCandidates(store, locations_per_part=2)
+    await_all(table.follow(arrive(*(response(key, key, "degauss", results(10.1)) for key in range(8)))))
+    await_all(table.follow(arrive(response(9, 5, "degauss", results(10.2), hours=1))))
+    assert rows_of(spark.read.parquet(store.paths("latest_candidates")[-1]), "location_id") == [(4,), (5,)]
+    some = store.read("latest_candidates", "part IN (1, 2)")
+    assert some.count() == 4 and re.search(r"PartitionFilters: \[part", plan_of(some))
+
+
 @pytest.mark.parametrize("form", ["file", "folder"])
 def test_every_job_resumes_after_new_input_and_equals_a_fresh_run(spark, small_dir, tmp_path, form):
     tables, folder = small_study_tables(), tmp_path / "input"

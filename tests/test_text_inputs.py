@@ -207,6 +207,10 @@ def test_addresses_are_split_with_or_without_commas(spark):
         "7 Elm St, Elkins, West Virginia": ("ELM", "ST", None, "ELKINS", "WV", None),
         "1 Main St, Washington, DC 20001": ("MAIN", "ST", None, "WASHINGTON", "DC", "20001"),
         "Hartford CT 06103": (None, None, None, "HARTFORD", "CT", "06103"),
+        "100 Broadway New York NY 10005": ("BROADWAY", None, None, "NEW YORK", "NY", "10005"),
+        "9 El Camino Real CA 94401": ("EL CAMINO REAL", None, None, None, "CA", "94401"),
+        "4 Midway Park Rd, WA, 98101": ("MIDWAY PARK", "RD", None, None, "WA", "98101"),
+        "3 Elm Ct 98101": ("ELM", "CT", None, None, None, "98101"),
         "3 Ridge Run Ct": ("RIDGE RUN", "CT", None, None, None, None),
     }
     rows = frame(spark, enumerate(cases), "location_id bigint, location_source_value string")

@@ -1,8 +1,9 @@
 """Running independent Spark jobs side by side."""
 
-from collections.abc import Callable, Mapping
+import threading
+from collections.abc import Callable, Hashable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Generic, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -25,3 +26,17 @@ def run_together(
             for name, action in actions.items()
         }
         return {name: future.result() for name, future in running.items()}
+
+
+class Memo(Generic[Result]):
+    """Results by key, each computed once. Threads that want the same one wait for the first."""
+
+    def __init__(self):
+        self._results: dict[Hashable, Result] = {}
+        self._locks: dict[Hashable, threading.Lock] = {}
+
+    def get(self, key: Hashable, compute: Callable[[], Result]) -> Result:
+        with self._locks.setdefault(key, threading.Lock()):
+            if key not in self._results:
+                self._results[key] = compute()
+            return self._results[key]

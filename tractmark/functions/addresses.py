@@ -85,6 +85,27 @@ STREET_SUFFIXES = {
     "WALK": "WALK",
     "WAY": "WAY",
 }
+# The publication's other suffixes, each followed by its abbreviation. In a one-line address they are
+# more often part of a name, so they serve only to compare streets.
+_RARER_STREET_SUFFIXES = """
+    BAYOU BYU, BEACH BCH, BLUFFS BLFS, BOTTOM BTM, BRANCH BR, BRIDGE BRG, BROOK BRK, BROOKS BRKS, BURG BG,
+    BURGS BGS, CAMP CP, CANYON CYN, CAPE CPE, CENTER CTR, CENTERS CTRS, CIRCLES CIRS, CLIFF CLF, CLIFFS CLFS,
+    CLUB CLB, COMMON CMN, CORNER COR, CORNERS CORS, COURSE CRSE, COURTS CTS, COVES CVS, CREEK CRK, CREST CRST,
+    CROSSROAD XRD, CROSSROADS XRDS, CURVE CURV, DALE DL, DAM DM, DIVIDE DV, DRIVES DRS, ESTATE EST,
+    EXTENSIONS EXTS, FALLS FLS, FERRY FRY, FIELD FLD, FIELDS FLDS, FLAT FLT, FLATS FLTS, FORD FRD, FORDS FRDS,
+    FOREST FRST, FORGE FRG, FORGES FRGS, FORK FRK, FORKS FRKS, FORT FT, GARDEN GDN, GARDENS GDNS, GLENS GLNS,
+    GREEN GRN, GREENS GRNS, GROVES GRVS, HARBOR HBR, HARBORS HBRS, HAVEN HVN, HILL HL, HILLS HLS, INLET INLT,
+    ISLAND IS, ISLANDS ISS, JUNCTIONS JCTS, KEY KY, KEYS KYS, KNOLLS KNLS, LAKE LK, LAKES LKS, LIGHT LGT,
+    LIGHTS LGTS, LOAF LF, LOCK LCK, LOCKS LCKS, LODGE LDG, MANORS MNRS, MEADOW MDW, MEADOWS MDWS, MILL ML,
+    MILLS MLS, MISSION MSN, MOUNT MT, MOUNTAIN MTN, MOUNTAINS MTNS, NECK NCK, ORCHARD ORCH, PARKS PARK,
+    PARKWAYS PKWY, PINE PNE, PINES PNES, PLAIN PLN, PLAINS PLNS, POINTS PTS, PORT PRT, PORTS PRTS, PRAIRIE PR,
+    RADIAL RADL, RANCH RNCH, RAPID RPD, RAPIDS RPDS, REST RST, RIDGES RDGS, RIVER RIV, ROADS RDS, SHOAL SHL,
+    SHOALS SHLS, SHORE SHR, SHORES SHRS, SPRING SPG, SPRINGS SPGS, SPURS SPUR, SQUARES SQS, STATION STA,
+    STRAVENUE STRA, STREAM STRM, STREETS STS, SUMMIT SMT, TRACK TRAK, TRAFFICWAY TRFY, TRAILER TRLR,
+    TUNNEL TUNL, UNDERPASS UPAS, UNION UN, UNIONS UNS, VALLEY VLY, VALLEYS VLYS, VIEW VW, VIEWS VWS,
+    VILLAGE VLG, VILLAGES VLGS, VILLE VL, VISTA VIS, WALKS WALK, WELL WL, WELLS WLS
+"""
+RARER_STREET_SUFFIXES = dict(pair.split() for pair in _RARER_STREET_SUFFIXES.split(","))
 UNIT_TYPES = {
     "#": "#",
     "APARTMENT": "APT",

@@ -17,6 +17,8 @@ class Geocoder:
     longitude_field: str
     # The field of a result behind each confidence column of the common candidate table.
     confidence_fields: Mapping[str, str]
+    # The fields of a result that say which house number, street and ZIP code were matched.
+    matched_fields: Mapping[str, str]
 
     @property
     def table(self) -> str:
@@ -30,6 +32,7 @@ POSTGIS = Geocoder(
     parameters={"q": "location_source_value"},
     longitude_field="long",
     confidence_fields={"postgis_rating": "rating"},
+    matched_fields={},
 )
 DEGAUSS = Geocoder(
     name="degauss",
@@ -37,6 +40,7 @@ DEGAUSS = Geocoder(
     parameters={"q": "location_source_value"},
     longitude_field="lon",
     confidence_fields={"degauss_precision": "precision", "degauss_score": "score"},
+    matched_fields={"matched_street": "street", "matched_zip": "zip"},
 )
 NOMINATIM = Geocoder(
     name="nominatim",
@@ -52,6 +56,11 @@ NOMINATIM = Geocoder(
     },
     longitude_field="lon",
     confidence_fields={},
+    matched_fields={
+        "matched_number": "address.house_number",
+        "matched_street": "address.road",
+        "matched_zip": "address.postcode",
+    },
 )
 
 GEOCODERS = {geocoder.name: geocoder for geocoder in (POSTGIS, DEGAUSS, NOMINATIM)}

@@ -111,7 +111,7 @@ def refresh_comparison(
     stored = Stages(study, TableStore(spark, output_dir))
     log = study.inputs.read("geocoder_responses")
     refreshed = updates.refresh_comparison(stored.comparison(), log, study.layers.tracts)
-    return stored.write_comparison(refreshed).drop(*POINT_COLUMNS)
+    return stored.update_comparison(refreshed).drop(*POINT_COLUMNS)
 
 
 def export_comparison_wkb(

@@ -2,7 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tractmark.geocoders import GEOCODERS
 from tractmark.plans import diagnostics, linkage
+from tractmark.plans.address_agreement import error_by_agreement
+from tractmark.plans.candidates import normalize, with_tract
 from tractmark.plans.comparison import best_available
 from tractmark.plans.evaluation import reference_points
 from tractmark.plans.strategies import BEST_AVAILABLE, STRATEGIES, resolve_all
@@ -15,6 +18,14 @@ def geocoder_agreement(spark: SparkSession, input_dir: str) -> DataFrame:
     return diagnostics.geocoder_agreement(Study(spark, input_dir).exploration(tracts=True))
 
 
+def matched_address_agreement(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Show whether the matched house number, street and ZIP code are those asked for, and the error then."""
+    study = Study(spark, input_dir)
+    trusted = study.enrich(study.locations, check=True, tracts=True).where("NOT qc_fail")
+    results = {name: study.inputs.read(each.table) for name, each in GEOCODERS.items() if each.matched_fields}
+    return error_by_agreement(with_tract(normalize(results, matched=True), study.layers.tracts), trusted)
+
+
 def doubtful_true_positions(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the true positions that all three geocoders contradict, to be checked by hand."""
     return diagnostics.doubtful_truth(Study(spark, input_dir).comparison())

@@ -111,7 +111,7 @@ def refresh_impact_report(
     study, store = Study(spark, input_dir), TableStore(spark, output_dir)
     stages = Stages(study, store)
     before, log = stages.comparison(), study.inputs.read("geocoder_responses")
-    after = stages.write_comparison(updates.refresh_comparison(before, log, study.layers.tracts))
+    after = stages.update_comparison(updates.refresh_comparison(before, log, study.layers.tracts))
     studies = (Study(spark, input_dir, comparison=rows) for rows in (before, after))
     old, new = map(report_sets.main_reports, studies)
     return report_sets.changes(run_together(spark, old), write_reports(store, new))

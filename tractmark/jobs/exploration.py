@@ -106,7 +106,6 @@ def exploration_report(
         "score_error_trend": lambda: exploration.score_error_trend(rows),
         "locations_preview": lambda: preview(study.locations, ["location_id"]),
     }
-    for name, geocoder in GEOCODERS.items():
-        results = study.inputs.read(geocoder.table)
-        reports[f"{name}_preview"] = partial(preview, results, ["location_id", "result_id"])
+    for name in GEOCODERS:
+        reports[f"{name}_preview"] = partial(preview, study.results(name), ["location_id", "result_id"])
     return write_reports(TableStore(spark, output_dir), reports)["error_summary"]

@@ -10,11 +10,14 @@ from tractmark.functions.basics import named, with_columns
 from tractmark.geocoders import ALL_GEOCODERS, GEOCODERS
 from tractmark.plans import candidates, geocoding, locations, updates
 from tractmark.plans.address_parsing import address_components
+from tractmark.plans.cascade import ask_in_turn
+from tractmark.plans.deliveries import apply_deliveries
 from tractmark.plans.report_sets import write_evaluation
 from tractmark.plans.stages import Stages
 from tractmark.plans.study import Study
 from tractmark.schemas import CANDIDATE_KEY, REPLY_KEY
 from tractmark.sources import responses
+from tractmark.sources.scratch import stage
 from tractmark.sources.store import TableStore
 
 
@@ -61,24 +64,29 @@ def geocode_locations(
     again on the same output folder, it sends only new and changed requests.
     """
     study, store = Study(spark, input_dir), TableStore(spark, output_dir)
-    requests = geocoding.build_requests(study.locations, base_urls=base_urls)
-    if transport is None:
-        pace = pace or geocoding.FULL_SPEED
-        log = study.inputs.read("geocoder_responses")
-        requests = geocoding.with_recorded_replies(requests, log, pace.max_tries)
-        replies = geocoding.collect_replies(requests, geocoding.replay_transport, store, pace=pace)
-    else:
-        pace = pace or geocoding.UNHURRIED
-        replies = geocoding.collect_shared_replies(requests, transport, store, pace=pace)
+    return _geocode_all(study.locations, geocoding.Services(study.inputs, store, transport, base_urls, pace))
 
-    answers = responses.answered(replies)
-    writes = {
-        name: partial(store.write, geocoder.table, responses.parse_result_table(answers, geocoder))
-        for name, geocoder in GEOCODERS.items()
-    }
-    found = candidates.normalize(run_together(spark, writes))
-    store.write("missed_locations", candidates.missed(study.locations, found), ["geocoder"])
-    return geocoding.outcomes(replies)
+
+def geocode_cascade(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    transport: geocoding.Transport | None = None,
+    base_urls: Mapping[str, str] | None = None,
+    pace: geocoding.Pace | None = None,
+) -> DataFrame:
+    """Resolve every address to a tract, asking each further geocoder only while it could do better.
+
+    Asks as :func:`geocode_locations` does, and resumes like it. Writes ``replies``,
+    ``resolved_addresses`` and ``unresolved_addresses``.
+    """
+    study, store = Study(spark, input_dir), TableStore(spark, output_dir)
+    services = geocoding.Services(study.inputs, store, transport, base_urls, pace)
+    chosen = stage(ask_in_turn(study.locations, services, study.layers.tracts))
+    store.write("resolved_addresses", chosen.where("tier IS NOT NULL"))
+    unresolved = study.locations.join(chosen.where("tier IS NULL"), "location_id", "semi")
+    store.write("unresolved_addresses", unresolved.select("location_id", "location_source_value"))
+    return chosen
 
 
 def rerun_study(
@@ -97,8 +105,8 @@ def rerun_study(
     """
     given, store = Study(spark, input_dir), TableStore(spark, output_dir)
     given.inputs.check("locations", "census_areas", "tribal_areas", "ruca_sheet")
-    store.ensure("locations", [given.inputs.signature("locations")], lambda: given.locations)
-    outcomes = geocode_locations(spark, input_dir, str(store.root), transport, base_urls, pace)
+    loaded = store.ensure("locations", given.inputs.sources("locations"), lambda: given.locations)
+    outcomes = _geocode_all(loaded, geocoding.Services(given.inputs, store, transport, base_urls, pace))
 
     written = ["locations", *(geocoder.table for geocoder in GEOCODERS.values())]
     stages = Stages(Study(spark, input_dir, overrides={name: store.paths(name) for name in written}), store)
@@ -112,6 +120,26 @@ def rerun_study(
     return outcomes.groupBy("geocoder").agg(*effort).join(figures, "geocoder")
 
 
+def apply_location_deliveries(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    transport: geocoding.Transport | None = None,
+    base_urls: Mapping[str, str] | None = None,
+    pace: geocoding.Pace | None = None,
+) -> DataFrame:
+    """Carry delivered locations through the stored study, geocoding only new and changed addresses.
+
+    Replaces their rows in ``locations``, ``comparison`` and ``best_available``, and writes the tables
+    of ``evaluation_report`` from those. Returns the comparison with what was done for each location.
+    """
+    given, store = Study(spark, input_dir), TableStore(spark, output_dir)
+    services = geocoding.Services(given.inputs, store, transport, base_urls, pace)
+    updated = apply_deliveries(Stages(given, store), services)
+    write_evaluation(Stages(Study(spark, input_dir, overrides={"locations": store.paths("locations")}), store))
+    return updated
+
+
 def retry_missed_geocodes(
     spark: SparkSession,
     input_dir: str,
@@ -126,8 +154,8 @@ def retry_missed_geocodes(
     ``candidates``, with each row's ``origin``, and ``remaining_failures``.
     """
     study, store = Study(spark, input_dir), TableStore(spark, output_dir)
-    first_run = study.inputs.signature(*(geocoder.table for geocoder in GEOCODERS.values()))
-    known = store.ensure("candidates", [first_run], lambda: with_columns(study.candidates, origin="'stored'"))
+    first_run = study.inputs.sources(*(geocoder.table for geocoder in GEOCODERS.values()))
+    known = store.ensure("candidates", first_run, lambda: with_columns(study.candidates, origin="'stored'"))
     misses = candidates.missed(study.locations, known).select(*REPLY_KEY)
     if transport is None:
         found = updates.found_on_retry(misses, study.inputs.read("geocoder_responses"))
@@ -139,7 +167,8 @@ def retry_missed_geocodes(
         )
         found = responses.parse_candidates(responses.answered(replies))
     found = found.selectExpr(*CANDIDATE_KEY, *responses.CANDIDATE_VALUES, "'retry' AS origin")
-    merged = store.append("candidates", found)
+    store.append("candidates", found)
+    merged = store.read("candidates")
     store.write("remaining_failures", candidates.missed(study.locations, merged))
     return merged
 
@@ -169,3 +198,15 @@ def regeocode_drift(spark: SparkSession, input_dir: str) -> DataFrame:
     study = Study(spark, input_dir)
     log = study.inputs.read("geocoder_responses")
     return updates.drift(study.locations, study.candidates, log, study.layers.tracts)
+
+
+def _geocode_all(addresses: DataFrame, services: geocoding.Services) -> DataFrame:
+    replies, store = services.ask(addresses), services.store
+    answers = responses.answered(replies)
+    writes = {
+        name: partial(store.write, geocoder.table, responses.parse_result_table(answers, geocoder))
+        for name, geocoder in GEOCODERS.items()
+    }
+    found = candidates.normalize(run_together(store.spark, writes))
+    store.write("missed_locations", candidates.missed(addresses, found), ["geocoder"])
+    return geocoding.outcomes(replies)

@@ -12,6 +12,17 @@ from tractmark.sources.scratch import stage
 from tractmark.sources.store import TableStore
 
 
+def load_address_file(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, name: str = "locations.csv"
+) -> DataFrame:
+    """Load a CSV file of addresses, or a folder of them, whose quoted values may span lines.
+
+    Writes ``locations``.
+    """
+    rows = location_csv.read_locations_csv(spark, f"{input_dir}/{name}")
+    return TableStore(spark, output_dir).write("locations", rows)
+
+
 def ingest_location_csv(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -1,6 +1,7 @@
 """The streaming queries, run over everything that has arrived so far.
 
-Run again on the same output folder, each resumes from its saved progress.
+Run again on the same output folder, each resumes from its saved progress. A table by location is
+rewritten in ranges of ``locations_per_part`` ids, which must then be the same as in the first run.
 """
 
 from functools import partial
@@ -13,25 +14,31 @@ from tractmark.sources.store import TableStore
 from tractmark.streaming.arrivals import replay
 from tractmark.streaming.deliveries import DeliveredLocations
 from tractmark.streaming.replies import BestAvailable, DailyAccuracy, LatestCandidates, ServiceHealth
-from tractmark.streaming.sinks import await_all
+from tractmark.streaming.sinks import LOCATIONS_PER_PART, await_all
 
 
 def stream_latest_candidates(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    locations_per_part: int = LOCATIONS_PER_PART,
 ) -> DataFrame:
     """Keep each address's current candidates in ``latest_candidates`` as replies arrive."""
     inputs, store = InputFolder(spark, input_dir), TableStore(spark, output_dir)
-    table = LatestCandidates(store)
+    table = LatestCandidates(store, locations_per_part)
     await_all(table.follow(replay(inputs, "geocoder_responses", store)))
     return table.read()
 
 
 def stream_best_available(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    locations_per_part: int = LOCATIONS_PER_PART,
 ) -> DataFrame:
     """Keep each address's best geocode and tract in ``current_geocodes`` as replies arrive."""
     study, store = Study(spark, input_dir), TableStore(spark, output_dir)
-    table = BestAvailable(store)
+    table = BestAvailable(store, locations_per_part)
     await_all(table.follow(replay(study.inputs, "geocoder_responses", store), study.layers.tracts))
     return table.read()
 
@@ -57,7 +64,10 @@ def stream_service_health(
 
 
 def stream_location_enrichment(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    locations_per_part: int = LOCATIONS_PER_PART,
 ) -> DataFrame:
     """Check, classify and give a tract to each location as its deliveries arrive.
 
@@ -66,7 +76,7 @@ def stream_location_enrichment(
     study, store = Study(spark, input_dir), TableStore(spark, output_dir)
     study.layers.prepare("states", "tracts", "commuting", "tribal")
     enrich = partial(study.enrich, check=True, tracts=True, classes=True)
-    table = DeliveredLocations(store)
+    table = DeliveredLocations(store, locations_per_part)
     await_all(*table.follow(replay(study.inputs, "location_lines", store), enrich))
     return table.read().select(
         "location_id", "exported_at", "latitude", "longitude", "tract_geoid", "loc_class", "qc_fail"

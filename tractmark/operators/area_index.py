@@ -13,9 +13,11 @@ and lists, for each area that reaches the cell:
 A point meets at most one row of the index, so a lookup neither multiplies nor regroups rows.
 """
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from tractmark.functions.basics import Sql, evaluated_once, identifier, named, struct, with_columns
 from tractmark.functions.geometry import antimeridian_crossings, is_point, wrap_longitude
@@ -26,6 +28,10 @@ from tractmark.sources.files import SharedPath
 from tractmark.sources.scratch import scratch_path, stage
 
 BROADCAST_LIMIT_BYTES = 256 * 2**20
+# Raised whenever the meaning of the stored rows changes, so that older indexes are not opened.
+INDEX_FORMAT = 1
+
+_DESCRIPTION = "_index.json"
 
 # 1 for a point north of the arc, -1 for one south of it, and 0 for one within about 1e-14 radians
 # (under a micrometre) of it. The numerator is proportional to distance times arc length.
@@ -111,15 +117,16 @@ class AreaIndex:
         tile_level: int = 4,
         arcs_per_cell: float = 6,
         broadcast_limit_bytes: int = BROADCAST_LIMIT_BYTES,
+        path: SharedPath | None = None,
     ) -> "AreaIndex":
-        """Index the ``geometry`` of ``areas``.
+        """Index the ``geometry`` of ``areas``, in the new folder ``path`` or else in scratch space.
 
         ``label`` is what lookups return. It must tell the areas apart, and may be a struct that
         carries attributes after the key. There are ``2 ** tile_level`` tiles to a degree. That and
         ``arcs_per_cell`` trade the size of the index against the work per point; neither has any
         effect on results.
         """
-        path = scratch_path(areas.sparkSession)
+        path = path or scratch_path(areas.sparkSession)
         labelled = areas.select(*named(label=label), "geometry")
         checked = with_columns(labelled, geometry=_CHECKED_GEOMETRY)
         cells = stage(_cell_rows(checked, tile_level, arcs_per_cell), path / "cells")
@@ -127,12 +134,27 @@ class AreaIndex:
         cut_tiles = cells.groupBy(*named(_tile=f"if(_level > {tile_level}, _tile, NULL)"), "_level")
         tiles = stage(cut_tiles.agg(*named(bytes="sum(bytes)")), path / "tiles")
         tile_bytes, cell_bytes = tiles.selectExpr("64 * count(*)", "coalesce(sum(bytes), 0)").first()
-        return cls(
-            tile_level=tile_level,
-            tiles=_IndexTable(tiles.select("_tile", "_level"), "_tile", tile_bytes <= broadcast_limit_bytes),
-            cells=_IndexTable(cells.select("_cell", "_areas"), "_cell", cell_bytes <= broadcast_limit_bytes),
-            path=path,
-        )
+        description = {
+            "tile_level": tile_level,
+            "tiles": {"bytes": tile_bytes, "schema": tiles.select("_tile", "_level").schema.jsonValue()},
+            "cells": {"bytes": cell_bytes, "schema": cells.select("_cell", "_areas").schema.jsonValue()},
+        }
+        (path / _DESCRIPTION).write_text(json.dumps(description))
+        return cls.open(path, broadcast_limit_bytes)
+
+    @classmethod
+    def open(cls, path: SharedPath, broadcast_limit_bytes: int = BROADCAST_LIMIT_BYTES) -> "AreaIndex | None":
+        """The index that any application has built in ``path``, or none if it did not finish. Runs no job."""
+        if not (path / _DESCRIPTION).exists():
+            return None
+        description = json.loads((path / _DESCRIPTION).read_text())
+
+        def table(name: str, key: str) -> _IndexTable:
+            reader = path.spark.read.schema(StructType.fromJson(description[name]["schema"]))
+            is_small = description[name]["bytes"] <= broadcast_limit_bytes
+            return _IndexTable(reader.parquet(str(path / name)), key, is_small)
+
+        return cls(description["tile_level"], table("tiles", "_tile"), table("cells", "_cell"), path)
 
     def all_holding(self, points: DataFrame, lat: Sql, lon: Sql, name: str) -> DataFrame:
         """Add the column ``name``: the sorted labels of the areas that hold each row's point."""

@@ -2,7 +2,8 @@
 
 import math
 from collections.abc import Iterator
-from itertools import groupby, pairwise
+from functools import cache
+from itertools import batched, chain, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -10,40 +11,57 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType
 
-from tractmark.functions.basics import Sql, evaluated_once, named, with_columns
-from tractmark.functions.geometry import Vector
-from tractmark.operators.exact_arcs import Border, edges_of
+from tractmark.concurrency import run_together
+from tractmark.functions.basics import named, with_columns
+from tractmark.operators.area_index import AreaIndex
+from tractmark.operators.border_runs import contact_edges, near_pairs, run_edges, runs_with_contacts
+from tractmark.operators.exact_arcs import Arc, CutEdge
 from tractmark.operators.graph import connected_components
 from tractmark.schemas import BINARY, DOUBLE, LONG, POINT, record
 from tractmark.sources.scratch import Scratch, stage
 
-_EDGES_PER_RUN = 64
-
-_TIP = record(place=BINARY, bearing=BINARY, vertex=POINT)
-_TRACED = record(polygon_id=LONG, touched=ArrayType(LONG), pieces=ArrayType(record(tail=_TIP, head=_TIP)))
+_TIP, _POLYGONS = record(place=BINARY, bearing=BINARY), ArrayType(LONG)
+_PIECE = record(
+    polygon_id=LONG,
+    start=_TIP,
+    end=_TIP,
+    path=ArrayType(POINT),
+    probe=POINT,
+    left=_POLYGONS,
+    right=_POLYGONS,
+    touched=_POLYGONS,
+)
 _RING = record(polygon_id=LONG, area=DOUBLE, ring=ArrayType(POINT))
+_PIECES_PER_BATCH = 4096
 
 
 def dissolve(areas: DataFrame, key: str) -> DataFrame:
     """The union of ``areas``, as one row per connected polygon with its holes.
 
-    Each short run of border meets the polygons near it, and a piece of it stays if exactly one of
-    its sides is covered. Pieces find their successors at their common ends, and each ring is then
-    put in order by itself. Input vertices keep their coordinates to the last bit. Each polygon is
-    named by the first ``key`` and ``polygon_no`` that went into it.
+    Borders are cut where their edges meet, and a piece stays if exactly one of its sides is covered,
+    which an index of the polygons tells from one point nearby. A stretch that nothing touches stays
+    one piece. Pieces find their successors at their common ends, and each ring is then put in order
+    by itself. Work grows with the number of vertices and of meetings, however large a polygon is.
+
+    Input vertices keep their coordinates to the last bit. Each polygon is named by the first ``key``
+    and ``polygon_no`` that went into it.
     """
+    spark = areas.sparkSession
     parts = areas.selectExpr(key, "posexplode(geometry) AS (position, rings)").where("size(rings) > 0")
     sources = named(first=f"min(struct({key}, position + 1 AS polygon_no))", keys=f"collect_set({key})")
-    with Scratch(areas.sparkSession) as scratch:
+    with Scratch(spark) as scratch:
         distinct = parts.groupBy("rings").agg(*sources)
         polygons = scratch.stage(with_columns(distinct, polygon_id="monotonically_increasing_id()"))
-        traced = scratch.stage(_runs_with_neighbours(polygons, scratch).mapInArrow(_trace, _TRACED))
-        links = traced.selectExpr("polygon_id AS a", "explode(touched) AS b")
-        groups = connected_components(polygons.selectExpr("polygon_id AS node"), links)
+        pieces = scratch.stage(_pieces_with_sides(polygons, scratch))
+        links = pieces.selectExpr("polygon_id AS a", "explode(array_union(touched, left)) AS b")
+        steps = {
+            "groups": lambda: connected_components(polygons.selectExpr("polygon_id AS node"), links),
+            "rings": lambda: _rings(pieces.where("(size(left) = 0) != (size(right) = 0)"), scratch),
+        }
+        groups, rings = run_together(spark, steps).values()
         groups = groups.selectExpr("node AS polygon_id", "component")
         outlines = (
-            _rings(traced.selectExpr("polygon_id", "inline(pieces)"), scratch)
-            .join(groups, "polygon_id")
+            rings.join(groups, "polygon_id")
             .groupBy("component")
             .agg(*named(geometry="array(sort_array(collect_list(struct(area, ring)), false).ring)"))
         )
@@ -55,82 +73,68 @@ def dissolve(areas: DataFrame, key: str) -> DataFrame:
         return stage(names.join(outlines, "component").select("first.*", "n_areas", "geometry"))
 
 
-def _runs_with_neighbours(polygons: DataFrame, scratch: Scratch) -> DataFrame:
-    """Each ``run`` of consecutive vertices, with every polygon whose bounding ball meets its own."""
-    runs = (
-        polygons.selectExpr("polygon_id", "explode(rings) AS ring")
-        .transform(with_columns, at=f"explode(sequence(1, greatest(size(ring) - 1, 1), {_EDGES_PER_RUN}))")
-        .selectExpr("polygon_id", f"slice(ring, at, {_EDGES_PER_RUN + 1}) AS run")
-    )
-    runs = scratch.stage(with_columns(runs, run_id="monotonically_increasing_id()"))
-    balls = {"run_id": _balls(runs, "run"), "polygon_id": _balls(polygons, "flatten(rings)")}
-
-    def meetings(large: str, small: str) -> DataFrame:
-        """A large ball lists the cells within its reach, and a small one its own cell at every level."""
-        hosts = balls[large].selectExpr(large, "centre AS host", "radius AS host_radius", "level")
-        guests = balls[small].selectExpr(small, "centre", "radius", "explode(sequence(level, 3)) AS level")
-        for axis in "xyz":
-            low, high = (f"floor((host.{axis} {sign} pow(2, level - 1)) / pow(2, level))" for sign in "-+")
-            hosts = with_columns(hosts, **{axis: f"explode(sequence({low}, {high}))"})
-            guests = with_columns(guests, **{axis: f"floor(centre.{axis} / pow(2, level))"})
-        apart = (Vector.of("host") - Vector.of("centre")).length()
-        return hosts.join(guests, ["level", *"xyz"]).where(f"{apart} <= radius + host_radius").select(*balls)
-
-    pairs = meetings("run_id", "polygon_id").union(meetings("polygon_id", "run_id")).distinct()
-    neighbours = named(neighbours="collect_list(struct(polygon_id, rings))")
-    near = pairs.join(polygons, "polygon_id").groupBy("run_id").agg(*neighbours)
-    # A row is small for the work that it takes, so these partitions must not be merged by size.
-    n_tasks = int(polygons.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return runs.join(near, "run_id").repartition(n_tasks, "run_id")
-
-
-def _balls(rows: DataFrame, vertices: Sql) -> DataFrame:
-    """Add a ``centre`` and ``radius`` around the vertices, and a ``level`` of cells four radii wide."""
-    total = (Vector.of("total") + Vector.of("unit")).struct()
-    reach = f"array_max(transform(units, unit -> {(Vector.of('unit') - Vector.of('centre')).length()}))"
-    return (
-        with_columns(rows, units=f"transform({vertices}, at -> {Vector.toward('at.lat', 'at.lon').struct()})")
-        .transform(with_columns, mass=evaluated_once(f"reduce(units, units[0], (total, unit) -> {total})"))
-        .transform(with_columns, centre=evaluated_once(Vector.of("mass").unit().struct()))
-        .transform(with_columns, radius=evaluated_once(f"{reach} + 1e-9"))
-        .transform(with_columns, level="least(ceil(log2(4 * radius)), 3)")
-    )
-
-
-def _trace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def border(owner: pa.Scalar, vertices: pa.Array, ring_sizes: np.ndarray) -> Border:
-        return Border(owner.as_py(), np.column_stack(vertices.flatten()), np.cumsum(ring_sizes))
+def _pieces_with_sides(polygons: DataFrame, scratch: Scratch) -> DataFrame:
+    """The pieces of all borders, each with the polygons that cover its ``left`` and its ``right``."""
+    steps = {
+        "index": lambda: AreaIndex.build(with_columns(polygons, geometry="array(rings)"), "polygon_id"),
+        "pieces": lambda: scratch.stage(runs_with_contacts(polygons, scratch).mapInArrow(_cut_runs, _PIECE)),
+    }
+    index, pieces = run_together(polygons.sparkSession, steps).values()
+    covering = "array_except(array_union({0}, holders), array_intersect({0}, holders))"
+    located = index.all_holding(pieces, "probe.lat", "probe.lon", "holders")
+    return with_columns(located, left=covering.format("left"), right=covering.format("right"))
 
-    for batch in batches:
-        rows = []
-        for owner, run, near in zip(batch["polygon_id"], batch["run"], batch["neighbours"]):
-            polygons = [
-                border(number, rings.values.flatten(), rings.values.value_lengths().to_numpy())
-                for number, rings in zip(*near.values.flatten())
-            ]
-            touched, pieces = set(), []
-            for edge in edges_of(border(owner, run.values, len(run))):
-                touched.update(polygon.owner for polygon in polygons if edge.meet(polygon))
-                pieces += edge.outer_pieces()
-            rows.append({"polygon_id": owner.as_py(), "touched": list(touched), "pieces": pieces})
-        yield pa.RecordBatch.from_pylist(rows, to_arrow_schema(_TRACED))
+
+def _cut_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    pieces = (piece for batch in batches for run in batch.to_pylist() for piece in _pieces_of_run(**run))
+    for some in batched(pieces, _PIECES_PER_BATCH):
+        yield pa.RecordBatch.from_pylist(some, to_arrow_schema(_PIECE))
+
+
+def _pieces_of_run(polygon_id: int, vertices: bytes, contacts: list[dict] | None) -> Iterator[dict]:
+    own = run_edges(vertices)
+    known = [(polygon_id, own), *((each["polygon_id"], contact_edges(each["edges"])) for each in contacts or ())]
+    owners, edges = [owner for owner, some in known for _ in some], np.concatenate([some for _, some in known])
+    mine, theirs, doubles_back = near_pairs(own, edges)
+    # Every edge is near itself and its two neighbours in the ring.
+    is_untouched = np.bincount(mine) == 3
+    is_untouched[mine[doubles_back]] = False
+
+    @cache
+    def arc(number: int) -> Arc:
+        return Arc(owners[number], edges[number].tolist())
+
+    def cut(number: int) -> list[dict]:
+        edge = CutEdge(arc(number), list(map(arc, theirs[mine == number].tolist())))
+        return [{"polygon_id": polygon_id, **piece} for piece in edge.pieces()]
+
+    for untouched, stretch in groupby(range(len(own)), is_untouched.__getitem__):
+        if untouched:
+            first, last = (numbers := list(stretch))[0], numbers[-1]
+            path = np.vstack([own[numbers, 0], own[last, 1]]).tolist()
+            yield cut(first)[0] | {"end": cut(last)[0]["end"], "path": list(map(tuple, path))}
+        else:
+            yield from chain.from_iterable(map(cut, stretch))
 
 
 def _rings(pieces: DataFrame, scratch: Scratch) -> DataFrame:
-    """Chain directed pieces into closed rings.
+    """Turn pieces so that their covered side is the left, and chain them into closed rings.
 
     Around a place, arriving and leaving pieces alternate. Taking the next one anticlockwise keeps
     a ring along the same uncovered ground where polygons touch in a point.
     """
-    pieces = pieces.groupBy("tail", "head").agg(*named(polygon_id="min(polygon_id)"))
+    turned = {"tail": "start, `end`", "head": "`end`, start", "path": "path, reverse(path)"}
+    pieces = with_columns(pieces, **{name: f"if(size(left) > 0, {either})" for name, either in turned.items()})
+    pieces = pieces.groupBy("tail", "head").agg(*named(polygon_id="min(polygon_id)", path="min(path)"))
     pieces = scratch.stage(with_columns(pieces, node="monotonically_increasing_id()"))
     around = "OVER (PARTITION BY tip.place ORDER BY tip.bearing)"
-    tips = pieces.selectExpr("*", "stack(2, tail, false, head, true) AS (tip, arrives)")
+    tips = pieces.selectExpr("node", "stack(2, tail, false, head, true) AS (tip, arrives)")
     tips = with_columns(tips, successor=f"coalesce(lead(node) {around}, first(node) {around})")
-    chained = scratch.stage(tips.where("arrives").select("polygon_id", "tail.vertex", "node", "successor"))
+    chained = scratch.stage(tips.where("arrives").select("node", "successor"))
     rings = connected_components(chained.select("node"), chained.selectExpr("node AS a", "successor AS b"))
-    members = named(polygon_id="min(polygon_id)", steps="collect_list(struct(vertex.*, node, successor))")
-    return chained.join(rings, "node").groupBy("component").agg(*members).mapInArrow(_in_order, _RING)
+    members = named(polygon_id="min(polygon_id)", steps="collect_list(struct(node, successor, path))")
+    steps = pieces.join(chained, "node").join(rings, "node")
+    return steps.groupBy("component").agg(*members).mapInArrow(_in_order, _RING)
 
 
 def _in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,13 +142,16 @@ def _in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
         for owner, steps in zip(batch["polygon_id"].to_pylist(), batch["steps"]):
-            lons, lats, nodes, successors = (column.to_pylist() for column in steps.values.flatten())
-            onward = dict(zip(nodes, zip(zip(lons, lats), successors)))
-            node, walked = min(onward, key=onward.get), []
-            for _ in range(len(onward) + 1):
-                vertex, node = onward[node]
-                walked.append(vertex)
-            if len(ring := [vertex for vertex, _ in groupby(walked)]) > 3:
+            nodes, successors, paths = steps.values.flatten()
+            onward = dict(zip(nodes.to_pylist(), zip(paths, successors.to_pylist())))
+            node, walked = min(onward), []
+            for _ in range(len(onward)):
+                path, node = onward[node]
+                walked.append(np.column_stack(path.values.flatten())[:-1])
+            points = np.vstack(walked)
+            if len(points := points[(points != np.roll(points, 1, axis=0)).any(axis=1)]) >= 3:
+                ring = list(map(tuple, np.roll(points, -np.lexsort(points.T[::-1])[0], axis=0).tolist()))
+                ring.append(ring[0])
                 rows.append({"polygon_id": owner, "area": _signed_area(ring), "ring": ring})
         yield pa.RecordBatch.from_pylist(rows, to_arrow_schema(_RING))
 

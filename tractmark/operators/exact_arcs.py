@@ -1,4 +1,4 @@
-"""Which stretches of an edge have polygons on just one side, decided without rounding.
+"""Where edges meet, and which polygons lie on each side of the pieces between, decided without rounding.
 
 A vertex becomes a vector of whole numbers, and so does every place where two edges meet. All tasks
 therefore agree on each side test and on which places are the same, however thin a sliver is.
@@ -6,109 +6,161 @@ therefore agree on each side test and on which places are the same, however thin
 
 import hashlib
 import math
-from collections import Counter
-from collections.abc import Iterator
+import random
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from fractions import Fraction
-from itertools import cycle, pairwise
-
-import numpy as np
+from itertools import pairwise
 
 Exact = tuple[int, int, int]
+Point = Sequence[float]
+
+# In radians, about 6 cm: an edge is cut knowing every border that comes this close to it.
+NEAR = 1e-8
 
 _SCALE = 2**62
-# A vertex that floating point puts further than this from a plane is surely on that side.
-_SURE_HEIGHT = 1e-14
 _BEARING_BYTES = 48
+_LEFT, _RIGHT = 1, -1
+
+
+class Arc:
+    """An edge of the polygon ``owner``, between two (lon, lat) ``ends``."""
 
+    def __init__(self, owner: int, ends: Sequence[Point]):
+        self.owner, self.ends = owner, ends
+        self.a, self.b = map(_exact, ends)
+        self.normal = _cross(self.a, self.b)
 
-class Border:
-    """Rings or open runs of (lon, lat) vertices, end to end."""
+    def runs_through(self, place: Exact) -> bool:
+        legs = _cross(self.a, place), _cross(place, self.b)
+        return not _dot(self.normal, place) and all(_dot(leg, self.normal) > 0 for leg in legs)
 
-    def __init__(self, owner: int, vertices: np.ndarray, ring_ends: np.ndarray):
-        self.owner, self.vertices = owner, vertices
-        self.starts_edge = np.ones(len(vertices), bool)
-        self.starts_edge[ring_ends - 1] = False
-        lon, lat = np.radians(np.where(vertices == 180, -180, vertices)).T
-        self._factors = np.column_stack([np.cos(lat), np.sin(lat), np.cos(lon), np.sin(lon)])
-        self.units = np.column_stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)])
+    def crossing(self, normal: Exact, side: int) -> Exact | None:
+        """Where the arc passes a great circle that is moved to ``side`` by less than any distance."""
+        height_a, height_b = side * _dot(normal, self.a), side * _dot(normal, self.b)
+        if (height_a > 0) == (height_b > 0):
+            return None
+        return _mixed(self.a, abs(height_b), self.b, abs(height_a))
 
-    def exact(self, index: int) -> Exact:
-        """The products are not rounded, so vertices of one meridian lie in exactly one plane."""
-        cos_lat, sin_lat, cos_lon, sin_lon = map(int, (self._factors[index] * _SCALE).tolist())
-        return cos_lat * cos_lon, cos_lat * sin_lon, sin_lat * _SCALE
+    def separates(self, here: Exact, there: Exact) -> bool:
+        if _dot(self.normal, here) * _dot(self.normal, there) >= 0:
+            return False
+        place = self.crossing(_cross(here, there), _LEFT)
+        return place is not None and _dot(place, there) > 0
 
 
-class Edge:
-    """An edge, and the stretches of its great circle that polygons cover on its left and its right."""
+class CutEdge:
+    """An arc, cut wherever one of the arcs ``near`` it meets it. Those include the arc itself."""
 
-    def __init__(self, a: Exact, b: Exact):
-        self._normal = _cross(a, b)
-        self._middle = _mixed(a, 1, b, 1)
+    def __init__(self, arc: Arc, near: Sequence[Arc]):
+        self._normal, self._near = arc.normal, near
+        self._middle = _mixed(arc.a, 1, arc.b, 1)
         self._ahead = _cross(self._normal, self._middle)
-        self._start, self._end = self._position(a), self._position(b)
+        self._start, self._end = self._position(arc.a), self._position(arc.b)
         self._places: dict[Fraction, Exact] = {}
-        self._corners: dict[Fraction, list[float]] = {}
-        # For each side, how the number of covering polygons changes at each position.
-        self._steps = {1: Counter(), -1: Counter()}
-
-    def meet(self, polygon: Border) -> bool:
-        """Note what ``polygon`` covers, and say whether it shares a point with the edge."""
-        heights = polygon.units @ (np.array(self._normal, float) / math.hypot(*self._normal))
-        sides, touches = np.sign(heights), False
-        for index in np.flatnonzero(abs(heights) < _SURE_HEIGHT):
-            height = _dot(self._normal, vertex := polygon.exact(index))
-            sides[index] = (height > 0) - (height < 0)
-            if height == 0 and self._start <= (position := self._position(vertex)) <= self._end:
-                self._places[position], self._corners[position] = vertex, polygon.vertices[index].tolist()
-                touches = True
-        for side, steps in self._steps.items():
-            # The circle is moved toward this side by less than any distance, so it meets no vertex.
-            crossed = np.flatnonzero(np.diff(sides == side) & polygon.starts_edge[:-1])
-            crossings = sorted(self._crossing(polygon.exact(at), polygon.exact(at + 1)) for at in crossed)
-            for (position, place), step in zip(crossings, cycle((1, -1))):
-                if position < self._end:
-                    steps[max(position, self._start)] += step
-                if self._start <= position <= self._end:
-                    self._places[position], touches = place, True
-            touches |= sum(position < self._start for position, _ in crossings) % 2 == 1
-        return touches
-
-    def outer_pieces(self) -> Iterator[dict]:
-        """The stretches with one side covered, each directed so that this is its left."""
-        left = right = 0
-        for start, end in pairwise(sorted(self._places)):
-            left, right = left + self._steps[1][start], right + self._steps[-1][start]
-            if bool(left) != bool(right):
-                tail, head, way = (start, end, 1) if left else (end, start, -1)
-                yield {"tail": self._tip(tail, way), "head": self._tip(head, -way)}
+        self._corners: dict[Fraction, Point] = {}
+        self._touched: dict[Fraction, set[int]] = defaultdict(set)
+        # For each side, the polygons that begin or end there at each position.
+        self._changes = {side: defaultdict(set) for side in (_LEFT, _RIGHT)}
+        for other in near:
+            self._meet(other)
+
+    def pieces(self) -> Iterator[dict]:
+        """The stretches between the cuts, with a ``probe`` that lies close by but clear of all borders.
+
+        ``left`` and ``right`` are the polygons that hold either that side or the probe, but not both.
+        So whatever can tell which polygons hold the probe, even in floating point, settles both sides.
+        """
+        cuts = sorted(self._places)
+        on_first = _mixed(self._places[cuts[0]], 1, self._places[cuts[1]], 1)
+        probe = self._probe(on_first)
+        off_edge, beside, along = _exact(probe), set(), set()
+        for other in self._near:
+            if other.separates(off_edge, on_first):
+                beside ^= {other.owner}
+            elif other.runs_through(on_first):
+                along ^= {other.owner}
+        left, right = (beside, beside ^ along) if _dot(self._normal, off_edge) > 0 else (beside ^ along, beside)
+        for start, end in pairwise(cuts):
+            yield {
+                "start": self._tip(start, 1),
+                "end": self._tip(end, -1),
+                "path": [self._vertex(start), self._vertex(end)],
+                "probe": probe,
+                "left": list(left),
+                "right": list(right),
+                "touched": list(self._touched[start] | self._touched[end]),
+            }
+            left, right = left ^ self._changes[_LEFT][end], right ^ self._changes[_RIGHT][end]
+
+    def _meet(self, other: Arc) -> None:
+        for place, corner in zip((other.a, other.b), other.ends):
+            if not _dot(self._normal, place) and (position := self._cut_at(place, other)) is not None:
+                self._corners[position] = corner
+        for side, changes in self._changes.items():
+            place = other.crossing(self._normal, side)
+            if place and (position := self._cut_at(place, other)) is not None:
+                changes[position] ^= {other.owner}
+
+    def _cut_at(self, place: Exact, other: Arc) -> Fraction | None:
+        """The position of a place on the edge's great circle, if it is on the edge."""
+        if not self._start <= (position := self._position(place)) <= self._end:
+            return None
+        self._places[position] = place
+        self._touched[position].add(other.owner)
+        return position
+
+    def _probe(self, place: Exact) -> tuple[float, float]:
+        """A point within ``NEAR`` of a place. The strips that it must avoid leave most such points free."""
+        draws, normals = random.Random(0), [_unit(other.normal) for other in self._near]
+        while True:
+            spot = [part + draws.uniform(-NEAR, NEAR) / 2 for part in _unit(place)]
+            if all(abs(_dot(normal, spot)) > NEAR / 16 / len(normals) for normal in normals):
+                return _coordinates(spot)
+
+    def _vertex(self, position: Fraction) -> tuple[float, float]:
+        return tuple(self._corners.get(position) or _coordinates(_reduced(self._places[position])))
 
     def _tip(self, position: Fraction, way: int) -> dict:
         """An end of a piece: a name for its place, and the direction of the piece as seen from there."""
-        divisor = math.gcd(*self._places[position])
-        place = x, y, z = tuple(part // divisor for part in self._places[position])
+        place = x, y, _ = _reduced(self._places[position])
         east, heading = (-y, x, 0), _cross(self._normal, place)
         eastward, northward = _dot(heading, east) * max(map(abs, place)), _dot(heading, _cross(place, east))
         turn = _turn(way * eastward, way * northward)
-        computed = map(math.degrees, (math.atan2(y, x), math.atan2(z, math.hypot(x, y))))
-        lon, lat = self._corners.get(position, computed)
         return {
             "place": hashlib.blake2b(repr(place).encode(), digest_size=16).digest(),
             "bearing": int((turn + 2) * 256**_BEARING_BYTES / 5).to_bytes(_BEARING_BYTES),
-            "vertex": {"lon": lon, "lat": lat},
         }
 
-    def _crossing(self, u: Exact, v: Exact) -> tuple[Fraction, Exact]:
-        place = _mixed(u, abs(_dot(self._normal, v)), v, abs(_dot(self._normal, u)))
-        return self._position(place), place
-
     def _position(self, place: Exact) -> Fraction:
         return _turn(_dot(place, self._middle), _dot(place, self._ahead))
 
 
-def edges_of(run: Border) -> Iterator[Edge]:
-    """The edges between consecutive vertices, but for those without length."""
-    ends = map(run.exact, range(len(run.vertices)))
-    return (Edge(a, b) for a, b in pairwise(ends) if any(_cross(a, b)))
+def is_same_place(one: Point, other: Point) -> bool:
+    return not any(_cross(_exact(one), _exact(other)))
+
+
+def _exact(point: Point) -> Exact:
+    """The products are not rounded, so vertices of one meridian lie in exactly one plane."""
+    lon, lat = (math.radians(-180 if degrees == 180 else degrees) for degrees in point)
+    factors = math.cos(lat), math.sin(lat), math.cos(lon), math.sin(lon)
+    cos_lat, sin_lat, cos_lon, sin_lon = (int(factor * _SCALE) for factor in factors)
+    return cos_lat * cos_lon, cos_lat * sin_lon, sin_lat * _SCALE
+
+
+def _coordinates(vector: Sequence[float]) -> tuple[float, float]:
+    x, y, z = vector
+    return math.degrees(math.atan2(y, x)), math.degrees(math.atan2(z, math.hypot(x, y)))
+
+
+def _unit(vector: Exact) -> list[float]:
+    length = math.hypot(*vector)
+    return [part / length for part in vector]
+
+
+def _reduced(place: Exact) -> Exact:
+    divisor = math.gcd(*place)
+    return tuple(part // divisor for part in place)
 
 
 def _turn(x: int, y: int) -> Fraction:

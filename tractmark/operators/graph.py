@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tractmark.functions.basics import named, with_columns
-from tractmark.operators.joins import with_group_values
+from tractmark.operators.joins import lookup, with_group_values
 from tractmark.sources.scratch import Scratch, stage
 
 # The most links that one task is asked to merge in memory.
@@ -31,8 +31,9 @@ def connected_components(
             around = _both_ways(links).selectExpr("a", "explode(array(a, b)) AS b")
             least_hash = f"min_by(b, struct(xxhash64(b, {step}), b))"
             renaming = scratch.stage(around.groupBy("a").agg(*named(b=least_hash)))
-            names = scratch.stage(_renamed(names, "name", renaming))
-            links = scratch.stage(_simple(_renamed(_renamed(links, "a", renaming), "b", renaming)))
+            names = scratch.stage(_renamed(names, "name", renaming, spread_by="node"))
+            halfway = scratch.stage(_renamed(links, "a", renaming, spread_by="b"))
+            links = scratch.stage(_simple(_renamed(halfway, "b", renaming, spread_by="a")))
         names = stage(_renamed(names, "name", links.coalesce(1).mapInArrow(_merge, links.schema)))
     return with_group_values(
         names, ["name"], "node", component="min(node)", component_size="count(*)"
@@ -73,9 +74,17 @@ def _both_ways(links: DataFrame) -> DataFrame:
     return links.selectExpr("stack(2, a, b, b, a) AS (a, b)")
 
 
-def _renamed(rows: DataFrame, column: str, renaming: DataFrame) -> DataFrame:
-    """Replace each value of ``column`` that is an ``a`` of ``renaming`` by its ``b``."""
-    joined = rows.join(renaming.selectExpr(f"a AS {column}", "b AS _new"), column, "left")
+def _renamed(rows: DataFrame, column: str, renaming: DataFrame, spread_by: str | None = None) -> DataFrame:
+    """Replace each value of ``column`` that is an ``a`` of ``renaming`` by its ``b``.
+
+    A giant component is one hot name, which ``spread_by`` salts. Without it, ``renaming`` must be
+    within the limit for one task, and is broadcast.
+    """
+    new = renaming.selectExpr(f"a AS {column}", "b AS _new")
+    if spread_by:
+        joined = lookup(rows, new, column, spread_by, "left")
+    else:
+        joined = rows.join(new.hint("broadcast"), column, "left")
     return with_columns(joined, **{column: f"coalesce(_new, {column})"}).select(*rows.columns)
 
 

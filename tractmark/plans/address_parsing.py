@@ -26,6 +26,8 @@ _STREET_END = rf"{_SUFFIX}\b(?:(?<! ST| AVE| RD| DR| LN| BLVD) {_SUFFIX}\b)?+(?:
 _STREET_LINE = rf"(?>.*?BOX [0-9]++|\S+ \S.*? {_STREET_END}(?:,? {_UNIT}(?: |(?<=#))(?:{_UNIT_NUMBER})\b)?+)"
 _ZIP = r"[0-9]{3,5}(?:-[0-9]{4})?"
 _STATE_AND_ZIP = rf"{_STATE}(?:, {_ZIP})?$"
+# CT and NE are also a court and a direction, so they must go with a ZIP code of their state.
+_STATE_CODE_BEFORE_ZIP = rf"(?!CT, (?!06)|NE, (?!6[89]))(?:{'|'.join(STATES.values())}), {_ZIP}"
 _BEFORE_CITY = rf"(?:.*, |{_STREET_LINE} |(?=[^0-9]*+{_ZIP}$))"
 _NUMBERED_TOWN = rf"(?:(?<=, )[0-9]++ (?!.*\b{_SUFFIX}$))?"
 
@@ -36,6 +38,9 @@ _PUNCTUATION = (
     # Without a ZIP code after them, CT and NE are rather a court and a direction.
     (rf"^({_BEFORE_CITY}(?!{_STATE_AND_ZIP})[^,]+?) (?!CT$|NE$)({_STATE_AND_ZIP})", "$1, $2"),
     (rf"^({_STREET_LINE}) (?!(?:&|@|AT|AND) )([A-Z][^,0-9]*+, {_STATE_AND_ZIP})", "$1, $2"),
+    # After a street without a suffix, only a ZIP code shows the state, and a name like Broadway the city.
+    (rf"(?<!,) ({_STATE_CODE_BEFORE_ZIP})$", ", $1"),
+    (rf"^(\S+ (?:{_DIRECTION} )?\S+WAY) (?![^,]*\b{_SUFFIX}\b)([A-Z][^,0-9]*+, {_STATE_AND_ZIP})", "$1, $2"),
 )
 
 # Each pattern, in the order applied, with the components that its groups capture.
@@ -63,17 +68,17 @@ _KIND = """CASE
 END"""
 
 
-def address_components(locations: DataFrame) -> DataFrame:
+def address_components(locations: DataFrame, *kept: str) -> DataFrame:
     """The components of ``location_source_value``, in upper case and with standard abbreviations.
 
     ``address_kind`` says what the address points to. A ZIP code of three or four digits gets back
-    the leading zeros that a spreadsheet took from it.
+    the leading zeros that a spreadsheet took from it. The ``kept`` columns come along.
     """
     tidy = f"regexp_replace({squeezed('upper(location_source_value)')}, ' ?,[ ,]*', ', ')"
     text = f"trim(BOTH ', ' FROM replace({tidy}, '.'))"
     for pattern, replacement in _PUNCTUATION:
         text = f"regexp_replace({text}, {quoted(pattern)}, {quoted(replacement)})"
-    parsed = locations.select("location_id", *named(rest=text))
+    parsed = locations.select("location_id", *kept, *named(rest=text))
     for pattern, components in _STEPS:
         parsed = _peel(parsed, pattern, components)
     components = named(
@@ -93,7 +98,7 @@ def address_components(locations: DataFrame) -> DataFrame:
         zip5="lpad(zip5, 5, '0')",
         zip4="zip4",
     )
-    return parsed.select("location_id", *components)
+    return parsed.select("location_id", *kept, *components)
 
 
 def _peel(parsed: DataFrame, pattern: str, components: tuple[str, ...]) -> DataFrame:

@@ -23,12 +23,13 @@ IN_SHORT_REPLY = "(result_id >= 0 AND result_id <= 100)"
 IS_NO_ZIP_MATCH = "(geocoder != 'degauss' OR degauss_precision != 'zip')"
 
 
-def normalize(results: Mapping[str, DataFrame]) -> DataFrame:
+def normalize(results: Mapping[str, DataFrame], matched: bool = False) -> DataFrame:
     """Stack result tables, given by geocoder name, into the common candidate columns.
 
-    A candidate whose coordinates are not a point stays, with both of them null.
+    A candidate whose coordinates are not a point stays, with both of them null. With ``matched``, the
+    parts of the address that a geocoder says it matched come along.
     """
-    return blank_bad_points(stack(_common_columns(name, table) for name, table in results.items()))
+    return blank_bad_points(stack(_common_columns(name, table, matched) for name, table in results.items()))
 
 
 def without_zip_matches(candidates: DataFrame) -> DataFrame:
@@ -163,7 +164,7 @@ def hotspots(candidates: DataFrame, locations: DataFrame) -> DataFrame:
     )
 
 
-def _common_columns(name: str, table: DataFrame) -> DataFrame:
+def _common_columns(name: str, table: DataFrame, matched: bool) -> DataFrame:
     geocoder = geocoder_named(name)
 
     def number(field: str) -> Sql:
@@ -177,6 +178,8 @@ def _common_columns(name: str, table: DataFrame) -> DataFrame:
             columns[column.name] = f"cast(NULL AS {column.dataType.simpleString()})"
         else:
             columns[column.name] = number(field) if column.dataType == DOUBLE else f"`{field}`"
+    if matched:
+        columns |= geocoder.matched_fields
     return table.select(
         *named(location_id="location_id", geocoder=quoted(name), result_id="result_id", **columns)
     )

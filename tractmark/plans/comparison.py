@@ -73,25 +73,27 @@ def compare(
     tracts: AreaIndex | None = None,
     geocoders: Sequence[str] = ALL_GEOCODERS,
     long_replies: bool = True,
+    bucketed: bool = False,
 ) -> DataFrame:
     """A row per candidate of each location, and a placeholder where a geocoder gave none.
 
-    With ``tracts``, the candidates get their ``tract_geoid`` on the way.
+    With ``tracts``, the candidates get their ``tract_geoid`` on the way. Each side is shuffled once, by
+    location, unless both come from a table that is ``bucketed`` so.
     """
     located = with_tract(candidates, tracts) if tracts else candidates
     every_geocoder = f"explode({array(map(quoted, geocoders))})"
     if long_replies:
         slots = with_columns(truth, geocoder=every_geocoder)
         return measure(_pair_in_slices(slots, candidates, located))
-    slots = with_columns(truth.repartition("location_id"), geocoder=every_geocoder)
-    return measure(_pair_by_location(slots, located))
+    if not bucketed:
+        truth, located = truth.repartition("location_id"), located.repartition("location_id")
+    return measure(_pair_by_location(with_columns(truth, geocoder=every_geocoder), located))
 
 
 def _pair_by_location(slots: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Shuffle each side once, by location. Later steps per location or reply reuse that."""
-    answers = with_group_values(
-        candidates.repartition("location_id"), REPLY_KEY, None, result_count="count(*)"
-    ).withColumnsRenamed({"location_id": "_location_id", "geocoder": "_geocoder"})
+    """Keep both sides partitioned by location. Later steps per location or reply reuse that."""
+    answers = with_group_values(candidates, REPLY_KEY, None, result_count="count(*)")
+    answers = answers.withColumnsRenamed({"location_id": "_location_id", "geocoder": "_geocoder"})
     # Written with "=", the geocoder would become a join key and both sides would be shuffled anew.
     same_reply = F.expr("location_id = _location_id AND array_contains(array(geocoder), _geocoder)")
     return slots.join(answers, same_reply, "left")

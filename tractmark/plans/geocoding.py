@@ -15,13 +15,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tractmark.functions.basics import Sql, array, named, quoted, struct, with_columns
+from tractmark.functions.basics import Sql, array, is_one_of, named, quoted, struct, with_columns
 from tractmark.functions.text import percent_encoded
 from tractmark.geocoders import ALL_GEOCODERS, BUSY_STATUSES, STATUS_OK, geocoder_named
 from tractmark.operators.joins import lookup, with_group_values
 from tractmark.schemas import INT, LONG, REPLY_KEY, STRING, record
+from tractmark.sources.inputs import InputFolder
 from tractmark.sources.responses import RESPONSE_ORDER, with_candidate_count
-from tractmark.sources.scratch import stage
+from tractmark.sources.scratch import scratch_path, stage
 from tractmark.sources.store import TableStore
 
 _REQUEST_KEY = [*REPLY_KEY, "request"]
@@ -67,6 +68,42 @@ UNHURRIED = Pace()
 FULL_SPEED = Pace(workers=None, requests_per_second=None, backoff_seconds=0.0, wave_size=None)
 
 
+@dataclass(frozen=True)
+class Services:
+    """The geocoders behind a ``transport``. Without one, the request log of ``inputs`` answers for them."""
+
+    inputs: InputFolder
+    store: TableStore
+    transport: Transport | None = None
+    base_urls: Mapping[str, str] | None = None
+    pace: Pace | None = None
+
+    def ask(
+        self,
+        locations: DataFrame,
+        geocoders: Sequence[str] = ALL_GEOCODERS,
+        table: str = "replies",
+        share: bool = True,
+    ) -> DataFrame:
+        """Each geocoder's reply about each location, fetched unless ``table`` in the store has it.
+
+        With ``share``, equal requests go through the transport once.
+        """
+        requests = build_requests(locations, geocoders, self.base_urls)
+        if self.transport:
+            collect = collect_shared_replies if share else collect_replies
+            return collect(requests, self.transport, self.store, table, self.pace or UNHURRIED)
+        pace = self.pace or FULL_SPEED
+        log = self.inputs.read("geocoder_responses").where(is_one_of("geocoder", geocoders))
+        requests = with_recorded_replies(requests, log, pace.max_tries)
+        return collect_replies(requests, replay_transport, self.store, table, pace)
+
+    def stored_replies(self, locations: DataFrame, table: str) -> DataFrame:
+        """The replies in ``table`` to what these locations would ask now. Nothing is sent."""
+        requests = build_requests(locations, base_urls=self.base_urls)
+        return self.store.read(table).join(requests, _REQUEST_KEY, "semi")
+
+
 def build_requests(
     locations: DataFrame,
     geocoders: Sequence[str] = ALL_GEOCODERS,
@@ -217,6 +254,7 @@ def _waves(requests: DataFrame, wave_size: int | None) -> Iterator[DataFrame]:
         return
     n_waves = max(math.ceil(requests.count() / wave_size), 1)
     numbered = with_columns(requests, _wave=f"pmod(xxhash64(location_id), {n_waves})")
-    staged = stage(numbered.hint("rebalance", "_wave"), partition_by=["_wave"])
-    for wave in range(n_waves):
-        yield staged.where(f"_wave = {wave}").drop("_wave")
+    folder, reader = scratch_path(requests.sparkSession), requests.sparkSession.read.schema(requests.schema)
+    numbered.hint("rebalance", "_wave").write.parquet(str(folder), partitionBy="_wave")
+    waves = [str(folder / name) for name in folder.names() if name.startswith("_wave=")]
+    yield from map(reader.parquet, waves) if waves else [requests.limit(0)]

@@ -1,26 +1,38 @@
-"""The boundary layers of an input folder, each indexed once per Spark application."""
+"""The boundary layers of an input folder, each indexed once for all the applications that share a folder."""
 
+import hashlib
 import threading
+import uuid
 from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tractmark.concurrency import run_together
-from tractmark.operators.area_index import AreaIndex
+from tractmark.functions.basics import Sql
+from tractmark.operators.area_index import INDEX_FORMAT, AreaIndex
+from tractmark.sources.files import SharedPath
 from tractmark.sources.inputs import InputFolder
 from tractmark.sources.ruca import ruca_lookup
+from tractmark.sources.scratch import shared_folder
+
+INDEX_SETTING = "spark.tractmark.index.dir"
 
 # States and counties are large and mostly interior, so tiles of a quarter degree serve them.
 _COARSE_TILES = 2
 
-# Keyed by application, index name and the signature of the files that the index was built from.
-_built: dict[tuple[str, str, str], AreaIndex] = {}
-_building: dict[tuple[str, str, str], threading.Lock] = {}
+# Keyed by application and by the folder of the index.
+_opened: dict[tuple[str, str], AreaIndex] = {}
+_opening: dict[tuple[str, str], threading.Lock] = {}
 
 
 class Layers:
-    """Indexes of the layers. Boundaries rarely change, so the jobs of one session share them."""
+    """Indexes of the layers. Boundaries rarely change, so each is stored when it is first needed.
+
+    They lie in the folder that ``spark.tractmark.index.dir`` names, or else in the checkpoint folder,
+    under a digest of the rows that they were built from. Changed rows thus get a new index, and equal
+    rows in another input folder share one. Applications that build at once do not disturb each other.
+    """
 
     def __init__(self, inputs: InputFolder):
         self._inputs = inputs
@@ -57,12 +69,11 @@ class Layers:
     def commuting(self) -> AreaIndex:
         """The 2010 tracts, on which commuting codes are defined, with ``geoid`` and ``ruca``."""
 
-        def build() -> AreaIndex:
+        def coded() -> DataFrame:
             codes = ruca_lookup(self._inputs.read("ruca_sheet")).selectExpr("geoid10 geoid", "ruca")
-            coded = self.areas("tract_2010").join(codes, "geoid", "left")
-            return AreaIndex.build(coded, "struct(geoid, ruca)")
+            return self.areas("tract_2010").join(codes, "geoid", "left")
 
-        return self._index("commuting", ["census_areas", "ruca_sheet"], build)
+        return self._index("commuting", ["census_areas", "ruca_sheet"], coded, "struct(geoid, ruca)")
 
     @property
     def tribal(self) -> AreaIndex:
@@ -74,18 +85,24 @@ class Layers:
         """All census layers in one index, labelled with ``layer`` and ``geoid``."""
         return self._table_index("census_areas", "struct(layer, geoid)")
 
-    def _census_index(self, layer: str, label: str, **options) -> AreaIndex:
-        return self._index(
-            layer, ["census_areas"], lambda: AreaIndex.build(self.areas(layer), label, **options)
-        )
-
-    def _table_index(self, table: str, label: str) -> AreaIndex:
-        return self._index(table, [table], lambda: AreaIndex.build(self._inputs.read(table), label))
-
-    def _index(self, name: str, tables: list[str], build: Callable[[], AreaIndex]) -> AreaIndex:
-        application = self._inputs.spark.sparkContext.applicationId
-        key = application, name, self._inputs.signature(*tables)
-        with _building.setdefault(key, threading.Lock()):
-            if key not in _built or not _built[key].path.exists():
-                _built[key] = build()
-            return _built[key]
+    def _census_index(self, layer: str, label: Sql, **options) -> AreaIndex:
+        return self._index(layer, ["census_areas"], partial(self.areas, layer), label, **options)
+
+    def _table_index(self, table: str, label: Sql) -> AreaIndex:
+        return self._index(table, [table], partial(self._inputs.read, table), label)
+
+    def _index(
+        self, name: str, tables: list[str], areas: Callable[[], DataFrame], label: Sql, **options
+    ) -> AreaIndex:
+        spark = self._inputs.spark
+        chosen = spark.conf.get(INDEX_SETTING, None)
+        root = SharedPath(spark, chosen) if chosen else shared_folder(spark) / "tractmark-indexes"
+        recipe = repr((INDEX_FORMAT, label, options, [self._inputs.source(table).digest() for table in tables]))
+        folder = root / f"{name}-{hashlib.sha256(recipe.encode()).hexdigest()[:32]}"
+        key = spark.sparkContext.applicationId, str(folder)
+        with _opening.setdefault(key, threading.Lock()):
+            if key not in _opened or not _opened[key].path.exists():
+                finished = filter(None, (AreaIndex.open(folder / attempt) for attempt in folder.names()))
+                new = folder / uuid.uuid4().hex
+                _opened[key] = next(finished, None) or AreaIndex.build(areas(), label, path=new, **options)
+            return _opened[key]

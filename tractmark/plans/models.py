@@ -52,8 +52,8 @@ LABELS = ["gc_tract_correct", "gc_diff_m"]
 
 _INTERCEPT = "intercept"
 _RIDGE = 1e-3
-# A geocoder gets a safety margin of its own from this many training rows.
-_MIN_ROWS_PER_MARGIN = 100
+# The margin of all geocoders together weighs as much in each one's own as this many training rows.
+_POOLED_ROWS = 25
 
 
 @dataclass(frozen=True)
@@ -138,10 +138,11 @@ def fit_radius_model(training: DataFrame, coverage: float = RADIUS_COVERAGE) ->
     )
     measures = {"n": "count(residual)", "margin": Quantile(coverage)}
     scopes = summarize(residuals, ["scope"], "residual", measures)
-    margins = _as_dict(scopes.where(f"n >= {_MIN_ROWS_PER_MARGIN} OR scope = 'all'"), "scope", "margin")
-    weights = dict(typical.weights)
+    margins = _as_dict(scopes.selectExpr("scope", "struct(n, margin) AS margin"), "scope", "margin")
+    weights, pooled = dict(typical.weights), margins["all"].margin
     for name in ALL_GEOCODERS:
-        weights[f"is_{name}"] += margins.get(name, margins["all"])
+        n_rows, own = margins.get(name, (0, None))
+        weights[f"is_{name}"] += (n_rows * (own or 0) + _POOLED_ROWS * pooled) / (n_rows + _POOLED_ROWS)
     return LinearModel(weights)
 
 

@@ -1,5 +1,6 @@
 """The stored stages of an evaluation, from classes and tracts to the best geocode per location."""
 
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -7,12 +8,13 @@ from pyspark.sql import DataFrame
 from tractmark.concurrency import run_together
 from tractmark.functions.basics import named, quoted
 from tractmark.functions.geometry import is_point
-from tractmark.geocoders import ALL_GEOCODERS
+from tractmark.geocoders import ALL_GEOCODERS, GEOCODERS
 from tractmark.operators.joins import assert_unique, stack
-from tractmark.plans.candidates import with_tract
+from tractmark.plans.candidates import has_long_replies, with_tract
 from tractmark.plans.comparison import as_truth, best_available, centroid_table, compare, with_points
 from tractmark.plans.study import INPUTS, Study
-from tractmark.schemas import CANDIDATE_KEY
+from tractmark.schemas import CANDIDATE_KEY, INPUT_TABLES
+from tractmark.sources.lineage import Source
 from tractmark.sources.store import TableStore
 
 TRUE_POINTS = "reference"
@@ -47,60 +49,84 @@ def points_without_tract(study: Study) -> DataFrame:
 class Stages:
     """The stage tables of one study in one store.
 
-    Each table records the inputs and the versions of the earlier stages that it was built from. So
-    a complete table can be reused, and one that has gone stale is noticed and built again.
+    Each table records the inputs and the earlier stages that it was built from, one by one. So a
+    complete table is reused, even once those inputs are gone, and a changed input makes only the
+    tables that depend on it stale. The comparison and the best geocodes are bucketed by location.
     """
 
     def __init__(self, study: Study, store: TableStore):
         self.study, self.store = study, store
 
-    def write_comparison(self, rows: DataFrame | None = None) -> DataFrame:
-        """Replace the comparison by ``rows``, or by one built in a single pass over the inputs."""
-        rows = self._compare_directly() if rows is None else rows
-        return self.store.write("comparison", rows, built_from=self._sources())
+    def inputs(self) -> list[Source]:
+        """Those inputs of a comparison that are there."""
+        return self.study.inputs.sources(*INPUTS)
+
+    def write_comparison(self) -> DataFrame:
+        """Replace the comparison by one built in a single pass over the inputs."""
+        # Tracts are attached without multiplying rows, so keys can repeat only from the start.
+        assert_unique(self.study.candidates, CANDIDATE_KEY)
+        rows = with_points(self.study.fresh_comparison(check=True, tracts=True, classes=True))
+        return self.store.write("comparison", rows, built_from=self.inputs(), bucket_by=self._bucket_key())
+
+    def update_comparison(self, rows: DataFrame, also_from: Sequence[Source] = ()) -> DataFrame:
+        """Replace the comparison by ``rows`` that were made from it, and so from the same inputs."""
+        home, inherited = self._comparison_store(), INPUT_TABLES.keys() - {each.name for each in also_from}
+        lineage = home.lineage("comparison")
+        sources = [Source.known_by(name, mark) for name in inherited for mark in lineage.get(name, ())]
+        key = self._bucket_key(home.read("comparison"))
+        return self.store.write("comparison", rows, built_from=[*sources, *also_from], bucket_by=key)
 
     def comparison(self) -> DataFrame:
-        """The stored comparison, built first if it is missing or stale."""
-        return self.store.ensure("comparison", self._sources(), self._compare_directly)
+        """The comparison in the store or else in the input folder; built first if neither is current."""
+        return self._comparison_store().read("comparison")
 
-    def write_best_available(self) -> DataFrame:
-        """Replace the best-available table by one chosen from the stored comparison."""
-        chosen = best_available(self.comparison())
-        return self.store.write("best_available", chosen, built_from=self._sources("comparison"))
+    def write_best_available(self, rows: DataFrame | None = None) -> DataFrame:
+        """Replace the best-available table by one chosen from the stored comparison, or by ``rows``."""
+        home = self._comparison_store()
+        rows = best_available(home.read("comparison")) if rows is None else rows
+        sources = [home.as_source("comparison")]
+        return self.store.write("best_available", rows, built_from=sources, bucket_by="location_id")
 
     def best_available(self) -> DataFrame:
         """The stored best-available table, built first if it is missing or stale."""
-        choose = partial(best_available, self.comparison())
-        return self.store.ensure("best_available", self._sources("comparison"), choose)
+        if self.store.is_current("best_available", [self._comparison_store().as_source("comparison")]):
+            return self.store.read("best_available")
+        return self.write_best_available()
 
     def centroid(self) -> DataFrame:
         """The stored centroid table, built first if it is missing or stale."""
         chosen, layers = self.best_available(), self.study.layers
-        sources = self._sources("best_available")
+        sources = [self.store.as_source("best_available")]
         return self.store.ensure("centroid", sources, lambda: centroid_table(chosen, layers.tracts))
 
     def rebuild(self) -> dict[str, DataFrame]:
         """Bring every stage up to date, each from the tables of the stages before it."""
-        study, ensure = self.study, self.store.ensure
+        study, store = self.study, self.store
         study.inputs.check(*INPUTS)
-        lookups = {"loc_class": partial(class_table, study)}
-        lookups |= {name: partial(tract_table, study, source) for source, name in TRACT_TABLES.items()}
-        tables = run_together(
-            self.store.spark,
-            {name: partial(ensure, name, self._sources(), build) for name, build in lookups.items()},
-        )
-        join = partial(self._join_stages, tables)
-        tables["comparison"] = ensure("comparison", self._sources(*lookups), join)
+
+        def lookup(name: str, build: Callable[[], DataFrame], *tables: str) -> dict[str, Callable]:
+            return {name: partial(store.ensure, name, study.inputs.sources("census_areas", *tables), build)}
+
+        lookups = lookup("loc_class", partial(class_table, study), "locations", "tribal_areas", "ruca_sheet")
+        for source, name in TRACT_TABLES.items():
+            points = "locations" if source == TRUE_POINTS else GEOCODERS[source].table
+            lookups |= lookup(name, partial(tract_table, study, source), points)
+        tables = run_together(store.spark, lookups)
+        sources, join = [*self.inputs(), *map(store.as_source, lookups)], partial(self._join_stages, tables)
+        tables["comparison"] = store.ensure("comparison", sources, join, bucket_by=self._bucket_key())
         return tables | {"best_available": self.best_available(), "centroid": self.centroid()}
 
-    def _sources(self, *stages: str) -> list[str]:
-        folders = [folder for name in stages for folder in self.store.paths(name)]
-        return [self.study.inputs.signature(*INPUTS), *folders]
+    def _comparison_store(self) -> TableStore:
+        for store in (self.store, self.study.inputs.written):
+            if store.is_current("comparison", self.inputs()):
+                return store
+        self.write_comparison()
+        return self.store
 
-    def _compare_directly(self) -> DataFrame:
-        # Tracts are attached without multiplying rows, so keys can repeat only from the start.
-        assert_unique(self.study.candidates, CANDIDATE_KEY)
-        return with_points(self.study.fresh_comparison(check=True, tracts=True, classes=True))
+    def _bucket_key(self, stored: DataFrame | None = None) -> str | None:
+        """None if a location may have so many candidates that its bucket would overload one task."""
+        is_crowded = self.study.long_first_replies if stored is None else has_long_replies(stored)
+        return None if is_crowded else "location_id"
 
     def _join_stages(self, tables: dict[str, DataFrame]) -> DataFrame:
         study = self.study
@@ -114,4 +140,4 @@ class Stages:
             .join(true_tracts, "location_id")
         )
         candidates = study.candidates.join(tracts, CANDIDATE_KEY)
-        return with_points(compare(truth, candidates, long_replies=study.long_replies))
+        return with_points(compare(truth, candidates, long_replies=study.long_first_replies))

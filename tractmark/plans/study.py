@@ -63,10 +63,22 @@ class Study:
         """The candidates of the stored comparison if there is one, otherwise the geocoders' own."""
         return self.candidates if self._stored is None else candidates_of(self.comparison())
 
+    def results(self, geocoder: str) -> DataFrame:
+        """A geocoder's own table, or without one its candidates in the stored comparison."""
+        table = geocoder_named(geocoder).table
+        if self.inputs.has(table):
+            return self.inputs.read(table)
+        return self.current_candidates.where(is_one_of("geocoder", [geocoder]))
+
     @cached_property
     def long_replies(self) -> bool:
         """Whether plans must allow for a location with very many candidates; checked once."""
-        return has_long_replies(self.candidates if self._stored is None else self._stored)
+        return self.long_first_replies if self._stored is None else has_long_replies(self._stored)
+
+    @cached_property
+    def long_first_replies(self) -> bool:
+        """The same for the geocoders' own tables, whatever is stored."""
+        return has_long_replies(self.candidates)
 
     @cached_property
     def _stored(self) -> DataFrame | None:
@@ -113,8 +125,8 @@ class Study:
         truth = self.trusted_truth(tracts, classes)
         if self._stored is None:
             return self._compare(truth, without_zip_matches(self.candidates), tracts)
-        located = candidates_of(self.comparison(tracts=tracts))
-        return self._compare(truth, without_zip_matches(located), tracts=False)
+        located = without_zip_matches(candidates_of(self.comparison(tracts=tracts)))
+        return compare(truth, located, None, self.geocoders, self.long_replies, bucketed=True)
 
     def resolve(self, strategy: Strategy) -> DataFrame:
         """A strategy's answer and its outcome for each location of the exploration."""
@@ -129,7 +141,7 @@ class Study:
 
     def _compare(self, truth: DataFrame, candidates: DataFrame, tracts: bool) -> DataFrame:
         index = self.layers.tracts if tracts else None
-        return compare(truth, candidates, index, self.geocoders, self.long_replies)
+        return compare(truth, candidates, index, self.geocoders, self.long_first_replies)
 
 
 def _unasked(check: bool, tracts: bool, classes: bool) -> list[str]:

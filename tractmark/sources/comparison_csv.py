@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tractmark.functions.basics import Sql, named, quoted
-from tractmark.sources.errors import InputError
+from tractmark.sources.csv_files import read_csv
 from tractmark.sources.responses import blank_bad_points
 
 # The columns that are read: their type, and the other headers under which they may be saved.
@@ -31,15 +31,10 @@ def write_comparison_csv(comparison: DataFrame, path: str) -> None:
 def read_comparison_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """The true positions and the candidates in a saved comparison; other columns are ignored.
 
-    Quoted values may hold line breaks, so each file is read by one task. An unreadable id stops the read.
+    Quoted values may hold line breaks. An unreadable id stops the read.
     """
-    saved = spark.read.options(**_OPTIONS).csv(path, multiLine=True)
-    typed = {}
-    for name, (kind, aliases) in _COLUMNS.items():
-        present = [header for header in (name, *aliases) if header in saved.columns]
-        if not present:
-            raise InputError(f"{path} has no column {name}")
-        typed[name] = _typed(f"coalesce({', '.join(present)})", kind)
+    saved = read_csv(spark, path, {name: aliases for name, (_, aliases) in _COLUMNS.items()})
+    typed = {name: _typed(name, kind) for name, (kind, _) in _COLUMNS.items()}
     complaint = quoted(f"{path} has a location id that is no whole number")
     typed["location_id"] = f"coalesce({typed['location_id']}, raise_error({complaint}))"
     rows = saved.select(*named(**typed))

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from functools import cached_property
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -27,9 +28,14 @@ class SharedPath:
     def __truediv__(self, name: str) -> "SharedPath":
         return SharedPath(self.spark, f"{self._text.rstrip('/')}/{name}")
 
-    def uri(self) -> str:
-        """The full address, by which other libraries find the same place."""
-        return self._fs.makeQualified(self._path).toUri().toASCIIString()
+    @classmethod
+    def of_uri(cls, spark: SparkSession, uri: str) -> "SharedPath":
+        """The path of a percent-encoded address, such as Spark's ``_metadata.file_path``."""
+        return cls(spark, unquote(uri))
+
+    def absolute(self) -> str:
+        """The path with its file system and all its parents."""
+        return self._fs.makeQualified(self._path).toString()
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)
@@ -55,9 +61,12 @@ class SharedPath:
         files = self.spark.read.load(self._text, format="binaryFile", recursiveFileLookup=True)
         return f"{self}:{files.selectExpr('bit_xor(xxhash64(path, length, modificationTime))').first()[0]}"
 
-    def read_bytes(self) -> bytes:
+    def read_bytes(self, last: int | None = None) -> bytes:
+        """The whole file, or only so many of its ``last`` bytes."""
         stream = self._fs.open(self._path)
         try:
+            if last is not None:
+                stream.seek(max(self._fs.getFileStatus(self._path).getLen() - last, 0))
             return bytes(stream.readAllBytes())
         finally:
             stream.close()
@@ -65,16 +74,22 @@ class SharedPath:
     def read_text(self) -> str:
         return self.read_bytes().decode()
 
-    def write_text(self, text: str) -> None:
+    def write_bytes(self, content: bytes) -> None:
         """Create this file in one step, so that no reader sees half of it."""
-        draft = self._path.suffix(".draft")
-        stream = self._fs.create(draft, False)
+        draft = SharedPath(self.spark, f"{self}.draft")
+        stream = self._fs.create(draft._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
-        if not self._fs.rename(draft, self._path):
-            raise OSError(f"could not create {self}")
+        draft.move_to(self)
+
+    def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
+    def move_to(self, target: "SharedPath") -> None:
+        if not self._fs.rename(self._path, target._path):
+            raise OSError(f"could not create {target}")
 
     def create_temporary_folder(self) -> Callable[[], object]:
         """Create this folder, which must be new, and have it removed when Spark exits.

@@ -1,33 +1,37 @@
 """GeoParquet: Parquet files whose footer describes their geometry under the key ``geo``.
 
-Spark can neither write nor show that key, so tasks do both with pyarrow. The folder must therefore
-be on a file system that pyarrow knows too: a shared mount, HDFS, S3, GCS or Azure.
+Spark's Parquet source can neither write nor show that key, so pyarrow encodes and decodes it. The
+files themselves may lie on any file system that Spark can open.
 """
 
 import json
-import uuid
-from collections.abc import Iterable, Iterator, Sequence
+import re
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
-from itertools import chain
+from itertools import batched, chain
 from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow.fs import FileSystem
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tractmark.sources.crs import WGS84, CrsError, crs_of_projjson, crs_of_wkt, with_crs
 from tractmark.sources.errors import InputError
 from tractmark.sources.files import SharedPath
-from tractmark.sources.scratch import stage_if_costly
+from tractmark.sources.scratch import Scratch
 from tractmark.sources.store import TableStore
 from tractmark.sources.wkb_tables import encode_points
 
 VERSION = "1.1.0"
 WKB = "WKB"
 
+_MAGIC = b"PAR1"
+_FILE_BYTES = 64 * 2**20
+_FOOTERS_AT_ONCE = 16
+
 
 class GeoTable(NamedTuple):
     """Rows whose binary geometry columns carry their coordinate system, and what the files declare."""
@@ -40,18 +44,25 @@ class GeoTable(NamedTuple):
 def write_geoparquet(store: TableStore, name: str, rows: DataFrame, point_columns: Sequence[str]) -> str:
     """Replace a table by GeoParquet files and return their folder. The first point column is the primary.
 
-    A task's file is named after its partition and appears in one step, so a retry doubles no row.
+    Tasks build files of bounded size in memory. Spark's text sink stores each as a single line that
+    ends in Parquet's closing bytes, so credentials, retries and commits are those of any other write.
     """
-    encoded = encode_points(stage_if_costly(rows), point_columns)
+    encoded = encode_points(rows, point_columns)
     # Without a "crs", the standard means WGS84 with the longitude first.
     columns = {column: {"encoding": WKB, "geometry_types": ["Point"]} for column in point_columns}
     geo = {"version": VERSION, "primary_column": point_columns[0], "columns": columns}
     schema = to_arrow_schema(encoded.schema).with_metadata({"geo": json.dumps(geo)})
 
     def save(folder: SharedPath) -> None:
-        written = encoded.mapInArrow(partial(_write_partition, folder.uri(), schema), "file_no long")
-        if not written.count():
-            _write_file(folder.uri(), 0, schema, [])
+        drafts, files = folder / "_drafts", encoded.mapInArrow(partial(_as_files, schema), "content binary")
+        lines = files.selectExpr("string(content)").write.option("maxRecordsPerFile", 1)
+        lines.text(str(drafts), compression="none", lineSep=_MAGIC.decode())
+        written = [drafts / name for name in drafts.names() if name.endswith(".txt")]
+        filled = [draft for draft in written if draft.size()]
+        for number, draft in enumerate(filled):
+            draft.move_to(folder / f"part-{number:05d}.parquet")
+        if not filled:
+            (folder / "part-00000.parquet").write_bytes(_one_file(schema, iter([])))
 
     return store.write_files(name, encoded.schema, save)
 
@@ -62,8 +73,7 @@ def read_geoparquet(spark: SparkSession, path: str) -> GeoTable:
     Raises :class:`CrsError` for any system but unprojected WGS84 or NAD83, and :class:`InputError`
     if a file lacks the metadata, files disagree on it, or geometry is not well-known binary.
     """
-    files = spark.read.load(path, format="binaryFile", recursiveFileLookup=True).select("_metadata.file_path")
-    layouts = [row.layout for row in files.mapInArrow(_read_layouts, "layout string").distinct().take(2)]
+    layouts = list(_layouts(spark, path))
     if len(layouts) != 1 or layouts[0] is None:
         raise InputError(f"the files in {path} do not all have the same, valid GeoParquet metadata")
     primary, columns = json.loads(layouts[0])
@@ -77,39 +87,70 @@ def read_geoparquet(spark: SparkSession, path: str) -> GeoTable:
     return GeoTable(rows, primary, {column: encoding for column, (encoding, _) in columns.items()})
 
 
-def _write_partition(
-    folder: str, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    if (first := next(batches, None)) is not None:
-        file_no = TaskContext.get().partitionId()
-        _write_file(folder, file_no, schema, chain([first], batches))
-        yield pa.record_batch({"file_no": [file_no]})
+def _as_files(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for first in batches:
+        yield pa.record_batch({"content": [_one_file(schema, chain([first], batches)).removesuffix(_MAGIC)]})
 
 
-def _write_file(folder: str, file_no: int, schema: pa.Schema, batches: Iterable[pa.RecordBatch]) -> None:
-    files, path = FileSystem.from_uri(folder)
-    files.create_dir(path)
-    # Readers skip names that start with an underscore, and with them whatever a lost task leaves.
-    draft = f"{path}/_draft-{uuid.uuid4().hex}"
-    with pq.ParquetWriter(draft, schema, filesystem=files) as writer:
-        for batch in batches:
+def _one_file(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> bytes:
+    """A Parquet file of as many of the next batches as it takes to fill it."""
+    content = pa.BufferOutputStream()
+    with pq.ParquetWriter(content, schema) as writer:
+        while content.tell() < _FILE_BYTES and (batch := next(batches, None)) is not None:
             writer.write_batch(batch.cast(schema))
-    files.move(draft, f"{path}/part-{file_no:05d}.parquet")
+    return content.getvalue().to_pybytes()
+
 
+def _layouts(spark: SparkSession, path: str) -> set[str | None]:
+    """The different layouts of the files below ``path``, or at least two of them.
 
-def _read_layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield pa.record_batch({"layout": pa.array(map(_layout, batch["file_path"].to_pylist()), pa.string())})
+    Tasks read the footers that pyarrow can reach. The driver reads the others through Hadoop, a few
+    at a time. No more of any file than its footer is read.
+    """
 
+    def through_hadoop(uri: str) -> str | None:
+        return _layout(SharedPath.of_uri(spark, uri).read_bytes)
 
-def _layout(uri: str) -> str | None:
+    files = spark.read.load(path, format="binaryFile", recursiveFileLookup=True).select("_metadata.file_path")
+    with Scratch(spark) as scratch, ThreadPoolExecutor(_FOOTERS_AT_ONCE) as pool:
+        tried = scratch.stage(files.mapInArrow(_try_footers, "layout string, unreached string"))
+        layouts = {row.layout for row in tried.where("unreached IS NULL").distinct().take(2)}
+        unreached = (row.unreached for row in tried.where("unreached IS NOT NULL").toLocalIterator())
+        for some in batched(unreached, _FOOTERS_AT_ONCE):
+            if len(layouts) < 2:
+                layouts.update(pool.map(through_hadoop, some))
+    return layouts
+
+
+def _try_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each file's layout, or its address as ``unreached`` from the first one on that pyarrow cannot open."""
+    is_reachable, schema = True, pa.schema({"layout": pa.string(), "unreached": pa.string()})
+    for uri in (uri for batch in batches for uri in batch["file_path"].to_pylist()):
+        row = {"unreached": uri}
+        if is_reachable:
+            try:
+                row = {"layout": _through_pyarrow(uri)}
+            except (OSError, pa.ArrowException):
+                is_reachable = False
+        yield pa.RecordBatch.from_pylist([row], schema)
+
+
+def _through_pyarrow(uri: str) -> str | None:
+    files, path = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+    with files.open_input_file(path) as file:
+        return _layout(lambda last: file.read_at(min(last, file.size()), max(file.size() - last, 0)))
+
+
+def _layout(read_last: Callable[[int], bytes]) -> str | None:
     """What all files of a table must agree on: the primary column, and each one's encoding and system."""
-    files, path = FileSystem.from_uri(uri)
+    if not (ending := read_last(8)).endswith(_MAGIC):
+        return None
+    footer = read_last(int.from_bytes(ending[:4], "little") + len(ending))
     try:
-        geo = json.loads(pq.read_metadata(path, filesystem=files).metadata[b"geo"])
+        geo = json.loads(pq.read_metadata(pa.BufferReader(_MAGIC + footer)).metadata[b"geo"])
         primary = geo["primary_column"]
         columns = {name: (column["encoding"], _crs(column)) for name, column in geo["columns"].items()}
-    except (AttributeError, KeyError, TypeError, ValueError):
+    except (AttributeError, KeyError, OSError, TypeError, ValueError):
         return None
     return json.dumps([primary, columns], sort_keys=True) if primary in columns else None
 

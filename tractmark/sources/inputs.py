@@ -2,13 +2,16 @@
 
 import hashlib
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from tractmark.concurrency import Memo
 from tractmark.schemas import INPUT_TABLES
 from tractmark.sources.errors import InputError
 from tractmark.sources.files import SharedPath
+from tractmark.sources.lineage import Source, row_digest
 from tractmark.sources.location_csv import read_locations_csv
 from tractmark.sources.ruca import read_ruca_csv
 from tractmark.sources.shapefiles import read_layer_files
@@ -23,32 +26,43 @@ RAW_FORMS = {
     "ruca_sheet": ("ruca_sheet.csv", read_ruca_csv),
 }
 
+# The digests of tables by the signature of their files, so that a process scans each at most once.
+_digests: Memo[str] = Memo()
+
 
 class InputFolder:
     """Input tables, each a Parquet file or folder named ``<table>.parquet``, or else in raw form.
 
     A table of the same name that a job has written to the folder takes precedence over both, so
     jobs can be chained by using one folder for input and output. The tables in ``overrides``, given
-    by their Parquet paths, take precedence over anything in the folder.
+    by their Parquet paths, take precedence over anything in the folder. Which of these a table is,
+    is settled when it is first used, so a job is not affected by what it writes.
     """
 
     def __init__(self, spark: SparkSession, folder: str, overrides: Mapping[str, list[str]] | None = None):
         self.spark = spark
         self._overrides = overrides or {}
-        self._written = TableStore(spark, str(folder))
-        self.root = self._written.root
-        self._signatures: dict[str, str] = {}
+        self.written = TableStore(spark, str(folder))
+        self.root = self.written.root
+        self._parquet_paths: Memo[list[str]] = Memo()
+        self._signatures: Memo[str] = Memo()
+        self._raw_tables: Memo[DataFrame] = Memo()
 
     def parquet_paths(self, table: str) -> list[str]:
         """Where the table lies as Parquet; nowhere if it is only there in raw form, or not at all."""
-        given = self._overrides.get(table) or self._written.paths(table)
-        return given or self._if_present(f"{table}.parquet")
+
+        def find() -> list[str]:
+            given = self._overrides.get(table) or self.written.paths(table)
+            return given or self._if_present(f"{table}.parquet")
+
+        return self._parquet_paths.get(table, find)
+
+    def has(self, table: str) -> bool:
+        return bool(self.parquet_paths(table) or self._raw_paths(table))
 
     def paths(self, table: str) -> list[str]:
         """Where the table lies in whichever form is read. Raises :class:`InputError` if nowhere."""
-        paths = self.parquet_paths(table)
-        if not paths and table in RAW_FORMS:
-            paths = self._if_present(RAW_FORMS[table][0])
+        paths = self.parquet_paths(table) or self._raw_paths(table)
         if not paths:
             raise InputError(f"table {table} is missing from {self.root}")
         return paths
@@ -57,25 +71,30 @@ class InputFolder:
         """A table in its declared schema. Use :meth:`check` first if the files may not match it."""
         if paths := self.parquet_paths(table):
             return self.spark.read.schema(INPUT_TABLES[table]).parquet(*paths)
-        (path,) = self.paths(table)
-        return RAW_FORMS[table][1](self.spark, path)
+        return self._raw_tables.get(table, partial(self._read_raw, table, *self.paths(table)))
+
+    def source(self, table: str) -> Source:
+        """A table as the source of something that is stored."""
+        stamp = self.signature(table)
+        return Source(table, stamp, partial(_digests.get, stamp, lambda: row_digest(self.read(table))))
+
+    def sources(self, *tables: str) -> list[Source]:
+        """The same for those of several tables that are there."""
+        return [self.source(table) for table in tables if self.has(table)]
 
     def derived(self, table: str, sources: Sequence[str]) -> DataFrame | None:
-        """A table that a job wrote to this folder, unless its ``sources`` lie here too and have changed."""
-        if not self._written.has(table):
-            return None
-        try:
-            built_from = [self.signature(*sources)]
-        except InputError:
-            built_from = []
-        return self._written.read(table) if self._written.is_current(table, built_from) else None
-
-    def signature(self, *tables: str) -> str:
-        """A digest of the tables' files, sizes and times, as first seen through this object."""
-        for table in set(tables) - self._signatures.keys():
-            paths = (SharedPath(self.spark, path) for path in self.paths(table))
-            self._signatures[table] = " ".join(path.signature() for path in paths)
-        return hashlib.sha256(" ".join(map(self._signatures.get, tables)).encode()).hexdigest()
+        """A table that a job wrote to this folder, unless one of its ``sources`` is here and has changed."""
+        is_usable = self.written.has(table) and self.written.is_current(table, self.sources(*sources))
+        return self.written.read(table) if is_usable else None
+
+    def signature(self, table: str) -> str:
+        """A digest of the table's files, sizes and times, as first seen through this object."""
+
+        def sign() -> str:
+            files = " ".join(SharedPath(self.spark, path).signature() for path in self.paths(table))
+            return hashlib.sha256(files.encode()).hexdigest()
+
+        return self._signatures.get(table, sign)
 
     def check(self, *tables: str) -> None:
         """Raise one :class:`InputError` that lists everything wrong with these tables."""
@@ -83,6 +102,12 @@ class InputFolder:
         if problems:
             raise InputError("; ".join(problems))
 
+    def _raw_paths(self, table: str) -> list[str]:
+        return self._if_present(RAW_FORMS[table][0]) if table in RAW_FORMS else []
+
+    def _read_raw(self, table: str, path: str) -> DataFrame:
+        return RAW_FORMS[table][1](self.spark, path)
+
     def _if_present(self, name: str) -> list[str]:
         path = self.root / name
         return [str(path)] if path.exists() else []

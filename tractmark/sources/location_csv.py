@@ -1,4 +1,4 @@
-"""Deliveries of locations as CSV, with one record per line."""
+"""Locations as CSV: whole address files, and deliveries with one record per line."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tractmark.functions.basics import named, quoted, with_columns
 from tractmark.functions.text import blank_to_null, decimal_number
 from tractmark.schemas import DOUBLE, LOCATIONS, STRING, record
-from tractmark.sources.errors import InputError
+from tractmark.sources.csv_files import FIELD, QUOTES_CLOSED, read_csv
 
 LINE_KEY = ["file_name", "line_no"]
 # Later exports override earlier ones; within one export time, later files and lines do.
@@ -15,23 +15,24 @@ DELIVERY_ORDER = ["exported_at", "file_name", "line_no"]
 CSV_OPTIONS = {"escape": '"', "nullValue": "NA", "ignoreLeadingWhiteSpace": "true"}
 
 _AS_TEXT = record(**dict.fromkeys(LOCATIONS.names, STRING))
-_FIELD = r'(?: *+"[^"]*+(?:""[^"]*+)*+"| *+(?!"))[^,]*+'
-_ALL_FIELDS = rf"^{_FIELD}(?:,{_FIELD}){{{len(LOCATIONS) - 1}}}\z"
-_QUOTES_CLOSED = rf"^{_FIELD}(?:,{_FIELD})*+\z"
+_ALL_FIELDS = rf"^{FIELD}(?:,{FIELD}){{{len(LOCATIONS) - 1}}}\z"
 _INTEGER = r"^[+-]?[0-9]+\z"
+_KEY = f"if(location_id RLIKE {quoted(_INTEGER)}, try_cast(location_id AS BIGINT), NULL)"
+_COORDINATES = {field.name: decimal_number(field.name) for field in LOCATIONS if field.dataType == DOUBLE}
 
 
 def read_locations_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A trusted export of the location table. A malformed record stops the read.
+    """An address file, or a folder of them, as :func:`read_csv` reads it, in the location table's types.
 
-    Columns are found by their header, in any order and case; others are ignored.
+    A coordinate that is no finite number becomes null. An id that is no whole number stops the read.
     """
-    options = {"header": True, "mode": "FAILFAST", **CSV_OPTIONS}
-    headers = [header.strip().lower() for header in spark.read.options(**options).csv(path).columns]
-    if missing := [name for name in LOCATIONS.names if name not in headers]:
-        raise InputError(f"{path} has no column {', '.join(missing)}")
-    types = dict.fromkeys(headers, STRING) | {field.name: field.dataType for field in LOCATIONS}
-    return spark.read.options(**options).schema(record(**types)).csv(path).select(*LOCATIONS.names)
+    complaint = f"{quoted(f'{path} has a location id that is no whole number: ')} || ifnull(location_id, 'NA')"
+    finite = {name: f"if(abs({name}) < double('inf'), {name}, NULL)" for name in _COORDINATES}
+    return (
+        read_csv(spark, path, dict.fromkeys(LOCATIONS.names, ()))
+        .transform(with_columns, location_id=f"coalesce({_KEY}, raise_error({complaint}))", **_COORDINATES)
+        .transform(with_columns, **finite)
+    )
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -41,18 +42,16 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     because the CSV reader silently closes quotes and pads short records. Works on streams too.
     """
     cleaned = {name: f"nullif({blank_to_null(f'fields.{name}')}, 'NA')" for name in LOCATIONS.names}
-    numbers = {f.name: decimal_number(f.name) for f in LOCATIONS if f.dataType == DOUBLE}
-    key = f"if(location_id RLIKE {quoted(_INTEGER)}, try_cast(location_id AS BIGINT), NULL)"
     problem = f"""CASE
         WHEN line RLIKE {quoted(_ALL_FIELDS)} THEN if(location_id IS NULL, 'bad_location_id', NULL)
-        WHEN line RLIKE {quoted(_QUOTES_CLOSED)} THEN 'wrong_field_count'
+        WHEN line RLIKE {quoted(QUOTES_CLOSED)} THEN 'wrong_field_count'
         ELSE 'open_quote'
     END"""
     return (
         lines.where("line_no != 1 AND trim(line) != ''")
         .withColumn("fields", F.explode(F.array(F.from_csv("line", _AS_TEXT.toDDL(), CSV_OPTIONS))))
         .select(*lines.columns, *named(**cleaned))
-        .transform(with_columns, location_id=key, **numbers)
+        .transform(with_columns, location_id=_KEY, **_COORDINATES)
         .transform(with_columns, problem=problem)
     )
 
@@ -62,6 +61,6 @@ def good_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where("problem IS NULL").select(*LINE_KEY, "exported_at", *LOCATIONS.names)
 
 
-def bad_lines(parsed: DataFrame) -> DataFrame:
-    """The other lines as they came, each with its ``reason``."""
-    return parsed.where("problem IS NOT NULL").selectExpr(*LINE_KEY, "line", "problem AS reason")
+def bad_lines(parsed: DataFrame, *others: str) -> DataFrame:
+    """The other lines as they came, each with its ``reason`` and any ``others`` of its columns."""
+    return parsed.where("problem IS NOT NULL").selectExpr(*LINE_KEY, "line", "problem AS reason", *others)

@@ -27,6 +27,7 @@ _HEADERS = {
 }
 _NEEDED = {"tract_fips", "primary_code"}
 _MOST_ROWS_ABOVE_HEADER = 50
+_ABSENT_FROM = "absent_from"
 
 
 def read_ruca_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -43,7 +44,8 @@ def read_ruca_csv(spark: SparkSession, path: str) -> DataFrame:
     cells = INPUT_TABLES["ruca_sheet"].names[1:]
     picks = {name: f"cells._{places[name]}" if name in places else "string(NULL)" for name in cells}
     rows = lines.withColumn("cells", F.from_csv("line", layout, {"escape": '"'}))
-    return rows.select(*named(row_no="line_no", **picks))
+    sheet = rows.select(*named(row_no="line_no", **picks))
+    return sheet if "population" in places else sheet.withMetadata("population", {_ABSENT_FROM: path})
 
 
 def ruca_lookup(sheet: DataFrame) -> DataFrame:
@@ -58,6 +60,8 @@ def ruca_lookup(sheet: DataFrame) -> DataFrame:
 
 def tract_populations(sheet: DataFrame) -> DataFrame:
     """The ``population`` in each row that :func:`ruca_lookup` takes; null unless it is plain digits."""
+    if path := sheet.schema["population"].metadata.get(_ABSENT_FROM):
+        raise InputError(f"{path} has no column of tract populations")
     people = f"if(trim(population) RLIKE {quoted(_DIGITS)}, try_cast(population AS DOUBLE), NULL)"
     return _first_per_tract(sheet, "population", people)
 

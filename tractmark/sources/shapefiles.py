@@ -1,4 +1,4 @@
-"""Folders of polygon shapefile sets. Spark brings each set together; tasks decode whole sets."""
+"""Folders of polygon shapefile sets. Spark brings each set, or each piece of a large one, to one task."""
 
 import re
 import struct
@@ -16,14 +16,16 @@ from tractmark.functions.geometry_arrays import geometry_array
 from tractmark.functions.text import blank_to_null
 from tractmark.schemas import GEOMETRY, INT, STRING, record
 from tractmark.sources.crs import crs_of_wkt
+from tractmark.sources.scratch import stage
+from tractmark.sources.shapefile_pieces import HEADER_BYTES, in_pieces, large_sets
 
 _REQUIRED = ("shp", "dbf", "prj")
 _READ = (*_REQUIRED, "cpg")
 _ENDINGS = (*_READ, "shx")
 
-# From the format's specification: the file code, header size and shape types. The polygon types
+# From the format's specification: the file code and the shape types. The polygon types
 # with heights or measures begin like the plain one.
-_FILE_CODE, _HEADER_BYTES = 9994, 100
+_FILE_CODE = 9994
 _NULL_SHAPE, _POLYGON_SHAPES = 0, (5, 15, 25)
 
 _BATCH_BYTES = 8 * 2**20
@@ -45,19 +47,22 @@ def read_layer_files(spark: SparkSession, folder: str) -> DataFrame:
     return files.selectExpr("path AS file_path", "content AS file_bytes")
 
 
-def decode_sets(files: DataFrame) -> DataFrame:
-    """One row per record of every sound set, and one with the ``problem`` of every other set."""
+def decode_sets(files: DataFrame, piece_bytes: int = 4 * 2**20) -> DataFrame:
+    """One row per record of every sound set, and one with the ``problem`` of every other set.
+
+    A set with an index is decoded in pieces of about ``piece_bytes``, side by side. If a piece fails,
+    the set is judged whole instead, so the index never has a say in the result.
+    """
     ending = "substring_index(file_path, '.', -1)"
     stem = f"left(file_path, length(file_path) - length({ending}) - 1)"
-    contents = {end: f"max(file_bytes) FILTER (WHERE ending = '{end}')" for end in _READ}
-    repeats = " OR ".join(f"count_if(ending = '{end}') > 1" for end in _ENDINGS)
-    return (
-        with_columns(files, stem=stem, ending=f"lower({ending})")
-        .where(is_one_of("ending", _ENDINGS))
-        .groupBy("stem")
-        .agg(*named(has_repeats=repeats, **contents))
-        .mapInArrow(_decode_batches, _RECORDS)
-    )
+    files = files.select(*named(stem=stem, records_before="0", ending=f"lower({ending})"), "file_bytes")
+    files = files.where(is_one_of("ending", _ENDINGS))
+    large = large_sets(files, piece_bytes)
+    if large.isEmpty():
+        return _decoded(files)
+    piecewise = stage(_decoded(in_pieces(files, large, piece_bytes)))
+    done = stage(piecewise.groupBy("stem").agg(*named(n="count(problem)")).where("n = 0"))
+    return piecewise.join(done, "stem", "semi").unionByName(_decoded(files.join(done, "stem", "anti")))
 
 
 def accepted_polygons(decoded: DataFrame) -> DataFrame:
@@ -82,6 +87,13 @@ def polygon_summary(polygons: DataFrame) -> DataFrame:
     return polygons.select("stem", "record_no", "name", "crs", *figures)
 
 
+def _decoded(files: DataFrame) -> DataFrame:
+    contents = {end: f"max(file_bytes) FILTER (WHERE ending = '{end}')" for end in _READ}
+    repeats = " OR ".join(f"count_if(ending = '{end}') > 1" for end in _ENDINGS)
+    sets = files.groupBy("stem", "records_before").agg(*named(has_repeats=repeats, **contents))
+    return sets.mapInArrow(_decode_batches, _RECORDS)
+
+
 def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
     for batch in batches:
@@ -123,17 +135,17 @@ def _decode_set(files: dict) -> list[dict]:
         raise ValueError(f"shp has {len(shapes)} records but dbf has {len(table)}")
     return [
         {"record_no": number, "crs": crs, "attributes": attributes, **_nested(rings)}
-        for number, (rings, attributes) in enumerate(zip(shapes, table), start=1)
+        for number, (rings, attributes) in enumerate(zip(shapes, table), files["records_before"] + 1)
     ]
 
 
 def _shapes(shp: bytes) -> Iterator[list[np.ndarray]]:
     """The rings of each record, as arrays of (lon, lat)."""
-    if len(shp) < _HEADER_BYTES or len(shp) < (end := 2 * int.from_bytes(shp[24:28], "big")):
+    if len(shp) < HEADER_BYTES or len(shp) < (end := 2 * int.from_bytes(shp[24:28], "big")):
         raise ValueError("shp is cut short")
     if int.from_bytes(shp[:4], "big") != _FILE_CODE:
         raise ValueError("shp is no shapefile")
-    position = _HEADER_BYTES
+    position = HEADER_BYTES
     while position < end:
         size = 2 * struct.unpack_from(">I", shp, position + 4)[0]
         content, position = shp[position + 8 : position + 8 + size], position + 8 + size

@@ -16,12 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tractmark.functions.basics import Sql, identifier, with_columns
+from tractmark.sources.buckets import read_bucketed, write_bucketed
 from tractmark.sources.files import SharedPath
+from tractmark.sources.lineage import Lineage, Source, changed_since, lineage_of
 from tractmark.sources.scratch import shared_folder
 
 log = logging.getLogger(__name__)
 
 _MANIFEST = "_manifest.json"
+_APPENDED, _DONE = "_appended", ".done"
 _VERSION = re.compile(r"v(\d+)")
 
 
@@ -43,62 +46,99 @@ class TableStore:
 
     def paths(self, name: str) -> list[str]:
         """The Parquet folders that make up the table now; none if it was never completed."""
-        return [f"{self.root}/{name}/{version}" for version in self._current_versions(name)]
+        return self._folders(name, self._current_versions(name))
 
-    def read(self, name: str, parts: Sequence[int] | None = None) -> DataFrame:
-        """The table, or some parts of it, as it is now. Later writes do not change what this returns."""
+    def read(self, name: str, where: Sql | None = None) -> DataFrame:
+        """The table as it is now. Later writes do not change what this returns.
+
+        The condition ``where`` may also use the column ``part`` of :meth:`replace_parts`.
+        """
         manifest = self._manifest(name)
         if manifest is None:
             raise FileNotFoundError(f"no complete table {name!r} in {self.root}")
-        schema = StructType.fromJson(manifest["schema"])
-        folders = [f"{self.root}/{name}/{version}" for version in manifest["versions"]]
-        if parts is not None:
-            folders = [folder for folder in folders if folder.endswith(_part_endings(parts))]
-        return self.spark.read.schema(schema).parquet(*folders).selectExpr(*map(identifier, schema.names))
+        schema, folders = StructType.fromJson(manifest["schema"]), self._folders(name, manifest["versions"])
+        if manifest.get("buckets") and len(folders) == 1:
+            rows = read_bucketed(self.spark, *folders, schema, *manifest["buckets"])
+        else:
+            # Without the option, Spark refuses partitions that lie in the folders of several versions.
+            rows = self.spark.read.schema(schema).option("ignoreInvalidPartitionPaths", True).parquet(*folders)
+        return (rows.where(where) if where and folders else rows).selectExpr(*map(identifier, schema.names))
 
     def write(
         self,
         name: str,
         rows: DataFrame,
         partition_by: Sequence[str] = (),
-        built_from: Sequence[str] = (),
+        built_from: Sequence[Source] = (),
+        bucket_by: str | None = None,
     ) -> DataFrame:
-        """Replace the table by ``rows`` and return it as read back.
+        """Replace the table by ``rows``, in partitions or in buckets, and return it as read back.
 
-        ``built_from`` names the versions of whatever it was computed from, for :meth:`ensure`.
+        ``built_from`` is whatever the rows were computed from, for :meth:`is_current`.
         """
-        return self._commit(name, rows, [], partition_by, built_from)
+        lineage, (version, folder), buckets = lineage_of(self.spark, built_from), self._new_folder(name), None
+        if bucket_by:
+            buckets = bucket_by, write_bucketed(rows, str(folder), bucket_by)
+        else:
+            rows.write.parquet(str(folder), partitionBy=list(partition_by) or None)
+        _complete(folder, [version], rows.schema, sources=lineage, buckets=buckets)
+        return self.read(name)
 
     def write_files(self, name: str, schema: StructType, save: Callable[[SharedPath], None]) -> str:
         """Replace the table by the Parquet files that ``save`` puts in a new folder; return that folder."""
-        version = f"v{self.next_version(name):06d}"
-        folder = self.root / f"{name}/{version}"
+        version, folder = self._new_folder(name)
         save(folder)
-        _complete(folder, [version], (), schema)
+        _complete(folder, [version], schema)
         return str(folder)
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` to an unpartitioned table, or start one, and return all of it."""
-        manifest = self._manifest(name) or {"versions": [], "built_from": []}
-        return self._commit(name, rows, manifest["versions"], (), manifest["built_from"])
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add ``rows`` to an unpartitioned table, or start one.
+
+        They get a folder and then a marker of their own, so earlier additions are not even listed.
+        """
+        if not (versions := self._current_versions(name)):
+            self.write(name, rows)
+            return
+        addition = f"{name}/{versions[-1]}/{_APPENDED}/{uuid.uuid4().hex}"
+        rows.write.parquet(str(self.root / addition))
+        (self.root / f"{addition}{_DONE}").write_text("")
 
     def replace_parts(self, name: str, parts: Sequence[int], rows: DataFrame, part: Sql) -> None:
-        """Replace some parts of a table by ``rows``, which the number ``part`` deals to them."""
-        replaced = _part_endings(parts)
+        """Replace some partitions of a table by ``rows``, which the number ``part`` deals to them.
+
+        Unlike Spark's dynamic overwrite, this is one step, and it also empties a part that gets no rows.
+        """
+        replaced = tuple(f"/part={number}" for number in parts)
         kept = [folder for folder in self._current_versions(name) if not folder.endswith(replaced)]
-        self._commit(name, rows, kept, (), (), part)
+        version, folder = self._new_folder(name)
+        with_columns(rows, part=part).hint("rebalance", "part").write.parquet(str(folder), partitionBy="part")
+        added = [f"{version}/{child}" for child in folder.names() if child.startswith("part=")]
+        _complete(folder, kept + added, rows.schema)
 
-    def is_current(self, name: str, built_from: Sequence[str]) -> bool:
-        """Whether the table is complete and came from all of ``built_from``."""
-        manifest = self._manifest(name)
-        return manifest is not None and set(built_from) <= set(manifest["built_from"])
+    def lineage(self, name: str) -> Lineage:
+        return (self._manifest(name) or {}).get("sources", {})
 
-    def ensure(self, name: str, built_from: Sequence[str], build: Callable[[], DataFrame]) -> DataFrame:
-        """The table, built first unless it is complete and came from all of ``built_from``."""
+    def as_source(self, name: str) -> Source:
+        """The table's last write, as the source of other tables. It stays the same if the store is copied."""
+        manifest = self._manifest(name)
+        return Source.known_by(name, manifest.get("id") or manifest["versions"][-1])
+
+    def is_current(self, name: str, built_from: Sequence[Source]) -> bool:
+        """Whether the table is complete and came from all of ``built_from`` as they are now."""
+        if not self.has(name):
+            return False
+        if changed := changed_since(self.lineage(name), built_from):
+            log.info("%s in %s was not built from the present %s", name, self.root, ", ".join(changed))
+        return not changed
+
+    def ensure(
+        self, name: str, built_from: Sequence[Source], build: Callable[[], DataFrame], **layout
+    ) -> DataFrame:
+        """The table, which is first built and written unless it :meth:`is_current`."""
         if self.is_current(name, built_from):
             log.info("%s is up to date", name)
             return self.read(name)
-        return self.write(name, build(), built_from=built_from)
+        return self.write(name, build(), built_from=built_from, **layout)
 
     def next_version(self, name: str) -> int:
         """The number of the next write to the table; it only ever rises."""
@@ -114,26 +154,17 @@ class TableStore:
             folders += [f"{self.root}/{name}/{old}" for old in older if old not in current]
         return folders
 
-    def _commit(
-        self,
-        name: str,
-        rows: DataFrame,
-        kept: list[str],
-        partition_by: Sequence[str],
-        built_from: Sequence[str],
-        part: Sql | None = None,
-    ) -> DataFrame:
+    def _new_folder(self, name: str) -> tuple[str, SharedPath]:
         version = f"v{self.next_version(name):06d}"
-        folder = self.root / f"{name}/{version}"
-        if part is None:
-            rows.write.parquet(str(folder), partitionBy=list(partition_by) or None)
-            added = [version]
-        else:
-            dealt = with_columns(rows, part=part).hint("rebalance", "part")
-            dealt.write.parquet(str(folder), partitionBy="part")
-            added = [f"{version}/{child}" for child in folder.names() if child.startswith("part=")]
-        _complete(folder, [*kept, *added], built_from, rows.schema)
-        return self.read(name)
+        return version, self.root / f"{name}/{version}"
+
+    def _folders(self, name: str, versions: list[str]) -> list[str]:
+        folders = [f"{self.root}/{name}/{version}" for version in versions]
+        if not folders:
+            return []
+        appended = SharedPath(self.spark, folders[-1]) / _APPENDED
+        markers = (entry for entry in appended.names() if entry.endswith(_DONE))
+        return folders + [str(appended / marker.removesuffix(_DONE)) for marker in markers]
 
     def _versions(self, name: str) -> list[str]:
         versions = filter(_VERSION.fullmatch, (self.root / name).names())
@@ -151,11 +182,7 @@ class TableStore:
         return None
 
 
-def _complete(folder: SharedPath, versions: list[str], built_from: Sequence[str], schema: StructType) -> None:
-    manifest = {"versions": versions, "built_from": list(built_from), "schema": schema.jsonValue()}
+def _complete(folder: SharedPath, versions: list[str], schema: StructType, **details) -> None:
+    manifest = {"id": uuid.uuid4().hex, "versions": versions, "schema": schema.jsonValue(), **details}
     (folder / _MANIFEST).write_text(json.dumps(manifest))
     log.info("wrote %s", folder)
-
-
-def _part_endings(parts: Sequence[int]) -> tuple[str, ...]:
-    return tuple(f"/part={part}" for part in parts)

@@ -8,15 +8,17 @@ from pyspark.sql.streaming import StreamingQuery
 from tractmark.operators.joins import latest
 from tractmark.sources.location_csv import DELIVERY_ORDER, bad_lines, good_lines, parse_lines
 from tractmark.sources.store import TableStore
-from tractmark.streaming.sinks import BY_LOCATION, LiveTable, distinct_rows
+from tractmark.streaming.sinks import LOCATIONS_PER_PART, Journal, LiveTable, by_location, follow, utc_date
+
+_BAD_LINE = "file_name string, line_no long, line string, reason string, exported_date date"
 
 
 class DeliveredLocations:
     """Each location's newest delivered line, enriched, and the lines that could not be read."""
 
-    def __init__(self, store: TableStore):
-        self.table = LiveTable(store, "delivered_locations", BY_LOCATION)
-        self.quarantine = LiveTable(store, "delivery_quarantine", "pmod(hash(file_name), 16)")
+    def __init__(self, store: TableStore, locations_per_part: int = LOCATIONS_PER_PART):
+        self.table = LiveTable(store, "delivered_locations", by_location(locations_per_part))
+        self.quarantine = Journal(store, "delivery_quarantine", _BAD_LINE, "exported_date")
 
     def follow(
         self, lines: DataFrame, enrich: Callable[[DataFrame], DataFrame], every: str | None = None
@@ -24,10 +26,10 @@ class DeliveredLocations:
         """Start one query for each table. ``enrich`` sees only the locations that a batch touches."""
         parsed = parse_lines(lines)
         newest = latest(good_lines(parsed), ["location_id"], DELIVERY_ORDER)
-        table, quarantine = self.table, self.quarantine
+        unreadable = bad_lines(parsed, f"{utc_date('exported_at')} AS exported_date")
         return (
-            table.follow(newest, lambda batch: table.upsert(enrich(batch), ["location_id"]), every),
-            quarantine.follow(bad_lines(parsed), lambda batch: quarantine.merge(batch, distinct_rows), every),
+            follow(newest, self.table, lambda batch: self.table.upsert(enrich(batch), ["location_id"]), every),
+            follow(unreadable, self.quarantine, self.quarantine.append, every),
         )
 
     def read(self) -> DataFrame:

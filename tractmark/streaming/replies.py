@@ -2,14 +2,17 @@
 
 Each is updated by a rule that ignores order and repetition, such as "the reply sent last". So a late
 reply always counts but never overrides a newer one. The two tables by location keep one row of
-streaming state per reply or location. The two by time keep none: what they must remember is stored
-as narrow rows by day, and a batch recomputes only the days that it touches.
+streaming state per reply or location. The two by time keep none: they append what they must
+remember to a journal of narrow rows by day, and never write a row of it again.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tractmark.functions.basics import Sql, array, named, with_columns
+from tractmark.functions.basics import array, named, with_columns
 from tractmark.functions.geometry import distance_m
 from tractmark.geocoders import ALL_GEOCODERS, BUSY_STATUSES, STATUS_OK
 from tractmark.operators.area_index import AreaIndex
@@ -25,9 +28,11 @@ from tractmark.sources.responses import (
     parse_candidates,
 )
 from tractmark.sources.store import TableStore
-from tractmark.streaming.sinks import BY_LOCATION, LiveTable, distinct_rows
+from tractmark.streaming.sinks import LOCATIONS_PER_PART, Journal, LiveTable, by_location, follow, utc_date
 
-_TRY = ["response_id", "geocoder", "sent_at", "attempt", "status", "elapsed_ms"]
+_TRY = "response_id long, geocoder string, attempt int, status int, elapsed_ms int, hour long, sent_date date"
+_DAILY_ANSWER = """location_id long, geocoder string, sent_at timestamp, response_id long,
+    lat_gc double, long_gc double, tract_geoid string, sent_date date"""
 _HEALTH = {
     "n_tries": "count(*)",
     "n_ok": f"count_if(status = {STATUS_OK})",
@@ -43,8 +48,8 @@ _HEALTH = {
 class LatestCandidates:
     """The candidates of each geocoder's most recent answer for each location."""
 
-    def __init__(self, store: TableStore):
-        self.table = LiveTable(store, "latest_candidates", BY_LOCATION)
+    def __init__(self, store: TableStore, locations_per_part: int = LOCATIONS_PER_PART):
+        self.table = LiveTable(store, "latest_candidates", by_location(locations_per_part))
 
     def follow(self, responses: DataFrame, every: str | None = None) -> StreamingQuery:
         def write(answers: DataFrame) -> None:
@@ -53,7 +58,7 @@ class LatestCandidates:
             rows = parsed.selectExpr(*CANDIDATE_KEY, "response_id", "sent_at", *CANDIDATE_VALUES)
             self.table.upsert(rows, REPLY_KEY, withdrawn="result_id IS NULL")
 
-        return self.table.follow(current_answers(responses), write, every)
+        return follow(current_answers(responses), self.table, write, every)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -62,8 +67,8 @@ class LatestCandidates:
 class BestAvailable:
     """Each location's best geocode, chosen anew whenever one of its geocoders answers."""
 
-    def __init__(self, store: TableStore):
-        self.table = LiveTable(store, "current_geocodes", BY_LOCATION)
+    def __init__(self, store: TableStore, locations_per_part: int = LOCATIONS_PER_PART):
+        self.table = LiveTable(store, "current_geocodes", by_location(locations_per_part))
 
     def follow(self, responses: DataFrame, tracts: AreaIndex, every: str | None = None) -> StreamingQuery:
         answer = f"struct({', '.join(RESPONSE_ORDER)}, geocoder, body)"
@@ -75,7 +80,7 @@ class BestAvailable:
             chosen = choose_best(with_tract(parse_candidates(answers, keep_empty=True), tracts))
             self.table.upsert(chosen, ["location_id"])
 
-        return self.table.follow(changed, write, every)
+        return follow(changed, self.table, write, every)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -87,23 +92,20 @@ class DailyAccuracy:
     KEYS = (*REPLY_KEY, "sent_date")
 
     def __init__(self, store: TableStore):
-        self.table = LiveTable(store, "daily_answers", "unix_date(sent_date)")
+        self._newest = partial(latest, keys=self.KEYS, order=RESPONSE_ORDER)
+        self.table = Journal(store, "daily_answers", _DAILY_ANSWER, "sent_date", self._newest)
 
     def follow(self, responses: DataFrame, tracts: AreaIndex, every: str | None = None) -> StreamingQuery:
-        def newest(earlier: DataFrame, batch: DataFrame) -> DataFrame:
-            return latest(earlier.unionByName(batch), self.KEYS, RESPONSE_ORDER)
-
         def write(batch: DataFrame) -> None:
-            parsed = parse_candidates(latest(batch, self.KEYS, RESPONSE_ORDER), keep_empty=True)
-            firsts = parsed.where("coalesce(result_id, 1) = 1")
+            firsts = parse_candidates(self._newest(batch), keep_empty=True).where("coalesce(result_id, 1) = 1")
             points = firsts.select(*self.KEYS, *RESPONSE_ORDER, "lat_gc", "long_gc")
-            self.table.merge(with_tract(points, tracts), newest)
+            self.table.append(with_tract(points, tracts))
 
-        dated = with_columns(answered(responses), sent_date=f"date_from_unix_date({_utc_day('sent_at')})")
-        return self.table.follow(dated.select(*self.KEYS, *RESPONSE_ORDER, "body"), write, every)
+        dated = with_columns(answered(responses), sent_date=utc_date("sent_at"))
+        return follow(dated.select(*self.KEYS, *RESPONSE_ORDER, "body"), self.table, write, every)
 
     def read(self, truth: DataFrame) -> DataFrame:
-        """Judge the answers for the locations in ``truth``. Joining here keeps batches cheap."""
+        """Judge the answers for the locations in ``truth``. A filter on ``sent_date`` reaches the journal."""
         figures = named(
             n_locations="count(*)",
             n_matched="count(lat_gc)",
@@ -117,22 +119,20 @@ class ServiceHealth:
     """Each service's load, refusals, failures and response time per hour."""
 
     def __init__(self, store: TableStore):
-        self.tries = LiveTable(store, "service_tries", _utc_day("sent_at"))
-        self.table = LiveTable(store, "service_health", _utc_day("hour_start"))
+        self.tries = Journal(store, "service_tries", _TRY, "sent_date")
+        self.table = LiveTable(store, "service_health", f"unix_date({utc_date('hour_start')})")
 
     def follow(self, responses: DataFrame, every: str | None = None) -> StreamingQuery:
-        hour = named(hour_start="timestamp_seconds(floor(unix_seconds(sent_at) / 3600) * 3600)")
-
         def write(batch: DataFrame) -> None:
-            days = self.tries.merge(batch, distinct_rows)
-            self.table.replace(days, self.tries.read(days).groupBy("geocoder", *hour).agg(*named(**_HEALTH)))
+            self.tries.append(batch)
+            days, hours = batch.selectExpr("collect_set(sent_date)", "collect_set(hour)").first()
+            touched = self.tries.read().where(F.col("sent_date").isin(days) & F.col("hour").isin(hours))
+            by_hour = touched.groupBy("geocoder", *named(hour_start="timestamp_seconds(hour * 3600)"))
+            self.table.upsert(by_hour.agg(*named(**_HEALTH)), ["geocoder", "hour_start"])
 
-        return self.table.follow(responses.select(*_TRY), write, every)
+        times = named(hour="bigint(floor(unix_seconds(sent_at) / 3600))", sent_date=utc_date("sent_at"))
+        tries = responses.select("response_id", "geocoder", "attempt", "status", "elapsed_ms", *times)
+        return follow(tries, self.tries, write, every)
 
     def read(self) -> DataFrame:
         return self.table.read()
-
-
-def _utc_day(time: Sql) -> Sql:
-    """The days since 1970, whatever the session's time zone."""
-    return f"int(floor(unix_seconds({time}) / 86400))"

@@ -1,4 +1,7 @@
-"""Tables that a streaming query keeps up to date."""
+"""Tables that a streaming query keeps up to date.
+
+Writing a batch twice must not change what is read, which is what makes a restart safe.
+"""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -7,77 +10,104 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tractmark.functions.basics import Sql
+from tractmark.sources.files import SharedPath
 from tractmark.sources.scratch import Scratch
 from tractmark.sources.store import TableStore
 
-# Runs go through locations in the order of their ids, so a batch touches few such ranges.
-BY_LOCATION = "location_id DIV 65536"
+LOCATIONS_PER_PART = 65_536
 
 _MAX_PARTS = 4096
 
 
+def by_location(locations_per_part: int) -> Sql:
+    """Ranges of ids. A run goes through locations in order, so a batch touches few of them.
+
+    Where ids arrive in no order, narrower ranges make a batch rewrite fewer rows.
+    """
+    return f"location_id DIV {locations_per_part}"
+
+
+def utc_date(time: Sql) -> Sql:
+    """The day of a timestamp, whatever the session's time zone."""
+    return f"date_from_unix_date(int(floor(unix_seconds({time}) / 86400)))"
+
+
 @dataclass(frozen=True)
-class LiveTable:
-    """A stored table of current rows, in parts by the whole number ``part_by``.
+class Journal:
+    """Plain Parquet, partitioned by the date column ``day``, to which batches only ever add.
 
-    A batch rewrites only the parts that it touches. Writing a batch twice must change nothing,
-    which is what makes a restart safe.
+    Each row is written once. A replayed batch adds its rows again, and ``current`` drops such repeats
+    when the journal is read. A filter on ``day`` reads only the folders of those days.
     """
 
     store: TableStore
     name: str
-    part_by: Sql
+    schema: str
+    day: str
+    current: Callable[[DataFrame], DataFrame] = lambda rows: rows.distinct()
 
-    def read(self, parts: Sequence[int] | None = None) -> DataFrame:
-        return self.store.read(self.name, parts)
-
-    def merge(self, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> list[int]:
-        """Replace the touched parts by ``combine(their rows, batch)``, and say which they were."""
-        with Scratch(batch.sparkSession) as scratch:
-            batch = scratch.stage(batch)
-            parts = [part for (part,) in batch.selectExpr(self._part).distinct().collect()]
-            earlier = self.read(parts) if self.store.has(self.name) else batch.limit(0)
-            self.replace(parts, combine(earlier, batch))
-        return parts
-
-    def upsert(self, changes: DataFrame, keys: Sequence[str], withdrawn: Sql = "false") -> None:
-        """Make ``changes`` the rows of the keys that it mentions. A ``withdrawn`` row only removes."""
+    @property
+    def folder(self) -> SharedPath:
+        return self.store.root / f"{self.name}/days"
 
-        def combine(earlier: DataFrame, batch: DataFrame) -> DataFrame:
-            return earlier.join(batch, list(keys), "anti").unionByName(batch.where(f"NOT ({withdrawn})"))
+    def append(self, rows: DataFrame) -> None:
+        rows.hint("rebalance", self.day).write.parquet(str(self.folder), mode="append", partitionBy=self.day)
 
-        self.merge(changes, combine)
+    def read(self) -> DataFrame:
+        return self.current(self.store.spark.read.schema(self.schema).parquet(str(self.folder)))
 
-    def replace(self, parts: Sequence[int], rows: DataFrame) -> None:
-        self.store.replace_parts(self.name, parts, rows, self._part)
 
-    def follow(
-        self, stream: DataFrame, write: Callable[[DataFrame], object], every: str | None = None
-    ) -> StreamingQuery:
-        """Call ``write`` with each batch of new or changed rows; progress is kept beside the table.
+@dataclass(frozen=True)
+class LiveTable:
+    """A stored table of current rows, in parts by the whole number ``part_by``."""
 
-        With ``every``, such as "1 minute", the query runs until it is stopped. Without, it works
-        through what has arrived and ends.
-        """
-        if not self.store.has(self.name):
-            # The table is then there to be read even if nothing ever arrives.
-            write(self.store.spark.createDataFrame([], stream.schema).limit(0))
-        trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
-            stream.writeStream.outputMode("update")
-            .option("checkpointLocation", f"{self.store.root}/{self.name}/_progress")
-            .foreachBatch(lambda batch, _: write(batch))
-            .trigger(**trigger)
-            .start()
-        )
+    store: TableStore
+    name: str
+    part_by: Sql
 
     @property
-    def _part(self) -> Sql:
-        return f"int(pmod({self.part_by}, {_MAX_PARTS}))"
+    def folder(self) -> SharedPath:
+        return self.store.root / self.name
+
+    def read(self) -> DataFrame:
+        return self.store.read(self.name)
 
+    def upsert(self, changes: DataFrame, keys: Sequence[str], withdrawn: Sql = "false") -> None:
+        """Make ``changes`` the rows of the keys that it mentions, rewriting only their parts.
 
-def distinct_rows(earlier: DataFrame, batch: DataFrame) -> DataFrame:
-    return earlier.unionByName(batch).distinct()
+        A ``withdrawn`` row only removes.
+        """
+        part = f"int(pmod({self.part_by}, {_MAX_PARTS}))"
+        with Scratch(changes.sparkSession) as scratch:
+            changes = scratch.stage(changes)
+            parts = [number for (number,) in changes.selectExpr(part).distinct().collect()]
+            rows = changes.where(f"NOT ({withdrawn})")
+            if parts and self.store.has(self.name):
+                earlier = self.store.read(self.name, where=f"part IN ({', '.join(map(str, parts))})")
+                rows = rows.unionByName(earlier.join(changes, list(keys), "anti"))
+            self.store.replace_parts(self.name, parts, rows, part)
+
+
+def follow(
+    stream: DataFrame, table: Journal | LiveTable, write: Callable[[DataFrame], object], every: str | None
+) -> StreamingQuery:
+    """Call ``write`` with each batch of new or changed rows; progress is kept beside ``table``.
+
+    With ``every``, such as "1 minute", the query runs until it is stopped. Without, it works
+    through what has arrived and ends.
+    """
+    progress = table.folder / "_progress"
+    if not progress.exists():
+        # The table is then there to be read even if nothing ever arrives.
+        write(table.store.spark.createDataFrame([], stream.schema).limit(0))
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    return (
+        stream.writeStream.outputMode("update")
+        .option("checkpointLocation", str(progress))
+        .foreachBatch(lambda batch, _: write(batch))
+        .trigger(**trigger)
+        .start()
+    )
 
 
 def await_all(*queries: StreamingQuery) -> None:
