@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from tests.builders import configured, plan_of, rows_of, write_inputs
+from tests.builders import by_key, configured, plan_of, rows_of, write_inputs
 from tests.small_study import small_study_tables
 from tractmark.concurrency import run_together
 from tractmark.jobs.geocoding import rerun_study
@@ -16,6 +16,7 @@ from tractmark.schemas import LOCATIONS
 from tractmark.sources.csv_files import read_csv
 from tractmark.sources.errors import InputError
 from tractmark.sources.location_csv import read_locations_csv
+from tractmark.sources.ruca import read_ruca_csv, ruca_lookup
 
 HEADER = ",".join(LOCATIONS.names)
 COLUMNS = {"id": (), "a": (), "b": ()}
@@ -31,24 +32,28 @@ def as_csv(rows, **dialect) -> bytes:
 def test_many_tasks_read_one_file_as_a_single_reader_would(spark, tmp_path, quoting, line_end):
     rng = random.Random(2)
     pieces = ['"', '""', ",", '","', "\n", "\r\n", "\n\n", "\\", '\\"', " ", "\t", "é", "NA", "007", "word"]
-    rows = [(str(number), *("".join(rng.choices(pieces, k=rng.randint(0, 9))) for _ in "ab")) for number in range(900)]
+    values = ["".join(rng.choices(pieces, k=rng.randint(0, 9))) for _ in range(1_800)]
+    rows = list(zip(map(str, range(900)), values[::2], values[1::2]))
     rows[450] = ("450", "a value that fills several blocks\n" * 200, "")
-    (path := tmp_path / "rows.csv").write_bytes(as_csv([COLUMNS, *rows], quoting=quoting, lineterminator=line_end))
+    path = tmp_path / "rows.csv"
+    path.write_bytes(as_csv([COLUMNS, *rows], quoting=quoting, lineterminator=line_end))
     small = {"spark.sql.files.maxPartitionBytes": "1500", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
     with configured(spark, small | {"spark.sql.files.openCostInBytes": "0"}):
         assert spark.read.text(str(path)).select("_metadata.file_block_start").distinct().count() > 15
         found = read_csv(spark, str(path), COLUMNS)
-    cleaned = [tuple(None if value.strip(" ") in ("", "NA") else value.strip(" ") for value in row) for row in rows]
-    assert rows_of(found) == sorted(cleaned, key=lambda row: row[0])
+    stripped = ([value.strip(" ") for value in row] for row in rows)
+    cleaned = [tuple(None if value in ("", "NA") else value for value in row) for row in stripped]
     assert plan_of(found).count("Exchange hashpartitioning") == 1
+    assert rows_of(found) == sorted(cleaned, key=lambda row: row[0])
 
 
 def test_each_file_has_its_own_header_and_a_stray_quote_is_a_character(spark, tmp_path):
     (tmp_path / "one.csv").write_bytes('\ufeffID,a,b\n1,12" pipe, "x,y" \n\n2,,"NA"'.encode())
     (tmp_path / "two.csv.gz").write_bytes(gzip.compress(b'"extra\nline", B ,"A",key\r\nz,b,a,3\r\n'))
     (tmp_path / "header only.csv").write_text("id,a,b\n")
+    (tmp_path / "late header.csv").write_bytes(b"\r\n \r\nid,a,b\r\n4,,\r\n")
     found = read_csv(spark, str(tmp_path), COLUMNS | {"id": ["key"]})
-    assert rows_of(found) == [("1", '12" pipe', "x,y"), ("2", None, None), ("3", "a", "b")]
+    assert rows_of(found) == [("1", '12" pipe', "x,y"), ("2", None, None), ("3", "a", "b"), ("4", None, None)]
 
 
 @pytest.mark.parametrize(
@@ -57,8 +62,8 @@ def test_each_file_has_its_own_header_and_a_stray_quote_is_a_character(spark, tm
         ("", "has no header"),
         ("id,b\n1,2\n", "has no column a"),
         ('id,a,b\n1,"open,2\n' + "3,4,5\n" * 20, "record 1 of .* has a quote that is not closed"),
-        ("id,a,b\n1,2,3\n1,2\n", "record 2 of .* does not have the fields"),
-        ('id,a,b\n1,2,3,"open', "record 1 of .* does not have the fields"),
+        ("id,a,b\n1,2,3\n1,2\n", "record 2 of .* cannot be read: wrong_field_count"),
+        ('id,a,b\n1,2,3,.,"open', "record 1 of .* cannot be read: open_quote"),
     ],
 )
 def test_broken_files_are_refused_with_the_place_of_the_fault(spark, tmp_path, content, complaint):
@@ -69,8 +74,12 @@ def test_broken_files_are_refused_with_the_place_of_the_fault(spark, tmp_path, c
 
 def test_an_address_file_is_typed_and_replaces_the_earlier_table(spark, tmp_path, store, output_dir):
     store.write("locations", spark.range(3))
-    lines = ['"1","1 Elm St\nElton","","NA"," Ñ  x ","01234","wa","","-1.0E-5"', "2,C:\\,,,,,,95.000000000000014,NaN"]
-    (tmp_path / "locations.csv").write_text("\n".join([HEADER, *lines, "3,,,,,,,1e999,north"]))
+    records = [
+        '"1","1 Elm St\nElton","","NA"," Ñ  x ","01234","wa","","-1.0E-5"',
+        "2,C:\\,,,,,,95.000000000000014,NaN",
+        "3,,,,,,,1e999,north",
+    ]
+    (tmp_path / "locations.csv").write_text("\n".join([HEADER, *records]))
     load_address_file(spark, str(tmp_path), output_dir)
     assert store.read("locations").schema == LOCATIONS
     assert rows_of(store.read("locations")) == [
@@ -82,18 +91,41 @@ def test_an_address_file_is_typed_and_replaces_the_earlier_table(spark, tmp_path
 
 def test_a_record_without_a_whole_id_stops_the_read(spark, tmp_path):
     (tmp_path / "a.csv").write_text(f"{HEADER}\n1.5,,,,,,,,\n")
-    with pytest.raises(Exception, match="no whole number: 1.5"):
+    with pytest.raises(Exception, match="record 1 of .*a.csv cannot be read: bad_location_id"):
         read_locations_csv(spark, str(tmp_path)).collect()
     (tmp_path / "b.csv").write_text("location_id\n")
     with pytest.raises(InputError, match="b.csv has no column location_source_value, address_1"):
         read_locations_csv(spark, str(tmp_path))
 
 
+def test_unreadable_records_can_be_set_aside(spark, tmp_path, store, output_dir):
+    records = ['1,"1 Elm St\nElton",,,,,,,', '2,"too\nshort"', "x,,,,,,,,", "4,,,,,,,,", '5,"open\n6,,,,,,,,']
+    (tmp_path / "locations.csv").write_text("\n\n".join([HEADER, *records]))
+    loaded = load_address_file(spark, str(tmp_path), output_dir, strict=False)
+    assert by_key(loaded, "location_id", "location_source_value") == {1: "1 Elm St\nElton", 4: None}
+    assert rows_of(store.read("address_quarantine"), "record_no", "text", "reason") == [
+        (2, records[1], "wrong_field_count"),
+        (3, records[2], "bad_location_id"),
+        (5, records[4], "open_quote"),
+    ]
+
+
+def test_cells_of_the_commuting_code_sheet_may_hold_line_breaks(spark, tmp_path):
+    header = ["County\nname", "State-County-Tract\nFIPS Code", "Primary RUCA\nCode"]
+    rows = [["Errata:\n53001000009,1"], header, ["Upper\nElton", "53001000001", "4"]]
+    (tmp_path / "sheet.csv").write_bytes(as_csv(rows))
+    codes = ruca_lookup(read_ruca_csv(spark, str(tmp_path / "sheet.csv")))
+    assert by_key(codes, "geoid10", "ruca") == {"53001000001": "4"}
+
+
 def test_a_study_is_the_same_from_a_fully_quoted_file(spark, tmp_path):
     tables = small_study_tables()
-    tables["locations"] = [(key, full.replace(", ", "\n", 1), *rest) for key, full, *rest in tables["locations"]]
-    folders = write_inputs(tmp_path / "parquet", tables), write_inputs(tmp_path / "csv", tables, skip=["locations"])
-    (tmp_path / "csv/locations.csv").write_bytes(as_csv([LOCATIONS.names, *tables["locations"]], quoting=csv.QUOTE_ALL))
+    rows = [(key, full.replace(", ", "\n", 1), *rest) for key, full, *rest in tables["locations"]]
+    folders = [
+        write_inputs(tmp_path / "parquet", tables | {"locations": rows}),
+        write_inputs(tmp_path / "csv", tables, skip=["locations"]),
+    ]
+    (tmp_path / "csv/locations.csv").write_bytes(as_csv([LOCATIONS.names, *rows], quoting=csv.QUOTE_ALL))
     runs = {folder: lambda folder=folder: rows_of(rerun_study(spark, folder)) for folder in folders}
     from_parquet, from_csv = run_together(spark, runs).values()
     assert from_csv == from_parquet and len(from_csv) == 3

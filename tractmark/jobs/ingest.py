@@ -5,7 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tractmark.plans import updates
 from tractmark.plans.locations import footprint_locations
 from tractmark.plans.study import Study
+from tractmark.schemas import LOCATIONS
 from tractmark.sources import boundary_layers, footprints, location_csv, shapefiles
+from tractmark.sources.csv_files import RECORD_KEY
 from tractmark.sources.inputs import InputFolder
 from tractmark.sources.ruca import ruca_lookup
 from tractmark.sources.scratch import stage
@@ -13,14 +15,24 @@ from tractmark.sources.store import TableStore
 
 
 def load_address_file(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, name: str = "locations.csv"
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    name: str = "locations.csv",
+    strict: bool = True,
 ) -> DataFrame:
     """Load a CSV file of addresses, or a folder of them, whose quoted values may span lines.
 
-    Writes ``locations``.
+    Writes ``locations``. A record that cannot be read stops the job and leaves the earlier table.
+    Unless ``strict``, it goes to ``address_quarantine`` instead, with its place and the reason.
     """
-    rows = location_csv.read_locations_csv(spark, f"{input_dir}/{name}")
-    return TableStore(spark, output_dir).write("locations", rows)
+    store, path = TableStore(spark, output_dir), f"{input_dir}/{name}"
+    if strict:
+        return store.write("locations", location_csv.read_locations_csv(spark, path))
+    records = stage(location_csv.read_address_records(spark, path))
+    unreadable = records.where("problem IS NOT NULL").selectExpr(*RECORD_KEY, "text", "problem AS reason")
+    store.write("address_quarantine", unreadable)
+    return store.write("locations", records.where("problem IS NULL").select(*LOCATIONS.names))
 
 
 def ingest_location_csv(

@@ -13,55 +13,79 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tractmark.functions.basics import Sql, array, evaluated_once, named, quoted, with_columns
+from tractmark.functions.basics import Sql, array, evaluated_once, named, quoted, struct, with_columns
 from tractmark.operators.joins import broadcast_if_small
 from tractmark.sources.errors import InputError
 from tractmark.sources.scratch import stage
 
+# Each wanted name, in lower case, with any other headers that it may have.
+Columns = Mapping[str, Sequence[str]]
+
 # A quote opens a value only at the start of a field. Anywhere else it is an ordinary character.
 FIELD = r'(?: *+"[^"]*+(?:""[^"]*+)*+"| *+(?!"))[^,]*+'
 QUOTES_CLOSED = rf"^{FIELD}(?:,{FIELD})*+\z"
 
-_RECORD_KEY = ["file", "record_no"]
+RECORD_KEY = ["file", "record_no"]
+MAX_RECORD_LINES = 10_000
 
 
 def read_csv(
-    spark: SparkSession, path: str, columns: Mapping[str, Sequence[str]], max_record_lines: int = 10_000
+    spark: SparkSession, path: str, columns: Columns, max_record_lines: int = MAX_RECORD_LINES
 ) -> DataFrame:
-    """The records of a UTF-8 file, or of a folder of them, as text. Lines end in LF or CRLF.
+    """The ``columns`` of a file, or of a folder of them, as :func:`with_values` finds them.
+
+    A record that does not fit its header stops the job that reads it.
+    """
+    records = with_values(read_records(spark, path, max_record_lines), path, columns)
+    return stopping_at_problems(records).select("values.*")
 
-    ``columns`` gives each wanted name, in lower case, with any other headers that it may have. Every
-    file has a header of its own, in any order and case. Values lose their surrounding spaces, and are
-    null if then empty or ``NA``. Blank lines between records are skipped.
 
-    Raises :class:`InputError` if a file lacks a column, or if a quote stays open for more than
-    ``max_record_lines``. A record whose fields do not fit its header stops the job that reads it.
+def read_records(spark: SparkSession, path: str, max_record_lines: int = MAX_RECORD_LINES) -> DataFrame:
+    """The ``text`` of every record in UTF-8 files, with its ``file`` and its ``record_no`` from 0.
+
+    Lines end in LF or CRLF, and blank ones between records are skipped. Raises :class:`InputError`
+    if a quote stays open for more than ``max_record_lines``.
     """
     lines = _lines_with_records(spark, path)
-    spanning = lines.where("NOT is_whole").groupBy(*_RECORD_KEY)
+    spanning = lines.where("NOT is_whole").groupBy(*RECORD_KEY)
     if runaway := spanning.count().where(f"count > {max_record_lines}").first():
         raise InputError(f"record {runaway.record_no} of {runaway.file} has a quote that is not closed")
-    joined = spanning.agg(*named(text=r"array_join(sort_array(collect_list(struct(block, serial, text))).text, '\n')"))
-    records = lines.where("is_whole").select(*joined.columns).union(joined)
-    records = with_columns(records, text=evaluated_once(r"trim(TRAILING '\r' FROM text)")).where("trim(text) != ''")
-    fields = f"regexp_extract_all(text || ',.,', {quoted(rf'\G({FIELD}),')})"
+    in_order = "sort_array(collect_list(struct(block, serial, text))).text"
+    joined = spanning.agg(*named(text=rf"array_join({in_order}, '\n')"))
+    records = lines.where("is_whole AND NOT is_blank").select(*joined.columns).union(joined)
+    return with_columns(records, text=r"trim(TRAILING '\r' FROM text)")
+
 
+def with_values(records: DataFrame, path: str, columns: Columns) -> DataFrame:
+    """The records below the headers, with their ``values`` as text and a ``problem`` if they do not fit.
+
+    Every file has a header of its own, in any order and case; one that lacks a column raises
+    :class:`InputError`. Values lose their surrounding spaces, and are null if then empty or ``NA``.
+    """
+    fields = f"regexp_extract_all(text || ',.,', {quoted(rf'\G({FIELD}),')})"
     headers = _headers(with_columns(records.where("record_no = 0"), fields=fields), path, columns)
-    # The added last field is reached only if every quote before it was closed.
-    fits = "size(fields) = size(header) AND try_element_at(fields, -1) = '.'"
-    complaint = "'record ' || record_no || ' of ' || file || ' does not have the fields of its header'"
-    values = {
-        name: f"coalesce({', '.join(_value(f'get(fields, places_{number}[{at}])') for at in range(len(others) + 1))})"
-        for number, (name, others) in enumerate(columns.items())
-    }
+    # Matching stops at an open quote, and then misses the field that was added after the last.
+    problem = """CASE
+        WHEN length(array_join(fields, ',')) <= length(text) THEN 'open_quote'
+        WHEN size(fields) != size(header) THEN 'wrong_field_count'
+    END"""
+    values = {}
+    for number, (name, others) in enumerate(columns.items()):
+        options = (_value(f"get(fields, places_{number}[{at}])") for at in range(len(others) + 1))
+        values[name] = f"coalesce({', '.join(options)})"
     return (
         with_columns(records.where("record_no > 0"), fields=evaluated_once(fields))
         .join(headers, "file")
-        .where(f"if({fits}, true, raise_error({complaint}))")
-        .select(*named(**values))
+        .select(*records.columns, *named(values=struct(**values), problem=problem))
     )
 
 
+def stopping_at_problems(records: DataFrame) -> DataFrame:
+    """The same records, but reading one that has a ``problem`` fails and says where it is."""
+    complaint = "'record ' || record_no || ' of ' || file || ' cannot be read: ' || problem"
+    return records.where(f"if(problem IS NULL, true, raise_error({complaint}))")
+
+
 def _lines_with_records(spark: SparkSession, path: str) -> DataFrame:
     """Every line with its ``record_no`` in its file, from 0, and whether it ``is_whole``."""
     files = spark.read.text(path, lineSep="\n")
@@ -70,17 +94,19 @@ def _lines_with_records(spark: SparkSession, path: str) -> DataFrame:
         block="_metadata.file_block_start",
         serial="monotonically_increasing_id()",
         text="value",
+        is_blank=r"trim(BOTH ' \r' FROM value) = ''",
         opens=f"NOT value RLIKE {quoted(QUOTES_CLOSED)}",
         stays_open=f"""NOT ('"' || value) RLIKE {quoted(QUOTES_CLOSED)}""",
     )
-    both_cases = F.arrow_udf(_follow_quotes, "inside_0 boolean, ended_0 long, inside_1 boolean, ended_1 long")
-    cases = both_cases(F.struct(F.xxhash64("file", "block"), "opens", "stays_open"))
+    both = F.arrow_udf(_follow_quotes, "inside_0 boolean, ended_0 long, inside_1 boolean, ended_1 long")
+    cases = both(F.struct(F.xxhash64("file", "block"), "opens", "stays_open", "is_blank"))
     lines = stage(files.select(*about_lines).withColumn("cases", cases).select("*", "cases.*").drop("cases"))
 
     at_end = {}
     for case in "01":
         is_open = f"int(if(inside_{case}, stays_open, opens))"
-        at_end |= {f"open_{case}": f"max_by({is_open}, serial)", f"n_{case}": f"sum(1 - {is_open})"}
+        at_end[f"open_{case}"] = f"max_by({is_open}, serial)"
+        at_end[f"n_{case}"] = f"count_if({is_open} = 0 AND NOT is_blank)"
     earlier = "OVER (PARTITION BY file ORDER BY block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     # A block either keeps or turns the state that it is given, or ends the same way in both cases.
     last_certain = f"zeroifnull(last(if(open_0 = open_1, open_0 - turns, NULL), true) {earlier})"
@@ -107,7 +133,7 @@ def _follow_quotes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """
     current, carried = None, []
     for batch in batches:
-        blocks, opens, stays_open = (column.to_numpy(zero_copy_only=False) for column in batch.flatten())
+        blocks, opens, stays_open, is_blank = map(np.asarray, batch.flatten())
         columns = [np.empty(len(batch), kind) for kind in (bool, np.int64) * 2]
         for rows in np.split(np.arange(len(batch)), np.flatnonzero(np.diff(blocks)) + 1):
             if blocks[rows[0]] != current:
@@ -117,22 +143,23 @@ def _follow_quotes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             last_certain = np.maximum.accumulate(np.arange(len(turned)) * is_certain)
             for case, (was_inside, n_ended) in enumerate(carried):
                 inside = (np.append(was_inside, opens[rows]) ^ turned)[last_certain] ^ turned
-                ended = np.cumsum(np.append(n_ended, ~inside[1:]))
+                ended = np.cumsum(np.append(n_ended, ~inside[1:] & ~is_blank[rows]))
                 columns[2 * case][rows], columns[2 * case + 1][rows] = inside[:-1], ended[:-1]
                 carried[case] = inside[-1], ended[-1]
         yield pa.StructArray.from_arrays(columns, ["inside_0", "ended_0", "inside_1", "ended_1"])
 
 
-def _headers(firsts: DataFrame, path: str, columns: Mapping[str, Sequence[str]]) -> DataFrame:
+def _headers(firsts: DataFrame, path: str, columns: Columns) -> DataFrame:
     """Each file's ``header``, and for every wanted column the places of its names there."""
-    names = f"transform(fields, field -> lower({_value('field')}))"
-    places = {
-        f"places_{number}": array(f"int(array_position(header, {quoted(each)})) - 1" for each in (name, *others))
-        for number, (name, others) in enumerate(columns.items())
-    }
-    headers = stage(firsts.select("file", *named(header=names)).transform(with_columns, **places))
-    absent = array(f"if(array_max({found}) < 0, {quoted(name)}, NULL)" for name, found in zip(columns, places))
-    worst = headers.select("file", *named(absent=f"array_compact({absent})")).orderBy(-F.size("absent")).first()
+    places, absent = {}, []
+    for number, (name, others) in enumerate(columns.items()):
+        positions = (f"int(array_position(header, {quoted(each)})) - 1" for each in (name, *others))
+        places[f"places_{number}"] = array(positions)
+        absent.append(f"if(array_max(places_{number}) < 0, {quoted(name)}, NULL)")
+    names = firsts.select("file", *named(header=f"transform(fields, field -> lower({_value('field')}))"))
+    headers = stage(with_columns(names, **places))
+    lacking = headers.select("file", *named(absent=f"array_compact({array(absent)})"))
+    worst = lacking.orderBy(-F.size("absent")).first()
     if worst is None:
         raise InputError(f"{path} has no header")
     if worst.absent:
@@ -142,5 +169,6 @@ def _headers(firsts: DataFrame, path: str, columns: Mapping[str, Sequence[str]])
 
 def _value(field: Sql) -> Sql:
     bare = f"trim({field})"
+    is_quoted = f"""startswith({bare}, '"') AND endswith({bare}, '"')"""
     unquoted = f"""trim(replace(substr({bare}, 2, length({bare}) - 2), '""', '"'))"""
-    return f"""nullif(nullif(if(startswith({bare}, '"') AND endswith({bare}, '"'), {unquoted}, {bare}), ''), 'NA')"""
+    return f"nullif(nullif(if({is_quoted}, {unquoted}, {bare}), ''), 'NA')"

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tractmark.functions.basics import named, quoted, with_columns
 from tractmark.functions.text import blank_to_null, decimal_number
 from tractmark.schemas import DOUBLE, LOCATIONS, STRING, record
-from tractmark.sources.csv_files import FIELD, QUOTES_CLOSED, read_csv
+from tractmark.sources.csv_files import FIELD, QUOTES_CLOSED, read_records, stopping_at_problems, with_values
 
 LINE_KEY = ["file_name", "line_no"]
 # Later exports override earlier ones; within one export time, later files and lines do.
@@ -21,20 +21,27 @@ _KEY = f"if(location_id RLIKE {quoted(_INTEGER)}, try_cast(location_id AS BIGINT
 _COORDINATES = {field.name: decimal_number(field.name) for field in LOCATIONS if field.dataType == DOUBLE}
 
 
-def read_locations_csv(spark: SparkSession, path: str) -> DataFrame:
-    """An address file, or a folder of them, as :func:`read_csv` reads it, in the location table's types.
+def read_address_records(spark: SparkSession, path: str) -> DataFrame:
+    """Each record of an address file, or of a folder of them, with the typed location columns.
 
-    A coordinate that is no finite number becomes null. An id that is no whole number stops the read.
+    Its ``problem`` is null if it can be read. A coordinate that is no finite number becomes null.
     """
-    complaint = f"{quoted(f'{path} has a location id that is no whole number: ')} || ifnull(location_id, 'NA')"
     finite = {name: f"if(abs({name}) < double('inf'), {name}, NULL)" for name in _COORDINATES}
+    problem = "coalesce(problem, if(location_id IS NULL, 'bad_location_id', NULL))"
     return (
-        read_csv(spark, path, dict.fromkeys(LOCATIONS.names, ()))
-        .transform(with_columns, location_id=f"coalesce({_KEY}, raise_error({complaint}))", **_COORDINATES)
-        .transform(with_columns, **finite)
+        with_values(read_records(spark, path), path, dict.fromkeys(LOCATIONS.names, ()))
+        .select("*", "values.*")
+        .drop("values")
+        .transform(with_columns, location_id=_KEY, **_COORDINATES)
+        .transform(with_columns, problem=problem, **finite)
     )
 
 
+def read_locations_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The locations in :func:`read_address_records`. A record that cannot be read stops the job."""
+    return stopping_at_problems(read_address_records(spark, path)).select(*LOCATIONS.names)
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the typed location columns, and a ``problem`` that is null for good lines.
 

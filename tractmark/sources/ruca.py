@@ -10,8 +10,8 @@ from tractmark.functions.basics import Sql, named, quoted, with_columns
 from tractmark.functions.classes import ruca_description, ruca_urban
 from tractmark.functions.text import blank_to_null
 from tractmark.schemas import INPUT_TABLES
+from tractmark.sources.csv_files import read_records
 from tractmark.sources.errors import InputError
-from tractmark.sources.text_lines import read_numbered_lines
 
 _TRACT_GEOID = r"^[0-9]{11}\z"
 _DIGITS = r"^[0-9]+\z"
@@ -34,17 +34,18 @@ def read_ruca_csv(spark: SparkSession, path: str) -> DataFrame:
     """The worksheet saved as one CSV file, as it is: title and header rows too, every cell as text.
 
     Columns are found by their header, which may stand below a title. Those for tract and code must exist.
+    Cells may hold line breaks.
     """
-    lines = read_numbered_lines(spark, path)
-    top = lines.where(f"line_no <= {_MOST_ROWS_ABOVE_HEADER + 1}").orderBy("line_no").collect()
-    places = next((found for row in top if _NEEDED <= (found := _places_by_header(row.line)).keys()), None)
+    records = read_records(spark, path)
+    top = records.where(f"record_no <= {_MOST_ROWS_ABOVE_HEADER}").orderBy("record_no").collect()
+    places = next((found for row in top if _NEEDED <= (found := _places_by_header(row.text)).keys()), None)
     if places is None:
         raise InputError(f"{path} has no header with a tract code and a primary code")
     layout = ", ".join(f"_{place} string" for place in range(max(places.values()) + 1))
     cells = INPUT_TABLES["ruca_sheet"].names[1:]
     picks = {name: f"cells._{places[name]}" if name in places else "string(NULL)" for name in cells}
-    rows = lines.withColumn("cells", F.from_csv("line", layout, {"escape": '"'}))
-    sheet = rows.select(*named(row_no="line_no", **picks))
+    rows = records.withColumn("cells", F.from_csv("text", layout, {"escape": '"'}))
+    sheet = rows.select(*named(row_no="record_no + 1", **picks))
     return sheet if "population" in places else sheet.withMetadata("population", {_ABSENT_FROM: path})
 
 
