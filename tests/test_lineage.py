@@ -11,6 +11,7 @@ import pytest
 from tests.builders import arrow_table, by_key, configured, frame, plan_of, rows_of, write_inputs
 from tests.expected import Expected, assert_same_rows
 from tests.small_study import small_study_tables
+from tractmark import cli
 from tractmark.concurrency import run_together
 from tractmark.jobs import all_jobs, analytic_tables, evaluation, exploration, strategies
 from tractmark.jobs.sql import has_reference_sql
@@ -51,9 +52,11 @@ def test_a_digest_ignores_order_but_not_repeats_or_the_place_of_a_null(spark):
 
 def test_every_report_and_strategy_runs_without_the_geocoders_tables(spark, archive, small_dir):
     topics = {topic.__name__ for topic in (evaluation, exploration, strategies)}
-    # Resolving addresses also covers those without a true position, which a comparison does not hold.
-    jobs = {name: job for name, job in all_jobs().items() if job.__module__ in topics and name != "resolve_addresses"}
-    results = run_together(spark, {name: partial(lambda job: job(spark, archive).toArrow(), jobs[name]) for name in jobs})
+    jobs = {name: job for name, job in all_jobs().items() if job.__module__ in topics}
+    # It also covers addresses without a true position, which a comparison does not hold.
+    del jobs["resolve_addresses"]
+    runs = {name: partial(lambda job: job(spark, archive).toArrow(), job) for name, job in jobs.items()}
+    results = run_together(spark, runs)
     stated = Expected(small_dir)
     for name in filter(has_reference_sql, results):
         assert_same_rows(results[name], stated.table(name))
@@ -61,10 +64,16 @@ def test_every_report_and_strategy_runs_without_the_geocoders_tables(spark, arch
     assert impact.loc["match_rate", "postgis", "pct_none"].tolist() == pytest.approx([300 / 11, 200 / 11])
 
 
-def test_a_changed_input_is_noticed_although_others_are_gone(spark, archive, tmp_path):
+def test_a_changed_input_is_noticed_although_others_are_gone(spark, archive, tmp_path, capsys):
+    def status() -> str:
+        assert cli.main(["status", "--input", folder, "--output", folder]) == 0
+        return " ".join(capsys.readouterr().out.split())
+
     folder = str(shutil.copytree(archive, tmp_path / "copy"))
     assert evaluation.match_rate(spark, folder).count() == 3
+    assert status() == "comparison current degauss_gc absent, nominatim_gc absent, postgis_gc absent"
     replace_table(folder, "locations", small_study_tables()["locations"][1:])
+    assert status().startswith("comparison stale degauss_gc absent, locations changed,")
     for job in (evaluation.match_rate, evaluation.evaluation_report):
         with pytest.raises(InputError, match="postgis_gc is missing"):
             job(spark, folder)
@@ -132,7 +141,7 @@ def test_an_append_looks_at_no_earlier_one_and_counts_only_if_it_ends(spark, sto
 
 def test_a_later_application_opens_a_stored_index_unless_the_layer_has_changed(spark, tmp_path, monkeypatch):
     tables, builds, build = small_study_tables(), [], AreaIndex.build
-    monkeypatch.setattr(AreaIndex, "build", lambda *given, **options: builds.append(1) or build(*given, **options))
+    monkeypatch.setattr(AreaIndex, "build", lambda *args, **more: builds.append(1) or build(*args, **more))
 
     def holders(name: str, areas: list) -> tuple[list[int], int]:
         # A new application knows nothing but what is stored.

@@ -1,4 +1,4 @@
-"""The command line: list the jobs, run one, or find output folders that are no longer needed."""
+"""The command line: list the jobs, run one, or see which stored tables are stale or no longer needed."""
 
 import argparse
 import ast
@@ -13,6 +13,7 @@ from tractmark.operators.joins import RepeatedKeyError
 from tractmark.plans.reporting import for_display
 from tractmark.session import build_session
 from tractmark.sources.errors import InputError
+from tractmark.sources.inputs import InputFolder, source_states
 from tractmark.sources.store import TableStore
 
 
@@ -48,6 +49,15 @@ def _run(options: argparse.Namespace) -> None:
     for_display(result).show(truncate=40)
 
 
+def _status(options: argparse.Namespace) -> None:
+    spark = build_session(options.master)
+    inputs, store = InputFolder(spark, options.input), TableStore(spark, options.output)
+    for table, states in source_states(inputs, store).items():
+        remarks = [f"{name} {state}" for name, state in sorted(states.items()) if state != "unchanged"]
+        verdict = "stale" if "changed" in states.values() else "current" if states else "untracked"
+        print(f"{table:32} {verdict:10} {', '.join(remarks)}".rstrip())
+
+
 def _superseded(options: argparse.Namespace) -> None:
     for folder in TableStore(build_session(options.master), options.output).superseded():
         print(folder)
@@ -83,6 +93,10 @@ def _parser() -> argparse.ArgumentParser:
     )
     run.set_defaults(command=_run)
 
+    status = commands.add_parser("status", parents=[common], help="say which stored tables are stale")
+    status.add_argument("--input", required=True, help="folder of the input tables")
+    status.set_defaults(command=_status)
+
     old = commands.add_parser("superseded", parents=[common], help="list replaced table versions")
     old.set_defaults(command=_superseded)
     return parser

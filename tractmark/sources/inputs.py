@@ -11,7 +11,7 @@ from tractmark.concurrency import Memo
 from tractmark.schemas import INPUT_TABLES
 from tractmark.sources.errors import InputError
 from tractmark.sources.files import SharedPath
-from tractmark.sources.lineage import Source, row_digest
+from tractmark.sources.lineage import Source, changed_since, row_digest
 from tractmark.sources.location_csv import read_locations_csv
 from tractmark.sources.ruca import read_ruca_csv
 from tractmark.sources.shapefiles import read_layer_files
@@ -125,3 +125,23 @@ class InputFolder:
             for field in INPUT_TABLES[table]
             if found.get(field.name) != (wanted := field.dataType.simpleString())
         ]
+
+
+def source_states(inputs: InputFolder, store: TableStore) -> dict[str, dict[str, str]]:
+    """For each table in ``store``, whether each of its sources is 'unchanged', 'changed' or 'absent'.
+
+    A source may lie in the input folder or in the store's own.
+    """
+    folders = inputs, InputFolder(store.spark, str(store.root))
+
+    def state(table: str, name: str) -> str:
+        if name in INPUT_TABLES:
+            found = [source for folder in folders for source in folder.sources(name)]
+        else:
+            found = [folder.written.as_source(name) for folder in folders if folder.written.has(name)]
+        if not found:
+            return "absent"
+        return "changed" if len(changed_since(store.lineage(table), found)) == len(found) else "unchanged"
+
+    tables = filter(store.has, store.root.names())
+    return {table: {name: state(table, name) for name in store.lineage(table)} for table in tables}
