@@ -133,7 +133,8 @@ def test_a_ring_of_a_hundred_thousand_vertices_merges_with_what_crosses_it(spark
         4: [[coast(500, -100.3, 0.05)]],
     }
     (outline,) = dissolve(areas(spark, shapes), "area_id").toArrow().to_pylist()
-    assert (outline["n_areas"], len(outline["geometry"][0])) == (4, 3)
+    # The outline, the two halves of the lake, and a pocket between the two coasts in the south.
+    assert (outline["n_areas"], len(outline["geometry"][0])) == (4, 4)
     spots = sphere.vectors(np.random.default_rng(5).uniform((-101, 44.4), (-99, 45.6), (150, 2)))
     assert (held_by_any([outline["geometry"]], spots) == (held_by_any(shapes.values(), spots) > 0)).all()
 
@@ -150,7 +151,8 @@ def test_a_run_gets_only_the_edges_that_touch_it_even_within_a_huge_neighbour(sp
 def test_repeated_vertices_and_spikes_leave_no_trace(spark):
     spiked = ring((0, 0), (0, 0), (1, 0), (1, 1), (1, 2), (1, 1), (0, 1))
     shapes = {1: [[spiked]], 2: [[ring((5, 5), (5, 6))]], 3: [[ring((7, 7))]], 4: [[[]]]}
-    assert rows_of(dissolve(areas(spark, shapes), "area_id"), "area_id", "geometry") == [(1, [[box(0, 0, 1, 1)]])]
+    outline = dissolve(areas(spark, shapes), "area_id")
+    assert rows_of(outline, "area_id", "geometry") == [(1, [[box(0, 0, 1, 1)]])]
     assert dissolve(areas(spark, {}), "area_id").isEmpty()
 
 

@@ -13,9 +13,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tractmark.functions.basics import named, with_columns
+from tractmark.functions.basics import array, named, with_columns
 from tractmark.functions.geometry import Vector
 from tractmark.operators.exact_arcs import NEAR, is_same_place
+from tractmark.operators.joins import lookup
 from tractmark.schemas import BINARY, DOUBLE, LONG, record
 from tractmark.sources.scratch import Scratch
 
@@ -42,10 +43,11 @@ def runs_with_contacts(polygons: DataFrame, scratch: Scratch) -> DataFrame:
     for role in ("host", "guest"):
         contents = runs.selectExpr(f"run_id AS {role}_id", f"struct(run_id, polygon_id, vertices) AS {role}")
         pairs = pairs.join(contents, f"{role}_id")
-    found = pairs.repartition(n_tasks, "host_id", "guest_id").select("host", "guest").mapInArrow(_meet, _CONTACT)
-    listed = named(contacts="collect_list(struct(polygon_id, edges))")
-    contacts = found.repartition(n_tasks, "run_id").groupBy("run_id").agg(*listed)
-    return runs.repartition(n_tasks, "run_id").join(contacts, "run_id", "left").select("polygon_id", "vertices", "contacts")
+    pairs = pairs.repartition(n_tasks, "host_id", "guest_id").select("host", "guest")
+    found = pairs.mapInArrow(_meet, _CONTACT).repartition(n_tasks, "run_id")
+    contacts = found.groupBy("run_id").agg(*named(contacts="collect_list(struct(polygon_id, edges))"))
+    met = runs.repartition(n_tasks, "run_id").join(contacts, "run_id", "left")
+    return met.select("polygon_id", "vertices", "contacts")
 
 
 def run_edges(vertices: bytes) -> np.ndarray:
@@ -59,7 +61,7 @@ def contact_edges(edges: bytes) -> np.ndarray:
 
 
 def near_pairs(these: np.ndarray, those: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The numbers of every two edges that may come within ``NEAR``, and whether one may double back on the other."""
+    """The numbers of every two edges that may come within ``NEAR``, and whether they may double back."""
     these, those = _unit_vectors(these), _unit_vectors(those)
     # An edge lies within the ball that has its chord as a diameter.
     reach = _length(these[:, 1] - these[:, 0])[:, None] + _length(those[:, 1] - those[:, 0]) + 2 * NEAR
@@ -75,7 +77,8 @@ def _sure_sides(edges: np.ndarray, lines: np.ndarray) -> np.ndarray:
     """1 or -1 for each end of an edge that is over ``NEAR`` to the left or right of its line; else 0."""
     chords, offsets = lines[:, 1:] - lines[:, :1], edges - lines[:, :1]
     heights = (np.cross(lines[:, :1], chords) * offsets).sum(axis=2)
-    return np.sign(heights) * (abs(heights) > (NEAR + _ROUNDING) * _length(chords) + _ROUNDING * _length(offsets))
+    margins = (NEAR + _ROUNDING) * _length(chords) + _ROUNDING * _length(offsets)
+    return np.sign(heights) * (abs(heights) > margins)
 
 
 def _unit_vectors(points: np.ndarray) -> np.ndarray:
@@ -95,28 +98,37 @@ def _cut_rings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             points = np.column_stack(ring.values.flatten())
             points = np.vstack([points, points[:1]])
             short = np.flatnonzero(_length(np.diff(_unit_vectors(points), axis=0)) < _ROUNDING)
-            points = np.delete(points, [at + 1 for at in short if is_same_place(*points[at : at + 2])], axis=0)
+            repeats = [at + 1 for at in short if is_same_place(*points[at : at + 2])]
+            points = np.delete(points, repeats, axis=0)
             for start in range(0, len(points) - 1, _EDGES_PER_RUN):
                 units = _unit_vectors(run := points[start : start + _EDGES_PER_RUN + 1])
                 centre = units.sum(axis=0) / _length(units.sum(axis=0))
                 radius = _length(units - centre).max() + NEAR
                 # Edges can leave a ball that holds more than a hemisphere.
-                ball = {"centre": dict(zip("xyz", centre)), "radius": radius if radius < math.sqrt(2) else 2.0}
+                ball = {"centre": tuple(centre), "radius": radius if radius < math.sqrt(2) else 2.0}
                 rows.append({"polygon_id": owner, "vertices": run.tobytes(), **ball})
         yield pa.RecordBatch.from_pylist(rows, to_arrow_schema(_RUN))
 
 
 def _overlapping_balls(runs: DataFrame) -> DataFrame:
-    """Each such pair once. The larger ball lists the cells within its reach, the smaller its own at every level."""
+    """Each such pair once. The larger ball lists the cells within its reach, at its own level.
+
+    The smaller lists its own cell at that level. A coarse cell may hold most runs, so it is salted.
+    """
+    levels = [str(level) for (level,) in runs.select("level").distinct().collect()] or ["0"]
     hosts = runs.selectExpr("run_id AS host_id", "centre AS host", "radius AS host_radius", "level")
-    guests = runs.selectExpr("run_id AS guest_id", "centre", "radius", "explode(sequence(level, 3)) AS level")
+    guests = runs.selectExpr("run_id AS guest_id", "centre", "radius", "level AS own")
+    guests = with_columns(guests, level=f"explode({array(levels)})").where("level >= own")
     for axis in "xyz":
         low, high = (f"floor((host.{axis} {sign} pow(2, level - 1)) / pow(2, level))" for sign in "-+")
         hosts = with_columns(hosts, **{axis: f"explode(sequence({low}, {high}))"})
         guests = with_columns(guests, **{axis: f"floor(centre.{axis} / pow(2, level))"})
+    cell = "array(level, x, y, z)"
+    guests, hosts = (with_columns(side, cell=cell).drop("level", *"xyz") for side in (guests, hosts))
     overlap = f"{(Vector.of('host') - Vector.of('centre')).length()} <= radius + host_radius"
     host_is_larger = "radius < host_radius OR radius = host_radius AND guest_id < host_id"
-    return hosts.join(guests, ["level", *"xyz"]).where(host_is_larger).where(overlap).select("host_id", "guest_id")
+    met = lookup(guests, hosts, "cell", "guest_id")
+    return met.where(host_is_larger).where(overlap).select("host_id", "guest_id")
 
 
 def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,5 +138,6 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             edges = [run_edges(run["vertices"]) for run in both]
             for giver, taker, given, numbers in zip(both, reversed(both), edges, near_pairs(*edges)):
                 if len(near := given[np.unique(numbers)]):
-                    rows.append({"run_id": taker["run_id"], "polygon_id": giver["polygon_id"], "edges": near.tobytes()})
+                    contact = taker["run_id"], giver["polygon_id"], near.tobytes()
+                    rows.append(dict(zip(_CONTACT.names, contact)))
         yield pa.RecordBatch.from_pylist(rows, to_arrow_schema(_CONTACT))

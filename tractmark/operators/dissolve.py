@@ -93,8 +93,10 @@ def _cut_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _pieces_of_run(polygon_id: int, vertices: bytes, contacts: list[dict] | None) -> Iterator[dict]:
     own = run_edges(vertices)
-    known = [(polygon_id, own), *((each["polygon_id"], contact_edges(each["edges"])) for each in contacts or ())]
-    owners, edges = [owner for owner, some in known for _ in some], np.concatenate([some for _, some in known])
+    known = [(polygon_id, own)]
+    known += [(each["polygon_id"], contact_edges(each["edges"])) for each in contacts or ()]
+    owners = [owner for owner, some in known for _ in some]
+    edges = np.concatenate([some for _, some in known])
     mine, theirs, doubles_back = near_pairs(own, edges)
     # Every edge is near itself and its two neighbours in the ring.
     is_untouched = np.bincount(mine) == 3
@@ -124,7 +126,7 @@ def _rings(pieces: DataFrame, scratch: Scratch) -> DataFrame:
     a ring along the same uncovered ground where polygons touch in a point.
     """
     turned = {"tail": "start, `end`", "head": "`end`, start", "path": "path, reverse(path)"}
-    pieces = with_columns(pieces, **{name: f"if(size(left) > 0, {either})" for name, either in turned.items()})
+    pieces = with_columns(pieces, **{name: f"if(size(left) > 0, {both})" for name, both in turned.items()})
     pieces = pieces.groupBy("tail", "head").agg(*named(polygon_id="min(polygon_id)", path="min(path)"))
     pieces = scratch.stage(with_columns(pieces, node="monotonically_increasing_id()"))
     around = "OVER (PARTITION BY tip.place ORDER BY tip.bearing)"

@@ -80,7 +80,8 @@ class CutEdge:
                 beside ^= {other.owner}
             elif other.runs_through(on_first):
                 along ^= {other.owner}
-        left, right = (beside, beside ^ along) if _dot(self._normal, off_edge) > 0 else (beside ^ along, beside)
+        across = beside ^ along
+        left, right = (beside, across) if _dot(self._normal, off_edge) > 0 else (across, beside)
         for start, end in pairwise(cuts):
             yield {
                 "start": self._tip(start, 1),

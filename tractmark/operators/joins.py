@@ -47,7 +47,7 @@ def salt(spread_by: Sql) -> Sql:
 def lookup(
     rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner", hint: str | None = None
 ) -> DataFrame:
-    """Join staged ``rows`` to a ``table`` with one row per key, salting keys that would fill a task.
+    """Join staged ``rows`` to a ``table`` with few rows per key, salting keys that would fill a task.
 
     A sample finds those keys. It only decides where rows meet, never which do. A join ``hint``
     for the table is given here, as one set on the table itself would not outlast the salting.
