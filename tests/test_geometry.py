@@ -156,6 +156,16 @@ def test_a_median_is_proven_even_if_the_quick_search_gives_up(spark, monkeypatch
     assert_medians(small_group_medians(grouped(spark, groups), ["name"], "lat", "lon"), groups)
 
 
+def test_a_summary_allows_for_points_that_are_nearer_than_their_centroid(spark):
+    # From the first centroid, the two points merged into the second are 170 degrees away, not 180.
+    centroids, weights = sphere.vectors([(0, 0), (180, 0)]), np.array([3.0, 2.0])
+    resultants, least = np.cos(np.radians([0, 10])), np.radians(340)
+    assert not geometric_median.is_lower_bound(1.001 * least, centroids, weights, resultants)
+    assert geometric_median.is_lower_bound(0.95 * least, centroids, weights, resultants)
+    groups = {"globe": np.random.default_rng(1).uniform((-180, -90), (180, 90), (400, 2)).tolist()}
+    assert_medians(group_medians(grouped(spark, groups), ["name"], "lat", "lon"), groups)
+
+
 def test_an_unfinished_median_is_never_returned(spark, monkeypatch):
     monkeypatch.setattr(geometric_median, "_MAX_PASSES", 1)
     with pytest.raises(geometric_median.ConvergenceError):

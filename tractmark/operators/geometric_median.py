@@ -16,14 +16,17 @@ from tractmark.schemas import DOUBLE, record
 from tractmark.sources.scratch import Scratch, stage
 
 _MEDIAN = record(lat=DOUBLE, lon=DOUBLE, total_m=DOUBLE)
-# A sum is proven to exceed the least possible by no more than this share. A summary may add as much.
+# A sum is proven to exceed the least possible by no more than this share, or by the second if its
+# group had to be summarised.
 _TOLERANCE = 4e-4
+_SUMMARY_TOLERANCE = 1e-3
 # Where the sum is convex, it exceeds its minimum by at most twice the mean slope, as a share.
 _FLAT_SLOPE = _TOLERANCE / 4
 # These two limit only the quick search. Whatever it leaves unproven goes to an exhaustive one.
 _QUICK_STEPS = 200
 _QUICK_STARTS = 64
 _MAX_PASSES = 40
+_OCTANTS = np.array([np.diag(signs) for signs in product((1.0, -1.0), repeat=3)])
 
 
 class ConvergenceError(RuntimeError):
@@ -42,18 +45,20 @@ def group_medians(points: DataFrame, keys: Sequence[str], lat: Sql, lon: Sql) ->
     """The same for groups of any size. Keys must not be null.
 
     A pass reduces each group to a bounded summary, one weighted point per direction and band of
-    distance from the current estimate, and solves that. Merging points that lie close together can
-    only shorten their summed distance, so an estimate is final once its true sum is within the
-    tolerance of the summary's least. Raises :class:`ConvergenceError` rather than return another.
+    distance from the current estimate, and solves that. The summary also bounds the true sum from
+    below at every point of the globe, and an estimate is final once no point can clearly beat it.
+    Raises :class:`ConvergenceError` rather than return another.
     """
     start = f"coalesce({centroid('lat', 'lon')}, min(struct(lon, lat)))"
-    is_final = f"total_m <= (1 + {_TOLERANCE}) * median.total_m + 1e-6 * n"
+    is_final = f"is_proven AND total_m <= (1 + {_TOLERANCE}) * median.total_m + 1e-6 * n"
+    goal = F.expr(f"(total_m - 1e-6 * n) / (1 + {_SUMMARY_TOLERANCE}) / {EARTH_RADIUS_M}")
+    verdicts = _median_of("members"), F.arrow_udf(_prove_batch, "boolean")("members", goal).alias("is_proven")
     with Scratch(points.sparkSession) as scratch:
         points = scratch.stage(points.select(*keys, *named(lat=lat, lon=lon)))
         estimates, finished = scratch.stage(points.groupBy(*keys).agg(*named(former=start))), []
         for _ in range(_MAX_PASSES):
             summaries = _summaries(points.join(estimates, list(keys)), keys)
-            solved = scratch.stage(summaries.select(*keys, "former", "n", "total_m", _median_of("members")))
+            solved = scratch.stage(summaries.select(*keys, "former", "n", "total_m", *verdicts))
             finished.append(solved.where(is_final))
             estimates = solved.where(f"NOT ({is_final})").selectExpr(*keys, "median AS former")
             if estimates.isEmpty():
@@ -71,11 +76,12 @@ def _summaries(points: DataFrame, keys: Sequence[str]) -> DataFrame:
         direction=(offset.unit() * "64").each("rint").struct(),
     )
     total_m = f"sum({distance_m('lat', 'lon', 'former.lat', 'former.lon')})"
-    member = struct(lat="middle.lat", lon="middle.lon", weight="double(n)")
+    resultant = f"least({Vector.toward('lat', 'lon').each('avg').length()}, 1)"
+    member = struct(lat="middle.lat", lon="middle.lon", weight="double(n)", resultant="resultant")
     return (
         with_columns(points, offset=from_former.struct())
         .groupBy(*keys, "former", *sector)
-        .agg(*named(middle=centroid("lat", "lon"), n="count(*)", total_m=total_m))
+        .agg(*named(middle=centroid("lat", "lon"), n="count(*)", total_m=total_m, resultant=resultant))
         .groupBy(*keys, "former")
         .agg(*named(members=f"sort_array(collect_list({member}))", n="sum(n)", total_m="sum(total_m)"))
     )
@@ -89,7 +95,7 @@ def _solve_batch(groups: pa.Array) -> pa.Array:
     """Solve all groups of one size together, as arrays of shape (groups, points)."""
     sizes = groups.value_lengths().to_numpy()
     offsets = np.cumsum(sizes) - sizes
-    columns = [field.to_numpy() for field in groups.flatten().flatten()]
+    columns = [field.to_numpy() for field in groups.flatten().flatten()[:3]]
     medians = np.empty((3, len(sizes)))
     for size in np.unique(sizes):
         chosen = np.flatnonzero(sizes == size)
@@ -100,9 +106,7 @@ def _solve_batch(groups: pa.Array) -> pa.Array:
 
 def _solve(lat: np.ndarray, lon: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Start from the best of the points themselves, which is kept exactly unless it is beaten."""
-    phi, theta = np.radians(lat), np.radians(lon)
-    points = np.stack([np.cos(phi) * np.cos(theta), np.cos(phi) * np.sin(theta), np.sin(phi)], -1)
-    rows = np.arange(len(points))
+    points, rows = _unit_vectors(lat, lon), np.arange(len(lat))
     starts = np.unique(np.linspace(0, lat.shape[1] - 1, _QUICK_STARTS).astype(int))
     totals = np.stack([_total(points[:, start], points, weights) for start in starts])
     first, least = starts[totals.argmin(axis=0)], totals.min(axis=0)
@@ -122,26 +126,64 @@ def _solve(lat: np.ndarray, lon: np.ndarray, weights: np.ndarray) -> np.ndarray:
 def _search_sphere(best: np.ndarray, points: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Branch and bound: quarter the triangles of the globe until none can hold a clearly better point."""
     least = _total(best[None], points, weights)[0]
-    pending = np.array([np.diag(signs) for signs in product((1.0, -1.0), repeat=3)])
-    at_once = 2**16 // len(points) + 1
+    pending, at_once = _OCTANTS, 2**16 // len(points) + 1
     while len(pending):
         triangles, pending = pending[:at_once], pending[at_once:]
-        centres = _normalized(triangles.sum(axis=1))
-        radii, angles = _angles(centres, triangles).max(axis=1, keepdims=True), _angles(centres, points)
+        centres, radii, angles, bounds = _bounded(triangles, points, weights)
         totals = angles @ weights
         if totals.min() < least:
             best, least = centres[totals.argmin()], totals.min()
-        # A distance falls below its tangent only beyond a quarter circle, and never faster than 1.
-        bends = np.maximum(-1 / np.tan(np.minimum(angles + radii, np.pi)), 0) * radii / 2
-        slopes = np.einsum("gp,gpk->gk", weights * (bends < 1), _tangents(centres, points))
-        bounds = totals - radii[:, 0] * (_lengths(slopes) + np.minimum(bends, 1) @ weights)
-        a, b, c = triangles[(bounds * (1 + _TOLERANCE) < least) & (radii[:, 0] > 1e-15)].swapaxes(0, 1)
-        ab, bc, ca = _normalized(a + b), _normalized(b + c), _normalized(c + a)
-        quarters = [np.stack(corners, 1) for corners in ((a, ab, ca), (b, bc, ab), (c, ca, bc), (ab, bc, ca))]
-        pending = np.concatenate([pending, *quarters])
+        in_doubt = bounds * (1 + _TOLERANCE) < least
+        pending = np.concatenate([pending, *_quarters(triangles[in_doubt & (radii[:, 0] > 1e-15)])])
     return best
 
 
+def _prove_batch(summaries: pa.Array, goals: pa.Array) -> pa.Array:
+    verdicts = []
+    for summary, goal in zip(summaries, goals.to_pylist()):
+        lat, lon, weights, resultants = map(np.asarray, summary.values.flatten())
+        verdicts.append(goal <= 0 or is_lower_bound(goal, _unit_vectors(lat, lon), weights, resultants))
+    return pa.array(verdicts, pa.bool_())
+
+
+def is_lower_bound(goal: float, points: np.ndarray, weights: np.ndarray, resultants: np.ndarray) -> bool:
+    """Whether the summed angle to the points behind a summary surely reaches ``goal`` everywhere.
+
+    The mean of some unit vectors has a direction and a length R, their resultant. Chords are convex,
+    so from an angle d off that direction their mean angle is at least 2 asin(sqrt(R) sin(d / 2)).
+    """
+
+    def shortfalls(angles: np.ndarray) -> np.ndarray:
+        return (angles - 2 * np.arcsin(np.sqrt(resultants) * np.sin(angles / 2))) @ weights
+
+    pending, at_once = _OCTANTS, 2**16 // len(points) + 1
+    while len(pending):
+        triangles, pending = pending[:at_once], pending[at_once:]
+        _, radii, angles, bounds = _bounded(triangles, points, weights)
+        if (angles @ weights - shortfalls(angles) < goal).any():
+            return False
+        in_doubt = bounds - shortfalls(np.minimum(angles + radii, np.pi)) < goal
+        pending = np.concatenate([pending, *_quarters(triangles[in_doubt & (radii[:, 0] > 1e-15)])])
+    return True
+
+
+def _bounded(triangles: np.ndarray, points: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each triangle's centre and radius, the angles from there, and the least sum that it may hold."""
+    centres = _normalized(triangles.sum(axis=1))
+    radii, angles = _angles(centres, triangles).max(axis=1, keepdims=True), _angles(centres, points)
+    # A distance falls below its tangent only beyond a quarter circle, and never faster than 1.
+    bends = np.maximum(-1 / np.tan(np.minimum(angles + radii, np.pi)), 0) * radii / 2
+    slopes = np.einsum("gp,gpk->gk", weights * (bends < 1), _tangents(centres, points))
+    falls = radii[:, 0] * (_lengths(slopes) + np.minimum(bends, 1) @ weights)
+    return centres, radii, angles, angles @ weights - falls
+
+
+def _quarters(triangles: np.ndarray) -> list[np.ndarray]:
+    a, b, c = triangles.swapaxes(0, 1)
+    ab, bc, ca = _normalized(a + b), _normalized(b + c), _normalized(c + a)
+    return [np.stack(corners, 1) for corners in ((a, ab, ca), (b, bc, ab), (c, ca, bc), (ab, bc, ca))]
+
+
 def _descend(
     at: np.ndarray, points: np.ndarray, weights: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -178,6 +220,11 @@ def _weiszfeld_step(
     return _normalized(pull) * (excess / stiffness)[:, None], excess / weights.sum(axis=1)
 
 
+def _unit_vectors(lat: np.ndarray, lon: np.ndarray) -> np.ndarray:
+    phi, theta = np.radians(lat), np.radians(lon)
+    return np.stack([np.cos(phi) * np.cos(theta), np.cos(phi) * np.sin(theta), np.sin(phi)], -1)
+
+
 def _tangents(at: np.ndarray, points: np.ndarray) -> np.ndarray:
     offsets = points - at[:, None]
     return _normalized(offsets - np.einsum("gpk,gk->gp", offsets, at)[..., None] * at[:, None])
