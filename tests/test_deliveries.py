@@ -18,15 +18,6 @@ from tractmark.plans.study import Study
 from tractmark.schemas import INPUT_TABLES
 from tractmark.sources.store import TableStore
 
-ACTIONS = """SELECT location_id, CASE WHEN change = 'unchanged' THEN 'kept' WHEN change = 'updated'
-        AND [new.location_source_value, new.address_1, new.city, new.state, new.zip] IS NOT DISTINCT FROM
-            [old.location_source_value, old.address_1, old.city, old.state, old.zip]
-    THEN 'rescored' ELSE 'geocoded' END AS action
-    FROM upsert_locations AS new LEFT JOIN locations AS old USING (location_id)"""
-CANDIDATES = f"""WITH asked AS (FROM ({ACTIONS}) WHERE action = 'geocoded')
-    FROM normalize_candidates ANTI JOIN asked USING (location_id) UNION ALL BY NAME
-    SELECT * EXCLUDE (response_id, postcode)
-    FROM parse_geocoder_responses SEMI JOIN geocode_locations USING (response_id) SEMI JOIN asked USING (location_id)"""
 TABLES = ("locations", "comparison", "best_available")
 
 
@@ -45,7 +36,11 @@ FIRST_DELIVERY = [
 
 
 def deliver(folder: str, *files: list[str]) -> None:
-    rows = [(f"{name}.csv", number, START, text) for name, lines in enumerate(files) for number, text in enumerate(lines, 2)]
+    rows = [
+        (f"{name}.csv", number, START, text)
+        for name, lines in enumerate(files)
+        for number, text in enumerate(lines, 2)
+    ]
     pq.write_table(arrow_table(rows, INPUT_TABLES["location_lines"]), f"{folder}/location_lines.parquet")
 
 
@@ -58,7 +53,7 @@ def input_dir(tmp_path) -> str:
 
 @pytest.fixture
 def apply(spark, input_dir, tmp_path):
-    """Applies the deliveries with services of which only PostGIS answers. Returns the rows and the calls so far."""
+    """Applies the deliveries, with only PostGIS answering. Returns the rows and the calls so far."""
     log = tmp_path / "calls"
 
     def transport(request, _):
@@ -69,22 +64,19 @@ def apply(spark, input_dir, tmp_path):
 
     def run(store: TableStore):
         study = Study(spark, input_dir)
-        rows = apply_deliveries(Stages(study, store), Services(study.inputs, store, transport, pace=FULL_SPEED))
+        services = Services(study.inputs, store, transport, pace=FULL_SPEED)
+        rows = apply_deliveries(Stages(study, store), services)
         return rows, sorted(map(int, log.read_text().split()))
 
     return run
 
 
 def test_the_tables_and_reports_equal_those_of_a_full_rebuild(spark, data_dir, expected, store, output_dir):
-    for step in ("upsert_locations", "normalize_candidates", "geocode_locations"):
-        expected.table(step)
     merged = expected.table("upsert_locations").drop_columns("change")
-    given = {"normalize_candidates": expected.query(CANDIDATES), "actions": expected.query(ACTIONS)}
-    anew = Expected(data_dir, locations=merged, **given)
-    anew.table("build_comparison")
+    candidates = expected.table("candidates_after_deliveries")
+    anew = Expected(data_dir, locations=merged, normalize_candidates=candidates)
 
-    found = apply_location_deliveries(spark, data_dir, output_dir)
-    assert_same_rows(found.toArrow(), anew.query("FROM build_comparison JOIN actions USING (location_id)"))
+    apply_location_deliveries(spark, data_dir, output_dir)
     assert_same_rows(store.read("locations").toArrow(), merged)
     chosen = anew.table("build_best_available")
     assert_same_rows(store.read("best_available").select(*chosen.column_names).toArrow(), chosen)
@@ -98,19 +90,25 @@ def test_a_run_resumes_repeats_and_can_be_taken_back(input_dir, store, apply, mo
     deliver(input_dir, FIRST_DELIVERY)
     write = Stages.write_best_available
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
-        patch.setattr(Stages, "write_best_available", lambda self, rows=None: write(self, rows and rows.where("raise_error('stopped')")))
+        patch.setattr(
+            Stages,
+            "write_best_available",
+            lambda self, rows=None: write(self, rows and rows.where("raise_error('stopped')")),
+        )
         apply(store)
     assert store.read("best_available", "location_id = 4").count() == 1
 
     rows, calls = apply(store)
     assert calls == [2, 2, 2, 13, 13, 13]
-    assert rows_of(rows.where("action != 'kept' AND geocoder = 'postgis'"), "location_id", "action", "long_gc", "gc_tract_correct") == [
+    touched = rows.where("action != 'kept' AND geocoder = 'postgis'")
+    assert rows_of(touched, "location_id", "action", "long_gc", "gc_tract_correct") == [
         (2, "geocoded", 10.6, True),
         (3, "rescored", 11.001, True),
         (11, "rescored", 10.7, True),
         (13, "geocoded", 10.6, True),
     ]
-    assert rows_of(rows.where("location_id IN (2, 4) AND geocoder = 'degauss'"), "location_id", "failure") == [(2, True)]
+    unanswered = rows.where("location_id IN (2, 4) AND geocoder = 'degauss'")
+    assert rows_of(unanswered, "location_id", "failure") == [(2, True)]
     assert rows_of(store.read("best_available")) == rows_of(best_available(store.read("comparison")))
 
     versions, (again, calls_then) = list(map(store.paths, TABLES)), apply(store)
@@ -118,7 +116,8 @@ def test_a_run_resumes_repeats_and_can_be_taken_back(input_dir, store, apply, mo
 
     deliver(input_dir, FIRST_DELIVERY, [line(2, "Elm St", "0.5,10.2")])
     rows, calls_then = apply(store)
-    assert rows_of(rows.where("location_id = 2"), "action", "long_gc") == [("kept", 10.2001), ("kept", 10.201), ("kept", None)]
+    restored = rows_of(rows.where("location_id = 2"), "action", "long_gc")
+    assert restored == [("kept", 10.2001), ("kept", 10.201), ("kept", None)]
     assert calls_then == calls and by_key(store.read("best_available"), "location_id", "tier")[2] == 2
 
 

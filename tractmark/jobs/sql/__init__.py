@@ -1,12 +1,14 @@
 """Plain DuckDB SQL that states what the jobs return, for checking them on small inputs.
 
 Each file is one SELECT. It may read the input tables and, by name, any other file here. The SQL
-favours the obvious over the fast, and uses other geometric methods than the library does. Two
+favours the obvious over the fast, and uses other geometric methods than the library does. Three
 shorthands are expanded when a file is loaded:
 
 * ``distance_m(lat, lon, lat, lon)``, the great-circle distance between two points;
 * ``areas_holding(points, 'layer')``, every ``(lat, lon, layer, geoid)`` for which an area holds
-  one of ``points``. The layer is a LIKE pattern.
+  one of ``points``. The layer is a LIKE pattern;
+* ``recomputed(file, given, ...)``, that file and all it reads but the ``given`` ones, worked out
+  anew from tables that the surrounding query has redefined.
 """
 
 import re
@@ -15,7 +17,7 @@ from importlib.resources import files
 _FILES = {
     file.name.removesuffix(".sql"): file for file in files(__name__).iterdir() if file.name.endswith(".sql")
 }
-_SHORTHAND = re.compile(r"\b(distance_m|areas_holding)\(([^()]*)\)")
+_SHORTHAND = re.compile(r"\b(distance_m|areas_holding|recomputed)\(([^()]*)\)")
 _RELATION = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
 
 
@@ -24,7 +26,8 @@ def statement(name: str) -> str:
 
     def expand(call: re.Match) -> str:
         arguments = (argument.strip() for argument in call[2].split(","))
-        return f"(\n{_FILES[call[1]].read_text().format(*arguments)})"
+        spell_out = reference_sql if call[1] == "recomputed" else _FILES[call[1]].read_text().format
+        return f"(\n{spell_out(*arguments)})"
 
     return _SHORTHAND.sub(expand, _FILES[name].read_text())
 
@@ -40,7 +43,8 @@ def has_reference_sql(name: str) -> bool:
     return name in _FILES
 
 
-def reference_sql(name: str) -> str:
-    """A single query over the input tables that gives the rows of the job ``name``."""
-    steps = (f"{step} AS MATERIALIZED (\n{statement(step)})" for step in [*prerequisites(name), name])
+def reference_sql(name: str, *given: str) -> str:
+    """A single query over the input tables, and any ``given`` files, for the rows of the job ``name``."""
+    needed = (step for step in [*prerequisites(name), name] if step not in given)
+    steps = (f"{step} AS MATERIALIZED (\n{statement(step)})" for step in needed)
     return "WITH " + ",\n".join(steps) + f"\nSELECT * FROM {name}"
