@@ -48,6 +48,11 @@ DELIVERY = [
 ]
 
 
+def steps(metres: str) -> str:
+    """A distance in steps of 0.0001 degrees of longitude, which is how the errors were chosen."""
+    return f"round({metres} / 11.119087, 1)"
+
+
 def small_study_tables(cases: dict = CASES) -> dict[str, list]:
     tables = {name: [] for name in ("locations", "postgis_gc", "degauss_gc", "nominatim_gc")}
     for key, (state, lon, postgis, degauss, nominatim) in cases.items():

@@ -1,20 +1,13 @@
-"""Reports and audits on the twelve-location study, against rows worked out by hand.
-
-Distances are in steps of 0.0001 degrees of longitude, which is how the study's errors were chosen.
-"""
+"""Reports and audits on the twelve-location study, against rows worked out by hand."""
 
 import numpy as np
 import pytest
 
 from tests.builders import by_key, rows_of, write_inputs
-from tests.small_study import CASES, small_study_tables
+from tests.small_study import CASES, small_study_tables, steps
 from tractmark.jobs import audits, diagnostics, evaluation, exploration, geocoding, learning, strategies
 
 
-def steps(metres: str) -> str:
-    return f"round({metres} / 11.119087, 1)"
-
-
 def test_spatial_accuracy(spark, small_dir):
     figures = ["n_locations", "n_measured", *map(steps, ("min_m", "median_m", "max_m"))]
     assert rows_of(evaluation.spatial_accuracy(spark, small_dir), "geocoder", "multiplicity", *figures) == [
