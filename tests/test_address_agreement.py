@@ -1,3 +1,5 @@
+import operator
+
 import pandas as pd
 import pytest
 
@@ -8,17 +10,22 @@ from tractmark.jobs.geocoding import parse_address_components
 from tractmark.plans.address_agreement import with_agreement
 
 VERDICTS = ["number_match", "street_match", "zip_match"]
-MATCHED = """SELECT location_id, geocoder, gc_diff_m, gc_tract_correct::DOUBLE AS is_right, address_1, number, street, m.zip
-    FROM (SELECT location_id, 'degauss' AS geocoder, result_id, NULL AS number, street, zip FROM degauss_gc UNION ALL
-        SELECT location_id, 'nominatim', result_id, address.house_number, address.road, address.postcode
-        FROM nominatim_gc) m
-    JOIN build_comparison USING (location_id, geocoder, result_id) JOIN locations USING (location_id)
-    WHERE NOT failure AND NOT input_qc_fail"""
+MATCHED = """
+WITH matched AS (
+    SELECT location_id, 'degauss' AS geocoder, result_id, NULL AS number, street, zip FROM degauss_gc
+    UNION ALL
+    SELECT location_id, 'nominatim', result_id, address.house_number, address.road, address.postcode
+    FROM nominatim_gc)
+SELECT matched.*, gc_diff_m, gc_tract_correct::DOUBLE AS is_right, address_1
+FROM matched JOIN build_comparison USING (location_id, geocoder, result_id) JOIN locations USING (location_id)
+WHERE NOT failure AND NOT input_qc_fail
+"""
 
 
 def test_spellings_that_do_and_do_not_matter(spark):
     # Addresses made up for the test.
-    asked = [(1, "12b  N. Peña Creek Street, Apt 4, Elton, WA, 1234", "12b  N. Peña Creek Street, Apt 4"), (2, "", " . ")]
+    line = "12b  N. Peña Creek Street, Apt 4"
+    asked = [(1, f"{line}, Elton, WA, 1234", line), (2, "", " . "), (3, "7 1/2 Elm St", "7 1/2 Elm St")]
     cases = [
         ((1, " 12B", "north peña crk. ST", "01234-5678"), ("same", "same", "same")),
         ((1, "12", "N Pena Creek St", "01235"), ("different", "different", "different")),
@@ -27,6 +34,7 @@ def test_spellings_that_do_and_do_not_matter(spark):
         ((1, None, "Creek,St", ""), ("unknown", "same", "unknown")),
         ((1, None, " , ", ""), ("unknown", "unknown", "unknown")),
         ((2, "12", "Elm St", "01234"), ("unknown", "unknown", "unknown")),
+        ((3, "7", "Elm St", "01234"), ("different", "same", "unknown")),
     ]
     schema = "n int, location_id long, matched_number string, matched_street string, matched_zip string"
     candidates = frame(spark, [(number, *matched) for number, (matched, _) in enumerate(cases)], schema)
@@ -37,21 +45,26 @@ def test_spellings_that_do_and_do_not_matter(spark):
 def test_the_report_equals_a_word_by_word_comparison(spark, data_dir, expected):
     short = DIRECTIONS | STREET_SUFFIXES | RARER_STREET_SUFFIXES
 
+    def plain(text: str | None) -> str:
+        return " ".join((text or "").upper().replace(".", "").split())
+
     def words(text: str | None) -> list[str]:
-        return (text or "").upper().replace(".", "").replace(",", " ").split()
+        return [short.get(word, word) for word in plain(text).replace(",", " ").split()]
+
+    def occurs_in(asked: list[str], matched: list[str]) -> bool:
+        return any(asked[start : start + len(matched)] == matched for start in range(len(asked)))
 
-    def verdict(asked: list[str], matched: list[str]) -> str:
-        asked, matched = ([short.get(word, word) for word in side] for side in (asked, matched))
-        occurs = any(asked[start : start + len(matched)] == matched for start in range(len(asked)))
-        return "unknown" if not (asked and matched) else "same" if occurs else "different"
+    def verdict(asked, matched, agree=operator.eq) -> str:
+        return "unknown" if not (asked and matched) else "same" if agree(asked, matched) else "different"
 
     expected.table("build_comparison")
     parsed = {row.location_id: row for row in parse_address_components(spark, data_dir).collect()}
     rows = expected.query(MATCHED).to_pylist()
     for row in rows:
         own = parsed[row["location_id"]]
-        sides = (own.house_number, row["number"]), (row["address_1"], row["street"]), (own.zip5, (row["zip"] or "").strip()[:5])
-        row.update(zip(VERDICTS, (verdict(words(asked), words(matched)) for asked, matched in sides)))
+        row["number_match"] = verdict(own.house_number, plain(row["number"]))
+        row["street_match"] = verdict(words(row["address_1"]), words(row["street"]), occurs_in)
+        row["zip_match"] = verdict(own.zip5, plain(row["zip"])[:5])
     groups = dict(list(pd.DataFrame(rows).groupby(["geocoder", *VERDICTS])))
 
     found = {row[:4]: row[4:] for row in rows_of(matched_address_agreement(spark, data_dir))}

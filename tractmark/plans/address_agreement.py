@@ -23,9 +23,8 @@ def with_agreement(candidates: DataFrame, locations: DataFrame, *kept: str) -> D
     one another in the street line, in full or in their postal abbreviations. Case, full stops and
     extra spaces never matter; accents do.
     """
-    asked = address_components(locations, "address_1", *kept).select(
-        "location_id", *kept, *named(_number="house_number", _street=_standard_words("address_1"), _zip="zip5")
-    )
+    parts = named(_number="house_number", _street=_standard_words("address_1"), _zip="zip5")
+    asked = address_components(locations, "address_1", *kept).select("location_id", *kept, *parts)
     verdicts = named(
         number_match=_verdict(f"_number = {_plain('matched_number')}"),
         street_match=_verdict(f"contains(_street, {_standard_words('matched_street')})"),
@@ -35,12 +34,14 @@ def with_agreement(candidates: DataFrame, locations: DataFrame, *kept: str) -> D
 
 
 def error_by_agreement(candidates: DataFrame, locations: DataFrame) -> DataFrame:
-    """Count and judge the candidates of each geocoder and combination of verdicts. Both tables have tracts."""
+    """Count and judge the candidates by geocoder and verdicts. Both tables must have their tracts."""
     truth = locations.withColumnRenamed("tract_geoid", "tract_geoid_true")
-    judged = with_agreement(candidates.where("lat_gc IS NOT NULL"), truth, "latitude", "longitude", "tract_geoid_true")
+    placed = candidates.where("lat_gc IS NOT NULL")
+    judged = with_agreement(placed, truth, "latitude", "longitude", "tract_geoid_true")
     groups = ["geocoder", "number_match", "street_match", "zip_match"]
     outcomes = named(
-        error_m=distance_m("latitude", "longitude", "lat_gc", "long_gc"), is_right="tract_geoid = tract_geoid_true"
+        error_m=distance_m("latitude", "longitude", "lat_gc", "long_gc"),
+        is_right="tract_geoid = tract_geoid_true",
     )
     measures = {
         "n_candidates": "count(*)",
