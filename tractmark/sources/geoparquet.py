@@ -9,7 +9,7 @@ import re
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
-from itertools import batched, chain
+from itertools import batched, chain, compress
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -30,7 +30,7 @@ WKB = "WKB"
 
 _MAGIC = b"PAR1"
 _FILE_BYTES = 64 * 2**20
-_FOOTERS_AT_ONCE = 16
+_FILES_AT_ONCE = 16
 
 
 class GeoTable(NamedTuple):
@@ -58,9 +58,10 @@ def write_geoparquet(store: TableStore, name: str, rows: DataFrame, point_column
         lines = files.selectExpr("string(content)").write.option("maxRecordsPerFile", 1)
         lines.text(str(drafts), compression="none", lineSep=_MAGIC.decode())
         written = [drafts / name for name in drafts.names() if name.endswith(".txt")]
-        filled = [draft for draft in written if draft.size()]
-        for number, draft in enumerate(filled):
-            draft.move_to(folder / f"part-{number:05d}.parquet")
+        with ThreadPoolExecutor(_FILES_AT_ONCE) as pool:
+            filled = list(compress(written, pool.map(SharedPath.size, written)))
+            targets = (folder / f"part-{number:05d}.parquet" for number in range(len(filled)))
+            list(pool.map(SharedPath.move_to, filled, targets))
         if not filled:
             (folder / "part-00000.parquet").write_bytes(_one_file(schema, iter([])))
 
@@ -112,11 +113,11 @@ def _layouts(spark: SparkSession, path: str) -> set[str | None]:
         return _layout(SharedPath.of_uri(spark, uri).read_bytes)
 
     files = spark.read.load(path, format="binaryFile", recursiveFileLookup=True).select("_metadata.file_path")
-    with Scratch(spark) as scratch, ThreadPoolExecutor(_FOOTERS_AT_ONCE) as pool:
+    with Scratch(spark) as scratch, ThreadPoolExecutor(_FILES_AT_ONCE) as pool:
         tried = scratch.stage(files.mapInArrow(_try_footers, "layout string, unreached string"))
         layouts = {row.layout for row in tried.where("unreached IS NULL").distinct().take(2)}
         unreached = (row.unreached for row in tried.where("unreached IS NOT NULL").toLocalIterator())
-        for some in batched(unreached, _FOOTERS_AT_ONCE):
+        for some in batched(unreached, _FILES_AT_ONCE):
             if len(layouts) < 2:
                 layouts.update(pool.map(through_hadoop, some))
     return layouts
