@@ -65,6 +65,19 @@ def test_lines_are_removed_as_by_brute_force(spark):
     assert Counter(cleaned.select("doc_id", "text", "lines_removed").collect()) == Counter(expected)
 
 
+def test_lines_just_above_the_threshold_are_recalled_and_none_below_it(spark):
+    rng, pairs = random.Random(6), {True: [], False: []}
+    while len(pairs[True]) < 3_000:
+        first = words(rng, rng.randint(10, 60))
+        lines = [" ".join(line) for line in (first, edited(rng, first, len(first) // 18 + 1))]
+        one, other = (shingle_set(line, 5) for line in lines)
+        if 0.78 <= (similarity := len(one & other) / len(one | other)) <= 0.82:
+            pairs[similarity >= 0.8].append("\n".join(lines))
+    cleaned = remove_duplicate_lines(documents(spark, list(enumerate(pairs[True] + pairs[False]))))
+    removed = dict(cleaned.groupBy(cleaned.doc_id < 3_000).sum("lines_removed").collect())
+    assert removed[True] >= 0.995 * 3_000 and removed[False] == 0
+
+
 def test_minhash_values_agree_as_often_as_sets_overlap():
     rng = random.Random(4)
     sequences = [words(rng, 100) for _ in range(400)]

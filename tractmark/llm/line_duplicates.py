@@ -24,7 +24,6 @@ class Bands:
 
     n_keys: int = 20
     key_hashes: int = 6
-    key_type = "int"
 
     def turns(self, signatures: DataFrame, workspace: Workspace) -> list[Turn]:
         def buckets(keys: Turn, rows: DataFrame) -> DataFrame:

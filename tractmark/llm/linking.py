@@ -15,12 +15,21 @@ from tractmark.operators.joins import BROADCAST_LIMIT_ROWS, lookup
 
 # Given some rows, returns a function of two arrays of row numbers that says which pairs match.
 Matcher = Callable[[pa.RecordBatch], Callable[[np.ndarray, np.ndarray], np.ndarray]]
+# Given crowds whose members have a ``root``, regroups them so that all matches across roots still meet.
+Tiler = Callable[[DataFrame, int, Workspace], DataFrame]
 
 _BATCH_BYTES = 2**21
+# Copying a crowd this often costs about as much as a tiler does.
+_FEW_BLOCKS = 4
 
 
 def spanning_links(
-    members: DataFrame, weights: DataFrame, matcher: Matcher, block_weight: int, workspace: Workspace
+    members: DataFrame,
+    weights: DataFrame,
+    matcher: Matcher,
+    block_weight: int,
+    workspace: Workspace,
+    tiler: Tiler | None = None,
 ) -> DataFrame:
     """Links ``(a, b)`` that connect exactly what all matching pairs within groups would connect.
 
@@ -30,7 +39,8 @@ def spanning_links(
 
     A group of up to two blocks is compared in one task. A heavier one is dealt into blocks in two
     different ways, which connects a mass of near copies in linear time. Only the members left
-    outside its largest component then meet all the others, two blocks to a task.
+    outside its largest component then meet all the others, two blocks to a task. If they fill more
+    than a few blocks, a ``tiler`` says which of them need to.
     """
     totals = weights.groupBy("group").agg(*named(blocks=f"ceil(sum(weight) / {block_weight})"))
     crowded = workspace.stage(totals.where("blocks > 2"))
@@ -47,17 +57,17 @@ def spanning_links(
     dealt = with_columns(crowds, deal="explode(array(0, 1))")
     dealt = with_columns(dealt, group="xxhash64(group, deal, pmod(xxhash64(member, deal), blocks))")
     known = components(_link_cells(dealt.select(*members.columns), matcher), workspace)
-    tiles = _remaining_tiles(crowds, known, block_weight, workspace)
+    tiles = _remaining_tiles(crowds, known, block_weight, workspace, tiler)
     remaining = workspace.stage(_link_cells(tiles.select(*members.columns), matcher))
     return ordinary.union(remaining).union(known.select("node", "root"))
 
 
 def _remaining_tiles(
-    crowds: DataFrame, known: DataFrame, block_weight: int, workspace: Workspace
+    crowds: DataFrame, known: DataFrame, block_weight: int, workspace: Workspace, tiler: Tiler | None
 ) -> DataFrame:
     """Regroup crowds into pairs of blocks that cover all pairs not inside the largest component."""
     rooted = lookup(crowds, known, "node", "member", "left")
-    rooted = workspace.stage(with_columns(rooted, root="coalesce(root, node)"))
+    rooted = workspace.stage(with_columns(rooted, root="coalesce(root, node)", node="coalesce(root, node)"))
     parts = rooted.groupBy("group", "root").agg(*named(weight="sum(weight)"))
     layout = parts.groupBy("group").agg(
         *named(
@@ -66,6 +76,14 @@ def _remaining_tiles(
             n_rest=f"ceil((sum(weight) - max(weight)) / {block_weight})",
         )
     )
+    if tiler is None or (scattered := layout.where(f"n_rest > {_FEW_BLOCKS}")).isEmpty():
+        return _all_tiles(rooted, layout)
+    scattered = workspace.stage(lookup(rooted, scattered.select("group"), "group", "member"))
+    tiles = _all_tiles(rooted, layout.where(f"n_rest <= {_FEW_BLOCKS}"))
+    return tiles.unionByName(tiler(scattered, block_weight, workspace))
+
+
+def _all_tiles(rooted: DataFrame, layout: DataFrame) -> DataFrame:
     block = "if(root = core, n_rest + pmod(xxhash64(member), n_core), pmod(xxhash64(member), n_rest))"
     return (
         lookup(rooted, layout.where("n_rest > 0"), "group", "member")
@@ -73,7 +91,7 @@ def _remaining_tiles(
         .transform(with_columns, other="explode(sequence(0L, n_rest - 1 + if(root = core, 0, n_core)))")
         .where("block != other")
         .transform(with_columns, group="xxhash64(group, least(block, other), greatest(block, other))")
-        .transform(with_columns, node="root")
+        .select(*rooted.columns)
     )
 
 

@@ -4,6 +4,7 @@
 2. Signatures meet in the buckets of a banding scheme. A sketch of 128 bits from the same MinHash
    values rules out chance meetings, and what remains is merged into clusters of candidates.
 3. Each candidate's text moves once, to its cluster, where links are confirmed on full shingle sets.
+   In a huge cluster that hardly links, an exact filter says which texts need to meet at all.
 4. Union-find turns the confirmed links into classes.
 """
 
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from tractmark.functions.basics import Sql, named, with_columns
 from tractmark.llm.batches import fingerprints, matrix_to_lists, odd_constants, scrambled, sliced
 from tractmark.llm.linking import spanning_links
+from tractmark.llm.prefix_filter import possible_tiles
 from tractmark.llm.shingles import Shingles
 from tractmark.llm.tables import FILTER_CAPACITY, Workspace, attach, may_occur_in
 from tractmark.llm.union_find import components
@@ -60,7 +62,6 @@ class Banding(Protocol):
 
     n_keys: int
     key_hashes: int
-    key_type: str
 
     def turns(self, signatures: DataFrame, workspace: Workspace) -> list[Turn]:
         """Together, these repeat a signature with the ``group`` of each bucket that it may share."""
@@ -72,12 +73,11 @@ def sign(documents: DataFrame, units: Units, banding: Banding, count_shingles: b
     The result must be staged, which fixes the numbers.
     """
     columns = [
-        f"item {units.item_type}, fingerprint binary, keys array<{banding.key_type}>",
+        f"item {units.item_type}, fingerprint binary, keys array<long>",
         *(f"{name} long" for name in SKETCH),
         *["n_shingles long"] * count_shingles,
     ]
-    key_type = {"int": np.int32, "long": np.int64}[banding.key_type]
-    signer = partial(_sign, units, banding.n_keys, banding.key_hashes, key_type, count_shingles)
+    signer = partial(_sign, units, banding.n_keys, banding.key_hashes, count_shingles)
     signed = documents.mapInArrow(signer, ", ".join(columns))
     return signed.withColumn("node", F.monotonically_increasing_id())
 
@@ -112,15 +112,16 @@ def similarity_classes(
     workspace: Workspace,
 ) -> DataFrame:
     """Each signed ``item`` that is repeated or like another, with the ``first`` item of its class."""
-    equal = signed.groupBy("fingerprint", "keys", *SKETCH)
-    distinct = workspace.stage(equal.agg(*named(node="min(node)", copies="count(*)")))
+    equal = signed.groupBy("fingerprint").agg(*named(node="min(node)", copies="count(*)"))
+    repeated = workspace.stage(equal.where("copies > 1"))
+    distinct = _without_copies(signed, repeated, workspace)
     clusters = _candidate_clusters(distinct, banding, threshold, workspace)
     wanted = signed.where(may_occur_in(clusters, "node")).join(clusters, "node")
     wanted = workspace.stage(wanted.selectExpr("item", "fingerprint", "node", "root AS group"))
     classes = _confirmed_classes(documents, wanted, units, threshold, workspace)
 
     similar = wanted.join(classes, "node").select("fingerprint", "root")
-    labels = distinct.where("copies > 1").join(similar, "fingerprint", "full")
+    labels = repeated.join(similar, "fingerprint", "full")
     labels = workspace.stage(labels.selectExpr("fingerprint", "coalesce(root, node) AS label"))
     members = signed.where(may_occur_in(labels, "fingerprint")).select("item", "node", "fingerprint")
     members = workspace.stage(lookup(members, labels, "fingerprint", "node").drop("fingerprint"))
@@ -128,6 +129,13 @@ def similarity_classes(
     return lookup(members, firsts, "label", "node").select("item", "first")
 
 
+def _without_copies(signed: DataFrame, repeated: DataFrame, workspace: Workspace) -> DataFrame:
+    """One signature for each text. Only those that are probably ``repeated`` are shuffled for that."""
+    likely, columns = may_occur_in(repeated, "fingerprint"), ["node", "keys", *SKETCH]
+    firsts = signed.where(likely).groupBy("fingerprint", *columns[1:]).agg(*named(node="min(node)"))
+    return signed.where(~likely).select(*columns).union(workspace.stage(firsts.select(*columns)))
+
+
 def _candidate_clusters(
     signatures: DataFrame, banding: Banding, threshold: float, workspace: Workspace
 ) -> DataFrame:
@@ -158,16 +166,12 @@ def _confirmed_classes(
     def matcher(rows: pa.RecordBatch) -> Callable:
         return units.shingles(rows["text"]).similar(threshold)
 
-    return components(spanning_links(members, members, matcher, BLOCK_BYTES, workspace), workspace)
+    tiler = partial(possible_tiles, shingler=units.shingles, threshold=threshold)
+    return components(spanning_links(members, members, matcher, BLOCK_BYTES, workspace, tiler), workspace)
 
 
 def _sign(
-    units: Units,
-    n_keys: int,
-    key_hashes: int,
-    key_type: type,
-    count_shingles: bool,
-    batches: Iterator[pa.RecordBatch],
+    units: Units, n_keys: int, key_hashes: int, count_shingles: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     bit_of, hash_of = np.divmod(np.arange(_SKETCH_BITS, dtype=np.uint32), n_keys * key_hashes)
     weights = odd_constants(key_hashes, np.uint64, seed=2)[:, None]
@@ -179,7 +183,7 @@ def _sign(
         columns = {
             "item": items,
             "fingerprint": pa.array(fingerprints(texts), pa.binary()),
-            "keys": matrix_to_lists(keys.astype(key_type).T),
+            "keys": matrix_to_lists(keys.astype(np.int64).T),
         }
         columns |= zip(SKETCH, np.packbits(bits.T.ravel()).view(np.int64).reshape(-1, len(SKETCH)).T)
         if count_shingles:
@@ -191,10 +195,9 @@ def _deal_keys(n_keys: int, n_shards: int, batches: Iterator[pa.RecordBatch]) ->
     """Each batch's keys by shard. Two of a kind prove a key shared, so a hot one sends no more."""
     for batch in batches:
         keys = batch["keys"].flatten().to_numpy().reshape(len(batch), -1)[:, :n_keys]
-        keys = np.sort(keys.astype(np.int64) << _PLACE_BITS | np.arange(n_keys), axis=None)
+        keys = np.sort(keys << _PLACE_BITS | np.arange(n_keys), axis=None)
         keys = np.append(keys[:2], keys[2:][keys[2:] != keys[:-2]])
-        key_bits = min(batch["keys"].type.value_type.bit_width + _PLACE_BITS, 64)
-        shards = ((keys / 2.0**key_bits + 0.5) * n_shards).astype(np.int64)
+        shards = ((keys / 2.0**64 + 0.5) * n_shards).astype(np.int64)
         starts = np.flatnonzero(np.diff(shards, prepend=-1))
         lists = pa.ListArray.from_arrays(np.append(starts, len(keys)).astype(np.int32), keys)
         yield pa.record_batch({"shard": shards[starts], "keys": lists})

@@ -21,8 +21,6 @@ class TensoredBanding:
     probability of at most ``miss``: at 0.85, that is 169 tables from 78 values instead of 1,014.
     """
 
-    key_type = "long"
-
     def __init__(self, threshold: float, miss: float = 1e-5, half_hashes: int = 3):
         if not 0 < threshold <= 1:
             raise ValueError("the threshold must be above 0 and at most 1")

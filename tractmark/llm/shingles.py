@@ -59,19 +59,19 @@ class Shingles:
 
     def sets(self) -> list[np.ndarray]:
         """Each text's distinct shingles as sorted numbers. No two shingles share a number."""
-        base = int(self._symbols.max(initial=0)) + 1
-        first, *others = self._windows(self._symbols)
-        codes, limit = first.astype(np.int64), base
-        for symbols in others:
-            if limit * base >= 2**63:
-                codes, limit = np.unique(codes, return_inverse=True)[1], len(codes)
-            codes, limit = codes * base + symbols, limit * base
-        codes = codes[self._inside_text[: len(codes)]]
+        codes = self._codes()
         return [_distinct(codes[start:end]) for start, end in pairwise(self.offsets.tolist())]
 
+    def distinct(self) -> tuple[np.ndarray, np.ndarray]:
+        """For each distinct shingle of each text, its row, and 64 bits that are the same in every batch."""
+        rows, codes = row_numbers(self.offsets), self._codes()
+        order = np.lexsort((codes, rows))
+        is_new = (np.diff(rows, prepend=-1) != 0) | (np.diff(codes[order], prepend=-1) != 0)
+        return rows[is_new], self._hashes(np.uint64)[order[is_new]]
+
     def similar(self, threshold: float) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
         """An exact test of whether pairs of texts have a Jaccard similarity of at least ``threshold``."""
-        least, whole = Fraction(str(threshold)).limit_denominator(10**6).as_integer_ratio()
+        least, whole = as_ratio(threshold)
         sets = self.sets()
         sizes = np.array([len(shingles) for shingles in sets])
         marks = np.zeros((len(sets), _OUTLINE_BITS), bool)
@@ -90,9 +90,19 @@ class Shingles:
 
         return test
 
-    def _hashes(self) -> np.ndarray:
+    def _codes(self) -> np.ndarray:
+        base = int(self._symbols.max(initial=0)) + 1
+        first, *others = self._windows(self._symbols)
+        codes, limit = first.astype(np.int64), base
+        for symbols in others:
+            if limit * base >= 2**63:
+                codes, limit = np.unique(codes, return_inverse=True)[1], len(codes)
+            codes, limit = codes * base + symbols, limit * base
+        return codes[self._inside_text[: len(codes)]]
+
+    def _hashes(self, hash_type: type = np.uint32) -> np.ndarray:
         values = self._symbols if self._symbol_hashes is None else self._symbol_hashes[self._symbols]
-        weights = odd_constants(self._width, np.uint32)
+        weights = odd_constants(self._width, hash_type)
         sums = sum(symbols * weight for symbols, weight in zip(self._windows(values), weights))
         return scrambled(sums[self._inside_text[: len(sums)]])
 
@@ -115,6 +125,11 @@ def character_shingles(texts: pa.Array, width: int) -> Shingles:
     return Shingles(code_points + 1, offsets_of(pc.utf8_length(texts).to_numpy()), width)
 
 
+def as_ratio(threshold: float) -> tuple[int, int]:
+    """The numerator and denominator of a threshold as it is written, so that ties are decided exactly."""
+    return Fraction(str(threshold)).limit_denominator(10**6).as_integer_ratio()
+
+
 def _distinct(codes: np.ndarray) -> np.ndarray:
     codes.sort()
     is_new = np.ones(len(codes), bool)
