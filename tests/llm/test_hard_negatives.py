@@ -32,7 +32,8 @@ def by_brute_force(rows, anchor_ids) -> list[tuple]:
         for positive in [other for other in order if usable[other][0] == label][:5]:
             in_band = [n for n in order if 50 * scores[positive] <= 100 * scores[n] <= 95 * scores[positive]]
             negatives = [other for other in in_band if usable[other][0] != label][:3]
-            mined += [(anchor, positive, at, n, scores[positive], scores[n]) for at, n in enumerate(negatives, 1)]
+            for rank, negative in enumerate(negatives, 1):
+                mined.append((anchor, positive, rank, negative, scores[positive], scores[negative]))
     return sorted(mined)
 
 
@@ -62,7 +63,8 @@ def test_negatives_are_those_of_brute_force_with_ties_and_a_dominant_label(spark
     rows = list(zip(range(400), vectors, labels))
     rows += [rows[10], (20, vectors[21], -9), (None, vectors[0], 0), (410, vectors[0], None), (420, None, 1)]
     rows += [(430, [1.0, None], 1), (440, [math.nan], 1), (450, [-math.inf], 1), (460, [0.0] * 6, 1)]
-    rows += [(470, [], 2), (480, [0.5, 0.75], 2), (490, [1.0] * 6, 50), (491, [-1.0] * 6, 50), (500, [1.0], 51)]
+    rows += [(470, [], 2), (480, [0.5, 0.75], 2)]
+    rows += [(490, [1.0] * 6, 50), (491, [-1.0] * 6, 50), (500, [1.0], 51)]
     given_rows = embeddings(spark, rows)
     mined = mine_hard_negatives(given_rows, given_rows.where("vec_id % 10 = 0"), block_rows=block_rows)
     assert dict(mined.dtypes)["rank"] == "int"

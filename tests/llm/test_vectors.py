@@ -56,6 +56,12 @@ def test_vectors_link_as_by_brute_force_also_in_crowded_cells(spark):
     assert Counter(map(tuple, found.collect())) == Counter(expected)
 
 
+def test_rows_that_share_an_id_are_vectors_of_their_own(spark):
+    rows = table(spark, SCHEMA, [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (1, [0.0, 1.0]), (0, [0.1, 1.0])])
+    found = sorted(map(tuple, vector_duplicates(rows).collect()))
+    assert found == [(0, 1, 0, True), (1, 1, 0, False), (1, 1, 1, True), (1, 1, 1, True)]
+
+
 def test_pairs_just_above_the_threshold_are_recalled_across_many_cells(spark):
     rng = np.random.default_rng(2)
     units = unit(rng.normal(size=(5_000, 64)))

@@ -2,8 +2,9 @@
 
 Positives and negatives come from one exact search for the best rows within bands of scores. A row's
 one-bit code encloses its score in an interval, and the row is scored in whole numbers only if that
-interval reaches into a band. Blocks of rows are visited in growing waves, and each wave raises the
-floors of the bands to what has been found, so later blocks are mostly ruled out by their codes.
+interval reaches into a band. An anchor visits one block first, and what it finds there raises the
+floors of its bands. It then looks for positives only in the blocks of its own label, and for negatives
+only in those blocks of near rows whose interval, taken as a whole, still reaches a band.
 """
 
 import math
@@ -19,15 +20,14 @@ from pyspark.sql import functions as F
 from tractmark.functions.basics import named, with_columns
 from tractmark.llm.batches import lists_to_matrix, matrix_to_lists
 from tractmark.llm.interval_codes import Codes, IntervalCodes
-from tractmark.llm.tables import Workspace
-from tractmark.llm.vectors import count_and_width, fixed_point
+from tractmark.llm.tables import Workspace, bounded_sample
+from tractmark.llm.vector_blocks import NearBlocks, away_from_home, search_tiles
+from tractmark.llm.vectors import GREATEST_LONG, LEAST_LONG, count_and_width, first_copies, fixed_point
 from tractmark.operators.joins import broadcast_if_small
 
-_LEAST_LONG, _GREATEST_LONG = -(2**63), 2**63 - 1
-_WAVE_GROWTH = 16
 _FIRST_SCORED = 64
 _CODED = "vec_id long, label long, vector array<long>, code array<long>, measures array<double>"
-_FOUND = ["anchor_id", "band", "vec_id", "score"]
+_FOUND = ["query_id", "band", "vec_id", "score"]
 
 
 def mine_hard_negatives(
@@ -38,6 +38,7 @@ def mine_hard_negatives(
     band_percent: tuple[int, int] = (50, 95),
     scale: int = 256,
     block_rows: int = 8192,
+    pivot_sample: int = 16_384,
 ) -> DataFrame:
     """For each anchor's best positives, the best negatives that score within a band below them.
 
@@ -46,7 +47,8 @@ def mine_hard_negatives(
     within 64 bits. Higher scores come first, and ties go to the smaller id. Positives are the first
     other rows of the anchor's label. Negatives are the first rows of another label that score from
     ``band_percent[0]`` to ``band_percent[1]`` percent of the positive; one below zero thus has none.
-    A task meets about ``block_rows`` rows with as many anchors at a time.
+    A task meets about ``block_rows`` rows with as many anchors at a time. Which rows share a block is
+    learned from at most ``pivot_sample`` of them, and has no say in the result.
 
     Returns ``anchor_id``, ``positive_id``, ``rank`` from 1, ``negative_id``, ``positive_score`` and
     ``negative_score``. Rows with a null id, label or vector, or a null or non-finite component, take
@@ -55,23 +57,27 @@ def mine_hard_negatives(
     """
     with Workspace(embeddings.sparkSession) as workspace:
         usable = workspace.stage(_usable(embeddings, scale))
+        anchors = usable.join(anchor_ids.select("vec_id"), "vec_id", "semi")
+        anchors = workspace.stage(anchors.withColumnRenamed("vec_id", "query_id"))
         n_rows, width = count_and_width(usable)
-        coder = IntervalCodes(width)
-        rows = workspace.stage(usable.mapInArrow(partial(_with_codes, coder=coder), _CODED))
-        anchors = rows.join(anchor_ids.select("vec_id"), "vec_id", "semi").drop("code", "measures")
-        anchors = workspace.stage(anchors.withColumnRenamed("vec_id", "anchor_id"))
-        search = _Search(workspace, anchors, rows, coder, block_rows)
-
-        any_score = named(band="0L", low=f"{_LEAST_LONG}L", high=f"{_GREATEST_LONG}L")
-        n_pools = math.ceil((n_rows + 1) / block_rows)
-        positives = search.best(anchors.select("anchor_id", *any_score), n_positives, label_pools=n_pools)
-        positives = positives.selectExpr("anchor_id", "vec_id AS band", "score AS positive_score")
+        coder, rivals = IntervalCodes(width), first_copies(usable, max(n_positives + 1, n_negatives))
+        rows = workspace.stage(rivals.mapInArrow(partial(_with_codes, coder=coder), _CODED))
+        search = _Search(workspace, anchors, coder, block_rows)
+
+        any_score = named(band="0L", low=f"{LEAST_LONG}L", high=f"{GREATEST_LONG}L")
+        by_label = _LabelBlocks(rows, n_rows, block_rows, workspace)
+        positives = search.best(anchors.select("query_id", *any_score), n_positives, by_label, same_label=True)
+        positives = positives.selectExpr("query_id", "vec_id AS band", "score AS positive_score")
+
         low, high = (f"CAST(positive_score AS DECIMAL(19)) * {percent} / 100" for percent in band_percent)
         limits = named(low=_held_in_long(f"ceil({low})"), high=_held_in_long(f"floor({high})"))
-        negatives = search.best(positives.select("anchor_id", "band", *limits), n_negatives)
+        sample = bounded_sample(rows.select("vec_id", "vector"), "vec_id", pivot_sample)["vector"]
+        by_place = NearBlocks(rows, lists_to_matrix(sample, width).astype(float), block_rows, workspace)
+        bands = positives.select("query_id", "band", *limits)
+        negatives = search.best(bands, n_negatives, by_place, same_label=False)
         return workspace.keep(
-            negatives.join(positives, ["anchor_id", "band"]).selectExpr(
-                "anchor_id",
+            negatives.join(positives, ["query_id", "band"]).selectExpr(
+                "query_id AS anchor_id",
                 "band AS positive_id",
                 "rank",
                 "vec_id AS negative_id",
@@ -81,50 +87,54 @@ def mine_hard_negatives(
         )
 
 
+class _LabelBlocks:
+    """Blocks as :class:`NearBlocks` has them, but by label: rare ones share a block, common ones get many."""
+
+    def __init__(self, vectors: DataFrame, n_rows: int, block_rows: int, workspace: Workspace):
+        self._pool = f"pmod(xxhash64(label), {math.ceil((n_rows + 1) / block_rows)})"
+        blocks = named(first="shiftleft(pool, 31)", n_blocks=f"ceil(count / {block_rows})")
+        pools = vectors.groupBy(*named(pool=self._pool)).count().select("pool", *blocks)
+        self._pools = broadcast_if_small(workspace.stage(pools))
+        self.rows = self._with(vectors, block="first + pmod(xxhash64(vec_id), n_blocks)")
+
+    def with_home(self, anchors: DataFrame) -> DataFrame:
+        return self._with(anchors, home="first + pmod(xxhash64(query_id), n_blocks)")
+
+    def with_ranges(self, anchors: DataFrame) -> DataFrame:
+        return self._with(anchors, ranges="array(struct(first, first + n_blocks - 1 AS last))")
+
+    def _with(self, rows: DataFrame, **columns: str) -> DataFrame:
+        pooled = with_columns(rows, pool=self._pool).join(self._pools, "pool")
+        return pooled.select(*rows.columns, *named(**columns))
+
+
 @dataclass
 class _Search:
     workspace: Workspace
     anchors: DataFrame
-    rows: DataFrame
     coder: IntervalCodes
     block_rows: int
 
-    def best(self, bands: DataFrame, k: int, label_pools: int | None = None) -> DataFrame:
-        """The ``k`` first rows from ``low`` to ``high`` for each anchor and ``band``, with their ``rank``.
-
-        They have another label than the anchor, or with ``label_pools`` the same. Labels are then
-        dealt to that many pools, and an anchor meets only the blocks of its own pool.
-        """
-        pool = f"pmod(xxhash64(label), {label_pools or 1})"
-        rows, pools = self._in_blocks(self.rows, pool, "vec_id", "block")
-        anchors, anchor_pools = self._in_blocks(self.anchors, pool, "anchor_id", "anchor_block")
-        rows = with_columns(rows.join(anchor_pools, "pool"), anchor_block="explode(sequence(0, n_blocks - 1))")
-        anchors = anchors.join(pools, "pool")
-        search_tile = partial(_search_tile, coder=self.coder, k=k, same_label=label_pools is not None)
-        rank = "row_number() OVER (PARTITION BY anchor_id, band ORDER BY score DESC, vec_id) AS rank"
-
-        found = bands.selectExpr("anchor_id", "band", "0L AS vec_id", "0L AS score", "0 AS rank").limit(0)
-        start, most_blocks = 0, pools.agg(F.max("n_blocks")).first()[0] or 0
-        while start < most_blocks:
-            end = _WAVE_GROWTH * start + 1
-            asking = anchors.where(f"n_blocks > {start}").join(_narrowed(bands, found, k), "anchor_id")
-            asking = with_columns(asking, block=f"explode(sequence({start}, least(n_blocks, {end}) - 1))")
-            offered = rows.where(f"block >= {start} AND block < {end}")
-            left, right = (side.groupBy("pool", "anchor_block", "block") for side in (asking, offered))
-            new = left.cogroup(right).applyInArrow(
-                lambda asked, met: search_tile(asked, met), ", ".join(f"{name} long" for name in _FOUND)
-            )
-            ranked = new.union(found.select(*_FOUND)).selectExpr("*", rank)
-            found, start = self.workspace.stage(ranked.where(f"rank <= {k}")), end
-        return found
+    def best(
+        self, bands: DataFrame, k: int, blocks: NearBlocks | _LabelBlocks, same_label: bool
+    ) -> DataFrame:
+        """The ``k`` first rows from ``low`` to ``high`` for each anchor and ``band``, with their ``rank``."""
+        stage, schema = self.workspace.stage, ", ".join(f"{name} long" for name in _FOUND)
+        search = partial(_search_tile, coder=self.coder, k=k, same_label=same_label)
+
+        def found_by(visits: DataFrame) -> DataFrame:
+            return search_tiles(visits, blocks.rows, search, schema, self.block_rows, self.workspace)
+
+        def ranked(found: DataFrame) -> DataFrame:
+            rank = "row_number() OVER (PARTITION BY query_id, band ORDER BY score DESC, vec_id) AS rank"
+            return stage(found.selectExpr("*", rank).where(f"rank <= {k}"))
 
-    def _in_blocks(self, rows: DataFrame, pool: str, key: str, block: str) -> tuple[DataFrame, DataFrame]:
-        """The rows with their ``pool`` and their block in it, and each pool's ``n_blocks``."""
-        rows = with_columns(rows, pool=pool)
-        pools = rows.groupBy("pool").agg(*named(n_blocks=f"int(ceil(count(*) / {self.block_rows}))"))
-        pools = broadcast_if_small(self.workspace.stage(pools))
-        dealt = with_columns(rows.join(pools, "pool"), **{block: f"int(pmod(xxhash64({key}), n_blocks))"})
-        return dealt.drop("n_blocks"), pools
+        asking = stage(blocks.with_home(self.anchors).join(_listed(bands), "query_id"))
+        at_home = ranked(found_by(with_columns(asking, block="home")))
+        floors = bands.join(at_home.where(f"rank = {k}"), ["query_id", "band"], "left")
+        raised = _listed(with_columns(floors, low="greatest(low, score)"))
+        asking = stage(blocks.with_ranges(asking.drop("bands", "low", "high").join(raised, "query_id")))
+        return ranked(found_by(away_from_home(asking)).union(at_home.select(*_FOUND)))
 
 
 class CodedBlock:
@@ -163,26 +173,24 @@ class CodedBlock:
         scores = self._vectors[rows] @ anchor
         for place in np.flatnonzero(self._lengths[rows] * np.linalg.norm(anchor.astype(float)) >= 2.0**62):
             exact = sum(map(int.__mul__, self._vectors[rows[place]].tolist(), anchor.tolist()))
-            scores[place] = min(max(exact, _LEAST_LONG), _GREATEST_LONG)
+            scores[place] = min(max(exact, LEAST_LONG), GREATEST_LONG)
         return scores
 
 
 def _usable(embeddings: DataFrame, scale: int) -> DataFrame:
     vector = fixed_point(F.col("embedding"), scale).alias("vector")
     rows = embeddings.select(F.col("vec_id").cast("long"), F.col("label").cast("long"), vector).dropna()
-    return rows.groupBy("vec_id").agg(F.min(F.struct("label", "vector")).alias("row")).select("vec_id", "row.*")
+    return rows.groupBy("vec_id").agg(*named(row="min(struct(label, vector))")).select("vec_id", "row.*")
 
 
 def _held_in_long(number: str) -> str:
-    return f"bigint(least(greatest({number}, {_LEAST_LONG}L), {_GREATEST_LONG}L))"
+    return f"bigint(least(greatest({number}, {LEAST_LONG}L), {GREATEST_LONG}L))"
 
 
-def _narrowed(bands: DataFrame, found: DataFrame, k: int) -> DataFrame:
-    """Each anchor's ``bands`` end to end, their floors raised to the k-th score found so far."""
-    floors = found.where(f"rank = {k}").select("anchor_id", "band", "score")
-    raised = bands.join(floors, ["anchor_id", "band"], "left").where("low <= high")
-    listed = "flatten(collect_list(array(band, greatest(low, score), high)))"
-    return raised.groupBy("anchor_id").agg(*named(bands=listed))
+def _listed(bands: DataFrame) -> DataFrame:
+    """Each anchor's ``bands`` end to end, and the ``low`` and ``high`` that enclose them all."""
+    listed = named(bands="flatten(collect_list(array(band, low, high)))", low="min(low)", high="max(high)")
+    return bands.where("low <= high").groupBy("query_id").agg(*listed)
 
 
 def _with_codes(batches: Iterator[pa.RecordBatch], coder: IntervalCodes) -> Iterator[pa.RecordBatch]:
@@ -192,13 +200,15 @@ def _with_codes(batches: Iterator[pa.RecordBatch], coder: IntervalCodes) -> Iter
         yield coded.append_column("measures", matrix_to_lists(np.column_stack(measures)))
 
 
-def _search_tile(anchors: pa.Table, rows: pa.Table, coder: IntervalCodes, k: int, same_label: bool) -> pa.Table:
+def _search_tile(
+    anchors: pa.Table, rows: pa.Table, coder: IntervalCodes, k: int, same_label: bool
+) -> pa.Table:
     ids, labels = rows["vec_id"].to_numpy(), rows["label"].to_numpy()
     words = lists_to_matrix(rows["code"], coder.n_words).view(np.uint64)
     codes = Codes(words, *lists_to_matrix(rows["measures"], 3).T.copy())
     block = CodedBlock(ids, lists_to_matrix(rows["vector"], coder.width), codes, coder)
     found = [np.empty((0, len(_FOUND)), np.int64)]
-    asked = (anchors[name].to_pylist() for name in ("anchor_id", "label", "bands"))
+    asked = (anchors[name].to_pylist() for name in ("query_id", "label", "bands"))
     for vector, anchor_id, label, bands in zip(lists_to_matrix(anchors["vector"], coder.width), *asked):
         allowed = ((labels == label) == same_label) & (ids != anchor_id)
         best = block.search(vector, allowed, np.array(bands, np.int64).reshape(-1, 3), k)

@@ -3,26 +3,36 @@
 Every vector's distance to each pivot is computed once. Two vectors are at least as far apart as
 their distances to any one pivot differ (Micó, Oncina and Vidal, 1994), and a least distance is a
 greatest inner product. A query scores candidates from the best bound down, and stops at the first
-whose bound lies below its k-th score. How soon that is depends on how clustered the vectors are.
+whose bound lies below its k-th score.
+
+The same rule works on whole blocks of near candidates: a query takes a first k-th score from one
+block, and is sent only to the others that could beat it. How much that saves depends on how
+clustered the vectors are.
 """
 
-import math
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tractmark.functions.basics import with_columns
 from tractmark.llm.batches import lists_to_matrix, matrix_to_lists
 from tractmark.llm.tables import Workspace, bounded_sample
-from tractmark.llm.vectors import count_and_width, fixed_point
+from tractmark.llm.vector_blocks import NearBlocks, away_from_home, far_apart, search_tiles
+from tractmark.llm.vectors import (
+    GREATEST_LONG,
+    LEAST_LONG,
+    ROUNDING,
+    count_and_width,
+    first_copies,
+    fixed_point,
+    over_vectors,
+)
 
-# Bounds are loosened by this share of the magnitudes in them, far more than rounding can add.
-_ROUNDING = 1e-9
-_LEAST_LONG, _GREATEST_LONG = -(2**63), 2**63 - 1
+_FOUND = "query_id long, vec_id long, score long"
 
 
 def top_inner_products(
@@ -31,7 +41,7 @@ def top_inner_products(
     k: int = 10,
     scale: int = 1024,
     n_pivots: int = 32,
-    pivot_sample: int = 4096,
+    pivot_sample: int = 16_384,
     block_rows: int = 8192,
 ) -> DataFrame:
     """For each query, the ``k`` candidates with another ``vec_id`` that score highest, or all if fewer.
@@ -46,29 +56,26 @@ def top_inner_products(
     one ranking. Other columns are ignored, and no rows give no rows.
     """
     with Workspace(candidates.sparkSession) as workspace:
-        queries, candidates = (workspace.stage(_as_integers(rows, scale)) for rows in (queries, candidates))
-        (n_queries, n_candidates), widths = zip(count_and_width(queries), count_and_width(candidates))
+        queries = workspace.stage(_as_integers(queries, scale).toDF("query_id", "vector").distinct())
+        candidates = workspace.stage(first_copies(_as_integers(candidates, scale), k + 1))
+        width = max(count_and_width(rows)[1] for rows in (queries, candidates))
         sample = bounded_sample(candidates, "vec_id", pivot_sample)["vector"]
-        pivots = _far_apart(lists_to_matrix(sample, max(widths)).astype(float), n_pivots)
-        measure = partial(_with_pivot_distances, pivots=pivots)
-        blocks = {
-            "query_block": math.ceil((8 * n_queries + 1) / block_rows),
-            "candidate_block": math.ceil((n_candidates + 1) / block_rows),
-        }
-
-        def tiled(rows: DataFrame, own: str, other: str) -> GroupedData:
-            table = rows.mapInArrow(measure, "vec_id long, vector array<long>, distances array<double>")
-            table = with_columns(table, **{own: f"int(pmod(xxhash64(vec_id, vector), {blocks[own]}))"})
-            table = with_columns(table, **{other: f"explode(sequence(0, {blocks[other] - 1}))"})
-            return table.groupBy(*blocks)
-
-        tiles = tiled(queries, *blocks).cogroup(tiled(candidates, *reversed(blocks)))
-        found = tiles.applyInArrow(
-            lambda asked, offered: _search_tile(asked, offered, k, *pivots.shape),
-            "query_id long, vec_id long, score long",
-        )
-        rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank"
-        return workspace.keep(found.selectExpr("query_id", rank, "vec_id", "score").where(f"rank <= {k}"))
+        sample = lists_to_matrix(sample, width).astype(float)
+        blocks, pivots = NearBlocks(candidates, sample, block_rows, workspace), far_apart(sample, n_pivots)
+        distances = over_vectors(partial(_distances, pivots=pivots), "array<double>", width)
+        table = workspace.stage(blocks.rows.withColumn("distances", distances))
+        queries = workspace.stage(blocks.with_home(queries.withColumn("distances", distances)))
+        search = partial(_search_tile, k=k, shells=blocks.shells, n_pivots=len(pivots), width=width)
+
+        def found_by(visits: DataFrame) -> DataFrame:
+            return search_tiles(visits, table, search, _FOUND, block_rows // 8 + 1, workspace)
+
+        at_home = found_by(with_columns(queries, block="home", low=f"{LEAST_LONG}L"))
+        at_home = workspace.stage(_best(at_home, k))
+        floors = queries.join(at_home.where(f"rank = {k}").select("query_id", "score"), "query_id", "left")
+        limits = with_columns(floors, low=f"coalesce(score, {LEAST_LONG}L)", high=f"{GREATEST_LONG}L")
+        elsewhere = found_by(away_from_home(workspace.stage(blocks.with_ranges(limits))))
+        return workspace.keep(_best(elsewhere.union(at_home.drop("rank")), k))
 
 
 class PivotTable:
@@ -81,14 +88,25 @@ class PivotTable:
         self._squares = np.square(vectors, dtype=float).sum(axis=1)
         self.n_scored = 0
 
-    def search(self, query_id: int, query: np.ndarray, distances: np.ndarray, k: int) -> np.ndarray:
-        """Rows of ``query_id``, candidate id and score for the best ``k`` in this block."""
+    def search(
+        self,
+        query_id: int,
+        query: np.ndarray,
+        distances: np.ndarray,
+        k: int,
+        floor: int = LEAST_LONG,
+        ceilings: np.ndarray | float = np.inf,
+    ) -> np.ndarray:
+        """Rows of ``query_id``, candidate id and score for the best ``k`` in this block.
+
+        Those below ``floor`` may be left out. ``ceilings`` are bounds on the scores that are known already.
+        """
         square = np.square(query, dtype=float).sum()
-        apart = abs(self._by_pivot - distances[:, None]).max(axis=0) - _ROUNDING * self._farthest
-        bounds = ((square + self._squares) * (1 + _ROUNDING) - np.square(apart.clip(0))) / 2
-        bounds = bounds.clip(float(_LEAST_LONG))
-        order = np.argsort(-bounds)
-        order = order[self._ids[order] != query_id]
+        apart = abs(self._by_pivot - distances[:, None]).max(axis=0) - ROUNDING * self._farthest
+        bounds = ((square + self._squares) * (1 + ROUNDING) - np.square(apart.clip(0))) / 2
+        bounds = bounds.clip(float(LEAST_LONG), ceilings)
+        order = np.flatnonzero((bounds >= floor) & (self._ids != query_id))
+        order = order[np.argsort(-bounds[order])]
         ids, scores, step = self._ids[:0], self._ids[:0], 2 * k
         while len(order):
             rows, order, step = order[:step], order[step:], 2 * step
@@ -106,38 +124,36 @@ class PivotTable:
         scores = self._vectors[rows] @ query
         for may_overflow in np.flatnonzero(self._squares[rows] * square >= 2.0**124):
             exact = sum(map(int.__mul__, self._vectors[rows[may_overflow]].tolist(), query.tolist()))
-            scores[may_overflow] = min(max(exact, _LEAST_LONG), _GREATEST_LONG)
+            scores[may_overflow] = min(max(exact, LEAST_LONG), GREATEST_LONG)
         return scores
 
 
 def _as_integers(rows: DataFrame, scale: int) -> DataFrame:
     vector = fixed_point(F.col("embedding"), scale)
-    return rows.select(F.col("vec_id").cast("long"), vector.alias("vector")).dropna().distinct()
+    return rows.select(F.col("vec_id").cast("long"), vector.alias("vector")).dropna()
 
 
-def _far_apart(sample: np.ndarray, count: int) -> np.ndarray:
-    """The origin, and then again and again the vector that is farthest from all chosen so far."""
-    pivots, nearest = [np.zeros(sample.shape[1])], np.linalg.norm(sample, axis=1)
-    while len(pivots) < count and nearest.any():
-        pivots.append(sample[nearest.argmax()])
-        nearest = np.minimum(nearest, np.linalg.norm(sample - pivots[-1], axis=1))
-    return np.array(pivots)
+def _best(found: DataFrame, k: int) -> DataFrame:
+    rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank"
+    return found.selectExpr("query_id", rank, "vec_id", "score").where(f"rank <= {k}")
 
 
-def _with_pivot_distances(batches: Iterator[pa.RecordBatch], pivots: np.ndarray) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        vectors = lists_to_matrix(batch["vector"], pivots.shape[1]).astype(float)
-        distances = np.column_stack([np.linalg.norm(vectors - pivot, axis=1) for pivot in pivots])
-        yield batch.append_column("distances", matrix_to_lists(distances))
+def _distances(vectors: np.ndarray, pivots: np.ndarray) -> pa.Array:
+    return matrix_to_lists(np.column_stack([np.linalg.norm(vectors - pivot, axis=1) for pivot in pivots]))
 
 
-def _search_tile(queries: pa.Table, candidates: pa.Table, k: int, n_pivots: int, width: int) -> pa.Table:
-    def columns(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _search_tile(
+    queries: pa.Table, candidates: pa.Table, k: int, shells: Broadcast, n_pivots: int, width: int
+) -> pa.Table:
+    def columns(rows: pa.Table, key: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         distances = lists_to_matrix(rows["distances"], n_pivots)
-        return rows["vec_id"].to_numpy(), lists_to_matrix(rows["vector"], width), distances
-
-    found = np.empty((0, 3), np.int64)
-    if len(queries) and len(candidates):
-        table = PivotTable(*columns(candidates))
-        found = np.concatenate([table.search(*query, k) for query in zip(*columns(queries))])
-    return pa.table(list(found.T), ["query_id", "vec_id", "score"])
+        return rows[key].to_numpy(), lists_to_matrix(rows["vector"], width), distances
+
+    table, asked = PivotTable(*columns(candidates, "vec_id")), columns(queries, "query_id")
+    numbers, shell_of = np.unique(candidates["shell"].to_numpy(), return_inverse=True)
+    _, ceilings = shells.value.only(numbers).score_bounds(asked[1].astype(float))
+    found = [
+        table.search(*query, k, floor, by_shell[shell_of])
+        for *query, floor, by_shell in zip(*asked, queries["low"].to_numpy(), ceilings)
+    ]
+    return pa.table(list(np.concatenate(found).T), ["query_id", "vec_id", "score"])

@@ -1,8 +1,20 @@
 """Expressions on embedding vectors."""
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tractmark.functions.basics import with_columns
+from tractmark.llm.batches import lists_to_matrix
+
+LEAST_LONG, GREATEST_LONG = -(2**63), 2**63 - 1
+# Bounds are loosened by this share of the magnitudes in them, far more than rounding can add.
+ROUNDING = 1e-9
+SLICE_VECTORS = 256
+
 
 def is_finite(vector: Column) -> Column:
     """Whether a vector is there and has no null, infinite or NaN component. Never null."""
@@ -19,3 +31,26 @@ def count_and_width(vectors: DataFrame) -> tuple[int, int]:
     """The number of rows, and the length of the longest ``vector`` but at least 1."""
     count, width = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
     return count, width or 1
+
+
+def first_copies(vectors: DataFrame, count: int) -> DataFrame:
+    """Of rows that differ only in ``vec_id``, the ``count`` with the least.
+
+    Where ties go to the smaller id, no later copy can be among the best ``count`` of any search.
+    Spark applies the limit within each task first, so a mass of copies fills no partition.
+    """
+    equal = ", ".join(vectors.drop("vec_id").columns)
+    ranked = with_columns(vectors, copy_no=f"dense_rank() OVER (PARTITION BY {equal} ORDER BY vec_id)")
+    return ranked.where(f"copy_no <= {count}").drop("copy_no").distinct()
+
+
+def over_vectors(function: Callable[..., pa.Array], result_type: str, width: int, *others: str) -> Column:
+    """The column that ``function(matrix, *others)`` computes from ``vector``, slice by slice."""
+
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for start in range(0, len(batch), SLICE_VECTORS):
+                vectors, *columns = batch[start : start + SLICE_VECTORS].flatten()
+                yield function(lists_to_matrix(vectors, width).astype(float), *map(np.asarray, columns))
+
+    return F.arrow_udf(apply, result_type)(F.struct("vector", *others))
