@@ -1,9 +1,104 @@
 import random
+from collections import Counter
+
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import prose, table, words
 from tractmark.llm import queries
 from tractmark.llm.language import identify_languages, page_evidence, train_text_model
-from tractmark.llm.quality import CoTraining, score_quality
+from tractmark.llm.quality import CoTraining, score_quality, view_accuracies
+from tractmark.llm.quality_features import VIEWS, describe, feature_matrix
+
+
+def plain_languages(samples: dict[str, str], pages: list[tuple]) -> np.ndarray:
+    """The probability of each language for pages of text, declared language and a host of three labels."""
+
+    def trigrams(text: str) -> list[str]:
+        return [text[at : at + 3] for at in range(len(text) - 2)]
+
+    def scaled(weights: np.ndarray) -> np.ndarray:
+        return weights / (weights.sum() or 1)
+
+    def vote(text: str) -> np.ndarray:
+        seen = [Counter(trigrams(sample)) for sample in samples.values()]
+        chances = np.array([[each[t] / each.total() + 0.01 / 2**16 for each in seen] for t in trigrams(text)])
+        return scaled(np.exp(np.log(chances).sum(axis=0) / len(chances) ** 0.5)) if text else np.zeros(3)
+
+    votes = [vote(text) for text, _, _ in pages]
+    paths = [(*reversed(host.split(".")), number) for number, (_, _, host) in enumerate(pages)]
+
+    def votes_below(place: tuple, but: tuple = ()) -> np.ndarray:
+        members = {path[: len(place) + 1] for path in paths if path[: len(place)] == place} - {but}
+        return sum((votes[m[-1]] if m in paths else scaled(votes_below(m)) for m in members), np.zeros(3))
+
+    def prior(place: tuple) -> np.ndarray:
+        if len(place) == 1:
+            return scaled(np.array([8.0 if language == place[0] else 1 for language in samples]))
+        return scaled(votes_below(place[:-1], but=place) + 2 * prior(place[:-1]))
+
+    counts = np.where(np.eye(3), 9, 0.5)
+    for (_, declared, _), own in zip(pages, votes):
+        counts[[declared == language for language in samples]] += own
+    markup = dict(zip(samples, counts / counts.sum(axis=0)))
+    likelihoods = ((own if text else 1) * markup.get(said, 1) for (text, said, _), own in zip(pages, votes))
+    return np.array([scaled(likelihood * prior(path)) for likelihood, path in zip(likelihoods, paths)])
+
+
+def plain_co_training(features: dict, labels: np.ndarray, exchanges: int) -> np.ndarray:
+    """Quality scores from every row in memory. A label of -1 is none."""
+
+    def fit(rows, targets, pulled, goals, strength) -> np.ndarray:
+        weights = np.zeros(rows.shape[1])
+        for _ in range(60):
+            chances = 1 / (1 + np.exp(-rows @ weights))
+            slope = (chances - targets) @ rows + strength * (pulled @ weights - goals) @ pulled
+            bend = rows.T * (chances * (1 - chances)) @ rows + strength * pulled.T @ pulled
+            weights -= np.linalg.solve(bend + 0.01 * np.eye(len(bend)), slope + 0.01 * weights) / 2
+        return weights
+
+    known = np.flatnonzero(labels >= 0)
+    folds = np.array([np.sum(labels[:row] == labels[row]) % 4 for row in known])
+
+    def calibrated(left_out: list, everywhere: list) -> tuple:
+        own, others = (np.column_stack([*each, np.ones(len(each[0]))]) for each in (left_out, everywhere))
+        targets = (labels[known] * len(known) + 1) / (len(known) + 2)
+        line = fit(own, targets, np.eye(own.shape[1])[:-1], 1, 16)
+        return own @ line, others @ line, line
+
+    lessons = {view: (rows[:0], 0, 0) for view, rows in features.items()}
+    for _ in range(exchanges + 1):
+        margins, odds = {}, {}
+        for view, rows in features.items():
+            parts = (known[folds != fold] for fold in range(4))
+            by_fold = np.array([rows @ fit(rows[part], labels[part], *lessons[view]) for part in parts])
+            margins[view] = by_fold.mean(axis=0)
+            odds[view] = calibrated([by_fold[folds, known]], [margins[view]])
+        for view, other in zip(features, reversed(features)):
+            taught, sides = abs(odds[other][1]), np.sign(odds[other][1])
+            sure = (labels < 0) & (taught >= np.log(19)) & (taught >= -sides * odds[view][1])
+            slope, intercept = odds[view][2]
+            goals = (sides * np.log(19) - intercept) / np.clip(slope, 0.5, 1)
+            lags = sure & (sides * margins[view] < sides * goals)
+            lessons[view] = features[view][lags], goals[lags], min(1, len(known) / 2 / sure.sum()) / 4
+    left_out, everywhere, _ = zip(*odds.values())
+    return 1 / (1 + np.exp(-calibrated(left_out, everywhere)[1]))
+
+
+@pytest.fixture(scope="module")
+def mostly_good(spark):
+    """Documents made up for the tests. Every tenth is junk, which mostly has a source of its own."""
+    rng, rows = random.Random(7), []
+    for number in range(600):
+        text = prose(rng, 3) if number % 10 else " ".join(word.upper() + "!!" for word in words(rng, 40))
+        source = "spam" if (number % 10 == 0) != (rng.random() < 0.02) else rng.choice(["books", "news"])
+        rows.append((number, text, "en", source, len(text)))
+    return table(spark, "doc_id long, text string, lang string, source string, n_chars long", rows)
+
+
+def true_labels(spark, n_labelled: int):
+    return spark.range(n_labelled).selectExpr("id AS doc_id", "int(id % 10 != 0) AS quality")
 
 
 def test_held_out_documents_get_their_language(spark, data_dir):
@@ -40,6 +135,30 @@ def test_markup_host_and_suffix_decide_where_the_text_cannot(spark):
     assert all(row.text_lang is None for row in found if row.page_id in ("host", "suffix"))
 
 
+def test_probabilities_equal_those_of_a_plain_version(spark):
+    rng = random.Random(5)
+    samples = {"de": "der hund und die katze", "en": "the hound and the cat", "fr": "le chien et le chat"}
+    known = " ".join(samples.values()).split()
+    hosts = [f"{name}.{domain}" for name in "ab" for domain in ("one.de", "two.de", "one.org", "two.org")]
+    texts = (" ".join(rng.choices([*known[:2], *known[5:8], "chat"], k=rng.randint(0, 2))) for _ in range(60))
+    pages = [(text, rng.choice([*samples, "xx", None]), rng.choice(hosts)) for text in texts]
+    model = train_text_model(table(spark, "lang string, text string", list(samples.items())))
+    rows = [(number, *page) for number, page in enumerate(pages)]
+    evidence = table(spark, "page_id long, text string, declared string, host string", rows)
+    found = identify_languages(evidence, model, ["page_id"]).orderBy("page_id").toPandas()
+    expected = plain_languages(samples, pages)
+    assert found.probability.to_numpy() == pytest.approx(expected.max(axis=1), rel=1e-4)
+    assert found.lang.tolist() == [list(samples)[place] for place in expected.argmax(axis=1)]
+
+
+def test_evidence_replaces_earlier_columns_and_keeps_nulls(spark):
+    rows = [(None, None, "x", "x", "x"), ("no address", "<html lang=de>Hund", "x", "x", "x")]
+    pages = table(spark, "url string, html string, text string, declared string, host string", rows)
+    found = page_evidence(pages).orderBy("url")
+    assert found.columns == pages.columns
+    assert found.select("text", "declared", "host").collect() == [(None, None, None), (" Hund", "de", "")]
+
+
 def test_prose_after_custom_and_unclosed_elements_is_kept(spark):
     # Pages made up for the test, some with deliberately broken markup.
     cases = [
@@ -96,3 +215,36 @@ def test_one_view_teaches_the_other_a_kind_of_junk_that_has_no_label(spark):
     assert before > 0.5 > 0.1 > after
     assert len(taught) == len(rows)
     assert set(taught.doc_id[~taught.kept]) == set(range(200, 342))
+
+
+def test_scores_equal_those_of_plain_co_training(spark, workspace, mostly_good):
+    rows = describe(mostly_good, workspace).orderBy(F.pmod(F.xxhash64("doc"), 2**62)).toArrow()
+    ids = rows.flatten()["doc.doc_id"].to_numpy()
+    features = {view: feature_matrix(rows, view) for view in VIEWS}
+    expected = plain_co_training(features, np.where(ids < 200, ids % 10 != 0, -1), exchanges=2)
+    found = score_quality(mostly_good, true_labels(spark, 200), settings=CoTraining(exchanges=2))
+    scores = found.toArrow().sort_by("doc_id")["quality_score"].to_numpy()
+    assert scores[ids] == pytest.approx(expected, rel=0.01)
+
+
+def test_a_rare_class_survives_the_bound_on_labels(spark, mostly_good):
+    labels = true_labels(spark, 600).where("quality = 1 OR doc_id < 30")
+    typical = mostly_good.where("(doc_id % 10 = 0) = (source = 'spam')")
+    scores = score_quality(typical, labels, settings=CoTraining(exchanges=1, max_labelled=20))
+    assert {(row.doc_id % 10 == 0, row.kept) for row in scores.collect()} == {(True, False), (False, True)}
+
+
+def test_one_class_is_refused_and_no_labels_tie_at_the_threshold(spark, mostly_good):
+    with pytest.raises(ValueError, match="has the quality 0"):
+        score_quality(mostly_good, true_labels(spark, 600).where("quality = 0"))
+    unlearned = score_quality(mostly_good, true_labels(spark, 0), settings=CoTraining(exchanges=1))
+    assert unlearned.select("quality_score", "kept").distinct().collect() == [(0.5, True)]
+
+
+def test_the_metadata_view_learns_without_reading_any_text(spark, workspace, mostly_good):
+    def metadata(rows) -> dict:
+        return dict(describe(rows, workspace).select("doc.doc_id", "metadata").collect())
+
+    assert metadata(mostly_good) == metadata(mostly_good.withColumn("text", F.lit("other")))
+    before, after = view_accuracies(mostly_good, true_labels(spark, 300), CoTraining(exchanges=1))
+    assert before["content"] == after["content"] == 1 > after["metadata"] > 0.95

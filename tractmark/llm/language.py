@@ -103,7 +103,11 @@ def train_text_model(documents: DataFrame) -> TextModel:
 
 
 def page_evidence(pages: DataFrame) -> DataFrame:
-    """Add the visible ``text``, the ``declared`` language and the ``host``, from ``html`` and ``url``."""
+    """Add the visible ``text``, the ``declared`` language and the ``host``, from ``html`` and ``url``.
+
+    Earlier columns of those three names are replaced, and all others pass through. A null ``html`` gives
+    a null text and declaration. The host is null for a null ``url``, and empty for one that names none.
+    """
     declarations = (F.nullif(F.regexp_extract("html", pattern, 1), F.lit("")) for pattern in _DECLARATIONS)
     return pages.withColumns(
         {

@@ -3,12 +3,14 @@
 One logistic regression reads a document's content and another its page metadata. In each exchange,
 both score every unlabelled document, and each is refitted on the labels plus all the documents that
 the other is confident about. Spark reduces those to sums of a fixed size, so none is sampled away.
-Held-out labels calibrate the two views, and in the end weigh them against each other.
+Each view is the mean of four fits that each leave a quarter of the labels out. Their margins on the
+labels left out calibrate the two views, and in the end weigh them against each other.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,13 +18,15 @@ from pyspark.sql import DataFrame
 
 from tractmark.functions.basics import named, with_columns
 from tractmark.llm.quality_features import VIEWS, describe, feature_matrix
-from tractmark.llm.tables import Workspace, attach, bounded_sample, packed, unpacked
+from tractmark.llm.tables import DOCUMENT_KEY, Workspace, attach, bounded_sample, packed, unpacked
 from tractmark.operators.joins import lookup
 
 ByView = dict[str, np.ndarray]
 
-_HELD_OUT_STEP = 4
+_FOLDS = 4
 _PENALTY = 0.01
+# How firmly a calibration holds to a slope of 1, so that a handful of labels cannot turn a view round.
+_SLOPE_PRIOR = 16.0
 _NEWTON_STEPS = 50
 # The greatest curvature of the logistic loss, so that a pseudo-label pulls no harder than a label.
 _HINGE_WEIGHT = 0.25
@@ -32,9 +36,10 @@ _HINGE_WEIGHT = 0.25
 class CoTraining:
     """The settings of co-training.
 
-    At most ``max_labelled`` labelled documents are used, a quarter of them held out. A view passes
-    on the documents to which it gives either class a probability of ``confidence``, and all of them
-    together weigh at most ``pseudo_weight`` times as much as the labelled ones.
+    At most half of ``max_labelled`` documents of each class are used, weighted to stand for all of
+    it. A view passes on the documents to which it gives either class a probability of ``confidence``,
+    unless the other is surer still of the opposite. All of them together weigh at most ``pseudo_weight``
+    times as much as the labelled ones.
     """
 
     exchanges: int = 3
@@ -52,10 +57,10 @@ def score_quality(
     ``quality_score``, and ``kept``: whether that reaches ``threshold``.
 
     Texts count in full, however long. A null or wordless one scores 0 and teaches nothing. Null
-    metadata is a value of its own. Labels that are null or contradict each other are ignored; unless
-    both classes remain, nothing can be learned and every other document scores 1. Rows with a null
-    id are scored as unlabelled, and repeated rows alike. Other columns are ignored, and no rows
-    give no rows.
+    metadata is a value of its own. Labels that are null or contradict each other are ignored. If
+    none remains, every text scores 0.5; if only one class does, which would pass or fail every text
+    unseen, ``ValueError`` is raised. Rows with a null id are scored as unlabelled, and repeated rows
+    alike. Other columns are ignored, and no rows give no rows.
     """
     with Workspace(documents.sparkSession) as workspace:
         scores = _scores(documents, labels, settings, workspace)
@@ -73,20 +78,46 @@ def drop_low_quality(
     return unpacked(attach(packed(documents), rejected, "doc").where("rejected IS NULL"))
 
 
+def view_accuracies(
+    documents: DataFrame, labels: DataFrame, settings: CoTraining = CoTraining()
+) -> list[dict[str, float]]:
+    """The share of left-out labels that each view gets right, at the start and after each exchange."""
+    with Workspace(documents.sparkSession) as workspace:
+        return [model.accuracies for model in _co_train(_labelled(documents, labels, workspace), settings)]
+
+
+class _Examples(NamedTuple):
+    """Labelled documents: their views, their labels, how many each stands for, and their folds."""
+
+    features: ByView
+    labels: np.ndarray
+    shares: np.ndarray
+    folds: np.ndarray
+
+
 class _Model:
-    """Each view's weights, with calibrations and a combination fitted on held-out labels."""
+    """Each view's weights by fold, with calibrations and a combination fitted on the labels left out."""
 
-    def __init__(self, weights: ByView, held_out: pa.Table):
-        self.weights = weights
+    def __init__(self, by_fold: ByView, examples: _Examples):
+        self.by_fold = by_fold
+        features, labels, shares, folds = examples
+        margins = {view: (features[view] @ by_fold[view].T)[np.arange(len(folds)), folds] for view in VIEWS}
         # Targets just short of 0 and 1 keep the slope finite if a view makes no mistake (Platt, 1999).
-        is_good = held_out["label"].to_numpy() == 1
-        targets = np.where(is_good, 1 - 1 / (len(is_good) + 2), 1 / (len(is_good) + 2))
-        margins = self.margins(held_out)
-        self._calibrations = {view: _fit(_with_ones(margins[view]), targets) for view in VIEWS}
-        self._combination = _fit(_with_ones(*self.log_odds(margins).values()), targets)
+        targets = (labels * shares.sum() + 1) / (shares.sum() + 2)
+
+        def calibration(*columns: np.ndarray) -> np.ndarray:
+            prior = np.append(np.full(len(columns), _SLOPE_PRIOR), 0)
+            return _fit(_with_ones(*columns), targets, shares, np.diag(prior), prior)
+
+        self._calibrations = {view: calibration(margins[view]) for view in VIEWS}
+        odds = self.log_odds(margins)
+        self._combination = calibration(*odds.values())
+        self.accuracies = {
+            view: float(shares @ ((odds[view] >= 0) == labels) / max(shares.sum(), 1)) for view in VIEWS
+        }
 
     def margins(self, rows: pa.RecordBatch | pa.Table) -> ByView:
-        return {view: feature_matrix(rows, view) @ self.weights[view] for view in VIEWS}
+        return {view: feature_matrix(rows, view) @ self.by_fold[view].mean(axis=0) for view in VIEWS}
 
     def log_odds(self, margins: ByView) -> ByView:
         return {view: _with_ones(margins[view]) @ self._calibrations[view] for view in VIEWS}
@@ -104,13 +135,16 @@ class _Model:
         sure_odds, sums = np.log(confidence / (1 - confidence)), {}
         for batch in batches:
             margins = self.margins(batch)
-            for learner, taught in zip(VIEWS, reversed(self.log_odds(margins).values())):
-                is_sure, sides = abs(taught) >= sure_odds, np.sign(taught)
+            odds = self.log_odds(margins)
+            for learner, taught in zip(VIEWS, reversed(odds.values())):
+                sides = np.sign(taught)
+                is_sure = abs(taught) >= np.maximum(sure_odds, -sides * odds[learner])
                 # Calibration shrinks an overconfident view's margins, so it has further to go.
-                goal = sure_odds / self._calibrations[learner][0].clip(0.5, 1)
-                lags = is_sure & (sides * margins[learner] < goal)
+                slope, intercept = self._calibrations[learner]
+                goals = (sides * sure_odds - intercept) / slope.clip(0.5, 1)
+                lags = is_sure & (sides * margins[learner] < sides * goals)
                 rows = feature_matrix(batch, learner)[lags]
-                terms = [[is_sure.sum()], goal * sides[lags] @ rows, np.triu(rows.T @ rows).ravel()]
+                terms = [[is_sure.sum()], goals[lags] @ rows, np.triu(rows.T @ rows).ravel()]
                 sums[learner] = sums.get(learner, 0) + np.concatenate(terms)
         for view, values in sums.items():
             cells = np.flatnonzero(values)
@@ -118,41 +152,60 @@ class _Model:
 
 
 def _scores(documents: DataFrame, labels: DataFrame, settings: CoTraining, workspace: Workspace) -> DataFrame:
-    described = workspace.stage(describe(documents))
+    described = _labelled(documents, labels, workspace)
+    *_, model = _co_train(described, settings)
+    schema = ", ".join([f"doc {DOCUMENT_KEY}", *(f"{name}_score double" for name in (*VIEWS, "quality"))])
+    return described.mapInArrow(model.score, schema)
+
+
+def _labelled(documents: DataFrame, labels: DataFrame, workspace: Workspace) -> DataFrame:
+    """Every document's views, with its ``label`` if it has one."""
     verdicts = labels.selectExpr("doc_id", "int(quality) AS quality").where("quality IN (0, 1)")
     verdicts = verdicts.groupBy("doc_id").agg(*named(label="avg(quality)")).where("label IN (0, 1)")
-    worded = described.where("has_words").select("doc.doc_id", "doc", *VIEWS)
-    worded = workspace.stage(lookup(worded, verdicts, "doc_id", "doc", "left"))
-    labelled = bounded_sample(worded.where("label IS NOT NULL"), "doc", settings.max_labelled)
-    names = [f"{name}_score" for name in (*VIEWS, "quality")]
-    untaught = described.select("doc", *named(**dict.fromkeys(names, "double(has_words)")))
-    if len(labelled["label"].unique()) < 2:
-        return untaught
-    model = _co_train(labelled, worded.where("label IS NULL").select(*VIEWS), settings)
-    return described.mapInArrow(model.score, untaught.schema)
-
-
-def _co_train(labelled: pa.Table, unlabelled: DataFrame, settings: CoTraining) -> _Model:
-    training, held_out = _split(labelled)
-    labels = training["label"].to_numpy()
-    features = {view: feature_matrix(training, view) for view in VIEWS}
-    model = _Model({view: _fit(features[view], labels) for view in VIEWS}, held_out)
+    described = workspace.stage(with_columns(describe(documents, workspace), doc_id="doc.doc_id"))
+    return workspace.stage(lookup(described, verdicts, "doc_id", "doc", "left").drop("doc_id"))
+
+
+def _co_train(described: DataFrame, settings: CoTraining) -> Iterator[_Model]:
+    """The model from the labels alone, and then the one after each exchange."""
+    worded = described.where("has_words")
+    examples = _examples(worded, settings.max_labelled)
+    unlabelled = worded.where("label IS NULL").select(*VIEWS)
+
+    def fitted(view: str, starts: np.ndarray, *lesson: np.ndarray) -> np.ndarray:
+        features, labels, shares, folds = examples
+        fits = (
+            _fit(features[view], labels, shares * (folds != fold), *lesson, start=start)
+            for fold, start in enumerate(starts)
+        )
+        return np.array(list(fits))
+
+    model = _Model({view: fitted(view, np.zeros((_FOLDS, VIEWS[view] + 1))) for view in VIEWS}, examples)
+    yield model
     for _ in range(settings.exchanges):
-        weights = {}
+        by_fold = {}
         for view, (count, curvature, pull) in _exchange(unlabelled, model, settings.confidence).items():
-            share = _HINGE_WEIGHT * min(1, settings.pseudo_weight * len(labels) / max(count, 1))
-            weights[view] = _fit(features[view], labels, share * curvature, share * pull, model.weights[view])
-        model = _Model(weights, held_out)
-    return model
-
-
-def _split(labelled: pa.Table) -> tuple[pa.Table, pa.Table]:
-    """Hold out an even share of each class; if one is too small for that, use all rows twice."""
-    labelled = labelled.sort_by("label")
-    if np.bincount(labelled["label"].to_numpy().astype(int)).min() < 2 * _HELD_OUT_STEP:
-        return labelled, labelled
-    is_held_out = np.arange(len(labelled)) % _HELD_OUT_STEP == 0
-    return labelled.filter(~is_held_out), labelled.filter(is_held_out)
+            share = _HINGE_WEIGHT * min(1, settings.pseudo_weight * examples.shares.sum() / max(count, 1))
+            by_fold[view] = fitted(view, model.by_fold[view], share * curvature, share * pull)
+        model = _Model(by_fold, examples)
+        yield model
+
+
+def _examples(worded: DataFrame, max_labelled: int) -> _Examples:
+    """A bounded sample of each class, dealt to the folds in turn."""
+    totals = dict(worded.where("label IS NOT NULL").groupBy("label").count().collect())
+    if len(totals) == 1:
+        raise ValueError(f"every labelled document has the quality {int(*totals)}; both 0 and 1 are needed")
+    limit = max(max_labelled // 2, 1)
+    samples = [bounded_sample(worded.where(f"label = {label}"), "doc", limit) for label in (0, 1)]
+    rows, sizes = pa.concat_tables(samples), list(map(len, samples))
+    shares = np.array([totals.get(label, 1) / max(size, 1) for label, size in enumerate(sizes)])
+    return _Examples(
+        features={view: feature_matrix(rows, view) for view in VIEWS},
+        labels=np.repeat([0.0, 1.0], sizes),
+        shares=np.repeat(shares / shares.min(), sizes),
+        folds=np.concatenate([np.arange(size) % _FOLDS for size in sizes]),
+    )
 
 
 def _exchange(unlabelled: DataFrame, model: _Model, confidence: float) -> dict[str, tuple]:
@@ -172,22 +225,23 @@ def _exchange(unlabelled: DataFrame, model: _Model, confidence: float) -> dict[s
 def _fit(
     features: np.ndarray,
     targets: np.ndarray,
+    shares: np.ndarray,
     curvature: np.ndarray | float = 0.0,
     pull: np.ndarray | float = 0.0,
     start: np.ndarray | None = None,
 ) -> np.ndarray:
-    """Minimise the penalised logistic loss plus a quadratic, by Newton steps that are halved as needed."""
+    """Minimise the weighted, penalised logistic loss plus a quadratic, by Newton steps halved as needed."""
     curvature = curvature + _PENALTY * np.eye(features.shape[1])
 
     def loss(weights: np.ndarray) -> float:
         odds = features @ weights
-        return (np.logaddexp(0, odds) - targets * odds).sum() + weights @ (curvature @ weights / 2 - pull)
+        return shares @ (np.logaddexp(0, odds) - targets * odds) + weights @ (curvature @ weights / 2 - pull)
 
     weights = np.zeros(features.shape[1]) if start is None else start
     for _ in range(_NEWTON_STEPS):
         predicted = _probability(features @ weights)
-        gradient = (predicted - targets) @ features + curvature @ weights - pull
-        scaled = features * np.sqrt(predicted * (1 - predicted))[:, None]
+        gradient = shares * (predicted - targets) @ features + curvature @ weights - pull
+        scaled = features * np.sqrt(shares * predicted * (1 - predicted))[:, None]
         step = np.linalg.solve(scaled.T @ scaled + curvature, gradient)
         if step @ gradient < 1e-6:
             break

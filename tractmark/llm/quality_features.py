@@ -1,9 +1,11 @@
 """Two views of a document for judging its quality: what it says, and what kind of page it is.
 
-* ``content``: how often each byte and each hashed word occurs, and how much the words repeat.
-* ``metadata``: source, language, stated length, and the layout of the lines. It sees no words.
+* ``content``: how often each byte and each hashed word occurs, how much the words repeat, and how
+  many of them are unlike words of prose.
+* ``metadata``: source, language and stated length, and how usual those are for the source. It never
+  reads the text.
 
-Every feature lies between 0 and 1 and is stored in one byte.
+Every feature lies between 0 and 1, in 255 steps.
 """
 
 import numpy as np
@@ -12,9 +14,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tractmark.functions.basics import array, named, with_columns
 from tractmark.llm.batches import (
     flatten,
     hashes32,
+    lists_to_matrix,
     matrix_to_binaries,
     over_texts,
     reduce_rows,
@@ -22,56 +26,86 @@ from tractmark.llm.batches import (
     scrambled,
     split_words,
 )
-from tractmark.llm.tables import document_key
+from tractmark.llm.tables import Workspace, document_key
+from tractmark.operators.joins import lookup
 
 _BYTE_BINS = 96
 _WORD_BINS = 64
+# Words without a letter, in capitals, with a digit, and with a run of marks or symbols.
+_ODD_WORDS = (r"^\PL+$", r"\p{Lu}{2}", r"\pN", r"[\pP\pS]{2}")
 _SOURCE_BINS = 32
 _LANGUAGE_BINS = 8
-_SIZE_BINS = 12
+# One for each doubling of the stated length from 16 characters on, after one for an unknown length.
+_SIZE_BINS = 13
+_CATEGORIES = (_SOURCE_BINS, _LANGUAGE_BINS, _SIZE_BINS)
+# A smaller scale is a stronger penalty on the weights: a few labels say little about a whole source.
+_METADATA_SCALE = 0.3
+_PROFILE = (
+    "least(log2(n_source) / 40, 1)",
+    "n_language / n_source",
+    f"mean_size / {_SIZE_BINS}",
+    f"sqrt(greatest(mean_square - pow(mean_size, 2), 0)) / {_SIZE_BINS}",
+    f"abs(size - mean_size) / {_SIZE_BINS}",
+)
 
 # The number of features in each view.
 VIEWS = {
-    "content": _BYTE_BINS + _WORD_BINS + 4,
-    "metadata": _SOURCE_BINS + _LANGUAGE_BINS + 3 * _SIZE_BINS + 3,
+    "content": _BYTE_BINS + _WORD_BINS + 4 + len(_ODD_WORDS),
+    "metadata": sum(_CATEGORIES) + len(_PROFILE),
 }
 
 
-def describe(documents: DataFrame) -> DataFrame:
-    """Each document's key as ``doc`` and its two views. Absent metadata columns count as null."""
+def describe(documents: DataFrame, workspace: Workspace) -> DataFrame:
+    """Each document's key as ``doc``, its two views and ``has_words``. Absent metadata counts as null."""
 
     def given(name: str) -> Column:
         return F.col(name) if name in documents.columns else F.lit(None)
 
-    views = over_texts(
-        _views,
-        "content binary, metadata binary, has_words boolean",
-        F.col("text"),
-        F.pmod(F.xxhash64(given("source").cast("string")), F.lit(_SOURCE_BINS)),
-        F.pmod(F.xxhash64(given("lang").cast("string")), F.lit(_LANGUAGE_BINS)),
-        F.coalesce(given("n_chars").try_cast("long"), F.length("text"), F.lit(0)),
+    source, language = (F.xxhash64(given(name).cast("string")) for name in ("source", "lang"))
+    length = given("n_chars").try_cast("long")
+    size = F.least(F.floor(F.log2(F.greatest(length, F.lit(16)))) - 3, F.lit(_SIZE_BINS - 1))
+    rows = documents.select(
+        document_key().alias("doc"),
+        F.struct(source.alias("source"), F.pmod(language, _LANGUAGE_BINS).alias("language")).alias("origin"),
+        F.when(length.isNull(), 0).otherwise(size).alias("size"),
+        over_texts(_content, "content binary, has_words boolean", F.col("text")).alias("read"),
     )
-    return documents.select(document_key().alias("doc"), views.alias("views")).select("doc", "views.*")
+    rows = workspace.stage(rows)
+    categories = f"pmod(origin.source, {_SOURCE_BINS})", "origin.language", "size"
+    steps = (f"rint(255 * {share})" for share in _PROFILE)
+    metadata = array(f"smallint({value})" for value in (*categories, *steps))
+    return lookup(rows, _profiles(rows), "origin", "doc").select("doc", "read.*", *named(metadata=metadata))
 
 
 def feature_matrix(rows: pa.RecordBatch | pa.Table, view: str) -> np.ndarray:
     """One view of described documents, with a last column of ones."""
-    stored, _ = flatten(pa.chunked_array(rows[view]).combine_chunks())
-    return np.column_stack([stored.reshape(len(rows), VIEWS[view]) / 255, np.ones(len(rows))])
+    if view == "content":
+        stored, _ = flatten(pa.chunked_array(rows[view]).combine_chunks())
+        features = stored.reshape(len(rows), VIEWS[view]) / 255
+    else:
+        stored = lists_to_matrix(rows[view], len(_CATEGORIES) + len(_PROFILE))
+        marks = [np.eye(n_bins)[bins] for n_bins, bins in zip(_CATEGORIES, stored.T)]
+        features = _METADATA_SCALE * np.column_stack([*marks, stored[:, len(_CATEGORIES) :] / 255])
+    return np.column_stack([features, np.ones(len(rows))])
+
+
+def _profiles(rows: DataFrame) -> DataFrame:
+    """For each source and language, their documents, and the number and sizes of all that source's."""
+    sums = named(n_language="count(*)", sizes="sum(size)", squares="sum(size * size)")
+    of_source = "sum({}) OVER (PARTITION BY origin.source)".format
+    return with_columns(
+        rows.groupBy("origin").agg(*sums),
+        n_source=of_source("n_language"),
+        mean_size=f"{of_source('sizes')} / {of_source('n_language')}",
+        mean_square=f"{of_source('squares')} / {of_source('n_language')}",
+    )
 
 
-def _views(texts: pa.Array, source: pa.Array, language: pa.Array, stated_size: pa.Array) -> pa.Array:
+def _content(texts: pa.Array) -> pa.Array:
     words, offsets = split_words(texts)
-    content = [_byte_shares(texts), *_word_features(words, offsets)]
-    metadata = [
-        np.eye(_SOURCE_BINS)[source.to_numpy()],
-        np.eye(_LANGUAGE_BINS)[language.to_numpy()],
-        np.eye(_SIZE_BINS)[_size_bins(stated_size.to_numpy() // 16)],
-        *_layout_features(texts),
-    ]
-    stored = [np.rint(255 * np.column_stack(view)).astype(np.uint8) for view in (content, metadata)]
-    has_words = np.diff(offsets) > 0
-    return pa.StructArray.from_arrays([*map(matrix_to_binaries, stored), has_words], [*VIEWS, "has_words"])
+    features = np.column_stack([_byte_shares(texts), *_word_features(words, offsets)])
+    stored = matrix_to_binaries(np.rint(255 * features).astype(np.uint8))
+    return pa.StructArray.from_arrays([stored, np.diff(offsets) > 0], ["content", "has_words"])
 
 
 def _byte_shares(texts: pa.Array) -> np.ndarray:
@@ -92,35 +126,19 @@ def _word_features(words: pa.DictionaryArray, offsets: np.ndarray) -> list[np.nd
     def repeats(values: np.ndarray) -> np.ndarray:
         return np.diff(np.sort(rows << 32 | values), prepend=-1) == 0
 
+    def matching(pattern: str) -> np.ndarray:
+        return np.asarray(pc.match_substring_regex(words.dictionary, pattern))[words.indices.to_numpy()]
+
     return [
         _root_shares(hashes % _WORD_BINS, _WORD_BINS, offsets),
         share(hashes == previous),
         share(repeats(hashes)),
         share(repeats(scrambled(previous) ^ hashes)),
         share(lengths <= 3),
+        *(share(matching(pattern)) for pattern in _ODD_WORDS),
     ]
 
 
-def _layout_features(texts: pa.Array) -> list[np.ndarray]:
-    lists = pc.split_pattern(pc.ascii_trim_whitespace(texts), "\n")
-    lines, offsets = pc.ascii_rtrim_whitespace(lists.flatten()), lists.offsets.to_numpy()
-    data, ends = flatten(lines)
-    lengths = np.diff(ends)
-    is_open = ~np.isin(np.append(data, np.uint8(0))[ends[1:] - 1], list(b".?")) & (lengths > 0)
-    size = reduce_rows(np.add, lengths, offsets).clip(1)
-    return [
-        np.eye(_SIZE_BINS)[_size_bins(np.diff(offsets))],
-        _root_shares(_size_bins(lengths // 4), _SIZE_BINS, offsets),
-        reduce_rows(np.maximum, lengths, offsets) / size,
-        reduce_rows(np.add, is_open, offsets) / np.diff(offsets),
-        reduce_rows(np.add, lengths * is_open, offsets) / size,
-    ]
-
-
-def _size_bins(sizes: np.ndarray) -> np.ndarray:
-    return np.log2(sizes.clip(1)).astype(int).clip(max=_SIZE_BINS - 1)
-
-
 def _root_shares(bins: np.ndarray, n_bins: int, offsets: np.ndarray) -> np.ndarray:
     lengths = np.diff(offsets)
     cells = np.repeat(np.arange(len(lengths)) * n_bins, lengths) + bins
