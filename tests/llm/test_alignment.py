@@ -45,7 +45,8 @@ def byte_by_byte(text: str | None) -> tuple[list[tuple[list, list]], list[tuple[
     a, b = libraries()[0].encode(f" {text}", add_special_tokens=False), libraries()[1]
     a_ids, b_ids = a.ids, b.encode(text)
     b_sizes = [1 if b.is_byte(n) else len(b.id_to_piece(n).replace("▁", " ").encode()) for n in b_ids]
-    owners = ([at for at, size in enumerate(sizes) for _ in range(size)] for sizes in (map(len, a.tokens), b_sizes))
+    both_sizes = map(len, a.tokens), b_sizes
+    owners = ([at for at, size in enumerate(sizes) for _ in range(size)] for sizes in both_sizes)
     links = [pair for pair, _ in groupby(zip(*owners, strict=True))]
     groups = []
     for (a_before, b_before), (a_at, b_at) in zip([(-1, -1), *links], links):
@@ -86,7 +87,9 @@ def aligned_corpus(rows) -> AlignedCorpus:
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.lists(st.sampled_from(AWKWARD), max_size=25).map("".join) | st.text(), min_size=1, max_size=4))
+@given(
+    st.lists(st.lists(st.sampled_from(AWKWARD), max_size=25).map("".join) | st.text(), min_size=1, max_size=4)
+)
 def test_windows_give_the_links_of_a_walk_over_all_bytes(texts):
     aligner = WindowAligner(*sides(), np.dtype(np.uint32))
     for _ in range(2):

@@ -1,18 +1,58 @@
 import math
+import random
 from collections import Counter
 from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.expected import assert_same_rows
 from tests.llm.corpus import CLASHING, table
 from tractmark.llm import queries
 from tractmark.llm.curriculum import Curriculum
+from tractmark.llm.tables import document_key
 
 SCHEMA = "doc_id long, text string, source string"
 
 
+def plain_mix(queues: dict[str, list], schedules: dict[str, tuple]) -> list[tuple]:
+    """The id and size of every use in training order, from queues of them and a fine grid of times."""
+    times = np.linspace(0, 1, 200_001)
+    rates = {name: np.interp(times, np.linspace(0, 1, len(each)), each) for name, each in schedules.items()}
+    due = {name: np.append(0, np.cumsum(rate[1:] + rate[:-1])) for name, rate in rates.items()}
+    sizes, full = {name: sum(size for _, size in queue) for name, queue in queues.items()}, {}
+    while True:
+        weights = {name: due[name][-1] for name in sizes.keys() - full}
+        level = (sum(sizes.values()) - sum(full.values())) / sum(weights.values())
+        if not (over := [name for name in weights if level * weights[name] > 3 * sizes[name]]):
+            break
+        full |= {name: 3 * sizes[name] for name in over}
+    uses = []
+    for name, queue in queues.items():
+        target, given = full.get(name) or level * weights[name], 0
+        for doc_id, size in queue * 3:
+            if (share := (given + size / 2) / target) < 1:
+                uses.append((np.interp(share * due[name][-1], due[name], times), doc_id, size))
+            given += size
+    return [use[1:] for use in sorted(uses)]
+
+
+def test_the_mix_equals_a_plain_one(spark):
+    rng = random.Random(0)
+    sources = rng.choices("abcde", [1, 9, 20, 8, 12], k=300)
+    rows = [(number, "x " * rng.randint(1, 400), source) for number, source in enumerate(sources)]
+    documents = table(spark, SCHEMA, rows)
+    queues = {source: [] for source in "abcde"}
+    for row in documents.orderBy(F.xxhash64(document_key(), F.lit(0))).collect():
+        queues[row.source].append((row.doc_id, len(row.text.split())))
+    uses = plain_mix(queues, dict(zip("abcde", queries.SOURCE_SCHEDULES * 2)))
+    positions = accumulate((size for _, size in uses), initial=0)
+    draws = queries.source_curriculum(documents).draws().orderBy("position")
+    assert draws.select("doc_id", "position").collect() == [(use[0], at) for use, at in zip(uses, positions)]
+
+
 def test_targets_equal_their_sql_and_are_met(spark, data_dir, duck):
     usage = queries.source_mix(spark, data_dir)
     targets = usage.select("source", "source_size", "target").distinct().toArrow()

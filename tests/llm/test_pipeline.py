@@ -7,8 +7,10 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from tests.llm.corpus import prose, table, words
 from tractmark.concurrency import run_together
-from tractmark.llm import queries
-from tractmark.llm.tokenizer import tokenizer_path
+from tractmark.llm import bpe, queries
+from tractmark.llm.line_duplicates import remove_duplicate_lines
+from tractmark.llm.token_counts import with_prefix_counts
+from tractmark.llm.tokenizer import SharedTokenizer, tokenizer_path
 from tractmark.sources.scratch import stage
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -46,6 +48,47 @@ def test_each_stage_takes_effect(spark, tmp_path):
     ]
 
 
+def test_a_whole_run_is_numbered_throughout_and_leaves_no_fragment_of_a_copy(spark, data_dir, duck):
+    rows = corpus_pipeline.run(spark, data_dir).select("doc_id", "sequence_no", "n_tokens").toPandas()
+    assert sorted(rows.sequence_no) == list(range(len(rows))) and rows.n_tokens.min() > 0
+    groups = duck.sql(queries.DOCUMENT_DUPLICATES_SQL).df()
+    taken = groups[groups.doc_id.isin(rows.doc_id)]
+    assert len(taken) > 0.4 * len(groups) and taken.component_id.is_unique
+
+
+def test_what_is_left_of_a_near_copy_goes_with_its_other_lines(spark):
+    rng = random.Random(10)
+    original, banner, own = prose(rng, 6), prose(rng, 1), prose(rng, 6)
+    texts = [f"{original}\n{banner}", f"{original}\n{prose(rng, 1)}", f"{own}\n{banner}"]
+    docs = table(spark, "doc_id long, text string", list(enumerate(texts)))
+    left = corpus_pipeline.deduplicate_lines(spark, docs, "")
+    assert dict(left.select("doc_id", "text").collect()) == {0: texts[0], 2: own}
+
+
+def test_earlier_result_columns_are_replaced(spark):
+    results = ["lines_removed", "token_ids", "reused_bytes", "prefix_tokens"]
+    docs = spark.createDataFrame([(1, "to\nto", *["earlier"] * 4)], ["doc_id", "text", *results])
+    path = tokenizer_path(queries.WORD_TOKENIZER)
+    tokenizer = SharedTokenizer(spark, path)
+    found = with_prefix_counts(bpe.encode(stage(remove_duplicate_lines(docs)), tokenizer), tokenizer)
+    assert found.collect() == [(1, "to", 1, Tokenizer.from_file(path).encode("to").ids, 0, [1, 1])]
+
+
+def test_the_filtering_queries_judge_every_row_and_reject_some(spark, data_dir, duck):
+    checks = {
+        queries.embedding_duplicates: ("embeddings", "NOT kept"),
+        queries.deduplicated_lines: ("documents", "lines_removed > 0"),
+        queries.document_quality: ("documents", "NOT kept"),
+    }
+
+    def check(job, source: str, is_rejected: str) -> None:
+        n_rows, n_rejected = job(spark, data_dir).selectExpr("count(*)", f"count_if({is_rejected})").first()
+        assert [(n_rows,)] == duck.sql(f"SELECT count(*) FROM {source}").fetchall()
+        assert 0 < n_rejected < 0.6 * n_rows
+
+    run_together(spark, {job.__name__: partial(check, job, *more) for job, more in checks.items()})
+
+
 def test_later_stages_accept_rows_that_earlier_ones_would_drop(spark):
     rows = [(1, None, None, None, None), (2, "", "en", "a", 0), *[(None, "same words", None, "a", None)] * 2]
     docs = table(spark, SCHEMA, rows).repartition(2).cache()

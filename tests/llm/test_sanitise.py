@@ -24,6 +24,7 @@ PLAIN_PATTERNS = {
     "card": r"[0-9]([\x20-]?[0-9])+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
+FRAGMENTS = [*"a.@+- (1é", "255.", "256", "0.", "4111 1111 ", "1111-1111", "x@y.z"]
 FILLER = [f"word{letter}" for letter in "abcdefghijklmnopqrstuvwxyzé"]
 
 
@@ -38,7 +39,7 @@ def plain_spans(text: str) -> list[tuple[str, int, int]]:
             "phone": lambda: 8 <= len(digits) <= 15,
         }[kind]()
 
-    matches = ((kind, match) for kind, pattern in PLAIN_PATTERNS.items() for match in re.finditer(pattern, text))
+    matches = ((kind, match) for kind in PLAIN_PATTERNS for match in re.finditer(PLAIN_PATTERNS[kind], text))
     return [(kind, *match.span()) for kind, match in matches if is_valid(kind, match[0])]
 
 
@@ -50,7 +51,8 @@ def plain_disclosures(texts: list[str], window: int, min_support: int) -> dict[s
         counts.update(terms)
         for _, start, end in plain_spans(text):
             own = [at for at, place in enumerate(places) if place.end() > start and place.start() < end]
-            close |= {(text[start:end], at) for at in range(len(terms)) if own[0] - window <= at <= own[-1] + window}
+            around_it = (at for at in range(len(terms)) if own[0] - window <= at <= own[-1] + window)
+            close |= {(text[start:end], at) for at in around_it}
         for entity, at in close:
             around[entity] += 1
             near[entity, terms[at]] += 1
@@ -74,11 +76,12 @@ def texts() -> list[str]:
     telling = [among_filler(rng, "Zoë", "02139", "z.q@example.org", "oboist") for _ in range(6)]
     hot = [among_filler(rng, "10.0.0.1", rng.choice(FILLER)) for _ in range(150)]
     others = [among_filler(rng, f"021{number % 20 + 40}", "pianist", *FILLER) for number in range(300)]
-    return [*telling, "Ask ZOË 😀 about it.", *hot, *others, *["Only once near +1 (555) 010-9999, quaintly."] * 9]
+    copies = ["Only once near +1 (555) 010-9999, quaintly."] * 9
+    return [*telling, "Ask ZOË 😀 about it.", *hot, *others, *copies]
 
 
 @settings(max_examples=1_500, deadline=None)
-@given(st.lists(st.sampled_from([*"a.@+- (1é", "255.", "256", "0.", "4111 1111 ", "1111-1111", "x@y.z"]), max_size=30))
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=30))
 def test_mentions_are_those_of_the_plain_patterns(pieces):
     text = "".join(pieces)
     assert [mention[:3] for mention in find_mentions(pa.array([text])).get(0, [])] == plain_spans(text)

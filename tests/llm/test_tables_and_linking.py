@@ -1,12 +1,14 @@
 import random
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import first_reachable
-from tractmark.llm import linking
+from tractmark.llm import linking, tables
 from tractmark.llm.linking import spanning_links
-from tractmark.llm.tables import attach, may_occur_in, with_sum_before
+from tractmark.llm.tables import attach, may_occur_in, with_row_numbers, with_sum_before
 from tractmark.llm.union_find import components
 from tractmark.operators.joins import lookup
 
@@ -42,6 +44,30 @@ def test_sums_run_across_ranges(spark, workspace):
     assert dict(summed.collect()) == {value: sum(range(value + 1, 500)) for value in range(500)}
 
 
+def test_rows_are_numbered_by_the_numbers_in_file_names_and_without_gaps(spark, tmp_path):
+    names = ["09999-a-c000", "20000-a-c999", "20000-a-c1000", "99999-a-c000", "100000-a-c000"]
+    for number, name in enumerate(names):
+        ids = np.arange(4 * number, 4 * number + 4)
+        pq.write_table(pa.table({"id": ids, "_metadata": ids}), tmp_path / f"part-{name}.parquet")
+    stored = spark.read.parquet(str(tmp_path))
+
+    def numbered(rows) -> list[tuple]:
+        return sorted(with_row_numbers(rows, "place").select("place", "id").collect())
+
+    assert numbered(stored) == list(enumerate(range(20)))
+    assert numbered(stored.where("id % 2 = 1")) == list(enumerate(range(1, 20, 2)))
+    assert numbered(stored.orderBy(F.desc("id"))) == list(enumerate(reversed(range(20))))
+
+
+def test_overlapping_writes_keep_the_shuffle_cleanup_on_and_then_restore_it(spark):
+    first, second = tables._releasing_shuffles(spark), tables._releasing_shuffles(spark)
+    for write in (first, second):
+        write.__enter__()
+    for write, setting in ((first, "true"), (second, "false")):
+        write.__exit__(None, None, None)
+        assert spark.conf.get(tables._SHUFFLE_CLEANUP) == setting
+
+
 def test_components_larger_than_a_task_are_merged_level_by_level(spark, workspace):
     chain = spark.range(299).selectExpr("id AS a", "id + 1 AS b")
     star = spark.range(1001, 1200).selectExpr("id AS a", "1000L AS b")

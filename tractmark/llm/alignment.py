@@ -29,10 +29,12 @@ from tractmark.llm.token_windows import (
 )
 from tractmark.llm.tokenizer import SharedTokenizer
 from tractmark.operators.joins import stack
+from tractmark.schemas import BINARY, LONG, record
 from tractmark.sources.scratch import stage
 
 _PACKED = ["a_ids", "b_ids", "steps"]
 _COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
+_ALIGNED = record(doc_id=LONG, **dict.fromkeys(_COUNTS, LONG), **dict.fromkeys(_PACKED, BINARY))
 _SLICE_LINKS = 2**19
 _HELD_PAIRS = 2**20
 
@@ -51,12 +53,11 @@ class AlignedCorpus:
 
     def __init__(self, documents: DataFrame, a: SharedTokenizer, b: SharedPieces):
         definition = a.definition()
-        a_ids = [*definition["model"]["vocab"].values(), *(token["id"] for token in definition["added_tokens"])]
-        self._n_ids = max(max(a_ids) + 1, b.n_ids)
+        added = [token["id"] for token in definition["added_tokens"]]
+        self._n_ids = max(max([*definition["model"]["vocab"].values(), *added]) + 1, b.n_ids)
         self._id_type = np.dtype(np.uint16 if self._n_ids < 2**16 else np.uint32)
-        schema = ", ".join([f"{name} long" for name in ("doc_id", *_COUNTS)] + [f"{n} binary" for n in _PACKED])
         texts = documents.selectExpr("bigint(doc_id) AS doc_id", "coalesce(text, '') AS text")
-        aligned = texts.mapInArrow(partial(_aligned, a=a, b=b, id_type=self._id_type), schema)
+        aligned = texts.mapInArrow(partial(_aligned, a=a, b=b, id_type=self._id_type), _ALIGNED)
         with Workspace(documents.sparkSession):
             numbered = aligned.select(F.monotonically_increasing_id().alias("serial"), "*")
             self.rows = stage(numbered, compression="zstd", **{"parquet.enable.dictionary": "false"})
@@ -70,7 +71,7 @@ class AlignedCorpus:
         return self._of_alignments(_GroupWriter(self._n_ids), "string")
 
     def pair_counts(self) -> DataFrame:
-        """Each linked ``a_id`` and ``b_id``, its ``n_links``, and ``is_best`` if the B id has no pair with more."""
+        """Each linked ``a_id`` and ``b_id``, its ``n_links``, and whether it ``is_best`` for the B id."""
         count = partial(_pair_counts, id_type=self._id_type)
         partial_counts = self.rows.select(*_PACKED).mapInArrow(count, "pair long, n_links long")
         counts = partial_counts.groupBy("pair").agg(*named(n_links="sum(n_links)"))
@@ -95,7 +96,8 @@ class AlignedCorpus:
                 shared = spark.sparkContext.broadcast([c.to_numpy() for c in own.toArrow().sort_by("pair")])
                 look_up = partial(_support, shard=shared, id_type=self._id_type)
                 packed = self.rows.select("serial", *_PACKED)
-                parts.append(workspace.stage(packed.mapInArrow(look_up, "serial long, n_best long, total long")))
+                found = packed.mapInArrow(look_up, "serial long, n_best long, total long")
+                parts.append(workspace.stage(found))
                 shared.destroy()
             totals = named(n_best="sum(n_best)", count_sum="sum(total)")
             return workspace.keep(stack(parts).groupBy("serial").agg(*totals))
@@ -119,7 +121,7 @@ def _aligned(
         steps, offsets = flatten(packed_steps)
         bounds = [a_tokens.offsets, b_tokens.offsets, _group_offsets(steps, offsets), offsets]
         packed = [column.cast(pa.binary()) for column in (a_tokens.packed(), b_tokens.packed(), packed_steps)]
-        yield pa.record_batch([batch["doc_id"], *map(np.diff, bounds), *packed], ["doc_id", *_COUNTS, *_PACKED])
+        yield pa.record_batch([batch["doc_id"], *map(np.diff, bounds), *packed], _ALIGNED.names)
 
 
 def _in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,8 +147,8 @@ def _linked_pairs(batch: pa.RecordBatch, id_type: np.dtype) -> tuple[pa.Array, n
 
 def _pair_counts(batches: Iterator[pa.RecordBatch], id_type: np.dtype) -> Iterator[pa.RecordBatch]:
     def summed(parts: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
-        totals = pa.Table.from_batches(parts).group_by("pair", use_threads=False).aggregate([("n_links", "sum")])
-        return totals.rename_columns({"n_links_sum": "n_links"}).to_batches()
+        by_pair = pa.Table.from_batches(parts).group_by("pair", use_threads=False)
+        return by_pair.aggregate([("n_links", "sum")]).rename_columns({"n_links_sum": "n_links"}).to_batches()
 
     held = []
     for batch in _in_slices(batches):
@@ -159,7 +161,9 @@ def _pair_counts(batches: Iterator[pa.RecordBatch], id_type: np.dtype) -> Iterat
         yield from summed(held)
 
 
-def _support(batches: Iterator[pa.RecordBatch], shard: Broadcast, id_type: np.dtype) -> Iterator[pa.RecordBatch]:
+def _support(
+    batches: Iterator[pa.RecordBatch], shard: Broadcast, id_type: np.dtype
+) -> Iterator[pa.RecordBatch]:
     # A last entry of zeros stands for the pairs of other shards.
     known, *measures = (np.append(column, 0) for column in shard.value)
     for batch in _in_slices(batches):
@@ -187,10 +191,13 @@ class _GroupWriter:
     def __init__(self, n_ids: int):
         self._n_ids, self._written = n_ids, None
 
-    def __call__(self, a_ids: np.ndarray, b_ids: np.ndarray, steps: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    def __call__(
+        self, a_ids: np.ndarray, b_ids: np.ndarray, steps: np.ndarray, offsets: np.ndarray
+    ) -> pa.Array:
         if self._written is None:
             numbers = pa.array(np.arange(self._n_ids)).cast(pa.string())
-            self._written = pa.concat_arrays([pc.binary_join_element_wise(numbers, m, "") for m in self._MARKS])
+            marked = [pc.binary_join_element_wise(numbers, mark, "") for mark in self._MARKS]
+            self._written = pa.concat_arrays(marked)
         a_ends, b_ends = group_ends(steps)
         middles, ends = a_ends[1:] + b_ends[:-1], a_ends + b_ends
         switches = np.zeros(ends[-1] + 1, bool)

@@ -197,4 +197,5 @@ def tokenizer_alignment(spark: SparkSession, input_dir: str) -> DataFrame:
     counts = ["doc_id", "n_a", "n_b", "n_groups", "n_links"]
     digest = F.when(F.col("n_groups") > 0, F.sha2(corpus.groups_text(), 256)).otherwise("")
     digests = corpus.rows.select("serial", *counts, digest.alias("groups_sha256"))
-    return digests.join(corpus.link_support(), "serial").select(*counts, "n_best", "count_sum", "groups_sha256")
+    supported = digests.join(corpus.link_support(), "serial")
+    return supported.select(*counts, "n_best", "count_sum", "groups_sha256")

@@ -92,15 +92,15 @@ def revealing_terms(
     """
     texts = keyed_texts(documents).select("text")
     with Workspace(documents.sparkSession) as workspace:
-        near = texts.mapInArrow(
-            partial(_terms_near_mentions, window=window), "entity long, term string, before string, after string"
-        )
+        find = partial(_terms_near_mentions, window=window)
+        near = texts.mapInArrow(find, "entity long, term string, before string, after string")
         wordings = near.groupBy("entity", "term", F.xxhash64("before", "after")).count()
         pairs = wordings.groupBy("entity", "term").agg(*named(n_near="sum(count)", n_wordings="count(*)"))
         pairs = workspace.stage(pairs)
         counts = texts.mapInArrow(_term_counts, "term string, n long").groupBy("term").agg(*named(n="sum(n)"))
         vocabulary = workspace.stage(_with_generalisations(counts, taxonomy))
-        revealing = _disclosures(pairs, vocabulary, min_support, workspace).where(f"disclosure >= {threshold}")
+        disclosures = _disclosures(pairs, vocabulary, min_support, workspace)
+        revealing = disclosures.where(f"disclosure >= {threshold}")
         revealing = workspace.stage(revealing.groupBy("term").agg(*named(disclosure="max(disclosure)")))
 
         options = revealing.join(vocabulary, "term").selectExpr(
@@ -120,14 +120,18 @@ def _with_generalisations(terms: DataFrame, taxonomy: DataFrame | None) -> DataF
     if taxonomy is None:
         return with_columns(terms, broader=by_rule)
     listed = taxonomy.groupBy(F.lower("term").alias("term")).agg(*named(listed="min(array_compact(broader))"))
-    return with_columns(terms.join(listed, "term", "left"), broader=f"coalesce(listed, {by_rule})").drop("listed")
+    joined = terms.join(listed, "term", "left")
+    return with_columns(joined, broader=f"coalesce(listed, {by_rule})").drop("listed")
 
 
-def _disclosures(pairs: DataFrame, vocabulary: DataFrame, min_support: int, workspace: Workspace) -> DataFrame:
+def _disclosures(
+    pairs: DataFrame, vocabulary: DataFrame, min_support: int, workspace: Workspace
+) -> DataFrame:
     """The disclosure of each entity by each term or generalisation that has enough support near it."""
     itself_and_broader = "explode(array_union(array(term), broader))"
     general = vocabulary.where("size(broader) > 0").select("term", "broader")
-    widened = with_columns(lookup(pairs, general, "term", "entity", "left"), broader="coalesce(broader, array())")
+    widened = lookup(pairs, general, "term", "entity", "left")
+    widened = with_columns(widened, broader="coalesce(broader, array())")
     supported = workspace.stage(
         with_columns(widened, term=itself_and_broader)
         .groupBy("entity", "term")
@@ -172,7 +176,8 @@ class _Terms:
     def places(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The row of each of these terms, and its start and end in that text."""
         rows = np.searchsorted(self._firsts, terms, "right") - 1
-        return rows, self._starts[terms] - self._text_starts[rows], self._ends[terms] - self._text_starts[rows]
+        origins = self._text_starts[rows]
+        return rows, self._starts[terms] - origins, self._ends[terms] - origins
 
 
 def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -200,7 +205,7 @@ def _terms_near_mentions(batches: Iterator[pa.RecordBatch], window: int) -> Iter
 
 
 def _sieve(terms: DataFrame) -> Broadcast:
-    """A bit for the checksum of each term, in at most 16 MiB. The few other terms that pass are joined away."""
+    """A bit for the checksum of each term, in at most 16 MiB. The few others that pass are joined away."""
     words = np.zeros(min(4 * terms.count() + 1, _MOST_SIEVE_WORDS), np.int64)
     word, bit = f"crc32(term) DIV 64 % {len(words)}", "shiftleft(1L, int(crc32(term) % 64))"
     filled = terms.groupBy(*named(word=word)).agg(*named(bits=f"bit_or({bit})")).toArrow()

@@ -1,17 +1,21 @@
 """Table operations that leave long texts where they lie and stay balanced under a hot key."""
 
+import threading
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tractmark.functions.basics import named
 from tractmark.llm.batches import limit_batches, matrix_to_lists
-from tractmark.operators.joins import small_table
-from tractmark.sources.scratch import Scratch, stage
+from tractmark.operators.joins import broadcast_if_small, small_table
+from tractmark.sources.scratch import Scratch, stage, stage_if_costly
 
 DOCUMENT_KEY = "struct<unnamed: boolean, doc_id: long, digest: long>"
 # The most keys that a Bloom filter is sized for.
@@ -19,6 +23,12 @@ FILTER_CAPACITY = 2**24
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _KEYS_PER_FILTER_WORD = 4
+# A file's path with every number padded to one length, so that part 100000 sorts after part 99999.
+_FILE_ORDER = f"regexp_replace(regexp_replace(file, '[0-9]+', '{'0' * 19}$0'), '0*([0-9]{{19,}})', '$1')"
+
+# By session, the writes now under way for which the cleanup of shuffle files was switched on.
+_cleaning: Counter[SparkSession] = Counter()
+_switching = threading.Lock()
 
 
 class Workspace(Scratch):
@@ -108,6 +118,27 @@ def with_sum_before(
     )
 
 
+def with_row_numbers(rows: DataFrame, name: str) -> DataFrame:
+    """Number rows from 0, without gaps, in the order in which they are stored or else produced.
+
+    Files follow the numbers in their names. Rows of whole Parquet files are not moved for this.
+    """
+    rows = stage_if_costly(rows)
+    try:
+        source = rows.metadataColumn("_metadata")
+        placed = rows.select(F.struct("*").alias("row"), source.file_path, source.row_index)
+    except AnalysisException:
+        return with_row_numbers(stage(rows), name)
+    placed = placed.toDF("row", "file", "place")
+    with Workspace(rows.sparkSession) as workspace:
+        files = workspace.stage(placed.groupBy("file").agg(*named(n_rows="count(*)", last="max(place)")))
+        if not files.where("n_rows <= last").isEmpty():
+            return with_row_numbers(workspace.keep(unpacked(placed.sort(F.expr(_FILE_ORDER), "place"))), name)
+        order = [F.expr(_FILE_ORDER), "file"]
+        files = workspace.keep(with_sum_before(files, "before", F.col("n_rows"), order, workspace))
+    return unpacked(placed.join(broadcast_if_small(files), "file"), **{name: F.expr("before + place")})
+
+
 def bounded_sample(rows: DataFrame, by: str, limit: int) -> pa.Table:
     """The at most ``limit`` staged rows with the least hash of ``by``, the same in every run."""
     rank = F.pmod(F.xxhash64(by), F.lit(2**62))
@@ -118,10 +149,18 @@ def bounded_sample(rows: DataFrame, by: str, limit: int) -> pa.Table:
 
 @contextmanager
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    was_on = spark.conf.get(_SHUFFLE_CLEANUP) == "true"
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    """Switch the cleanup on, if it is off, until the last of the writes that overlap has ended."""
+    with _switching:
+        is_ours = spark in _cleaning or spark.conf.get(_SHUFFLE_CLEANUP) != "true"
+        if is_ours:
+            _cleaning[spark] += 1
+            spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
         yield
     finally:
-        if not was_on:
-            spark.conf.set(_SHUFFLE_CLEANUP, "false")
+        with _switching:
+            if is_ours:
+                _cleaning[spark] -= 1
+                if not _cleaning[spark]:
+                    del _cleaning[spark]
+                    spark.conf.set(_SHUFFLE_CLEANUP, "false")

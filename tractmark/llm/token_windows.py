@@ -168,7 +168,8 @@ class WindowAligner:
     def _work_out(self, *both: pa.Array) -> pa.Array:
         self.n_worked_out += len(both[0])
         a, b = (Tokens.unpacked(windows, self._id_type) for windows in both)
-        a_ends, b_ends = (offsets_of(side.lengths[each.ids]) for side, each in zip(self._vocabularies, (a, b)))
+        sides = zip(self._vocabularies, (a, b))
+        a_ends, b_ends = (offsets_of(vocabulary.lengths[tokens.ids]) for vocabulary, tokens in sides)
         marks = _marked(a_ends, b_ends)
         ends = np.flatnonzero(marks)
         return cut(marks[ends[1:]], np.searchsorted(ends, a_ends[a.offsets]))
@@ -185,7 +186,8 @@ def linked_ids(a_ids: np.ndarray, b_ids: np.ndarray, steps: np.ndarray) -> tuple
 
 def group_ends(steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Per side, the offsets between the groups among its tokens."""
-    return tuple(np.append(0, np.flatnonzero(steps[steps != other] == BOTH_END) + 1) for other in (B_ENDS, A_ENDS))
+    own_steps = (steps[steps != other] for other in (B_ENDS, A_ENDS))
+    return tuple(np.append(0, np.flatnonzero(own == BOTH_END) + 1) for own in own_steps)
 
 
 def _marked(a_places: np.ndarray, b_places: np.ndarray) -> np.ndarray:
