@@ -1,11 +1,14 @@
 """From raw documents to token ids in training order: filter, deduplicate, mix and encode.
 
 Each stage takes a session, the documents that the stage before kept, and the input folder. All but
-the last return the columns that they were given. Nulls, empty and long texts, repeated rows and
-empty tables have the results that the operator behind each stage describes.
+the last return the columns that they were given, whatever their names; the last ignores all but
+``doc_id`` and ``text``. Nulls, empty and long texts, repeated rows and empty tables have the results
+that the operator behind each stage describes. Ties go to the smaller ``doc_id``, and a score or a
+similarity exactly at a threshold reaches it.
 """
 
-from pyspark.errors import AnalysisException
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,10 +18,8 @@ from tractmark.llm.line_duplicates import remove_duplicate_lines
 from tractmark.llm.near_duplicates import drop_near_duplicates
 from tractmark.llm.quality import drop_low_quality
 from tractmark.llm.queries import WORD_TOKENIZER, read_table, source_curriculum
-from tractmark.llm.tables import Workspace, unpacked, with_sum_before
+from tractmark.llm.tables import Workspace, unpacked, with_row_numbers
 from tractmark.llm.tokenizer import SharedTokenizer, tokenizer_path
-from tractmark.operators.joins import broadcast_if_small
-from tractmark.sources.scratch import stage
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -26,11 +27,18 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return drop_low_quality(docs, read_table(spark, sf_dir, "labels"))
 
 
-def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut recurring lines, update ``n_chars``, and drop the documents that this leaves blank."""
+def deduplicate_lines(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, least_share: float = 0.5
+) -> DataFrame:
+    """Cut recurring lines and update ``n_chars``.
+
+    A document goes if this leaves it blank, or with less than ``least_share`` of its bytes: what remains
+    of a near copy is a fragment that the next stage could no longer recognise.
+    """
     cleaned = remove_duplicate_lines(docs.select("doc_id", "text", F.struct("*").alias("row")))
     cleaned = with_columns(cleaned, text=evaluated_once("text"))
-    left = cleaned.where((F.col("lines_removed") == 0) | F.col("text").rlike(r"\S"))
+    keeps_enough = F.octet_length("text") >= least_share * F.octet_length("row.text")
+    left = cleaned.where((F.col("lines_removed") == 0) | keeps_enough & F.col("text").rlike(r"\S"))
     sizes = {"n_chars": F.length("text").cast("long")} if "n_chars" in docs.columns else {}
     return unpacked(left, text=F.col("text"), **sizes)
 
@@ -48,7 +56,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every row its ``token_ids``, and its ``sequence_no`` in the order in which it was stored."""
     tokenizer = SharedTokenizer(spark, tokenizer_path(WORD_TOKENIZER))
-    encoded = bpe.encode(_numbered(docs.select("doc_id", "text")), tokenizer)
+    encoded = bpe.encode(with_row_numbers(docs.select("doc_id", "text"), "sequence_no"), tokenizer)
     return encoded.selectExpr("doc_id", "sequence_no", "bigint(size(token_ids)) AS n_tokens", "token_ids")
 
 
@@ -62,23 +70,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, writing each result to the shared folder for the next."""
+    """Apply all stages to ``documents``. Each result stays in the shared folder until the next is written."""
     docs = read_table(spark, sf_dir, "documents")
     *earlier, last = (function for _, function in STAGES)
-    with Workspace(spark) as workspace:
+    with ExitStack() as held:
         for function in earlier:
-            docs = workspace.stage(function(spark, docs, sf_dir))
+            with held.pop_all():
+                workspace = held.enter_context(Workspace(spark))
+                docs = workspace.stage(function(spark, docs, sf_dir))
         return workspace.keep(last(spark, docs, sf_dir))
-
-
-def _numbered(docs: DataFrame) -> DataFrame:
-    """Number rows from 0 by file name and place in the file, without moving them."""
-    try:
-        docs = docs.select("*", "_metadata.file_path", "_metadata.row_index")
-    except AnalysisException:
-        return _numbered(stage(docs))
-    with Workspace(docs.sparkSession) as workspace:
-        files = docs.groupBy("file_path").count()
-        files = workspace.keep(with_sum_before(files, "before", F.col("count"), ["file_path"], workspace))
-    placed = docs.join(broadcast_if_small(files), "file_path")
-    return placed.selectExpr("doc_id", "text", "before + row_index AS sequence_no")
