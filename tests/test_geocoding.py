@@ -135,7 +135,9 @@ def test_a_retry_through_a_transport_asks_for_the_misses_only(spark, small_dir,
     assert len((tmp_path / "sent").read_text().split()) == 16
 
 
-def test_a_cascade_asks_only_while_the_choice_can_change_and_resumes(spark, small_dir, store, tmp_path, monkeypatch):
+def test_a_cascade_asks_only_while_the_choice_can_change_and_resumes(
+    spark, small_dir, store, tmp_path, monkeypatch
+):
     log, cases = tmp_path / "asked", CASES
 
     def transport(request, _):
@@ -157,7 +159,8 @@ def test_a_cascade_asks_only_while_the_choice_can_change_and_resumes(spark, smal
         run()
     chosen = run()
     asked = {"p": range(1, 13), "d": (2, 3, 4, 5, 6, 7, 8, 9, 11, 12), "n": (4, 5, 6, 7, 9, 11)}
-    assert sorted(log.read_text().split()) == sorted(f"{name}{key}" for name, keys in asked.items() for key in keys)
+    calls = [f"{name}{key}" for name, keys in asked.items() for key in keys]
+    assert sorted(log.read_text().split()) == sorted(calls)
     assert rows_of(chosen.where("nominatim_tries = 1"), "location_id") == list(zip(asked["n"]))
     choice = ["location_id", "tier", "geocoder", "lat", "lon", "tract_geoid"]
     assert rows_of(chosen, *choice) == rows_of(resolve_addresses(spark, small_dir), *choice)

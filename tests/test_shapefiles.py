@@ -112,7 +112,8 @@ def test_loading_a_published_layer_opens_only_the_wanted_states(spark, small_dir
 
 def large_set(stem: str, **changes: bytes | None) -> list[tuple[str, bytes]]:
     shapes = shp([[WEST, WEST_HOLE, box(number / 9, 5, 80, 6)[::-1]][: number % 4] for number in range(300)])
-    files = {"shp": shapes, "shx": shx(shapes), "dbf": dbf([f"Ñ{n}" for n in range(300)], "utf-8"), "cpg": b"UTF-8"}
+    names = [f"Ñ{number}" for number in range(300)]
+    files = {"shp": shapes, "shx": shx(shapes), "dbf": dbf(names, "utf-8"), "cpg": b"UTF-8"}
     return layer_set(stem, **files | changes)
 
 
@@ -120,7 +121,8 @@ def test_a_large_set_is_decoded_by_several_tasks_into_the_same_rows(spark):
     files = frame(spark, large_set("large") + layer_set("small"), "layer_files")
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         in_pieces = shapefiles.decode_sets(files, piece_bytes=4_000)
-    assert len(spark.read.parquet(*in_pieces.inputFiles(), mergeSchema=True).where("record_no > 0").select("_metadata.file_path").distinct().collect()) > 3
+    decoded = spark.read.parquet(*in_pieces.inputFiles(), mergeSchema=True).where("record_no > 0")
+    assert decoded.select("_metadata.file_path").distinct().count() > 3
     order = ["stem", "record_no"]
     assert in_pieces.orderBy(order).collect() == shapefiles.decode_sets(files).orderBy(order).collect()
     assert in_pieces.count() == 301
@@ -131,10 +133,13 @@ def test_a_broken_index_changes_nothing_and_one_broken_piece_rejects_its_whole_s
     shapes, index, table = (dict(large_set("x"))[f"x.{ending}"] for ending in ("shp", "shx", "dbf"))
     sound = {"shifted": index[:100] + index[108:], "short": index[:900], "noise": index[::-1], "empty": b""}
     files = [file for stem, content in sound.items() for file in large_set(stem, shx=content)]
-    files += large_set("cut shp", shp=shapes[:-9]) + large_set("cut dbf", dbf=table[:-9]) + large_set("no prj", prj=None)
+    files += large_set("cut shp", shp=shapes[:-9]) + large_set("cut dbf", dbf=table[:-9])
+    files += large_set("no prj", prj=None)
     files += large_set("few names", dbf=dbf(["a"] * 100)) + large_set("twice", SHP=shapes)
     in_pieces, whole = (
-        shapefiles.decode_sets(frame(spark, files, "layer_files"), piece_bytes).orderBy("stem", "record_no").collect()
+        shapefiles.decode_sets(frame(spark, files, "layer_files"), piece_bytes)
+        .orderBy("stem", "record_no")
+        .collect()
         for piece_bytes in (4_000, 10**9)
     )
     assert in_pieces == whole and {row.stem for row in whole if not row.problem} == sound.keys()

@@ -124,12 +124,13 @@ def test_tables_by_time_keep_no_state_and_count_rows_however_late(spark, small_d
     assert "body" not in daily.table.read().columns
 
 
-def test_tables_by_time_write_each_row_once_however_many_batches_there_are(spark, small_dir, store, arrive, tmp_path):
+def test_tables_by_time_write_each_row_once_in_any_number_of_batches(spark, small_dir, store, arrive, tmp_path):
     for key in range(6):
         arrive(*(response(10 * key + number, key, "postgis", "[]", hours=24 * number) for number in range(2)))
-    stream = watch(spark, str(tmp_path / "geocoder_responses.parquet"), "geocoder_responses", files_per_batch=1)
+    stream = watch(spark, f"{tmp_path}/geocoder_responses.parquet", "geocoder_responses", files_per_batch=1)
     health, daily = ServiceHealth(store), DailyAccuracy(store)
-    await_all(*(queries := (health.follow(stream), daily.follow(stream, Study(spark, small_dir).layers.tracts))))
+    queries = health.follow(stream), daily.follow(stream, Study(spark, small_dir).layers.tracts)
+    await_all(*queries)
     assert [len(query.recentProgress) for query in queries] == [6, 6]
     assert rows_of(health.read(), "n_tries") == [(6,), (6,)]
     for journal in (health.tries, daily.table):

@@ -136,7 +136,8 @@ def apply_location_deliveries(
     given, store = Study(spark, input_dir), TableStore(spark, output_dir)
     services = geocoding.Services(given.inputs, store, transport, base_urls, pace)
     updated = apply_deliveries(Stages(given, store), services)
-    write_evaluation(Stages(Study(spark, input_dir, overrides={"locations": store.paths("locations")}), store))
+    merged = Study(spark, input_dir, overrides={"locations": store.paths("locations")})
+    write_evaluation(Stages(merged, store))
     return updated
 
 

@@ -75,7 +75,8 @@ def _compared_anew(study: Study, touched: DataFrame, services: Services) -> Data
         found.append(study.candidates.join(unheard, "location_id", "semi"))
     candidates = stage(stack(rows.select(*CANDIDATE_KEY, *CANDIDATE_VALUES) for rows in found))
     truth = as_truth(study.enrich(touched, check=True, tracts=True, classes=True))
-    return with_points(compare(truth, candidates, study.layers.tracts, long_replies=has_long_replies(candidates)))
+    is_crowded = has_long_replies(candidates)
+    return with_points(compare(truth, candidates, study.layers.tracts, long_replies=is_crowded))
 
 
 def _replaced(stored: DataFrame, locations: DataFrame, rows: DataFrame) -> DataFrame:

@@ -97,7 +97,8 @@ class Layers:
         spark = self._inputs.spark
         chosen = spark.conf.get(INDEX_SETTING, None)
         root = SharedPath(spark, chosen) if chosen else shared_folder(spark) / "tractmark-indexes"
-        recipe = repr((INDEX_FORMAT, label, options, [self._inputs.source(table).digest() for table in tables]))
+        digests = [self._inputs.source(table).digest() for table in tables]
+        recipe = repr((INDEX_FORMAT, label, options, digests))
         folder = root / f"{name}-{hashlib.sha256(recipe.encode()).hexdigest()[:32]}"
         key = spark.sparkContext.applicationId, str(folder)
         with _opening.setdefault(key, threading.Lock()):

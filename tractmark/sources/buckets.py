@@ -27,7 +27,9 @@ def write_bucketed(rows: DataFrame, folder: str, key: str) -> int:
     return n_buckets
 
 
-def read_bucketed(spark: SparkSession, folder: str, schema: StructType, key: str, n_buckets: int) -> DataFrame:
+def read_bucketed(
+    spark: SparkSession, folder: str, schema: StructType, key: str, n_buckets: int
+) -> DataFrame:
     layout = f"CLUSTERED BY ({identifier(key)}) SORTED BY ({identifier(key)}) INTO {n_buckets} BUCKETS"
     columns, location = schema.toNullable().toDDL(), quoted(SharedPath(spark, folder).absolute())
     with _catalog_entry(spark) as table:

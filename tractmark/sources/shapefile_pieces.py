@@ -11,32 +11,34 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tractmark.functions.basics import named
+from tractmark.schemas import BINARY, INT, STRING, record
 from tractmark.sources.scratch import stage
 
 # The size of the header of a .shp or .shx file. Their offsets and lengths count pairs of bytes.
 HEADER_BYTES = 100
 
-_PIECE = pa.schema({"stem": pa.string(), "records_before": pa.int32(), "ending": pa.string(), "file_bytes": pa.binary()})
+_PIECE = record(stem=STRING, records_before=INT, ending=STRING, file_bytes=BINARY)
 
 
 def large_sets(files: DataFrame, piece_bytes: int) -> DataFrame:
-    """The ``stem``, ``shx`` and ``dbf_bytes`` of each set that has one index and more than ``piece_bytes``."""
+    """The ``stem``, ``shx`` and ``dbf_bytes`` of each set with one index and over ``piece_bytes``."""
     facts = named(
         shx="max(if(ending = 'shx', file_bytes, NULL))",
         dbf_bytes="sum(if(ending = 'dbf', length(file_bytes), 0))",
         is_large=f"count_if(ending = 'shx') = 1 AND sum(length(file_bytes)) > {piece_bytes}",
         has_shapes="bool_or(ending = 'shp')",
     )
-    return stage(files.groupBy("stem").agg(*facts).where("is_large AND has_shapes").select("stem", "shx", "dbf_bytes"))
+    large = files.groupBy("stem").agg(*facts).where("is_large AND has_shapes")
+    return stage(large.select("stem", "shx", "dbf_bytes"))
 
 
 def in_pieces(files: DataFrame, sets: DataFrame, piece_bytes: int) -> DataFrame:
     """The files of these :func:`large_sets` as those of small sets, told apart by ``records_before``."""
-    schema = "stem string, records_before int, ending string, file_bytes binary"
     indexed = files.where("ending != 'shx'").join(sets, "stem")
-    return indexed.mapInArrow(partial(_cut_files, piece_bytes=piece_bytes), schema)
+    return indexed.mapInArrow(partial(_cut_files, piece_bytes=piece_bytes), _PIECE)
 
 
 def _cut_files(batches: Iterator[pa.RecordBatch], piece_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -52,7 +54,7 @@ def _cut_files(batches: Iterator[pa.RecordBatch], piece_bytes: int) -> Iterator[
                     piece = _dbf_piece(content, first, following) if ending == "dbf" else bytes(content)
             except struct.error:
                 piece = b""
-            yield pa.record_batch([[stem], [first], [ending], [piece]], schema=_PIECE)
+            yield pa.record_batch([[stem], [first], [ending], [piece]], schema=to_arrow_schema(_PIECE))
 
 
 def _cuts(shx: bytes, dbf_bytes: int, piece_bytes: int) -> tuple[list[int], list[int]]:

@@ -61,7 +61,8 @@ class TableStore:
             rows = read_bucketed(self.spark, *folders, schema, *manifest["buckets"])
         else:
             # Without the option, Spark refuses partitions that lie in the folders of several versions.
-            rows = self.spark.read.schema(schema).option("ignoreInvalidPartitionPaths", True).parquet(*folders)
+            reader = self.spark.read.option("ignoreInvalidPartitionPaths", True)
+            rows = reader.schema(schema).parquet(*folders)
         return (rows.where(where) if where and folders else rows).selectExpr(*map(identifier, schema.names))
 
     def write(

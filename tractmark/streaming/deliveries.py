@@ -28,7 +28,7 @@ class DeliveredLocations:
         newest = latest(good_lines(parsed), ["location_id"], DELIVERY_ORDER)
         unreadable = bad_lines(parsed, f"{utc_date('exported_at')} AS exported_date")
         return (
-            follow(newest, self.table, lambda batch: self.table.upsert(enrich(batch), ["location_id"]), every),
+            follow(newest, self.table, lambda rows: self.table.upsert(enrich(rows), ["location_id"]), every),
             follow(unreadable, self.quarantine, self.quarantine.append, every),
         )
 

@@ -97,7 +97,8 @@ class DailyAccuracy:
 
     def follow(self, responses: DataFrame, tracts: AreaIndex, every: str | None = None) -> StreamingQuery:
         def write(batch: DataFrame) -> None:
-            firsts = parse_candidates(self._newest(batch), keep_empty=True).where("coalesce(result_id, 1) = 1")
+            parsed = parse_candidates(self._newest(batch), keep_empty=True)
+            firsts = parsed.where("coalesce(result_id, 1) = 1")
             points = firsts.select(*self.KEYS, *RESPONSE_ORDER, "lat_gc", "long_gc")
             self.table.append(with_tract(points, tracts))
 
