@@ -124,7 +124,7 @@ def test_tables_by_time_keep_no_state_and_count_rows_however_late(spark, small_d
     assert "body" not in daily.table.read().columns
 
 
-def test_tables_by_time_write_each_row_once_in_any_number_of_batches(spark, small_dir, store, arrive, tmp_path):
+def test_tables_by_time_write_each_row_once_over_many_batches(spark, small_dir, store, arrive, tmp_path):
     for key in range(6):
         arrive(*(response(10 * key + number, key, "postgis", "[]", hours=24 * number) for number in range(2)))
     stream = watch(spark, f"{tmp_path}/geocoder_responses.parquet", "geocoder_responses", files_per_batch=1)

@@ -59,10 +59,12 @@ class TableStore:
         schema, folders = StructType.fromJson(manifest["schema"]), self._folders(name, manifest["versions"])
         if manifest.get("buckets") and len(folders) == 1:
             rows = read_bucketed(self.spark, *folders, schema, *manifest["buckets"])
-        else:
-            # Without the option, Spark refuses partitions that lie in the folders of several versions.
-            reader = self.spark.read.option("ignoreInvalidPartitionPaths", True)
+        elif any("/part=" in version for version in manifest["versions"]):
+            # These make Spark take the parts in the folders of several versions as one table's partitions.
+            reader = self.spark.read.options(basePath=str(self.root / name), ignoreInvalidPartitionPaths=True)
             rows = reader.schema(schema).parquet(*folders)
+        else:
+            rows = self.spark.read.schema(schema).parquet(*folders)
         return (rows.where(where) if where and folders else rows).selectExpr(*map(identifier, schema.names))
 
     def write(
