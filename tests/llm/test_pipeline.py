@@ -2,6 +2,7 @@ import random
 from collections import Counter
 from functools import partial
 
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -56,13 +57,13 @@ def test_a_whole_run_is_numbered_throughout_and_leaves_no_fragment_of_a_copy(spa
     assert len(taken) > 0.4 * len(groups) and taken.component_id.is_unique
 
 
-def test_what_is_left_of_a_near_copy_goes_with_its_other_lines(spark):
+def test_what_is_left_of_a_near_copy_goes_but_a_short_text_with_a_banner_stays(spark):
     rng = random.Random(10)
-    original, banner, own = prose(rng, 6), prose(rng, 1), prose(rng, 6)
-    texts = [f"{original}\n{banner}", f"{original}\n{prose(rng, 1)}", f"{own}\n{banner}"]
+    original, banner = prose(rng, 6), prose(rng, 1)
+    texts = [f"{original}\n{banner}", f"{original}\n{prose(rng, 1)}", f"Short.\n{banner}"]
     docs = table(spark, "doc_id long, text string", list(enumerate(texts)))
     left = corpus_pipeline.deduplicate_lines(spark, docs, "")
-    assert dict(left.select("doc_id", "text").collect()) == {0: texts[0], 2: own}
+    assert dict(left.select("doc_id", "text").collect()) == {0: texts[0], 2: "Short."}
 
 
 def test_earlier_result_columns_are_replaced(spark):
@@ -74,19 +75,14 @@ def test_earlier_result_columns_are_replaced(spark):
     assert found.collect() == [(1, "to", 1, Tokenizer.from_file(path).encode("to").ids, 0, [1, 1])]
 
 
-def test_the_filtering_queries_judge_every_row_and_reject_some(spark, data_dir, duck):
-    checks = {
-        queries.embedding_duplicates: ("embeddings", "NOT kept"),
-        queries.deduplicated_lines: ("documents", "lines_removed > 0"),
-        queries.document_quality: ("documents", "NOT kept"),
-    }
-
-    def check(job, source: str, is_rejected: str) -> None:
-        n_rows, n_rejected = job(spark, data_dir).selectExpr("count(*)", f"count_if({is_rejected})").first()
-        assert [(n_rows,)] == duck.sql(f"SELECT count(*) FROM {source}").fetchall()
-        assert 0 < n_rejected < 0.6 * n_rows
-
-    run_together(spark, {job.__name__: partial(check, job, *more) for job, more in checks.items()})
+@pytest.mark.parametrize(
+    ("job", "is_flawed"),
+    [(queries.deduplicated_lines, "lines_removed > 0"), (queries.document_quality, "NOT kept")],
+)
+def test_the_filtering_queries_judge_every_row_and_fault_some(spark, data_dir, duck, job, is_flawed):
+    n_rows, n_flawed = job(spark, data_dir).selectExpr("count(*)", f"count_if({is_flawed})").first()
+    assert [(n_rows,)] == duck.sql("SELECT count(*) FROM documents").fetchall()
+    assert 0.1 * n_rows < n_flawed < 0.6 * n_rows
 
 
 def test_later_stages_accept_rows_that_earlier_ones_would_drop(spark):

@@ -88,6 +88,13 @@ def test_cells_that_are_ruled_out_hold_no_partner(spark, threshold):
     assert found["n_links"].to_pylist() == ((vectors @ vectors.T >= threshold).sum(axis=1) - 1).tolist()
 
 
+def test_embedding_duplicates_have_the_links_of_all_pairs(spark, data_dir, duck):
+    links = """SELECT a.vec_id, count_if(list_cosine_similarity(a.embedding, b.embedding) >= 0.9) - 1
+        FROM embeddings a, embeddings b GROUP BY ALL"""
+    found = queries.embedding_duplicates(spark, data_dir).select("vec_id", "n_links")
+    assert dict(found.collect()) == dict(duck.sql(links).fetchall())
+
+
 def test_embedding_neighbours_equal_their_sql(spark, data_dir, duck):
     expected = pa.table(duck.sql(queries.EMBEDDING_NEIGHBOURS_SQL))
     assert_same_rows(queries.embedding_neighbours(spark, data_dir).toArrow(), expected)

@@ -13,6 +13,10 @@ from tractmark.functions.basics import evaluated_once, named, with_columns
 from tractmark.llm.minhash import Turn, shared_keys, sign, similarity_classes
 from tractmark.llm.shingles import Shingles, character_shingles
 from tractmark.llm.tables import DOCUMENT_KEY, Workspace, attach, keyed_texts, may_occur_in, packed, unpacked
+from tractmark.operators.joins import lookup
+
+_OTHER_LINES = "transform(array_except(sequence(0, size(lines) - 1), removed), line_no -> lines[line_no])"
+_CLEANED = rf"if(removed IS NULL, row.text, array_join({_OTHER_LINES}, '\n'))"
 
 
 @dataclass(frozen=True)
@@ -68,16 +72,52 @@ def remove_duplicate_lines(
     rows are one document and get the same result. Other columns pass through, except that an earlier
     ``lines_removed`` is replaced. No rows give no rows.
     """
-    texts, lines = keyed_texts(documents), _Lines(shingle_chars)
     with Workspace(documents.sparkSession) as workspace:
-        signed = workspace.stage(sign(texts, lines, bands))
-        later = similarity_classes(texts, signed, lines, bands, threshold, workspace).where("item != first")
+        later = _later_lines(keyed_texts(documents), _Lines(shingle_chars), threshold, bands, workspace)
         removals = workspace.keep(later.groupBy("item.doc").agg(*named(removed="collect_set(item.line_no)")))
-    rows = attach(packed(documents), removals, "doc")
-    rows = with_columns(rows, lines=evaluated_once(r"if(removed IS NULL, NULL, split(row.text, '\n'))"))
-    remaining = "transform(array_except(sequence(0, size(lines) - 1), removed), line_no -> lines[line_no])"
-    return unpacked(
-        rows,
-        text=F.expr(rf"if(removed IS NULL, row.text, array_join({remaining}, '\n'))"),
-        lines_removed=F.expr("if(removed IS NULL, 0, size(removed))"),
+    n_removed = F.expr("if(removed IS NULL, 0, size(removed))")
+    return unpacked(_with_lines(documents, removals), text=F.expr(_CLEANED), lines_removed=n_removed)
+
+
+def remove_duplicate_lines_and_fragments(
+    documents: DataFrame,
+    copy_share: float = 0.5,
+    shingle_chars: int = 5,
+    threshold: float = 0.8,
+    bands: Bands = Bands(),
+) -> DataFrame:
+    """Cut lines as :func:`remove_duplicate_lines` does, and drop the rows left blank or as a fragment.
+
+    A text is a fragment of a near copy if the lines that it lost to one earlier document are more than
+    ``copy_share`` of the bytes of both. A short text that only loses boilerplate stays. No column is added.
+    """
+    texts = keyed_texts(documents)
+    sizes = texts.selectExpr("doc AS origin", "octet_length(text) AS size").distinct()
+    listed = named(
+        removed="flatten(collect_list(lost))",
+        origins="collect_list(struct(size, lost)) FILTER (WHERE origin != doc)",
     )
+    with Workspace(documents.sparkSession) as workspace:
+        later = _later_lines(texts, _Lines(shingle_chars), threshold, bands, workspace)
+        by_origin = later.groupBy(*named(doc="item.doc", origin="first.doc"))
+        losses = workspace.stage(by_origin.agg(*named(lost="collect_set(item.line_no)")))
+        removals = workspace.keep(lookup(losses, sizes, "origin", "doc").groupBy("doc").agg(*listed))
+    lost_bytes = "reduce(origin.lost, 0L, (total, line_no) -> total + octet_length(lines[line_no]))"
+    longer = "greatest(origin.size, octet_length(row.text))"
+    is_fragment = f"exists(origins, origin -> {lost_bytes} > {copy_share!r}D * {longer})"
+    rows = with_columns(_with_lines(documents, removals), text=evaluated_once(_CLEANED))
+    left = rows.where(rf"removed IS NULL OR text RLIKE '\\S' AND NOT {is_fragment}")
+    return unpacked(left, text=F.col("text"))
+
+
+def _later_lines(
+    texts: DataFrame, lines: _Lines, threshold: float, bands: Bands, workspace: Workspace
+) -> DataFrame:
+    """Each line, as ``item``, that is like an earlier one, with the ``first`` of its group."""
+    signed = workspace.stage(sign(texts, lines, bands))
+    return similarity_classes(texts, signed, lines, bands, threshold, workspace).where("item != first")
+
+
+def _with_lines(documents: DataFrame, removals: DataFrame) -> DataFrame:
+    rows = attach(packed(documents), removals, "doc")
+    return with_columns(rows, lines=evaluated_once(r"if(removed IS NULL, NULL, split(row.text, '\n'))"))
