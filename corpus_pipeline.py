@@ -12,13 +12,12 @@ from contextlib import ExitStack
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tractmark.functions.basics import evaluated_once, with_columns
 from tractmark.llm import bpe
-from tractmark.llm.line_duplicates import remove_duplicate_lines
+from tractmark.llm.line_duplicates import remove_duplicate_lines_and_fragments
 from tractmark.llm.near_duplicates import drop_near_duplicates
 from tractmark.llm.quality import drop_low_quality
 from tractmark.llm.queries import WORD_TOKENIZER, read_table, source_curriculum
-from tractmark.llm.tables import Workspace, unpacked, with_row_numbers
+from tractmark.llm.tables import Workspace, with_row_numbers
 from tractmark.llm.tokenizer import SharedTokenizer, tokenizer_path
 
 
@@ -27,20 +26,14 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return drop_low_quality(docs, read_table(spark, sf_dir, "labels"))
 
 
-def deduplicate_lines(
-    spark: SparkSession, docs: DataFrame, sf_dir: str, least_share: float = 0.5
-) -> DataFrame:
+def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut recurring lines and update ``n_chars``.
 
-    A document goes if this leaves it blank, or with less than ``least_share`` of its bytes: what remains
-    of a near copy is a fragment that the next stage could no longer recognise.
+    A document goes if it is left blank, or as a fragment of a near copy, which the next stage could
+    no longer recognise.
     """
-    cleaned = remove_duplicate_lines(docs.select("doc_id", "text", F.struct("*").alias("row")))
-    cleaned = with_columns(cleaned, text=evaluated_once("text"))
-    keeps_enough = F.octet_length("text") >= least_share * F.octet_length("row.text")
-    left = cleaned.where((F.col("lines_removed") == 0) | keeps_enough & F.col("text").rlike(r"\S"))
-    sizes = {"n_chars": F.length("text").cast("long")} if "n_chars" in docs.columns else {}
-    return unpacked(left, text=F.col("text"), **sizes)
+    left = remove_duplicate_lines_and_fragments(docs, copy_share=0.5)
+    return left.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else left
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
