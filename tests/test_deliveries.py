@@ -82,7 +82,7 @@ def test_the_tables_and_reports_equal_those_of_a_full_rebuild(spark, data_dir, e
     assert_same_rows(store.read("best_available").select(*chosen.column_names).toArrow(), chosen)
     for report in ("qc_counts", "match_rate", "class_scorecard", "best_available_report"):
         assert_same_rows(store.read(report).toArrow(), anew.table(report))
-    asked = anew.query("SELECT location_id FROM actions WHERE action = 'geocoded'")
+    asked = expected.query("SELECT location_id FROM delivery_actions WHERE action = 'geocoded'")
     assert_same_rows(store.read("delivery_replies").select("location_id").distinct().toArrow(), asked)
 
 
