@@ -1,5 +1,7 @@
 """Loading locations, buildings, boundaries and lookups from the forms they are delivered in."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tractmark.plans import updates
@@ -7,7 +9,8 @@ from tractmark.plans.locations import footprint_locations
 from tractmark.plans.study import Study
 from tractmark.schemas import LOCATIONS
 from tractmark.sources import boundary_layers, footprints, location_csv, shapefiles
-from tractmark.sources.csv_files import RECORD_KEY
+from tractmark.sources.csv_dialect import Dialect
+from tractmark.sources.csv_files import RECORD_KEY, stopping_at_problems
 from tractmark.sources.inputs import InputFolder
 from tractmark.sources.ruca import ruca_lookup
 from tractmark.sources.scratch import stage
@@ -20,16 +23,21 @@ def load_address_file(
     output_dir: str | None = None,
     name: str = "locations.csv",
     strict: bool = True,
+    delimiter: str = ",",
+    encoding: str = "UTF-8",
+    decimal_mark: str = ".",
+    headers: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Load a CSV file of addresses, or a folder of them, whose quoted values may span lines.
 
-    Writes ``locations``. A record that cannot be read stops the job and leaves the earlier table.
-    Unless ``strict``, it goes to ``address_quarantine`` instead, with its place and the reason.
+    Writes ``locations``. A record that cannot be read, or that repeats an id, stops the job and leaves
+    the earlier table. Unless ``strict``, it goes to ``address_quarantine`` instead, with its place and
+    the reason. ``headers`` says what the file calls a column, as in ``{"latitude": "Y"}``.
     """
-    store, path = TableStore(spark, output_dir), f"{input_dir}/{name}"
+    store, dialect = TableStore(spark, output_dir), Dialect(delimiter, encoding, decimal_mark)
+    records = location_csv.read_address_records(spark, f"{input_dir}/{name}", dialect, headers)
     if strict:
-        return store.write("locations", location_csv.read_locations_csv(spark, path))
-    records = stage(location_csv.read_address_records(spark, path))
+        return store.write("locations", stopping_at_problems(records).select(*LOCATIONS.names))
     unreadable = records.where("problem IS NOT NULL").selectExpr(*RECORD_KEY, "text", "problem AS reason")
     store.write("address_quarantine", unreadable)
     return store.write("locations", records.where("problem IS NULL").select(*LOCATIONS.names))

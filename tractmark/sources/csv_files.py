@@ -15,57 +15,63 @@ from pyspark.sql import functions as F
 
 from tractmark.functions.basics import Sql, array, evaluated_once, named, quoted, struct, with_columns
 from tractmark.operators.joins import broadcast_if_small
+from tractmark.sources.csv_dialect import STANDARD, Dialect
 from tractmark.sources.errors import InputError
 from tractmark.sources.scratch import stage
 
 # Each wanted name, in lower case, with any other headers that it may have.
 Columns = Mapping[str, Sequence[str]]
 
-# A quote opens a value only at the start of a field. Anywhere else it is an ordinary character.
-FIELD = r'(?: *+"[^"]*+(?:""[^"]*+)*+"| *+(?!"))[^,]*+'
-QUOTES_CLOSED = rf"^{FIELD}(?:,{FIELD})*+\z"
-
 RECORD_KEY = ["file", "record_no"]
 MAX_RECORD_LINES = 10_000
 
 
 def read_csv(
-    spark: SparkSession, path: str, columns: Columns, max_record_lines: int = MAX_RECORD_LINES
+    spark: SparkSession,
+    path: str,
+    columns: Columns,
+    dialect: Dialect = STANDARD,
+    max_record_lines: int = MAX_RECORD_LINES,
 ) -> DataFrame:
     """The ``columns`` of a file, or of a folder of them, as :func:`with_values` finds them.
 
     A record that does not fit its header stops the job that reads it.
     """
-    records = with_values(read_records(spark, path, max_record_lines), path, columns)
+    records = with_values(read_records(spark, path, dialect, max_record_lines), path, columns, dialect)
     return stopping_at_problems(records).select("values.*")
 
 
-def read_records(spark: SparkSession, path: str, max_record_lines: int = MAX_RECORD_LINES) -> DataFrame:
-    """The ``text`` of every record in UTF-8 files, with its ``file`` and its ``record_no`` from 0.
+def read_records(
+    spark: SparkSession, path: str, dialect: Dialect = STANDARD, max_record_lines: int = MAX_RECORD_LINES
+) -> DataFrame:
+    """The ``text`` of every record, with its ``file`` and its ``record_no`` from 0.
 
-    Lines end in LF or CRLF, and blank ones between records are skipped. Raises :class:`InputError`
-    if a quote stays open for more than ``max_record_lines``.
+    Lines end in LF or CRLF, and blank ones between records are skipped. A record ``is_garbled`` if it
+    has bytes that its encoding does not allow. Raises :class:`InputError` if a quote stays open for
+    more than ``max_record_lines``.
     """
-    lines = _lines_with_records(spark, path)
+    lines = _lines_with_records(spark, path, dialect)
     spanning = lines.where("NOT is_whole").groupBy(*RECORD_KEY)
     if runaway := spanning.count().where(f"count > {max_record_lines}").first():
         raise InputError(f"record {runaway.record_no} of {runaway.file} has a quote that is not closed")
     in_order = "sort_array(collect_list(struct(block, serial, text))).text"
-    joined = spanning.agg(*named(text=rf"array_join({in_order}, '\n')"))
+    joined = spanning.agg(*named(text=rf"array_join({in_order}, '\n')", is_garbled="bool_or(is_garbled)"))
     records = lines.where("is_whole AND NOT is_blank").select(*joined.columns).union(joined)
     return with_columns(records, text=r"trim(TRAILING '\r' FROM text)")
 
 
-def with_values(records: DataFrame, path: str, columns: Columns) -> DataFrame:
+def with_values(records: DataFrame, path: str, columns: Columns, dialect: Dialect = STANDARD) -> DataFrame:
     """The records below the headers, with their ``values`` as text and a ``problem`` if they do not fit.
 
     Every file has a header of its own, in any order and case; one that lacks a column raises
     :class:`InputError`. Values lose their surrounding spaces, and are null if then empty or ``NA``.
     """
-    fields = f"regexp_extract_all(text || ',.,', {quoted(rf'\G({FIELD}),')})"
+    one_more = quoted(f"{dialect.delimiter}.{dialect.delimiter}")
+    fields = f"regexp_extract_all(text || {one_more}, {quoted(rf'\G({dialect.field}){dialect.separator}')})"
     headers = _headers(with_columns(records.where("record_no = 0"), fields=fields), path, columns)
     # Matching stops at an open quote, and then misses the field that was added after the last.
     problem = """CASE
+        WHEN is_garbled THEN 'bad_encoding'
         WHEN length(array_join(fields, ',')) <= length(text) THEN 'open_quote'
         WHEN size(fields) != size(header) THEN 'wrong_field_count'
     END"""
@@ -86,17 +92,18 @@ def stopping_at_problems(records: DataFrame) -> DataFrame:
     return records.where(f"if(problem IS NULL, true, raise_error({complaint}))")
 
 
-def _lines_with_records(spark: SparkSession, path: str) -> DataFrame:
+def _lines_with_records(spark: SparkSession, path: str, dialect: Dialect) -> DataFrame:
     """Every line with its ``record_no`` in its file, from 0, and whether it ``is_whole``."""
     files = spark.read.text(path, lineSep="\n")
     about_lines = named(
         file="_metadata.file_path",
         block="_metadata.file_block_start",
         serial="monotonically_increasing_id()",
-        text="value",
-        is_blank=r"trim(BOTH ' \r' FROM value) = ''",
-        opens=f"NOT value RLIKE {quoted(QUOTES_CLOSED)}",
-        stays_open=f"""NOT ('"' || value) RLIKE {quoted(QUOTES_CLOSED)}""",
+        text=dialect.decoded("value"),
+        is_garbled=dialect.is_garbled("value"),
+        is_blank=r"trim(BOTH ' \r' FROM text) = ''",
+        opens=f"NOT text RLIKE {quoted(dialect.quotes_closed)}",
+        stays_open=f"""NOT ('"' || text) RLIKE {quoted(dialect.quotes_closed)}""",
     )
     both = F.arrow_udf(_follow_quotes, "inside_0 boolean, ended_0 long, inside_1 boolean, ended_1 long")
     cases = both(F.struct(F.xxhash64("file", "block"), "opens", "stays_open", "is_blank"))
@@ -123,7 +130,7 @@ def _lines_with_records(spark: SparkSession, path: str) -> DataFrame:
         is_whole="NOT (opens OR if(starts_open, inside_1, inside_0))",
     )
     placed = lines.join(broadcast_if_small(blocks), ["file", "block"])
-    return placed.select("file", "block", "serial", "text", *resolved)
+    return placed.select("file", "block", "serial", "text", "is_garbled", "is_blank", *resolved)
 
 
 def _follow_quotes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

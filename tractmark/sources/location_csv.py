@@ -1,12 +1,18 @@
 """Locations as CSV: whole address files, and deliveries with one record per line."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tractmark.functions.basics import named, quoted, with_columns
 from tractmark.functions.text import blank_to_null, decimal_number
+from tractmark.operators.joins import with_group_values
 from tractmark.schemas import DOUBLE, LOCATIONS, STRING, record
-from tractmark.sources.csv_files import FIELD, QUOTES_CLOSED, read_records, stopping_at_problems, with_values
+from tractmark.sources.csv_dialect import STANDARD, Dialect
+from tractmark.sources.csv_files import RECORD_KEY, read_records, stopping_at_problems, with_values
+from tractmark.sources.errors import InputError
+from tractmark.sources.scratch import stage
 
 LINE_KEY = ["file_name", "line_no"]
 # Later exports override earlier ones; within one export time, later files and lines do.
@@ -15,30 +21,39 @@ DELIVERY_ORDER = ["exported_at", "file_name", "line_no"]
 CSV_OPTIONS = {"escape": '"', "nullValue": "NA", "ignoreLeadingWhiteSpace": "true"}
 
 _AS_TEXT = record(**dict.fromkeys(LOCATIONS.names, STRING))
-_ALL_FIELDS = rf"^{FIELD}(?:,{FIELD}){{{len(LOCATIONS) - 1}}}\z"
+_ALL_FIELDS = rf"^{STANDARD.field}(?:,{STANDARD.field}){{{len(LOCATIONS) - 1}}}\z"
 _INTEGER = r"^[+-]?[0-9]+\z"
 _KEY = f"if(location_id RLIKE {quoted(_INTEGER)}, try_cast(location_id AS BIGINT), NULL)"
 _COORDINATES = {field.name: decimal_number(field.name) for field in LOCATIONS if field.dataType == DOUBLE}
 
 
-def read_address_records(spark: SparkSession, path: str) -> DataFrame:
+def read_address_records(
+    spark: SparkSession, path: str, dialect: Dialect = STANDARD, headers: Mapping[str, str] | None = None
+) -> DataFrame:
     """Each record of an address file, or of a folder of them, with the typed location columns.
 
-    Its ``problem`` is null if it can be read. A coordinate that is no finite number becomes null.
+    Its ``problem`` is null if it can be read and no earlier such record has its id. A coordinate that
+    is no finite number becomes null. ``headers`` gives, by column, another header that it may have.
     """
+    others = {name: [header.strip().lower()] for name, header in (headers or {}).items()}
+    if unknown := sorted(others.keys() - LOCATIONS.names):
+        raise InputError(f"locations have no column {', '.join(unknown)}")
+    columns = {name: others.get(name, ()) for name in LOCATIONS.names}
+    pointed = {name: dialect.with_decimal_point(name) for name in _COORDINATES}
     finite = {name: f"if(abs({name}) < double('inf'), {name}, NULL)" for name in _COORDINATES}
     problem = "coalesce(problem, if(location_id IS NULL, 'bad_location_id', NULL))"
-    return (
-        with_values(read_records(spark, path), path, dict.fromkeys(LOCATIONS.names, ()))
-        .select("*", "values.*")
-        .drop("values")
+    records = (
+        with_values(read_records(spark, path, dialect), path, columns, dialect)
+        .select(*RECORD_KEY, "text", "problem", "values.*")
+        .transform(with_columns, **pointed)
         .transform(with_columns, location_id=_KEY, **_COORDINATES)
         .transform(with_columns, problem=problem, **finite)
     )
+    return _with_repeats_marked(stage(records))
 
 
 def read_locations_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The locations in :func:`read_address_records`. A record that cannot be read stops the job."""
+    """The locations in :func:`read_address_records`. A record with a problem stops the job."""
     return stopping_at_problems(read_address_records(spark, path)).select(*LOCATIONS.names)
 
 
@@ -51,7 +66,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     cleaned = {name: f"nullif({blank_to_null(f'fields.{name}')}, 'NA')" for name in LOCATIONS.names}
     problem = f"""CASE
         WHEN line RLIKE {quoted(_ALL_FIELDS)} THEN if(location_id IS NULL, 'bad_location_id', NULL)
-        WHEN line RLIKE {quoted(QUOTES_CLOSED)} THEN 'wrong_field_count'
+        WHEN line RLIKE {quoted(STANDARD.quotes_closed)} THEN 'wrong_field_count'
         ELSE 'open_quote'
     END"""
     return (
@@ -71,3 +86,13 @@ def good_lines(parsed: DataFrame) -> DataFrame:
 def bad_lines(parsed: DataFrame, *others: str) -> DataFrame:
     """The other lines as they came, each with its ``reason`` and any ``others`` of its columns."""
     return parsed.where("problem IS NOT NULL").selectExpr(*LINE_KEY, "line", "problem AS reason", *others)
+
+
+def _with_repeats_marked(records: DataFrame) -> DataFrame:
+    """A repeated id would multiply rows in every later join. Unless there is one, only ids are shuffled."""
+    sound, place = records.where("problem IS NULL"), ", ".join(RECORD_KEY)
+    if sound.groupBy("location_id").count().where("count > 1").isEmpty():
+        return records
+    judged = with_group_values(sound, ["location_id"], place, earliest=f"min(struct({place}))")
+    marked = with_columns(judged, problem=f"if(struct({place}) > earliest, 'repeated_location_id', NULL)")
+    return marked.drop("earliest").unionByName(records.where("problem IS NOT NULL"))
