@@ -16,6 +16,7 @@ from tests.builders import by_key, frame, rows_of
 from tests.llm.corpus import documents
 from tractmark.llm import queries
 from tractmark.llm.identifiers import KINDS, find_mentions
+from tractmark.llm.protected_names import ProtectedNames
 from tractmark.llm.sanitise import revealing_terms, sanitised_text, with_private_spans
 
 PLAIN_PATTERNS = {
@@ -114,6 +115,40 @@ def test_revealing_terms_are_generalised_or_removed_and_clean_texts_stay(spark,
     assert clean[457] == "Only once near [PHONE], quaintly."
 
 
+def protected_names(spark, *rows: tuple, **limits: int) -> ProtectedNames:
+    return ProtectedNames(frame(spark, list(rows), "name string, kind string, entity string"), **limits)
+
+
+def test_protected_names_are_the_leftmost_longest_matches_of_a_plain_pattern(spark):
+    rng, spellings = random.Random(8), ["a b é a", "b b b", "é a", "a b", "ab", "é"]
+    odd = [(None, "x", "x"), ("b", None, "x"), ("?", "x", None), ("AB", "y", None)]
+    protected = protected_names(spark, *((name, "x", None) for name in spellings), *odd)
+    texts = ["".join(rng.choices([*"abéAÉ", " ", " ", "-", "\n😀"], k=rng.randint(0, 40))) for _ in range(900)]
+    pattern = re.compile(rf"\b(?:{'|'.join(spellings)})\b".replace(" ", r"\W+"), re.IGNORECASE)
+    plain = [(row, "x", *match.span()) for row, text in enumerate(texts) for match in pattern.finditer(text)]
+    assert [(row, *mention[:3]) for row, mention in protected.find(pa.array(texts))] == plain != []
+    assert not list(protected_names(spark).find(pa.array(texts)))
+    with pytest.raises(ValueError, match="too many"):
+        protected_names(spark, ("a" * 200, "x", None), max_bytes=200)
+
+
+def test_the_names_of_one_entity_pool_their_evidence_against_a_term(spark):
+    rng = random.Random(4)
+    texts = [among_filler(rng, name, "Zolvex") for name in ("grey\nFever", "GFV")]
+    texts += [among_filler(rng, "fever", "grey", "aspirin", *FILLER) for _ in range(100)]
+    given_rows = documents(spark, [*enumerate(texts), (200, None), (201, "")])
+    taxonomy = frame(spark, [("zolvex", ["drug"]), ("aspirin", ["drug"])], "term string, broader array<string>")
+
+    def cleaned(entity: str | None) -> list[str]:
+        protected = protected_names(spark, ("Grey fever", "disease", entity), ("gfv", "disease", entity))
+        marked = with_private_spans(given_rows, taxonomy=taxonomy, protected=protected)
+        return [text for _, text in rows_of(marked.select("doc_id", sanitised_text()))]
+
+    masked = [re.sub("grey\nFever|GFV", "[DISEASE]", text) for text in texts]
+    assert cleaned(None) == [*masked, None, ""]
+    assert cleaned("D17") == [*(text.replace("Zolvex", "drug") for text in masked), None, ""]
+
+
 def test_odd_rows_keep_their_columns(spark):
     long_text = "é " * 1_500_000 + "a@b.c"
     overlapping = "😀 +1 10.20.30.40 or 4111-1111-1111-1111"

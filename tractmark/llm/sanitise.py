@@ -1,9 +1,10 @@
 """Masking personal data, and the terms from which it could be guessed again (Sánchez and Batet, 2016).
 
-Every identifier in the corpus is a protected entity. Let p(c) be the chance that a term picked from
-the corpus stands near entity c, and p(c | t) the same once the term is known to be t. Then t reveals
-log p(c | t) / p(c) of the -log p(c) that it takes to single c out, and that share is its *disclosure*.
-A surname that keeps to one e-mail address discloses all of it; "the" discloses nothing.
+Every identifier in the corpus is a protected entity, and so is whatever the caller protects by name.
+Let p(c) be the chance that a term picked from the corpus stands near entity c, and p(c | t) the same
+once the term is known to be t. Then t reveals log p(c | t) / p(c) of the -log p(c) that it takes to
+single c out, and that share is its *disclosure*. A surname that keeps to one e-mail address discloses
+all of it, as does a drug that is given for one disease only; "the" discloses nothing.
 
 A term over the threshold gives way to its nearest generalisation that is under it, or else is removed.
 """
@@ -21,9 +22,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tractmark.functions.basics import named, with_columns
-from tractmark.llm.batches import as_bytes, cut, flatten, over_texts, sliced
+from tractmark.llm.batches import as_bytes, over_texts, sliced
 from tractmark.llm.identifiers import Mention, find_mentions
+from tractmark.llm.protected_names import ProtectedNames
 from tractmark.llm.tables import DOCUMENT_KEY, Workspace, attach, keyed_texts, packed, unpacked
+from tractmark.llm.terms import Terms
 from tractmark.operators.joins import lookup
 
 REVEALING_TERM = "term"
@@ -40,18 +43,20 @@ def with_private_spans(
     window: int = 12,
     min_support: int = 2,
     taxonomy: DataFrame | None = None,
+    protected: ProtectedNames | None = None,
 ) -> DataFrame:
     """Add or replace ``spans``: each text's identifiers and its :func:`revealing_terms`, in text order.
 
     A span has a ``start`` and an exclusive ``end`` in code points, a ``kind`` and a ``replacement``.
     Identifiers of different kinds may overlap. Terms never overlap them, and never displace one.
+    The ``protected`` names count as identifiers of their own kinds.
 
     Whole texts are read, however long. Null and empty texts have no spans, repeated rows stay and
     get the same spans, other columns are kept whatever their names, and no rows give no rows.
     """
     with Workspace(documents.sparkSession) as workspace:
-        terms = revealing_terms(documents, threshold, window, min_support, taxonomy)
-        spot = partial(_spotted, sieve=_sieve(terms))
+        terms = revealing_terms(documents, threshold, window, min_support, taxonomy, protected)
+        spot = partial(_spotted, sieve=_sieve(terms), protected=protected)
         schema = f"doc {DOCUMENT_KEY}, start long, end long, kind string, term string"
         spotted = workspace.stage(keyed_texts(documents).mapInArrow(spot, schema))
         identifiers = with_columns(spotted.where("term IS NULL"), replacement="'[' || upper(kind) || ']'")
@@ -79,6 +84,7 @@ def revealing_terms(
     window: int = 12,
     min_support: int = 2,
     taxonomy: DataFrame | None = None,
+    protected: ProtectedNames | None = None,
 ) -> DataFrame:
     """Each ``term`` whose ``disclosure`` of some entity is at least ``threshold``, and its ``replacement``.
 
@@ -92,7 +98,7 @@ def revealing_terms(
     """
     texts = keyed_texts(documents).select("text")
     with Workspace(documents.sparkSession) as workspace:
-        find = partial(_terms_near_mentions, window=window)
+        find = partial(_terms_near_mentions, window=window, protected=protected)
         near = texts.mapInArrow(find, "entity long, term string, before string, after string")
         wordings = near.groupBy("entity", "term", F.xxhash64("before", "after")).count()
         pairs = wordings.groupBy("entity", "term").agg(*named(n_near="sum(count)", n_wordings="count(*)"))
@@ -146,52 +152,27 @@ def _disclosures(
     return counted.select("term", *named(disclosure=f"1 - try_divide(ln({posterior}), ln({prior}))"))
 
 
-class _Terms:
-    """The terms of some texts in order: each one's ``index`` among ``distinct`` terms, and its place."""
-
-    def __init__(self, texts: pa.Array):
-        data, offsets = flatten(texts)
-        characters = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), "<U1")
-        byte_of = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
-        self._text_starts = np.searchsorted(byte_of, offsets)
-        in_term = np.strings.isalnum(characters)
-        joined = np.zeros(len(characters) + 1, bool)
-        joined[1:-1] = in_term[:-1] & in_term[1:]
-        joined[self._text_starts] = False
-        self._starts = np.flatnonzero(in_term & ~joined[:-1])
-        self._ends = np.flatnonzero(in_term & ~joined[1:]) + 1
-        edges = byte_of[np.append(0, np.column_stack([self._starts, self._ends]))]
-        spellings = cut(data, edges).take(np.arange(1, len(edges), 2)).dictionary_encode()
-        lowered = pc.utf8_lower(spellings.dictionary.cast(pa.string())).dictionary_encode()
-        self.distinct, self.index = lowered.dictionary, lowered.indices.take(spellings.indices).to_numpy()
-        self._firsts = np.searchsorted(self._starts, self._text_starts)
-
-    def of_text(self, row: int) -> range:
-        return range(*self._firsts[row : row + 2])
-
-    def overlapping(self, row: int, mention: Mention) -> range:
-        start, end = self._text_starts[row] + (mention.start, mention.end)
-        return range(self._ends.searchsorted(start, "right"), self._starts.searchsorted(end))
-
-    def places(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The row of each of these terms, and its start and end in that text."""
-        rows = np.searchsorted(self._firsts, terms, "right") - 1
-        origins = self._text_starts[rows]
-        return rows, self._starts[terms] - origins, self._ends[terms] - origins
-
-
 def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in sliced(batches, _COUNTED_BYTES):
-        terms = _Terms(batch["text"])
+        terms = Terms(batch["text"])
         yield pa.record_batch({"term": terms.distinct, "n": np.bincount(terms.index)})
 
 
-def _terms_near_mentions(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+def _mentions(texts: pa.Array, protected: ProtectedNames | None) -> dict[int, list[Mention]]:
+    found = find_mentions(texts)
+    for row, mention in protected.find(texts) if protected else ():
+        found.setdefault(row, []).append(mention)
+    return found
+
+
+def _terms_near_mentions(
+    batches: Iterator[pa.RecordBatch], window: int, protected: ProtectedNames | None
+) -> Iterator[pa.RecordBatch]:
     """A row for each entity and each place near it. Entities travel as hashes."""
     for batch in sliced(batches):
-        if not (mentions := find_mentions(batch["text"])):
+        if not (mentions := _mentions(batch["text"], protected)):
             continue
-        terms, near = _Terms(batch["text"].take(list(mentions))), set()
+        terms, near = Terms(batch["text"].take(list(mentions))), set()
         for row, found in enumerate(mentions.values()):
             text = terms.of_text(row)
             for mention in found:
@@ -213,14 +194,17 @@ def _sieve(terms: DataFrame) -> Broadcast:
     return terms.sparkSession.sparkContext.broadcast(words)
 
 
-def _spotted(batches: Iterator[pa.RecordBatch], sieve: Broadcast) -> Iterator[pa.RecordBatch]:
+def _spotted(
+    batches: Iterator[pa.RecordBatch], sieve: Broadcast, protected: ProtectedNames | None
+) -> Iterator[pa.RecordBatch]:
     """Every mention, and every term outside them that passes the sieve."""
     names, words = ["doc", "start", "end", "kind", "term"], sieve.value
     for batch in sliced(batches, _COUNTED_BYTES):
-        terms = _Terms(batch["text"])
+        terms = Terms(batch["text"])
         checksums = np.fromiter(map(zlib.crc32, as_bytes(terms.distinct)), np.int64)
         suspect = (words[checksums // 64 % len(words)] >> checksums % 64 & 1).astype(bool)[terms.index]
-        mentions = [(row, each) for row, found in find_mentions(batch["text"]).items() for each in found]
+        by_row = _mentions(batch["text"], protected)
+        mentions = [(row, each) for row, found in by_row.items() for each in found]
         for row, mention in mentions:
             suspect[terms.overlapping(row, mention)] = False
         if mentions:
