@@ -137,7 +137,8 @@ def test_the_names_of_one_entity_pool_their_evidence_against_a_term(spark):
     texts = [among_filler(rng, name, "Zolvex") for name in ("grey\nFever", "GFV")]
     texts += [among_filler(rng, "fever", "grey", "aspirin", *FILLER) for _ in range(100)]
     given_rows = documents(spark, [*enumerate(texts), (200, None), (201, "")])
-    taxonomy = frame(spark, [("zolvex", ["drug"]), ("aspirin", ["drug"])], "term string, broader array<string>")
+    drugs = [("zolvex", ["drug"]), ("aspirin", ["drug"])]
+    taxonomy = frame(spark, drugs, "term string, broader array<string>")
 
     def cleaned(entity: str | None) -> list[str]:
         protected = protected_names(spark, ("Grey fever", "disease", entity), ("gfv", "disease", entity))
