@@ -55,6 +55,19 @@ def test_codes_spare_most_rows_of_a_clustered_block_their_scores():
     assert block.n_scored < 0.05 * 40 * 4_000
 
 
+@settings(deadline=None, max_examples=200)
+@given(st.integers(0, 2**32), st.sampled_from([1, 2**11, 2**12, 2**14]), st.integers(1, 5), st.integers(1, 4))
+def test_a_block_gives_the_first_rows_of_any_bands_on_both_sides_of_32_bits(seed, size, n_bands, k):
+    rng, coder = np.random.default_rng(seed), IntervalCodes(8)
+    ids, vectors, allowed = rng.permutation(700), size * rng.integers(-5, 6, (700, 8)), rng.random(700) < 0.9
+    scores = vectors @ vectors[0]
+    bands = np.column_stack([np.arange(n_bands), np.sort(rng.choice(scores, (n_bands, 2)))])
+    ranked = sorted(zip(ids[allowed], scores[allowed]), key=lambda row: (-row[1], row[0]))
+    plain = [[[band, *row] for row in ranked if low <= row[1] <= high][:k] for band, low, high in bands]
+    found = CodedBlock(ids, vectors, coder.encode(vectors), coder).search(vectors[0], allowed, bands, k)
+    assert found.tolist() == sum(plain, [])
+
+
 @pytest.mark.parametrize("block_rows", [8192, 20])
 def test_negatives_are_those_of_brute_force_with_ties_and_a_dominant_label(spark, block_rows):
     rng = np.random.default_rng(1)

@@ -25,7 +25,7 @@ from tractmark.llm.vector_blocks import NearBlocks, away_from_home, search_tiles
 from tractmark.llm.vectors import GREATEST_LONG, LEAST_LONG, count_and_width, first_copies, fixed_point
 from tractmark.operators.joins import broadcast_if_small
 
-_FIRST_SCORED = 64
+_FIRST_SCORED, _BATCH_GROWTH = 256, 32
 _CODED = "vec_id long, label long, vector array<long>, code array<long>, measures array<double>"
 _FOUND = ["query_id", "band", "vec_id", "score"]
 
@@ -141,7 +141,7 @@ class CodedBlock:
     """A block of integer vectors with their codes. ``n_scored`` counts the exact products taken."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, codes: Codes, coder: IntervalCodes):
-        self._ids, self._vectors, self._coder = ids, vectors, coder
+        self._ids, self._vectors, self._narrow, self._coder = ids, vectors, vectors.astype(np.int32), coder
         self._codes = codes._replace(words=np.asfortranarray(codes.words))
         self._lengths = np.hypot(codes.alignments, codes.residuals)
         self.n_scored = 0
@@ -150,33 +150,49 @@ class CodedBlock:
         """Rows of band, id and score: the ``k`` first allowed vectors in each row of band, low and high."""
         estimates, reach = self._coder.intervals(self._codes, anchor)
         least, greatest = (np.clip(estimates + sign * reach, -(2.0**63), 2.0**63) for sign in (-1, 1))
-        floors, ceilings = bands[:, 1:2].copy(), bands[:, 2:]
+        floors, ceilings = bands[:, 1:2], bands[:, 2:]
         waiting, batch = np.flatnonzero(allowed), _FIRST_SCORED
-        ids, scores, chosen = self._ids[:0], self._ids[:0], np.zeros((len(bands), 0), bool)
-        while len(waiting := waiting[((greatest[waiting] >= floors) & (least[waiting] <= ceilings)).any(0)]):
-            waiting = waiting[np.argpartition(-estimates[waiting], min(batch, len(waiting) - 1))]
-            rows, waiting, batch = waiting[:batch], waiting[batch:], 8 * batch
+        ids, scores = self._ids[:0], self._ids[:0]
+        while len(waiting := waiting[_reaching(least[waiting], greatest[waiting], floors, ceilings)]):
+            if len(waiting) > batch:
+                waiting = waiting[np.argpartition(-estimates[waiting], batch)]
+            rows, waiting, batch = waiting[:batch], waiting[batch:], _BATCH_GROWTH * batch
             ids, scores = np.append(ids, self._ids[rows]), np.append(scores, self._scores(rows, anchor))
-            rivals = np.flatnonzero(scores >= floors.min())
-            rivals = rivals[np.lexsort((ids[rivals], ~scores[rivals]))]
+            rivals = _reaching(scores, scores, floors, ceilings)
             ids, scores = ids[rivals], scores[rivals]
-            within = (scores >= floors) & (scores <= ceilings)
-            ranks = within.cumsum(axis=1)
-            chosen = within & (ranks <= k)
-            full, last = np.nonzero(within & (ranks == k))
-            floors[full, 0] = scores[last]
-        band, place = np.nonzero(chosen)
-        return np.column_stack([bands[band, 0], ids[place], scores[place]])
+            if len(scores) >= k:
+                in_band = np.where((scores >= floors) & (scores <= ceilings), scores, floors)
+                floors = np.partition(in_band, -k)[:, [-k]]
+        rivals = _reaching(scores, scores, floors, ceilings)
+        rivals = rivals[np.lexsort((ids[rivals], ~scores[rivals]))]
+        within = (scores[rivals] >= floors) & (scores[rivals] <= ceilings)
+        band, place = np.nonzero(within & (within.cumsum(axis=1) <= k))
+        return np.column_stack([bands[band, 0], ids[rivals[place]], scores[rivals[place]]])
 
     def _scores(self, rows: np.ndarray, anchor: np.ndarray) -> np.ndarray:
+        """Exact products, in the narrowest integers that the Cauchy-Schwarz inequality allows."""
         self.n_scored += len(rows)
+        most = self._lengths[rows] * np.linalg.norm(anchor.astype(float))
+        if most.max() < 2.0**30:
+            return np.einsum("ij,j->i", self._narrow.take(rows, axis=0), anchor.astype(np.int32))
         scores = self._vectors[rows] @ anchor
-        for place in np.flatnonzero(self._lengths[rows] * np.linalg.norm(anchor.astype(float)) >= 2.0**62):
+        for place in np.flatnonzero(most >= 2.0**62):
             exact = sum(map(int.__mul__, self._vectors[rows[place]].tolist(), anchor.tolist()))
             scores[place] = min(max(exact, LEAST_LONG), GREATEST_LONG)
         return scores
 
 
+def _reaching(
+    least: np.ndarray, greatest: np.ndarray, floors: np.ndarray, ceilings: np.ndarray
+) -> np.ndarray:
+    """The places of the intervals that reach into any band."""
+    near = np.flatnonzero((greatest >= floors.min()) & (least <= ceilings.max()))
+    if floors.max() <= ceilings.min():
+        # Bands that share a score leave no gap between them.
+        return near
+    return near[((greatest[near] >= floors) & (least[near] <= ceilings)).any(axis=0)]
+
+
 def _usable(embeddings: DataFrame, scale: int) -> DataFrame:
     vector = fixed_point(F.col("embedding"), scale).alias("vector")
     rows = embeddings.select(F.col("vec_id").cast("long"), F.col("label").cast("long"), vector).dropna()
