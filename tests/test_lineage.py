@@ -23,8 +23,9 @@ from tractmark.plans.strategies import STRATEGIES, resolve_all
 from tractmark.plans.study import Study
 from tractmark.schemas import INPUT_TABLES
 from tractmark.sources.errors import InputError
+from tractmark.sources.inputs import InputFolder, source_states
 from tractmark.sources.files import SharedPath
-from tractmark.sources.lineage import row_digest
+from tractmark.sources.lineage import is_stale, row_digest
 from tractmark.sources.store import TableStore
 
 
@@ -93,8 +94,12 @@ def test_only_the_stages_that_depend_on_a_changed_table_are_rebuilt(spark, tmp_p
     before = {name: store.paths(name) for name in names}
     replace_table(folder, "locations", tables["locations"][::-1])
     replace_table(folder, "degauss_gc", tables["degauss_gc"][1:])
+    announced = source_states(InputFolder(spark, folder), store)
     analytic_tables.rebuild_analytic_tables(spark, folder, output_dir)
     rebuilt = {name for name in names if store.paths(name) != before[name]}
+    assert {name for name, states in announced.items() if is_stale(states)} == rebuilt
+    assert announced["centroid"] == {"best_available": "stale"}
+    assert not any(map(is_stale, source_states(InputFolder(spark, folder), store).values()))
     assert rebuilt == {"degauss_census", "comparison", "best_available", "centroid"}
     assert by_key(store.read("comparison", "geocoder = 'degauss'"), "location_id", "failure")[1]
 

@@ -14,6 +14,7 @@ from tractmark.plans.reporting import for_display
 from tractmark.session import build_session
 from tractmark.sources.errors import InputError
 from tractmark.sources.inputs import InputFolder, source_states
+from tractmark.sources.lineage import is_stale
 from tractmark.sources.store import TableStore
 
 
@@ -54,7 +55,7 @@ def _status(options: argparse.Namespace) -> None:
     inputs, store = InputFolder(spark, options.input), TableStore(spark, options.output)
     for table, states in source_states(inputs, store).items():
         remarks = [f"{name} {state}" for name, state in sorted(states.items()) if state != "unchanged"]
-        verdict = "stale" if "changed" in states.values() else "current" if states else "untracked"
+        verdict = "stale" if is_stale(states) else "current" if states else "untracked"
         print(f"{table:32} {verdict:10} {', '.join(remarks)}".rstrip())
 
 

@@ -55,8 +55,8 @@ class Dialect:
         """The text in the bytes of ``raw``, with U+FFFD for those that the encoding does not allow."""
         if self._is_utf8:
             return f"make_valid_utf8({raw})"
-        as_latin, meant = (quoted(_BEYOND_ASCII.decode(name, "replace")) for name in ("latin-1", self.encoding))
-        return f"translate(decode(binary({raw}), 'ISO-8859-1'), {as_latin}, {meant})"
+        as_latin, meant = _BEYOND_ASCII.decode("latin-1"), _BEYOND_ASCII.decode(self.encoding, "replace")
+        return f"translate(decode(binary({raw}), 'ISO-8859-1'), {quoted(as_latin)}, {quoted(meant)})"
 
     def is_garbled(self, raw: Sql) -> Sql:
         """Whether ``raw`` has such bytes."""

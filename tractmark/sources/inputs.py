@@ -11,7 +11,7 @@ from tractmark.concurrency import Memo
 from tractmark.schemas import INPUT_TABLES
 from tractmark.sources.errors import InputError
 from tractmark.sources.files import SharedPath
-from tractmark.sources.lineage import Source, changed_since, row_digest
+from tractmark.sources.lineage import Source, SourceStates, changed_since, row_digest, with_stale_sources
 from tractmark.sources.location_csv import read_locations_csv
 from tractmark.sources.ruca import read_ruca_csv
 from tractmark.sources.shapefiles import read_layer_files
@@ -127,10 +127,11 @@ class InputFolder:
         ]
 
 
-def source_states(inputs: InputFolder, store: TableStore) -> dict[str, dict[str, str]]:
+def source_states(inputs: InputFolder, store: TableStore) -> dict[str, SourceStates]:
     """For each table in ``store``, whether each of its sources is 'unchanged', 'changed' or 'absent'.
 
-    A source may lie in the input folder or in the store's own.
+    A source may lie in the input folder or in the store's own. One that is unchanged itself, but was
+    built from a changed one, directly or through others, is 'stale'.
     """
     folders = inputs, InputFolder(store.spark, str(store.root))
 
@@ -144,4 +145,5 @@ def source_states(inputs: InputFolder, store: TableStore) -> dict[str, dict[str,
         return "changed" if len(changed_since(store.lineage(table), found)) == len(found) else "unchanged"
 
     tables = filter(store.has, store.root.names())
-    return {table: {name: state(table, name) for name in store.lineage(table)} for table in tables}
+    direct = {table: {name: state(table, name) for name in store.lineage(table)} for table in tables}
+    return with_stale_sources(direct)

@@ -16,6 +16,8 @@ from tractmark.functions.basics import Sql, identifier
 
 # By the name of each source, the stamps and digests of the states that a table agrees with.
 Lineage = Mapping[str, list[str]]
+# By the name of each source, whether it is 'unchanged', 'changed', 'stale' or 'absent'.
+SourceStates = Mapping[str, str]
 
 
 @dataclass(frozen=True)
@@ -51,6 +53,23 @@ def changed_since(lineage: Lineage, sources: Iterable[Source]) -> list[str]:
     return [source.name for source in sources if not is_known(source)]
 
 
+def is_stale(states: SourceStates) -> bool:
+    return not {"changed", "stale"}.isdisjoint(states.values())
+
+
+def with_stale_sources(tables: Mapping[str, SourceStates]) -> dict[str, SourceStates]:
+    """Mark each unchanged source as 'stale' if it is one of these tables and is stale itself."""
+    marked = {table: dict(states) for table, states in tables.items()}
+    waiting = [table for table, states in marked.items() if is_stale(states)]
+    while waiting:
+        source = waiting.pop()
+        for table, states in marked.items():
+            if table != source and states.get(source) == "unchanged":
+                states[source] = "stale"
+                waiting.append(table)
+    return marked
+
+
 def row_digest(rows: DataFrame) -> str:
     """The number of rows and the sum of their hashes, which no order or layout of files affects."""
     parts = [part for field in rows.schema for part in _hashed_parts(identifier(field.name), field.dataType)]
