@@ -25,7 +25,7 @@ from tractmark.llm.vector_blocks import NearBlocks, away_from_home, search_tiles
 from tractmark.llm.vectors import GREATEST_LONG, LEAST_LONG, count_and_width, first_copies, fixed_point
 from tractmark.operators.joins import broadcast_if_small
 
-_FIRST_SCORED, _BATCH_GROWTH = 256, 32
+_FIRST_SCORED, _BATCH_GROWTH = 64, 8
 _CODED = "vec_id long, label long, vector array<long>, code array<long>, measures array<double>"
 _FOUND = ["query_id", "band", "vec_id", "score"]
 
