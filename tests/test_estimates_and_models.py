@@ -1,5 +1,7 @@
 """Jobs whose rows are not fixed, against exact figures and held-out locations."""
 
+from unittest.mock import Mock
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -8,8 +10,13 @@ from tests import sphere
 from tests.builders import frame, rows_of, write_inputs
 from tests.small_study import small_study_tables
 from tractmark.jobs import exploration, geocoding, learning, strategies
+from tractmark.plans import models
+from tractmark.plans.band_order import HELD_OUT
+from tractmark.plans.comparison import compare
 from tractmark.plans.locations import distinct_address_estimates, sample
+from tractmark.plans.study import Study
 from tractmark.schemas import CANDIDATE_KEY
+from tractmark.sources.scratch import stage
 
 KEY = ["location_id", "geocoder", "result_id"]
 
@@ -170,3 +177,22 @@ def test_scores_use_neither_held_out_nor_any_other_truth_once_trained(spark, sma
     reused = learning.score_candidates(spark, without_positions("all", range(13)), output_dir)
     for again in (retrained, reused):
         assert np.allclose(figures(again), first, rtol=1e-4, equal_nan=True)
+
+
+@pytest.mark.parametrize("long_replies", [False, True])
+def test_scoring_measures_candidates_once_and_learns_what_the_comparison_teaches(
+    spark, small_dir, store, output_dir, monkeypatch, long_replies
+):
+    study = Study(spark, small_dir)
+    judged = compare(study.trusted_truth(tracts=True), study.candidates, study.layers.tracts)
+    training = stage(models.with_features(judged, study.layers.areas("tract_2020")).where(f"NOT {HELD_OUT}"))
+    wanted = {"tract": models.fit_tract_model(training), "radius": models.fit_radius_model(training)}
+
+    measuring = Mock(wraps=models.with_border_distance)
+    monkeypatch.setattr(models, "with_border_distance", measuring)
+    monkeypatch.setattr(Study, "long_replies", long_replies)
+    learning.score_candidates(spark, small_dir, output_dir)
+    assert measuring.call_count == 1
+    for name, model in wanted.items():
+        saved = models.LinearModel.from_table(store.read(f"scoring_{name}_model"))
+        assert saved.weights == pytest.approx(model.weights, rel=1e-4, abs=1e-6)

@@ -4,7 +4,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests import sphere
-from tests.builders import areas, box, by_key, configured, frame, ring
+from tests.builders import areas, box, by_key, configured, frame, plan_of, ring, rows_of
 from tractmark.functions.basics import named
 from tractmark.functions.geometry import distance_m
 from tractmark.operators import geometric_median
@@ -128,6 +128,16 @@ def test_border_distance_counts_whole_edges_corners_and_holes(spark):
     assert by_key(found, "id", "border_m") == pytest.approx(wanted, abs=1e-2)
 
 
+def test_border_distance_runs_no_interpreted_lambda_per_point_and_keeps_repeated_rows(spark):
+    tract = areas(spark, {1: [[box(0, -1, 4, 1)]]}).toDF("geoid", "geometry")
+    rows = [(1, 1, 0.25, 0), (1, 1, 0.25, 0), (2, 7, 0.25, 0), (3, 1, None, None)]
+    located = frame(spark, rows, "id int, area bigint, lon double, lat double")
+    found = with_border_distance(located, "lat", "lon", "area", tract)
+    assert "lambdafunction" not in plan_of(found)
+    inside = (1, pytest.approx(0.25 * DEGREE_M, abs=1e-2))
+    assert rows_of(found, "id", "border_m") == [inside, inside, (2, None), (3, None)]
+
+
 def test_border_distance_equals_brute_force_in_a_detailed_and_crowded_tract(spark):
     random, turns = np.random.default_rng(5), np.linspace(0, 2 * np.pi, 600, endpoint=False)
     radii = 0.02 + 0.006 * np.sin(7 * turns) + random.uniform(0, 0.002, 600)

@@ -1,7 +1,10 @@
 """Rules and models learned from the comparison. Every fifth location is held out for testing."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tractmark.concurrency import run_together
 from tractmark.functions.basics import named, with_columns
 from tractmark.operators.joins import stack
 from tractmark.plans import band_order, models
@@ -71,14 +74,15 @@ def score_candidates(
     """
     study, store = Study(spark, input_dir), TableStore(spark, output_dir)
     tracts, tables = study.layers.tracts, {name: f"scoring_{name}" for name in _FITTERS}
+    features = _features(study, with_tract(study.candidates, tracts))
     if not all(map(store.has, tables.values())):
-        truth = study.trusted_truth(tracts=True)
-        examples = _examples(study, compare(truth, study.candidates, tracts, long_replies=study.long_replies))
-        for name, table in tables.items():
-            _train(name, examples, store, table)
+        # No feature depends on a true position, so training and scoring share them.
+        features, truth = stage(features), study.trusted_truth(tracts=True)
+        judged = compare(truth, features, long_replies=study.long_replies, carried=list(models.FEATURES))
+        labelled = judged.where("NOT failure").select(*CANDIDATE_KEY, *models.LABELS, *models.FEATURES)
+        examples = stage(with_columns(labelled, held_out=HELD_OUT))
+        run_together(spark, {name: partial(_train, name, examples, store, tables[name]) for name in tables})
     saved = {name: LinearModel.from_table(store.read(table)) for name, table in tables.items()}
-    candidates = with_tract(study.candidates, tracts)
-    features = models.with_features(candidates, study.layers.areas("tract_2020"), study.long_replies)
     scores = named(
         p_correct=f"if(tract_geoid IS NULL, 0D, {models.p_correct(saved['tract_model'])})",
         radius_m=models.radius_m(saved["radius_model"]),
@@ -88,9 +92,12 @@ def score_candidates(
     return store.write("candidate_scores", stack([scored, unscored]))
 
 
-def _examples(study: Study, comparison: DataFrame | None = None) -> DataFrame:
-    rows = study.exploration(tracts=True) if comparison is None else comparison
-    features = models.with_features(rows, study.layers.areas("tract_2020"), study.long_replies)
+def _features(study: Study, candidates: DataFrame) -> DataFrame:
+    return models.with_features(candidates, study.layers.areas("tract_2020"), study.long_replies)
+
+
+def _examples(study: Study) -> DataFrame:
+    features = _features(study, study.exploration(tracts=True)).drop("lat_gc", "long_gc")
     return stage(with_columns(features, held_out=HELD_OUT))
 
 

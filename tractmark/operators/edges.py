@@ -78,7 +78,8 @@ def with_border_distance(
     """Add ``border_m``, the distance from each point to the border of the area that it names.
 
     Each area is cut into cells, and a cell with points lists only the edges that can be nearest to
-    one of them. A point meets that one short list, so no row is multiplied; crowded cells are salted.
+    one of them. A point meets that one short list and is one row again before any shuffle; crowded
+    cells are salted.
     """
     along_border = f"least(count(*) / {_EDGES_PER_CELL}, {_MOST_CELLS_ALONG_BORDER})"
     contents = named(_edges="collect_list(axes)", _width=f"degrees(2 * sum(axes.half_sin)) / {along_border}")
@@ -102,12 +103,15 @@ def with_border_distance(
         .transform(with_columns, _reach=reach)
         .selectExpr("_cell", "filter(_edges, (axes, i) -> _chords[i] <= _reach) AS _edges")
     )
-    return (
-        lookup(placed, stage(cells), "_cell", "_row", "left")
-        .transform(with_columns, _vector=evaluated_once(Vector.toward(lat, lon).struct()))
-        .transform(with_columns, _chord=evaluated_once(f"array_min({_chords_to_edges('_vector')})"))
-        .select(*points.columns, *named(border_m=arc_m("_chord")))
+    # Spark interprets a lambda over an array, but compiles an aggregate over its exploded elements.
+    nearest = (
+        lookup(placed.select("_row", "_cell", *named(_lat=lat, _lon=lon)), stage(cells), "_cell", "_row")
+        .transform(with_columns, _vector=evaluated_once(Vector.toward("_lat", "_lon").struct()))
+        .selectExpr("_row", "_vector", "explode(_edges) AS axes")
+        .groupBy("_row")
+        .agg(*named(_chord=f"min({chord_to_edge(Vector.of('_vector'), 'axes')})"))
     )
+    return placed.join(nearest, "_row", "left").select(*points.columns, *named(border_m=arc_m("_chord")))
 
 
 def _chords_to_edges(vector: Sql) -> Sql:

@@ -77,10 +77,10 @@ class LinearModel:
 
 
 def with_features(candidates: DataFrame, tract_areas: DataFrame, long_replies: bool = True) -> DataFrame:
-    """The features of each candidate with a point. Label columns, if any, only pass through."""
+    """The features of each candidate with a point. The point and any label columns pass through."""
     labels = [name for name in LABELS if name in candidates.columns]
-    kept = [*CANDIDATE_KEY, "tract_geoid", *labels]
-    rows = candidates.where("result_id IS NOT NULL").selectExpr(*kept, "lat_gc", "long_gc", *CONFIDENCE.names)
+    kept = [*CANDIDATE_KEY, "tract_geoid", "lat_gc", "long_gc", *labels]
+    rows = candidates.where("result_id IS NOT NULL").selectExpr(*kept, *CONFIDENCE.names)
     rows = with_border_distance(rows, "lat_gc", "long_gc", "tract_geoid", tract_areas)
 
     # Each geocoder speaks through its first result with a point.
